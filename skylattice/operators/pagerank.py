@@ -77,7 +77,7 @@ def _airports(graph: Graph) -> Saved:
         counted = lookup(airports.frame, sizes, graph.by)
     else:
         counted = airports.frame.withColumn("count", F.lit(airports.rows))
-    return airports.view(counted.selectExpr(*graph.by, "airport", "out_degree", "1 / count AS even"))
+    return airports.view(counted.withColumn("even", F.try_divide(F.lit(1), "count")))
 
 
 def _links(graph: Graph, airports: Saved, damping: float) -> DataFrame:

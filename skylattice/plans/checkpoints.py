@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,12 +32,12 @@ class Saved:
         """The session that the frame belongs to."""
         return self.frame.sparkSession
 
-    @property
+    @cached_property
     def small(self) -> bool:
         """Whether the measured size allows a broadcast."""
         return self.bytes <= broadcast_limit(self.spark)
 
-    @property
+    @cached_property
     def hinted(self) -> DataFrame:
         """The frame for a join without skew: marked for broadcast if it is small enough."""
         return F.broadcast(self.frame) if self.small else self.frame

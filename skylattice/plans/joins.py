@@ -32,7 +32,7 @@ def lookup(
     """
     on = list(on)
     if table.small:
-        return rows.join(F.broadcast(table.frame), on, how)
+        return rows.join(table.hinted, on, how)
     hot = hot_keys(rows, on, group_rows or task_rows(table.spark))
     if not hot.rows:
         return rows.join(table.frame, on, how)
