@@ -26,17 +26,12 @@ def betweenness(trips: Trips) -> DataFrame:
     Every ordered pair counts with its one chosen path. Unlike in textbook betweenness, equally
     short paths do not share a pair in fractions.
     """
-    counts = stopovers(trips.stems.frame).groupBy("node").agg(F.sum("paths").alias("paths_through"))
+    stopovers = trips.descendants.filter("node != source")
+    counts = stopovers.groupBy("node").agg(F.sum("descendants").alias("paths_through"))
     share = F.col("paths_through") / other_pairs(trips.airport_count)
     return trips.numbering.per_airport(counts).withColumn("betweenness_centrality", share)
 
 
-def stopovers(stems: DataFrame) -> DataFrame:
-    """A stem once per ``node`` after its source, where all ``paths`` that continue it stop."""
-    inside = F.explode(F.slice("path", 2, F.size("path")))
-    return stems.withColumn("node", inside).withColumnRenamed("children", "paths").drop("path")
-
-
 def other_pairs(airports: int) -> float:
     """The ordered pairs that could pass through one of ``airports``, but at least 1."""
     return float(max(1, (airports - 1) * (airports - 2)))
@@ -45,9 +40,7 @@ def other_pairs(airports: int) -> float:
 def route_betweenness(trips: Trips) -> DataFrame:
     """How many chosen paths use each route, and whether a shorter connection has it ``beaten``."""
     last_legs = trips.trees.frame.selectExpr("previous AS src", "node AS dst", "1L AS paths")
-    earlier_legs = trips.stems.frame.selectExpr(
-        "path", "children", "posexplode(slice(path, 2, size(path))) AS (leg, dst)"
-    ).selectExpr("path[leg] AS src", "dst", "children AS paths")
+    earlier_legs = trips.descendants.selectExpr("previous src", "node dst", "descendants paths")
     usage = last_legs.unionByName(earlier_legs).groupBy(*ROUTE).agg(F.sum("paths").alias("paths"))
     shortest = trips.distances.frame.selectExpr("source AS src", "node AS dst", "distance")
     routes = without_loops(trips.numbering.graph.edges).join(shortest, ROUTE)

@@ -103,7 +103,7 @@ def _draw_labels(graph: Graph) -> Saved:
 
 def _least_labels(graph: Graph, seeds: Saved) -> DataFrame:
     steps = STRIDE if graph.table.small else _SHUFFLED_STEPS
-    near = relax(graph, seeds, "label", F.col("label"), steps=steps)
+    near = relax(graph, seeds, "label", across="label", steps=steps)
     if not near.stats["fresh"]:
         return near.frame
     with graph.sized():
@@ -128,7 +128,7 @@ def _least_labels_both_ways(graph: Graph, labels: Saved) -> Saved:
         doubled = Graph(graph.edges.selectExpr(*graph.by, directions), [*graph.by, "forward"])
         present = labels.frame.join(graph.nodes(), keys, "left_semi")
         seeds = save(present.selectExpr("*", "explode(array(true, false)) AS forward"))
-        spread = relax(doubled, seeds, "label", F.col("label"))
+        spread = relax(doubled, seeds, "label", across="label")
         marks = F.struct(
             F.expr("min(label) FILTER (WHERE forward) AS upstream"),
             F.expr("min(label) FILTER (WHERE NOT forward) AS downstream"),

@@ -76,10 +76,10 @@ class MinimumCut:
             )
             starts = tracks.edges.filter(F.col("src.airport") == self.source)
             seeds = save(starts.selectExpr("src AS node", "array(src.airport) AS path"))
-        path, airport = F.col("path"), F.col("dst.airport")
-        visited = F.array_position(path, airport).cast("int")
-        onward = F.when(visited > 0, F.slice(path, 1, visited)).otherwise(
-            F.concat(path, F.array(airport))
+        onward = (
+            "if(array_contains(path, dst.airport),"
+            " slice(path, 1, int(array_position(path, dst.airport))),"
+            " concat(path, array(dst.airport)))"
         )
         walked = relax(tracks, seeds, "path", onward).frame
         return walked.filter(F.col("node.airport") == self.sink).select(

@@ -13,10 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.centrality import other_pairs, stopovers
+from skylattice.operators.centrality import other_pairs
 from skylattice.operators.edges import without_loops
 from skylattice.operators.numbering import Numbering
-from skylattice.operators.paths import shortest_distances, shortest_trees, tree_stems
+from skylattice.operators.paths import count_descendants, shortest_distances, shortest_trees
 from skylattice.operators.sketches import rough_reach
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
@@ -37,11 +37,11 @@ def approximate_betweenness(graph: Graph, searches: int = 600, seed: int = 0) ->
     sample = _sample(
         numbering.graph, lambda reach, total: searches * F.greatest(1 / reach, reach / total), seed
     )
-    distances = shortest_distances(numbering.graph, sample.frame)
-    stems = tree_stems(shortest_trees(numbering.graph, distances))
-    estimate = F.sum(F.col("paths") * F.col("weight")) / other_pairs(numbering.ids.rows)
-    weighted = stopovers(lookup(stems.frame, sample, ["source"]))
-    return numbering.per_airport(weighted.groupBy("node").agg(estimate.alias("betweenness_estimate")))
+    trees = shortest_trees(numbering.graph, shortest_distances(numbering.graph, sample))
+    stopovers = count_descendants(numbering.graph, trees).filter("node != source")
+    estimate = F.expr("sum(descendants * weight)") / other_pairs(numbering.ids.rows)
+    by_airport = lookup(stopovers, sample, ["source"]).groupBy("node")
+    return numbering.per_airport(by_airport.agg(estimate.alias("betweenness_estimate")))
 
 
 def approximate_closeness(
@@ -124,5 +124,5 @@ def _sample(graph: Graph, probability: Callable[[Column, Column], Column], seed:
 
 
 def _weighted_trips(graph: Graph, sample: Saved) -> DataFrame:
-    trips = shortest_distances(graph, sample.frame).frame.filter("node != source")
+    trips = shortest_distances(graph, sample).frame.filter("node != source")
     return lookup(trips, sample, ["source"])

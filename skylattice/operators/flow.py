@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.errors import NotSettledError
@@ -30,12 +30,18 @@ from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
 from skylattice.plans.ordering import total_before
-from skylattice.plans.propagation import laid_out, propagate, receiver
+from skylattice.plans.propagation import STRIDE, laid_out, merge_by, propagate
 from skylattice.plans.sizing import sized_for
 
 PAIR = ["source", "sink"]
 MAX_PHASES = 10_000
 
+# Detours around full edges make these searches somewhat deeper than plain ones.
+_USUAL_DEPTH = STRIDE + STRIDE // 2
+
+# What can pass an edge: its spare capacity, if the node at its start can supply as much.
+_OFFER = "least(supply, capacity - coalesce(flow, 0))"
+
 
 @dataclass(frozen=True)
 class MaxFlows:
@@ -45,7 +51,6 @@ class MaxFlows:
     minimum cut. In ``preflow``, airports beyond the cut may still send more than they receive.
     """
 
-    arcs: Graph
     preflow: Saved
     source_side: DataFrame
     max_phases: int
@@ -65,9 +70,11 @@ class MaxFlows:
         What could not be supplied is taken back: with all capacities at 0, the only spare
         capacity runs against existing flow, and the sink supplies the remaining shortages.
         """
-        no_capacity = F.lit(0).cast("bigint")
-        closed = self.arcs.view(self.arcs.edges.withColumn("capacity", no_capacity))
-        flows, _ = _supply(closed, self.preflow.frame, "sink", self.preflow, self.max_phases)
+        used = self.preflow.frame
+        with sized_for(self.preflow.spark, self.preflow.rows):
+            closed = Graph(used.filter("flow < 0").selectExpr(*ROUTE, "0L AS capacity").distinct())
+            roots = _roots(used, "sink")
+        flows, _ = _supply(closed, roots, self.preflow, self.max_phases)
         return flows.view(flows.frame.filter("flow > 0"))
 
 
@@ -78,21 +85,18 @@ def max_flows(edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES)
     edges. Raises ``NotSettledError`` rather than return a flow that could still grow.
     """
     arcs = Graph(residual_edges(without_loops(edges).filter("capacity > 0")))
-    pairs = pairs.select(*PAIR).filter("source != sink").distinct()
+    pairs = pairs.select(*PAIR).filter("source != sink")
     with arcs.sized():
-        at_sink = arcs.follow(pairs.withColumn("node", F.col("sink")), crowded=True)
+        roots = _roots(pairs, "source")
+        at_sink = arcs.follow(roots.frame.selectExpr(*PAIR, "sink AS node"), roots.rows)
         full = at_sink.selectExpr(*PAIR, *ROUTE, "opposite AS drawn").filter("drawn > 0")
         flows = save(_mirrored(full))
-    flows, source_side = _supply(arcs, pairs, "source", flows, max_phases)
-    return MaxFlows(arcs, flows, source_side, max_phases)
+    flows, source_side = _supply(arcs, roots, flows, max_phases)
+    return MaxFlows(flows, source_side, max_phases)
 
 
-def _supply(
-    arcs: Graph, pairs: DataFrame, root: str, flows: Saved, max_phases: int
-) -> tuple[Saved, DataFrame]:
-    """Cover shortages from each pair's ``root``; returns the flows and what the roots reach."""
-    with arcs.sized():
-        roots = _roots(pairs, root)
+def _supply(arcs: Graph, roots: Saved, flows: Saved, max_phases: int) -> tuple[Saved, DataFrame]:
+    """Cover shortages from each pair's root; returns the flows and what the roots then reach."""
     reached = []
     for phase in range(max_phases):
         levels = _levels(arcs, roots, flows)
@@ -101,7 +105,7 @@ def _supply(
             if not short.rows:
                 return flows, union_all([*reached, levels.frame]).select(*PAIR, "node")
             if roots.rows > 1:
-                roots = _roots(short.frame, root)
+                roots = save(roots.frame.join(short.frame.select(*PAIR).distinct(), PAIR))
                 reached.append(lookup(levels.frame, roots, PAIR, "left_anti"))
                 levels = levels.view(lookup(levels.frame, roots, PAIR, "left_semi"))
         suppliers = _suppliers(arcs, levels, flows, roots.rows, short.stats["deepest"], phase)
@@ -118,37 +122,26 @@ def _roots(pairs: DataFrame, root: str) -> Saved:
 
 def _levels(arcs: Graph, roots: Saved, flows: Saved) -> Saved:
     """Each reachable node's ``level`` and ``supply``, the most that the level before can send."""
-    own = F.col("dst").isNull()
-    open_way = own | (_offered() > 0)
-    results = [
-        F.min(F.when(own, F.col("level")).otherwise(F.col("level") + 1)).alias("level"),
-        F.coalesce(F.max(F.when(own, F.col("supply"))), F.sum(F.when(~own, _offered()))).alias(
-            "supply"
-        ),
-        (~F.bool_or(own)).alias("fresh"),
-    ]
-    keys = [*PAIR, receiver()]
+    combine = merge_by(
+        arcs,
+        PAIR,
+        "min(if(dst IS NULL, level, level + 1)) AS level",
+        f"coalesce(max(if(dst IS NULL, supply, NULL)), sum(if(dst IS NULL, 0, {_OFFER}))) AS supply",
+        "every(dst IS NOT NULL) AS fresh",
+    )
+    open_way = F.expr(f"dst IS NULL OR {_OFFER} > 0")
 
     def merge(offers: DataFrame) -> DataFrame:
-        loaded = lookup(offers, flows, [*PAIR, *ROUTE], "left")
-        return loaded.filter(open_way).groupBy(*keys).agg(*results)
-
-    return propagate(arcs, roots, merge, PAIR)
-
+        return combine(lookup(offers, flows, [*PAIR, *ROUTE], "left").filter(open_way))
 
-def _offered() -> Column:
-    """What can pass an arc: its spare capacity, if the node at its start can supply as much."""
-    return F.expr("least(supply, capacity - coalesce(flow, 0))")
+    return propagate(arcs, roots, merge, PAIR, expected_steps=_USUAL_DEPTH)
 
 
 def _shortages(flows: Saved, levels: Saved) -> Saved:
-    """What each reachable node has ``wanted`` beyond its inflow, none of it ``asked`` for yet."""
-    balances = flows.frame.groupBy(*PAIR, F.col("src").alias("node"))
-    short = balances.agg(F.sum("flow").alias("wanted")).filter("wanted > 0 AND node != source")
-    reachable = short.join(levels.frame, [*PAIR, "node"])
-    stored = save(reachable, deepest=F.max("level"))
-    seeds = stored.frame.selectExpr(*PAIR, "node", "wanted", "0L AS asked")
-    return Saved(seeds, stored.rows, stored.bytes, stored.stats)
+    """What each reachable node has ``wanted`` beyond its inflow."""
+    balances = flows.frame.groupBy(*PAIR, F.expr("src AS node")).agg(F.expr("sum(flow) AS wanted"))
+    short = balances.filter("wanted > 0 AND node != source")
+    return save(short.join(levels.frame, [*PAIR, "node"]), deepest=F.max("level"))
 
 
 def _suppliers(
@@ -160,47 +153,37 @@ def _suppliers(
     every phase, so that short airports do not all turn to the same supplier.
     """
     below = levels.select(*PAIR, F.expr("node AS dst"), F.expr("level - 1 AS level"))
+    queue = [F.desc("offered"), F.xxhash64(*ROUTE, F.lit(phase)), "dst"]
     with laid_out(arcs, levels, PAIR, pairs) as nodes:
-        ways = arcs.follow(nodes.filter(F.col("level") < deepest), crowded=True)
+        ways = arcs.follow(nodes.filter(F.col("level") < deepest), pairs)
         ways = lookup(ways, below, [*PAIR, "dst", "level"], "left_semi")
-        ways = lookup(ways, flows, [*PAIR, *ROUTE], "left").select(
-            *PAIR, F.expr("dst AS src"), F.expr("src AS dst"), _offered().alias("offered")
+        ways = (
+            lookup(ways, flows, [*PAIR, *ROUTE], "left")
+            .selectExpr(*PAIR, "dst AS src", "src AS dst", f"{_OFFER} AS offered")
+            .filter("offered > 0")
         )
-        queue = [F.desc("offered"), F.xxhash64(*ROUTE, F.lit(phase)), "dst"]
-        queued = total_before(
-            ways.filter("offered > 0"),
-            "ahead",
-            F.col("offered"),
-            [*PAIR, "src"],
-            queue,
-            largest_group=arcs.table.rows,
-        )
-        return Graph(queued, PAIR)
+        keys, longest_queue = [*PAIR, "src"], arcs.table.rows
+        return Graph(total_before(ways, "ahead", F.col("offered"), keys, queue, longest_queue), PAIR)
 
 
 def _draw(suppliers: Graph, short: Saved, flows: Saved) -> Saved:
     """Pass the shortages towards the root and add what was drawn on the way to the flows."""
-    own = F.col("dst").isNull()
-    wanted = F.sum(F.when(own, F.col("wanted")).otherwise(_share("wanted") - _share("asked")))
-    asked = F.sum(F.when(own, F.col("wanted")).otherwise(0))
-    results = [wanted.alias("wanted"), asked.alias("asked"), (wanted > asked).alias("fresh")]
-    needed = own | (_share("wanted") > 0)
-
-    def merge(offers: DataFrame) -> DataFrame:
-        return offers.filter(needed).groupBy(*PAIR, receiver()).agg(*results)
-
-    steps = short.stats["deepest"] - 1
-    demand = propagate(suppliers, short, merge, steps=steps) if steps else short
+    asked = "sum(if(dst IS NULL, wanted, 0))"
+    more = f"sum(if(dst IS NULL, 0, {_share('wanted')} - {_share('asked')}))"
+    merge = merge_by(suppliers, [], f"{asked} + {more} wanted", f"{asked} asked", f"{more} > 0 fresh")
+    demand, steps = short.select("*", F.expr("0L AS asked")), short.stats["deepest"] - 1
+    if steps:
+        demand = propagate(suppliers, demand, merge, steps=steps)
     with sized_for(flows.spark, flows.rows + suppliers.table.rows):
-        draws = suppliers.follow(demand.frame).withColumn("drawn", _share("wanted"))
+        draws = suppliers.follow(demand.frame).withColumn("drawn", F.expr(_share("wanted")))
         added = flows.frame.unionByName(_mirrored(draws.filter("drawn > 0")))
-        net = added.groupBy(*PAIR, *ROUTE).agg(F.sum("flow").alias("flow"))
+        net = added.groupBy(*PAIR, *ROUTE).agg(F.expr("sum(flow) AS flow"))
         return save_table(net.filter("flow != 0"))
 
 
-def _share(amount: str) -> Column:
+def _share(amount: str) -> str:
     """The part of a node's ``amount`` that falls to one supplier in its queue."""
-    return F.expr(f"greatest(0L, least(offered, {amount} - ahead))")
+    return f"greatest(0L, least(offered, {amount} - ahead))"
 
 
 def _mirrored(draws: DataFrame) -> DataFrame:

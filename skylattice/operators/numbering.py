@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 
@@ -19,6 +19,10 @@ class Numbering:
             self.ids = save(codes.withColumn("id", F.monotonically_increasing_id()))
             self.graph = Graph(self.encode(graph.edges, "src", "dst"), graph.by)
 
+    def all_sources(self) -> Saved:
+        """Every node as a ``source``."""
+        return self.ids.select(F.col("id").alias("source"))
+
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the codes in ``columns`` by numbers; unknown codes become null."""
         return self._translate(rows, columns, "code", "id")

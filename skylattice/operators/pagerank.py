@@ -60,7 +60,7 @@ def _iterate(graph: Graph, damping: float, iterations: int) -> Iterator[Saved]:
     earlier = F.expr("max(if(jump > 0, rank, NULL)) AS earlier")
     change = F.expr("max(abs(rank - earlier) / rank)")
     for done in range(0, iterations, _ITERATIONS_PER_CHECKPOINT):
-        with laid_out(links, ranks, [], 1) as frame:
+        with laid_out(links, ranks) as frame:
             for _ in range(min(_ITERATIONS_PER_CHECKPOINT, iterations - done)):
                 frame = links.follow(frame).groupBy(*keys).agg(rank, earlier)
             advanced = save(frame, change=change, total=F.sum("rank"))

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from skylattice.functions.text import route_text
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
-from skylattice.plans.joins import lookup
+from skylattice.plans.joins import lookup, union_all
 from skylattice.plans.propagation import STRIDE, laid_out, relax
-from skylattice.plans.sizing import sized_for
+
+# Joins to ancestors between two checkpoints; four of them make paths five times as long.
+_JUMPS = 4
 
 
 def source_in(graph: Graph, airport: str) -> DataFrame:
@@ -31,88 +33,122 @@ def source_in(graph: Graph, airport: str) -> DataFrame:
     return touching.select(*graph.by, F.lit(airport).alias("source")).distinct()
 
 
-def shortest_distances(graph: Graph, sources: DataFrame) -> Saved:
-    """``(source, node, distance)`` for all that the distinct ``sources`` reach, themselves too."""
-    with graph.sized():
-        seeds = save(sources.selectExpr(*graph.by, "source", "source AS node", "0d AS distance"))
-    return relax(graph, seeds, "distance", F.col("distance") + F.col("length"), ["source"])
+def shortest_distances(graph: Graph, sources: DataFrame | Saved, length: str = "length") -> Saved:
+    """``(source, node, distance)`` for all that the distinct ``sources`` reach, themselves too.
+
+    ``length`` is what an edge counts, in SQL; ``"1"`` counts legs.
+    """
+    if not isinstance(sources, Saved):
+        with graph.sized():
+            sources = save(sources)
+    seeds = sources.select(*graph.by, "source", F.expr("source AS node"), F.expr("0d AS distance"))
+    return relax(graph, seeds, "distance", f"distance + {length}", ["source"])
 
 
 def shortest_trees(graph: Graph, distances: Saved) -> Saved:
     """``distances`` with the ``previous`` node on each chosen path; null at the source."""
-    keys = [*graph.by, "source"]
-    with laid_out(graph, distances, ["source"], distances.stats["searches"]) as reached:
-        arrivals = (
-            graph.follow(reached, crowded=True)
-            .filter("dst != source AND distance + length > distance")
-            .selectExpr(
-                *keys,
-                "dst AS node",
-                "distance + length AS distance",
-                "distance AS previous_distance",
-                "node AS previous",
-            )
+    keys, searches = [*graph.by, "source"], distances.stats["searches"]
+    with laid_out(graph, distances, ["source"], searches) as reached:
+        arrivals = graph.offers(reached.selectExpr("*", "true AS fresh"), searches).selectExpr(
+            *keys,
+            "coalesce(dst, node) AS node",
+            "distance + coalesce(length, 0) AS distance",
+            "distance AS previous_distance",
+            "if(dst IS NULL, NULL, node) AS previous",
         )
+        arrivals = arrivals.filter("if(node = source, previous IS NULL, distance > previous_distance)")
         if graph.table.small:
             # Both sides lie in the same tasks, so detours can be dropped before the sort below.
             on = [*keys, "node", "distance"]
             arrivals = arrivals.join(reached.hint("shuffle_hash"), on, "left_semi")
-        best = F.min(F.struct("distance", "previous_distance", "previous"))
-        chosen = arrivals.groupBy(*keys, "node").agg(
-            best.distance.alias("distance"), best.previous.alias("previous")
-        )
-        roots = reached.filter("node = source")
-        trees = save(chosen.unionByName(roots, allowMissingColumns=True))
+        best = "min(struct(distance, previous_distance, previous))"
+        chosen = [F.expr(f"{best}.{name} AS {name}") for name in ("distance", "previous")]
+        trees = save_trees(arrivals.groupBy(*keys, "node").agg(*chosen))
     if trees.rows != distances.rows:
         raise ArithmeticError("Some edges are too short to add to the distances that lead to them")
     return trees
 
 
-def tree_stems(trees: Saved, by: Sequence[str] = (), code: str = "node") -> Saved:
-    """``(source, node, children, path)`` for the nodes that precede another in their tree.
+def save_trees(trees: DataFrame) -> Saved:
+    """Store ``(source, node, distance, previous)`` rows for the functions that take trees."""
+    return save(trees, searches=F.expr("count_if(previous IS NULL)"))
+
+
+def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
+    """``(source, node, previous, descendants)`` for the nodes that precede another in their tree.
+
+    In every step each node hands to its predecessor what it was handed in the step before.
+    """
+    keys = [F.col(name) for name in (*graph.by, "source", "node")]
+    handed_on = F.expr(
+        "stack(2, node, previous, descendants, 0L, coalesce(previous, node), NULL, 0L,"
+        " if(previous IS NULL, 0L, handed)) AS (node, previous, descendants, handed)"
+    )
+    sums = ["max(previous) previous", "sum(descendants + handed) descendants", "sum(handed) handed"]
+    sums = [F.expr(aggregate) for aggregate in sums]
+
+    def step(nodes: DataFrame) -> DataFrame:
+        return nodes.select(*keys[:-1], handed_on).groupBy(*keys).agg(*sums)
+
+    counted: list[DataFrame] = []
+    state = trees.select("*", F.expr("0L AS descendants"), F.expr("1L AS handed"))
+    while True:
+        with laid_out(graph, state, ["source"], trees.stats["searches"]) as nodes:
+            nodes = step(nodes).filter("descendants > 0")
+            for _ in range(STRIDE):
+                nodes = step(nodes)
+            stored = save(nodes, busy=F.expr("count_if(handed > 0)"))
+        # A node that is handed nothing has no deeper descendants and is done.
+        counted.append(stored.frame.filter("handed = 0"))
+        if not stored.stats["busy"]:
+            return union_all(counted).drop("handed")
+        state = Saved(stored.frame.filter("handed > 0"), stored.stats["busy"], stored.bytes)
+
+
+def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
+    """``(source, node, path)`` for the nodes that precede another in their tree.
 
     The path lists the values of column ``code``. Partial paths are joined to the partial paths of
     their ancestors, so the number of passes grows with the logarithm of the longest one.
     """
-    keys = [*by, "source"]
+    keys, searches = [*graph.by, "source"], trees.stats["searches"]
     unfinished = F.count("ancestor")
-    with sized_for(trees.spark, trees.rows):
-        children = (
-            trees.frame.dropna(subset=["previous"])
-            .groupBy(*keys, F.col("previous").alias("node"))
-            .agg(F.count("*").alias("children"))
-        )
-        inner = trees.frame.join(children.hint("shuffle_hash"), [*keys, "node"])
-        start = [F.col("previous").alias("ancestor"), F.array(code).alias("path")]
-        stems = save(inner.select(*keys, "node", "children", *start), unfinished=unfinished)
+    with laid_out(graph, trees, ["source"], searches) as nodes:
+        parents = nodes.selectExpr(*keys, "previous AS node").distinct()
+        inner = nodes.join(parents.hint("shuffle_hash"), [*keys, "node"], "left_semi")
+        started = inner.selectExpr(*keys, "node", "previous AS ancestor", f"array({code}) AS path")
+        stems = save(started, unfinished=unfinished)
     while stems.stats["unfinished"]:
-        with sized_for(stems.spark, stems.rows):
-            longer = save(_lengthen(stems, keys), unfinished=unfinished)
+        with laid_out(graph, stems, ["source"], searches) as partial:
+            above = partial.selectExpr(*keys, "node ancestor", "ancestor further", "path start")
+            for _ in range(_JUMPS if graph.table.small else 1):
+                partial = _join_in_tree(graph, partial, stems.view(above), "ancestor").selectExpr(
+                    *keys, "node", "further AS ancestor", "coalesce(concat(start, path), path) path"
+                )
+            longer = save(partial, unfinished=unfinished)
         stems.discard()
         stems = longer
     return stems.view(stems.frame.drop("ancestor"))
 
 
-def with_paths(
-    tree_rows: DataFrame, stems: Saved, by: Sequence[str] = (), code: str = "node"
-) -> DataFrame:
+def with_paths(graph: Graph, tree_rows: DataFrame, stems: Saved, code: str = "node") -> DataFrame:
     """Add the ``path`` from the source to some or all rows of the trees."""
-    before = stems.select(*by, "source", F.col("node").alias("previous"), "path")
-    rows = lookup(tree_rows, before, [*by, "source", "previous"], "left")
-    return rows.withColumn("path", F.coalesce(F.concat("path", F.array(code)), F.array(code)))
+    before = stems.select(*graph.by, "source", F.expr("node AS previous"), "path")
+    rows = _join_in_tree(graph, tree_rows, before, "previous").drop("previous")
+    return rows.withColumn("path", F.expr(f"coalesce(concat(path, array({code})), array({code}))"))
 
 
 def paths_between(graph: Graph, distances: Saved, pairs: DataFrame) -> DataFrame:
     """``distance`` and ``path`` for distinct ``(source, node)`` pairs; unreachable pairs go."""
     trees = shortest_trees(graph, distances)
     wanted = trees.frame.join(pairs, [*graph.by, "source", "node"], "left_semi")
-    return with_paths(wanted, tree_stems(trees, graph.by), graph.by).drop("previous")
+    return with_paths(graph, wanted, tree_stems(graph, trees))
 
 
 def paths_from(graph: Graph, airport: str) -> DataFrame:
     """``(airport, distance, legs, path)`` for everything that one airport reaches."""
     trees = shortest_trees(graph, shortest_distances(graph, source_in(graph, airport)))
-    return with_paths(trees.frame, tree_stems(trees, graph.by), graph.by).selectExpr(
+    return with_paths(graph, trees.frame, tree_stems(graph, trees)).selectExpr(
         *graph.by, "node AS airport", "distance", "size(path) - 1 AS legs", "path"
     )
 
@@ -129,17 +165,9 @@ def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _lengthen(stems: Saved, keys: list[str]) -> DataFrame:
-    above = stems.view(
-        stems.frame.selectExpr(*keys, "node AS ancestor", "ancestor AS further", "path AS start")
-    )
-    frame = stems.frame
-    for _ in range(STRIDE if stems.small else 1):
-        frame = lookup(frame, above, [*keys, "ancestor"], "left").selectExpr(
-            *keys,
-            "node",
-            "children",
-            "further AS ancestor",
-            "if(start IS NULL, path, concat(start, path)) AS path",
-        )
-    return frame
+def _join_in_tree(graph: Graph, rows: DataFrame, table: Saved, node: str) -> DataFrame:
+    """A left join on a node of the same tree. Only a large graph's trees can have hot nodes."""
+    on = [*graph.by, "source", node]
+    if graph.table.small:
+        return rows.join(table.frame.hint("shuffle_hash"), on, "left")
+    return lookup(rows, table, on, "left")

@@ -9,7 +9,7 @@ from skylattice.operators.degrees import HUB_PERCENTILE, degrees, with_hub_statu
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.numbering import Numbering
 from skylattice.operators.paths import shortest_distances, source_in
-from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.checkpoints import save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
 from skylattice.plans.ordering import total_before
@@ -18,19 +18,13 @@ from skylattice.plans.propagation import laid_out, relax
 UNLIMITED = 2**63 - 1
 
 
-def leg_counts(graph: Graph, sources: DataFrame) -> Saved:
-    """``(source, node, legs)``: the fewest edges from each of the distinct ``sources``."""
-    with graph.sized():
-        seeds = save(sources.selectExpr(*graph.by, "source", "source AS node", "0 AS legs"))
-    return relax(graph, seeds, "legs", F.col("legs") + 1, ["source"])
-
-
 def fewest_legs_from(graph: Graph, airport: str) -> DataFrame:
     """Every airport's fewest ``legs`` from one airport, and the lowest code one leg before it.
 
     Both are null for airports that cannot be reached.
     """
-    reached = leg_counts(graph, source_in(graph, airport)).frame
+    reached = shortest_distances(graph, source_in(graph, airport), length="1").frame
+    reached = reached.selectExpr("node", "int(distance) AS legs")
     nearest = F.min(F.struct("legs", "node")).node
     before = (
         graph.follow(reached)
@@ -47,12 +41,10 @@ def fewest_legs_from(graph: Graph, airport: str) -> DataFrame:
 def leg_count_distribution(graph: Graph) -> DataFrame:
     """How many ordered pairs of airports lie each number of ``legs`` apart."""
     numbering = Numbering(graph)
-    reached = leg_counts(numbering.graph, numbering.ids.frame.selectExpr("id AS source"))
+    reached = shortest_distances(numbering.graph, numbering.all_sources(), length="1")
+    by_legs = reached.frame.filter("distance > 0").groupBy(F.expr("int(distance) AS legs"))
     pairs = F.col("pairs")
-    counts = save(
-        reached.frame.filter("legs > 0").groupBy("legs").agg(F.count("*").alias("pairs")),
-        total=F.sum(pairs),
-    )
+    counts = save(by_legs.agg(F.count("*").alias("pairs")), total=F.sum(pairs))
     reached.discard()
     share = (F.col("fewer") + pairs) / F.lit(counts.stats["total"]).cast("double")
     running = total_before(counts.frame, "fewer", pairs, [], ["legs"], counts.rows)
@@ -88,7 +80,7 @@ def one_stop_connections(graph: Graph) -> DataFrame:
     network = graph.view(without_loops(graph.edges))
     first_legs = network.edges.selectExpr("src AS source", "dst AS node", "length AS flown")
     with laid_out(network, graph.table.view(first_legs), ["source"], graph.table.rows) as arrived:
-        trips = network.follow(arrived, crowded=True).filter("source != dst")
+        trips = network.follow(arrived, graph.table.rows).filter("source != dst")
     trips = trips.selectExpr("source AS src", "dst", "flown + length AS distance", "node")
     best = F.min(F.struct("distance", "node"))
     connections = trips.groupBy(*ROUTE).agg(
@@ -110,8 +102,7 @@ def nearest_hubs(graph: Graph, percentile: float = HUB_PERCENTILE) -> DataFrame:
             "airport AS node", "named_struct('distance', 0d, 'hub', airport) AS nearest"
         )
         seeds = save(hubs)
-    nearest = F.col("nearest")
-    across = nearest.withField("distance", nearest.distance + F.col("length"))
+    across = "named_struct('distance', nearest.distance + length, 'hub', nearest.hub)"
     found = relax(graph.reversed(), seeds, "nearest", across).frame
     found = found.select(F.col("node").alias("airport"), "nearest.hub", "nearest.distance")
     return airports.select("airport").join(found, "airport", "left")
@@ -153,7 +144,7 @@ def widest_routes(graph: Graph, airport: str) -> DataFrame:
     start = source_in(graph, airport).selectExpr("source AS node", f"-{UNLIMITED}L AS narrowness")
     with graph.sized():
         seeds = save(start)
-    across = F.greatest(F.col("narrowness"), -F.col("capacity"))
+    across = "greatest(narrowness, -capacity)"
     widest = relax(graph, seeds, "narrowness", across).frame.filter(F.col("node") != airport)
     direct = graph.edges.filter(F.col("src") == airport).selectExpr("dst AS node", "capacity")
     return widest.join(direct, "node", "left").selectExpr(

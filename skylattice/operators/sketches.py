@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.numbers import density
@@ -11,7 +11,7 @@ from skylattice.operators.flights import PERIOD, in_periods
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
-from skylattice.plans.propagation import propagate, receiver
+from skylattice.plans.propagation import merge_by, propagate
 
 # A sketch of precision p takes up to 2 ** p bytes and has a standard error of 1.04 / 2 ** (p / 2).
 ROUGH_PRECISION = 8
@@ -21,6 +21,9 @@ DAY_PRECISION = 14
 # A rough reach that grows by less than this factor is not passed on.
 _NOTABLE_GROWTH = 1.02
 
+_UNION = "hll_union_agg(sketch) AS sketch"
+_ESTIMATE = "hll_sketch_estimate(hll_union_agg(sketch))"
+
 
 def reach_by_legs(graph: Graph, max_legs: int = 4, precision: int = REACH_PRECISION) -> DataFrame:
     """Estimate how many airports lie within 1 to ``max_legs`` flights of each, itself included.
@@ -28,14 +31,9 @@ def reach_by_legs(graph: Graph, max_legs: int = 4, precision: int = REACH_PRECIS
     An airport's sketch for k legs is the union of its own and its successors' sketches for k - 1
     legs (Boldi, Rosa and Vigna's HyperANF), so no pairs of airports are ever listed.
     """
-    own = F.col("dst").isNull()
-    earlier = F.first(F.when(own, F.col("estimates")), ignorenulls=True)
-    estimate = F.greatest(F.hll_sketch_estimate(_union()), F.array_max(earlier))
-    results = [_union().alias("sketch"), F.array_append(earlier, estimate).alias("estimates")]
-
-    def merge(offers: DataFrame) -> DataFrame:
-        return offers.groupBy(receiver()).agg(*results, F.lit(True).alias("fresh"))
-
+    earlier = "first(if(dst IS NULL, estimates, NULL), true)"
+    estimates = f"array_append({earlier}, greatest({_ESTIMATE}, array_max({earlier}))) AS estimates"
+    merge = merge_by(graph, [], _UNION, estimates, "true AS fresh")
     seeds = _own_sketches(graph, precision).select("*", F.expr("array(1L) AS estimates"))
     grown = propagate(graph.reversed(), seeds, merge, steps=max_legs).frame
     by_legs = F.posexplode("estimates").alias("max_legs", "reach_estimate")
@@ -44,14 +42,8 @@ def reach_by_legs(graph: Graph, max_legs: int = 4, precision: int = REACH_PRECIS
 
 def rough_reach(graph: Graph) -> DataFrame:
     """``(node, reach)``: roughly how many nodes each reaches; good enough to plan a sample."""
-    reach = F.hll_sketch_estimate(_union())
-    earlier = F.max(F.when(F.col("dst").isNull(), F.col("reach")))
-    grew = reach > earlier * _NOTABLE_GROWTH
-    results = [_union().alias("sketch"), reach.alias("reach"), grew.alias("fresh")]
-
-    def merge(offers: DataFrame) -> DataFrame:
-        return offers.groupBy(receiver()).agg(*results)
-
+    grew = f"{_ESTIMATE} > {_NOTABLE_GROWTH}d * max(if(dst IS NULL, reach, NULL)) AS fresh"
+    merge = merge_by(graph, [], _UNION, f"{_ESTIMATE} AS reach", grew)
     seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", F.expr("1L AS reach"))
     return propagate(graph.reversed(), seeds, merge).frame.select("node", "reach")
 
@@ -91,7 +83,3 @@ def _own_sketches(graph: Graph, precision: int) -> Saved:
     sketch = F.hll_sketch_agg(F.xxhash64("node"), precision).alias("sketch")
     with graph.sized():
         return save(graph.nodes().groupBy("node").agg(sketch))
-
-
-def _union() -> Column:
-    return F.hll_union_agg("sketch")

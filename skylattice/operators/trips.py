@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.numbering import Numbering
-from skylattice.operators.paths import shortest_distances, shortest_trees, tree_stems, with_paths
+from skylattice.operators.paths import (
+    count_descendants,
+    save_trees,
+    shortest_distances,
+    shortest_trees,
+    tree_stems,
+    with_paths,
+)
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
@@ -38,8 +46,7 @@ class Trips:
         """``(source, node, distance)``."""
         if self._known_paths is not None:
             return self.trees.select("source", "node", "distance")
-        everywhere = self.numbering.ids.frame.selectExpr("id AS source")
-        return shortest_distances(self.numbering.graph, everywhere)
+        return shortest_distances(self.numbering.graph, self.numbering.all_sources())
 
     @cached_property
     def trees(self) -> Saved:
@@ -49,12 +56,12 @@ class Trips:
         trees = self._known_paths.filter(F.size("path") > 0).selectExpr(
             "src AS source", "dst AS node", "distance", "try_element_at(path, -2) AS previous"
         )
-        return save(self.numbering.encode(trees, "source", "node", "previous"))
+        return save_trees(self.numbering.encode(trees, "source", "node", "previous"))
 
     @cached_property
-    def stems(self) -> Saved:
-        """``(source, node, children, path)``."""
-        return tree_stems(self.trees)
+    def descendants(self) -> DataFrame:
+        """``(source, node, previous, descendants)``, where there are any."""
+        return count_descendants(self.numbering.graph, self.trees)
 
     def paths(self, include_unreachable: bool = False) -> DataFrame:
         """``(src, dst, distance, path)`` in airport codes.
@@ -63,8 +70,9 @@ class Trips:
         empty path, which makes n * n rows for n airports.
         """
         spelled = self.numbering.decode(self.trees.frame.withColumn("dst", F.col("node")), "dst")
-        stems = tree_stems(self.trees.view(spelled), code="dst")
-        paths = self.numbering.decode(with_paths(spelled, stems, code="dst"), "source")
+        graph = self.numbering.graph
+        stems = tree_stems(graph, replace(self.trees, frame=spelled), code="dst")
+        paths = self.numbering.decode(with_paths(graph, spelled, stems, code="dst"), "source")
         paths = paths.select(F.col("source").alias("src"), "dst", "distance", "path")
         if not include_unreachable:
             return paths

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ class Saved:
     rows: int
     bytes: int
     stats: dict[str, Any] = field(default_factory=dict)
-    folder: str | None = None
+    folders: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -50,10 +51,20 @@ class Saved:
         """A view of some columns."""
         return self.view(self.frame.select(*columns))
 
+    def plus(self, others: Sequence[Saved]) -> Saved:
+        """These rows together with those of ``others``."""
+        parts = [self, *others]
+        return Saved(
+            reduce(lambda left, right: left.unionByName(right), (part.frame for part in parts)),
+            sum(part.rows for part in parts),
+            sum(part.bytes for part in parts),
+            folders=tuple(folder for part in parts for folder in part.folders),
+        )
+
     def discard(self) -> None:
-        """Free the stored files. Nothing may read the frame afterwards."""
-        if self.folder is not None:
-            remove_scratch(self.spark, self.folder)
+        """Free the stored files; a view owns none. Nothing may read the frame afterwards."""
+        for folder in self.folders:
+            remove_scratch(self.spark, folder)
 
 
 def save(frame: DataFrame, **stats: Column) -> Saved:
@@ -96,4 +107,4 @@ def _total_bytes(schema: StructType) -> str:
 
 def _measured(frame: DataFrame, observation: Observation, folder: str) -> Saved:
     stats = dict(observation.get)
-    return Saved(frame, stats.pop("_rows"), stats.pop("_bytes"), stats, folder)
+    return Saved(frame, stats.pop("_rows"), stats.pop("_bytes"), stats, (folder,))

@@ -46,25 +46,52 @@ class Graph:
         """A context in which shuffles are sized for about one row per edge."""
         return sized_for(self.spark, self.table.rows)
 
-    def follow(self, rows: DataFrame, crowded: bool = False) -> DataFrame:
+    def follow(self, rows: DataFrame, crowd: int = 1) -> DataFrame:
         """Join each row to the edges that leave its ``node``.
 
         A small graph is broadcast. A large one is laid out by ``src`` once, with the edges of
-        hubs cut into slices, so that only ``rows`` are shuffled. Pass ``crowded`` if many rows
-        can stand at one node; such crowds are split as well.
+        hubs cut into slices, so that only ``rows`` are shuffled. ``crowd`` is the most rows that
+        can stand at one node; large crowds are split as well.
         """
-        rows = rows.withColumn("src", F.col("node"))
-        keys = [*self.by, "src"]
         if self.table.small:
-            return lookup(rows, self.table, keys)
+            return self._join_small(rows, self._broadcast_edges, "node", "inner")
         hubs, slices = self._slices
-        rows = with_parts(rows, hubs, keys).withColumn("_slice", every_part()).drop("_parts")
-        if crowded:
+        keys = [*self.by, "src"]
+        rows = with_parts(rows.withColumn("src", F.col("node")), hubs, keys)
+        rows = rows.withColumn("_slice", every_part()).drop("_parts")
+        if crowd > self._slice_rows:
             joined = lookup(rows, slices, [*keys, "_slice"], group_rows=self._slice_rows)
         else:
             joined = rows.join(slices.frame, [*keys, "_slice"])
         return joined.drop("_slice")
 
+    def offers(self, state: DataFrame, crowd: int = 1) -> DataFrame:
+        """Every row of ``state`` once with a null ``dst``, and ``follow`` of the ``fresh`` ones."""
+        if self.table.small:
+            # Naming the state only once lets many steps share a plan without doubling it.
+            return self._join_small(state, self._broadcast_ways, "if(fresh, node, NULL)", "left")
+        sent = self.follow(state.filter("fresh"), crowd)
+        return state.unionByName(sent, allowMissingColumns=True)
+
+    def _join_small(self, rows: DataFrame, edges: DataFrame, node: str, how: str) -> DataFrame:
+        same_graph = [f"{name} = _edge_{name}" for name in self.by]
+        return rows.join(edges, F.expr(" AND ".join([f"{node} = src", *same_graph])), how)
+
+    def _for_broadcast(self, edges: DataFrame) -> DataFrame:
+        return F.broadcast(edges.withColumnsRenamed({name: f"_edge_{name}" for name in self.by}))
+
+    @cached_property
+    def _broadcast_edges(self) -> DataFrame:
+        return self._for_broadcast(self.edges)
+
+    @cached_property
+    def _broadcast_ways(self) -> DataFrame:
+        """The edges, and for each ``src`` a way to stay put: at most twice the checked size."""
+        stays = self.edges.select(*self.by, "src").distinct()
+        with self.sized():
+            ways = save(self.edges.unionByName(stays, allowMissingColumns=True))
+        return self._for_broadcast(ways.frame)
+
     @property
     def _slice_rows(self) -> int:
         """A slice of a hub times a part of a crowd gives one task's worth of rows."""

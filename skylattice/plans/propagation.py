@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
-from skylattice.plans.joins import lookup, union_all
-from skylattice.plans.sizing import sized_for, task_rows
+from skylattice.plans.joins import lookup
+from skylattice.plans.sizing import sized_for, tasks_for
 
 # Steps between two checkpoints while the edges are broadcast.
-STRIDE = 7
+STRIDE = 8
 
 
 def propagate(
@@ -23,69 +24,72 @@ def propagate(
     merge: Callable[[DataFrame], DataFrame],
     searches: Sequence[str] = (),
     steps: int | None = None,
+    expected_steps: int | None = None,
 ) -> Saved:
     """Repeat "fresh rows make offers along their edges, then ``merge``" until no row is fresh.
 
     The state has one row per graph, search and ``node``; it starts as ``seeds``, all fresh.
     ``searches`` names the columns that tell independent searches on one graph apart. ``merge``
-    receives every state row once with a null ``dst``, and every fresh row once per outgoing edge
-    with that edge's columns. It returns the next state, including the boolean column ``fresh``.
+    receives the rows of ``Graph.offers`` and returns the next state, with a column ``fresh``.
 
-    With ``steps`` the loop ends after that many at the latest; ``stats["fresh"]`` of the result
-    tells whether it had settled, and ``stats["searches"]`` how many searches there were at most.
+    With ``steps`` the loop ends after that many at the latest; ``expected_steps`` only moves the
+    first checkpoint. In the result, ``stats["fresh"]`` is 0 if the state had settled, and
+    ``stats["searches"]`` is how many searches there were.
     """
-    state = seeds.view(seeds.frame.withColumn("fresh", F.lit(True)))
+    state = seeds.select("*", F.expr("true AS fresh"))
     keys = [*graph.by, *searches]
-    finished: list[Saved] = []
     count = seeds.rows if searches else 1
-    taken = 0
+    finished: list[Saved] = []
+    taken, stride = 0, min(expected_steps or steps or STRIDE, 2 * STRIDE)
     while True:
-        stride = STRIDE if graph.table.small else 1
-        if steps is not None:
-            stride = min(stride, steps - taken)
+        stride = stride if graph.table.small else 1
         with laid_out(graph, state, searches, count) as frame:
             for _ in range(stride):
-                frame = merge(_offers(graph, frame, crowded=bool(searches)))
+                frame = merge(graph.offers(frame, crowd=count))
             advanced = save(frame, **_progress(keys))
             state.discard()
             state, taken = advanced, taken + stride
             if not state.stats["fresh"] or taken == steps:
-                return _combined(state, finished, count)
+                break
             if _mostly_finished(state):
                 state, done = _split_finished(state, keys)
                 finished.append(done)
+        stride = STRIDE if steps is None else min(STRIDE, steps - taken)
+    result = state.plus(finished)
+    stats = {"fresh": state.stats["fresh"], "searches": count}
+    return replace(result, frame=result.frame.drop("fresh"), stats=stats)
 
 
 def relax(
     graph: Graph,
     seeds: Saved,
     value: str,
-    across: Column,
+    across: str,
     searches: Sequence[str] = (),
     steps: int | None = None,
 ) -> Saved:
     """Give every node that the seeds reach the least ``value`` of any path to it.
 
-    ``across`` is what the value becomes by crossing an edge, such as ``distance + length``.
+    ``across`` says in SQL what the value becomes by crossing an edge: ``distance + length``.
     """
-    own = F.col("dst").isNull()
-    least = F.min(F.when(own, F.col(value)).otherwise(across))
-    improved = ~least.eqNullSafe(F.min(F.when(own, F.col(value))))
-    keys = [*graph.by, *searches, receiver()]
-    results = [least.alias(value), improved.alias("fresh")]
-    return propagate(
-        graph, seeds, lambda offers: offers.groupBy(*keys).agg(*results), searches, steps
-    )
+    least = f"min(if(dst IS NULL, {value}, {across}))"
+    held = f"min(if(dst IS NULL, {value}, NULL))"
+    merge = merge_by(graph, searches, f"{least} AS {value}", f"NOT ({least} <=> {held}) AS fresh")
+    return propagate(graph, seeds, merge, searches, steps)
 
 
-def receiver() -> Column:
-    """The node that a row handed to ``merge`` is meant for."""
-    return F.coalesce("dst", "node").alias("node")
+def merge_by(
+    graph: Graph, searches: Sequence[str], *aggregates: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A ``merge`` that applies SQL ``aggregates`` to each node's own row and its offers."""
+    keys = [*map(F.col, [*graph.by, *searches]), F.expr("coalesce(dst, node) AS node")]
+    results = [F.expr(aggregate) for aggregate in aggregates]
+    return lambda offers: offers.groupBy(*keys).agg(*results)
 
 
 @contextmanager
 def laid_out(
-    graph: Graph, state: Saved, searches: Sequence[str], count: int
+    graph: Graph, state: Saved, searches: Sequence[str] = (), count: int = 1
 ) -> Iterator[DataFrame]:
     """Size the block for ``count`` searches that may each cross every edge; yields the state."""
     edges = graph.table.rows
@@ -100,27 +104,17 @@ def laid_out(
             yield state.frame
 
 
-def _offers(graph: Graph, state: DataFrame, crowded: bool) -> DataFrame:
-    if not graph.table.small:
-        offers = graph.follow(state.filter("fresh"), crowded)
-        return state.unionByName(offers, allowMissingColumns=True)
-    # Naming the state only once lets many steps share a plan without doubling it each time.
-    senders = state.selectExpr("*", "explode(if(fresh, array(NULL, node), array(NULL))) AS src")
-    offers = lookup(senders, graph.table, [*graph.by, "src"], "left")
-    return offers.filter("src IS NULL OR dst IS NOT NULL")
-
-
 def _progress(keys: Sequence[str]) -> dict[str, Column]:
-    progress = {"fresh": F.count_if("fresh")}
+    progress = {"fresh": F.expr("count_if(fresh)")}
     if keys:
-        search = F.xxhash64(*keys)
-        progress["held"] = F.approx_count_distinct(search, 0.2)
-        progress["busy"] = F.approx_count_distinct(F.when(F.col("fresh"), search), 0.2)
+        search = f"xxhash64({', '.join(keys)})"
+        progress["held"] = F.expr(f"approx_count_distinct({search}, 0.2)")
+        progress["busy"] = F.expr(f"approx_count_distinct(if(fresh, {search}, NULL), 0.2)")
     return progress
 
 
 def _mostly_finished(state: Saved) -> bool:
-    if "busy" not in state.stats or state.rows <= task_rows(state.spark):
+    if "busy" not in state.stats or tasks_for(state.spark, state.rows) == 1:
         return False
     return 2 * state.stats["busy"] < state.stats["held"]
 
@@ -130,15 +124,5 @@ def _split_finished(state: Saved, keys: Sequence[str]) -> tuple[Saved, Saved]:
     busy = save(state.frame.filter("fresh").select(*keys).distinct())
     running = save(lookup(state.frame, busy, keys, "left_semi"))
     done = lookup(state.frame, busy, keys, "left_anti")
-    return running, Saved(done, state.rows - running.rows, state.bytes - running.bytes)
-
-
-def _combined(state: Saved, finished: list[Saved], searches: int) -> Saved:
-    parts = [state, *finished]
-    return Saved(
-        union_all(part.frame for part in parts).drop("fresh"),
-        sum(part.rows for part in parts),
-        sum(part.bytes for part in parts),
-        {"fresh": state.stats["fresh"], "searches": searches},
-        state.folder,
-    )
+    rest = replace(state, frame=done, rows=state.rows - running.rows, bytes=state.bytes - running.bytes)
+    return running, rest
