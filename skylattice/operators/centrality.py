@@ -14,6 +14,7 @@ from skylattice.operators.degrees import degrees, with_degree_centrality
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.pagerank import pagerank
 from skylattice.operators.trips import Trips
+from skylattice.plans.background import alongside
 from skylattice.plans.ordering import first_places
 
 MEASURES = ["betweenness_centrality", "closeness_centrality", "degree_centrality", "pagerank"]
@@ -70,13 +71,14 @@ def closeness(trips: Trips) -> DataFrame:
 
 def centrality_table(trips: Trips) -> DataFrame:
     """One row per airport with all ``MEASURES``."""
-    return (
-        betweenness(trips)
-        .join(closeness(trips), "airport")
-        .join(with_degree_centrality(degrees(trips.graph.edges)), "airport")
-        .join(pagerank(trips.graph), "airport")
-        .select("airport", *MEASURES)
-    )
+    with alongside(trips.graph, pagerank) as ranks:
+        return (
+            betweenness(trips)
+            .join(closeness(trips), "airport")
+            .join(with_degree_centrality(degrees(trips.graph.edges)), "airport")
+            .join(ranks.result(), "airport")
+            .select("airport", *MEASURES)
+        )
 
 
 def airport_centrality(trips: Trips, airport: str) -> DataFrame:

@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
+from skylattice.plans.ordering import numbered
 
 
 class Numbering:
-    """A copy of a graph whose nodes are bigints that sort like the codes they stand for."""
+    """A copy of a graph whose nodes are numbered in the order of their codes.
+
+    Consecutive 32-bit numbers let Spark look edges up by position and pack a pair of airports
+    into one join key; bigints are used only if the graph could have too many airports for that.
+    """
 
     def __init__(self, graph: Graph):
+        most = 2 * graph.table.rows
         with graph.sized():
-            codes = graph.nodes().select(F.col("node").alias("code")).distinct().orderBy("code")
-            self.ids = save(codes.withColumn("id", F.monotonically_increasing_id()))
+            codes = graph.nodes().select(F.col("node").alias("code")).distinct()
+            ids = numbered(codes, "id", [], ["code"], most)
+            self.ids = save(ids.withColumn("id", F.col("id").cast("int" if most < 2**31 else "long")))
             self.graph = Graph(self.encode(graph.edges, "src", "dst"), graph.by)
 
     def all_sources(self) -> Saved:

@@ -25,8 +25,9 @@ def pagerank(graph: Graph, damping: float = DAMPING, iterations: int = ITERATION
 
     Airports without outgoing edges pass nothing on, so the values may add up to less than 1.
     """
-    *_, ranks = _iterate(graph, damping, iterations)
-    return ranks.frame.selectExpr(*graph.by, "node AS airport", "rank AS pagerank")
+    airports = _airports(graph)
+    *_, ranks = _iterate(graph, airports, damping, iterations)
+    return _named(ranks, airports, graph)
 
 
 def converged_pagerank(
@@ -40,29 +41,28 @@ def converged_pagerank(
     """
     if graph.by:
         raise ValueError("Converged PageRank takes a single graph")
-    for ranks in _iterate(graph, damping, max_iterations):
+    airports = _airports(graph)
+    for ranks in _iterate(graph, airports, damping, max_iterations):
         if not ranks.rows or ranks.stats["change"] <= tolerance:
-            share = F.col("rank") / F.lit(ranks.stats["total"]).cast("double")
-            return ranks.frame.select(F.col("node").alias("airport"), share.alias("pagerank"))
+            share = F.col("pagerank") / F.lit(ranks.stats["total"]).cast("double")
+            return _named(ranks, airports, graph).withColumn("pagerank", share)
     raise NotSettledError(f"PageRank has not settled after {max_iterations} iterations")
 
 
-def _iterate(graph: Graph, damping: float, iterations: int) -> Iterator[Saved]:
+def _iterate(graph: Graph, airports: Saved, damping: float, iterations: int) -> Iterator[Saved]:
     """The ranks at every checkpoint; each is freed when the next has been stored."""
     if not 0 <= damping < 1 or iterations < 1:
         raise ValueError("PageRank needs a damping from 0 to below 1 and at least one iteration")
-    with graph.sized():
-        airports = _airports(graph)
-        links = Graph(_links(graph, airports, damping), graph.by)
-    ranks = airports.select(*graph.by, F.expr("airport AS node"), F.expr("even AS rank"))
-    keys = [*graph.by, F.col("dst").alias("node")]
+    links = _links(graph, airports, damping)
+    ranks = airports.select("node", F.expr("even AS rank"))
+    receiver = F.expr("dst AS node")
     rank = F.expr("sum(rank * share + jump) AS rank")
     earlier = F.expr("max(if(jump > 0, rank, NULL)) AS earlier")
     change = F.expr("max(abs(rank - earlier) / rank)")
     for done in range(0, iterations, _ITERATIONS_PER_CHECKPOINT):
         with laid_out(links, ranks) as frame:
             for _ in range(min(_ITERATIONS_PER_CHECKPOINT, iterations - done)):
-                frame = links.follow(frame).groupBy(*keys).agg(rank, earlier)
+                frame = links.follow(frame).groupBy(receiver).agg(rank, earlier)
             advanced = save(frame, change=change, total=F.sum("rank"))
         ranks.discard()
         ranks = advanced
@@ -70,34 +70,34 @@ def _iterate(graph: Graph, damping: float, iterations: int) -> Iterator[Saved]:
 
 
 def _airports(graph: Graph) -> Saved:
-    """Each airport's ``out_degree`` and its ``even`` share, 1 / n, of its graph."""
-    airports = save(degrees(graph.edges, graph.by))
-    if graph.by:
-        sizes = airports.view(airports.frame.groupBy(*graph.by).count())
-        counted = lookup(airports.frame, sizes, graph.by)
-    else:
-        counted = airports.frame.withColumn("count", F.lit(airports.rows))
-    return airports.view(counted.withColumn("even", F.try_divide(F.lit(1), "count")))
+    """Each airport's number as a ``node``, its ``out_degree`` and its ``even`` share, 1 / n."""
+    with graph.sized():
+        number = F.monotonically_increasing_id()
+        airports = save(degrees(graph.edges, graph.by).withColumn("node", number))
+        if not graph.by:
+            return airports.select("*", F.lit(1 / max(airports.rows, 1)).alias("even"))
+        shares = save(airports.frame.groupBy(*graph.by).agg(F.expr("1 / count(*) AS even")))
+        return airports.view(lookup(airports.frame, shares, graph.by))
 
 
-def _links(graph: Graph, airports: Saved, damping: float) -> DataFrame:
-    """The edges with their ``share`` of the sender's rank, and a loop per airport for the jump.
+def _links(graph: Graph, airports: Saved, damping: float) -> Graph:
+    """Numbered edges with their ``share`` of the sender's rank, and a loop per node for the jump.
 
     The loops keep every airport in the result, so an iteration is one join and one sum.
     """
-    senders = airports.select(*graph.by, F.col("airport").alias("src"), "out_degree")
-    routes = lookup(graph.edges, senders, [*graph.by, "src"]).select(
-        *graph.by,
-        "src",
-        "dst",
-        (damping / F.col("out_degree")).alias("share"),
-        F.lit(0.0).alias("jump"),
-    )
-    jumps = airports.frame.select(
-        *graph.by,
-        F.col("airport").alias("src"),
-        F.col("airport").alias("dst"),
-        F.lit(0.0).alias("share"),
-        ((1 - damping) * F.col("even")).alias("jump"),
-    )
-    return routes.unionByName(jumps)
+    senders = airports.select(*graph.by, F.expr("airport AS src"), "node", "out_degree")
+    receivers = airports.select(*graph.by, F.expr("airport AS dst"), F.expr("node AS receiver"))
+    with graph.sized():
+        routes = lookup(graph.edges, senders, [*graph.by, "src"])
+        routes = lookup(routes, receivers, [*graph.by, "dst"]).selectExpr(
+            "node AS src", "receiver AS dst", f"{damping}d / out_degree AS share", "0d AS jump"
+        )
+        jumps = airports.frame.selectExpr(
+            "node AS src", "node AS dst", "0d AS share", f"{1 - damping}d * even AS jump"
+        )
+        return Graph(routes.unionByName(jumps))
+
+
+def _named(ranks: Saved, airports: Saved, graph: Graph) -> DataFrame:
+    ranked = airports.frame.join(ranks.hinted, "node")
+    return ranked.selectExpr(*graph.by, "airport", "rank AS pagerank")

@@ -56,11 +56,13 @@ def shortest_trees(graph: Graph, distances: Saved) -> Saved:
             "distance AS previous_distance",
             "if(dst IS NULL, NULL, node) AS previous",
         )
-        arrivals = arrivals.filter("if(node = source, previous IS NULL, distance > previous_distance)")
+        arrivals = arrivals.filter("distance > previous_distance OR distance = 0")
         if graph.table.small:
             # Both sides lie in the same tasks, so detours can be dropped before the sort below.
-            on = [*keys, "node", "distance"]
-            arrivals = arrivals.join(reached.hint("shuffle_hash"), on, "left_semi")
+            same = " AND ".join(f"arrival.{name} = known.{name}" for name in (*keys, "node"))
+            shortest = F.expr(f"{same} AND arrival.distance <= known.distance")
+            known = reached.hint("shuffle_hash").alias("known")
+            arrivals = arrivals.alias("arrival").join(known, shortest, "left_semi")
         best = "min(struct(distance, previous_distance, previous))"
         chosen = [F.expr(f"{best}.{name} AS {name}") for name in ("distance", "previous")]
         trees = save_trees(arrivals.groupBy(*keys, "node").agg(*chosen))
@@ -79,30 +81,17 @@ def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
 
     In every step each node hands to its predecessor what it was handed in the step before.
     """
-    keys = [F.col(name) for name in (*graph.by, "source", "node")]
-    handed_on = F.expr(
-        "stack(2, node, previous, descendants, 0L, coalesce(previous, node), NULL, 0L,"
-        " if(previous IS NULL, 0L, handed)) AS (node, previous, descendants, handed)"
-    )
-    sums = ["max(previous) previous", "sum(descendants + handed) descendants", "sum(handed) handed"]
-    sums = [F.expr(aggregate) for aggregate in sums]
-
-    def step(nodes: DataFrame) -> DataFrame:
-        return nodes.select(*keys[:-1], handed_on).groupBy(*keys).agg(*sums)
-
-    counted: list[DataFrame] = []
-    state = trees.select("*", F.expr("0L AS descendants"), F.expr("1L AS handed"))
-    while True:
-        with laid_out(graph, state, ["source"], trees.stats["searches"]) as nodes:
-            nodes = step(nodes).filter("descendants > 0")
-            for _ in range(STRIDE):
-                nodes = step(nodes)
-            stored = save(nodes, busy=F.expr("count_if(handed > 0)"))
-        # A node that is handed nothing has no deeper descendants and is done.
-        counted.append(stored.frame.filter("handed = 0"))
-        if not stored.stats["busy"]:
-            return union_all(counted).drop("handed")
-        state = Saved(stored.frame.filter("handed > 0"), stored.stats["busy"], stored.bytes)
+    search, searches = [*graph.by, "source"], trees.stats["searches"]
+    with laid_out(graph, trees, ["source"], searches) as nodes:
+        children = nodes.groupBy(*search, F.expr("previous AS node")).count().hint("shuffle_hash")
+        inner = nodes.join(children, [*search, "node"])
+        passes = [_hand_up(inner.selectExpr("*", "count AS descendants", "count AS handed"), search)]
+    # A node that is handed nothing has no deeper descendants and is done.
+    while busy := passes[-1].stats["busy"]:
+        unfinished = Saved(passes[-1].frame.filter("handed > 0"), busy, passes[-1].bytes)
+        with laid_out(graph, unfinished, ["source"], min(busy, searches)) as nodes:
+            passes.append(_hand_up(nodes, search))
+    return union_all(stored.frame for stored in passes).filter("handed = 0").drop("handed")
 
 
 def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
@@ -165,6 +154,18 @@ def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _hand_up(nodes: DataFrame, search: list[str]) -> Saved:
+    kept_and_handed = (
+        "stack(2, node, previous, descendants, 0L, coalesce(previous, node), NULL, 0L,"
+        " if(previous IS NULL, 0L, handed)) AS (node, previous, descendants, handed)"
+    )
+    sums = ["max(previous) previous", "sum(descendants + handed) descendants", "sum(handed) handed"]
+    keys, results = [*map(F.col, [*search, "node"])], [*map(F.expr, sums)]
+    for _ in range(STRIDE):
+        nodes = nodes.selectExpr(*search, kept_and_handed).groupBy(*keys).agg(*results)
+    return save(nodes, busy=F.expr("count_if(handed > 0)"))
+
+
 def _join_in_tree(graph: Graph, rows: DataFrame, table: Saved, node: str) -> DataFrame:
     """A left join on a node of the same tree. Only a large graph's trees can have hot nodes."""
     on = [*graph.by, "source", node]

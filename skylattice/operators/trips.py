@@ -17,10 +17,8 @@ from skylattice.operators.paths import (
     tree_stems,
     with_paths,
 )
-from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.checkpoints import Saved
 from skylattice.plans.graph import Graph
-from skylattice.plans.joins import lookup
-from skylattice.plans.ordering import numbered
 from skylattice.plans.sizing import tasks_for
 
 
@@ -86,10 +84,6 @@ class Trips:
     def _all_pairs(self) -> DataFrame:
         """The cells of the n * n grid come from a range, so they are evenly spread over tasks."""
         spark, count = self.graph.spark, self.airport_count
-        places = save(numbered(self.numbering.ids.frame, "place", [], ["id"], count))
         cells = spark.range(count**2, numPartitions=tasks_for(spark, count**2))
-        pairs = cells.selectExpr(f"id div {count} + 1 AS src_no", f"id % {count} + 1 AS dst_no")
-        for end in ("src", "dst"):
-            codes = places.select(F.col("place").alias(f"{end}_no"), F.col("code").alias(end))
-            pairs = lookup(pairs, codes, [f"{end}_no"])
-        return pairs.select("src", "dst")
+        pairs = cells.selectExpr(f"id div {count} + 1 AS src", f"id % {count} + 1 AS dst")
+        return self.numbering.decode(pairs, "src", "dst")

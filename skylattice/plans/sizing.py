@@ -12,7 +12,7 @@ BROADCAST_BYTES = "spark.skylattice.broadcastBytes"
 TASK_ROWS = "spark.skylattice.taskRows"
 
 # Below this many rows of work, starting another task costs more than it saves.
-_WORTHWHILE_ROWS = 100_000
+_WORTHWHILE_ROWS = 25_000
 
 _LOOP_SETTINGS = {
     # Size estimates mean nothing after a few iterations; loops broadcast by measured size only.
@@ -41,7 +41,7 @@ def task_rows(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int, work: int = 0) -> int:
     """How many tasks should share ``rows`` stored rows that expand to at most ``work`` rows."""
     cores = spark.sparkContext.defaultParallelism
-    worth_starting = min(cores, ceil(max(rows, work) / _WORTHWHILE_ROWS))
+    worth_starting = min(cores, max(rows, work) // _WORTHWHILE_ROWS)
     return max(1, worth_starting, ceil(rows / task_rows(spark)))
 
 
