@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skylattice.functions.geo import is_usable_position
 from skylattice.operators import geocoding
 from skylattice.operators.geocoding import REGISTER_COLUMNS
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import discarding, save
 from skylattice.sources import airport_files, schemas
 from skylattice.sources.lines import read_lines
 from skylattice.sources.tables import publish, read_table
@@ -35,6 +35,7 @@ def list_missing_airports(
     return missing
 
 
+@discarding()
 def geocode_lists(
     spark: SparkSession, list_files: str, gazetteer: str, output_dir: str
 ) -> DataFrame:
@@ -100,6 +101,7 @@ def backfill_register(
     return airports.withColumn("outcome", outcome)
 
 
+@discarding()
 def enrich_flights(spark: SparkSession, flights: str, register: str, output_dir: str) -> DataFrame:
     """Store every flight with region and position of both airports as ``enriched_flights``."""
     enriched = geocoding.flights_with_coordinates(

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.learning.distances import estimate_distances, held_out_error
 from skylattice.learning.new_routes import PICKS, count_hits, predict_new_routes
+from skylattice.plans.checkpoints import discarding
 from skylattice.sources.tables import publish, read_table
 
 
+@discarding()
 def learn_distances(
     spark: SparkSession, flights: str, register: str, cutoff: str, output_dir: str
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def learn_distances(
     return estimates
 
 
+@discarding()
 def forecast_routes(
     spark: SparkSession, flights: str, cutoff: str, output_dir: str, picks: int = PICKS
 ) -> DataFrame:

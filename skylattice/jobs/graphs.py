@@ -9,7 +9,7 @@ from skylattice.operators.components import weak_components
 from skylattice.operators.edges import ROUTE, latest_edges, merge_edges, vertices
 from skylattice.operators.flights import between_airports
 from skylattice.operators.fragmentation import largest_component
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
 from skylattice.sources.tables import read_table
 from skylattice.sources.versioned import VersionedTable
@@ -49,6 +49,7 @@ def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
     return merge_edges(stored, batch.frame)
 
 
+@discarding()
 def extract_largest_component(spark: SparkSession, flights: str, graph_dir: str) -> DataFrame:
     """Store the graph of the largest connected group of airports and return its edges."""
     edges = save(_history_edges(between_airports(read_table(spark, flights, "flights")))).frame

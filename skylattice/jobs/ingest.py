@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.plans.checkpoints import Saved, save_table
+from skylattice.plans.checkpoints import Saved, discarding, save_table
 from skylattice.sources.flight_files import accepted_records, parse_flight_lines, rejected_lines
 from skylattice.sources.lines import read_lines
 from skylattice.sources.tables import publish
 
 
+@discarding()
 def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> DataFrame:
     """Validate flight files and publish their records.
 
@@ -19,9 +20,7 @@ def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> D
     """
     parsed = parse_once(read_lines(spark, flight_files))
     publish(rejected_lines(parsed.frame), output_dir, "quarantine")
-    flights = publish(accepted_records(parsed.frame), output_dir, "flights")
-    parsed.discard()
-    return flights
+    return publish(accepted_records(parsed.frame), output_dir, "flights")
 
 
 def parse_once(lines: DataFrame) -> Saved:

@@ -11,6 +11,7 @@ from skylattice.operators.cuts import MinimumCut
 from skylattice.operators.degrees import (
     HUB_PERCENTILE,
     degrees,
+    hub_status,
     hub_table,
     network_summary,
     with_hub_status,
@@ -20,6 +21,7 @@ from skylattice.operators.flights import as_date, between_airports
 from skylattice.operators.fragmentation import component_summary
 from skylattice.operators.pagerank import pagerank
 from skylattice.operators.sketches import day_summaries, window_estimates
+from skylattice.plans.checkpoints import discarding
 from skylattice.plans.graph import Graph
 from skylattice.sources.flight_records import read_window
 from skylattice.sources.tables import fingerprint, publish, publish_once, read_table
@@ -31,6 +33,7 @@ _PROFILE_SCHEMA = (
 )
 
 
+@discarding()
 def report_network(
     spark: SparkSession,
     flights: str,
@@ -65,11 +68,24 @@ def find_components(
     ``flights`` names flight files or a flight table. With ``keep_self_loops`` an airport whose
     flights all return to it counts as a group.
     """
-    window = read_window(spark, flights, as_date(start), as_date(end))
-    kept = window if keep_self_loops else between_airports(window)
-    return component_summary(weak_components(legs(kept)).membership())
+    return component_summary(_membership(spark, flights, start, end, keep_self_loops))
 
 
+@discarding()
+def label_components(
+    spark: SparkSession,
+    flights: str,
+    start: str,
+    end: str,
+    output_dir: str,
+    keep_self_loops: bool = False,
+) -> DataFrame:
+    """Store the groups of ``find_components`` as ``membership``, with one row per airport."""
+    membership = _membership(spark, flights, start, end, keep_self_loops)
+    return publish(membership, output_dir, "membership")
+
+
+@discarding()
 def split_network(
     spark: SparkSession, flights: str, source: str, sink: str, output_dir: str
 ) -> DataFrame:
@@ -98,6 +114,7 @@ def profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/profiles", _PROFILE_SCHEMA)
 
 
+@discarding()
 def profile_airports(spark: SparkSession, flights: str, register: str, output_dir: str) -> DataFrame:
     """Publish degrees, hub status, component, PageRank and position of every airport.
 
@@ -109,7 +126,7 @@ def profile_airports(spark: SparkSession, flights: str, register: str, output_di
     stages = f"{output_dir}/stages/{fingerprint(history)}"
     edges = publish_once(spark, stages, "edges", lambda: route_edges(history))
     measures = {
-        "degrees": lambda: with_hub_status(degrees(edges)),
+        "degrees": lambda: hub_status(edges),
         "components": lambda: weak_components(edges).membership(),
         "pagerank": lambda: pagerank(Graph(edges)),
     }
@@ -120,3 +137,11 @@ def profile_airports(spark: SparkSession, flights: str, register: str, output_di
     table = profile_table(spark, output_dir)
     table.replace(profiles.join(positions, F.col("airport") == F.col("airport_code"), "left"))
     return table.read()
+
+
+def _membership(
+    spark: SparkSession, flights: str, start: str, end: str, keep_self_loops: bool
+) -> DataFrame:
+    window = read_window(spark, flights, as_date(start), as_date(end))
+    kept = window if keep_self_loops else between_airports(window)
+    return weak_components(legs(kept)).membership()

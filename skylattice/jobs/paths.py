@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skylattice.operators import centrality, distributions
 from skylattice.operators.edges import length_edges
 from skylattice.operators.flights import as_date
+from skylattice.operators.paths import route_between
 from skylattice.operators.routes import ROUTES_SHOWN, SEARCH, CityRoutes, one_search, timetable
 from skylattice.operators.trips import Trips
+from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.flight_records import read_window
 from skylattice.sources.tables import publish, read_table
@@ -32,6 +34,12 @@ def find_best_routes(
     return routes.drop(*SEARCH).orderBy("place").limit(places)
 
 
+def find_route(spark: SparkSession, flights: str, origin: str, destination: str) -> DataFrame:
+    """Find the shortest route from one airport to another, or say that there is none."""
+    return route_between(_network(spark, flights), origin, destination)
+
+
+@discarding()
 def store_all_paths(
     spark: SparkSession, flights: str, output_dir: str, include_unreachable: bool = False
 ) -> DataFrame:
@@ -39,6 +47,7 @@ def store_all_paths(
     return publish(_trips(spark, flights).paths(include_unreachable), output_dir, "paths")
 
 
+@discarding()
 def compare_centralities(
     spark: SparkSession, flights: str, output_dir: str, paths: str | None = None
 ) -> DataFrame:
@@ -55,6 +64,7 @@ def compare_centralities(
     return centrality.measure_leaders(table)
 
 
+@keep_result_only
 def score_airport(
     spark: SparkSession, flights: str, airport: str, paths: str | None = None
 ) -> DataFrame:
@@ -65,6 +75,9 @@ def score_airport(
     return centrality.airport_centrality(_trips(spark, flights, paths), airport)
 
 
+def _network(spark: SparkSession, flights: str) -> Graph:
+    return Graph(length_edges(read_table(spark, flights, "flights")))
+
+
 def _trips(spark: SparkSession, flights: str, paths: str | None = None) -> Trips:
-    graph = Graph(length_edges(read_table(spark, flights, "flights")))
-    return Trips(graph, spark.read.parquet(paths) if paths else None)
+    return Trips(_network(spark, flights), spark.read.parquet(paths) if paths else None)

@@ -15,6 +15,7 @@ from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import numbered
 from skylattice.plans.propagation import relax
 from skylattice.plans.sizing import sized_for
+from skylattice.sources.tables import one_row
 
 
 class MinimumCut:
@@ -29,9 +30,7 @@ class MinimumCut:
             raise ValueError(f"Source and sink must differ, but both are {source!r}")
         self.source, self.sink = source, sink
         self.edges = save(edges).frame
-        pair = edges.sparkSession.range(1, numPartitions=1).select(
-            F.lit(source).alias("source"), F.lit(sink).alias("sink")
-        )
+        pair = one_row(edges.sparkSession, source=source, sink=sink)
         self._flows = max_flows(self.edges, pair, max_phases)
 
     @cached_property

@@ -33,38 +33,52 @@ def with_degree_centrality(airport_degrees: DataFrame) -> DataFrame:
     return stored.frame.withColumn("degree_centrality", share)
 
 
-def with_hub_status(
+def hub_thresholds(
     airport_degrees: DataFrame, percentile: float = HUB_PERCENTILE, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``hub_threshold``, the exact percentile of total degree, and ``is_hub`` above it.
+    """Each graph's ``hub_threshold``: the exact, linearly interpolated percentile of total degree.
 
-    The percentile is taken from a frequency table. Degrees add up to twice the number of edges E,
-    so that table has fewer than 2 * sqrt(E) rows.
+    It is taken from a frequency table. Degrees add up to twice the number of edges E, so that
+    table has fewer than 2 * sqrt(E) rows.
     """
     if not 0 <= percentile <= 100:
         raise ValueError(f"The hub percentile must lie between 0 and 100, not {percentile}")
-    airports = save(airport_degrees).frame
     threshold = F.percentile("total_degree", percentile / 100, F.col("count"))
-    frequencies = airports.groupBy(*by, "total_degree").count()
-    thresholds = frequencies.groupBy(*by).agg(threshold.alias("hub_threshold"))
+    frequencies = airport_degrees.groupBy(*by, "total_degree").count()
+    return frequencies.groupBy(*by).agg(threshold.alias("hub_threshold"))
+
+
+def with_hub_status(
+    stored_degrees: DataFrame, percentile: float = HUB_PERCENTILE, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``hub_threshold`` and ``is_hub``, true strictly above it. The input is read twice."""
+    thresholds = hub_thresholds(stored_degrees, percentile, by)
     if by:
-        airports = lookup(airports, save(thresholds), by)
+        airports = lookup(stored_degrees, save(thresholds), by)
     else:
-        airports = airports.withColumn("hub_threshold", F.lit(thresholds.first()[0]).cast("double"))
+        threshold = F.lit(thresholds.first()["hub_threshold"]).cast("double")
+        airports = stored_degrees.withColumn("hub_threshold", threshold)
     return airports.withColumn("is_hub", F.col("total_degree") > F.col("hub_threshold"))
 
 
-def hub_table(hub_status: DataFrame) -> DataFrame:
-    """The hubs of ``with_hub_status``, placed by total degree, highest first, then by code."""
-    hubs = save(hub_status.filter("is_hub").drop("is_hub"))
+def hub_status(
+    edges: DataFrame, percentile: float = HUB_PERCENTILE, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every airport with its degrees, the ``hub_threshold`` and whether it ``is_hub``."""
+    return with_hub_status(save(degrees(edges, by)).frame, percentile, by)
+
+
+def hub_table(status: DataFrame) -> DataFrame:
+    """The hubs of a ``hub_status``, placed by total degree, highest first, then by code."""
+    hubs = save(status.filter("is_hub").drop("is_hub"))
     placed = numbered(hubs.frame, "place", [], [F.desc("total_degree"), "airport"], hubs.rows)
     return placed.select("place", *hubs.frame.columns).orderBy("place")
 
 
-def network_summary(hub_status: DataFrame) -> DataFrame:
-    """One row with the size, density, hub threshold and number of hubs of a network."""
+def network_summary(status: DataFrame) -> DataFrame:
+    """One row with the size, density, hub threshold and number of hubs of a ``hub_status``."""
     airports, edges = F.count("*"), F.coalesce(F.sum("out_degree"), F.lit(0))
-    return hub_status.agg(
+    return status.agg(
         airports.alias("airports"),
         edges.alias("edges"),
         density(airports, edges).alias("density"),
@@ -101,7 +115,7 @@ def monthly_trend(monthly_edges: DataFrame) -> DataFrame:
 def monthly_hub_changes(monthly_edges: DataFrame, percentile: float = HUB_PERCENTILE) -> DataFrame:
     """The airports that become (``new``), stay (``kept``) or cease to be (``lost``) hubs."""
     by = ["month_start"]
-    status = with_hub_status(degrees(monthly_edges, by), percentile, by)
+    status = hub_status(monthly_edges, percentile, by)
     standing = status.withColumn("standing", F.struct("total_degree", "is_hub"))
     is_hub, was_hub = F.col("now.is_hub"), F.col("before.is_hub")
     hubs = _beside_previous_month(standing, ["airport"], "standing").filter(is_hub | was_hub)

@@ -37,7 +37,7 @@ PAIR = ["source", "sink"]
 MAX_PHASES = 10_000
 
 # Detours around full edges make these searches somewhat deeper than plain ones.
-_USUAL_DEPTH = STRIDE + STRIDE // 2
+_LEVELS_PER_CHECKPOINT = STRIDE + STRIDE // 2
 
 # What can pass an edge: its spare capacity, if the node at its start can supply as much.
 _OFFER = "least(supply, capacity - coalesce(flow, 0))"
@@ -74,7 +74,7 @@ class MaxFlows:
         with sized_for(self.preflow.spark, self.preflow.rows):
             closed = Graph(used.filter("flow < 0").selectExpr(*ROUTE, "0L AS capacity").distinct())
             roots = _roots(used, "sink")
-        flows, _ = _supply(closed, roots, self.preflow, self.max_phases)
+        flows, _ = _supply(closed, roots, self.preflow.view(used), self.max_phases)
         return flows.view(flows.frame.filter("flow > 0"))
 
 
@@ -109,9 +109,9 @@ def _supply(arcs: Graph, roots: Saved, flows: Saved, max_phases: int) -> tuple[S
                 reached.append(lookup(levels.frame, roots, PAIR, "left_anti"))
                 levels = levels.view(lookup(levels.frame, roots, PAIR, "left_semi"))
         suppliers = _suppliers(arcs, levels, flows, roots.rows, short.stats["deepest"], phase)
-        flows = _draw(suppliers, short, flows)
-        suppliers.table.discard()
-        levels.discard()
+        superseded, flows = flows, _draw(suppliers, short, flows)
+        for stored in (superseded, suppliers.table, short, levels):
+            stored.discard()
     raise NotSettledError(f"The flow is not known to be the greatest after {max_phases} phases")
 
 
@@ -134,7 +134,7 @@ def _levels(arcs: Graph, roots: Saved, flows: Saved) -> Saved:
     def merge(offers: DataFrame) -> DataFrame:
         return combine(lookup(offers, flows, [*PAIR, *ROUTE], "left").filter(open_way))
 
-    return propagate(arcs, roots, merge, PAIR, expected_steps=_USUAL_DEPTH)
+    return propagate(arcs, roots, merge, PAIR, stride=_LEVELS_PER_CHECKPOINT if flows.small else 1)
 
 
 def _shortages(flows: Saved, levels: Saved) -> Saved:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.numbers import density
 from skylattice.operators.components import weak_components, with_end_values
-from skylattice.operators.degrees import HUB_PERCENTILE, degrees, with_hub_status
+from skylattice.operators.degrees import HUB_PERCENTILE, degrees, hub_status
 from skylattice.operators.edges import ROUTE, legs, route_edges
 from skylattice.operators.flights import PERIOD, between_airports, in_periods
 from skylattice.plans.checkpoints import save
@@ -61,7 +61,7 @@ def component_profiles(graph: Graph) -> DataFrame:
 def components_without_hubs(graph: Graph, percentile: float = HUB_PERCENTILE) -> DataFrame:
     """``(component, airports)`` for the groups that remain once all hubs are closed."""
     with graph.sized():
-        status = with_hub_status(degrees(graph.edges), percentile)
+        status = hub_status(graph.edges, percentile)
         kept = save(status.filter("NOT is_hub").selectExpr("airport AS node", "is_hub"))
     routes = with_end_values(graph, kept, "is_hub").select(*ROUTE)
     # A self-loop keeps an airport in the graph when all its routes went with the hubs.

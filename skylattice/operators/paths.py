@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import route_text
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
-from skylattice.plans.propagation import STRIDE, laid_out, relax
+from skylattice.plans.propagation import STRIDE, laid_out, relax, repeat
+from skylattice.sources.tables import one_row
 
 # Joins to ancestors between two checkpoints; four of them make paths five times as long.
 _JUMPS = 4
@@ -33,16 +34,19 @@ def source_in(graph: Graph, airport: str) -> DataFrame:
     return touching.select(*graph.by, F.lit(airport).alias("source")).distinct()
 
 
-def shortest_distances(graph: Graph, sources: DataFrame | Saved, length: str = "length") -> Saved:
+def shortest_distances(
+    graph: Graph, sources: DataFrame | Saved, length: str = "length", until: Column | None = None
+) -> Saved:
     """``(source, node, distance)`` for all that the distinct ``sources`` reach, themselves too.
 
-    ``length`` is what an edge counts, in SQL; ``"1"`` counts legs.
+    ``length`` is what an edge counts, in SQL; ``"1"`` counts legs. ``until`` is an aggregate that
+    ends the search early.
     """
     if not isinstance(sources, Saved):
         with graph.sized():
             sources = save(sources)
     seeds = sources.select(*graph.by, "source", F.expr("source AS node"), F.expr("0d AS distance"))
-    return relax(graph, seeds, "distance", f"distance + {length}", ["source"])
+    return relax(graph, seeds, "distance", f"distance + {length}", ["source"], until=until)
 
 
 def shortest_trees(graph: Graph, distances: Saved) -> Saved:
@@ -110,8 +114,9 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
     while stems.stats["unfinished"]:
         with laid_out(graph, stems, ["source"], searches) as partial:
             above = partial.selectExpr(*keys, "node ancestor", "ancestor further", "path start")
+            ancestors = stems.view(above.hint("shuffle_hash"))
             for _ in range(_JUMPS if graph.table.small else 1):
-                partial = _join_in_tree(graph, partial, stems.view(above), "ancestor").selectExpr(
+                partial = _join_in_tree(graph, partial, ancestors, "ancestor").selectExpr(
                     *keys, "node", "further AS ancestor", "coalesce(concat(start, path), path) path"
                 )
             longer = save(partial, unfinished=unfinished)
@@ -142,6 +147,25 @@ def paths_from(graph: Graph, airport: str) -> DataFrame:
     )
 
 
+def route_between(graph: Graph, origin: str, destination: str) -> DataFrame:
+    """One row with the ``best_route`` between two airports and its ``distance``, null if none.
+
+    The search stops once nothing that is still improving lies nearer than the destination.
+    """
+    arrival = F.min(F.when(F.col("node") == destination, F.col("distance")))
+    frontier = F.min(F.when(F.col("fresh"), F.col("distance")))
+    pair = one_row(graph.spark, source=origin, node=destination)
+    searched = shortest_distances(graph, pair, until=frontier >= arrival).frame
+    final = searched.filter(F.col("distance") <= searched.agg(arrival).scalar())
+    found = paths_between(graph, save(final, searches=F.lit(1)), pair)
+    return found.agg(
+        F.lit(origin).alias("from_airport"),
+        F.lit(destination).alias("to_airport"),
+        route_text(F.first("path")).alias("best_route"),
+        F.first("distance").alias("distance"),
+    )
+
+
 def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add ``best_route`` and ``distance`` to rows with a ``from_airport`` and a ``to_airport``."""
     ends = ["from_airport", "to_airport"]
@@ -161,14 +185,16 @@ def _hand_up(nodes: DataFrame, search: list[str]) -> Saved:
     )
     sums = ["max(previous) previous", "sum(descendants + handed) descendants", "sum(handed) handed"]
     keys, results = [*map(F.col, [*search, "node"])], [*map(F.expr, sums)]
-    for _ in range(STRIDE):
-        nodes = nodes.selectExpr(*search, kept_and_handed).groupBy(*keys).agg(*results)
-    return save(nodes, busy=F.expr("count_if(handed > 0)"))
+
+    def step(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*search, kept_and_handed).groupBy(*keys).agg(*results)
+
+    return save(repeat(step, nodes, STRIDE), busy=F.expr("count_if(handed > 0)"))
 
 
 def _join_in_tree(graph: Graph, rows: DataFrame, table: Saved, node: str) -> DataFrame:
     """A left join on a node of the same tree. Only a large graph's trees can have hot nodes."""
     on = [*graph.by, "source", node]
     if graph.table.small:
-        return rows.join(table.frame.hint("shuffle_hash"), on, "left")
+        return rows.join(table.frame, on, "left")
     return lookup(rows, table, on, "left")

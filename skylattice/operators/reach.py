@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.degrees import HUB_PERCENTILE, degrees, with_hub_status
+from skylattice.operators.degrees import HUB_PERCENTILE, hub_status
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.numbering import Numbering
 from skylattice.operators.paths import shortest_distances, source_in
@@ -97,7 +97,7 @@ def nearest_hubs(graph: Graph, percentile: float = HUB_PERCENTILE) -> DataFrame:
     All hubs start one search against the edges, so the state stays at one row per airport.
     """
     with graph.sized():
-        airports = with_hub_status(degrees(graph.edges), percentile)
+        airports = hub_status(graph.edges, percentile)
         hubs = airports.filter("is_hub").selectExpr(
             "airport AS node", "named_struct('distance', 0d, 'hub', airport) AS nearest"
         )

@@ -21,6 +21,7 @@ from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places
 from skylattice.plans.sizing import sized_for
+from skylattice.sources.tables import one_row
 
 SEARCH = ["fly_date", "origin_city", "destination_city"]
 ROUTES_SHOWN = 5
@@ -39,9 +40,8 @@ def timetable(flights: DataFrame, order: str = "flight_id") -> DataFrame:
 
 def one_search(spark: SparkSession, day: Day, origin_city: str, destination_city: str) -> Saved:
     """A single search, in the form of ``distinct_searches``."""
-    values = zip(SEARCH, (as_date(day), origin_city, destination_city))
-    row = spark.range(1, numPartitions=1)
-    return save(row.select(*[F.lit(value).alias(name) for name, value in values]))
+    cities = {"origin_city": origin_city, "destination_city": destination_city}
+    return save(one_row(spark, fly_date=as_date(day), **cities))
 
 
 def distinct_searches(requests: DataFrame) -> Saved:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import replace
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,7 @@ def alongside(graph: Graph, algorithm: Callable[[Graph], DataFrame]) -> Iterator
     edges = _twin(graph.spark).read.schema(graph.edges.schema).parquet(*stored.folders)
     run = inheritable_thread_target(graph.spark)(algorithm)
     with ThreadPoolExecutor(max_workers=1) as pool:
-        yield pool.submit(run, Graph(replace(stored, frame=edges), graph.by))
+        yield pool.submit(copy_context().run, run, Graph(replace(stored, frame=edges), graph.by))
 
 
 def _twin(spark: SparkSession) -> SparkSession:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from typing import Any
+from functools import cached_property, reduce, wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from skylattice.sources.folders import remove_scratch, scratch_path, shared_fold
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
+_made_in_block: ContextVar[list[Saved]] = ContextVar("made_in_block")
+
+P = ParamSpec("P")
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -90,6 +96,32 @@ def save_table(frame: DataFrame, **stats: Column) -> Saved:
     return _measured(spark.read.schema(frame.schema).parquet(folder), observation, folder)
 
 
+@contextmanager
+def discarding() -> Iterator[list[Saved]]:
+    """Free everything that is saved inside the block, or the decorated function, when it ends."""
+    made: list[Saved] = []
+    token = _made_in_block.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_block.reset(token)
+        for saved in made:
+            saved.discard()
+
+
+def keep_result_only(study: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store the result of ``study`` and free the much larger checkpoints that led to it."""
+
+    @wraps(study)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with discarding() as made:
+            result = save(study(*args, **kwargs))
+            made.remove(result)
+        return result.frame
+
+    return run
+
+
 def _observe(frame: DataFrame, stats: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     figures = [F.expr("count(1) AS _rows"), F.expr(f"{_total_bytes(frame.schema)} AS _bytes")]
@@ -107,4 +139,6 @@ def _total_bytes(schema: StructType) -> str:
 
 def _measured(frame: DataFrame, observation: Observation, folder: str) -> Saved:
     stats = dict(observation.get)
-    return Saved(frame, stats.pop("_rows"), stats.pop("_bytes"), stats, (folder,))
+    saved = Saved(frame, stats.pop("_rows"), stats.pop("_bytes"), stats, (folder,))
+    _made_in_block.get([]).append(saved)
+    return saved

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ def propagate(
     seeds: Saved,
     merge: Callable[[DataFrame], DataFrame],
     searches: Sequence[str] = (),
-    steps: int | None = None,
-    expected_steps: int | None = None,
+    steps: float = inf,
+    until: Column | None = None,
+    stride: int = STRIDE,
 ) -> Saved:
     """Repeat "fresh rows make offers along their edges, then ``merge``" until no row is fresh.
 
@@ -32,29 +34,28 @@ def propagate(
     ``searches`` names the columns that tell independent searches on one graph apart. ``merge``
     receives the rows of ``Graph.offers`` and returns the next state, with a column ``fresh``.
 
-    With ``steps`` the loop ends after that many at the latest; ``expected_steps`` only moves the
-    first checkpoint. In the result, ``stats["fresh"]`` is 0 if the state had settled, and
-    ``stats["searches"]`` is how many searches there were.
+    The state is checkpointed every ``stride`` steps, or every step if the graph is large. The loop
+    ends early after ``steps`` steps, or at a checkpoint where the aggregate ``until`` is true. In
+    the result, ``stats["fresh"]`` is 0 if the state had settled, and ``stats["searches"]`` is how
+    many searches there were.
     """
     state = seeds.select("*", F.expr("true AS fresh"))
     keys = [*graph.by, *searches]
     count = seeds.rows if searches else 1
+    progress = _progress(keys) if until is None else {**_progress(keys), "enough": until}
     finished: list[Saved] = []
-    taken, stride = 0, min(expected_steps or steps or STRIDE, 2 * STRIDE)
     while True:
-        stride = stride if graph.table.small else 1
+        taken = min(stride if graph.table.small else 1, steps)
         with laid_out(graph, state, searches, count) as frame:
-            for _ in range(stride):
-                frame = merge(graph.offers(frame, crowd=count))
-            advanced = save(frame, **_progress(keys))
+            frame = repeat(lambda rows: merge(graph.offers(rows, count)), frame, taken)
+            advanced = save(frame, **progress)
             state.discard()
-            state, taken = advanced, taken + stride
-            if not state.stats["fresh"] or taken == steps:
+            state, steps = advanced, steps - taken
+            if not state.stats["fresh"] or not steps or state.stats.get("enough"):
                 break
             if _mostly_finished(state):
                 state, done = _split_finished(state, keys)
                 finished.append(done)
-        stride = STRIDE if steps is None else min(STRIDE, steps - taken)
     result = state.plus(finished)
     stats = {"fresh": state.stats["fresh"], "searches": count}
     return replace(result, frame=result.frame.drop("fresh"), stats=stats)
@@ -66,7 +67,8 @@ def relax(
     value: str,
     across: str,
     searches: Sequence[str] = (),
-    steps: int | None = None,
+    steps: float = inf,
+    until: Column | None = None,
 ) -> Saved:
     """Give every node that the seeds reach the least ``value`` of any path to it.
 
@@ -75,7 +77,7 @@ def relax(
     least = f"min(if(dst IS NULL, {value}, {across}))"
     held = f"min(if(dst IS NULL, {value}, NULL))"
     merge = merge_by(graph, searches, f"{least} AS {value}", f"NOT ({least} <=> {held}) AS fresh")
-    return propagate(graph, seeds, merge, searches, steps)
+    return propagate(graph, seeds, merge, searches, steps, until)
 
 
 def merge_by(
@@ -87,6 +89,18 @@ def merge_by(
     return lambda offers: offers.groupBy(*keys).agg(*results)
 
 
+def repeat(step: Callable[[DataFrame], DataFrame], frame: DataFrame, times: int) -> DataFrame:
+    """Apply ``step`` several times within one plan.
+
+    Counting the rows after each step ends the generated code there. The steps then share one
+    compiled class instead of being fused into a large one whose every part starts cold.
+    """
+    rows = F.expr("count(1)")
+    for number in range(times):
+        frame = step(frame.observe(f"rows_after_step_{number}", rows) if number else frame)
+    return frame
+
+
 @contextmanager
 def laid_out(
     graph: Graph, state: Saved, searches: Sequence[str] = (), count: int = 1
@@ -116,7 +130,7 @@ def _progress(keys: Sequence[str]) -> dict[str, Column]:
 def _mostly_finished(state: Saved) -> bool:
     if "busy" not in state.stats or tasks_for(state.spark, state.rows) == 1:
         return False
-    return 2 * state.stats["busy"] < state.stats["held"]
+    return 8 * state.stats["busy"] < state.stats["held"]
 
 
 def _split_finished(state: Saved, keys: Sequence[str]) -> tuple[Saved, Saved]:
@@ -124,5 +138,5 @@ def _split_finished(state: Saved, keys: Sequence[str]) -> tuple[Saved, Saved]:
     busy = save(state.frame.filter("fresh").select(*keys).distinct())
     running = save(lookup(state.frame, busy, keys, "left_semi"))
     done = lookup(state.frame, busy, keys, "left_anti")
-    rest = replace(state, frame=done, rows=state.rows - running.rows, bytes=state.bytes - running.bytes)
-    return running, rest
+    rows, size = state.rows - running.rows, state.bytes - running.bytes
+    return running, replace(state, frame=done, rows=rows, bytes=size)

@@ -10,6 +10,7 @@ from skylattice.operators import pagerank as ranking
 from skylattice.operators.edges import length_edges, route_edges
 from skylattice.operators.flights import with_month
 from skylattice.operators.trips import Trips
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.queries.defaults import REMOTE_AIRPORT
 from skylattice.sources.folders import scratch_path
@@ -29,16 +30,19 @@ def airport_centrality(
     return jobs.score_airport(spark, table_path(data_dir, "flights"), airport)
 
 
+@keep_result_only
 def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shortest routes pass through each airport, counting one per ordered pair."""
     return centrality.betweenness(_trips(spark, data_dir))
 
 
+@keep_result_only
 def route_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shortest trips use each route, and which routes a connection always beats."""
     return centrality.route_betweenness(_trips(spark, data_dir))
 
 
+@keep_result_only
 def closeness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near the airports are that each airport reaches, with its reach and longest trip."""
     return centrality.closeness(_trips(spark, data_dir))
@@ -61,6 +65,7 @@ def monthly_pagerank_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.leaders(ranking.pagerank(months), by, "pagerank")
 
 
+@keep_result_only
 def centrality_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four centralities of every airport, side by side."""
     return centrality.centrality_table(_trips(spark, data_dir))

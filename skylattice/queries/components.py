@@ -10,6 +10,7 @@ from skylattice.operators import components, fragmentation
 from skylattice.operators.communities import communities
 from skylattice.operators.edges import legs, route_edges
 from skylattice.operators.flights import between_airports, in_window
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.queries.defaults import (
     MONTH_END,
@@ -56,6 +57,7 @@ def largest_component_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_largest_component(spark, flights, graph_dir).select("src", "dst", "distance")
 
 
+@keep_result_only
 def components_for_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component figures of every listed date window."""
     return fragmentation.window_fragmentation(
@@ -63,11 +65,13 @@ def components_for_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keep_result_only
 def daily_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fragmented the network is, day by day."""
     return fragmentation.daily_fragmentation(load(spark, data_dir, "flights"))
 
 
+@keep_result_only
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of airports between which travellers can fly there and back."""
     return components.strong_components(_network(spark, data_dir)).membership()
@@ -78,6 +82,7 @@ def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fragmentation.components_without_hubs(_network(spark, data_dir))
 
 
+@keep_result_only
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of airports that fly mostly among themselves."""
     return communities(legs(load(spark, data_dir, "flights")))

@@ -13,22 +13,26 @@ from skylattice.operators.degrees import degrees
 from skylattice.operators.edges import length_edges, route_edges
 from skylattice.operators.sketches import reach_by_legs
 from skylattice.operators.trips import Trips
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.queries.defaults import TRAINING_CUTOFF
 from skylattice.sources.folders import scratch_path
 from skylattice.sources.tables import load, table_path, table_paths
 
 
+@keep_result_only
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's betweenness, estimated from a sample of sources."""
     return estimates.approximate_betweenness(_by_length(spark, data_dir))
 
 
+@keep_result_only
 def approx_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's closeness, estimated from a sample of destinations."""
     return estimates.approximate_closeness(_by_length(spark, data_dir))
 
 
+@keep_result_only
 def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lengths of short, typical and long shortest trips."""
     return estimates.trip_percentiles(_by_length(spark, data_dir))
@@ -62,6 +66,7 @@ def predict_new_routes(
     return forecast_routes(spark, flights, cutoff, scratch_path(spark, "new-routes"))
 
 
+@keep_result_only
 def airport_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's role, learnt by clustering its degrees and four centralities."""
     graph = _by_length(spark, data_dir)

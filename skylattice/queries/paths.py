@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.jobs.paths import store_all_paths
+from skylattice.jobs.paths import find_route, store_all_paths
 from skylattice.operators import reach
 from skylattice.operators.edges import length_edges, route_edges
 from skylattice.operators.paths import paths_from, routes_for_pairs
 from skylattice.plans.graph import Graph
-from skylattice.queries.defaults import BUSIEST_AIRPORT, REMOTE_AIRPORT
+from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
 from skylattice.sources.folders import scratch_path
 from skylattice.sources.tables import load, table_path
 
@@ -29,6 +29,13 @@ def shortest_paths_from_airport(
     return paths_from(_by_length(spark, data_dir), airport)
 
 
+def shortest_route(
+    spark: SparkSession, data_dir: str, origin: str = REMOTE_AIRPORT, destination: str = ISLAND_AIRPORT
+) -> DataFrame:
+    """The shortest route between two airports, searched no farther than the destination."""
+    return find_route(spark, table_path(data_dir, "flights"), origin, destination)
+
+
 def pair_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest route for each listed pair of airports, or word that there is none."""
     return routes_for_pairs(_by_length(spark, data_dir), load(spark, data_dir, "airport_pairs"))

@@ -1,6 +1,6 @@
 """The results of ``paths`` in DuckDB's SQL."""
 
-from skylattice.queries.defaults import BUSIEST_AIRPORT, REMOTE_AIRPORT
+from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
 from skylattice.queries.shared_sql import (
     ALL_PATHS,
     DAILY_WAYS,
@@ -26,6 +26,14 @@ WITH RECURSIVE {UNDATED_WAYS}, {_ONE_SOURCE}, {PATHS}
 SELECT node AS airport, distance, (len(path) - 1)::INT AS legs, path FROM paths
 """
 
+SHORTEST_ROUTE = f"""
+WITH RECURSIVE {UNDATED_WAYS}, {_ONE_SOURCE}, {PATHS}
+SELECT '{REMOTE_AIRPORT}' AS from_airport, '{ISLAND_AIRPORT}' AS to_airport,
+    coalesce(min(array_to_string(path, ' → ')), 'No route found') AS best_route,
+    min(distance) AS distance
+FROM paths WHERE node = '{ISLAND_AIRPORT}'
+"""
+
 PAIR_SHORTEST_PATHS = f"""
 WITH RECURSIVE {UNDATED_WAYS},
 sources AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylattice.jobs.ingest import ingest_flights
 from skylattice.operators import flights, quality
 from skylattice.queries.defaults import MONTH_END, MONTH_START
-from skylattice.sources.flight_files import parse_flight_lines
+from skylattice.sources.flight_files import parse_flight_lines, rejected_lines
 from skylattice.sources.folders import scratch_path
 from skylattice.sources.tables import load, table_path
 
@@ -23,6 +23,11 @@ def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_audit(parse_flight_lines(load(spark, data_dir, "flight_lines")))
 
 
+def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that an ingest would quarantine, with file, line number and reason."""
+    return rejected_lines(parse_flight_lines(load(spark, data_dir, "flight_lines")))
+
+
 def flight_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the records that graphs would drop, default or collapse, and late ones."""
     return quality.quality_profile(load(spark, data_dir, "flights"))

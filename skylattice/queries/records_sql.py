@@ -29,6 +29,16 @@ SELECT file_name, count(*) AS total_lines,
 FROM classed GROUP BY file_name
 """
 
+REJECTED_FLIGHT_LINES = f"""
+WITH {FLIGHT_RECORDS}
+SELECT flight_lines.*, CASE
+    WHEN field_count <> 6 THEN 'bad_field_count'
+    WHEN origin_airport IS NULL OR destination_airport IS NULL THEN 'bad_airport'
+    ELSE 'bad_date' END AS reason
+FROM flight_lines JOIN lines USING (line_id, line_text) ANTI JOIN records USING (line_id)
+WHERE line_text <> '' AND NOT starts_with(line_text, 'Origin_airport,')
+"""
+
 FLIGHT_QUALITY_PROFILE = """
 WITH marked AS (
     SELECT *,

@@ -16,13 +16,15 @@ def shared_folder(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir``. Only a local session may go without that setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="skylattice-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        file_system, path = _resolve(spark, configured)
+        if not (current or "").startswith(f"{file_system.makeQualified(path)}".rstrip("/") + "/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skylattice-"))
     return context.getCheckpointDir()
 
 

@@ -39,6 +39,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A caller's arguments as a frame of one row, for operators that take tables of questions."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``frame`` as the table ``name`` of ``folder``, replacing it, and read it back."""
     path = f"{folder}/{name}"

@@ -76,23 +76,20 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append ``rows`` or, with keys, upsert them. A version that exists is left alone."""
-        upcoming = self.next_version()
-        if version is None:
-            version = upcoming
-        elif version < upcoming:
-            return
-        rows = rows.select(*self.schema.names)
         if self.keys and len(self._live_folders(version)) > self.changes_per_snapshot:
-            self._write(self._overlay(self.read(), [rows]), version, _SNAPSHOT)
+            self.replace(self._overlay(self.read(), [rows.select(*self.schema.names)]), version)
         else:
             self._write(rows, version, _CHANGES)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. Readers keep the old one until the new is complete."""
-        self._write(rows.select(*self.schema.names), self.next_version(), _SNAPSHOT)
+        self._write(rows, version, _SNAPSHOT)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        publish(rows, self.path, f"{version:010d}-{kind}")
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        upcoming = self.next_version()
+        number = upcoming if version is None else version
+        if number >= upcoming:
+            publish(rows.select(*self.schema.names), self.path, f"{number:010d}-{kind}")
 
     def _versions(self) -> dict[int, str]:
         marks = matching_paths(self.spark, f"{self.path}/[0-9]*-*/{COMPLETE_MARK}")

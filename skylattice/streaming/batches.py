@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from skylattice.plans.checkpoints import discarding
 from skylattice.sources import schemas
 from skylattice.sources.folders import is_file
 from skylattice.sources.lines import number_lines, with_origin
@@ -77,9 +78,13 @@ def _watched(spark: SparkSession, path: str) -> str:
 
 
 def _run(stream: DataFrame, output_dir: str, handle: Handler, pace: Pace) -> None:
+    @discarding()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, INITIAL_VERSION + 1 + batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
         .start()

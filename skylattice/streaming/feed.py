@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.operators.components import weak_components
-from skylattice.operators.degrees import HUB_PERCENTILE, degrees, network_sizes, with_hub_status
+from skylattice.operators.degrees import (
+    HUB_PERCENTILE,
+    degrees,
+    hub_status,
+    network_sizes,
+    with_hub_status,
+)
 from skylattice.operators.edges import ROUTE, latest_edges, legs, route_edges, vertices
 from skylattice.operators.flights import between_airports, in_window
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
 from skylattice.sources.tables import read_table
 from skylattice.sources.versioned import VersionedTable
@@ -52,6 +58,7 @@ def follow_edges(spark: SparkSession, feed: str, output_dir: str, pace: Pace = P
     return edges.read()
 
 
+@discarding()
 def follow_degrees(
     spark: SparkSession,
     flights: str,
@@ -69,7 +76,7 @@ def follow_degrees(
     airports = VersionedTable(spark, f"{output_dir}/degrees", _DEGREES, ["airport"])
     if airports.next_version() == INITIAL_VERSION:
         routes.commit(route_edges(read_table(spark, flights, "flights")), INITIAL_VERSION)
-        historic = with_hub_status(degrees(routes.read()), hub_percentile)
+        historic = hub_status(routes.read(), hub_percentile)
         airports.commit(historic.withColumn("degree_gain", F.expr("0L")), INITIAL_VERSION)
 
     def handle(batch: DataFrame, version: int) -> None:
@@ -121,6 +128,7 @@ def follow_density(
     return windows.read()
 
 
+@discarding()
 def follow_components(
     spark: SparkSession, flights: str, feed: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:

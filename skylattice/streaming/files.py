@@ -17,6 +17,7 @@ from skylattice.streaming.batches import Pace, consume_lines
 
 _DAY_AND_AIRPORT = ["fly_date", "origin_airport"]
 _DEPARTURES = "fly_date date, origin_airport string, departures bigint, total_distance double"
+_ENTRIES = "line_id bigint, airport_code string, city string"
 _COORDINATES = (
     "airport_code string, line_id bigint, city string, region string, country string, "
     "latitude double, longitude double"
@@ -48,8 +49,6 @@ def follow_flight_files(
         totals = [F.sum(name).alias(name) for name in ("departures", "total_distance")]
         both = added.frame.unionByName(departures.matching(added, version))
         departures.commit(both.groupBy(*_DAY_AND_AIRPORT).agg(*totals), version)
-        parsed.discard()
-        added.discard()
 
     consume_lines(spark, flight_files, output_dir, handle, pace)
     return departures.read()
@@ -60,21 +59,22 @@ def follow_airport_lists(
 ) -> DataFrame:
     """Geocode airport lists as they arrive and keep each airport's latest answer.
 
-    Updates ``coordinates``, which is returned. Entries whose search fails are appended to
-    ``retry``. The gazetteer is read anew for every batch.
+    Updates ``coordinates``, which is returned. Entries whose search fails wait in ``retry``.
+    Every batch reads the gazetteer anew and gives them another try.
     """
     coordinates = VersionedTable(spark, f"{output_dir}/coordinates", _COORDINATES, ["airport_code"])
-    retry = VersionedTable(
-        spark, f"{output_dir}/retry", "line_id bigint, airport_code string, lookup_text string"
-    )
+    retry = VersionedTable(spark, f"{output_dir}/retry", _ENTRIES)
 
     def latest(rows: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*coordinates.schema.names), "line_id").alias("row")
         return rows.groupBy("airport_code").agg(row).select("row.*")
 
     def handle(lines: DataFrame, version: int) -> None:
-        answers = save(geocode(list_entries(lines), read_table(spark, gazetteer, "gazetteer")))
-        retry.commit(answers.frame.filter("outcome = 'failed'"), version)
+        entries = list_entries(lines).unionByName(retry.read(version))
+        entries = entries.withColumn("listed_city", F.col("city"))
+        answers = save(geocode(entries, read_table(spark, gazetteer, "gazetteer")))
+        failed = answers.frame.filter("outcome = 'failed'")
+        retry.replace(failed.withColumn("city", F.col("listed_city")), version)
         arrived = save(latest(answers.frame.filter("outcome != 'failed'")))
         both = arrived.frame.unionByName(coordinates.matching(arrived, version))
         coordinates.commit(latest(both), version)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.operators.routes import answer_requests, timetable
-from skylattice.plans.checkpoints import save_table
+from skylattice.plans.checkpoints import discarding, save_table
 from skylattice.sources.tables import read_table
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import Pace, consume_table
@@ -16,6 +16,7 @@ _ANSWERS = (
 )
 
 
+@discarding()
 def follow_requests(
     spark: SparkSession, requests: str, flights: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
@@ -32,5 +33,4 @@ def follow_requests(
         answers.commit(answer_requests(table.frame, batch), version)
 
     consume_table(spark, requests, "route_requests", output_dir, handle, pace)
-    table.discard()
     return answers.read()
