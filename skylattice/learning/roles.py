@@ -28,14 +28,16 @@ def airport_roles(
     """
     figures = ["in_degree", "out_degree", *MEASURES]
     airports = save(centralities.join(airport_degrees, "airport").select("airport", *figures))
-    if airports.rows < 2:
+    profile = _profile(airports.rows)
+    if not airports.frame.agg(F.min(profile) < F.max(profile)).first()[0]:
+        # Spark's k-means fails unless at least two points differ.
         clustered = airports.frame.withColumn("cluster", F.lit(0))
     else:
         stages = [
             StandardScaler(inputCol="profile", outputCol="features"),
             KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster"),
         ]
-        profiled = airports.frame.withColumn("profile", _profile(airports.rows))
+        profiled = airports.frame.withColumn("profile", array_to_vector(profile))
         clustered = Pipeline(stages=stages).fit(profiled).transform(profiled)
 
     traits = clustered.groupBy("cluster").agg(
@@ -59,7 +61,7 @@ def _profile(airports: int) -> Column:
         F.col("degree_centrality") * airports,
         F.col("pagerank") * airports,
     ]
-    return array_to_vector(F.array(*[F.log1p(F.coalesce(value, F.lit(0))) for value in counts]))
+    return F.array(*[F.log1p(F.coalesce(value, F.lit(0))) for value in counts])
 
 
 def _name_clusters(traits: list[Row]) -> dict[int, str]:

@@ -53,7 +53,7 @@ class MinimumCut:
 
     def assignment(self) -> DataFrame:
         """``(src, dst, capacity, flow, max_flow)`` for every edge, unused ones too."""
-        flows = self._flows.balanced().frame.select(*ROUTE, "flow")
+        flows = self._used.frame.select(*ROUTE, "flow")
         carried = self.edges.join(flows, ROUTE, "left").fillna({"flow": 0})
         return carried.select(*ROUTE, "capacity", "flow", self._value().alias("max_flow"))
 
@@ -63,7 +63,7 @@ class MinimumCut:
         At each airport the k-th used edge in continues with the k-th used edge out. A path that
         comes back to an airport drops the loop in between.
         """
-        used = self._flows.balanced()
+        used = self._used
         with sized_for(used.spark, used.rows):
             gates = numbered(used.frame, "out_gate", ["src"], ["dst"], used.rows)
             gates = numbered(gates, "in_gate", ["dst"], ["src"], used.rows)
@@ -91,6 +91,10 @@ class MinimumCut:
     def _side(self) -> Saved:
         return save(self._flows.source_side.select(F.col("node").alias("airport")))
 
+    @cached_property
+    def _used(self) -> Saved:
+        return self._flows.balanced()
+
     def _value(self) -> Column:
         return F.lit(self.max_flow).cast("bigint")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
-from skylattice.plans.sizing import sized_for, tasks_for
+from skylattice.plans.sizing import settings, sized_for, tasks_for
 
 # Steps between two checkpoints while the edges are broadcast.
 STRIDE = 8
@@ -112,8 +112,9 @@ def laid_out(
             yield state.frame.coalesce(1)
         elif graph.table.small and count >= tasks:
             # A search holds at most one row per node of a graph whose size is checked, so whole
-            # searches can stay in their tasks, and their steps need no shuffle.
-            yield state.frame.repartition(tasks, *graph.by, *searches)
+            # searches can stay in their tasks, and neither their steps nor their joins shuffle.
+            with settings(graph.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+                yield state.frame.repartition(tasks, *graph.by, *searches)
         else:
             yield state.frame
 

@@ -17,8 +17,6 @@ _WORTHWHILE_ROWS = 25_000
 _LOOP_SETTINGS = {
     # Size estimates mean nothing after a few iterations; loops broadcast by measured size only.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    # Rows laid out by search can be joined on (search, airport) where they are.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Every iteration then generates the same class, which is compiled and warmed up once.
     "spark.sql.codegen.useIdInClassName": "false",
     # These cost time for each operator of a long plan and gain nothing in a loop.

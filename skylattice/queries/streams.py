@@ -29,7 +29,7 @@ def stream_edge_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees and hub status, kept current as the feed adds routes to the history."""
-    inputs = table_paths(data_dir, "flights", "flight_feed")
+    inputs = table_paths(data_dir, "flight_feed", "flights")
     return feed.follow_degrees(spark, *inputs, scratch_path(spark, "feed-degrees"))
 
 
@@ -41,7 +41,7 @@ def stream_weekly_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of airports, kept current as the feed joins them."""
-    inputs = table_paths(data_dir, "flights", "flight_feed")
+    inputs = table_paths(data_dir, "flight_feed", "flights")
     return feed.follow_components(spark, *inputs, scratch_path(spark, "feed-components"))
 
 

@@ -61,8 +61,8 @@ def follow_edges(spark: SparkSession, feed: str, output_dir: str, pace: Pace = P
 @discarding()
 def follow_degrees(
     spark: SparkSession,
-    flights: str,
     feed: str,
+    flights: str,
     output_dir: str,
     hub_percentile: float = HUB_PERCENTILE,
     pace: Pace = Pace(),
@@ -130,7 +130,7 @@ def follow_density(
 
 @discarding()
 def follow_components(
-    spark: SparkSession, flights: str, feed: str, output_dir: str, pace: Pace = Pace()
+    spark: SparkSession, feed: str, flights: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the connected groups of airports current as new flights join them.
 

@@ -15,6 +15,14 @@ from tests.awkward_data import awkward_tables, write_folder
 NOTHING_FITS = {BROADCAST_BYTES: "0", TASK_ROWS: "100"}
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--data",
+        metavar="NAME",
+        help="check the studies on this folder of TEST_DATA_DIR instead of the awkward rows",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -61,3 +69,12 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(request):
+    """The folder that every study is checked on."""
+    name = request.config.getoption("--data", None)
+    if name is None:
+        return request.getfixturevalue("awkward_dir")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

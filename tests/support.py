@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,20 @@ def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> str:
     return str(path)
 
 
+def flight_rows(text: str, day: date | None = date(2024, 3, 15), first_id: int = 0) -> list[tuple]:
+    """Flights written as ``A1>B1:5 ...``, in load order. An airport's city is its first letter."""
+    rows = []
+    for flight_id, word in enumerate(text.split(), start=first_id):
+        [((src, dst), distance)] = parse_edges(word).items()
+        rows.append((flight_id, src, dst, src[0], dst[0], float(distance), day, 100))
+    return rows
+
+
+def feed_rows(text: str, day: date | None = date(2024, 7, 1), first_id: int = 0) -> list[tuple]:
+    """Like ``flight_rows``, as messages of the feed."""
+    return [(row[0], datetime(2024, 8, 1), *row[1:-1]) for row in flight_rows(text, day, first_id)]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -88,7 +103,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -23,11 +23,6 @@ from tests import brute_force, laws
 from tests.support import Edges, as_dict, assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @cache
 def edges_by(data_dir: str, value: str) -> Edges:
     rows = rows_of(run_sql(data_dir, f"WITH {EDGES} SELECT src, dst, {value} FROM edges"))
@@ -86,6 +81,11 @@ def test_airport_communities(spark, data_dir):
     laws.assert_good_communities(found, edges_by(data_dir, "1"))
 
 
+def test_communities_of_a_hub_network(spark, sample_dir):
+    found = components.airport_communities(spark, sample_dir)
+    laws.assert_good_communities(found, edges_by(sample_dir, "1"))
+
+
 def test_approx_betweenness(spark, data_dir):
     found = estimates.approx_betweenness(spark, data_dir)
     laws.assert_close_betweenness(found, true_paths(data_dir))
