@@ -18,6 +18,7 @@ from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 
 _MOVING_SHARE = 0.6
+_SWEEPS_PER_TABLE = 4
 
 
 def communities(edges: DataFrame, sweeps: int = 5, levels: int = 4, seed: int = 0) -> DataFrame:
@@ -64,7 +65,8 @@ def _move_nodes(graph: Graph, total_weight: int, sweeps: int, seed: int) -> Save
             )
             restless = F.count_if("restless")
             apart = (restless + F.count_if(F.col("node") != F.col("community"))) == 0
-            previous, members = members, save_table(moved, restless=restless, stayed_apart=apart)
+            store = save if (sweep + 1) % _SWEEPS_PER_TABLE else save_table
+            previous, members = members, store(moved, restless=restless, stayed_apart=apart)
             previous.discard()
             if not members.stats["restless"]:
                 break
@@ -95,4 +97,4 @@ def _contract(graph: Graph, members: Saved) -> Graph:
     with graph.sized():
         ends = with_end_values(graph, members, "community")
         merged = ends.groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
-        return Graph(merged.agg(F.sum("weight").alias("weight")))
+        return Graph(save_table(merged.agg(F.sum("weight").alias("weight"))))

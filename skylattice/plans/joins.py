@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
-from skylattice.plans.sizing import task_rows
+from skylattice.plans.sizing import group_limit
 
 # Only this many of the most frequent keys are split, which keeps their list under a megabyte.
 # Every other key holds less than a ten-thousandth of the rows and is joined as it is.
 _SPLIT_KEYS = 10_000
+# More parts per key than this would copy table rows without spreading the work any further.
+_MOST_PARTS = 100_000
 
 
 def lookup(
@@ -33,7 +35,7 @@ def lookup(
     on = list(on)
     if table.small:
         return rows.join(table.hinted, on, how)
-    hot = hot_keys(rows, on, group_rows or task_rows(table.spark))
+    hot = hot_keys(rows, on, group_rows or group_limit(table.spark))
     if not hot.rows:
         return rows.join(table.frame, on, how)
 
@@ -49,7 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> Saved:
     """Hashes of the keys with more than ``group_rows`` rows, and the parts that each needs."""
     return save(
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / group_rows).alias("_parts"))
+        .agg(F.least(F.ceil(F.count("*") / group_rows), F.lit(_MOST_PARTS)).alias("_parts"))
         .filter(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key")
         .limit(_SPLIT_KEYS)

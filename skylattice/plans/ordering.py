@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import save
 from skylattice.plans.joins import lookup
-from skylattice.plans.sizing import task_rows, tasks_for
+from skylattice.plans.sizing import group_limit, tasks_for
 
 Order = Sequence[Column | str]
 
@@ -33,15 +33,17 @@ def total_before(
 ) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over the earlier rows of the same group.
 
-    ``largest_group`` is a known upper bound on the rows of a group. If it is more than a task
-    should hold, the rows are cut into sorted blocks, each block is summed on its own, and groups
-    that span blocks carry their totals forward.
+    ``largest_group`` is a known upper bound on the rows of a group. Above the group limit, the
+    rows are cut into sorted blocks, each block is summed on its own, and groups that span blocks
+    carry their totals forward.
     """
     spark = rows.sparkSession
-    if largest_group <= task_rows(spark):
+    if largest_group <= group_limit(spark):
         return rows.withColumn(name, _sum_before(amount, keys, order))
 
     unsorted = save(rows)
+    if unsorted.rows <= group_limit(spark):
+        return total_before(unsorted.frame, name, amount, keys, order, unsorted.rows)
     ranges = unsorted.frame.repartitionByRange(tasks_for(spark, unsorted.rows), *keys, *order)
     blocks = save(ranges.withColumn("_block", F.spark_partition_id())).frame
     unsorted.discard()

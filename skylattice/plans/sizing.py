@@ -32,10 +32,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows that one task is meant to hold; larger groups are split."""
+    """The number of rows that one task is meant to hold."""
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows that one key may have in a join or a window before it is split."""
+    return max(1, task_rows(spark) // 10)
+
+
 def tasks_for(spark: SparkSession, rows: int, work: int = 0) -> int:
     """How many tasks should share ``rows`` stored rows that expand to at most ``work`` rows."""
     cores = spark.sparkContext.defaultParallelism

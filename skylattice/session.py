@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One study generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording where in Python each column was built makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

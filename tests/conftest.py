@@ -32,7 +32,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,7 +40,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is broadcast, and groups of a hundred rows count as hot."""
+    """Nothing is broadcast, and groups of more than ten rows count as hot."""
     with settings(spark, NOTHING_FITS):
         yield
 
