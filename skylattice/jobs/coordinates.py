@@ -64,7 +64,8 @@ def load_coordinates(
     invalid = parsed.filter("reason IS NOT NULL").drop(*REGISTER_COLUMNS)
     publish(invalid, output_dir, "quarantine")
     last = F.max_by(F.struct(*REGISTER_COLUMNS), "line_id").alias("row")
-    updates = save(parsed.filter("reason IS NULL").groupBy("airport_code").agg(last).select("row.*"))
+    valid = parsed.filter("reason IS NULL")
+    updates = save(valid.groupBy("airport_code").agg(last).select("row.*"))
 
     original = read_table(spark, register, "airport_coordinates")
     stored = _stored_copy(original, output_dir)
@@ -87,7 +88,8 @@ def backfill_register(
     the stored register has gained in other ways are never overwritten.
     """
     original = read_table(spark, register, "airport_coordinates")
-    missing = geocoding.airports_without_coordinates(read_table(spark, flights, "flights"), original)
+    history = read_table(spark, flights, "flights")
+    missing = geocoding.airports_without_coordinates(history, original)
     answers = save(geocoding.geocode(missing, read_table(spark, gazetteer, "gazetteer"))).frame
     found = answers.filter("outcome = 'found'")
 
@@ -95,7 +97,9 @@ def backfill_register(
     stored = _stored_copy(original, output_dir)
     stored.commit(found.join(stored.read().filter(usable), "airport_code", "left_anti"))
     outcome = (
-        F.when(F.col("outcome") == "found", "geocoded").when(usable, "known").otherwise("unresolved")
+        F.when(F.col("outcome") == "found", "geocoded")
+        .when(usable, "known")
+        .otherwise("unresolved")
     )
     airports = stored.read().join(answers.select("airport_code", "outcome"), "airport_code", "full")
     return airports.withColumn("outcome", outcome)
@@ -117,4 +121,5 @@ def _stored_copy(register: DataFrame, output_dir: str) -> VersionedTable:
 
 
 def _marked(rows: DataFrame, airports: DataFrame, name: str) -> DataFrame:
-    return rows.join(airports.select("airport_code", F.lit(True).alias(name)), "airport_code", "left")
+    marks = airports.select("airport_code", F.lit(True).alias(name))
+    return rows.join(marks, "airport_code", "left")

@@ -54,7 +54,7 @@ def extract_largest_component(spark: SparkSession, flights: str, graph_dir: str)
     """Store the graph of the largest connected group of airports and return its edges."""
     edges = save(_history_edges(between_airports(read_table(spark, flights, "flights")))).frame
     members = largest_component(weak_components(edges).membership())
-    inside = lookup(edges, save(members.select(F.col("airport").alias("src"))), ["src"], "left_semi")
+    inside = lookup(edges, save(members.selectExpr("airport AS src")), ["src"], "left_semi")
     return _store(inside, graph_dir)
 
 

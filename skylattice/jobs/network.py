@@ -115,7 +115,9 @@ def profile_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 @discarding()
-def profile_airports(spark: SparkSession, flights: str, register: str, output_dir: str) -> DataFrame:
+def profile_airports(
+    spark: SparkSession, flights: str, register: str, output_dir: str
+) -> DataFrame:
     """Publish degrees, hub status, component, PageRank and position of every airport.
 
     The graph and each measure are stored under ``stages`` as they finish. A restart on the same

@@ -69,8 +69,9 @@ def learn_weights(past: Saved, picks: int = PICKS) -> Weights:
     before = past.view(past.frame.filter(F.col("opened") < split))
     features = [*map(F.log1p, ("origin_degree", "in_degree", "out_degree")), F.col("flown_back")]
     examples = _candidates(before, Weights(), picks).join(past.frame, ROUTE, "left")
+    label = F.col("opened").isNotNull().cast("int")
     examples = save(
-        examples.select(F.array(*features).alias("values"), F.expr("int(opened IS NOT NULL) label")),
+        examples.select(F.array(*features).alias("values"), label.alias("label")),
         flown=F.count_if(F.col("label") == 1),
     )
     if examples.stats["flown"] in (0, examples.rows):
@@ -114,6 +115,6 @@ def _candidates(edges: Saved, weights: Weights, picks: int) -> DataFrame:
         .agg(F.max("flown_back").alias("flown_back"))
         .join(routes, ROUTE, "left_anti")
     )
-    origins = airports.select(F.expr("airport AS src"), F.expr("out_degree AS origin_degree"))
-    destinations = airports.select(F.expr("airport AS dst"), "in_degree", "out_degree")
+    origins = airports.select("airport AS src", "out_degree AS origin_degree")
+    destinations = airports.select("airport AS dst", "in_degree", "out_degree")
     return lookup(lookup(pairs, origins, ["src"]), destinations, ["dst"])

@@ -40,7 +40,7 @@ def communities(edges: DataFrame, sweeps: int = 5, levels: int = 4, seed: int =
     with links.sized():
         placed = assignments.pop()
         for finer in reversed(assignments):
-            coarser = placed.select(F.expr("node AS community"), F.expr("community AS merged"))
+            coarser = placed.select("node AS community", "community AS merged")
             merged = lookup(finer.frame, coarser, ["community"])
             placed = save(merged.selectExpr("node", "merged AS community"))
     # Splitting a community into its connected parts never lowers the modularity.
@@ -75,7 +75,7 @@ def _move_nodes(graph: Graph, total_weight: int, sweeps: int, seed: int) -> Save
 
 def _choices(graph: Graph, members: Saved, total_weight: int) -> DataFrame:
     """Each member with its ``choice``: the community where it adds most to the modularity."""
-    neighbours = members.select(F.expr("node AS dst"), F.expr("community AS option"))
+    neighbours = members.select("node AS dst", "community AS option")
     ties = lookup(without_loops(graph.edges), neighbours, ["dst"])
     options = (
         ties.selectExpr("src AS node", "option", "weight")

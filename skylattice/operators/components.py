@@ -89,7 +89,7 @@ def with_end_values(graph: Graph, values: Saved, name: str) -> DataFrame:
     """
     edges = graph.edges
     for end in ("src", "dst"):
-        table = values.select(*graph.by, F.col("node").alias(end), F.col(name).alias(f"{end}_{name}"))
+        table = values.select(*graph.by, f"node AS {end}", f"{name} AS {end}_{name}")
         edges = lookup(edges, table, [*graph.by, end])
     return edges
 

@@ -40,9 +40,10 @@ class MinimumCut:
 
     def cut_edges(self) -> DataFrame:
         """``(src, dst, capacity, max_flow)`` for the edges that leave the source's side."""
-        starts = self._side.select(F.col("airport").alias("src"))
-        ends = self._side.select(F.col("airport").alias("dst"))
-        leaving = lookup(lookup(self.edges, starts, ["src"], "left_semi"), ends, ["dst"], "left_anti")
+        starts = self._side.select("airport AS src")
+        ends = self._side.select("airport AS dst")
+        starting = lookup(self.edges, starts, ["src"], "left_semi")
+        leaving = lookup(starting, ends, ["dst"], "left_anti")
         return leaving.select(*ROUTE, "capacity", self._value().alias("max_flow"))
 
     def sides(self) -> DataFrame:

@@ -122,11 +122,12 @@ def _roots(pairs: DataFrame, root: str) -> Saved:
 
 def _levels(arcs: Graph, roots: Saved, flows: Saved) -> Saved:
     """Each reachable node's ``level`` and ``supply``, the most that the level before can send."""
+    offered = f"sum(if(dst IS NULL, 0, {_OFFER}))"
     combine = merge_by(
         arcs,
         PAIR,
         "min(if(dst IS NULL, level, level + 1)) AS level",
-        f"coalesce(max(if(dst IS NULL, supply, NULL)), sum(if(dst IS NULL, 0, {_OFFER}))) AS supply",
+        f"coalesce(max(if(dst IS NULL, supply, NULL)), {offered}) AS supply",
         "every(dst IS NOT NULL) AS fresh",
     )
     open_way = F.expr(f"dst IS NULL OR {_OFFER} > 0")
@@ -152,7 +153,7 @@ def _suppliers(
     ``ahead`` is what the suppliers earlier in the queue offer. Equal offers are shuffled anew in
     every phase, so that short airports do not all turn to the same supplier.
     """
-    below = levels.select(*PAIR, F.expr("node AS dst"), F.expr("level - 1 AS level"))
+    below = levels.select(*PAIR, "node AS dst", "level - 1 AS level")
     queue = [F.desc("offered"), F.xxhash64(*ROUTE, F.lit(phase)), "dst"]
     with laid_out(arcs, levels, PAIR, pairs) as nodes:
         ways = arcs.follow(nodes.filter(F.col("level") < deepest), pairs)
@@ -163,15 +164,18 @@ def _suppliers(
             .filter("offered > 0")
         )
         keys, longest_queue = [*PAIR, "src"], arcs.table.rows
-        return Graph(total_before(ways, "ahead", F.col("offered"), keys, queue, longest_queue), PAIR)
+        queued = total_before(ways, "ahead", F.col("offered"), keys, queue, longest_queue)
+        return Graph(queued, PAIR)
 
 
 def _draw(suppliers: Graph, short: Saved, flows: Saved) -> Saved:
     """Pass the shortages towards the root and add what was drawn on the way to the flows."""
     asked = "sum(if(dst IS NULL, wanted, 0))"
     more = f"sum(if(dst IS NULL, 0, {_share('wanted')} - {_share('asked')}))"
-    merge = merge_by(suppliers, [], f"{asked} + {more} wanted", f"{asked} asked", f"{more} > 0 fresh")
-    demand, steps = short.select("*", F.expr("0L AS asked")), short.stats["deepest"] - 1
+    merge = merge_by(
+        suppliers, [], f"{asked} + {more} AS wanted", f"{asked} AS asked", f"{more} > 0 AS fresh"
+    )
+    demand, steps = short.select("*", "0L AS asked"), short.stats["deepest"] - 1
     if steps:
         demand = propagate(suppliers, demand, merge, steps=steps)
     with sized_for(flows.spark, flows.rows + suppliers.table.rows):
@@ -188,4 +192,5 @@ def _share(amount: str) -> str:
 
 def _mirrored(draws: DataFrame) -> DataFrame:
     """Flow rows for what each ``src`` has ``drawn`` from its ``dst``."""
-    return draws.selectExpr(*PAIR, "stack(2, dst, src, drawn, src, dst, -drawn) AS (src, dst, flow)")
+    both_rows = "stack(2, dst, src, drawn, src, dst, -drawn) AS (src, dst, flow)"
+    return draws.selectExpr(*PAIR, both_rows)

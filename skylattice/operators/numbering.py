@@ -23,12 +23,13 @@ class Numbering:
         with graph.sized():
             codes = graph.nodes().select(F.col("node").alias("code")).distinct()
             ids = numbered(codes, "id", [], ["code"], most)
-            self.ids = save(ids.withColumn("id", F.col("id").cast("int" if most < 2**31 else "long")))
+            width = "int" if most < 2**31 else "bigint"
+            self.ids = save(ids.withColumn("id", F.col("id").cast(width)))
             self.graph = Graph(self.encode(graph.edges, "src", "dst"), graph.by)
 
     def all_sources(self) -> Saved:
         """Every node as a ``source``."""
-        return self.ids.select(F.col("id").alias("source"))
+        return self.ids.select("id AS source")
 
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the codes in ``columns`` by numbers; unknown codes become null."""
@@ -47,7 +48,7 @@ class Numbering:
         self, rows: DataFrame, columns: tuple[str, ...], old: str, new: str
     ) -> DataFrame:
         for column in columns:
-            table = self.ids.select(F.col(old).alias(column), F.col(new).alias("_new"))
+            table = self.ids.select(f"{old} AS {column}", f"{new} AS _new")
             rows = lookup(rows, table, [column], "left")
             rows = rows.drop(column).withColumnRenamed("_new", column)
         return rows

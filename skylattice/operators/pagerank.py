@@ -54,7 +54,7 @@ def _iterate(graph: Graph, airports: Saved, damping: float, iterations: int) ->
     if not 0 <= damping < 1 or iterations < 1:
         raise ValueError("PageRank needs a damping from 0 to below 1 and at least one iteration")
     links = _links(graph, airports, damping)
-    ranks = airports.select("node", F.expr("even AS rank"))
+    ranks = airports.select("node", "even AS rank")
     receiver = F.expr("dst AS node")
     rank = F.expr("sum(rank * share + jump) AS rank")
     earlier = F.expr("max(if(jump > 0, rank, NULL)) AS earlier")
@@ -75,7 +75,7 @@ def _airports(graph: Graph) -> Saved:
         number = F.monotonically_increasing_id()
         airports = save(degrees(graph.edges, graph.by).withColumn("node", number))
         if not graph.by:
-            return airports.select("*", F.lit(1 / max(airports.rows, 1)).alias("even"))
+            return airports.select("*", f"try_divide(1, {airports.rows}) AS even")
         shares = save(airports.frame.groupBy(*graph.by).agg(F.expr("1 / count(*) AS even")))
         return airports.view(lookup(airports.frame, shares, graph.by))
 
@@ -85,8 +85,8 @@ def _links(graph: Graph, airports: Saved, damping: float) -> Graph:
 
     The loops keep every airport in the result, so an iteration is one join and one sum.
     """
-    senders = airports.select(*graph.by, F.expr("airport AS src"), "node", "out_degree")
-    receivers = airports.select(*graph.by, F.expr("airport AS dst"), F.expr("node AS receiver"))
+    senders = airports.select(*graph.by, "airport AS src", "node", "out_degree")
+    receivers = airports.select(*graph.by, "airport AS dst", "node AS receiver")
     with graph.sized():
         routes = lookup(graph.edges, senders, [*graph.by, "src"])
         routes = lookup(routes, receivers, [*graph.by, "dst"]).selectExpr(

@@ -12,8 +12,6 @@ at the one they need:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ def shortest_distances(
     if not isinstance(sources, Saved):
         with graph.sized():
             sources = save(sources)
-    seeds = sources.select(*graph.by, "source", F.expr("source AS node"), F.expr("0d AS distance"))
+    seeds = sources.select(*graph.by, "source", "source AS node", "0d AS distance")
     return relax(graph, seeds, "distance", f"distance + {length}", ["source"], until=until)
 
 
@@ -89,7 +87,8 @@ def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
     with laid_out(graph, trees, ["source"], searches) as nodes:
         children = nodes.groupBy(*search, F.expr("previous AS node")).count().hint("shuffle_hash")
         inner = nodes.join(children, [*search, "node"])
-        passes = [_hand_up(inner.selectExpr("*", "count AS descendants", "count AS handed"), search)]
+        started = inner.selectExpr("*", "count AS descendants", "count AS handed")
+        passes = [_hand_up(started, search)]
     # A node that is handed nothing has no deeper descendants and is done.
     while busy := passes[-1].stats["busy"]:
         unfinished = Saved(passes[-1].frame.filter("handed > 0"), busy, passes[-1].bytes)
@@ -127,7 +126,7 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
 
 def with_paths(graph: Graph, tree_rows: DataFrame, stems: Saved, code: str = "node") -> DataFrame:
     """Add the ``path`` from the source to some or all rows of the trees."""
-    before = stems.select(*graph.by, "source", F.expr("node AS previous"), "path")
+    before = stems.select(*graph.by, "source", "node AS previous", "path")
     rows = _join_in_tree(graph, tree_rows, before, "previous").drop("previous")
     return rows.withColumn("path", F.expr(f"coalesce(concat(path, array({code})), array({code}))"))
 

@@ -130,7 +130,7 @@ def closure_detours(graph: Graph, airport: str, closed: str) -> DataFrame:
     remaining = graph.view(graph.edges.filter((F.col("src") != closed) & (F.col("dst") != closed)))
     source = source_in(graph, airport)
     before = shortest_distances(graph, source).frame.filter(F.col("node") != closed)
-    after = shortest_distances(remaining, source).select("node", F.expr("distance AS detour"))
+    after = shortest_distances(remaining, source).select("node", "distance AS detour")
     return (
         lookup(before, after, ["node"], "left")
         .filter("detour IS NULL OR detour > distance")

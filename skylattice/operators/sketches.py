@@ -34,7 +34,7 @@ def reach_by_legs(graph: Graph, max_legs: int = 4, precision: int = REACH_PRECIS
     earlier = "first(if(dst IS NULL, estimates, NULL), true)"
     estimates = f"array_append({earlier}, greatest({_ESTIMATE}, array_max({earlier}))) AS estimates"
     merge = merge_by(graph, [], _UNION, estimates, "true AS fresh")
-    seeds = _own_sketches(graph, precision).select("*", F.expr("array(1L) AS estimates"))
+    seeds = _own_sketches(graph, precision).select("*", "array(1L) AS estimates")
     grown = propagate(graph.reversed(), seeds, merge, steps=max_legs).frame
     by_legs = F.posexplode("estimates").alias("max_legs", "reach_estimate")
     return grown.select(F.col("node").alias("airport"), by_legs).filter("max_legs > 0")
@@ -44,7 +44,7 @@ def rough_reach(graph: Graph) -> DataFrame:
     """``(node, reach)``: roughly how many nodes each reaches; good enough to plan a sample."""
     grew = f"{_ESTIMATE} > {_NOTABLE_GROWTH}d * max(if(dst IS NULL, reach, NULL)) AS fresh"
     merge = merge_by(graph, [], _UNION, f"{_ESTIMATE} AS reach", grew)
-    seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", F.expr("1L AS reach"))
+    seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", "1L AS reach")
     return propagate(graph.reversed(), seeds, merge).frame.select("node", "reach")
 
 

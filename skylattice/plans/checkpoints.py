@@ -50,12 +50,12 @@ class Saved:
         return F.broadcast(self.frame) if self.small else self.frame
 
     def view(self, frame: DataFrame) -> Saved:
-        """Carry the size bound over to ``frame``, a filter, renaming or summary of this one."""
+        """Carry the measured size over to ``frame``, which has no more rows of about this width."""
         return Saved(frame, self.rows, self.bytes)
 
-    def select(self, *columns: Column | str) -> Saved:
-        """A view of some columns."""
-        return self.view(self.frame.select(*columns))
+    def select(self, *expressions: str) -> Saved:
+        """A view of some columns, given as SQL expressions."""
+        return self.view(self.frame.selectExpr(*expressions))
 
     def plus(self, others: Sequence[Saved]) -> Saved:
         """These rows together with those of ``others``."""

@@ -87,9 +87,12 @@ class Graph:
     @cached_property
     def _broadcast_ways(self) -> DataFrame:
         """The edges, and for each ``src`` a way to stay put: at most twice the checked size."""
-        stays = self.edges.select(*self.by, "src").distinct()
+        keys = [*self.by, "src"]
+        # The ways from one node are read together, which is fastest if they lie together.
+        grouped = self.edges.repartition(*keys)
+        both = grouped.unionByName(grouped.select(*keys).distinct(), allowMissingColumns=True)
         with self.sized():
-            ways = save(self.edges.unionByName(stays, allowMissingColumns=True))
+            ways = save(both.sortWithinPartitions(*keys))
         return self._for_broadcast(ways.frame)
 
     @property

@@ -18,6 +18,12 @@ from skylattice.plans.sizing import settings, sized_for, tasks_for
 # Steps between two checkpoints while the edges are broadcast.
 STRIDE = 8
 
+# With these, checkpoints remember a layout by search, and joins on (search, node) accept it.
+_KEEP_LAYOUT = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
 
 def propagate(
     graph: Graph,
@@ -39,7 +45,7 @@ def propagate(
     the result, ``stats["fresh"]`` is 0 if the state had settled, and ``stats["searches"]`` is how
     many searches there were.
     """
-    state = seeds.select("*", F.expr("true AS fresh"))
+    state = seeds.select("*", "true AS fresh")
     keys = [*graph.by, *searches]
     count = seeds.rows if searches else 1
     progress = _progress(keys) if until is None else {**_progress(keys), "enough": until}
@@ -113,7 +119,7 @@ def laid_out(
         elif graph.table.small and count >= tasks:
             # A search holds at most one row per node of a graph whose size is checked, so whole
             # searches can stay in their tasks, and neither their steps nor their joins shuffle.
-            with settings(graph.spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            with settings(graph.spark, _KEEP_LAYOUT):
                 yield state.frame.repartition(tasks, *graph.by, *searches)
         else:
             yield state.frame

@@ -42,10 +42,14 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int, work: int = 0) -> int:
-    """How many tasks should share ``rows`` stored rows that expand to at most ``work`` rows."""
+    """How many tasks should share ``rows`` stored rows that expand to at most ``work`` rows.
+
+    Beyond the number of cores the answer is a multiple of it, so that no wave runs half empty.
+    """
     cores = spark.sparkContext.defaultParallelism
     worth_starting = min(cores, max(rows, work) // _WORTHWHILE_ROWS)
-    return max(1, worth_starting, ceil(rows / task_rows(spark)))
+    tasks = max(1, worth_starting, ceil(rows / task_rows(spark)))
+    return tasks if tasks <= cores else cores * ceil(tasks / cores)
 
 
 @contextmanager

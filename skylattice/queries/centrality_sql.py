@@ -77,7 +77,7 @@ iterations (step, airport, pagerank) AS (
     UNION ALL
     SELECT step + 1, airport, sum(part) FROM (
         SELECT step, airport,
-            (0.15 + 0.85 * sum(CASE WHEN out_degree = 0 THEN pagerank ELSE 0 END) OVER ()) / n AS part
+            (0.15 + 0.85 * sum(if(out_degree = 0, pagerank, 0)) OVER ()) / n AS part
         FROM iterations JOIN airports USING (airport)
         UNION ALL
         SELECT step, dst, 0.85 * pagerank / out_degree

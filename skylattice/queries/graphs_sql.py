@@ -10,7 +10,9 @@ FROM legs WINDOW route AS (PARTITION BY src, dst) QUALIFY flight_id = max(flight
 
 MERGE_FLIGHT_GRAPH = f"""
 WITH {EDGES}, {MESSAGES},
-batch AS (SELECT src, dst, arg_max_null(distance, message_id) AS distance FROM messages GROUP BY ALL)
+batch AS (
+    SELECT src, dst, arg_max_null(distance, message_id) AS distance FROM messages GROUP BY src, dst
+)
 SELECT src, dst,
     CASE WHEN batch.src IS NULL THEN edges.distance ELSE batch.distance END AS distance,
     edges.distance AS previous_distance,

@@ -42,7 +42,9 @@ def degree_histogram(spark: SparkSession, data_dir: str, limit: int = DEGREE_LIM
     return histogram.withColumnRenamed("measure", "degree_kind")
 
 
-def degree_density_curve(spark: SparkSession, data_dir: str, limit: int = DEGREE_LIMIT) -> DataFrame:
+def degree_density_curve(
+    spark: SparkSession, data_dir: str, limit: int = DEGREE_LIMIT
+) -> DataFrame:
     """Smooth density curves of in, out and total degrees up to ``limit``."""
     frequencies = distributions.degree_frequencies(_degrees(spark, data_dir), limit)
     return distributions.density_curve(frequencies).withColumnRenamed("measure", "degree_kind")

@@ -68,7 +68,9 @@ SELECT degree_kind, point_no, x, CASE WHEN y < 1e-12 THEN 0 ELSE y END AS densit
 
 MONTHLY_NETWORK_TREND = f"""
 WITH {MONTHLY_EDGES},
-carried AS (SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, src, dst FROM monthly_edges),
+carried AS (
+    SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, src, dst FROM monthly_edges
+),
 opened AS (FROM monthly_edges EXCEPT FROM carried),
 closed AS (FROM carried EXCEPT FROM monthly_edges),
 months AS (
@@ -85,7 +87,8 @@ MONTHLY_HUB_CHANGES = f"""
 WITH {MONTHLY_EDGES},
 status AS (
     SELECT month_start, airport, total_degree,
-        total_degree - 1e-9 > quantile_cont(total_degree, 0.9) OVER (PARTITION BY month_start) AS hub
+        quantile_cont(total_degree, 0.9) OVER (PARTITION BY month_start) AS threshold,
+        total_degree > threshold + 1e-9 AS hub
     FROM monthly_airports
 ),
 earlier AS (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM status)

@@ -30,7 +30,10 @@ def shortest_paths_from_airport(
 
 
 def shortest_route(
-    spark: SparkSession, data_dir: str, origin: str = REMOTE_AIRPORT, destination: str = ISLAND_AIRPORT
+    spark: SparkSession,
+    data_dir: str,
+    origin: str = REMOTE_AIRPORT,
+    destination: str = ISLAND_AIRPORT,
 ) -> DataFrame:
     """The shortest route between two airports, searched no farther than the destination."""
     return find_route(spark, table_path(data_dir, "flights"), origin, destination)

@@ -107,7 +107,8 @@ AIRPORT_CLOSURE_DETOURS = f"""
 WITH RECURSIVE {NETWORK},
 ways AS (
     SELECT 'before' AS day, src, dst, length FROM edges
-    UNION ALL SELECT 'after', src, dst, length FROM edges WHERE '{BUSIEST_AIRPORT}' NOT IN (src, dst)
+    UNION ALL
+    SELECT 'after', src, dst, length FROM edges WHERE '{BUSIEST_AIRPORT}' NOT IN (src, dst)
 ),
 sources AS (
     SELECT unnest(['before', 'after']) AS day, airport AS source

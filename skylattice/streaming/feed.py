@@ -141,7 +141,7 @@ def follow_components(
     if members.next_version() == INITIAL_VERSION:
         history = legs(between_airports(read_table(spark, flights, "flights")))
         historic = weak_components(history).membership()
-        members.commit(historic.withColumn("initial_component", F.col("component")), INITIAL_VERSION)
+        members.commit(historic.selectExpr("*", "component AS initial_component"), INITIAL_VERSION)
 
     def handle(batch: DataFrame, version: int) -> None:
         links = save(route_edges(between_airports(batch))).frame
@@ -150,7 +150,7 @@ def follow_components(
         standing = airports.frame.join(known, "airport", "left")
         standing = save(standing.withColumn("component", F.coalesce("known", "airport")))
         for end in ROUTE:
-            groups = standing.select(F.col("airport").alias(end), "component")
+            groups = standing.select(f"airport AS {end}", "component")
             links = lookup(links, groups, [end]).withColumnRenamed("component", f"{end}_group")
         joined = weak_components(links.selectExpr("src_group AS src", "dst_group AS dst"))
         names = save(joined.membership().selectExpr("airport AS component", "component AS merged"))

@@ -16,6 +16,7 @@ from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import Pace, consume_lines
 
 _DAY_AND_AIRPORT = ["fly_date", "origin_airport"]
+_REJECTED = f"{schemas.LINES}, reason string"
 _DEPARTURES = "fly_date date, origin_airport string, departures bigint, total_distance double"
 _ENTRIES = "line_id bigint, airport_code string, city string"
 _COORDINATES = (
@@ -32,7 +33,7 @@ def follow_flight_files(
     Appends to ``flights`` and ``quarantine`` and updates ``departures``, which is returned.
     """
     flights = VersionedTable(spark, f"{output_dir}/flights", schemas.FLIGHT_RECORDS)
-    quarantine = VersionedTable(spark, f"{output_dir}/quarantine", f"{schemas.LINES}, reason string")
+    quarantine = VersionedTable(spark, f"{output_dir}/quarantine", _REJECTED)
     departures = VersionedTable(spark, f"{output_dir}/departures", _DEPARTURES, _DAY_AND_AIRPORT)
 
     def handle(lines: DataFrame, version: int) -> None:

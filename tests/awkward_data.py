@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the broken lines too, is made up for the tests."""
+"""A small data folder full of odd rows. All of it, broken lines too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pathlib import Path
 from tests.support import write_table
 
 FLIGHT_HEADER = "Origin_airport,Destination_airport,Origin_city,Destination_city,Distance,Fly_date"
+COORDINATE_HEADER = "airport_code;region;country;latitude;longitude"
 
 CITIES = {
     "QVAL": "Quellmarra, QV",
@@ -75,7 +76,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "flights": _flights(draw),
         "flight_feed": _feed(draw),
         "flight_lines": _flight_lines(draw),
-        "coordinate_lines": _lines("airport_code;region;country;latitude;longitude", COORDINATE_LINES),
+        "coordinate_lines": _lines(COORDINATE_HEADER, COORDINATE_LINES),
         "airport_list_lines": _list_lines(draw),
         "airport_coordinates": _register(draw),
         "gazetteer": _gazetteer(),
@@ -149,7 +150,7 @@ def _lines(header: str, texts: list[str]) -> list[tuple]:
 
 def _register(draw: random.Random) -> list[tuple]:
     listed = ["QVAL", "QVEN", "XDOR", "XDUN", "JISL", "IDLE", *[f"F{n}" for n in range(10, 22)]]
-    rows = [(code, "West", "Arvenia", draw.uniform(30, 31), draw.uniform(-91, -90)) for code in listed]
+    rows = [(code, "West", "Arvenia", 30 + draw.random(), -91 + draw.random()) for code in listed]
     return rows + [
         ("0530", None, "Arvenia", 0.0, -80.0),
         ("7E59", "West", "Arvenia", *rows[0][3:]),

@@ -122,7 +122,7 @@ def _move_until_stable(weights: dict[str, Counter], total: int) -> dict:
             volume[home[node]] -= strength
             for other, weight in ties.items():
                 options[home[other]] += weight * (other != node)
-            best = max(options, key=lambda option: options[option] * total - strength * volume[option])
+            best = max(options, key=lambda name: options[name] * total - strength * volume[name])
             moved |= best != home[node]
             home[node] = best
             volume[best] += strength

@@ -109,7 +109,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
+    for got, wanted in zip(actual.schema.types, expected.schema.types):
+        assert _plain_type(got) == _plain_type(wanted)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

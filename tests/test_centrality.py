@@ -17,7 +17,8 @@ def test_path_measures_equal_brute_force(spark, either_way):
     edges = random_edges(seed=2)
     paths, trips = brute_force.all_shortest_paths(edges), Trips(length_graph(spark, edges))
     through = as_dict(centrality.betweenness(trips), "airport", "paths_through")
-    assert through == dict.fromkeys(brute_force.nodes_of(edges), 0) | brute_force.paths_through(paths)
+    unused = dict.fromkeys(brute_force.nodes_of(edges), 0)
+    assert through == unused | brute_force.paths_through(paths)
     closeness = as_dict(centrality.closeness(trips), "airport", "closeness_centrality")
     assert closeness == pytest.approx(brute_force.closeness(paths))
 
@@ -37,7 +38,8 @@ def test_pagerank_equals_the_matrix_form(spark, either_way):
     for _ in range(23):
         ranks = 0.1 / len(codes) + 0.9 * links @ ranks
     found = pagerank(length_graph(spark, edges), damping=0.9, iterations=23)
-    assert as_dict(found, "airport", "pagerank") == pytest.approx(dict(zip(codes, ranks)), rel=1e-12)
+    expected = dict(zip(codes, ranks))
+    assert as_dict(found, "airport", "pagerank") == pytest.approx(expected, rel=1e-12)
     assert ranks.sum() < 1
 
 

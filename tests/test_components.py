@@ -9,7 +9,7 @@ from skylattice.operators.components import strong_components, weak_components
 from skylattice.operators.fragmentation import component_summary
 from skylattice.plans.checkpoints import discarding
 from tests import brute_force
-from tests.support import as_dict, capacity_frame, length_graph, random_edges, rows_of
+from tests.support import as_dict, capacity_frame, length_graph, parse_edges, random_edges, rows_of
 
 
 def test_weak_components_equal_brute_force(spark, either_way):
@@ -26,7 +26,7 @@ def test_a_long_chain_in_code_order_takes_few_passes(spark):
 
 
 def test_strong_components_equal_brute_force(spark, either_way):
-    edges = random_edges(seed=5, nodes=24, count=50) | {("X", "Y"): 1, ("Y", "X"): 1, ("Y", "N7"): 1}
+    edges = random_edges(seed=5, nodes=24, count=50) | parse_edges("X>Y Y>X Y>N7")
     membership = strong_components(length_graph(spark, edges)).membership()
     assert as_dict(membership, "airport", "component") == brute_force.strong_components(edges)
 
@@ -37,7 +37,7 @@ def test_of_equally_large_components_the_lowest_code_wins(spark):
 
 
 def test_cliques_on_a_ring_are_found_as_communities(spark, as_if_large):
-    edges = {(f"{town}{a}", f"{town}{b}"): 1 for town in "ABCD" for a, b in combinations(range(5), 2)}
+    edges = {(town + a, town + b): 1 for town in "ABCD" for a, b in combinations("01234", 2)}
     edges |= {(f"{town}0", f"{next_town}1"): 1 for town, next_town in zip("ABCD", "BCDA")}
     found = as_dict(communities(capacity_frame(spark, edges)), "airport", "community")
     assert found == {airport: f"{airport[0]}0" for airport in brute_force.nodes_of(edges)}

@@ -84,7 +84,8 @@ def test_later_flights_do_not_change_the_picks(spark, awkward_dir):
 
 def test_hits_count_only_later_flights(spark):
     rows = flight_rows("A>B") + flight_rows("A>C A>C C>A", date(2024, 5, 1), first_id=1)
-    hits = count_hits(capacity_frame(spark, "A>B A>C A>D"), frame(spark, rows, TABLES["flights"]), CUTOFF)
+    flights = frame(spark, rows, TABLES["flights"])
+    hits = count_hits(capacity_frame(spark, "A>B A>C A>D"), flights, CUTOFF)
     assert rows_of(hits) == [(3, 1)]
 
 
@@ -104,5 +105,6 @@ def test_roles_with_fewer_kinds_of_airports_than_clusters(spark, airports):
     codes = [f"A{number}" for number in range(airports)]
     schema = ", ".join(["airport string", *(f"{name} double" for name in MEASURES)])
     scores = frame(spark, [(code, 0.0, 0.0, None, 0.3) for code in codes], schema)
-    degrees = frame(spark, [(c, 1, 1) for c in codes], "airport string, in_degree int, out_degree int")
-    assert as_dict(airport_roles(scores, degrees), "airport", "role") == dict.fromkeys(codes, "dead_end")
+    degrees = scores.selectExpr("airport", "1 AS in_degree", "1 AS out_degree")
+    roles = as_dict(airport_roles(scores, degrees), "airport", "role")
+    assert roles == dict.fromkeys(codes, "dead_end")

@@ -18,7 +18,8 @@ TRAP = "s>a a>b b>t a>c c>d d>t s>e e>f f>b"
 
 def assert_all_pairs_solved(spark, edges, airports):
     pairs = list(permutations(airports, 2))
-    flows = max_flows(capacity_frame(spark, edges), frame(spark, pairs, "source string, sink string"))
+    ends = frame(spark, pairs, "source string, sink string")
+    flows = max_flows(capacity_frame(spark, edges), ends)
     cuts = [brute_force.minimum_cut(edges, *pair) for pair in pairs]
     expected = [(*pair, value, len(side)) for pair, (value, side) in zip(pairs, cuts)]
     assert sorted(rows_of(flows.values())) == sorted(expected)

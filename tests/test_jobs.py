@@ -91,7 +91,8 @@ def test_merging_twice_changes_nothing_and_a_rebuild_replaces_the_graph(spark, t
     edges, airports = graphs.edge_table(spark, folder), graphs.vertex_table(spark, folder)
     graphs.build_graph(spark, history, folder)
     for outcomes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
-        assert [row[-1] for row in sorted(rows_of(graphs.merge_batch(spark, feed, folder)))] == outcomes
+        report = sorted(rows_of(graphs.merge_batch(spark, feed, folder)))
+        assert [row[-1] for row in report] == outcomes
         assert sorted(rows_of(airports.read())) == [("A",), ("B",), ("C",), ("D",)]
         assert sorted(rows_of(edges.read())) == [
             ("A", "B", 5.0, 1, 2),
@@ -104,7 +105,8 @@ def test_merging_twice_changes_nothing_and_a_rebuild_replaces_the_graph(spark, t
 
 def test_the_report_delivers_the_tables_behind_it(spark, tmp_path):
     history = write_table(tmp_path / "flights.parquet", "flights", flight_rows("H>A H>B H>C A>H"))
-    report = network.report_network(spark, history, str(tmp_path), hub_percentile=50, degree_limit=2)
+    options = {"hub_percentile": 50, "degree_limit": 2}
+    report = network.report_network(spark, history, str(tmp_path), **options)
     assert rows_of(report) == [(4, 4, pytest.approx(2 / 3), 1.5, 2)]
     assert [row[:2] for row in stored(spark, tmp_path / "hubs")] == [(1, "H"), (2, "A")]
     assert len(stored(spark, tmp_path / "degrees")) == 4
@@ -115,7 +117,8 @@ def test_the_report_delivers_the_tables_behind_it(spark, tmp_path):
 
 def test_a_split_delivers_both_sides(spark, tmp_path):
     history = write_table(tmp_path / "flights.parquet", "flights", flight_rows("A>B A>C"))
-    assert rows_of(network.split_network(spark, history, "A", "B", str(tmp_path))) == [("A", "B", 1)]
+    cut = network.split_network(spark, history, "A", "B", str(tmp_path))
+    assert rows_of(cut) == [("A", "B", 1)]
     sides = dict(stored(spark, tmp_path / "sides"))
     assert sides == {"A": "reachable", "B": "non_reachable", "C": "reachable"}
 
@@ -173,7 +176,8 @@ def test_the_list_of_missing_airports_feeds_the_geocoder(spark, awkward_dir, tmp
 
 
 def test_loading_coordinates_again_leaves_the_register_unchanged(spark, awkward_dir, tmp_path):
-    arguments = [*table_paths(awkward_dir, "coordinate_lines", "airport_coordinates"), str(tmp_path)]
+    inputs = table_paths(awkward_dir, "coordinate_lines", "airport_coordinates")
+    arguments = [*inputs, str(tmp_path)]
     assert_same_rows(*(rows_of(coordinates.load_coordinates(spark, *arguments)) for _ in range(2)))
     assert [row[-1] for row in sorted(stored(spark, tmp_path / "quarantine"))] == [
         "out_of_range",

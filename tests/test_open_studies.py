@@ -36,7 +36,8 @@ def true_paths(data_dir: str) -> dict:
 
 def routes_flown(data_dir: str, comparison: str) -> set[tuple[str, str]]:
     condition = f"src <> dst AND fly_date {comparison} '{TRAINING_CUTOFF}'"
-    return set(rows_of(run_sql(data_dir, f"WITH {LEGS} SELECT src, dst FROM legs WHERE {condition}")))
+    routes = run_sql(data_dir, f"WITH {LEGS} SELECT src, dst FROM legs WHERE {condition}")
+    return set(rows_of(routes))
 
 
 def test_network_split(spark, data_dir):
@@ -101,7 +102,8 @@ def test_approx_trip_percentiles(spark, data_dir):
 
 
 def test_approx_reach_by_legs(spark, data_dir):
-    laws.assert_close_reach(estimates.approx_reach_by_legs(spark, data_dir), edges_by(data_dir, "1"))
+    found = estimates.approx_reach_by_legs(spark, data_dir)
+    laws.assert_close_reach(found, edges_by(data_dir, "1"))
 
 
 def test_approx_window_density(spark, data_dir):
@@ -165,4 +167,5 @@ def test_airport_role_clusters(spark, data_dir):
     assert roles.keys() == brute_force.nodes_of(edges)
     assert roles[BUSIEST_AIRPORT] == "hub"
     departing = {src for src, dst in edges if src != dst}
-    assert mean((role == "dead_end") == (code not in departing) for code, role in roles.items()) > 0.9
+    recognised = [(role == "dead_end") == (code not in departing) for code, role in roles.items()]
+    assert mean(recognised) > 0.9

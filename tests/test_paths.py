@@ -96,8 +96,9 @@ def test_an_equally_short_detour_is_not_reported(spark):
 
 @pytest.mark.parametrize(("pick", "length"), [("last", 6.0), ("shortest", 4.0)])
 def test_which_record_gives_the_length(spark, pick, length):
-    flights = frame(spark, reversed(flight_rows("A>B:9 A>B:4 A>B:-1 A>B:6 B>C:0")), TABLES["flights"])
-    assert sorted(rows_of(length_edges(flights, pick=pick))) == [("A", "B", length), ("B", "C", 1.0)]
+    rows = reversed(flight_rows("A>B:9 A>B:4 A>B:-1 A>B:6 B>C:0"))
+    edges = length_edges(frame(spark, rows, TABLES["flights"]), pick=pick)
+    assert sorted(rows_of(edges)) == [("A", "B", length), ("B", "C", 1.0)]
 
 
 def test_pairs_without_a_route_fill_the_last_places_in_code_order(spark):

@@ -89,7 +89,9 @@ def test_settings_return_after_an_error(spark):
 
 
 def test_tasks_grow_with_the_data_and_large_loops_stay_adaptive(spark):
-    assert (tasks_for(spark, 0), tasks_for(spark, 10**10)) == (1, 10_000)
+    cores, tasks = spark.sparkContext.defaultParallelism, tasks_for(spark, 10**10 + 1)
+    assert tasks_for(spark, 0) == 1
+    assert 10_000 < tasks <= 10_000 + cores and tasks % cores == 0
     with sized_for(spark, 10**10):
         assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
@@ -100,7 +102,8 @@ def test_work_alongside_has_its_own_copy_of_the_settings(spark):
         graph.spark.conf.set(TASK_ROWS, "5")
         return graph.edges.select(F.lit(inherited))
 
-    with settings(spark, {TASK_ROWS: "77"}), alongside(length_graph(spark, "A>B"), algorithm) as job:
+    network = length_graph(spark, "A>B")
+    with settings(spark, {TASK_ROWS: "77"}), alongside(network, algorithm) as job:
         assert rows_of(job.result()) == [("77",)]
         assert spark.conf.get(TASK_ROWS) == "77"
 

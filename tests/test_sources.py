@@ -26,11 +26,15 @@ SCORES = "airport string, score int"
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
-    texts = {"a.csv": [f"line {n}" if n % 9 else "" for n in range(300)], "b.csv.gz": ["x", "", "y"]}
+    long_text = [f"line {n}" if n % 9 else "" for n in range(300)]
+    texts = {"a.csv": long_text, "b.csv.gz": ["x", "", "y"]}
     (tmp_path / "a.csv").write_text("\r\n".join(texts["a.csv"]))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(texts["b.csv.gz"]).encode()))
     expected = [(name, no, text) for name in texts for no, text in enumerate(texts[name], start=1)]
-    small_splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         lines = sorted(rows_of(read_lines(spark, str(tmp_path))))
         scanned = scan_lines(spark, str(tmp_path)).orderBy("line_id").select("line_text")
@@ -45,7 +49,8 @@ def test_any_text_survives_a_trip_through_a_flight_file(spark):
     fields = [["".join(draw.choices('a,"\\ #\té0', k=4)) for _ in range(4)] for _ in range(400)]
     written = io.StringIO()
     csv.writer(written).writerows([*texts, "12.5", "2024-07-05 10:00"] for texts in fields)
-    lines = frame(spark, enumerate(written.getvalue().splitlines()), "line_id int, line_text string")
+    numbered = enumerate(written.getvalue().splitlines())
+    lines = frame(spark, numbered, "line_id int, line_text string")
     records = sorted(rows_of(accepted_records(parse_flight_lines(lines))))
     assert records == [(no, *texts, 12.5, date(2024, 7, 5)) for no, texts in enumerate(fields)]
 
@@ -54,7 +59,8 @@ def test_only_plain_decimals_are_numbers(spark):
     expected = {"7": 7.0, "-0.50": -0.5, "007": 7.0}
     expected |= dict.fromkeys(["", "+7", "7.", ".5", "1e3", " 7", "7\n", "NaN", "7d", "٣"])
     texts = frame(spark, zip(expected), "text string")
-    assert as_dict(texts.withColumn("value", plain_decimal(F.col("text"))), "text", "value") == expected
+    numbers = texts.withColumn("value", plain_decimal(F.col("text")))
+    assert as_dict(numbers, "text", "value") == expected
 
 
 def test_great_circle_of_equal_opposite_and_unknown_points(spark):

@@ -18,7 +18,12 @@ from tests.support import as_dict, assert_matches_sql, rows_of, write_table
 
 STREAMS = [
     (files.follow_flight_files, "flight_lines", [], streams_sql.STREAM_FLIGHT_FILES),
-    (files.follow_airport_lists, "airport_list_lines", ["gazetteer"], streams_sql.STREAM_GEOCODE_QUEUE),
+    (
+        files.follow_airport_lists,
+        "airport_list_lines",
+        ["gazetteer"],
+        streams_sql.STREAM_GEOCODE_QUEUE,
+    ),
     (feed.follow_edges, "flight_feed", [], streams_sql.STREAM_EDGE_UPSERTS),
     (feed.follow_degrees, "flight_feed", ["flights"], streams_sql.STREAM_AIRPORT_DEGREES),
     (feed.follow_density, "flight_feed", [], streams_sql.STREAM_WEEKLY_DENSITY),

@@ -62,4 +62,5 @@ def test_study_with_the_plans_for_large_tables(spark, awkward_dir, as_if_large,
 
 def test_every_study_is_checked():
     others = import_module("tests.test_open_studies")
-    assert [name for name in STUDIES if not sql_of(name) and not hasattr(others, f"test_{name}")] == []
+    for name in STUDIES:
+        assert sql_of(name) or hasattr(others, f"test_{name}")
