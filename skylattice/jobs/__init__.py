@@ -1 +1,5 @@
-"""Batch jobs that read input paths and publish tables in an output folder."""
+"""Batch jobs that read input paths and publish tables in an output folder.
+
+``flights`` may name a flight table, an ingested table or the flight files themselves, and
+``register`` a table or coordinate files.
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.geo import is_usable_position
 from skylattice.operators import geocoding
-from skylattice.operators.geocoding import REGISTER_COLUMNS
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.sources import airport_files, schemas
+from skylattice.sources.airport_files import REGISTER_COLUMNS, read_register
+from skylattice.sources.flight_records import read_flights
 from skylattice.sources.lines import read_lines
 from skylattice.sources.tables import publish, read_table
 from skylattice.sources.versioned import VersionedTable
@@ -28,7 +29,7 @@ def list_missing_airports(
     Writes ``airport_list``, the semicolon files that ``geocode_lists`` takes.
     """
     missing = geocoding.airports_without_coordinates(
-        read_table(spark, flights, "flights"), read_table(spark, register, "airport_coordinates")
+        read_flights(spark, flights), read_register(spark, register)
     )
     missing = save(missing).frame
     airport_files.write_airport_list(missing, output_dir, "airport_list")
@@ -63,11 +64,9 @@ def load_coordinates(
     parsed = airport_files.parse_coordinate_lines(read_lines(spark, coordinate_files))
     invalid = parsed.filter("reason IS NOT NULL").drop(*REGISTER_COLUMNS)
     publish(invalid, output_dir, "quarantine")
-    last = F.max_by(F.struct(*REGISTER_COLUMNS), "line_id").alias("row")
-    valid = parsed.filter("reason IS NULL")
-    updates = save(valid.groupBy("airport_code").agg(last).select("row.*"))
+    updates = save(airport_files.latest_coordinates(parsed))
 
-    original = read_table(spark, register, "airport_coordinates")
+    original = read_register(spark, register)
     stored = _stored_copy(original, output_dir)
     stored.commit(updates.frame)
     outcome = (
@@ -87,9 +86,8 @@ def backfill_register(
     Returns every registered or flown airport as known, geocoded or unresolved. Coordinates that
     the stored register has gained in other ways are never overwritten.
     """
-    original = read_table(spark, register, "airport_coordinates")
-    history = read_table(spark, flights, "flights")
-    missing = geocoding.airports_without_coordinates(history, original)
+    original = read_register(spark, register)
+    missing = geocoding.airports_without_coordinates(read_flights(spark, flights), original)
     answers = save(geocoding.geocode(missing, read_table(spark, gazetteer, "gazetteer"))).frame
     found = answers.filter("outcome = 'found'")
 
@@ -109,7 +107,7 @@ def backfill_register(
 def enrich_flights(spark: SparkSession, flights: str, register: str, output_dir: str) -> DataFrame:
     """Store every flight with region and position of both airports as ``enriched_flights``."""
     enriched = geocoding.flights_with_coordinates(
-        read_table(spark, flights, "flights"), read_table(spark, register, "airport_coordinates")
+        read_flights(spark, flights), read_register(spark, register)
     )
     return publish(enriched, output_dir, "enriched_flights")
 

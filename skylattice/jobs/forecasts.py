@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skylattice.learning.distances import estimate_distances, held_out_error
 from skylattice.learning.new_routes import PICKS, count_hits, predict_new_routes
 from skylattice.plans.checkpoints import discarding
-from skylattice.sources.tables import publish, read_table
+from skylattice.sources.airport_files import read_register
+from skylattice.sources.flight_records import read_flights
+from skylattice.sources.tables import publish
 
 
 @discarding()
@@ -18,11 +20,8 @@ def learn_distances(
 
     Writes ``route_distances``, which is returned, and ``held_out_error``.
     """
-    estimates = estimate_distances(
-        read_table(spark, flights, "flights"),
-        read_table(spark, register, "airport_coordinates"),
-        cutoff,
-    )
+    history = read_flights(spark, flights)
+    estimates = estimate_distances(history, read_register(spark, register), cutoff)
     estimates = publish(estimates, output_dir, "route_distances")
     publish(held_out_error(estimates), output_dir, "held_out_error")
     return estimates
@@ -36,7 +35,7 @@ def forecast_routes(
 
     Writes ``picks``, which is returned, and ``hits``, how many of them were flown later.
     """
-    history = read_table(spark, flights, "flights")
+    history = read_flights(spark, flights)
     picked = publish(predict_new_routes(history, cutoff, picks), output_dir, "picks")
     publish(count_hits(picked, history, cutoff), output_dir, "hits")
     return picked

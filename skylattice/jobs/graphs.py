@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylattice.operators.components import weak_components
 from skylattice.operators.edges import ROUTE, latest_edges, merge_edges, vertices
@@ -11,6 +10,7 @@ from skylattice.operators.flights import between_airports
 from skylattice.operators.fragmentation import largest_component
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
+from skylattice.sources.flight_records import read_flights
 from skylattice.sources.tables import read_table
 from skylattice.sources.versioned import VersionedTable
 
@@ -29,7 +29,7 @@ def vertex_table(spark: SparkSession, graph_dir: str) -> VersionedTable:
 
 def build_graph(spark: SparkSession, flights: str, graph_dir: str) -> DataFrame:
     """Store the graph of a flight table, replacing an earlier one, and return its edges."""
-    return _store(_history_edges(read_table(spark, flights, "flights")), graph_dir)
+    return _store(_history_edges(read_flights(spark, flights)), graph_dir)
 
 
 def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
 @discarding()
 def extract_largest_component(spark: SparkSession, flights: str, graph_dir: str) -> DataFrame:
     """Store the graph of the largest connected group of airports and return its edges."""
-    edges = save(_history_edges(between_airports(read_table(spark, flights, "flights")))).frame
+    edges = save(_history_edges(between_airports(read_flights(spark, flights)))).frame
     members = largest_component(weak_components(edges).membership())
     inside = lookup(edges, save(members.selectExpr("airport AS src")), ["src"], "left_semi")
     return _store(inside, graph_dir)

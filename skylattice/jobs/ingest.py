@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, discarding, save_table
-from skylattice.sources.flight_files import accepted_records, parse_flight_lines, rejected_lines
+from skylattice.sources.flight_files import (
+    accepted_records,
+    parse_flight_lines,
+    read_header,
+    rejected_lines,
+)
 from skylattice.sources.lines import read_lines
 from skylattice.sources.tables import publish
 
@@ -18,12 +25,12 @@ def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> D
     Writes ``quarantine``, the rejected lines with file, line number and reason, and ``flights``,
     which is returned. A rerun replaces both, so every line is in at most one of them once.
     """
-    parsed = parse_once(read_lines(spark, flight_files))
+    parsed = parse_once(read_lines(spark, flight_files), read_header(spark, flight_files))
     publish(rejected_lines(parsed.frame), output_dir, "quarantine")
     return publish(accepted_records(parsed.frame), output_dir, "flights")
 
 
-def parse_once(lines: DataFrame) -> Saved:
+def parse_once(lines: DataFrame, header: Sequence[str]) -> Saved:
     """Parsed lines, stored for several readers. Only lines with a problem keep their raw text."""
     raw_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
-    return save_table(parse_flight_lines(lines).withColumn("line_text", raw_text))
+    return save_table(parse_flight_lines(lines, header).withColumn("line_text", raw_text))

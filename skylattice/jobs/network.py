@@ -23,7 +23,8 @@ from skylattice.operators.pagerank import pagerank
 from skylattice.operators.sketches import day_summaries, window_estimates
 from skylattice.plans.checkpoints import discarding
 from skylattice.plans.graph import Graph
-from skylattice.sources.flight_records import read_window
+from skylattice.sources.airport_files import read_register
+from skylattice.sources.flight_records import read_flights, read_window
 from skylattice.sources.tables import fingerprint, publish, publish_once, read_table
 from skylattice.sources.versioned import VersionedTable
 
@@ -46,7 +47,7 @@ def report_network(
     Writes the tables behind it: ``degrees``, ``hubs``, and for degrees up to ``degree_limit``
     the ``degree_histogram`` and ``degree_density_curve``.
     """
-    edges = route_edges(read_table(spark, flights, "flights"))
+    edges = route_edges(read_flights(spark, flights))
     airports = publish(degrees(edges), output_dir, "degrees")
     status = with_hub_status(airports, hub_percentile)
     publish(hub_table(status), output_dir, "hubs")
@@ -65,8 +66,7 @@ def find_components(
 ) -> DataFrame:
     """Summarise the connected groups of airports from ``start`` to ``end``, both included.
 
-    ``flights`` names flight files or a flight table. With ``keep_self_loops`` an airport whose
-    flights all return to it counts as a group.
+    With ``keep_self_loops`` an airport whose flights all return to it counts as a group.
     """
     return component_summary(_membership(spark, flights, start, end, keep_self_loops))
 
@@ -93,14 +93,14 @@ def split_network(
 
     Writes ``sides``, every airport with its side, and ``cut``, the routes, which is returned.
     """
-    cut = MinimumCut(unit_edges(read_table(spark, flights, "flights")), source, sink)
+    cut = MinimumCut(unit_edges(read_flights(spark, flights)), source, sink)
     publish(cut.sides(), output_dir, "sides")
     return publish(cut.cut_edges().drop("capacity"), output_dir, "cut")
 
 
 def summarise_days(spark: SparkSession, flights: str, summary_dir: str) -> DataFrame:
     """Store one small, mergeable summary of the network per day."""
-    return publish(day_summaries(read_table(spark, flights, "flights")), summary_dir, "days")
+    return publish(day_summaries(read_flights(spark, flights)), summary_dir, "days")
 
 
 def estimate_windows(spark: SparkSession, summary_dir: str, windows: str) -> DataFrame:
@@ -124,9 +124,8 @@ def profile_airports(
     flight files reuses them, while changed files start afresh. Readers of ``profiles`` see the
     new table only once it is complete.
     """
-    history = read_table(spark, flights, "flights")
-    stages = f"{output_dir}/stages/{fingerprint(history)}"
-    edges = publish_once(spark, stages, "edges", lambda: route_edges(history))
+    stages = f"{output_dir}/stages/{fingerprint(spark, flights)}"
+    edges = publish_once(spark, stages, "edges", lambda: route_edges(read_flights(spark, flights)))
     measures = {
         "degrees": lambda: hub_status(edges),
         "components": lambda: weak_components(edges).membership(),
@@ -135,7 +134,7 @@ def profile_airports(
     profiles, *others = (publish_once(spark, stages, *stage) for stage in measures.items())
     for measure in others:
         profiles = profiles.join(measure, "airport")
-    positions = read_table(spark, register, "airport_coordinates")
+    positions = read_register(spark, register)
     table = profile_table(spark, output_dir)
     table.replace(profiles.join(positions, F.col("airport") == F.col("airport_code"), "left"))
     return table.read()

@@ -12,8 +12,8 @@ from skylattice.operators.routes import ROUTES_SHOWN, SEARCH, CityRoutes, one_se
 from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
-from skylattice.sources.flight_records import read_window
-from skylattice.sources.tables import publish, read_table
+from skylattice.sources.flight_records import read_flights, read_window
+from skylattice.sources.tables import publish
 
 
 def find_best_routes(
@@ -24,10 +24,7 @@ def find_best_routes(
     destination_city: str,
     places: int = ROUTES_SHOWN,
 ) -> DataFrame:
-    """Find the shortest routes between the airports of two cities on one day.
-
-    ``flights`` names flight files or a flight table.
-    """
+    """Find the shortest routes between the airports of two cities on one day."""
     flown = read_window(spark, flights, as_date(day), as_date(day))
     search = one_search(spark, day, origin_city, destination_city)
     routes = CityRoutes(timetable(flown), search).best(places)
@@ -76,7 +73,7 @@ def score_airport(
 
 
 def _network(spark: SparkSession, flights: str) -> Graph:
-    return Graph(length_edges(read_table(spark, flights, "flights")))
+    return Graph(length_edges(read_flights(spark, flights)))
 
 
 def _trips(spark: SparkSession, flights: str, paths: str | None = None) -> Trips:

@@ -165,7 +165,7 @@ def _suppliers(
         )
         keys, longest_queue = [*PAIR, "src"], arcs.table.rows
         queued = total_before(ways, "ahead", F.col("offered"), keys, queue, longest_queue)
-        return Graph(queued, PAIR)
+        return Graph(save_table(queued) if deepest > _LEVELS_PER_CHECKPOINT else queued, PAIR)
 
 
 def _draw(suppliers: Graph, short: Saved, flows: Saved) -> Saved:

@@ -28,9 +28,14 @@ def component_summary(membership: DataFrame) -> DataFrame:
     The two arrays make this a report to read. For a network whose largest component would not
     fit in a row, use the membership table itself.
     """
-    sizes = membership.filter("airport = component").agg(
-        F.count("*").alias("number_of_components"),
-        F.sort_array(F.collect_list("component_size"), asc=False).alias("component_sizes"),
+    frequencies = membership.filter("airport = component").groupBy("component_size").count()
+    descending = F.sort_array(F.collect_list(F.struct("component_size", "count")), asc=False)
+    runs = F.transform(
+        descending, lambda run: F.array_repeat(run["component_size"], run["count"].cast("int"))
+    )
+    sizes = frequencies.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("number_of_components"),
+        F.flatten(runs).alias("component_sizes"),
         F.max("component_size").alias("largest_component_size"),
     )
     members = largest_component(membership).agg(

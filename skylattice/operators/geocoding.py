@@ -10,8 +10,6 @@ from skylattice.operators.flights import airport_cities
 from skylattice.plans.checkpoints import save
 from skylattice.plans.joins import lookup
 
-REGISTER_COLUMNS = ["airport_code", "region", "country", "latitude", "longitude"]
-
 # Searches are made within this country, which also stands in when nothing is found.
 _COUNTRY = "USA"
 

@@ -12,18 +12,23 @@ at the one they need:
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import route_text
-from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
-from skylattice.plans.propagation import STRIDE, laid_out, relax, repeat
+from skylattice.plans.propagation import laid_out, relax, repeat
 from skylattice.sources.tables import one_row
 
 # Joins to ancestors between two checkpoints; four of them make paths five times as long.
 _JUMPS = 4
+# Most subtrees are shallow, so a short first pass over the trees leaves few nodes for the others.
+_SHALLOW_STEPS = 3
+_DEEP_STEPS = 12
 
 
 def source_in(graph: Graph, airport: str) -> DataFrame:
@@ -88,12 +93,12 @@ def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
         children = nodes.groupBy(*search, F.expr("previous AS node")).count().hint("shuffle_hash")
         inner = nodes.join(children, [*search, "node"])
         started = inner.selectExpr("*", "count AS descendants", "count AS handed")
-        passes = [_hand_up(started, search)]
+        passes = [_hand_up(started, search, _SHALLOW_STEPS)]
     # A node that is handed nothing has no deeper descendants and is done.
     while busy := passes[-1].stats["busy"]:
         unfinished = Saved(passes[-1].frame.filter("handed > 0"), busy, passes[-1].bytes)
         with laid_out(graph, unfinished, ["source"], min(busy, searches)) as nodes:
-            passes.append(_hand_up(nodes, search))
+            passes.append(_hand_up(nodes, search, _DEEP_STEPS))
     return union_all(stored.frame for stored in passes).filter("handed = 0").drop("handed")
 
 
@@ -110,6 +115,7 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
         inner = nodes.join(parents.hint("shuffle_hash"), [*keys, "node"], "left_semi")
         started = inner.selectExpr(*keys, "node", "previous AS ancestor", f"array({code}) AS path")
         stems = save(started, unfinished=unfinished)
+    stores = cycle([save, save, save_table])
     while stems.stats["unfinished"]:
         with laid_out(graph, stems, ["source"], searches) as partial:
             above = partial.selectExpr(*keys, "node ancestor", "ancestor further", "path start")
@@ -118,7 +124,7 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
                 partial = _join_in_tree(graph, partial, ancestors, "ancestor").selectExpr(
                     *keys, "node", "further AS ancestor", "coalesce(concat(start, path), path) path"
                 )
-            longer = save(partial, unfinished=unfinished)
+            longer = next(stores)(partial, unfinished=unfinished)
         stems.discard()
         stems = longer
     return stems.view(stems.frame.drop("ancestor"))
@@ -177,7 +183,7 @@ def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _hand_up(nodes: DataFrame, search: list[str]) -> Saved:
+def _hand_up(nodes: DataFrame, search: list[str], steps: int) -> Saved:
     kept_and_handed = (
         "stack(2, node, previous, descendants, 0L, coalesce(previous, node), NULL, 0L,"
         " if(previous IS NULL, 0L, handed)) AS (node, previous, descendants, handed)"
@@ -188,7 +194,7 @@ def _hand_up(nodes: DataFrame, search: list[str]) -> Saved:
     def step(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*search, kept_and_handed).groupBy(*keys).agg(*results)
 
-    return save(repeat(step, nodes, STRIDE), busy=F.expr("count_if(handed > 0)"))
+    return save(repeat(step, nodes, steps), busy=F.expr("count_if(handed > 0)"))
 
 
 def _join_in_tree(graph: Graph, rows: DataFrame, table: Saved, node: str) -> DataFrame:

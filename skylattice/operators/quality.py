@@ -33,10 +33,8 @@ def file_audit(parsed_lines: DataFrame) -> DataFrame:
 def quality_profile(flights: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per month: the records that graphs drop, default or collapse, and those loaded late."""
     content = [name for name in flights.columns if name != "flight_id"]
-    # The deadlines have one row per calendar day, whatever the number of flights.
-    deadlines = F.broadcast(_load_deadlines(flights, late_after_days))
     distinct = (
-        flights.join(deadlines, "fly_date", "left")
+        lookup(flights, save(_load_deadlines(flights, late_after_days)), ["fly_date"], "left")
         .groupBy(*content)
         .agg(F.count("*").alias("copies"), F.expr("count_if(flight_id > deadline) AS late"))
     )
@@ -113,7 +111,8 @@ def distance_audit(flights: DataFrame, register: DataFrame) -> DataFrame:
 def _load_deadlines(flights: DataFrame, late_after_days: int) -> DataFrame:
     """Per day, the lowest id among flights more than ``late_after_days`` later.
 
-    A record is late exactly if its id is above that, so the flights need no sort by id.
+    A record is late exactly if its id is above that, so the flights need no sort by id; the
+    window below runs over one row per calendar day.
     """
     days = flights.dropna(subset=["fly_date"]).groupBy("fly_date")
     much_later = Window.orderBy(-F.unix_date("fly_date")).rangeBetween(

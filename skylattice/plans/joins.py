@@ -16,6 +16,7 @@ from skylattice.plans.sizing import group_limit
 _SPLIT_KEYS = 10_000
 # More parts per key than this would copy table rows without spreading the work any further.
 _MOST_PARTS = 100_000
+_PROBES_PER_PART = 100
 
 
 def lookup(
@@ -48,10 +49,18 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> Saved:
-    """Hashes of the keys with more than ``group_rows`` rows, and the parts that each needs."""
+    """Hashes of the keys with more than about ``group_rows`` rows, and the parts that each needs.
+
+    Frequencies are estimated, which spares a shuffle of all keys. They only decide which task
+    joins a row, never whether it is joined.
+    """
+    fraction = min(1.0, _PROBES_PER_PART / group_rows)
+    parts = F.least(F.ceil(F.count("*") / (fraction * group_rows)), F.lit(_MOST_PARTS))
     return save(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.least(F.ceil(F.count("*") / group_rows), F.lit(_MOST_PARTS)).alias("_parts"))
+        rows.select(F.xxhash64(*keys).alias("_key"))
+        .sample(fraction, seed=0)
+        .groupBy("_key")
+        .agg(parts.alias("_parts"))
         .filter(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key")
         .limit(_SPLIT_KEYS)

@@ -59,7 +59,7 @@ def propagate(
             state, steps = advanced, steps - taken
             if not state.stats["fresh"] or not steps or state.stats.get("enough"):
                 break
-            if _mostly_finished(state):
+            if _mostly_finished(graph, state):
                 state, done = _split_finished(state, keys)
                 finished.append(done)
     result = state.plus(finished)
@@ -134,10 +134,11 @@ def _progress(keys: Sequence[str]) -> dict[str, Column]:
     return progress
 
 
-def _mostly_finished(state: Saved) -> bool:
+def _mostly_finished(graph: Graph, state: Saved) -> bool:
+    """Whether to set finished searches aside, which pays sooner where every step shuffles them."""
     if "busy" not in state.stats or tasks_for(state.spark, state.rows) == 1:
         return False
-    return 8 * state.stats["busy"] < state.stats["held"]
+    return state.stats["busy"] < state.stats["held"] / (8 if graph.table.small else 2)
 
 
 def _split_finished(state: Saved, keys: Sequence[str]) -> tuple[Saved, Saved]:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.geo import is_usable_position
 from skylattice.functions.text import empty_as_null, plain_decimal
+from skylattice.sources.lines import scan_lines
+from skylattice.sources.tables import is_parquet, read_table
 
 _COORDINATE_HEADER = "airport_code;region;country;latitude;longitude"
 _LIST_HEADER = ("Airport Code", "City")
 
+REGISTER_COLUMNS = ["airport_code", "region", "country", "latitude", "longitude"]
 GEOCODED_COLUMNS = ["airport_code", "city", "region", "country", "latitude", "longitude"]
 GEOCODED_SCHEMA = (
     "airport_code string, city string, region string, country string, "
@@ -60,6 +63,19 @@ def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def latest_coordinates(parsed: DataFrame) -> DataFrame:
+    """One register row per code, from its last valid line."""
+    last = F.max_by(F.struct(*REGISTER_COLUMNS), "line_id").alias("row")
+    return parsed.filter("reason IS NULL").groupBy("airport_code").agg(last).select("row.*")
+
+
+def read_register(spark: SparkSession, path: str) -> DataFrame:
+    """The airport register, from a Parquet table or from semicolon coordinate files."""
+    if is_parquet(spark, path):
+        return read_table(spark, path, "airport_coordinates")
+    return latest_coordinates(parse_coordinate_lines(scan_lines(spark, path)))
+
+
 def write_geocoded(coordinates: DataFrame, folder: str, name: str) -> DataFrame:
     """Write geocoded airports as comma-separated UTF-8 with a header, and read them back."""
     path = f"{folder}/{name}"

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import empty_as_null, leading_date, plain_decimal
+from skylattice.sources.tables import is_parquet
 
-_TEXT_FIELDS = ["origin_airport", "destination_airport", "origin_city", "destination_city"]
-_FILE_SCHEMA = (
-    "origin_airport string, destination_airport string, origin_city string, "
-    "destination_city string, distance string, fly_date string, misshapen string"
+# The fields of a standard flight file, in order.
+HEADER = (
+    "Origin_airport",
+    "Destination_airport",
+    "Origin_city",
+    "Destination_city",
+    "Distance",
+    "Fly_date",
 )
+
+_TEXT_FIELDS = ["origin_airport", "destination_airport", "origin_city", "destination_city"]
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
-_HEADER_START = "Origin_airport,"
 
 # Spark's CSV parser fails the whole job on a line with more fields than this.
 _PARSER_FIELD_LIMIT = 20_480
@@ -23,14 +31,26 @@ FILLERS = ("blank_lines", "header_lines")
 PROBLEMS = ("bad_field_count", "bad_airport", "bad_date")
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
+def read_header(spark: SparkSession, path: str) -> Sequence[str]:
+    """The field names of the flight files at ``path``, which must all be laid out alike.
+
+    Text files may have further fields, and any order, if their header names the standard ones.
+    """
+    first = None if is_parquet(spark, path) else spark.read.text(path).first()
+    names = [name.strip('"') for name in first.value.split(",")] if first else []
+    return names if set(HEADER) <= set(names) else HEADER
+
+
+def parse_flight_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
     """Every line with its typed fields and two verdicts, each null for a good record.
 
     ``problem`` is the first of ``PROBLEMS`` that keeps the line from being a record. ``filler``
     is one of ``FILLERS`` if it was never meant to be one.
     """
     text = F.col("line_text")
-    parsed = F.from_csv(F.when(_fits_parser(text), text), _FILE_SCHEMA, _CSV_OPTIONS)
+    names = [name.lower() if name in HEADER else f"unused_{no}" for no, name in enumerate(header)]
+    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
+    parsed = F.from_csv(F.when(_fits_parser(text), text), schema, _CSV_OPTIONS)
     # Filters are not pushed through a generator, so each line is parsed once, not once per test.
     split = lines.select("*", F.explode(F.array(parsed)).alias("fields"))
     fields = F.col("fields")
@@ -46,7 +66,8 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         .when(no_airport, "bad_airport")
         .when(F.col("fly_date").isNull(), "bad_date")
     )
-    filler = F.when(text == "", "blank_lines").when(text.startswith(_HEADER_START), "header_lines")
+    is_header = text.startswith(f"{header[0]},")
+    filler = F.when(text == "", "blank_lines").when(is_header, "header_lines")
     return typed.withColumns({"problem": problem, "filler": filler}).drop("fields")
 
 

@@ -1,4 +1,4 @@
-"""Flights of a date window, from flight files or from a typed table alike."""
+"""Flights from flight files, from a line table of them, or from a typed table alike."""
 
 from __future__ import annotations
 
@@ -8,21 +8,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.sources.flight_files import accepted_records, parse_flight_lines
-from skylattice.sources.lines import scan_lines
+from skylattice.sources.flight_files import accepted_records, parse_flight_lines, read_header
+from skylattice.sources.lines import read_lines, scan_lines
 from skylattice.sources.tables import is_parquet
 
 
-def read_window(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
-    """The flights from ``start`` to ``end``; ``flight_id`` sorts in load order.
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
+    """All flights at ``path``; ``flight_id`` numbers them in load order."""
+    typed = _typed_table(spark, path)
+    return _records(read_lines(spark, path), path) if typed is None else typed
+
 
-    ``path`` names flight files, a line table of them, or a typed flight table.
-    """
-    flights = spark.read.parquet(path) if is_parquet(spark, path) else None
-    if flights is None or "line_text" in flights.columns:
+def read_window(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
+    """The flights from ``start`` to ``end``, in one pass; ``flight_id`` sorts in load order."""
+    flights = _typed_table(spark, path)
+    if flights is None:
         # All days of the window begin alike, so most other lines need not be parsed at all.
         shared_start = os.path.commonprefix([start.isoformat(), end.isoformat()])
         lines = scan_lines(spark, path).filter(F.col("line_text").contains(shared_start))
-        flights = accepted_records(parse_flight_lines(lines))
-    dated = flights.filter(F.col("fly_date").between(start, end))
-    return dated.withColumnRenamed("line_id", "flight_id")
+        flights = _records(lines, path)
+    return flights.filter(F.col("fly_date").between(start, end))
+
+
+def _typed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """A flight history or an ingested table; None if ``path`` holds unparsed lines."""
+    if not is_parquet(spark, path):
+        return None
+    table = spark.read.parquet(path)
+    return None if "line_text" in table.columns else _with_flight_id(table)
+
+
+def _records(lines: DataFrame, path: str) -> DataFrame:
+    parsed = parse_flight_lines(lines, read_header(lines.sparkSession, path))
+    return _with_flight_id(accepted_records(parsed))
+
+
+def _with_flight_id(records: DataFrame) -> DataFrame:
+    return records.withColumnRenamed("line_id", "flight_id")

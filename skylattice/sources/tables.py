@@ -62,8 +62,8 @@ def publish_once(
     return publish(build(), folder, name)
 
 
-def fingerprint(table: DataFrame) -> str:
-    """A name that changes when a file of the freshly read ``table`` comes, goes or is rewritten."""
-    facts = ["file_path", "file_size", "file_modification_time"]
-    files = table.select(*[f"_metadata.{fact}" for fact in facts]).distinct()
-    return files.agg(F.hex(F.bit_xor(F.xxhash64(*facts)))).first()[0] or "empty"
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file at ``path`` comes, goes or is rewritten; none is read."""
+    files = spark.read.format("binaryFile").load(path)
+    facts = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.hex(F.bit_xor(facts))).first()[0] or "empty"

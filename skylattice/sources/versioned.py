@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylattice.plans.checkpoints import Saved
+from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.joins import union_all
 from skylattice.sources.folders import matching_paths
 from skylattice.sources.tables import COMPLETE_MARK, publish
@@ -72,7 +72,7 @@ class VersionedTable:
         known = self.matching(rows, before).select(self.keys or self.schema.names)
         if within is not None:
             known = known.filter(within)
-        return rows.frame.join(rows.view(known).hinted, known.columns, "left_anti")
+        return rows.frame.join(save(known).hinted, known.columns, "left_anti")
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append ``rows`` or, with keys, upsert them. A version that exists is left alone."""

@@ -19,7 +19,7 @@ from skylattice.operators.edges import ROUTE, latest_edges, legs, route_edges, v
 from skylattice.operators.flights import between_airports, in_window
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
-from skylattice.sources.tables import read_table
+from skylattice.sources.flight_records import read_flights
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import INITIAL_VERSION, Pace, consume_table
 
@@ -75,7 +75,7 @@ def follow_degrees(
     routes = VersionedTable(spark, f"{output_dir}/routes", _ROUTES)
     airports = VersionedTable(spark, f"{output_dir}/degrees", _DEGREES, ["airport"])
     if airports.next_version() == INITIAL_VERSION:
-        routes.commit(route_edges(read_table(spark, flights, "flights")), INITIAL_VERSION)
+        routes.commit(route_edges(read_flights(spark, flights)), INITIAL_VERSION)
         historic = hub_status(routes.read(), hub_percentile)
         airports.commit(historic.withColumn("degree_gain", F.expr("0L")), INITIAL_VERSION)
 
@@ -139,7 +139,7 @@ def follow_components(
     """
     members = VersionedTable(spark, f"{output_dir}/members", _MEMBERS, ["airport"])
     if members.next_version() == INITIAL_VERSION:
-        history = legs(between_airports(read_table(spark, flights, "flights")))
+        history = legs(between_airports(read_flights(spark, flights)))
         historic = weak_components(history).membership()
         members.commit(historic.selectExpr("*", "component AS initial_component"), INITIAL_VERSION)
 

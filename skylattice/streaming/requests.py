@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.operators.routes import answer_requests, timetable
 from skylattice.plans.checkpoints import discarding, save_table
-from skylattice.sources.tables import read_table
+from skylattice.sources.flight_records import read_flights
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import Pace, consume_table
 
@@ -26,7 +26,7 @@ def follow_requests(
     a batch reads only the days that it is asked about.
     """
     answers = VersionedTable(spark, f"{output_dir}/answers", _ANSWERS)
-    condensed = timetable(read_table(spark, flights, "flights"))
+    condensed = timetable(read_flights(spark, flights))
     table = save_table(condensed.sortWithinPartitions("fly_date"))
 
     def handle(batch: DataFrame, version: int) -> None:

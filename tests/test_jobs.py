@@ -18,7 +18,7 @@ from skylattice.queries.defaults import (
     REMOTE_CITY,
 )
 from skylattice.sources.tables import table_path, table_paths
-from tests.awkward_data import FLIGHT_HEADER, awkward_tables
+from tests.awkward_data import COORDINATE_HEADER, FLIGHT_HEADER, awkward_tables
 from tests.support import (
     as_dict,
     assert_matches_sql,
@@ -84,6 +84,28 @@ def test_components_from_text_files_and_from_the_ingested_table(
     assert members.count() == sum(summary.first().component_sizes)
 
 
+def test_a_graph_from_wide_files_equals_that_from_their_ingested_table(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(
+        "Fly_date,Crew,Origin_airport,Origin_city,Destination_airport,Destination_city,Distance\n"
+        '2008-10-01,21,A,"Town, ZZ",1B1,,9\n'
+        '2008-09-01,NA,A,"Town, ZZ",1B1,,4\n'
+    )
+    ingest.ingest_flights(spark, str(export), str(tmp_path))
+    assert stored(spark, tmp_path / "quarantine") == []
+    for flights in (export, tmp_path / "flights"):
+        edges = graphs.build_graph(spark, str(flights), str(tmp_path))
+        assert rows_of(edges) == [("A", "1B1", 4.0, 2, 2)]
+
+
+def test_the_register_may_be_a_coordinate_file(spark, tmp_path):
+    history = write_table(tmp_path / "flights.parquet", "flights", flight_rows("A>B"))
+    register = tmp_path / "register.csv"
+    register.write_text(f"{COORDINATE_HEADER}\nA;Old;Arvenia;1;2\nA;West;Arvenia;40.5;-100\n")
+    enriched = coordinates.enrich_flights(spark, history, str(register), str(tmp_path))
+    assert rows_of(enriched) == [(0, "A", "West", 40.5, -100.0, "B", None, None, None, False)]
+
+
 def test_merging_twice_changes_nothing_and_a_rebuild_replaces_the_graph(spark, tmp_path):
     history = write_table(tmp_path / "flights.parquet", "flights", flight_rows("A>B:9 A>B:4 B>C:2"))
     feed = write_table(tmp_path / "feed.parquet", "flight_feed", feed_rows("A>B:5 C>D:7 B>C:2"))
