@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# How a route is written: the text between two airports, and the text in place of a missing route.
 ROUTE_ARROW = " → "
 NO_ROUTE = "No route found"
 

@@ -87,8 +87,9 @@ def backfill_register(
     the stored register has gained in other ways are never overwritten.
     """
     original = read_register(spark, register)
-    missing = geocoding.airports_without_coordinates(read_flights(spark, flights), original)
-    answers = save(geocoding.geocode(missing, read_table(spark, gazetteer, "gazetteer"))).frame
+    missing = save(geocoding.airports_without_coordinates(read_flights(spark, flights), original))
+    hits = read_table(spark, gazetteer, "gazetteer")
+    answers = save(geocoding.geocode(missing.frame, hits)).frame
     found = answers.filter("outcome = 'found'")
 
     usable = is_usable_position(F.col("latitude"), F.col("longitude"))

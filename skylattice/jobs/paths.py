@@ -41,7 +41,8 @@ def store_all_paths(
     spark: SparkSession, flights: str, output_dir: str, include_unreachable: bool = False
 ) -> DataFrame:
     """Store the shortest path of every connected ordered pair of airports as ``paths``."""
-    return publish(_trips(spark, flights).paths(include_unreachable), output_dir, "paths")
+    paths = Trips(_network(spark, flights)).paths(include_unreachable)
+    return publish(paths, output_dir, "paths")
 
 
 @discarding()
@@ -53,7 +54,7 @@ def compare_centralities(
     Writes ``centralities``, ``centrality_histogram`` and ``centrality_density_curve``. ``paths``
     may name the table that ``store_all_paths`` wrote for the same flights.
     """
-    table = centrality.centrality_table(_trips(spark, flights, paths))
+    table = centrality.centrality_table(Trips(_network(spark, flights), _stored(spark, paths)))
     table = publish(table, output_dir, "centralities")
     frequencies = distributions.frequencies(table, centrality.MEASURES)
     publish(distributions.histogram(frequencies), output_dir, "centrality_histogram")
@@ -69,12 +70,12 @@ def score_airport(
 
     ``paths`` may name the table that ``store_all_paths`` wrote for the same flights.
     """
-    return centrality.airport_centrality(_trips(spark, flights, paths), airport)
+    return centrality.airport_centrality(_network(spark, flights), airport, _stored(spark, paths))
 
 
 def _network(spark: SparkSession, flights: str) -> Graph:
     return Graph(length_edges(read_flights(spark, flights)))
 
 
-def _trips(spark: SparkSession, flights: str, paths: str | None = None) -> Trips:
-    return Trips(_network(spark, flights), spark.read.parquet(paths) if paths else None)
+def _stored(spark: SparkSession, paths: str | None) -> DataFrame | None:
+    return spark.read.parquet(paths) if paths else None

@@ -13,10 +13,13 @@ from skylattice.functions.numbers import is_constant, ranking_score
 from skylattice.operators.degrees import degrees, with_degree_centrality
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.pagerank import pagerank
+from skylattice.operators.paths import source_in
 from skylattice.operators.trips import Trips
 from skylattice.plans.background import alongside
+from skylattice.plans.graph import Graph
 from skylattice.plans.ordering import first_places
 
+# The columns of a centrality table, and how many airports a ranking names.
 MEASURES = ["betweenness_centrality", "closeness_centrality", "degree_centrality", "pagerank"]
 LEADERS = 5
 
@@ -81,10 +84,13 @@ def centrality_table(trips: Trips) -> DataFrame:
         )
 
 
-def airport_centrality(trips: Trips, airport: str) -> DataFrame:
-    """The row of one airport. An unknown airport is refused before anything is searched."""
-    if trips.numbering.ids.frame.filter(F.col("code") == airport).isEmpty():
+def airport_centrality(
+    graph: Graph, airport: str, known_paths: DataFrame | None = None
+) -> DataFrame:
+    """One airport's row of the ``centrality_table``. An unknown airport is refused at once."""
+    if source_in(graph, airport).isEmpty():
         raise UnknownAirportError(f"The network has no airport {airport!r}")
+    trips = Trips(graph, known_paths, via=airport)
     return centrality_table(trips).filter(F.col("airport") == airport)
 
 

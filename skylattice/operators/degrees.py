@@ -13,6 +13,7 @@ from skylattice.plans.checkpoints import save
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import numbered
 
+# Hubs are the airports above this percentile of total degree.
 HUB_PERCENTILE = 90.0
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from skylattice.functions.numbers import RELATIVE_NOISE, is_constant
 from skylattice.plans.checkpoints import save
 
+# Standard chart settings: the highest degree shown, bins per histogram and points per curve.
 DEGREE_LIMIT = 500
+BINS = 20
 CURVE_POINTS = 200
 
 _NEGLIGIBLE_DENSITY = 1e-12
@@ -36,7 +38,7 @@ def degree_frequencies(airport_degrees: DataFrame, limit: int = DEGREE_LIMIT) ->
     return frequencies(named, kinds).filter(F.col("value") <= limit)
 
 
-def histogram(values: DataFrame, bins: int = 20) -> DataFrame:
+def histogram(values: DataFrame, bins: int = BINS) -> DataFrame:
     """Each measure in ``bins`` equal bins, empty ones too; a constant measure gets one bin."""
     least, greatest = F.col("least"), F.col("greatest")
     ranges = values.groupBy("measure").agg(*_extremes())

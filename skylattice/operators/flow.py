@@ -90,7 +90,7 @@ def max_flows(edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES)
         roots = _roots(pairs, "source")
         at_sink = arcs.follow(roots.frame.selectExpr(*PAIR, "sink AS node"), roots.rows)
         full = at_sink.selectExpr(*PAIR, *ROUTE, "opposite AS drawn").filter("drawn > 0")
-        flows = save(_mirrored(full))
+        flows = save_table(_mirrored(full))
     flows, source_side = _supply(arcs, roots, flows, max_phases)
     return MaxFlows(flows, source_side, max_phases)
 
@@ -108,6 +108,9 @@ def _supply(arcs: Graph, roots: Saved, flows: Saved, max_phases: int) -> tuple[S
                 roots = save(roots.frame.join(short.frame.select(*PAIR).distinct(), PAIR))
                 reached.append(lookup(levels.frame, roots, PAIR, "left_anti"))
                 levels = levels.view(lookup(levels.frame, roots, PAIR, "left_semi"))
+        if phase == 0 and levels.small and not arcs.table.small:
+            # What the roots reach only ever shrinks, and its edges may be few enough to broadcast.
+            arcs = arcs.leaving(levels.frame.select("node").distinct())
         suppliers = _suppliers(arcs, levels, flows, roots.rows, short.stats["deepest"], phase)
         superseded, flows = flows, _draw(suppliers, short, flows)
         for stored in (superseded, suppliers.table, short, levels):

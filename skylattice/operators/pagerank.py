@@ -14,6 +14,7 @@ from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.propagation import laid_out
 
+# The share of an airport's rank that follows its routes, and the standard number of updates.
 DAMPING = 0.85
 ITERATIONS = 100
 

@@ -161,8 +161,11 @@ def route_between(graph: Graph, origin: str, destination: str) -> DataFrame:
     frontier = F.min(F.when(F.col("fresh"), F.col("distance")))
     pair = one_row(graph.spark, source=origin, node=destination)
     searched = shortest_distances(graph, pair, until=frontier >= arrival).frame
-    final = searched.filter(F.col("distance") <= searched.agg(arrival).scalar())
-    found = paths_between(graph, save(final, searches=F.lit(1)), pair)
+    settled = searched.filter(F.col("distance") <= searched.agg(arrival).scalar())
+    near = save(settled, searches=F.lit(1))
+    ways = graph.leaving(near.frame)
+    among_near = ways.view(lookup(ways.edges, near.select("node AS dst"), ["dst"], "left_semi"))
+    found = paths_between(among_near, near, pair)
     return found.agg(
         F.lit(origin).alias("from_airport"),
         F.lit(destination).alias("to_airport"),

@@ -11,7 +11,7 @@ from skylattice.operators.numbering import Numbering
 from skylattice.operators.paths import shortest_distances, source_in
 from skylattice.plans.checkpoints import save
 from skylattice.plans.graph import Graph
-from skylattice.plans.joins import lookup, union_all
+from skylattice.plans.joins import union_all
 from skylattice.plans.ordering import total_before
 from skylattice.plans.propagation import laid_out, relax
 
@@ -53,14 +53,14 @@ def leg_count_distribution(graph: Graph) -> DataFrame:
 
 def distances_by_stop_limit(graph: Graph, airport: str, max_stops: int = 3) -> DataFrame:
     """The shortest ``distance`` and its ``legs`` from one airport, for each limit on stops."""
+    onward = graph.edges.filter(F.col("src") == airport).withColumn("distance", F.lit(0.0))
+    by_legs = []
     with graph.sized():
-        walks = source_in(graph, airport).selectExpr("source AS node", "0d AS distance")
-        by_legs = []
         for legs in range(1, max_stops + 2):
-            shortest = F.min(F.col("distance") + F.col("length")).alias("distance")
-            onward = graph.follow(walks).filter(F.col("dst") != airport)
-            walks = save(onward.groupBy(F.col("dst").alias("node")).agg(shortest)).frame
+            arrivals = onward.filter(F.col("dst") != airport).groupBy(F.col("dst").alias("node"))
+            walks = save(arrivals.agg(F.expr("min(distance + length) AS distance"))).frame
             by_legs.append(walks.withColumn("legs", F.lit(legs)))
+            onward = graph.follow(walks)
     allowed_under = F.explode(F.sequence(F.col("legs") - 1, F.lit(max_stops)))
     return (
         union_all(by_legs)
@@ -127,14 +127,20 @@ def reach_per_graph(graph: Graph, airport: str) -> DataFrame:
 
 def closure_detours(graph: Graph, airport: str, closed: str) -> DataFrame:
     """The airports that lie farther from ``airport``, or are cut off, once ``closed`` closes."""
-    remaining = graph.view(graph.edges.filter((F.col("src") != closed) & (F.col("dst") != closed)))
-    source = source_in(graph, airport)
-    before = shortest_distances(graph, source).frame.filter(F.col("node") != closed)
-    after = shortest_distances(remaining, source).select("node", "distance AS detour")
+    start = source_in(graph, airport).selectExpr("source AS node", "0d AS distance")
+    # Two searches share the loop: one with nothing closed and one with the closure.
+    with graph.sized():
+        seeds = save(start.withColumn("closed", F.explode(F.lit([None, closed]))))
+    across = "if(closed IN (src, dst), NULL, distance + length)"
     return (
-        lookup(before, after, ["node"], "left")
-        .filter("detour IS NULL OR detour > distance")
-        .selectExpr("node AS airport", "distance AS distance_before", "detour AS distance_after")
+        relax(graph, seeds, "distance", across, ["closed"])
+        .frame.filter(F.col("node") != closed)
+        .groupBy(F.col("node").alias("airport"))
+        .agg(
+            F.expr("min(distance) FILTER (WHERE closed IS NULL) AS distance_before"),
+            F.expr("min(distance) FILTER (WHERE closed IS NOT NULL) AS distance_after"),
+        )
+        .filter("distance_after IS DISTINCT FROM distance_before")
     )
 
 

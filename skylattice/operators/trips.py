@@ -26,13 +26,15 @@ class Trips:
     """One chosen shortest path per connected ordered pair of airports.
 
     Each stage of the search runs on numbered airports, when it is first needed. Pass a stored
-    result of ``paths`` for the same graph as ``known_paths`` to skip the search.
+    result of ``paths`` for the same graph as ``known_paths`` to skip the search. With ``via``, only
+    the airports that can reach that one are searched from, which is all that its measures need.
     """
 
-    def __init__(self, graph: Graph, known_paths: DataFrame | None = None):
+    def __init__(self, graph: Graph, known_paths: DataFrame | None = None, via: str | None = None):
         self.graph = graph
         self.numbering = Numbering(graph)
         self._known_paths = known_paths
+        self._via = via
 
     @property
     def airport_count(self) -> int:
@@ -44,7 +46,7 @@ class Trips:
         """``(source, node, distance)``."""
         if self._known_paths is not None:
             return self.trees.select("source", "node", "distance")
-        return shortest_distances(self.numbering.graph, self.numbering.all_sources())
+        return shortest_distances(self.numbering.graph, self._sources())
 
     @cached_property
     def trees(self) -> Saved:
@@ -81,6 +83,13 @@ class Trips:
             }
         )
 
+    def _sources(self) -> Saved:
+        if self._via is None:
+            return self.numbering.all_sources()
+        via = self.numbering.ids.frame.filter(F.col("code") == self._via).selectExpr("id AS source")
+        upstream = shortest_distances(self.numbering.graph.reversed(), via, length="1")
+        return upstream.select("node AS source")
+
     def _all_pairs(self) -> DataFrame:
         """The cells of the n * n grid come from a range, so they are evenly spread over tasks."""
         spark, count = self.graph.spark, self.airport_count

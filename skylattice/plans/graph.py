@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 from math import isqrt
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
-from skylattice.plans.joins import every_part, hot_keys, lookup, part_of, with_parts
+from skylattice.plans.joins import every_part, hot_keys, part_of, salted_join, with_parts
 from skylattice.plans.sizing import settings, sized_for, task_rows, tasks_for
 
 
@@ -42,7 +43,12 @@ class Graph:
         ends = [F.col("dst").alias("src"), F.col("src").alias("dst")]
         return self.view(self.edges.select(*ends, *others))
 
-    def sized(self):
+    def leaving(self, nodes: DataFrame) -> Graph:
+        """The graph of the edges that start at the distinct ``nodes``."""
+        with self.sized():
+            return Graph(self.follow(nodes).select(*self.edges.columns), self.by)
+
+    def sized(self) -> AbstractContextManager[int]:
         """A context in which shuffles are sized for about one row per edge."""
         return sized_for(self.spark, self.table.rows)
 
@@ -59,11 +65,18 @@ class Graph:
         keys = [*self.by, "src"]
         rows = with_parts(rows.withColumn("src", F.col("node")), hubs, keys)
         rows = rows.withColumn("_slice", every_part()).drop("_parts")
-        if crowd > self._slice_rows:
-            joined = lookup(rows, slices, [*keys, "_slice"], group_rows=self._slice_rows)
-        else:
-            joined = rows.join(slices.frame, [*keys, "_slice"])
-        return joined.drop("_slice")
+        on = [*keys, "_slice"]
+        crowds = hot_keys(rows, on, self._slice_rows) if crowd > self._slice_rows else None
+        if crowds is None or not crowds.rows:
+            return rows.join(slices, on).drop("_slice")
+
+        def where(frame: DataFrame, condition: str) -> DataFrame:
+            return with_parts(frame, crowds, on).filter(condition).drop("_parts")
+
+        # Only the slices with a crowd leave their place.
+        calm = where(rows, "_parts = 1").join(slices, on)
+        crowded = salted_join(where(rows, "_parts > 1"), where(slices, "_parts > 1"), crowds, on)
+        return calm.unionByName(crowded).drop("_slice")
 
     def offers(self, state: DataFrame, crowd: int = 1) -> DataFrame:
         """Every row of ``state`` once with a null ``dst``, and ``follow`` of the ``fresh`` ones."""
@@ -88,11 +101,14 @@ class Graph:
     def _broadcast_ways(self) -> DataFrame:
         """The edges, and for each ``src`` a way to stay put: at most twice the checked size."""
         keys = [*self.by, "src"]
-        # The ways from one node are read together, which is fastest if they lie together.
-        grouped = self.edges.repartition(*keys)
-        both = grouped.unionByName(grouped.select(*keys).distinct(), allowMissingColumns=True)
+        # The ways from one node are read together, which is fastest if they lie together. They are
+        # arranged by a column that is then dropped, because Spark would broadcast a checkpoint
+        # that remembers its layout anew for every step of a plan.
+        grouped = self.edges.withColumn("_place", F.xxhash64(*keys)).repartition("_place")
+        stays = grouped.select(*keys, "_place").distinct()
+        both = grouped.unionByName(stays, allowMissingColumns=True)
         with self.sized():
-            ways = save(both.sortWithinPartitions(*keys))
+            ways = save(both.sortWithinPartitions("_place").drop("_place"))
         return self._for_broadcast(ways.frame)
 
     @property
@@ -101,7 +117,8 @@ class Graph:
         return isqrt(task_rows(self.spark))
 
     @cached_property
-    def _slices(self) -> tuple[Saved, Saved]:
+    def _slices(self) -> tuple[Saved, DataFrame]:
+        """The hubs, and the edges partitioned and sorted by ``src`` and ``_slice``."""
         keys = [*self.by, "src"]
         hubs = hot_keys(self.edges, keys, self._slice_rows)
         laid_out = (
@@ -113,4 +130,4 @@ class Graph:
         )
         # A checkpoint remembers its layout only if the plan was fixed before it ran.
         with settings(self.spark, {"spark.sql.adaptive.enabled": "false"}):
-            return hubs, save(laid_out)
+            return hubs, save(laid_out).frame

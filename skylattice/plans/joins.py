@@ -19,33 +19,31 @@ _MOST_PARTS = 100_000
 _PROBES_PER_PART = 100
 
 
-def lookup(
-    rows: DataFrame,
-    table: Saved,
-    on: Sequence[str],
-    how: str = "inner",
-    group_rows: int | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a stored table with few rows per key.
 
-    A table within the broadcast limit is broadcast. Otherwise keys with more than
-    ``group_rows`` rows are salted and only their table rows are copied; all other keys take a
-    plain join. The salt is a hash of the whole row, so a retried task repeats it, and equal rows
-    must be counted together or carry an id. ``how`` is inner, left, left_semi or left_anti.
+    A table within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are read once
+    beforehand, and the hot ones are salted. ``how`` is inner, left, left_semi or left_anti.
     """
-    on = list(on)
     if table.small:
-        return rows.join(table.hinted, on, how)
-    hot = hot_keys(rows, on, group_rows or group_limit(table.spark))
+        return rows.join(table.hinted, list(on), how)
+    hot = hot_keys(rows, on, group_limit(table.spark))
     if not hot.rows:
-        return rows.join(table.frame, on, how)
-
-    marked = with_parts(rows, hot, on)
-    is_hot = F.col("_parts") > 1
-    plain = marked.filter(~is_hot).drop("_parts").join(table.frame, on, how)
-    salted = marked.filter(is_hot).withColumn("_salt", part_of(*rows.columns)).drop("_parts")
-    copies = with_parts(table.frame, hot, on).filter(is_hot).withColumn("_salt", every_part())
-    return plain.unionByName(salted.join(copies.drop("_parts"), [*on, "_salt"], how).drop("_salt"))
+        return rows.join(table.frame, list(on), how)
+    return salted_join(rows, table.frame, hot, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: Saved, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Spread the rows of each ``hot`` key over its parts, and copy its table rows to all of them.
+
+    The salt is a hash of the whole row, so a retried task repeats it, and equal rows must be
+    counted together or carry an id.
+    """
+    salted = with_parts(rows, hot, on).withColumn("_salt", part_of(*rows.columns)).drop("_parts")
+    copies = with_parts(table, hot, on).withColumn("_salt", every_part()).drop("_parts")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], group_rows: int) -> Saved:

@@ -115,6 +115,7 @@ def laid_out(
     edges = graph.table.rows
     with sized_for(graph.spark, state.rows + edges, work=count * edges) as tasks:
         if tasks == 1:
+            # Rows and edges were counted and are too few to be worth a shuffle per step.
             yield state.frame.coalesce(1)
         elif graph.table.small and count >= tasks:
             # A search holds at most one row per node of a graph whose size is checked, so whole

@@ -32,7 +32,8 @@ def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_table(spark: SparkSession, data_dir: str, percentile: float = HUB_PERCENTILE) -> DataFrame:
     """The airports above a percentile of total degree, best connected first."""
-    return degrees.hub_table(degrees.with_hub_status(_degrees(spark, data_dir), percentile))
+    edges = route_edges(load(spark, data_dir, "flights"))
+    return degrees.hub_table(degrees.hub_status(edges, percentile))
 
 
 def degree_histogram(spark: SparkSession, data_dir: str, limit: int = DEGREE_LIMIT) -> DataFrame:

@@ -10,9 +10,9 @@ from skylattice.functions.text import empty_as_null, plain_decimal
 from skylattice.sources.lines import scan_lines
 from skylattice.sources.tables import is_parquet, read_table
 
+# The headers of coordinate files and airport lists, and the columns of the two kinds of output.
 _COORDINATE_HEADER = "airport_code;region;country;latitude;longitude"
 _LIST_HEADER = ("Airport Code", "City")
-
 REGISTER_COLUMNS = ["airport_code", "region", "country", "latitude", "longitude"]
 GEOCODED_COLUMNS = ["airport_code", "city", "region", "country", "latitude", "longitude"]
 GEOCODED_SCHEMA = (

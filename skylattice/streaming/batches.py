@@ -42,12 +42,29 @@ class Pace:
     max_bytes: int = 64 * 2**30
 
 
-def consume_table(
-    spark: SparkSession, path: str, name: str, output_dir: str, handle: Handler, pace: Pace
-) -> None:
-    """Call ``handle(batch, version)`` for arriving Parquet files with the schema of ``name``."""
-    stream = _reader(spark, pace).schema(schemas.TABLES[name]).parquet(_watched(spark, path))
-    _run(stream, output_dir, handle, pace)
+def stream_table(spark: SparkSession, path: str, name: str, pace: Pace) -> DataFrame:
+    """The Parquet files that arrive at ``path``, with the declared schema of the table ``name``."""
+    return _reader(spark, pace).schema(schemas.TABLES[name]).parquet(_watched(spark, path))
+
+
+def consume(stream: DataFrame, output_dir: str, handle: Handler, pace: Pace) -> None:
+    """Call ``handle(batch, version)`` for each batch that ``output_dir`` has not yet seen."""
+
+    @discarding()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, INITIAL_VERSION + 1 + batch_id)
+
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = (
+        stream.writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{output_dir}/progress")
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def consume_lines(
@@ -60,9 +77,9 @@ def consume_lines(
 
     reader, watched = _reader(spark, pace), _watched(spark, path)
     if is_parquet(spark, path):
-        _run(reader.schema(schemas.LINES).parquet(watched), output_dir, handle, pace)
+        consume(reader.schema(schemas.LINES).parquet(watched), output_dir, handle, pace)
     else:
-        _run(with_origin(reader.text(watched)), output_dir, number_and_handle, pace)
+        consume(with_origin(reader.text(watched)), output_dir, number_and_handle, pace)
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -75,21 +92,3 @@ def _watched(spark: SparkSession, path: str) -> str:
     """A file stream watches a folder or a glob, so a single file is written as a glob."""
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path
-
-
-def _run(stream: DataFrame, output_dir: str, handle: Handler, pace: Pace) -> None:
-    @discarding()
-    def process(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, INITIAL_VERSION + 1 + batch_id)
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -21,7 +21,7 @@ from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
 from skylattice.sources.flight_records import read_flights
 from skylattice.sources.versioned import VersionedTable
-from skylattice.streaming.batches import INITIAL_VERSION, Pace, consume_table
+from skylattice.streaming.batches import INITIAL_VERSION, Pace, consume, stream_table
 
 _ROUTES = "src string, dst string"
 _EDGES = f"{_ROUTES}, distance double, last_message_id bigint, messages bigint"
@@ -54,7 +54,7 @@ def follow_edges(spark: SparkSession, feed: str, output_dir: str, pace: Pace = P
         )
         edges.commit(latest, version)
 
-    consume_table(spark, feed, "flight_feed", output_dir, handle, pace)
+    consume(_messages(spark, feed, pace), output_dir, handle, pace)
     return edges.read()
 
 
@@ -93,7 +93,7 @@ def follow_degrees(
         status = with_hub_status(current, hub_percentile)
         airports.commit(status.filter("stored_status IS DISTINCT FROM is_hub"), version)
 
-    consume_table(spark, feed, "flight_feed", output_dir, handle, pace)
+    consume(_messages(spark, feed, pace), output_dir, handle, pace)
     return airports.read()
 
 
@@ -124,7 +124,7 @@ def follow_density(
         edges = lookup(near.select(covering, *ROUTE), touched, ["window_start"], "left_semi")
         windows.commit(network_sizes(edges.distinct(), ["window_start"]), version)
 
-    consume_table(spark, feed, "flight_feed", output_dir, handle, pace)
+    consume(_messages(spark, feed, pace), output_dir, handle, pace)
     return windows.read()
 
 
@@ -161,5 +161,11 @@ def follow_components(
         changed = moved.unionByName(newcomers, allowMissingColumns=True)
         members.commit(changed.withColumn("component", F.col("merged")), version)
 
-    consume_table(spark, feed, "flight_feed", output_dir, handle, pace)
+    consume(_messages(spark, feed, pace), output_dir, handle, pace)
     return members.read()
+
+
+def _messages(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
+    """The feed without the columns that no job reads; inside a batch it is too late to prune."""
+    messages = stream_table(spark, feed, "flight_feed", pace)
+    return messages.drop("sent_at", "origin_city", "destination_city")

@@ -8,7 +8,7 @@ from skylattice.operators.routes import answer_requests, timetable
 from skylattice.plans.checkpoints import discarding, save_table
 from skylattice.sources.flight_records import read_flights
 from skylattice.sources.versioned import VersionedTable
-from skylattice.streaming.batches import Pace, consume_table
+from skylattice.streaming.batches import Pace, consume, stream_table
 
 _ANSWERS = (
     "request_id bigint, outcome string, origin_city_airport string, "
@@ -32,5 +32,5 @@ def follow_requests(
     def handle(batch: DataFrame, version: int) -> None:
         answers.commit(answer_requests(table.frame, batch), version)
 
-    consume_table(spark, requests, "route_requests", output_dir, handle, pace)
+    consume(stream_table(spark, requests, "route_requests", pace), output_dir, handle, pace)
     return answers.read()

@@ -50,7 +50,7 @@ def test_pagerank_that_has_not_settled_is_refused(spark):
 
 def test_an_unknown_airport_is_refused_by_name(spark):
     with pytest.raises(UnknownAirportError, match="ZZZ"):
-        centrality.airport_centrality(Trips(length_graph(spark, "A>B")), "ZZZ")
+        centrality.airport_centrality(length_graph(spark, "A>B"), "ZZZ")
 
 
 def test_noise_beyond_nine_digits_does_not_decide_a_place(spark):

@@ -79,6 +79,11 @@ def test_a_search_for_one_destination_stops_there(spark):
         assert len(checkpoints) < 10
 
 
+def test_airports_beyond_the_destination_do_not_disturb_its_path(spark, either_way):
+    found = route_between(length_graph(spark, "A>B:1 B>C:1 C>D:1 A>E:9 E>F:1"), "A", "C")
+    assert rows_of(found) == [("A", "C", "A → B → C", 2.0)]
+
+
 def test_a_search_for_one_destination_waits_for_a_shorter_way_with_more_legs(spark):
     graph = length_graph(spark, {**chain(12), ("C0", "C12"): 13})
     assert route_between(graph, "C0", "C12").first().distance == 12.0

@@ -130,6 +130,15 @@ def test_following_spreads_a_hub_and_the_crowd_at_it(spark, as_if_large):
     assert largest_task_share(trips.frame) < 0.2
 
 
+def test_a_small_graph_is_broadcast_once_for_many_steps(spark, capsys):
+    graph = length_graph(spark, "A>B B>C")
+    state = graph.edges.selectExpr("src AS node", "length > 0 AS fresh")
+    with graph.sized():
+        for _ in range(3):
+            state = graph.offers(state).selectExpr("dst AS node", "fresh")
+        assert plan_of(state, capsys).count("ReusedExchange") == 2
+
+
 def test_a_large_graph_is_not_shuffled_again_when_followed(spark, as_if_large, capsys):
     ring = Graph(spark.range(400).selectExpr("id AS src", "(id + 1) % 400 AS dst"))
     with ring.sized():
