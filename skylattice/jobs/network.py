@@ -21,7 +21,7 @@ from skylattice.operators.flights import as_date, between_airports
 from skylattice.operators.fragmentation import component_summary
 from skylattice.operators.pagerank import pagerank
 from skylattice.operators.sketches import day_summaries, window_estimates
-from skylattice.plans.checkpoints import discarding
+from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.airport_files import read_register
 from skylattice.sources.flight_records import read_flights, read_window
@@ -61,6 +61,7 @@ def report_network(
     return network_summary(status)
 
 
+@keep_result_only
 def find_components(
     spark: SparkSession, flights: str, start: str, end: str, keep_self_loops: bool = False
 ) -> DataFrame:

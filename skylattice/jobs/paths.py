@@ -16,6 +16,7 @@ from skylattice.sources.flight_records import read_flights, read_window
 from skylattice.sources.tables import publish
 
 
+@keep_result_only
 def find_best_routes(
     spark: SparkSession,
     flights: str,
@@ -31,6 +32,7 @@ def find_best_routes(
     return routes.drop(*SEARCH).orderBy("place").limit(places)
 
 
+@keep_result_only
 def find_route(spark: SparkSession, flights: str, origin: str, destination: str) -> DataFrame:
     """Find the shortest route from one airport to another, or say that there is none."""
     return route_between(_network(spark, flights), origin, destination)

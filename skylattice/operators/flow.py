@@ -172,7 +172,11 @@ def _suppliers(
 
 
 def _draw(suppliers: Graph, short: Saved, flows: Saved) -> Saved:
-    """Pass the shortages towards the root and add what was drawn on the way to the flows."""
+    """Pass the shortages towards the root and add what was drawn on the way to the flows.
+
+    Whenever what a node has ``wanted`` grows beyond what it has ``asked`` for, its suppliers
+    want their share of the difference.
+    """
     asked = "sum(if(dst IS NULL, wanted, 0))"
     more = f"sum(if(dst IS NULL, 0, {_share('wanted')} - {_share('asked')}))"
     merge = merge_by(

@@ -63,6 +63,7 @@ def shortest_trees(graph: Graph, distances: Saved) -> Saved:
             "distance AS previous_distance",
             "if(dst IS NULL, NULL, node) AS previous",
         )
+        # Staying put counts only at the source.
         arrivals = arrivals.filter("distance > previous_distance OR distance = 0")
         if graph.table.small:
             # Both sides lie in the same tasks, so detours can be dropped before the sort below.
@@ -115,6 +116,7 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
         inner = nodes.join(parents.hint("shuffle_hash"), [*keys, "node"], "left_semi")
         started = inner.selectExpr(*keys, "node", "previous AS ancestor", f"array({code}) AS path")
         stems = save(started, unfinished=unfinished)
+    # Each pass joins the stems to themselves, so every third goes through a table.
     stores = cycle([save, save, save_table])
     while stems.stats["unfinished"]:
         with laid_out(graph, stems, ["source"], searches) as partial:

@@ -48,16 +48,19 @@ def closeness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.closeness(_trips(spark, data_dir))
 
 
+@keep_result_only
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank after 100 iterations, with the rank of dead ends lost."""
     return ranking.pagerank(Graph(route_edges(load(spark, data_dir, "flights"))))
 
 
+@keep_result_only
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank as a probability, with the rank of dead ends shared among all airports."""
     return ranking.converged_pagerank(Graph(route_edges(load(spark, data_dir, "flights"))))
 
 
+@keep_result_only
 def monthly_pagerank_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five airports with the highest PageRank on each month's routes."""
     by = ["month_start"]

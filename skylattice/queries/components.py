@@ -38,6 +38,7 @@ def window_components_with_loops(
     return find_components(spark, table_path(data_dir, "flights"), start, end, keep_self_loops=True)
 
 
+@keep_result_only
 def component_membership(
     spark: SparkSession, data_dir: str, start: str = QUARTER_START, end: str = QUARTER_END
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def component_membership(
     return components.weak_components(legs(flown)).membership()
 
 
+@keep_result_only
 def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, routes, density and best connected airport of each connected group."""
     return fragmentation.component_profiles(_network(spark, data_dir))
@@ -77,6 +79,7 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.strong_components(_network(spark, data_dir)).membership()
 
 
+@keep_result_only
 def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups that remain when all hubs are closed."""
     return fragmentation.components_without_hubs(_network(spark, data_dir))

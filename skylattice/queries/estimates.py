@@ -38,6 +38,7 @@ def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.trip_percentiles(_by_length(spark, data_dir))
 
 
+@keep_result_only
 def approx_reach_by_legs(spark: SparkSession, data_dir: str, max_legs: int = 4) -> DataFrame:
     """The estimated number of airports within one, two or more flights of each airport."""
     return reach_by_legs(Graph(route_edges(load(spark, data_dir, "flights"))), max_legs)

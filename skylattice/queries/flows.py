@@ -8,6 +8,7 @@ from skylattice.jobs.network import split_network
 from skylattice.operators import reach
 from skylattice.operators.cuts import MinimumCut, flows_for_pairs
 from skylattice.operators.edges import seat_edges, unit_edges
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
 from skylattice.sources.folders import scratch_path
@@ -22,6 +23,7 @@ def network_split(
     return split_network(spark, flights, source, sink, scratch_path(spark, "split"))
 
 
+@keep_result_only
 def cut_partition(
     spark: SparkSession, data_dir: str, source: str = BUSIEST_AIRPORT, sink: str = ISLAND_AIRPORT
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def cut_partition(
     return MinimumCut(unit_edges(load(spark, data_dir, "flights")), source, sink).sides()
 
 
+@keep_result_only
 def disjoint_routes(
     spark: SparkSession, data_dir: str, source: str = BUSIEST_AIRPORT, sink: str = ISLAND_AIRPORT
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def disjoint_routes(
     return MinimumCut(unit_edges(load(spark, data_dir, "flights")), source, sink).disjoint_routes()
 
 
+@keep_result_only
 def pair_max_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed pair, how many routes must fail before it is cut apart."""
     edges = unit_edges(load(spark, data_dir, "flights"))
@@ -43,6 +47,7 @@ def pair_max_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.select("pair_id", "max_flow", "source_side_size")
 
 
+@keep_result_only
 def seat_capacity_cut(
     spark: SparkSession, data_dir: str, source: str = BUSIEST_AIRPORT, sink: str = ISLAND_AIRPORT
 ) -> DataFrame:
@@ -50,6 +55,7 @@ def seat_capacity_cut(
     return MinimumCut(seat_edges(load(spark, data_dir, "flights")), source, sink).cut_edges()
 
 
+@keep_result_only
 def seat_flow_assignment(
     spark: SparkSession, data_dir: str, source: str = REMOTE_AIRPORT, sink: str = ISLAND_AIRPORT
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def seat_flow_assignment(
     return MinimumCut(seat_edges(load(spark, data_dir, "flights")), source, sink).assignment()
 
 
+@keep_result_only
 def widest_routes(spark: SparkSession, data_dir: str, airport: str = BUSIEST_AIRPORT) -> DataFrame:
     """The most seats that a single itinerary from one airport offers at its narrowest leg."""
     return reach.widest_routes(Graph(seat_edges(load(spark, data_dir, "flights"))), airport)

@@ -8,6 +8,7 @@ from skylattice.jobs.paths import find_route, store_all_paths
 from skylattice.operators import reach
 from skylattice.operators.edges import length_edges, route_edges
 from skylattice.operators.paths import paths_from, routes_for_pairs
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
 from skylattice.sources.folders import scratch_path
@@ -22,6 +23,7 @@ def all_pairs_shortest_paths(
     return store_all_paths(spark, flights, output_dir, include_unreachable)
 
 
+@keep_result_only
 def shortest_paths_from_airport(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT
 ) -> DataFrame:
@@ -39,11 +41,13 @@ def shortest_route(
     return find_route(spark, table_path(data_dir, "flights"), origin, destination)
 
 
+@keep_result_only
 def pair_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest route for each listed pair of airports, or word that there is none."""
     return routes_for_pairs(_by_length(spark, data_dir), load(spark, data_dir, "airport_pairs"))
 
 
+@keep_result_only
 def fewest_legs_from_airport(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT
 ) -> DataFrame:
@@ -51,6 +55,7 @@ def fewest_legs_from_airport(
     return reach.fewest_legs_from(Graph(route_edges(load(spark, data_dir, "flights"))), airport)
 
 
+@keep_result_only
 def leg_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered pairs of airports by the fewest flights between them."""
     return reach.leg_count_distribution(Graph(route_edges(load(spark, data_dir, "flights"))))
@@ -61,6 +66,7 @@ def one_stop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.one_stop_connections(_by_length(spark, data_dir))
 
 
+@keep_result_only
 def routes_with_stop_limit(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT, max_stops: int = 3
 ) -> DataFrame:
@@ -68,11 +74,13 @@ def routes_with_stop_limit(
     return reach.distances_by_stop_limit(_by_length(spark, data_dir), airport, max_stops)
 
 
+@keep_result_only
 def nearest_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub that each airport reaches over the shortest distance."""
     return reach.nearest_hubs(_by_length(spark, data_dir))
 
 
+@keep_result_only
 def daily_reach_from_airport(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT
 ) -> DataFrame:
@@ -81,6 +89,7 @@ def daily_reach_from_airport(
     return reach.reach_per_graph(Graph(length_edges(dated, by=["fly_date"]), ["fly_date"]), airport)
 
 
+@keep_result_only
 def airport_closure_detours(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT, closed: str = BUSIEST_AIRPORT
 ) -> DataFrame:

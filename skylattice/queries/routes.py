@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylattice.jobs.paths import find_best_routes
 from skylattice.operators import routes
 from skylattice.operators.flights import in_window
+from skylattice.plans.checkpoints import keep_result_only
 from skylattice.queries.defaults import BUSIEST_CITY, BUSIEST_DAY, BUSIEST_NEW_DAY, REMOTE_CITY
 from skylattice.sources.tables import load, table_path
 
@@ -23,6 +24,7 @@ def best_routes(
     return find_best_routes(spark, files, day, origin_city, destination_city)
 
 
+@keep_result_only
 def best_routes_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five shortest routes for each of the travellers' searches."""
     return routes.best_routes_for_requests(
@@ -30,6 +32,7 @@ def best_routes_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keep_result_only
 def city_route_matrix(spark: SparkSession, data_dir: str, day: str = BUSIEST_DAY) -> DataFrame:
     """One day's best airports and shortest distance between all connected cities."""
     flown = in_window(load(spark, data_dir, "flights"), day, day)

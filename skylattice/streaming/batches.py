@@ -83,9 +83,11 @@ def consume_lines(
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    # By default Spark would skip a file that arrives with a timestamp more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.max_files is not None:
-        return spark.readStream.option("maxFilesPerTrigger", pace.max_files)
-    return spark.readStream.option("maxBytesPerTrigger", pace.max_bytes)
+        return reader.option("maxFilesPerTrigger", pace.max_files)
+    return reader.option("maxBytesPerTrigger", pace.max_bytes)
 
 
 def _watched(spark: SparkSession, path: str) -> str:

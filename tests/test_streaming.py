@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,7 +58,8 @@ def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
         stop.setattr(VersionedTable, "commit", commit_and_stop)
         follow(spark, *arguments, pace=Pace(max_files=1))
 
-    write_table(inbox / "2.parquet", streamed, rows[2::3])
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(write_table(inbox / "2.parquet", streamed, rows[2::3]), (a_year_ago, a_year_ago))
     assert_matches_sql(follow(spark, *arguments, pace=Pace(max_files=1)), awkward_dir, sql)
 
 
