@@ -29,7 +29,5 @@ def alongside(graph: Graph, algorithm: Callable[[Graph], DataFrame]) -> Iterator
 
 
 def _twin(spark: SparkSession) -> SparkSession:
-    twin = spark.newSession()
-    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(key, value)
-    return twin
+    """Unlike ``newSession``, a clone keeps what was set at run time, such as storage options."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
