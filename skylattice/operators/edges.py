@@ -2,7 +2,8 @@
 
 A route is an ordered pair of airports. Flights that lack an airport make no edge, self-loops do,
 and codes are compared byte by byte. All builders aggregate before they shuffle, so a route with
-a large share of the flights costs no more than any other.
+a large share of the flights costs no more than any other. With ``by`` columns there is one
+graph per value, such as one per day, and a flight that lacks the value belongs to none.
 """
 
 from __future__ import annotations
@@ -25,14 +26,19 @@ def legs(flights: DataFrame) -> DataFrame:
 
 def route_edges(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One unweighted edge per route."""
-    return legs(flights).select(*by, *ROUTE).distinct()
+    return _in_a_graph(legs(flights), by).select(*by, *ROUTE).distinct()
 
 
-def latest_edges(flights: DataFrame, order: str = "flight_id", by: Sequence[str] = ()) -> DataFrame:
-    """One edge per route with its last record's ``distance`` and ``last_id``, and ``records``."""
+def latest_edges(
+    flights: DataFrame, order: str = "flight_id", apart: Sequence[str] = ()
+) -> DataFrame:
+    """One edge per route with its last record's ``distance`` and ``last_id``, and ``records``.
+
+    Records that differ in the columns ``apart`` are kept apart; null is a value like any other.
+    """
     return (
         legs(flights)
-        .groupBy(*by, *ROUTE)
+        .groupBy(*apart, *ROUTE)
         .agg(
             F.max_by("distance", order).alias("distance"),
             F.max(order).alias("last_id"),
@@ -54,7 +60,8 @@ def length_edges(
     }
     if pick not in distances:
         raise ValueError(f"pick must be one of {sorted(distances)}, not {pick!r}")
-    return legs(flights).groupBy(*by, *ROUTE).agg(edge_length(distances[pick]).alias("length"))
+    routes = _in_a_graph(legs(flights), by).groupBy(*by, *ROUTE)
+    return routes.agg(edge_length(distances[pick]).alias("length"))
 
 
 def unit_edges(flights: DataFrame) -> DataFrame:
@@ -74,7 +81,8 @@ def without_loops(edges: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One edge in each direction for every linked pair; ``edges`` may hold repeats."""
-    pairs = edges.select(*by, F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b")).distinct()
+    ordered = [F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b")]
+    pairs = _in_a_graph(edges, by).select(*by, *ordered).distinct()
     ends = pairs.select("*", F.explode(F.array_distinct(F.array("a", "b"))).alias("src"))
     other = F.when(F.col("src") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     return ends.select(*by, "src", other.alias("dst"))
@@ -127,3 +135,7 @@ def merge_edges(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return before.join(after, ROUTE, "full").select(
         *ROUTE, distance.alias("distance"), previous, outcome.alias("outcome")
     )
+
+
+def _in_a_graph(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset=list(by)) if by else rows

@@ -77,10 +77,9 @@ def components_without_hubs(graph: Graph, percentile: float = HUB_PERCENTILE) ->
 
 def daily_fragmentation(flights: DataFrame) -> DataFrame:
     """Per day: airports, components, and the size and share of the largest."""
-    dated = between_airports(flights).filter(F.col("fly_date").isNotNull())
     airports, largest = F.sum("component_size"), F.max("component_size")
     return (
-        weak_components(legs(dated), ["fly_date"])
+        weak_components(legs(between_airports(flights)), ["fly_date"])
         .sizes()
         .groupBy("fly_date")
         .agg(

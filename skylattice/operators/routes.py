@@ -35,7 +35,7 @@ _PAIR_NAMES = {"source": "origin_city_airport", "node": "destination_city_airpor
 def timetable(flights: DataFrame, order: str = "flight_id") -> DataFrame:
     """The last record of each day's routes under each pair of cities: all that searches need."""
     dated = flights.filter(F.col("fly_date").isNotNull())
-    return latest_edges(dated, order, by=SEARCH).drop("records")
+    return latest_edges(dated, order, apart=SEARCH).drop("records")
 
 
 def one_search(spark: SparkSession, day: Day, origin_city: str, destination_city: str) -> Saved:

@@ -85,8 +85,8 @@ def daily_reach_from_airport(
     spark: SparkSession, data_dir: str, airport: str = REMOTE_AIRPORT
 ) -> DataFrame:
     """Day by day, how many airports one airport reaches on that day's flights, and how far."""
-    dated = load(spark, data_dir, "flights").filter("fly_date IS NOT NULL")
-    return reach.reach_per_graph(Graph(length_edges(dated, by=["fly_date"]), ["fly_date"]), airport)
+    daily = length_edges(load(spark, data_dir, "flights"), by=["fly_date"])
+    return reach.reach_per_graph(Graph(daily, ["fly_date"]), airport)
 
 
 @keep_result_only

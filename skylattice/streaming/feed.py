@@ -113,7 +113,7 @@ def follow_density(
     span = {"first": F.min("fly_date"), "last": F.max("fly_date")}
 
     def handle(batch: DataFrame, version: int) -> None:
-        flown = save(route_edges(batch.dropna(subset=["fly_date"]), ["fly_date"]), **span)
+        flown = save(route_edges(batch, ["fly_date"]), **span)
         same_days = F.col("fly_date").between(flown.stats["first"], flown.stats["last"])
         new = save(daily.lacking(flown, version, within=same_days), **span)
         if not new.rows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from math import inf
 
 import pytest
@@ -12,6 +13,7 @@ from skylattice.operators.reach import closure_detours
 from skylattice.operators.routes import CityRoutes, one_search, timetable
 from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding
+from skylattice.plans.graph import Graph
 from skylattice.sources.schemas import TABLES
 from tests import brute_force
 from tests.support import (
@@ -48,6 +50,15 @@ def test_all_pairs_equal_brute_force(spark, either_way):
     assert_same_rows(rows_of(Trips(length_graph(spark, edges)).paths()), expected)
 
 
+def test_each_day_has_its_own_paths_and_undated_flights_have_none(spark):
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    rows = flight_rows("A>B:5", first) + flight_rows("A>B:2 B>C:1", second, first_id=1)
+    flights = frame(spark, rows + flight_rows("A>C:1", None, first_id=3), TABLES["flights"])
+    daily = Graph(length_edges(flights, by=["fly_date"]), by=["fly_date"])
+    found = paths_from(daily, "A").filter("legs > 0").select("fly_date", "airport", "distance")
+    assert sorted(rows_of(found)) == [(first, "B", 5.0), (second, "B", 2.0), (second, "C", 3.0)]
+
+
 def test_unreachable_pairs_on_request(spark):
     paths = Trips(length_graph(spark, "A>B:5")).paths(include_unreachable=True)
     assert sorted(rows_of(paths)) == [
