@@ -11,7 +11,7 @@ from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from skylattice.plans.sizing import broadcast_limit
 from skylattice.sources.folders import remove_scratch, scratch_path, shared_folder
@@ -51,7 +51,7 @@ class Saved:
 
     def view(self, frame: DataFrame) -> Saved:
         """Carry the measured size over to ``frame``, which has no more rows of about this width."""
-        return Saved(frame, self.rows, self.bytes)
+        return type(self)(frame, self.rows, self.bytes)
 
     def select(self, *expressions: str) -> Saved:
         """A view of some columns, given as SQL expressions."""
@@ -132,8 +132,11 @@ def _observe(frame: DataFrame, stats: dict[str, Column]) -> tuple[DataFrame, Obs
 def _total_bytes(schema: StructType) -> str:
     terms = [f"count(1) * {_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}"]
     for column in schema:
-        if isinstance(column.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            terms.append(f"coalesce(sum(octet_length(cast(`{column.name}` AS string))), 0)")
+        kind, name = column.dataType, column.name.replace("`", "``")
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            terms.append(f"coalesce(sum(array_size(`{name}`)), 0) * {_FIELD_BYTES}")
+        elif isinstance(kind, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            terms.append(f"coalesce(sum(octet_length(cast(`{name}` AS string))), 0)")
     return " + ".join(terms)
 
 
