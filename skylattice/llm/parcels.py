@@ -41,6 +41,11 @@ class Record:
         """Columns without any record."""
         return [np.empty(0, field) for field in self.types]
 
+    def write(self, *columns: np.ndarray) -> pa.RecordBatch:
+        """The records in ``columns`` as one parcel, for storing."""
+        planes = [_planes(column.astype(kind)) for column, kind in zip(columns, self.types)]
+        return _parcels(self.kind, np.zeros(len(columns[0]), np.int32), np.concatenate(planes))
+
     def read(self, batch: pa.RecordBatch, after: Columns | None = None) -> Columns:
         """The records of this kind in a batch of parcels, appended to ``after``."""
         widths = [field.itemsize for field in self.types]

@@ -8,12 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.llm.copies import ExactCopies
+from skylattice.llm.jaccard import NearCopies
+from skylattice.llm.lines import LineRule, remove_common_lines
 from skylattice.llm.mixing import Recipe, mixing_plan
 from skylattice.llm.packing import cut_pieces, pack_pieces
+from skylattice.llm.search import quantize, top_matches
+from skylattice.llm.storage import store
 from skylattice.llm.substrings import remove_repeated_passages
+from skylattice.llm.suffix_tree import SuffixTreeModel
+from skylattice.llm.toxicity import fit_toxicity, score_toxicity
+from skylattice.llm.warc_reader import read_warc
+from skylattice.llm.warc_writer import PAGE_ID_FIELD, base32_sha1, write_warc
+from skylattice.plans.joins import lookup
+from skylattice.sources.folders import scratch_path
 from skylattice.sources.tables import table_path
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
+LINE_RULE = LineRule(min_length=20, min_documents=3)
+TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -50,12 +62,78 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a model learnt from four fifths of them."""
+    docs = _texts(spark, data_dir).withColumn("held_out", _held_out(5))
+    model = SuffixTreeModel(docs.filter("NOT held_out"))
+    scored = model.score(docs).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen a third of the labels."""
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").filter(~_held_out(3)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model, "score")
+    return scored.select("doc_id", _held_out(3).alias("held_out"), "score", predicted)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the long lines that three documents share."""
+    cleaned = remove_common_lines(_texts(spark, data_dir), LINE_RULE)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _kept_sha256())
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that a similarity of 0.85 between four-word shingles links."""
+    groups = NearCopies(_texts(spark, data_dir), words=4, similarity=0.85).components()
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
     report = ExactCopies(_texts(spark, data_dir)).report()
     return report.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for each one whose id is divisible by 50."""
+    vectors = quantize(read(spark, data_dir, "embeddings"), scale=256)
+    return top_matches(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives, and describe the payload that each record leads to."""
+    folder = scratch_path(spark, "archives")
+    write_warc(read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = store(
+        read_warc(spark, folder).selectExpr(
+            f"bigint(fields['{PAGE_ID_FIELD.lower()}']) AS page_id",
+            "fields['warc-type'] AS record_type",
+            "coalesce(fields['warc-refers-to'], fields['warc-record-id']) AS response",
+            "bigint(length(payload)) AS payload_bytes",
+            "sha1(payload) AS sha1",
+        )
+    )
+    responses = records.view(records.frame.filter("record_type = 'response'"))
+    revisits = lookup(
+        records.frame.filter("record_type = 'revisit'").drop("payload_bytes", "sha1"),
+        responses.select("response", "payload_bytes", "sha1", "page_id AS refers_to"),
+        ["response"],
+    )
+    resolved = revisits.unionByName(responses.frame, allowMissingColumns=True)
+    digest = base32_sha1(F.col("sha1")).alias("payload_digest")
+    return resolved.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a row is in the one of ``folds`` folds that is not learnt from; a null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 
