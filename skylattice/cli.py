@@ -28,6 +28,7 @@ JOBS = (
     network.report_network,
     network.find_components,
     network.label_components,
+    network.label_network,
     network.split_network,
     network.summarise_days,
     network.estimate_windows,

@@ -26,13 +26,15 @@ def list_missing_airports(
 ) -> DataFrame:
     """List the flown airports without usable coordinates.
 
-    Writes ``airport_list``, the semicolon files that ``geocode_lists`` takes.
+    Writes ``airport_list``, the semicolon files that ``geocode_lists`` takes, and ``unlistable``,
+    the airports whose code or city those files cannot hold.
     """
     missing = geocoding.airports_without_coordinates(
         read_flights(spark, flights), read_register(spark, register)
     )
     missing = save(missing).frame
-    airport_files.write_airport_list(missing, output_dir, "airport_list")
+    unlistable = airport_files.write_airport_list(missing, output_dir, "airport_list")
+    publish(unlistable, output_dir, "unlistable")
     return missing
 
 
@@ -59,7 +61,8 @@ def load_coordinates(
     """Validate hand-edited coordinate files and upsert them into the stored register.
 
     The last valid line of a code wins; invalid lines go to ``quarantine`` with a reason. Returns
-    the register, each row marked as inserted, replaced or kept against the one given.
+    the register, each row marked as inserted, replaced or kept against the one given. If that has
+    changed since an earlier run, its changes reach the stored register first.
     """
     parsed = airport_files.parse_coordinate_lines(read_lines(spark, coordinate_files))
     invalid = parsed.filter("reason IS NOT NULL").drop(*REGISTER_COLUMNS)
@@ -114,8 +117,23 @@ def enrich_flights(spark: SparkSession, flights: str, register: str, output_dir:
 
 
 def _stored_copy(register: DataFrame, output_dir: str) -> VersionedTable:
-    table = register_table(register.sparkSession, output_dir)
-    table.commit(register, version=0)
+    """The stored register, after taking over how ``register`` differs from the one ``given`` last.
+
+    New and changed rows win over earlier loads. A withdrawn row goes unless a load has changed it.
+    """
+    spark = register.sparkSession
+    table = register_table(spark, output_dir)
+    given = VersionedTable(spark, f"{output_dir}/given", schemas.REGISTER)
+    if given.next_version() == 0:
+        table.replace(register)
+    else:
+        changed = save(register.exceptAll(given.read()))
+        withdrawn = save(given.read().exceptAll(register))
+        if not changed.rows and not withdrawn.rows:
+            return table
+        kept = table.read().exceptAll(withdrawn.frame).join(changed.hinted, "airport_code", "anti")
+        table.replace(kept.unionByName(changed.frame))
+    given.replace(register)
     return table
 
 

@@ -5,31 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.operators.components import weak_components
-from skylattice.operators.edges import ROUTE, latest_edges, merge_edges, vertices
-from skylattice.operators.flights import between_airports
+from skylattice.operators.edges import ROUTE, latest_edges, merge_edges, vertices, without_loops
 from skylattice.operators.fragmentation import largest_component
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
 from skylattice.sources.flight_records import read_flights
+from skylattice.sources.stored_graph import StoredGraph
 from skylattice.sources.tables import read_table
-from skylattice.sources.versioned import VersionedTable
-
-_EDGE_SCHEMA = "src string, dst string, distance double, last_flight_id bigint, records bigint"
-
-
-def edge_table(spark: SparkSession, graph_dir: str) -> VersionedTable:
-    """A stored graph's routes. ``last_flight_id`` and ``records`` describe the flight history."""
-    return VersionedTable(spark, f"{graph_dir}/edges", _EDGE_SCHEMA, ROUTE)
-
-
-def vertex_table(spark: SparkSession, graph_dir: str) -> VersionedTable:
-    """A stored graph's airports."""
-    return VersionedTable(spark, f"{graph_dir}/vertices", "airport string")
 
 
+@discarding()
 def build_graph(spark: SparkSession, flights: str, graph_dir: str) -> DataFrame:
     """Store the graph of a flight table, replacing an earlier one, and return its edges."""
-    return _store(_history_edges(read_flights(spark, flights)), graph_dir)
+    return _store(_history_edges(spark, flights), graph_dir)
 
 
 def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
@@ -38,33 +26,33 @@ def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
     Only new airports and new or changed routes are written, so merging a batch again, whole or
     after a stop, changes nothing.
     """
-    edges, airports = edge_table(spark, graph_dir), vertex_table(spark, graph_dir)
+    graph = StoredGraph(spark, graph_dir)
     batch = save(latest_edges(read_table(spark, feed, "flight_feed"), "message_id"))
-    stored = edges.read()
+    stored = graph.edges()
     touched = save(stored.join(batch.hinted, ROUTE, "left_semi")).frame
     changed = merge_edges(touched, batch.frame).filter("outcome != 'unchanged'")
-    # Airports go first: no reader may find an edge without its vertices.
-    airports.commit(airports.lacking(save(vertices(batch.frame))))
-    edges.commit(changed.join(touched.drop("distance"), ROUTE, "left").fillna({"records": 0}))
+    changed = changed.join(touched.drop("distance"), ROUTE, "left").fillna({"records": 0})
+    graph.extend(vertices(batch.frame), changed)
     return merge_edges(stored, batch.frame)
 
 
 @discarding()
 def extract_largest_component(spark: SparkSession, flights: str, graph_dir: str) -> DataFrame:
     """Store the graph of the largest connected group of airports and return its edges."""
-    edges = save(_history_edges(between_airports(read_flights(spark, flights)))).frame
+    edges = save(without_loops(_history_edges(spark, flights))).frame
     members = largest_component(weak_components(edges).membership())
     inside = lookup(edges, save(members.selectExpr("airport AS src")), ["src"], "left_semi")
     return _store(inside, graph_dir)
 
 
-def _history_edges(flights: DataFrame) -> DataFrame:
-    return latest_edges(flights).withColumnRenamed("last_id", "last_flight_id")
+def _history_edges(spark: SparkSession, flights: str) -> DataFrame:
+    stored = StoredGraph(spark, flights)
+    if stored.exists():
+        return stored.edges()
+    return latest_edges(read_flights(spark, flights)).withColumnRenamed("last_id", "last_flight_id")
 
 
 def _store(edges: DataFrame, graph_dir: str) -> DataFrame:
-    table = edge_table(edges.sparkSession, graph_dir)
-    table.replace(edges)
-    stored = table.read()
-    vertex_table(edges.sparkSession, graph_dir).replace(vertices(stored))
-    return stored
+    graph, edges = StoredGraph(edges.sparkSession, graph_dir), save(edges).frame
+    graph.replace(vertices(edges), edges)
+    return graph.edges()

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.plans.checkpoints import Saved, discarding, save_table
-from skylattice.sources.flight_files import (
-    accepted_records,
-    parse_flight_lines,
-    read_header,
-    rejected_lines,
-)
-from skylattice.sources.lines import read_lines
+from skylattice.plans.checkpoints import discarding
+from skylattice.sources import schemas
+from skylattice.sources.flight_files import parse_flight_lines, record_columns
+from skylattice.sources.flight_records import MONTH, VERDICT
+from skylattice.sources.lines import first_lines, read_lines
 from skylattice.sources.tables import publish
 
 
@@ -22,15 +17,26 @@ from skylattice.sources.tables import publish
 def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> DataFrame:
     """Validate flight files and publish their records.
 
-    Writes ``quarantine``, the rejected lines with file, line number and reason, and ``flights``,
-    which is returned. A rerun replaces both, so every line is in at most one of them once.
+    Writes ``lines`` in one pass, partitioned by ``verdict`` and ``fly_month``. Accepted lines are
+    typed flights, which are returned and which other jobs read from that table. Rejected lines have
+    their file, line number, text and reason. A rerun replaces the table.
     """
-    parsed = parse_once(read_lines(spark, flight_files), read_header(spark, flight_files))
-    publish(rejected_lines(parsed.frame), output_dir, "quarantine")
-    return publish(accepted_records(parsed.frame), output_dir, "flights")
-
-
-def parse_once(lines: DataFrame, header: Sequence[str]) -> Saved:
-    """Parsed lines, stored for several readers. Only lines with a problem keep their raw text."""
-    raw_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
-    return save_table(parse_flight_lines(lines, header).withColumn("line_text", raw_text))
+    lines = read_lines(spark, flight_files)
+    parsed = parse_flight_lines(lines, first_lines(lines)).withColumnRenamed("problem", "reason")
+    accepted = F.isnull("reason")
+    judged = parsed.filter(accepted | F.isnull("filler")).select(
+        *record_columns(parsed),
+        *(F.when(~accepted, F.col(name)).alias(name) for name in ("file_name", "line_no", "line_text")),
+        "reason",
+        F.when(accepted, "accepted").otherwise("rejected").alias(VERDICT),
+        F.when(accepted, F.trunc("fly_date", "month")).alias(MONTH),
+    )
+    stored = publish(judged, output_dir, "lines", partition_by=[VERDICT, MONTH])
+    return stored.filter(F.col(VERDICT) == "accepted").select(*record_columns(parsed))
+
+
+def quarantine_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines that ``ingest_flights`` rejected."""
+    schema = f"{schemas.LINES}, reason string, {VERDICT} string, {MONTH} date"
+    lines = spark.read.schema(schema).parquet(f"{output_dir}/lines")
+    return lines.filter(F.col(VERDICT) == "rejected").drop(VERDICT, MONTH)

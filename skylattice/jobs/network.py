@@ -16,7 +16,7 @@ from skylattice.operators.degrees import (
     network_summary,
     with_hub_status,
 )
-from skylattice.operators.edges import legs, route_edges, unit_edges
+from skylattice.operators.edges import legs, route_edges, seat_edges, unit_edges
 from skylattice.operators.flights import as_date, between_airports
 from skylattice.operators.fragmentation import component_summary
 from skylattice.operators.pagerank import pagerank
@@ -24,7 +24,8 @@ from skylattice.operators.sketches import day_summaries, window_estimates
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.airport_files import read_register
-from skylattice.sources.flight_records import read_flights, read_window
+from skylattice.sources.flight_records import read_flights, read_network, read_window
+from skylattice.sources.formats import require_columns
 from skylattice.sources.tables import fingerprint, publish, publish_once, read_table
 from skylattice.sources.versioned import VersionedTable
 
@@ -47,7 +48,7 @@ def report_network(
     Writes the tables behind it: ``degrees``, ``hubs``, and for degrees up to ``degree_limit``
     the ``degree_histogram`` and ``degree_density_curve``.
     """
-    edges = route_edges(read_flights(spark, flights))
+    edges = route_edges(read_network(spark, flights))
     airports = publish(degrees(edges), output_dir, "degrees")
     status = with_hub_status(airports, hub_percentile)
     publish(hub_table(status), output_dir, "hubs")
@@ -86,17 +87,33 @@ def label_components(
     return publish(membership, output_dir, "membership")
 
 
+@discarding()
+def label_network(spark: SparkSession, flights: str, output_dir: str) -> DataFrame:
+    """Store the connected groups of a whole network, whatever its days, as ``membership``."""
+    membership = weak_components(legs(read_network(spark, flights))).membership()
+    return publish(membership, output_dir, "membership")
+
+
 @discarding()
 def split_network(
-    spark: SparkSession, flights: str, source: str, sink: str, output_dir: str
+    spark: SparkSession,
+    flights: str,
+    source: str,
+    sink: str,
+    output_dir: str,
+    by_seats: bool = False,
 ) -> DataFrame:
     """Find the fewest routes whose removal leaves no way from ``source`` to ``sink``.
 
-    Writes ``sides``, every airport with its side, and ``cut``, the routes, which is returned.
+    With ``by_seats`` they are the routes with the fewest seats, given as their ``capacity``. Writes
+    ``sides``, every airport with its side, and ``cut``, the routes, which is returned.
     """
-    cut = MinimumCut(unit_edges(read_flights(spark, flights)), source, sink)
+    flown = read_network(spark, flights)
+    edges = seat_edges(require_columns(flown, flights, "seats")) if by_seats else unit_edges(flown)
+    cut = MinimumCut(edges, source, sink)
     publish(cut.sides(), output_dir, "sides")
-    return publish(cut.cut_edges().drop("capacity"), output_dir, "cut")
+    routes = cut.cut_edges()
+    return publish(routes if by_seats else routes.drop("capacity"), output_dir, "cut")
 
 
 def summarise_days(spark: SparkSession, flights: str, summary_dir: str) -> DataFrame:
@@ -126,7 +143,7 @@ def profile_airports(
     new table only once it is complete.
     """
     stages = f"{output_dir}/stages/{fingerprint(spark, flights)}"
-    edges = publish_once(spark, stages, "edges", lambda: route_edges(read_flights(spark, flights)))
+    edges = publish_once(spark, stages, "edges", lambda: route_edges(read_network(spark, flights)))
     measures = {
         "degrees": lambda: hub_status(edges),
         "components": lambda: weak_components(edges).membership(),

@@ -12,7 +12,7 @@ from skylattice.operators.routes import ROUTES_SHOWN, SEARCH, CityRoutes, one_se
 from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
-from skylattice.sources.flight_records import read_flights, read_window
+from skylattice.sources.flight_records import read_network, read_window
 from skylattice.sources.tables import publish
 
 
@@ -76,7 +76,7 @@ def score_airport(
 
 
 def _network(spark: SparkSession, flights: str) -> Graph:
-    return Graph(length_edges(read_flights(spark, flights)))
+    return Graph(length_edges(read_network(spark, flights)))
 
 
 def _stored(spark: SparkSession, paths: str | None) -> DataFrame | None:

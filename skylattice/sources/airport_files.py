@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.geo import is_usable_position
 from skylattice.functions.text import empty_as_null, plain_decimal
-from skylattice.sources.lines import scan_lines
-from skylattice.sources.tables import is_parquet, read_table
+from skylattice.plans.checkpoints import save
+from skylattice.sources.formats import find_table, require_columns
+from skylattice.sources.lines import first_lines, scan_lines, with_headers
+from skylattice.sources.tables import one_row
 
 # The headers of coordinate files and airport lists, and the columns of the two kinds of output.
 _COORDINATE_HEADER = "airport_code;region;country;latitude;longitude"
-_LIST_HEADER = ("Airport Code", "City")
+_LIST_HEADER = "Airport Code;City"
 REGISTER_COLUMNS = ["airport_code", "region", "country", "latitude", "longitude"]
 GEOCODED_COLUMNS = ["airport_code", "city", "region", "country", "latitude", "longitude"]
 GEOCODED_SCHEMA = (
@@ -34,33 +36,52 @@ def list_entries(lines: DataFrame) -> DataFrame:
     return entries.select("line_id", _field(0).alias("airport_code"), _field(1).alias("city"))
 
 
-def write_airport_list(airports: DataFrame, folder: str, name: str) -> None:
-    """Write ``airport_code`` and ``city`` in the unquoted form that ``list_entries`` reads."""
-    entries = airports.select("airport_code", "city").toDF(*_LIST_HEADER)
-    entries.write.mode("overwrite").csv(
-        f"{folder}/{name}", sep=";", escapeQuotes=False, emptyValue="", **_VERBATIM
-    )
+def write_airport_list(airports: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``airport_code`` and ``city`` verbatim, as ``list_entries`` reads them.
+
+    The format has no quoting, so airports with a semicolon or a line end in either are left out.
+    They are returned.
+    """
+    unfit = F.concat_ws("", "airport_code", "city").rlike("[;\r\n]")
+    line = F.concat_ws(";", "airport_code", F.coalesce("city", F.lit("")))
+    # The lower 33 bits of these ids count the rows of a partition, which becomes one file.
+    header = F.when(F.monotonically_increasing_id() % 2**33 == 0, _LIST_HEADER)
+    lines = airports.filter(~unfit).select(F.concat_ws("\n", header, line))
+    if lines.isEmpty():
+        lines = one_row(airports.sparkSession, line=_LIST_HEADER)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(f"{folder}/{name}")
+    return airports.filter(unfit)
 
 
 def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
-    """The lines, less headers and blanks, with typed fields and a ``reason`` if invalid."""
-    typed = lines.filter(~F.col("line_text").isin("", _COORDINATE_HEADER)).select(
+    """The lines, less headers and blanks, with typed fields and a ``reason`` if invalid.
+
+    Files that begin with the header of ``write_geocoded`` are read in that format.
+    """
+    text, geocoded_header = F.col("line_text"), ",".join(GEOCODED_COLUMNS)
+    fields = F.split(text, ";")
+    geocoded = save(first_lines(lines).filter(text == geocoded_header))
+    if geocoded.rows:
+        lines = with_headers(lines, geocoded)
+        fields = F.when(F.isnull("header"), fields).otherwise(_geocoded_fields(text))
+    split = lines.filter(~text.isin("", _COORDINATE_HEADER, geocoded_header))
+    typed = split.withColumn("fields", fields).select(
         "*",
-        _field(0).alias("airport_code"),
-        empty_as_null(_field(1)).alias("region"),
-        empty_as_null(_field(2)).alias("country"),
-        plain_decimal(_field(3)).alias("latitude"),
-        plain_decimal(_field(4)).alias("longitude"),
+        F.get("fields", 0).alias("airport_code"),
+        empty_as_null(F.get("fields", 1)).alias("region"),
+        empty_as_null(F.get("fields", 2)).alias("country"),
+        plain_decimal(F.get("fields", 3)).alias("latitude"),
+        plain_decimal(F.get("fields", 4)).alias("longitude"),
     )
     latitude, longitude = F.col("latitude"), F.col("longitude")
     reason = (
-        F.when(F.size(F.split("line_text", ";")) != 5, "bad_field_count")
+        F.when(F.size("fields") != 5, "bad_field_count")
         .when(F.col("airport_code") == "", "bad_code")
         .when(latitude.isNull() | longitude.isNull(), "bad_number")
         .when((F.abs(latitude) > 90) | (F.abs(longitude) > 180), "out_of_range")
         .when(~is_usable_position(latitude, longitude), "placeholder")
     )
-    return typed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason).drop("header", "fields")
 
 
 def latest_coordinates(parsed: DataFrame) -> DataFrame:
@@ -70,10 +91,11 @@ def latest_coordinates(parsed: DataFrame) -> DataFrame:
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
-    """The airport register, from a Parquet table or from semicolon coordinate files."""
-    if is_parquet(spark, path):
-        return read_table(spark, path, "airport_coordinates")
-    return latest_coordinates(parse_coordinate_lines(scan_lines(spark, path)))
+    """The airport register, from a table or from coordinate files, hand-edited or geocoded."""
+    table = find_table(spark, path)
+    if table is None or "line_text" in table.columns:
+        return latest_coordinates(parse_coordinate_lines(scan_lines(spark, path)))
+    return require_columns(table, path, *REGISTER_COLUMNS).select(*REGISTER_COLUMNS)
 
 
 def write_geocoded(coordinates: DataFrame, folder: str, name: str) -> DataFrame:
@@ -90,5 +112,15 @@ def read_geocoded(spark: SparkSession, path: str) -> DataFrame:
     return rows.fillna("")
 
 
+def _geocoded_fields(text: Column) -> Column:
+    """The fields that a geocoded line would have in a coordinate file, without exponents."""
+
+    def fields(row: Column) -> Column:
+        names = [F.coalesce(row[name], F.lit("")) for name in REGISTER_COLUMNS[:3]]
+        return F.array(*names, *(F.format_string("%.40f", row[n]) for n in REGISTER_COLUMNS[3:]))
+
+    return F.transform(F.array(F.from_csv(text, GEOCODED_SCHEMA, {"escape": '"'})), fields)[0]
+
+
 def _field(position: int) -> Column:
     return F.get(F.split("line_text", ";"), position)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import empty_as_null, leading_date, plain_decimal
-from skylattice.sources.tables import is_parquet
+from skylattice.plans.checkpoints import save
+from skylattice.sources.lines import with_headers
 
 # The fields of a standard flight file, in order.
 HEADER = (
@@ -21,6 +23,12 @@ HEADER = (
 )
 
 _TEXT_FIELDS = ["origin_airport", "destination_airport", "origin_city", "destination_city"]
+_FIELDS = [*_TEXT_FIELDS, "distance", "fly_date", "seats"]
+_HEADER_LINE = "(?i)^" + "".join(
+    f'(?=(.*,)?"?{name}"?(,|$))' for name in ("origin_airport", "destination_airport", "fly_date")
+)
+# Each different header becomes a branch of the plan; more than this many are refused.
+_MOST_HEADERS = 200
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
 
 # Spark's CSV parser fails the whole job on a line with more fields than this.
@@ -31,28 +39,26 @@ FILLERS = ("blank_lines", "header_lines")
 PROBLEMS = ("bad_field_count", "bad_airport", "bad_date")
 
 
-def read_header(spark: SparkSession, path: str) -> Sequence[str]:
-    """The field names of the flight files at ``path``, which must all be laid out alike.
-
-    Text files may have further fields, and any order, if their header names the standard ones.
-    """
-    first = None if is_parquet(spark, path) else spark.read.text(path).first()
-    names = [name.strip('"') for name in first.value.split(",")] if first else []
-    return names if set(HEADER) <= set(names) else HEADER
-
-
-def parse_flight_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> DataFrame:
+def parse_flight_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Every line with its typed fields and two verdicts, each null for a good record.
 
     ``problem`` is the first of ``PROBLEMS`` that keeps the line from being a record. ``filler``
     is one of ``FILLERS`` if it was never meant to be one.
+
+    A file whose line among ``first_lines`` names both airports and the date is read by those
+    names, in any order and among further fields; all others have the standard layout. There is a
+    column ``seats`` if some file has one.
     """
     text = F.col("line_text")
-    names = [name.lower() if name in HEADER else f"unused_{no}" for no, name in enumerate(header)]
-    schema = ", ".join(f"{name} string" for name in (*names, "misshapen"))
-    parsed = F.from_csv(F.when(_fits_parser(text), text), schema, _CSV_OPTIONS)
+    parsed, is_header, names = _split(text, HEADER), text.startswith(f"{HEADER[0]},"), set()
+    lines, headers = _with_own_headers(lines, first_lines)
+    for header in headers:
+        own = [name.lower() for name in next(csv.reader([header]))]
+        parsed = F.when(F.col("header") == header, _split(text, own)).otherwise(parsed)
+        is_header |= text == header
+        names.update(own)
     # Filters are not pushed through a generator, so each line is parsed once, not once per test.
-    split = lines.select("*", F.explode(F.array(parsed)).alias("fields"))
+    split = lines.select("*", F.explode(parsed).alias("fields")).drop("header")
     fields = F.col("fields")
     typed = split.select(
         "*",
@@ -60,21 +66,26 @@ def parse_flight_lines(lines: DataFrame, header: Sequence[str] = HEADER) -> Data
         plain_decimal(fields.distance).alias("distance"),
         leading_date(fields.fly_date).alias("fly_date"),
     )
+    if "seats" in names:
+        typed = typed.withColumn("seats", fields.seats.try_cast("int"))
     no_airport = F.col("origin_airport").isNull() | F.col("destination_airport").isNull()
     problem = (
         F.when(fields.isNull() | fields.misshapen.isNotNull(), "bad_field_count")
         .when(no_airport, "bad_airport")
         .when(F.col("fly_date").isNull(), "bad_date")
     )
-    is_header = text.startswith(f"{header[0]},")
     filler = F.when(text == "", "blank_lines").when(is_header, "header_lines")
     return typed.withColumns({"problem": problem, "filler": filler}).drop("fields")
 
 
+def record_columns(parsed: DataFrame) -> list[str]:
+    """The columns of parsed lines that make a flight record."""
+    return ["line_id", *(name for name in _FIELDS if name in parsed.columns)]
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The flight records among parsed lines."""
-    accepted = parsed.filter(F.col("problem").isNull())
-    return accepted.select("line_id", *_TEXT_FIELDS, "distance", "fly_date")
+    return parsed.filter(F.col("problem").isNull()).select(*record_columns(parsed))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -84,6 +95,32 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "line_no", "line_text", reason)
 
 
+def _with_own_headers(lines: DataFrame, firsts: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """The headers other than the standard one, and the lines marked with them if there are any."""
+    text = F.col("line_text")
+    is_own = (text != ",".join(HEADER)) & text.rlike(_HEADER_LINE)
+    if firsts is None or not (own := save(firsts.filter(is_own))).rows:
+        return lines, []
+    headers = [row.line_text for row in own.frame.select(text).distinct().take(_MOST_HEADERS + 1)]
+    if len(headers) > _MOST_HEADERS:
+        raise ValueError(f"The flight files have more than {_MOST_HEADERS} different headers")
+    return with_headers(lines, own), headers
+
+
+def _split(text: Column, header: Sequence[str]) -> Column:
+    """An array of one struct with ``_FIELDS`` as text, null where ``header`` lacks them."""
+    places = {name.lower(): f"field_{no}" for no, name in reversed(list(enumerate(header)))}
+    schema = "".join(f"field_{no} string, " for no in range(len(header))) + "misshapen string"
+
+    def named(row: Column) -> Column:
+        missing = F.lit(None).cast("string")
+        found = ((row[places[n]] if n in places else missing).alias(n) for n in _FIELDS)
+        return F.struct(*found, row["misshapen"].alias("misshapen"))
+
+    parsed = F.from_csv(F.when(_fits_parser(text), text), schema, _CSV_OPTIONS)
+    return F.transform(F.array(parsed), named)
+
+
 def _fits_parser(text: Column) -> Column:
     separators = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(","))
     return (F.octet_length(text) < _PARSER_FIELD_LIMIT) | (separators < _PARSER_FIELD_LIMIT)

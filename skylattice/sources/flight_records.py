@@ -1,4 +1,8 @@
-"""Flights from flight files, from a line table of them, or from a typed table alike."""
+"""Flights from flight files, from a line table of them, or from a typed table alike.
+
+Input that holds no flights of the needed kind is refused with a ``ValueError``; it never reads as
+an empty network.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +12,76 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.sources.flight_files import accepted_records, parse_flight_lines, read_header
-from skylattice.sources.lines import read_lines, scan_lines
-from skylattice.sources.tables import is_parquet
+from skylattice.sources.flight_files import accepted_records, parse_flight_lines
+from skylattice.sources.formats import find_table, require_columns
+from skylattice.sources.lines import first_lines, read_lines, scan_lines
+from skylattice.sources.stored_graph import StoredGraph
+
+# The columns by which an ingest partitions its lines.
+VERDICT, MONTH = "verdict", "fly_month"
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """All flights at ``path``; ``flight_id`` numbers them in load order."""
-    typed = _typed_table(spark, path)
-    return _records(read_lines(spark, path), path) if typed is None else typed
+    table = _find(spark, path)
+    if table is None or _is_unparsed(table):
+        lines = read_lines(spark, path)
+        return _parsed(lines, first_lines(lines), check=table is None)
+    return _typed(table, path)
 
 
 def read_window(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
-    """The flights from ``start`` to ``end``, in one pass; ``flight_id`` sorts in load order."""
-    flights = _typed_table(spark, path)
-    if flights is None:
+    """The flights from ``start`` to ``end``; ``flight_id`` sorts in load order.
+
+    Of a table that is partitioned by day or by month, only the window's partitions are read.
+    """
+    table = _find(spark, path)
+    if table is None or _is_unparsed(table):
         # All days of the window begin alike, so most other lines need not be parsed at all.
         shared_start = os.path.commonprefix([start.isoformat(), end.isoformat()])
-        lines = scan_lines(spark, path).filter(F.col("line_text").contains(shared_start))
-        flights = _records(lines, path)
-    return flights.filter(F.col("fly_date").between(start, end))
+        lines = scan_lines(spark, path)
+        near = lines.filter(F.col("line_text").contains(shared_start))
+        flights = _parsed(near, first_lines(lines), check=table is None)
+    elif MONTH in table.columns:
+        flights = _typed(table.filter(F.col(MONTH).between(start.replace(day=1), end)), path)
+    else:
+        flights = _typed(table, path)
+    return require_columns(flights, path, "fly_date").filter(F.col("fly_date").between(start, end))
+
+
+def read_network(spark: SparkSession, path: str) -> DataFrame:
+    """``read_flights`` or, from a stored graph, one flight without day or cities per route."""
+    graph = StoredGraph(spark, path)
+    if not graph.exists():
+        return read_flights(spark, path)
+    return graph.edges().selectExpr(
+        "0L AS flight_id", "src AS origin_airport", "dst AS destination_airport", "distance"
+    )
+
+
+def _find(spark: SparkSession, path: str) -> DataFrame | None:
+    if StoredGraph(spark, path).exists():
+        raise ValueError(f"{path} is a stored graph, but this job needs days, cities or records")
+    return find_table(spark, path)
 
 
-def _typed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A flight history or an ingested table; None if ``path`` holds unparsed lines."""
-    if not is_parquet(spark, path):
-        return None
-    table = spark.read.parquet(path)
-    return None if "line_text" in table.columns else _with_flight_id(table)
+def _is_unparsed(table: DataFrame) -> bool:
+    return "line_text" in table.columns and "origin_airport" not in table.columns
 
 
-def _records(lines: DataFrame, path: str) -> DataFrame:
-    parsed = parse_flight_lines(lines, read_header(lines.sparkSession, path))
-    return _with_flight_id(accepted_records(parsed))
+def _typed(table: DataFrame, path: str) -> DataFrame:
+    require_columns(table, path, "origin_airport", "destination_airport")
+    if VERDICT in table.columns:
+        table = table.filter(F.col(VERDICT) == "accepted")
+    flights = table.drop(VERDICT, MONTH, "file_name", "line_no", "line_text", "reason")
+    return flights.withColumnRenamed("line_id", "flight_id")
 
 
-def _with_flight_id(records: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, firsts: DataFrame, check: bool) -> DataFrame:
+    """Nothing is quarantined here, so with ``check`` a file must begin like a flight file."""
+    if check:
+        odd = parse_flight_lines(firsts, firsts).filter("problem IS NOT NULL AND filler IS NULL")
+        for file in odd.take(1):
+            raise ValueError(f"{file.file_name} begins with neither a flight header nor a flight")
+    records = accepted_records(parse_flight_lines(lines, firsts))
     return records.withColumnRenamed("line_id", "flight_id")

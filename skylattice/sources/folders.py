@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,25 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """Any one file that is neither empty nor hidden, at or below the paths that match."""
+    for status in _glob(spark, pattern):
+        path = status.getPath()
+        if status.isFile() and status.getLen():
+            return path.toString()
+        below = re.sub(r"([][{}*?\\])", r"\\\1", path.toString()) + "/[^_.]*"
+        if status.isDirectory() and (found := first_data_file(spark, below)):
+            return found
+    return None
+
+
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete an intermediate result that this application wrote into its shared folder."""
     if not folder.startswith(f"{shared_folder(spark)}/"):

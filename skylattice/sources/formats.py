@@ -1,0 +1,41 @@
+"""Telling what lies at a path: text files, or a flat, partitioned or versioned Parquet table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skylattice.sources.folders import first_bytes, first_data_file
+from skylattice.sources.versioned import VersionedTable
+
+# How files of Parquet and of some formats that no job reads begin.
+_PARQUET = b"PAR1"
+_UNREADABLE = {b"ORC": "ORC", b"Obj\x01": "Avro", b"SEQ": "sequence", b"PK\x03\x04": "zip"}
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet, at any depth, rather than text. Other formats are refused."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    file = first_data_file(spark, path)
+    start = first_bytes(spark, file, 64) if file else b""
+    for magic, name in _UNREADABLE.items():
+        if start.startswith(magic) and min(start) < ord("\t"):
+            raise ValueError(f"{path} holds {name} files; only text and Parquet can be read")
+    return start.startswith(_PARQUET)
+
+
+def find_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The whole table at ``path`` with its stored schema, or None if there are text files."""
+    if versioned := VersionedTable.at(spark, path):
+        return versioned.read()
+    if not is_parquet(spark, path):
+        return None
+    folder = (first_data_file(spark, path) or "/").split("/")[-2]
+    return spark.read.parquet(path, recursiveFileLookup="=" not in folder)
+
+
+def require_columns(table: DataFrame, path: str, *names: str) -> DataFrame:
+    """``table``, which was read from ``path``, if it has all these columns."""
+    if missing := sorted(set(names) - {name.lower() for name in table.columns}):
+        raise ValueError(f"The data at {path} has no {', '.join(missing)}")
+    return table

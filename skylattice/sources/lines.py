@@ -9,28 +9,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.plans.checkpoints import save, save_table
+from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.joins import lookup
-from skylattice.plans.ordering import total_before
+from skylattice.plans.ordering import first_places, total_before
 from skylattice.sources import schemas
-from skylattice.sources.tables import is_parquet
+from skylattice.sources.formats import is_parquet
 
 _SPLIT = ["file_name", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines at ``path`` (a file, folder or glob), numbered in and across their files."""
+    """The lines at and below ``path`` (a file, folder or glob), numbered in and across files."""
     if is_parquet(spark, path):
         return spark.read.schema(schemas.LINES).parquet(path)
-    return number_lines(with_origin(spark.read.text(path)))
+    return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_text`` and a ``line_id`` that only sorts in reading order, which takes one pass."""
+    """Like ``read_lines`` in one pass: text files get no ``line_no``, and ids that only sort."""
     if is_parquet(spark, path):
-        return read_lines(spark, path).select("line_id", "line_text")
-    lines = _with_position(with_origin(spark.read.text(path)))
-    return lines.select(F.struct(*_SPLIT, "position").alias("line_id"), "line_text")
+        return read_lines(spark, path)
+    lines = _with_position(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    return lines.select(F.struct(*_SPLIT, "position").alias("line_id"), "file_name", "line_text")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_text)`` of the first line of each file."""
+    if "line_no" in lines.columns:
+        return lines.filter("line_no = 1").select("file_name", "line_text")
+    beginnings = lines.filter("line_id.split_start = 0")
+    firsts = first_places(beginnings, ["file_name"], ["line_id.position"], 1)
+    return save(firsts.select("file_name", "line_text")).frame
+
+
+def with_headers(lines: DataFrame, headers: Saved) -> DataFrame:
+    """Add ``header``: the first line of the line's file if that is among ``headers``."""
+    per_file = headers.frame.groupBy("file_name").agg(F.min("line_text").alias("header"))
+    return lookup(lines, headers.view(per_file), ["file_name"], "left")
 
 
 def with_origin(text: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,6 @@ def table_paths(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, name) for name in names]
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` ends in ``.parquet`` or is a folder with such files."""
-    folder = path.rstrip("/")
-    return folder.endswith(".parquet") or has_match(spark, f"{folder}/*.parquet")
-
-
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, with the declared schema of the table ``name``."""
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
@@ -45,11 +39,14 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
-def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def publish(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``frame`` as the table ``name`` of ``folder``, replacing it, and read it back."""
     path = f"{folder}/{name}"
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -64,6 +61,6 @@ def publish_once(
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A name that changes when a file at ``path`` comes, goes or is rewritten; none is read."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     facts = F.xxhash64("path", "length", "modificationTime")
     return files.agg(F.hex(F.bit_xor(facts))).first()[0] or "empty"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.joins import union_all
-from skylattice.sources.folders import matching_paths
+from skylattice.sources.folders import is_file, matching_paths
 from skylattice.sources.tables import COMPLETE_MARK, publish
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MERGED = "merged"
+_VERSIONS_PER_MERGE = 8
 
 
 class VersionedTable:
@@ -24,8 +27,12 @@ class VersionedTable:
     job that stops at any point can simply be run again. Without ``keys`` the table is all its
     versions together. With ``keys`` the newest row of each key counts: a write stores only the
     changed rows, and after ``changes_per_snapshot`` such writes the next stores the whole table,
-    which keeps reads short. Subfolders older than the newest snapshot are left for retention
-    rules to expire.
+    which keeps reads short.
+
+    A table without keys that is searched by one column names it as ``sorted_by``. Every eighth
+    version then takes in the seven before it, every 64th the 63 before it and so on, sorted by that
+    column, so that reads open few folders and skip most files. Subfolders that a later one has
+    taken in are left for retention rules to expire.
     """
 
     def __init__(
@@ -35,16 +42,27 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         changes_per_snapshot: int = 15,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.changes_per_snapshot = changes_per_snapshot
+        self.sorted_by = sorted_by
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> VersionedTable | None:
+        """The table that has been written at ``path``, if any; its files tell schema and keys."""
+        for _, folder in _complete_versions(spark, path):
+            schema = spark.read.parquet(folder).schema
+            keys = [field.name for field in schema if field.metadata.get("key")]
+            return cls(spark, path, schema.toDDL(), keys)
+        return None
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a table not yet written."""
-        return max(self._versions(), default=-1) + 1
+        return next((version + 1 for version, _ in _complete_versions(self.spark, self.path)), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the version ``before`` was written."""
@@ -76,8 +94,14 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append ``rows`` or, with keys, upsert them. A version that exists is left alone."""
+        version = self.next_version() if version is None else version
+        rows = rows.select(*self.schema.names)
         if self.keys and len(self._live_folders(version)) > self.changes_per_snapshot:
-            self.replace(self._overlay(self.read(), [rows.select(*self.schema.names)]), version)
+            self.replace(self._overlay(self.read(), [rows]), version)
+        elif self.sorted_by and _merged_from(version) < version:
+            recent = self._live_folders(version, since=_merged_from(version))
+            merged = rows.unionByName(self.spark.read.schema(self.schema).parquet(*recent))
+            self._write(merged.orderBy(self.sorted_by), version, _MERGED)
         else:
             self._write(rows, version, _CHANGES)
 
@@ -89,22 +113,19 @@ class VersionedTable:
         upcoming = self.next_version()
         number = upcoming if version is None else version
         if number >= upcoming:
-            publish(rows.select(*self.schema.names), self.path, f"{number:010d}-{kind}")
-
-    def _versions(self) -> dict[int, str]:
-        marks = matching_paths(self.spark, f"{self.path}/[0-9]*-*/{COMPLETE_MARK}")
-        names = (mark.split("/")[-2] for mark in marks)
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        live: list[str] = []
-        for version, folder in sorted(self._versions().items()):
-            if before is not None and version >= before:
-                break
-            if folder.endswith(_SNAPSHOT):
-                live.clear()
-            live.append(folder)
-        return live
+            names = self.schema.names
+            marked = [F.col(name).alias(name, metadata={"key": name in self.keys}) for name in names]
+            publish(rows.select(*marked), self.path, f"{number:010d}-{kind}")
+
+    def _live_folders(self, before: int | None, since: int = 0) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        live, limit = [], inf if before is None else before
+        for version, folder in _listed_versions(self.spark, self.path):
+            if since <= version < limit and _is_complete(self.spark, folder):
+                live.append(folder)
+                covered = {_SNAPSHOT: 0, _MERGED: _merged_from(version), _CHANGES: version}
+                limit = covered[folder.rpartition("-")[2]]
+        return live[::-1]
 
     def _overlay(self, base: DataFrame, changes: list[DataFrame]) -> DataFrame:
         """Only the changes are grouped; the base is not shuffled while they are small."""
@@ -116,3 +137,25 @@ class VersionedTable:
             row = F.max_by(F.struct(*self.schema.names), "_no").alias("row")
             newest = aged.groupBy(*self.keys).agg(row).select("row.*")
         return newest.unionByName(base.join(newest, self.keys, "left_anti"))
+
+
+def _merged_from(version: int) -> int:
+    """The first version that a merge at ``version`` takes in."""
+    span = 1
+    while version and version % (span * _VERSIONS_PER_MERGE) == 0:
+        span *= _VERSIONS_PER_MERGE
+    return version - span + 1
+
+
+def _listed_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """From one listing, newest first; only those that are needed are then looked into."""
+    folders = matching_paths(spark, f"{path}/{'[0-9]' * 10}-{{{_SNAPSHOT},{_CHANGES},{_MERGED}}}")
+    return sorted(((int(name.rpartition("/")[2][:10]), name) for name in folders), reverse=True)
+
+
+def _complete_versions(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
+    return (found for found in _listed_versions(spark, path) if _is_complete(spark, found[1]))
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return is_file(spark, f"{folder}/{COMPLETE_MARK}")

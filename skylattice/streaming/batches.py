@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamReader
 from skylattice.plans.checkpoints import discarding
 from skylattice.sources import schemas
 from skylattice.sources.folders import is_file
+from skylattice.sources.formats import is_parquet
 from skylattice.sources.lines import number_lines, with_origin
-from skylattice.sources.tables import is_parquet
 
 # Version 0 of a table is what a job starts from; batches follow from 1.
 INITIAL_VERSION = 0
@@ -79,7 +79,8 @@ def consume_lines(
     if is_parquet(spark, path):
         consume(reader.schema(schemas.LINES).parquet(watched), output_dir, handle, pace)
     else:
-        consume(with_origin(reader.text(watched)), output_dir, number_and_handle, pace)
+        text = reader.text(watched, recursiveFileLookup=True)
+        consume(with_origin(text), output_dir, number_and_handle, pace)
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:

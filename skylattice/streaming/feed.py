@@ -19,11 +19,12 @@ from skylattice.operators.edges import ROUTE, latest_edges, legs, route_edges, v
 from skylattice.operators.flights import between_airports, in_window
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
-from skylattice.sources.flight_records import read_flights
+from skylattice.sources.flight_records import read_network
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import INITIAL_VERSION, Pace, consume, stream_table
 
 _ROUTES = "src string, dst string"
+_DAILY = f"fly_date date, {_ROUTES}"
 _EDGES = f"{_ROUTES}, distance double, last_message_id bigint, messages bigint"
 _DEGREES = "airport string, in_degree bigint, out_degree bigint, degree_gain bigint, is_hub boolean"
 _WINDOWS = "window_start date, airports bigint, edges bigint, density double"
@@ -37,7 +38,7 @@ def follow_edges(spark: SparkSession, feed: str, output_dir: str, pace: Pace = P
     copy is recognised however late it comes.
     """
     edges = VersionedTable(spark, f"{output_dir}/edges", _EDGES, ROUTE)
-    seen = VersionedTable(spark, f"{output_dir}/seen", "message_id bigint")
+    seen = VersionedTable(spark, f"{output_dir}/seen", "message_id bigint", sorted_by="message_id")
 
     def handle(batch: DataFrame, version: int) -> None:
         distinct = legs(batch).select("message_id", *ROUTE, "distance").distinct()
@@ -72,10 +73,10 @@ def follow_degrees(
     Appends to ``routes`` and updates ``degrees``, which is returned. A batch writes the airports
     that gained a route, and those that the moving threshold makes or unmakes a hub.
     """
-    routes = VersionedTable(spark, f"{output_dir}/routes", _ROUTES)
+    routes = VersionedTable(spark, f"{output_dir}/routes", _ROUTES, sorted_by="src")
     airports = VersionedTable(spark, f"{output_dir}/degrees", _DEGREES, ["airport"])
     if airports.next_version() == INITIAL_VERSION:
-        routes.commit(route_edges(read_flights(spark, flights)), INITIAL_VERSION)
+        routes.commit(route_edges(read_network(spark, flights)), INITIAL_VERSION)
         historic = hub_status(routes.read(), hub_percentile)
         airports.commit(historic.withColumn("degree_gain", F.expr("0L")), INITIAL_VERSION)
 
@@ -105,7 +106,7 @@ def follow_density(
     Appends to ``daily_routes`` and updates ``windows``, which is returned. Only the windows that
     cover a day with a new route are counted again, be it today or weeks ago.
     """
-    daily = VersionedTable(spark, f"{output_dir}/daily_routes", f"fly_date date, {_ROUTES}")
+    daily = VersionedTable(spark, f"{output_dir}/daily_routes", _DAILY, sorted_by="fly_date")
     windows = VersionedTable(spark, f"{output_dir}/windows", _WINDOWS, ["window_start"])
     overhang = timedelta(days=window_days - 1)
     covering = F.explode(F.sequence(F.date_sub("fly_date", overhang.days), "fly_date"))
@@ -139,7 +140,7 @@ def follow_components(
     """
     members = VersionedTable(spark, f"{output_dir}/members", _MEMBERS, ["airport"])
     if members.next_version() == INITIAL_VERSION:
-        history = legs(between_airports(read_flights(spark, flights)))
+        history = legs(between_airports(read_network(spark, flights)))
         historic = weak_components(history).membership()
         members.commit(historic.selectExpr("*", "component AS initial_component"), INITIAL_VERSION)
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.jobs.ingest import parse_once
 from skylattice.operators.geocoding import geocode
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import save, save_table
 from skylattice.sources import schemas
 from skylattice.sources.airport_files import list_entries
-from skylattice.sources.flight_files import HEADER, accepted_records, rejected_lines
+from skylattice.sources.flight_files import accepted_records, parse_flight_lines, rejected_lines
+from skylattice.sources.lines import first_lines
 from skylattice.sources.tables import read_table
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import Pace, consume_lines
@@ -28,7 +28,7 @@ _COORDINATES = (
 def follow_flight_files(
     spark: SparkSession, flight_files: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Take in standard flight files as they arrive and keep daily departures current.
+    """Take in flight files as they arrive and keep daily departures current.
 
     Appends to ``flights`` and ``quarantine`` and updates ``departures``, which is returned.
     """
@@ -37,7 +37,9 @@ def follow_flight_files(
     departures = VersionedTable(spark, f"{output_dir}/departures", _DEPARTURES, _DAY_AND_AIRPORT)
 
     def handle(lines: DataFrame, version: int) -> None:
-        parsed = parse_once(lines, HEADER)
+        raw_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
+        parsed = parse_flight_lines(lines, first_lines(lines))
+        parsed = save_table(parsed.withColumn("line_text", raw_text))
         records = accepted_records(parsed.frame)
         flights.commit(records, version)
         quarantine.commit(rejected_lines(parsed.frame), version)

@@ -17,6 +17,7 @@ from skylattice.queries.defaults import (
     NEW_WEEK_START,
     REMOTE_CITY,
 )
+from skylattice.sources.stored_graph import StoredGraph
 from skylattice.sources.tables import table_path, table_paths
 from tests.awkward_data import COORDINATE_HEADER, FLIGHT_HEADER, awkward_tables
 from tests.support import (
@@ -35,7 +36,7 @@ def stored(spark, folder: Path) -> list[tuple]:
 
 
 def text_of(folder: Path) -> list[str]:
-    return [line for part in folder.glob("*.csv") for line in part.read_text("utf-8").splitlines()]
+    return [line for part in folder.glob("part*") for line in part.read_text("utf-8").splitlines()]
 
 
 def must_not_run(*arguments, **options):
@@ -60,7 +61,8 @@ def test_ingest_quarantines_bad_lines_and_can_be_rerun(spark, tmp_path):
     for _ in range(2):
         flights = ingest.ingest_flights(spark, str(tmp_path / "july.csv"), str(tmp_path / "out"))
     assert [row[:3] for row in rows_of(flights)] == [(1, "0530", "B")]
-    assert sorted(row[2:] for row in stored(spark, tmp_path / "out" / "quarantine")) == [
+    quarantine = ingest.quarantine_table(spark, str(tmp_path / "out"))
+    assert sorted(row[2:] for row in rows_of(quarantine)) == [
         (4, lines[3], "bad_field_count"),
         (5, lines[4], "bad_airport"),
         (6, lines[5], "bad_date"),
@@ -79,7 +81,7 @@ def test_components_from_text_files_and_from_the_ingested_table(
     ingest.ingest_flights(spark, flight_files, str(tmp_path))
     summary = network.find_components(spark, flight_files, NEW_WEEK_START, NEW_WEEK_END)
     assert_matches_sql(summary, awkward_dir, components_sql.WINDOW_COMPONENTS)
-    table = str(tmp_path / "flights")
+    table = str(tmp_path / "lines")
     members = network.label_components(spark, table, NEW_WEEK_START, NEW_WEEK_END, str(tmp_path))
     assert members.count() == sum(summary.first().component_sizes)
 
@@ -92,8 +94,8 @@ def test_a_graph_from_wide_files_equals_that_from_their_ingested_table(spark, tm
         '2008-09-01,NA,A,"Town, ZZ",1B1,,4\n'
     )
     ingest.ingest_flights(spark, str(export), str(tmp_path))
-    assert stored(spark, tmp_path / "quarantine") == []
-    for flights in (export, tmp_path / "flights"):
+    assert rows_of(ingest.quarantine_table(spark, str(tmp_path))) == []
+    for flights in (export, tmp_path / "lines"):
         edges = graphs.build_graph(spark, str(flights), str(tmp_path))
         assert rows_of(edges) == [("A", "1B1", 4.0, 2, 2)]
 
@@ -110,19 +112,21 @@ def test_merging_twice_changes_nothing_and_a_rebuild_replaces_the_graph(spark, t
     history = write_table(tmp_path / "flights.parquet", "flights", flight_rows("A>B:9 A>B:4 B>C:2"))
     feed = write_table(tmp_path / "feed.parquet", "flight_feed", feed_rows("A>B:5 C>D:7 B>C:2"))
     folder = str(tmp_path / "graph")
-    edges, airports = graphs.edge_table(spark, folder), graphs.vertex_table(spark, folder)
     graphs.build_graph(spark, history, folder)
     for outcomes in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
         report = sorted(rows_of(graphs.merge_batch(spark, feed, folder)))
         assert [row[-1] for row in report] == outcomes
-        assert sorted(rows_of(airports.read())) == [("A",), ("B",), ("C",), ("D",)]
-        assert sorted(rows_of(edges.read())) == [
+        graph = StoredGraph(spark, folder)
+        assert sorted(rows_of(graph.airports())) == [("A",), ("B",), ("C",), ("D",)]
+        assert sorted(rows_of(graph.edges())) == [
             ("A", "B", 5.0, 1, 2),
             ("B", "C", 2.0, 2, 1),
             ("C", "D", 7.0, None, 0),
         ]
     graphs.build_graph(spark, history, folder)
-    assert (airports.read().count(), edges.read().count()) == (3, 2)
+    rebuilt = StoredGraph(spark, folder)
+    assert (rebuilt.airports().count(), rebuilt.edges().count()) == (3, 2)
+    assert (graph.airports().count(), graph.edges().count()) == (4, 3)
 
 
 def test_the_report_delivers_the_tables_behind_it(spark, tmp_path):
