@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from itertools import chain, islice, pairwise
+import codecs
+import re
+import struct
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from skylattice.llm.arrays import byte_strings, offsets_of, ranges
+from skylattice.llm.arrays import byte_strings, offsets_of
 from skylattice.llm.words import text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 2_000
-# The bytes with which the white-space characters beyond ASCII begin in UTF-8.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# The bytes that can begin neither white space, of ASCII or beyond, nor an added token.
+_BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
+# Latin, Greek or Cyrillic letters, which a byte-level tokenizer's own splitter leaves in one part.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 
 
 class BlockEncoder:
@@ -30,52 +35,72 @@ class BlockEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, memory: dict[bytes, bytes]):
-        self.tokenizer = tokenizer
-        self.memory = memory
-        added = tokenizer.get_added_tokens_decoder().values()
-        splitter = tokenizer.pre_tokenizer
-        self.begins_word = np.zeros(256, bool)
-        if (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        ):
-            self.begins_word[0x21:] = True
-            self.begins_word[_WIDE_SPACE_LEADS] = False
-            self.begins_word[[token.content.encode()[0] for token in added]] = False
+        self._tokenizer, self._memory = tokenizer, memory
+        self._merge, self._alphabet = tokenizer.model.tokenize, _byte_alphabet()
+        self._by_words = _splits_at_spaces(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and the offsets of the texts among them."""
         data, text_offsets = text_bytes(texts)
         data = np.frombuffer(data, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = self.begins_word[data[spaces + 1]]
         is_cut[text_offsets] = True
+        if self._by_words:
+            is_cut[_token_boundaries(data, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(cuts, data, pa.binary()).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        which = words.indices.to_numpy()
-        counts = sizes[which]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(sizes)[which], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.memory.get, words))
-        unknown = iter([place for place, ids in enumerate(encoded) if ids is None])
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            remember = len(self.memory) < _REMEMBERED_WORDS
-            for place, ids in zip(places, self._tokenize([words[at].decode() for at in places])):
-                encoded[place] = ids
-                if remember and len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self.memory[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        ids = [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-        return [packed[start:stop] for start, stop in pairwise(offsets.tolist())]
+        recall, distinct = self._memory.get, words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([recall(word) or self._learn(word) for word in distinct], pa.binary())
+        encoded = encoded.take(words.indices)
+        offsets = offsets_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
+        ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, offsets[-1])
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _learn(self, word: bytes) -> bytes:
+        if self._by_words and _PLAIN_WORD.fullmatch(word.decode()):
+            spelled, _ = codecs.charmap_decode(word, "strict", self._alphabet)
+            ids = _packed([token.id for token in self._merge(spelled)])
+        else:
+            ids = _packed(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if len(self._memory) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
+            self._memory[word] = ids
+        return ids
+
+
+def _token_boundaries(data: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+    """Places that no token reaches across.
+
+    They are before the space that precedes a word, around a line end that does, and between a
+    letter of ASCII or Latin-1 and a comma or full stop.
+    """
+    blanks = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~begins_text[1:])
+    blanks = blanks[_BEGINS_WORD[data[blanks + 1]]]
+    marks = np.flatnonzero((data[2:] == ord(",")) | (data[2:] == ord("."))) + 2
+    last = data[marks - 1] | 0x20
+    accented = (data[marks - 2] == 0xC3) & (last != "÷".encode()[1])
+    marks = marks[accented | (last >= ord("a")) & (last <= ord("z"))]
+    return np.concatenate([blanks, blanks[data[blanks] == ord("\n")] + 1, marks])
+
+
+def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether it is a plain byte-level tokenizer whose added tokens all look like ``<this>``."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(re.fullmatch(r"<[^\s.,]*", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell the 256 bytes: visible ones as in Latin-1, others after it."""
+    spare = map(chr, count(256))
+    letters = map(chr, range(256))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in letters)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
