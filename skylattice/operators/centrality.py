@@ -14,6 +14,7 @@ from skylattice.operators.degrees import degrees, with_degree_centrality
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.pagerank import pagerank
 from skylattice.operators.paths import source_in
+from skylattice.operators.searches import Block
 from skylattice.operators.trips import Trips
 from skylattice.plans.background import alongside
 from skylattice.plans.graph import Graph
@@ -30,10 +31,7 @@ def betweenness(trips: Trips) -> DataFrame:
     Every ordered pair counts with its one chosen path. Unlike in textbook betweenness, equally
     short paths do not share a pair in fractions.
     """
-    stopovers = trips.descendants.filter("node != source")
-    counts = stopovers.groupBy("node").agg(F.sum("descendants").alias("paths_through"))
-    share = F.col("paths_through") / other_pairs(trips.airport_count)
-    return trips.numbering.per_airport(counts).withColumn("betweenness_centrality", share)
+    return _betweenness(trips, *trips.reduce(_stopovers))
 
 
 def other_pairs(airports: int) -> float:
@@ -43,12 +41,10 @@ def other_pairs(airports: int) -> float:
 
 def route_betweenness(trips: Trips) -> DataFrame:
     """How many chosen paths use each route, and whether a shorter connection has it ``beaten``."""
-    last_legs = trips.trees.frame.selectExpr("previous AS src", "node AS dst", "1L AS paths")
-    earlier_legs = trips.descendants.selectExpr("previous src", "node dst", "descendants paths")
-    usage = last_legs.unionByName(earlier_legs).groupBy(*ROUTE).agg(F.sum("paths").alias("paths"))
-    shortest = trips.distances.frame.selectExpr("source AS src", "node AS dst", "distance")
-    routes = without_loops(trips.numbering.graph.edges).join(shortest, ROUTE)
-    return trips.numbering.decode(routes.join(usage, ROUTE, "left"), *ROUTE).selectExpr(
+    [counts] = trips.reduce(_route_usage)
+    usage = counts.groupBy(*ROUTE).agg(F.expr("sum(paths) paths"), F.expr("min(distance) distance"))
+    routes = without_loops(trips.numbering.graph.edges).join(usage, ROUTE)
+    return trips.numbering.decode(routes, *ROUTE).selectExpr(
         *ROUTE, "coalesce(paths, 0) AS paths_using", "distance < length AS beaten"
     )
 
@@ -59,25 +55,27 @@ def closeness(trips: Trips) -> DataFrame:
     Only outgoing paths count, and nothing is scaled by the size of the network. An airport that
     reaches no other has zeros.
     """
-    reach = (
-        trips.distances.frame.filter("node != source")
-        .groupBy(F.col("source").alias("node"))
-        .agg(
-            F.count("*").alias("reachable"),
-            F.sum("distance").alias("total_distance"),
-            F.max("distance").alias("farthest_distance"),
-            (F.count("*") / F.sum("distance")).alias("closeness_centrality"),
-        )
+    return trips.numbering.per_airport(*trips.reduce(reach_of_sources))
+
+
+def reach_of_sources(block: Block) -> DataFrame:
+    """The closeness of each ``node`` that is a source of ``block`` and reaches another."""
+    trips = block.distances.frame.filter("node != source")
+    return trips.groupBy(F.col("source").alias("node")).agg(
+        F.count("*").alias("reachable"),
+        F.sum("distance").alias("total_distance"),
+        F.max("distance").alias("farthest_distance"),
+        (F.count("*") / F.sum("distance")).alias("closeness_centrality"),
     )
-    return trips.numbering.per_airport(reach)
 
 
 def centrality_table(trips: Trips) -> DataFrame:
     """One row per airport with all ``MEASURES``."""
     with alongside(trips.graph, pagerank) as ranks:
+        stopovers, reach = trips.reduce(_stopovers, reach_of_sources)
         return (
-            betweenness(trips)
-            .join(closeness(trips), "airport")
+            _betweenness(trips, stopovers)
+            .join(trips.numbering.per_airport(reach), "airport")
             .join(with_degree_centrality(degrees(trips.graph.edges)), "airport")
             .join(ranks.result(), "airport")
             .select("airport", *MEASURES)
@@ -121,3 +119,24 @@ def measure_correlations(table: DataFrame) -> DataFrame:
             )
         )
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _stopovers(block: Block) -> DataFrame:
+    stopovers = block.descendants.filter("node != source")
+    return stopovers.groupBy("node").agg(F.sum("descendants").alias("paths"))
+
+
+def _betweenness(trips: Trips, stopovers: DataFrame) -> DataFrame:
+    counts = stopovers.groupBy("node").agg(F.sum("paths").alias("paths_through"))
+    share = F.col("paths_through") / other_pairs(trips.airport_count)
+    return trips.numbering.per_airport(counts).withColumn("betweenness_centrality", share)
+
+
+def _route_usage(block: Block) -> DataFrame:
+    """Rows with the ``paths`` that use a route, and rows with the ``distance`` between its ends."""
+    last_legs = block.trees.frame.selectExpr("previous AS src", "node AS dst", "1L AS paths")
+    earlier_legs = block.descendants.selectExpr("previous src", "node dst", "descendants paths")
+    usage = last_legs.unionByName(earlier_legs).groupBy(*ROUTE).agg(F.sum("paths").alias("paths"))
+    shortest = block.distances.frame.selectExpr("source AS src", "node AS dst", "distance")
+    direct = shortest.join(block.graph.table.hinted, ROUTE, "left_semi")
+    return usage.unionByName(direct, allowMissingColumns=True)

@@ -5,13 +5,16 @@ at the one they need:
 
 1. distances, by relaxing edges until nothing improves;
 2. trees, which give each airport its one predecessor: of all airports that a shortest path can
-   arrive from, the one nearest the source, then the lowest code;
+   arrive from, the one nearest the source, then the lowest code. Where edges are too short to
+   change a floating-point sum, the fewest such legs come before the code;
 3. stems, the paths to the airports that have a successor in a tree. In a network of hubs these
-   are few, and every other path is a stem plus one airport.
+   are few, and every other path is a stem plus one airport. If only some paths are wanted, they
+   are traced back through the trees instead.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,8 @@ from skylattice.sources.tables import one_row
 
 # Joins to ancestors between two checkpoints; four of them make paths five times as long.
 _JUMPS = 4
+_TRACED_LEGS = 6
+_LONGER_PATH = "if(previous IS NULL, path, concat(array(previous), path)) AS path"
 # Most subtrees are shallow, so a short first pass over the trees leaves few nodes for the others.
 _SHALLOW_STEPS = 3
 _DEEP_STEPS = 12
@@ -38,22 +43,30 @@ def source_in(graph: Graph, airport: str) -> DataFrame:
 
 
 def shortest_distances(
-    graph: Graph, sources: DataFrame | Saved, length: str = "length", until: Column | None = None
+    graph: Graph,
+    sources: DataFrame | Saved,
+    length: str = "length",
+    until: Column | None = None,
+    expected: int = 0,
 ) -> Saved:
     """``(source, node, distance)`` for all that the distinct ``sources`` reach, themselves too.
 
     ``length`` is what an edge counts, in SQL; ``"1"`` counts legs. ``until`` is an aggregate that
-    ends the search early.
+    ends the search early. ``expected`` is about how many rows there will be, if that is known.
     """
     if not isinstance(sources, Saved):
         with graph.sized():
             sources = save(sources)
     seeds = sources.select(*graph.by, "source", "source AS node", "0d AS distance")
-    return relax(graph, seeds, "distance", f"distance + {length}", ["source"], until=until)
+    across = f"distance + {length}"
+    return relax(graph, seeds, "distance", across, ["source"], until=until, expected=expected)
 
 
 def shortest_trees(graph: Graph, distances: Saved) -> Saved:
-    """``distances`` with the ``previous`` node on each chosen path; null at the source."""
+    """``distances`` with the ``previous`` node on each chosen path; null at the source.
+
+    ``distances`` may end at any radius around each source.
+    """
     keys, searches = [*graph.by, "source"], distances.stats["searches"]
     with laid_out(graph, distances, ["source"], searches) as reached:
         arrivals = graph.offers(reached.selectExpr("*", "true AS fresh"), searches).selectExpr(
@@ -63,19 +76,23 @@ def shortest_trees(graph: Graph, distances: Saved) -> Saved:
             "distance AS previous_distance",
             "if(dst IS NULL, NULL, node) AS previous",
         )
-        # Staying put counts only at the source.
-        arrivals = arrivals.filter("distance > previous_distance OR distance = 0")
         if graph.table.small:
             # Both sides lie in the same tasks, so detours can be dropped before the sort below.
             same = " AND ".join(f"arrival.{name} = known.{name}" for name in (*keys, "node"))
             shortest = F.expr(f"{same} AND arrival.distance <= known.distance")
             known = reached.hint("shuffle_hash").alias("known")
-            arrivals = arrivals.alias("arrival").join(known, shortest, "left_semi")
+            gaining = arrivals.filter("distance > previous_distance OR distance = 0")
+            arrivals, wanted = gaining.alias("arrival").join(known, shortest, "left_semi"), "true"
+        else:
+            # A node's own row bears its known distance, and beats every arrival that gains nothing.
+            wanted = "bool_or(previous IS NULL)"
         best = "min(struct(distance, previous_distance, previous))"
         chosen = [F.expr(f"{best}.{name} AS {name}") for name in ("distance", "previous")]
-        trees = save_trees(arrivals.groupBy(*keys, "node").agg(*chosen))
-    if trees.rows != distances.rows:
-        raise ArithmeticError("Some edges are too short to add to the distances that lead to them")
+        nodes = arrivals.groupBy(*keys, "node").agg(*chosen, F.expr(f"{wanted} AS wanted"))
+        placed = nodes.filter("wanted AND (previous IS NOT NULL OR distance = 0)")
+        trees = save_trees(placed.drop("wanted"))
+    while trees.rows < distances.rows:
+        trees = _with_level_legs(graph, distances, trees)
     return trees
 
 
@@ -140,10 +157,28 @@ def with_paths(graph: Graph, tree_rows: DataFrame, stems: Saved, code: str = "no
 
 
 def paths_between(graph: Graph, distances: Saved, pairs: DataFrame) -> DataFrame:
-    """``distance`` and ``path`` for distinct ``(source, node)`` pairs; unreachable pairs go."""
-    trees = shortest_trees(graph, distances)
-    wanted = trees.frame.join(pairs, [*graph.by, "source", "node"], "left_semi")
-    return with_paths(graph, wanted, tree_stems(graph, trees))
+    """``distance`` and ``path`` for distinct ``(source, node)`` pairs; unreachable pairs go.
+
+    A tree is grown only as far as its farthest pair, and only the pairs are traced back.
+    """
+    search, searches = [*graph.by, "source"], distances.stats["searches"]
+    with laid_out(graph, distances, ["source"], searches) as reached:
+        ends = reached.join(pairs, [*search, "node"], "left_semi")
+        radii = ends.groupBy(*search).agg(F.max("distance").alias("radius"))
+        inside = reached.join(radii, search).filter("distance <= radius").drop("radius")
+        near = save(inside, searches=F.expr("count_if(distance = 0)"))
+    trees, traced = shortest_trees(graph, near), None
+    while traced is None or traced.stats["unfinished"]:
+        with laid_out(graph, trees, ["source"], trees.stats["searches"]) as nodes:
+            ends = nodes.join(pairs, [*search, "node"], "left_semi")
+            rows = traced.frame if traced else ends.withColumn("path", F.array("node"))
+            above = trees.view(nodes.selectExpr(*search, "node AS previous", "previous AS further"))
+            for _ in range(_TRACED_LEGS if graph.table.small else 1):
+                rows = _join_in_tree(graph, rows, above, "previous").selectExpr(
+                    *search, "node", "distance", "further AS previous", _LONGER_PATH
+                )
+            traced = save_table(rows, unfinished=F.count("previous"))
+    return traced.frame.drop("previous")
 
 
 def paths_from(graph: Graph, airport: str) -> DataFrame:
@@ -157,17 +192,12 @@ def paths_from(graph: Graph, airport: str) -> DataFrame:
 def route_between(graph: Graph, origin: str, destination: str) -> DataFrame:
     """One row with the ``best_route`` between two airports and its ``distance``, null if none.
 
-    The search stops once nothing that is still improving lies nearer than the destination.
+    The search stops once nothing that is still improving lies as near as the destination.
     """
     arrival = F.min(F.when(F.col("node") == destination, F.col("distance")))
     frontier = F.min(F.when(F.col("fresh"), F.col("distance")))
     pair = one_row(graph.spark, source=origin, node=destination)
-    searched = shortest_distances(graph, pair, until=frontier >= arrival).frame
-    settled = searched.filter(F.col("distance") <= searched.agg(arrival).scalar())
-    near = save(settled, searches=F.lit(1))
-    ways = graph.leaving(near.frame)
-    among_near = ways.view(lookup(ways.edges, near.select("node AS dst"), ["dst"], "left_semi"))
-    found = paths_between(among_near, near, pair)
+    found = paths_between(graph, shortest_distances(graph, pair, until=frontier > arrival), pair)
     return found.agg(
         F.lit(origin).alias("from_airport"),
         F.lit(destination).alias("to_airport"),
@@ -188,6 +218,20 @@ def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _with_level_legs(graph: Graph, distances: Saved, trees: Saved) -> Saved:
+    """Add the nodes that one more edge reaches without changing the distance."""
+    node = [*graph.by, "source", "node"]
+    with laid_out(graph, trees, ["source"], trees.stats["searches"]) as placed:
+        legs = graph.follow(placed, trees.stats["searches"]).filter("distance + length = distance")
+        arrivals = legs.selectExpr(*node[:-1], "dst AS node", "distance", "node AS previous")
+        waiting = distances.frame.join(placed, node, "left_anti")
+        arrivals = arrivals.join(waiting, [*node, "distance"], "left_semi")
+        added = save_table(arrivals.groupBy(*node, "distance").agg(F.expr("min(previous) previous")))
+    if not added.rows:
+        raise ValueError("These are not shortest distances of this graph")
+    return replace(trees.plus([added]), stats=trees.stats)
+
+
 def _hand_up(nodes: DataFrame, search: list[str], steps: int) -> Saved:
     kept_and_handed = (
         "stack(2, node, previous, descendants, 0L, coalesce(previous, node), NULL, 0L,"

@@ -9,6 +9,7 @@ from skylattice.operators.degrees import HUB_PERCENTILE, hub_status
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.numbering import Numbering
 from skylattice.operators.paths import shortest_distances, source_in
+from skylattice.operators.searches import plan_blocks, reduce_blocks
 from skylattice.plans.checkpoints import save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import union_all
@@ -41,11 +42,11 @@ def fewest_legs_from(graph: Graph, airport: str) -> DataFrame:
 def leg_count_distribution(graph: Graph) -> DataFrame:
     """How many ordered pairs of airports lie each number of ``legs`` apart."""
     numbering = Numbering(graph)
-    reached = shortest_distances(numbering.graph, numbering.all_sources(), length="1")
-    by_legs = reached.frame.filter("distance > 0").groupBy(F.expr("int(distance) AS legs"))
+    blocks = plan_blocks(numbering.graph, numbering.all_sources(), numbering.ids.rows, length="1")
+    [reached] = reduce_blocks(blocks, lambda block: block.distances.frame.groupBy("distance").count())
+    by_legs = reached.filter("distance > 0").groupBy(F.expr("int(distance) AS legs"))
     pairs = F.col("pairs")
-    counts = save(by_legs.agg(F.count("*").alias("pairs")), total=F.sum(pairs))
-    reached.discard()
+    counts = save(by_legs.agg(F.sum("count").alias("pairs")), total=F.sum(pairs))
     share = (F.col("fewer") + pairs) / F.lit(counts.stats["total"]).cast("double")
     running = total_before(counts.frame, "fewer", pairs, [], ["legs"], counts.rows)
     return running.select("legs", "pairs", share.alias("cumulative_share"))

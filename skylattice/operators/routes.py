@@ -20,7 +20,7 @@ from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places
-from skylattice.plans.sizing import sized_for
+from skylattice.plans.sizing import sized_for, task_rows
 from skylattice.sources.tables import one_row
 
 SEARCH = ["fly_date", "origin_city", "destination_city"]
@@ -106,7 +106,13 @@ class CityRoutes:
     @cached_property
     def _distances(self) -> Saved:
         sources = self.departures.frame.select("fly_date", "source").distinct()
-        return shortest_distances(self.graph, sources)
+        pairs = self.departures.rows * self.graph.table.rows
+        if pairs > task_rows(self.graph.spark):
+            # A source reaches at most the airports of its own day.
+            airports = self.graph.nodes().groupBy("fly_date").agg(F.count("*").alias("airports"))
+            days = sources.groupBy("fly_date").count().join(airports, "fly_date")
+            pairs = days.agg(F.expr("sum(count * airports)")).first()[0]
+        return shortest_distances(self.graph, sources, expected=pairs)
 
     def _serving(self, table: DataFrame, city: list[str], airport: str) -> Saved:
         serving = table.selectExpr(*city, airport).dropna().distinct()
@@ -116,11 +122,13 @@ class CityRoutes:
         return save(serving)
 
     def _connected_pairs(self) -> DataFrame:
-        pairs = lookup(self._distances.frame, self.arrivals, ["fly_date", "node"])
-        pairs = lookup(pairs, self.departures, ["fly_date", "source"])
+        """With searches, a source meets only the cities that were asked for from its own."""
+        reached = lookup(self._distances.frame, self.arrivals, ["fly_date", "node"])
         if self.searches is None:
+            pairs = lookup(reached, self.departures, ["fly_date", "source"])
             return pairs.filter(F.col("origin_city") != F.col("destination_city"))
-        return lookup(pairs, self.searches, SEARCH, "left_semi")
+        asked = save(lookup(self.searches.frame, self.departures, _ORIGIN))
+        return lookup(reached, asked, [*_DESTINATION, "source"])
 
     def _first_pairs(self, places: int) -> DataFrame:
         """Pairs of each city's ``places`` lowest codes.

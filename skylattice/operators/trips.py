@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.numbering import Numbering
-from skylattice.operators.paths import (
-    count_descendants,
-    save_trees,
-    shortest_distances,
-    shortest_trees,
-    tree_stems,
-    with_paths,
+from skylattice.operators.paths import shortest_distances, tree_stems, with_paths
+from skylattice.operators.searches import (
+    Block,
+    KnownBlock,
+    block_count,
+    by_source,
+    plan_blocks,
+    reduce_blocks,
 )
 from skylattice.plans.checkpoints import Saved
 from skylattice.plans.graph import Graph
@@ -25,9 +26,9 @@ from skylattice.plans.sizing import tasks_for
 class Trips:
     """One chosen shortest path per connected ordered pair of airports.
 
-    Each stage of the search runs on numbered airports, when it is first needed. Pass a stored
-    result of ``paths`` for the same graph as ``known_paths`` to skip the search. With ``via``, only
-    the airports that can reach that one are searched from, which is all that its measures need.
+    The searches run on numbered airports, a block of sources at a time. Pass a stored result of
+    ``paths`` for the same graph as ``known_paths`` to skip them. With ``via``, only the airports
+    that can reach that one are searched from, which is all that its measures need.
     """
 
     def __init__(self, graph: Graph, known_paths: DataFrame | None = None, via: str | None = None):
@@ -41,27 +42,17 @@ class Trips:
         """The number of airports in the graph."""
         return self.numbering.ids.rows
 
-    @cached_property
-    def distances(self) -> Saved:
-        """``(source, node, distance)``."""
-        if self._known_paths is not None:
-            return self.trees.select("source", "node", "distance")
-        return shortest_distances(self.numbering.graph, self._sources())
-
-    @cached_property
-    def trees(self) -> Saved:
-        """``(source, node, distance, previous)``."""
+    def reduce(self, *reducers: Callable[[Block], DataFrame]) -> list[DataFrame]:
+        """Search once, and give for each reducer the rows that it makes of all blocks."""
+        graph = self.numbering.graph
         if self._known_paths is None:
-            return shortest_trees(self.numbering.graph, self.distances)
+            return reduce_blocks(plan_blocks(graph, self._sources(), self.airport_count), *reducers)
         trees = self._known_paths.filter(F.size("path") > 0).selectExpr(
             "src AS source", "dst AS node", "distance", "try_element_at(path, -2) AS previous"
         )
-        return save_trees(self.numbering.encode(trees, "source", "node", "previous"))
-
-    @cached_property
-    def descendants(self) -> DataFrame:
-        """``(source, node, previous, descendants)``, where there are any."""
-        return count_descendants(self.numbering.graph, self.trees)
+        shares = by_source(trees, block_count(graph.spark, self._known_paths.count()))
+        numbered = (self.numbering.encode(rows, "source", "node", "previous") for rows in shares)
+        return reduce_blocks([KnownBlock(graph, rows) for rows in numbered], *reducers)
 
     def paths(self, include_unreachable: bool = False) -> DataFrame:
         """``(src, dst, distance, path)`` in airport codes.
@@ -69,11 +60,7 @@ class Trips:
         With ``include_unreachable`` the other pairs come too, at infinite distance and with an
         empty path, which makes n * n rows for n airports.
         """
-        spelled = self.numbering.decode(self.trees.frame.withColumn("dst", F.col("node")), "dst")
-        graph = self.numbering.graph
-        stems = tree_stems(graph, replace(self.trees, frame=spelled), code="dst")
-        paths = self.numbering.decode(with_paths(graph, spelled, stems, code="dst"), "source")
-        paths = paths.select(F.col("source").alias("src"), "dst", "distance", "path")
+        [paths] = self.reduce(self._spelled_paths)
         if not include_unreachable:
             return paths
         return self._all_pairs().join(paths, ["src", "dst"], "left").withColumns(
@@ -83,6 +70,12 @@ class Trips:
             }
         )
 
+    def _spelled_paths(self, block: Block) -> DataFrame:
+        spelled = self.numbering.decode(block.trees.frame.withColumn("dst", F.col("node")), "dst")
+        stems = tree_stems(block.graph, replace(block.trees, frame=spelled), code="dst")
+        paths = self.numbering.decode(with_paths(block.graph, spelled, stems, code="dst"), "source")
+        return paths.select(F.col("source").alias("src"), "dst", "distance", "path")
+
     def _sources(self) -> Saved:
         if self._via is None:
             return self.numbering.all_sources()

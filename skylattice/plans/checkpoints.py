@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -109,6 +109,16 @@ def discarding() -> Iterator[list[Saved]]:
             saved.discard()
 
 
+def save_results(frames: Iterable[DataFrame]) -> list[Saved]:
+    """Store what the generator ``frames`` yields as tables, and free all that it saved for them."""
+    with discarding() as made:
+        results = [save_table(frame) for frame in frames]
+        for result in results:
+            made.remove(result)
+    _made_in_block.get([]).extend(results)
+    return results
+
+
 def keep_result_only(study: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Store the result of ``study`` and free the much larger checkpoints that led to it."""
 

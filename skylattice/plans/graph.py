@@ -52,20 +52,25 @@ class Graph:
         """A context in which shuffles are sized for about one row per edge."""
         return sized_for(self.spark, self.table.rows)
 
+    def prepare(self) -> None:
+        """Lay the edges out for searches now, so that the layout outlives a ``discarding`` block."""
+        _ = self._broadcast_ways if self.table.small else self._slices
+
     def follow(self, rows: DataFrame, crowd: int = 1) -> DataFrame:
         """Join each row to the edges that leave its ``node``.
 
         A small graph is broadcast. A large one is laid out by ``src`` once, with the edges of
-        hubs cut into slices, so that only ``rows`` are shuffled. ``crowd`` is the most rows that
-        can stand at one node; large crowds are split as well.
+        hubs cut into slices, so that only ``rows`` are shuffled; without hubs, rows that were just
+        grouped by node stay where they are. ``crowd`` is the most rows that can stand at one node;
+        large crowds are split as well.
         """
         if self.table.small:
             return self._join_small(rows, self._broadcast_edges, "node", "inner")
         hubs, slices = self._slices
-        keys = [*self.by, "src"]
-        rows = with_parts(rows.withColumn("src", F.col("node")), hubs, keys)
-        rows = rows.withColumn("_slice", every_part()).drop("_parts")
-        on = [*keys, "_slice"]
+        rows, on = rows.withColumn("src", F.col("node")), [*self.by, "src"]
+        if hubs.rows:
+            rows = with_parts(rows, hubs, on).withColumn("_slice", every_part()).drop("_parts")
+            on.append("_slice")
         crowds = hot_keys(rows, on, self._slice_rows) if crowd > self._slice_rows else None
         if crowds is None or not crowds.rows:
             return rows.join(slices, on).drop("_slice")
@@ -118,16 +123,16 @@ class Graph:
 
     @cached_property
     def _slices(self) -> tuple[Saved, DataFrame]:
-        """The hubs, and the edges partitioned and sorted by ``src`` and ``_slice``."""
+        """The hubs, and the edges partitioned and sorted by ``src`` and, with hubs, ``_slice``."""
         keys = [*self.by, "src"]
         hubs = hot_keys(self.edges, keys, self._slice_rows)
-        laid_out = (
-            with_parts(self.edges, hubs, keys)
-            .withColumn("_slice", part_of("dst"))
-            .drop("_parts")
-            .repartition(tasks_for(self.spark, self.table.rows), *keys, "_slice")
-            .sortWithinPartitions(*keys, "_slice")
-        )
+        edges = self.edges
+        if hubs.rows:
+            edges = with_parts(edges, hubs, keys).withColumn("_slice", part_of("dst")).drop("_parts")
+            keys.append("_slice")
+        tasks = tasks_for(self.spark, self.table.rows)
+        tasks = max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        laid_out = edges.repartition(tasks, *keys).sortWithinPartitions(*keys)
         # A checkpoint remembers its layout only if the plan was fixed before it ran.
         with settings(self.spark, {"spark.sql.adaptive.enabled": "false"}):
             return hubs, save(laid_out).frame

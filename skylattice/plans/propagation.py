@@ -33,6 +33,7 @@ def propagate(
     steps: float = inf,
     until: Column | None = None,
     stride: int = STRIDE,
+    expected: int = 0,
 ) -> Saved:
     """Repeat "fresh rows make offers along their edges, then ``merge``" until no row is fresh.
 
@@ -43,7 +44,7 @@ def propagate(
     The state is checkpointed every ``stride`` steps, or every step if the graph is large. The loop
     ends early after ``steps`` steps, or at a checkpoint where the aggregate ``until`` is true. In
     the result, ``stats["fresh"]`` is 0 if the state had settled, and ``stats["searches"]`` is how
-    many searches there were.
+    many searches there were. Tasks are sized for the ``expected`` final number of rows.
     """
     state = seeds.select("*", "true AS fresh")
     keys = [*graph.by, *searches]
@@ -52,7 +53,8 @@ def propagate(
     finished: list[Saved] = []
     while True:
         taken = min(stride if graph.table.small else 1, steps)
-        with laid_out(graph, state, searches, count) as frame:
+        grown = replace(state, rows=max(state.rows, expected))
+        with laid_out(graph, grown, searches, count) as frame:
             frame = repeat(lambda rows: merge(graph.offers(rows, count)), frame, taken)
             advanced = save(frame, **progress)
             state.discard()
@@ -60,6 +62,7 @@ def propagate(
             if not state.stats["fresh"] or not steps or state.stats.get("enough"):
                 break
             if _mostly_finished(graph, state):
+                expected = expected * state.stats["busy"] // state.stats["held"]
                 state, done = _split_finished(state, keys)
                 finished.append(done)
     result = state.plus(finished)
@@ -75,6 +78,7 @@ def relax(
     searches: Sequence[str] = (),
     steps: float = inf,
     until: Column | None = None,
+    expected: int = 0,
 ) -> Saved:
     """Give every node that the seeds reach the least ``value`` of any path to it.
 
@@ -83,7 +87,7 @@ def relax(
     least = f"min(if(dst IS NULL, {value}, {across}))"
     held = f"min(if(dst IS NULL, {value}, NULL))"
     merge = merge_by(graph, searches, f"{least} AS {value}", f"NOT ({least} <=> {held}) AS fresh")
-    return propagate(graph, seeds, merge, searches, steps, until)
+    return propagate(graph, seeds, merge, searches, steps, until, expected=expected)
 
 
 def merge_by(
@@ -117,7 +121,7 @@ def laid_out(
         if tasks == 1:
             # Rows and edges were counted and are too few to be worth a shuffle per step.
             yield state.frame.coalesce(1)
-        elif graph.table.small and count >= tasks:
+        elif graph.table.small and count >= min(tasks, graph.spark.sparkContext.defaultParallelism):
             # A search holds at most one row per node of a graph whose size is checked, so whole
             # searches can stay in their tasks, and neither their steps nor their joins shuffle.
             with settings(graph.spark, _KEEP_LAYOUT):

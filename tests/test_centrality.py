@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skylattice.errors import NotSettledError, UnknownAirportError
 from skylattice.operators import centrality, degrees, distributions
 from skylattice.operators.pagerank import converged_pagerank, pagerank
 from skylattice.operators.trips import Trips
+from skylattice.plans.sizing import TASK_ROWS, settings
 from tests import brute_force
 from tests.support import as_dict, frame, length_graph, random_edges, rows_of
 
@@ -23,6 +27,30 @@ def test_path_measures_equal_brute_force(spark, either_way):
     assert closeness == pytest.approx(brute_force.closeness(paths))
 
 
+def test_sources_run_in_blocks_whose_tasks_are_sized_by_their_output(spark):
+    edges = {ends: 1 + n % 3 for n in range(150) for ends in (("H", f"S{n}"), (f"S{n}", "H"))}
+    paths, rows_per_task = brute_force.all_shortest_paths(edges), []
+    budget = len(paths) // (20 * spark.sparkContext.defaultParallelism)
+
+    def reach(block):
+        assert not any(os.path.exists(folder.removeprefix("file:")) for folder in folders)
+        folders.extend(block.distances.folders)
+        tasks = block.distances.frame.groupBy(F.spark_partition_id()).count()
+        rows_per_task.append([count for _, count in rows_of(tasks)])
+        return centrality.reach_of_sources(block)
+
+    with settings(spark, {TASK_ROWS: str(budget)}):
+        folders, trips = [], Trips(length_graph(spark, edges))
+        closeness = trips.numbering.per_airport(*trips.reduce(reach))
+        through = as_dict(centrality.betweenness(trips), "airport", "paths_through")
+    assert len(rows_per_task) > 1 and sum(map(sum, rows_per_task)) == len(paths)
+    # A search stays whole, so a task may be over its budget by some searches.
+    assert max(map(max, rows_per_task)) <= budget + 5 * 151
+    found = as_dict(closeness, "airport", "closeness_centrality")
+    assert found == pytest.approx(brute_force.closeness(paths))
+    assert through["H"] == sum(through.values()) == 150 * 149
+
+
 def test_betweenness_along_a_line_deeper_than_one_checkpoint(spark):
     line = {(f"C{n:02}", f"C{n + 1:02}"): 1 for n in range(20)}
     found = sorted(rows_of(centrality.betweenness(Trips(length_graph(spark, line)))))

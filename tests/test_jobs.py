@@ -8,7 +8,7 @@ import pytest
 
 from skylattice import cli
 from skylattice.jobs import coordinates, graphs, ingest, network, paths
-from skylattice.operators import trips
+from skylattice.operators import searches
 from skylattice.queries import centrality_sql, components_sql, network_sql, routes_sql
 from skylattice.queries.defaults import (
     BUSIEST_CITY,
@@ -152,7 +152,7 @@ def test_a_split_delivers_both_sides(spark, tmp_path):
 def test_centralities_reuse_stored_paths(spark, awkward_dir, tmp_path, monkeypatch):
     flights = table_path(awkward_dir, "flights")
     paths.store_all_paths(spark, flights, str(tmp_path), include_unreachable=True)
-    monkeypatch.setattr(trips, "shortest_distances", must_not_run)
+    monkeypatch.setattr(searches, "shortest_distances", must_not_run)
     leaders = paths.compare_centralities(spark, flights, str(tmp_path), str(tmp_path / "paths"))
     assert_matches_sql(leaders, awkward_dir, centrality_sql.COMPARE_CENTRALITIES)
     for name, sql in {

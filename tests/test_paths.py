@@ -7,10 +7,11 @@ from math import inf
 
 import pytest
 
+from skylattice.operators.centrality import betweenness
 from skylattice.operators.edges import length_edges
 from skylattice.operators.paths import paths_from, route_between, shortest_distances
 from skylattice.operators.reach import closure_detours
-from skylattice.operators.routes import CityRoutes, one_search, timetable
+from skylattice.operators.routes import CityRoutes, distinct_searches, one_search, timetable
 from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding
 from skylattice.plans.graph import Graph
@@ -22,6 +23,7 @@ from tests.support import (
     flight_rows,
     frame,
     length_graph,
+    parse_edges,
     random_edges,
     rows_of,
 )
@@ -100,9 +102,36 @@ def test_a_search_for_one_destination_waits_for_a_shorter_way_with_more_legs(spa
     assert route_between(graph, "C0", "C12").first().distance == 12.0
 
 
-def test_lengths_too_small_to_count_are_refused(spark):
-    with pytest.raises(ArithmeticError):
-        paths_from(length_graph(spark, {("A", "B"): 1e30, ("B", "C"): 1, ("C", "B"): 1}), "A")
+def test_an_edge_too_short_to_change_a_sum_is_still_taken(spark, either_way):
+    graph = length_graph(spark, {("A", "B"): 100, ("B", "C"): 1e-15, ("A", "C"): 500})
+    assert ("C", 100.0, 2, ["A", "B", "C"]) in rows_of(paths_from(graph, "A"))
+    assert rows_of(route_between(graph, "A", "C")) == [("A", "C", "A → B → C", 100.0)]
+    trips = Trips(graph)
+    assert ("A", "C", 100.0, ["A", "B", "C"]) in rows_of(trips.paths())
+    assert as_dict(betweenness(trips), "airport", "paths_through") == {"A": 0, "B": 1, "C": 0}
+
+
+def test_among_legs_that_add_nothing_the_fewest_win_and_no_loop_forms(spark):
+    edges = {("S", "Z"): 1e30} | parse_edges("Z>C Z>B B>C C>B C>Z B>A C>A")
+    paths = as_dict(paths_from(length_graph(spark, edges), "S"), "airport", "path")
+    assert sorted(map("".join, paths.values())) == ["S", "SZ", "SZB", "SZBA", "SZC"]
+
+
+def test_unrelated_searches_do_not_pair_each_others_cities(spark, capsys):
+    day, count = date(2024, 3, 15), 30
+    rows = [(n, f"O{n}", "HUB", f"From {n}", None, 1.0, day, 1) for n in range(count)]
+    rows += [(count + n, "HUB", f"D{n}", None, f"To {n}", 1.0, day, 1) for n in range(count)]
+    requests = [(n, day, f"From {n}", f"To {n}") for n in range(count)]
+    searches = distinct_searches(frame(spark, requests, TABLES["route_requests"]))
+    routes = CityRoutes(timetable(frame(spark, rows, TABLES["flights"])), searches)
+    with discarding() as tables:
+        assert sorted(row[-2] for row in rows_of(routes.best())) == sorted(
+            f"O{n} → HUB → D{n}" for n in range(count)
+        )
+        assert {table.rows for table in tables if "path" in table.frame.columns} == {count}
+        pairs = routes._connected_pairs()
+        pairs.explain()
+        assert pairs.count() == count and "LeftSemi" not in capsys.readouterr().out
 
 
 def test_an_equally_short_detour_is_not_reported(spark):

@@ -146,6 +146,15 @@ def test_a_large_graph_is_not_shuffled_again_when_followed(spark, as_if_large, c
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_without_hubs_a_round_on_a_large_graph_has_one_exchange(spark, as_if_large, capsys):
+    ring = Graph(spark.range(400).selectExpr("id AS src", "(id + 1) % 400 AS dst"))
+    state = spark.range(400).selectExpr("id AS node", "1d AS rank")
+    with ring.sized():
+        for _ in range(3):
+            state = ring.follow(state).groupBy(F.expr("dst AS node")).agg(F.expr("sum(rank) rank"))
+        assert plan_of(state, capsys).count("Exchange hashpartitioning") == 1 + 3
+
+
 @pytest.mark.parametrize("keys", [[], ["third"]])
 def test_running_totals(spark, either_way, keys):
     rows = spark.range(450).selectExpr("id", "id % 3 = 0 AS third", "id % 7 AS amount")
