@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.learning.distances import estimate_distances, held_out_error
-from skylattice.learning.new_routes import PICKS, count_hits, predict_new_routes
+from skylattice.learning.new_routes import (
+    PICKS,
+    TRAINING_CANDIDATES,
+    count_hits,
+    predict_new_routes,
+)
 from skylattice.plans.checkpoints import discarding
 from skylattice.sources.airport_files import read_register
 from skylattice.sources.flight_records import read_flights
-from skylattice.sources.tables import publish
+from skylattice.sources.tables import one_row, publish
 
 
 @discarding()
@@ -29,13 +36,22 @@ def learn_distances(
 
 @discarding()
 def forecast_routes(
-    spark: SparkSession, flights: str, cutoff: str, output_dir: str, picks: int = PICKS
+    spark: SparkSession,
+    flights: str,
+    cutoff: str,
+    output_dir: str,
+    picks: int = PICKS,
+    training_candidates: int = TRAINING_CANDIDATES,
 ) -> DataFrame:
     """Pick each airport's most likely new destinations from the flights before ``cutoff``.
 
-    Writes ``picks``, which is returned, and ``hits``, how many of them were flown later.
+    Writes ``picks``, which is returned, ``hits``, how many of them were flown later, and
+    ``weights``, the model and whether it could be fitted. It learns from each airport's return
+    routes and at least its ``training_candidates`` most popular unserved destinations.
     """
     history = read_flights(spark, flights)
-    picked = publish(predict_new_routes(history, cutoff, picks), output_dir, "picks")
+    picked, weights = predict_new_routes(history, cutoff, picks, training_candidates)
+    picked = publish(picked, output_dir, "picks")
+    publish(one_row(spark, **asdict(weights)), output_dir, "weights")
     publish(count_hits(picked, history, cutoff), output_dir, "hits")
     return picked

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ from skylattice.plans.checkpoints import save
 _OUTLIER_FACTOR = 2.0
 # Errors grow with the distance from about this many miles on; routes are weighted accordingly.
 _ERROR_FLOOR_MILES = 100.0
-_MIN_TRAINING_ROUTES = 10
+# How strongly the factors are drawn towards the usual detour; one route outweighs it by far.
+_RIDGE = 1e-4
 _SHORTEST_FLIGHT_MILES = 1.0
 
 
@@ -45,12 +45,17 @@ def estimate_distances(flights: DataFrame, register: DataFrame, cutoff: Day) ->
 
 
 def held_out_error(estimates: DataFrame) -> DataFrame:
-    """One row: the held-out routes with a distance, and the model's error on them in miles."""
-    error = F.abs(F.col("predicted_distance") - F.col("observed_distance"))
-    return estimates.filter("held_out").agg(
+    """One row: the held-out routes with a distance, and the model's error on them in miles.
+
+    ``training_routes`` is the number of the others; where it is 0, nothing could be fitted.
+    """
+    held_out, observed = F.col("held_out"), F.col("observed_distance")
+    error = F.when(held_out, F.abs(F.col("predicted_distance") - observed))
+    return estimates.agg(
         F.count(error).alias("routes"),
         F.percentile_approx(error, 0.5).alias("median_absolute_error"),
         F.avg(error).alias("mean_absolute_error"),
+        F.count(F.when(~held_out, observed)).alias("training_routes"),
     )
 
 
@@ -67,15 +72,13 @@ def _features() -> list[Column]:
 
 
 def _fit(routes: DataFrame, usual_detour: float) -> Column:
-    """The fitted model as an expression; with too few routes, just the usual detour."""
+    """The usual detour plus a weighted ridge regression of what it leaves, as an expression."""
     bounds = (usual_detour / _OUTLIER_FACTOR, usual_detour * _OUTLIER_FACTOR)
-    training = routes.filter(F.col("detour").between(*bounds)).select(
-        array_to_vector(F.array(*_features())).alias("features"),
-        F.col("observed_distance").alias("label"),
-        F.pow(1 + _direct_miles() / _ERROR_FLOOR_MILES, -2).alias("weight"),
-    )
-    if training.count() < _MIN_TRAINING_ROUTES:
-        return usual_detour * _direct_miles()
-    model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(training)
-    terms = zip(model.coefficients.toArray().tolist(), _features())
-    return sum((factor * feature for factor, feature in terms), F.lit(model.intercept))
+    usual, terms = usual_detour * F.col("great_circle_miles"), [F.lit(1.0), *_features()]
+    weight = F.pow(1 + _direct_miles() / _ERROR_FLOOR_MILES, -2)
+    columns = [*terms, F.col("observed_distance") - usual]
+    sums = [F.coalesce(F.sum(weight * a * b), F.lit(0.0)) for a in terms for b in columns]
+    normal = np.array(routes.filter(F.col("detour").between(*bounds)).agg(*sums).first())
+    normal = normal.reshape(len(terms), len(columns))
+    factors = np.linalg.lstsq(normal[:, :-1] + _RIDGE * np.eye(len(terms)), normal[:, -1], rcond=None)
+    return sum((factor * term for factor, term in zip(factors[0].tolist(), terms)), usual)

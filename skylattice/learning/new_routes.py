@@ -26,6 +26,7 @@ from skylattice.plans.ordering import first_places, numbered
 from skylattice.plans.sizing import sized_for
 
 PICKS = 10
+TRAINING_CANDIDATES = 10
 
 # The share of the past, at its end, whose new routes the model learns to foresee.
 _LESSON_SHARE = 1 / 3
@@ -33,12 +34,13 @@ _LESSON_SHARE = 1 / 3
 
 @dataclass(frozen=True)
 class Weights:
-    """The factors of the score. The defaults serve when the past has nothing to learn from."""
+    """The factors of the score. Unless ``fitted``, the defaults rank by popularity alone."""
 
     origin_routes: float = 0.0
     incoming_routes: float = 1.0
     outgoing_routes: float = 0.0
     flown_back: float = 0.0
+    fitted: bool = False
 
     def appeal(self) -> Column:
         """The destination's part of the score."""
@@ -51,24 +53,35 @@ class Weights:
         return self.appeal() + origin + self.flown_back * F.col("flown_back")
 
 
-def predict_new_routes(flights: DataFrame, cutoff: Day, picks: int = PICKS) -> DataFrame:
-    """``(src, place, dst, score)``: each airport's picks, from flights before ``cutoff`` alone."""
+def predict_new_routes(
+    flights: DataFrame, cutoff: Day, picks: int = PICKS, candidates: int = TRAINING_CANDIDATES
+) -> tuple[DataFrame, Weights]:
+    """``(src, place, dst, score)``, each airport's picks, and the weights that led to them.
+
+    Both come from flights before ``cutoff`` alone. ``candidates`` is passed to ``learn_weights``.
+    """
     earlier = between_airports(flights).filter(F.col("fly_date") < as_date(cutoff))
     opened = legs(earlier).groupBy(*ROUTE).agg(F.min("fly_date").alias("opened"))
     past = save(opened, first=F.min("opened"), last=F.max("opened"))
-    with sized_for(past.spark, past.rows * picks):
-        return best_candidates(past, learn_weights(past, picks), picks)
+    with sized_for(past.spark, past.rows * max(picks, candidates)):
+        weights = learn_weights(past, candidates)
+        return best_candidates(past, weights, picks), weights
+
 
+def learn_weights(past: Saved, candidates: int = TRAINING_CANDIDATES) -> Weights:
+    """Fit a logistic regression that foresees the last part of the past from the part before.
 
-def learn_weights(past: Saved, picks: int = PICKS) -> Weights:
-    """Fit a logistic regression that foresees the last part of the past from the part before."""
+    Its examples are bounded: per origin, the return routes and the most popular unserved
+    destinations, ``candidates`` of them and up to one more per route. Without both flown and
+    unflown examples nothing can be fitted, and the result says so.
+    """
     if not past.rows:
         return Weights()
     days = (past.stats["last"] - past.stats["first"]).days
     split = past.stats["last"] - timedelta(days=int(days * _LESSON_SHARE))
     before = past.view(past.frame.filter(F.col("opened") < split))
     features = [*map(F.log1p, ("origin_degree", "in_degree", "out_degree")), F.col("flown_back")]
-    examples = _candidates(before, Weights(), picks).join(past.frame, ROUTE, "left")
+    examples = _candidates(before, Weights(), candidates).join(past.frame, ROUTE, "left")
     label = F.col("opened").isNotNull().cast("int")
     examples = save(
         examples.select(F.array(*features).alias("values"), label.alias("label")),
@@ -79,7 +92,7 @@ def learn_weights(past: Saved, picks: int = PICKS) -> Weights:
     floor = Matrices.dense(1, len(features), [0.0] * len(features))
     regression = LogisticRegression(regParam=1e-3, tol=1e-4, lowerBoundsOnCoefficients=floor)
     model = regression.fit(examples.frame.withColumn("features", array_to_vector("values")))
-    return Weights(*model.coefficients.toArray().round(6).tolist())
+    return Weights(*model.coefficients.toArray().round(6).tolist(), fitted=True)
 
 
 def best_candidates(edges: Saved, weights: Weights, picks: int = PICKS) -> DataFrame:

@@ -7,9 +7,13 @@ choice in each sweep, which keeps neighbours from swapping places forever.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.errors import NotSettledError
 from skylattice.functions.numbers import uniform_draw
 from skylattice.operators.components import weak_components, with_end_values
 from skylattice.operators.edges import both_ways, without_loops
@@ -21,19 +25,22 @@ _MOVING_SHARE = 0.6
 _SWEEPS_PER_TABLE = 4
 
 
-def communities(edges: DataFrame, sweeps: int = 5, levels: int = 4, seed: int = 0) -> DataFrame:
+def communities(
+    edges: DataFrame, tolerance: float = 0.005, max_sweeps: int = 200, seed: int = 0
+) -> DataFrame:
     """``(airport, community, community_size)`` for the airports linked to another.
 
-    Direction and repeats of ``edges`` are ignored. At each of up to ``levels`` levels, nodes get
-    ``sweeps`` chances to move, and the communities then become the nodes of the next level. A
-    community is connected and is named after its lowest code.
+    Direction and repeats of ``edges`` are ignored. Nodes move until all the moves that are left
+    would together add no more than ``tolerance`` to the modularity, and ``NotSettledError`` is
+    raised if that takes over ``max_sweeps``. The communities then become the nodes of the next
+    level, until one finds nothing to gain. A community is connected and named after its lowest code.
     """
     links = Graph(both_ways(without_loops(edges)).withColumn("weight", F.lit(1).cast("bigint")))
-    graph, assignments = links, []
-    for level in range(levels):
-        members = _move_nodes(graph, links.table.rows, sweeps, seed + level * sweeps)
+    graph, assignments, seeds = links, [], count(seed)
+    while True:
+        members, moved = _move_nodes(graph, links.table.rows, tolerance, islice(seeds, max_sweeps))
         assignments.append(members)
-        if members.stats["stayed_apart"] or level == levels - 1:
+        if not moved:
             break
         graph = _contract(graph, members)
 
@@ -50,31 +57,28 @@ def communities(edges: DataFrame, sweeps: int = 5, levels: int = 4, seed: int =
     return weak_components(inside).membership().toDF("airport", "community", "community_size")
 
 
-def _move_nodes(graph: Graph, total_weight: int, sweeps: int, seed: int) -> Saved:
-    """``(node, community, strength)`` after the sweeps, starting with every node on its own."""
+def _move_nodes(
+    graph: Graph, total_weight: int, tolerance: float, seeds: Iterable[int]
+) -> tuple[Saved, bool]:
+    """``(node, community)`` once the nodes, each alone at first, have settled; and if any had to."""
     with graph.sized():
         alone = graph.edges.groupBy(F.col("src").alias("node")).agg(F.expr("sum(weight) strength"))
-        members = save(alone.withColumn("community", F.col("node")))
-        for sweep in range(sweeps):
-            may_move = uniform_draw("node", seed=seed + sweep) < _MOVING_SHARE
-            moved = _choices(graph, members, total_weight).select(
-                "node",
-                "strength",
-                F.when(may_move, F.col("choice")).otherwise(F.col("community")).alias("community"),
-                (F.col("choice") != F.col("community")).alias("restless"),
-            )
-            restless = F.count_if("restless")
-            apart = (restless + F.count_if(F.col("node") != F.col("community"))) == 0
-            store = save if (sweep + 1) % _SWEEPS_PER_TABLE else save_table
-            previous, members = members, store(moved, restless=restless, stayed_apart=apart)
-            previous.discard()
-            if not members.stats["restless"]:
-                break
-    return members
+        stored = members = save(alone.withColumn("community", F.col("node")))
+        for sweep, seed in enumerate(seeds, start=1):
+            store = save if sweep % _SWEEPS_PER_TABLE else save_table
+            choices = store(_choices(graph, members, total_weight), gain=F.sum("gain"))
+            stored.discard()
+            if (choices.stats["gain"] or 0) <= tolerance:
+                return choices, sweep > 1
+            may_move = uniform_draw("node", seed=seed) < _MOVING_SHARE
+            community = F.when(may_move, F.col("choice")).otherwise(F.col("community"))
+            moved = choices.frame.select("node", "strength", community.alias("community"))
+            stored, members = choices, choices.view(moved)
+    raise NotSettledError("The communities have not settled within the sweeps allowed")
 
 
 def _choices(graph: Graph, members: Saved, total_weight: int) -> DataFrame:
-    """Each member with its ``choice``: the community where it adds most to the modularity."""
+    """Each member with its ``choice``: the community with the most ``gain`` in modularity."""
     neighbours = members.select("node AS dst", "community AS option")
     ties = lookup(without_loops(graph.edges), neighbours, ["dst"])
     options = (
@@ -89,7 +93,9 @@ def _choices(graph: Graph, members: Saved, total_weight: int) -> DataFrame:
     others = F.col("total") - F.when(home, strength).otherwise(0)
     gain = F.col("weight") - strength * (others / total_weight)
     best = F.max_by("option", F.struct(gain, home, F.xxhash64("option")))
-    return options.groupBy("node", "community", "strength").agg(best.alias("choice"))
+    rise = (F.max(gain) - F.max(F.when(home, gain))) * 2 / total_weight
+    nodes = options.groupBy("node", "community", "strength")
+    return nodes.agg(best.alias("choice"), rise.alias("gain"))
 
 
 def _contract(graph: Graph, members: Saved) -> Graph:

@@ -1,22 +1,24 @@
 """Path-based measures estimated from a sample of searches.
 
 Airports are sampled with known, unequal probabilities, and each search counts with the inverse of
-its probability. In a network that ``searches`` airports can cover, every airport is chosen and
-the answer is exact; in a larger one the work stays at about ``searches`` rows per airport instead
-of growing with the number of connected pairs.
+its probability. The number of searches follows from the ``error`` allowed, which is set at two and
+a half standard errors. In a network that so many airports can cover, every airport is chosen and
+the answer is exact; in a larger one the work stays at about that many rows per airport instead of
+growing with the number of connected pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.centrality import other_pairs
+from skylattice.operators.centrality import other_pairs, reach_of_sources
 from skylattice.operators.edges import without_loops
 from skylattice.operators.numbering import Numbering
-from skylattice.operators.paths import count_descendants, shortest_distances, shortest_trees
+from skylattice.operators.searches import Block, plan_blocks, reduce_blocks
 from skylattice.operators.sketches import rough_reach
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
@@ -26,70 +28,81 @@ from skylattice.plans.sizing import sized_for
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
+_STANDARD_ERRORS = 2.5
+_PIVOTS = 16
 
-def approximate_betweenness(graph: Graph, searches: int = 600, seed: int = 0) -> DataFrame:
-    """``(airport, betweenness_estimate)``; 0 for every airport that no path passes through.
 
-    Sources that reach little are cheap and are all taken, and so are sources that start a large
-    share of all trips.
+def approximate_betweenness(graph: Graph, error: float = 0.1, seed: int = 0) -> DataFrame:
+    """``(airport, betweenness_estimate)``, within ``error`` times the largest exact value.
+
+    It is 0 for every airport that no path passes through. Sources that reach little are cheap and
+    are all taken, and so are sources that start a large share of all trips.
     """
-    numbering = Numbering(graph)
-    sample = _sample(
-        numbering.graph, lambda reach, total: searches * F.greatest(1 / reach, reach / total), seed
-    )
-    trees = shortest_trees(numbering.graph, shortest_distances(numbering.graph, sample))
-    stopovers = count_descendants(numbering.graph, trees).filter("node != source")
-    estimate = F.expr("sum(descendants * weight)") / other_pairs(numbering.ids.rows)
-    by_airport = lookup(stopovers, sample, ["source"]).groupBy("node")
+    numbering, searches = Numbering(graph), _searches(error)
+    nodes = _with_reach(numbering.graph)
+    chance = searches * F.greatest(1 / F.col("reach"), _share_of_trips(nodes))
+    sample = _sample(nodes, chance, seed)
+
+    def stopovers(block: Block) -> DataFrame:
+        weighted = lookup(block.descendants.filter("node != source"), sample, ["source"])
+        return weighted.groupBy("node").agg(F.expr("sum(descendants * weight) AS paths"))
+
+    estimate = F.sum("paths") / other_pairs(numbering.ids.rows)
+    by_airport = _searched(numbering.graph, sample, numbering, stopovers).groupBy("node")
     return numbering.per_airport(by_airport.agg(estimate.alias("betweenness_estimate")))
 
 
-def approximate_closeness(
-    graph: Graph, searches: int = 400, standard_error: float = 0.04, seed: int = 0
-) -> DataFrame:
+def approximate_closeness(graph: Graph, error: float = 0.1, seed: int = 0) -> DataFrame:
     """``(airport, closeness_estimate)`` from each airport's distances to sampled destinations.
 
-    An airport that reaches few of them, or whose estimate has a relative standard error above
-    ``standard_error``, gets a search of its own and the exact value.
+    A destination is drawn in proportion to its remoteness from a few pivots, so one that would
+    dominate the sums is always taken (Chechik, Cohen and Kaplan, 2015). An airport that reaches few
+    of the sample, or whose estimate may be off by more than the relative ``error``, gets a search
+    of its own and the exact value.
     """
-    numbering = Numbering(graph)
+    numbering, searches = Numbering(graph), _searches(error)
     backward = numbering.graph.reversed()
-    sample = _sample(backward, lambda reach, _: searches / reach, seed)
-    trips = _weighted_trips(backward, sample)
-
-    weight, distance = F.col("weight"), F.col("distance")
-    total = F.sum(weight * distance)
-    mean = total / F.sum(weight)
-    moments = [F.sum(weight * (weight - 1) * F.pow(distance, power)) for power in range(3)]
-    variance = moments[2] - 2 * mean * moments[1] + mean * mean * moments[0]
-    trusted = (F.count("*") >= searches / 2) & (variance <= F.pow(standard_error * total, 2))
-    estimates = save(
-        trips.groupBy("node")
-        .agg((1 / mean).alias("closeness_estimate"), trusted.alias("trusted"))
-        .filter("trusted")
-        .drop("trusted")
-    ).frame
+    nodes = _with_reach(backward)
+    nodes = nodes.view(nodes.frame.join(_remoteness(numbering, seed), "node", "left"))
+    # Nothing is known about a destination that no pivot reaches, so it is taken as well.
+    remoteness = F.coalesce("remoteness", F.lit(float("inf")))
+    sample = _sample(nodes, searches / F.col("reach") * F.greatest(remoteness / 2, F.lit(1)), seed)
+
+    def sums(block: Block) -> DataFrame:
+        spreads = [f"sum(weight * (weight - 1) * pow(distance, {n})) AS moment{n}" for n in range(3)]
+        totals = ["count(*) AS seen", "sum(weight) AS reached", "sum(weight * distance) AS total"]
+        return _weighted_trips(block, sample).groupBy("node").agg(*map(F.expr, totals + spreads))
+
+    parts = _searched(backward, sample, numbering, sums)
+    totals = parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    mean = F.col("total") / F.col("reached")
+    variance = F.col("moment2") - 2 * mean * F.col("moment1") + mean * mean * F.col("moment0")
+    precise = variance <= F.pow(error / _STANDARD_ERRORS * F.col("total"), 2)
+    trusted = totals.filter((F.col("seen") >= searches / 2) & precise)
+    estimates = save(trusted.select("node", (1 / mean).alias("closeness_estimate"))).frame
 
     others = numbering.ids.frame.selectExpr("id AS node").join(estimates, "node", "left_anti")
-    exact = (
-        shortest_distances(numbering.graph, others.toDF("source"))
-        .frame.filter("node != source")
-        .groupBy(F.col("source").alias("node"))
-        .agg((1 / F.avg("distance")).alias("closeness_estimate"))
-    )
-    return numbering.per_airport(estimates.unionByName(exact))
+    exact = _searched(numbering.graph, save(others.toDF("source")), numbering, reach_of_sources)
+    return numbering.per_airport(estimates.union(exact.select("node", "closeness_centrality")))
 
 
 def trip_percentiles(
-    graph: Graph, percentiles: Sequence[int] = PERCENTILES, searches: int = 1000, seed: int = 0
+    graph: Graph, percentiles: Sequence[int] = PERCENTILES, error: float = 0.03, seed: int = 0
 ) -> DataFrame:
     """``(percentile_no, distance_estimate)`` of the shortest trips between connected airports.
 
-    A source is sampled in proportion to the number of trips that it starts.
+    The share of trips below an estimate is off by at most ``error``. A source is sampled in
+    proportion to the number of trips that it starts.
     """
-    numbered = Numbering(graph).graph
-    sample = _sample(numbered, lambda reach, total: searches * reach / total, seed)
-    trips = _weighted_trips(numbered, sample)
+    numbering = Numbering(graph)
+    nodes = _with_reach(numbering.graph)
+    # A share has a standard deviation of at most a half.
+    sample = _sample(nodes, _searches(2 * error) * _share_of_trips(nodes), seed)
+
+    def weights(block: Block) -> DataFrame:
+        return _weighted_trips(block, sample).groupBy("distance").agg(F.expr("sum(weight) weight"))
+
+    trips = _searched(numbering.graph, sample, numbering, weights)
     weight = F.col("weight")
     lengths = save(trips.groupBy("distance").agg(F.sum(weight).alias("weight")), all=F.sum(weight))
     share_below = F.col("below") / F.lit(lengths.stats["all"]).cast("double")
@@ -102,27 +115,60 @@ def trip_percentiles(
     )
 
 
-def _sample(graph: Graph, probability: Callable[[Column, Column], Column], seed: int) -> Saved:
-    """``(source, weight)``, drawn with a ``probability`` of a node's reach and the total reach.
+def _searches(error: float) -> int:
+    """The sample size for a relative ``error``, if the values vary by as much as their mean."""
+    if error <= 0:
+        raise ValueError(f"The error must be positive, not {error}")
+    return ceil((_STANDARD_ERRORS / error) ** 2)
 
-    The draw is systematic. Nodes stand in a line, those with similar reach and the same nearest
-    neighbour together since their trips resemble each other, and one is taken wherever the
-    running sum of probabilities passes a whole number.
-    """
+
+def _with_reach(graph: Graph) -> Saved:
+    """The nodes with an edge to another, with their rough ``reach`` and nearest ``neighbour``."""
     reach = rough_reach(graph)
     with graph.sized():
         nearest = without_loops(graph.edges).groupBy(F.col("src").alias("node"))
         nearest = nearest.agg(F.min(F.struct("length", "dst")).dst.alias("neighbour"))
-        nodes = save(reach.join(nearest, "node"), total=F.sum("reach"))
-    chance = probability(F.col("reach"), F.lit(nodes.stats["total"]).cast("double"))
+        return save(reach.join(nearest, "node"), total=F.sum("reach"))
+
+
+def _share_of_trips(nodes: Saved) -> Column:
+    return F.col("reach") / F.lit(nodes.stats["total"]).cast("double")
+
+
+def _remoteness(numbering: Numbering, seed: int) -> DataFrame:
+    """The greatest distance of each node from a pivot, in units of that pivot's mean distance."""
+    pivots = _sample(_with_reach(numbering.graph), _PIVOTS / F.col("reach"), seed + 1)
+
+    def ratios(block: Block) -> DataFrame:
+        means = save(reach_of_sources(block).selectExpr("node AS source", "closeness_centrality"))
+        trips = lookup(block.distances.frame, means, ["source"])
+        return trips.groupBy("node").agg(F.expr("max(distance * closeness_centrality) AS ratio"))
+
+    found = _searched(numbering.graph, pivots, numbering, ratios)
+    return found.groupBy("node").agg(F.max("ratio").alias("remoteness"))
+
+
+def _sample(nodes: Saved, chance: Column, seed: int) -> Saved:
+    """``(source, weight)`` for rows of ``_with_reach`` that are each drawn with their ``chance``.
+
+    The draw is systematic. Nodes stand in a line, those with similar reach and the same nearest
+    neighbour together since their trips resemble each other, and one is taken wherever the
+    running sum of probabilities passes a whole number.
+    """
     weighed = nodes.frame.withColumn("chance", F.least(chance, F.lit(1.0)))
-    line = [F.round(F.log2("reach")), F.xxhash64("neighbour", F.lit(seed)), "node"]
-    with sized_for(graph.spark, nodes.rows):
+    scrambled = [F.xxhash64(name, F.lit(seed)) for name in ("neighbour", "node")]
+    line = [F.round(F.log2("reach")), *scrambled]
+    with sized_for(nodes.spark, nodes.rows):
         lined_up = total_before(weighed, "before", F.col("chance"), [], line, nodes.rows)
         taken = lined_up.filter("chance = 1 OR floor(before + chance) > floor(before)")
         return save(taken.selectExpr("node AS source", "1 / chance AS weight"))
 
 
-def _weighted_trips(graph: Graph, sample: Saved) -> DataFrame:
-    trips = shortest_distances(graph, sample).frame.filter("node != source")
-    return lookup(trips, sample, ["source"])
+def _searched(
+    graph: Graph, sources: Saved, numbering: Numbering, reducer: Callable[[Block], DataFrame]
+) -> DataFrame:
+    return reduce_blocks(plan_blocks(graph, sources, numbering.ids.rows), reducer)[0]
+
+
+def _weighted_trips(block: Block, sample: Saved) -> DataFrame:
+    return lookup(block.distances.frame.filter("node != source"), sample, ["source"])

@@ -29,20 +29,18 @@ def component_summary(membership: DataFrame) -> DataFrame:
     fit in a row, use the membership table itself.
     """
     frequencies = membership.filter("airport = component").groupBy("component_size").count()
-    descending = F.sort_array(F.collect_list(F.struct("component_size", "count")), asc=False)
-    runs = F.transform(
+    members = largest_component(membership).select("airport")
+    runs = frequencies.select(F.struct("component_size", "count").alias("run"))
+    descending = F.sort_array(F.collect_list("run"), asc=False)
+    sizes = F.transform(
         descending, lambda run: F.array_repeat(run["component_size"], run["count"].cast("int"))
     )
-    sizes = frequencies.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("number_of_components"),
-        F.flatten(runs).alias("component_sizes"),
-        F.max("component_size").alias("largest_component_size"),
+    return runs.unionByName(members, allowMissingColumns=True).agg(
+        F.coalesce(F.sum("run.count"), F.lit(0)).alias("number_of_components"),
+        F.flatten(sizes).alias("component_sizes"),
+        F.max("run.component_size").alias("largest_component_size"),
+        F.sort_array(F.collect_list("airport")).alias("largest_component_airports"),
     )
-    members = largest_component(membership).agg(
-        F.sort_array(F.collect_list("airport")).alias("largest_component_airports")
-    )
-    halves = sizes.unionByName(members, allowMissingColumns=True)
-    return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
 
 
 def component_profiles(graph: Graph) -> DataFrame:

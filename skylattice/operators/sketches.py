@@ -18,7 +18,7 @@ ROUGH_PRECISION = 8
 REACH_PRECISION = 11
 DAY_PRECISION = 14
 
-# A rough reach that grows by less than this factor is not passed on.
+# A rough reach is passed on once it exceeds the value last sent by this factor.
 _NOTABLE_GROWTH = 1.02
 
 _UNION = "hll_union_agg(sketch) AS sketch"
@@ -42,10 +42,12 @@ def reach_by_legs(graph: Graph, max_legs: int = 4, precision: int = REACH_PRECIS
 
 def rough_reach(graph: Graph) -> DataFrame:
     """``(node, reach)``: roughly how many nodes each reaches; good enough to plan a sample."""
-    grew = f"{_ESTIMATE} > {_NOTABLE_GROWTH}d * max(if(dst IS NULL, reach, NULL)) AS fresh"
-    merge = merge_by(graph, [], _UNION, f"{_ESTIMATE} AS reach", grew)
-    seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", "1L AS reach")
-    return propagate(graph.reversed(), seeds, merge).frame.select("node", "reach")
+    sent = "max(if(dst IS NULL, sent, NULL))"
+    grew = f"{_ESTIMATE} > {_NOTABLE_GROWTH}d * {sent}"
+    merge = merge_by(graph, [], _UNION, f"if({grew}, {_ESTIMATE}, {sent}) AS sent", f"{grew} AS fresh")
+    seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", "1L AS sent")
+    grown = propagate(graph.reversed(), seeds, merge).frame
+    return grown.select("node", F.hll_sketch_estimate("sketch").alias("reach"))
 
 
 def day_summaries(flights: DataFrame, precision: int = DAY_PRECISION) -> DataFrame:

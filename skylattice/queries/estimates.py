@@ -21,21 +21,21 @@ from skylattice.sources.tables import load, table_path, table_paths
 
 
 @keep_result_only
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_betweenness(spark: SparkSession, data_dir: str, error: float = 0.1) -> DataFrame:
     """Every airport's betweenness, estimated from a sample of sources."""
-    return estimates.approximate_betweenness(_by_length(spark, data_dir))
+    return estimates.approximate_betweenness(_by_length(spark, data_dir), error=error)
 
 
 @keep_result_only
-def approx_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_closeness(spark: SparkSession, data_dir: str, error: float = 0.1) -> DataFrame:
     """Every airport's closeness, estimated from a sample of destinations."""
-    return estimates.approximate_closeness(_by_length(spark, data_dir))
+    return estimates.approximate_closeness(_by_length(spark, data_dir), error=error)
 
 
 @keep_result_only
-def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_percentiles(spark: SparkSession, data_dir: str, error: float = 0.03) -> DataFrame:
     """Estimated lengths of short, typical and long shortest trips."""
-    return estimates.trip_percentiles(_by_length(spark, data_dir))
+    return estimates.trip_percentiles(_by_length(spark, data_dir), error=error)
 
 
 @keep_result_only

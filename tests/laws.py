@@ -61,7 +61,11 @@ def assert_close_betweenness(estimates: DataFrame, paths: dict) -> None:
 
 
 def assert_close_closeness(estimates: DataFrame, paths: dict) -> None:
-    exact, found = brute_force.closeness(paths), as_dict(estimates, "airport", "closeness_estimate")
+    assert_near_closeness(estimates, brute_force.closeness(paths))
+
+
+def assert_near_closeness(estimates: DataFrame, exact: dict) -> None:
+    found = as_dict(estimates, "airport", "closeness_estimate")
     assert found.keys() == exact.keys()
     assert all(abs(found[airport] - value) <= 0.25 * value for airport, value in exact.items())
     near = sum(abs(found[airport] - value) <= 0.1 * value for airport, value in exact.items())

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import pytest
+
+from skylattice.errors import NotSettledError
 from skylattice.operators.communities import communities
 from skylattice.operators.components import strong_components, weak_components
 from skylattice.operators.fragmentation import component_summary
 from skylattice.plans.checkpoints import discarding
-from tests import brute_force
+from tests import brute_force, laws
 from tests.support import as_dict, capacity_frame, length_graph, parse_edges, random_edges, rows_of
 
 
@@ -41,3 +44,14 @@ def test_cliques_on_a_ring_are_found_as_communities(spark, as_if_large):
     edges |= {(f"{town}0", f"{next_town}1"): 1 for town, next_town in zip("ABCD", "BCDA")}
     found = as_dict(communities(capacity_frame(spark, edges)), "airport", "community")
     assert found == {airport: f"{airport[0]}0" for airport in brute_force.nodes_of(edges)}
+
+
+def test_communities_of_a_long_chain_and_a_grid_settle(spark):
+    edges = {(f"C{n}", f"C{n + 1}"): 1 for n in range(600)}
+    edges |= {(f"G{n}", f"G{n + step}"): 1 for n in range(380) for step in (20, n % 20 < 19)}
+    laws.assert_good_communities(communities(capacity_frame(spark, edges)), edges)
+
+
+def test_communities_that_have_not_settled_are_refused(spark):
+    with pytest.raises(NotSettledError):
+        communities(capacity_frame(spark, "A>B B>C C>D D>E"), max_sweeps=1)

@@ -15,6 +15,7 @@ from skylattice.learning.roles import airport_roles
 from skylattice.operators import estimates
 from skylattice.operators.centrality import MEASURES
 from skylattice.plans.checkpoints import discarding, save
+from skylattice.plans.graph import Graph
 from skylattice.sources.schemas import REGISTER, TABLES
 from skylattice.sources.tables import load
 from tests import brute_force, laws
@@ -45,20 +46,48 @@ def spokes():
 
 
 @pytest.mark.parametrize(
-    ("estimate", "assert_close"),
+    ("estimate", "error", "assert_close"),
     [
-        (estimates.approximate_betweenness, laws.assert_close_betweenness),
-        (estimates.approximate_closeness, laws.assert_close_closeness),
-        (estimates.trip_percentiles, laws.assert_close_percentiles),
+        (estimates.approximate_betweenness, 0.205, laws.assert_close_betweenness),
+        (estimates.approximate_closeness, 0.205, laws.assert_close_closeness),
+        (estimates.trip_percentiles, 0.1025, laws.assert_close_percentiles),
     ],
 )
-def test_a_sample_is_close_without_listing_all_pairs(spark, spokes, estimate, assert_close):
+def test_150_searches_are_close_without_all_pairs(spark, spokes, estimate, error, assert_close):
     edges, paths = spokes
     with discarding() as checkpoints:
-        assert_close(estimate(length_graph(spark, edges), searches=150), paths)
+        assert_close(estimate(length_graph(spark, edges), error=error), paths)
         assert max(saved.rows for saved in checkpoints) < len(paths) / 2
 
 
+@pytest.fixture(scope="module")
+def far_dead_end(spark):
+    """One hub with 2,000 spokes and a dead end that outweighs them all; and the spokes' miles."""
+    draw = random.Random(3)
+    miles = {f"S{number}": draw.randint(50, 150) for number in range(2000)}
+    edges = {ends: miles[spoke] for spoke in miles for ends in (("H", spoke), (spoke, "H"))}
+    return length_graph(spark, edges | {("H", "END"): 200_000}).table, miles
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_default_closeness_never_overlooks_a_far_dead_end(spark, far_dead_end, seed):
+    edges, miles = far_dead_end
+    from_hub = sum(miles.values()) + 200_000
+    exact = {spoke: 2001 / (2000 * own + from_hub) for spoke, own in miles.items()}
+    with discarding() as checkpoints:
+        found = estimates.approximate_closeness(Graph(edges), seed=seed)
+        laws.assert_near_closeness(found, exact | {"H": 2001 / from_hub, "END": 0})
+        assert max(saved.rows for saved in checkpoints) < 2002**2 / 2
+
+
+def test_default_betweenness_is_sampled_and_close(spark, far_dead_end):
+    with discarding() as checkpoints:
+        found = estimates.approximate_betweenness(Graph(far_dead_end[0]))
+        passed = rows_of(found.filter("betweenness_estimate != 0"))
+        assert passed == [("H", pytest.approx(2000 / 2001, rel=0.1))]
+        assert max(saved.rows for saved in checkpoints) < 2002**2 / 2
+
+
 def test_picks_equal_scoring_every_pair(spark, either_way):
     edges = {route: 1 for route in random_edges(seed=9, count=160) if route[0] != route[1]}
     leaving, arriving = (Counter(ends) for ends in zip(*edges))
@@ -78,10 +107,25 @@ def test_picks_equal_scoring_every_pair(spark, either_way):
 def test_later_flights_do_not_change_the_picks(spark, awkward_dir):
     flights = load(spark, awkward_dir, "flights")
     earlier = flights.filter(f"fly_date < '{CUTOFF}'")
-    picks = [rows_of(predict_new_routes(rows, CUTOFF)) for rows in (flights, earlier)]
+    picks = [rows_of(predict_new_routes(rows, CUTOFF)[0]) for rows in (flights, earlier)]
     assert_same_rows(*picks)
 
 
+def test_a_past_without_a_lesson_is_reported_as_not_fitted(spark):
+    picks, weights = predict_new_routes(frame(spark, flight_rows("A>B"), TABLES["flights"]), CUTOFF)
+    assert not weights.fitted and [row[:3] for row in rows_of(picks)] == [("B", 1, "A")]
+
+
+@pytest.mark.parametrize(("routes", "predicted"), [(0, 345.5), (3, 420)])
+def test_few_routes_are_fitted_by_the_same_model(spark, routes, predicted):
+    register = frame(spark, [(f"P{n}", "", "", 10.0 + n, 5.0) for n in range(7)], REGISTER)
+    known = flight_rows(" ".join(f"P0>P{n}:{80 * n + 20}" for n in range(1, routes + 1)))
+    later = flight_rows("P1>P6:420", date(2024, 6, 1), first_id=100)
+    found = estimate_distances(frame(spark, known + later, TABLES["flights"]), register, CUTOFF)
+    assert found.filter("held_out").first().predicted_distance == pytest.approx(predicted, rel=1e-3)
+    assert held_out_error(found).first().training_routes == routes
+
+
 def test_hits_count_only_later_flights(spark):
     rows = flight_rows("A>B") + flight_rows("A>C A>C C>A", date(2024, 5, 1), first_id=1)
     flights = frame(spark, rows, TABLES["flights"])
@@ -97,7 +141,7 @@ def test_held_out_routes_do_not_shape_the_distance_model(spark):
     found = estimate_distances(frame(spark, known + later, TABLES["flights"]), register, CUTOFF)
     predicted = as_dict(found.filter("held_out"), "src", "predicted_distance")
     assert predicted == pytest.approx({"P1": 420, "P2": 420}, rel=1e-3)
-    assert rows_of(held_out_error(found))[0] == pytest.approx((2, 80, 80), rel=1e-2)
+    assert rows_of(held_out_error(found))[0] == pytest.approx((2, 80, 80, 13), rel=1e-2)
 
 
 @pytest.mark.parametrize("airports", [0, 1, 3])
