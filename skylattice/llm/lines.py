@@ -136,7 +136,7 @@ class LineIndex:
         filters = with_parts(self._latest("filters"), crowded, ["shard"])
         filters = filters.withColumn("part", every_part()).groupBy("shard", "part")
         suspects = asking.groupBy("shard", "part").cogroup(filters)
-        suspects = store(suspects.applyInArrow(_probe_filter, asking.schema)).frame
+        suspects = store(suspects.applyInArrow(_probe_filter, asking.schema).drop("_parts")).frame
         common = lookup(suspects, store(self._latest("common")), ["key"])
         dropped = common.filter("NOT doc_id <=> keeper").groupBy("row")
         without = F.arrow_udf(_without, "text string, n_lines long, n_dropped long")
