@@ -92,7 +92,7 @@ def save_table(frame: DataFrame, **stats: Column) -> Saved:
     spark = frame.sparkSession
     folder = scratch_path(spark, "step")
     observed, observation = _observe(frame, stats)
-    observed.write.parquet(folder)
+    observed.write.parquet(folder, compression="zstd")
     return _measured(spark.read.schema(frame.schema).parquet(folder), observation, folder)
 
 
