@@ -8,6 +8,8 @@ empty table stays empty; the operators of ``skylattice.llm`` state the details.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,17 @@ from skylattice.llm.corpus import free_name
 from skylattice.llm.jaccard import NearCopies
 from skylattice.llm.lines import remove_common_lines
 from skylattice.llm.mixing import mix_sources
-from skylattice.llm.queries import LINE_RULE, RECIPE, TOXIC_SCORE, packing_manifest, read
-from skylattice.llm.storage import store
+from skylattice.llm.packing import pack_pieces
+from skylattice.llm.queries import (
+    LINE_RULE,
+    RECIPE,
+    SEQUENCE_TOKENS,
+    TOXIC_SCORE,
+    read,
+    token_pieces,
+)
+from skylattice.llm.storage import store_only
 from skylattice.llm.toxicity import fit_toxicity, score_toxicity
-from skylattice.plans.checkpoints import discarding
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +57,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row of the mix its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize every row of the mix, and give each piece of ``ids`` its place in a sequence."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -66,13 +75,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Once a stage is written, its input and its intermediate tables are freed.
     """
-    docs, written = read(spark, sf_dir, "documents"), []
+    docs, previous = read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        with discarding() as made:
-            result = store(stage(spark, docs, sf_dir))
-            # The result was saved last; it is spared, and the previous one goes in its place.
-            made[-1:], written = written, [result]
-        docs = result.frame
+        result = store_only(partial(stage, spark, docs, sf_dir))
+        if previous is not None:
+            previous.discard()
+        docs, previous = result.frame, result
     return docs
 
 

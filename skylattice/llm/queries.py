@@ -52,14 +52,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(_texts(spark, data_dir))
+    return pack_pieces(token_pieces(_texts(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` under the standard tokenizer, with their ``ids`` and ``ids_crc32``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from skylattice.plans.checkpoints import Saved, save_table
+from skylattice.plans.checkpoints import Saved, save_results, save_table
 from skylattice.plans.sizing import broadcast_limit, settings
 
 # Once a step is stored nothing reads its shuffle files again, and they can be twice the corpus.
@@ -29,5 +30,13 @@ class Stored(Saved):
 def store(frame: DataFrame, **stats: Column) -> Stored:
     """Write ``frame`` as Parquet; its size and the aggregates in ``stats`` come from that pass."""
     with settings(frame.sparkSession, _FREE_SHUFFLES):
-        saved = save_table(frame, **stats)
+        return _stored(save_table(frame, **stats))
+
+
+def store_only(build: Callable[[], DataFrame]) -> Stored:
+    """Store the frame that ``build`` returns, and free all that it stored on the way."""
+    return _stored(*save_results(build() for _ in range(1)))
+
+
+def _stored(saved: Saved) -> Stored:
     return Stored(saved.frame, saved.rows, saved.bytes, saved.stats, saved.folders)
