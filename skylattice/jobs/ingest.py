@@ -12,6 +12,8 @@ from skylattice.sources.flight_records import MONTH, VERDICT
 from skylattice.sources.lines import first_lines, read_lines
 from skylattice.sources.tables import publish
 
+_RAW = ("file_name", "line_no", "line_text")
+
 
 @discarding()
 def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def ingest_flights(spark: SparkSession, flight_files: str, output_dir: str) -> D
     accepted = F.isnull("reason")
     judged = parsed.filter(accepted | F.isnull("filler")).select(
         *record_columns(parsed),
-        *(F.when(~accepted, F.col(name)).alias(name) for name in ("file_name", "line_no", "line_text")),
+        *(F.when(~accepted, F.col(name)).alias(name) for name in _RAW),
         "reason",
         F.when(accepted, "accepted").otherwise("rejected").alias(VERDICT),
         F.when(accepted, F.trunc("fly_date", "month")).alias(MONTH),

@@ -80,5 +80,6 @@ def _fit(routes: DataFrame, usual_detour: float) -> Column:
     sums = [F.coalesce(F.sum(weight * a * b), F.lit(0.0)) for a in terms for b in columns]
     normal = np.array(routes.filter(F.col("detour").between(*bounds)).agg(*sums).first())
     normal = normal.reshape(len(terms), len(columns))
-    factors = np.linalg.lstsq(normal[:, :-1] + _RIDGE * np.eye(len(terms)), normal[:, -1], rcond=None)
-    return sum((factor * term for factor, term in zip(factors[0].tolist(), terms)), usual)
+    ridged = normal[:, :-1] + _RIDGE * np.eye(len(terms))
+    factors, *_ = np.linalg.lstsq(ridged, normal[:, -1], rcond=None)
+    return sum((factor * term for factor, term in zip(factors.tolist(), terms)), usual)

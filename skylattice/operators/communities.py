@@ -33,7 +33,7 @@ def communities(
     Direction and repeats of ``edges`` are ignored. Nodes move until all the moves that are left
     would together add no more than ``tolerance`` to the modularity, and ``NotSettledError`` is
     raised if that takes over ``max_sweeps``. The communities then become the nodes of the next
-    level, until one finds nothing to gain. A community is connected and named after its lowest code.
+    level, until one finds nothing to gain. Each is connected and named after its lowest code.
     """
     links = Graph(both_ways(without_loops(edges)).withColumn("weight", F.lit(1).cast("bigint")))
     graph, assignments, seeds = links, [], count(seed)
@@ -60,7 +60,7 @@ def communities(
 def _move_nodes(
     graph: Graph, total_weight: int, tolerance: float, seeds: Iterable[int]
 ) -> tuple[Saved, bool]:
-    """``(node, community)`` once the nodes, each alone at first, have settled; and if any had to."""
+    """``(node, community)`` once the nodes, at first alone, settle, and whether any moved."""
     with graph.sized():
         alone = graph.edges.groupBy(F.col("src").alias("node")).agg(F.expr("sum(weight) strength"))
         stored = members = save(alone.withColumn("community", F.col("node")))

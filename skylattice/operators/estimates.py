@@ -69,7 +69,7 @@ def approximate_closeness(graph: Graph, error: float = 0.1, seed: int = 0) -> Da
     sample = _sample(nodes, searches / F.col("reach") * F.greatest(remoteness / 2, F.lit(1)), seed)
 
     def sums(block: Block) -> DataFrame:
-        spreads = [f"sum(weight * (weight - 1) * pow(distance, {n})) AS moment{n}" for n in range(3)]
+        spreads = [f"sum(weight * (weight - 1) * pow(distance, {n})) moment{n}" for n in range(3)]
         totals = ["count(*) AS seen", "sum(weight) AS reached", "sum(weight * distance) AS total"]
         return _weighted_trips(block, sample).groupBy("node").agg(*map(F.expr, totals + spreads))
 

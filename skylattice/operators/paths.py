@@ -226,7 +226,8 @@ def _with_level_legs(graph: Graph, distances: Saved, trees: Saved) -> Saved:
         arrivals = legs.selectExpr(*node[:-1], "dst AS node", "distance", "node AS previous")
         waiting = distances.frame.join(placed, node, "left_anti")
         arrivals = arrivals.join(waiting, [*node, "distance"], "left_semi")
-        added = save_table(arrivals.groupBy(*node, "distance").agg(F.expr("min(previous) previous")))
+        lowest = F.min("previous").alias("previous")
+        added = save_table(arrivals.groupBy(*node, "distance").agg(lowest))
     if not added.rows:
         raise ValueError("These are not shortest distances of this graph")
     return replace(trees.plus([added]), stats=trees.stats)

@@ -43,8 +43,8 @@ def leg_count_distribution(graph: Graph) -> DataFrame:
     """How many ordered pairs of airports lie each number of ``legs`` apart."""
     numbering = Numbering(graph)
     blocks = plan_blocks(numbering.graph, numbering.all_sources(), numbering.ids.rows, length="1")
-    [reached] = reduce_blocks(blocks, lambda block: block.distances.frame.groupBy("distance").count())
-    by_legs = reached.filter("distance > 0").groupBy(F.expr("int(distance) AS legs"))
+    [found] = reduce_blocks(blocks, lambda block: block.distances.frame.groupBy("distance").count())
+    by_legs = found.filter("distance > 0").groupBy(F.expr("int(distance) AS legs"))
     pairs = F.col("pairs")
     counts = save(by_legs.agg(F.sum("count").alias("pairs")), total=F.sum(pairs))
     share = (F.col("fewer") + pairs) / F.lit(counts.stats["total"]).cast("double")

@@ -44,7 +44,8 @@ def rough_reach(graph: Graph) -> DataFrame:
     """``(node, reach)``: roughly how many nodes each reaches; good enough to plan a sample."""
     sent = "max(if(dst IS NULL, sent, NULL))"
     grew = f"{_ESTIMATE} > {_NOTABLE_GROWTH}d * {sent}"
-    merge = merge_by(graph, [], _UNION, f"if({grew}, {_ESTIMATE}, {sent}) AS sent", f"{grew} AS fresh")
+    sending = f"if({grew}, {_ESTIMATE}, {sent}) AS sent"
+    merge = merge_by(graph, [], _UNION, sending, f"{grew} AS fresh")
     seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", "1L AS sent")
     grown = propagate(graph.reversed(), seeds, merge).frame
     return grown.select("node", F.hll_sketch_estimate("sketch").alias("reach"))

@@ -53,7 +53,7 @@ class Graph:
         return sized_for(self.spark, self.table.rows)
 
     def prepare(self) -> None:
-        """Lay the edges out for searches now, so that the layout outlives a ``discarding`` block."""
+        """Lay the edges out now, so that the layout outlives a later ``discarding`` block."""
         _ = self._broadcast_ways if self.table.small else self._slices
 
     def follow(self, rows: DataFrame, crowd: int = 1) -> DataFrame:
@@ -128,8 +128,8 @@ class Graph:
         hubs = hot_keys(self.edges, keys, self._slice_rows)
         edges = self.edges
         if hubs.rows:
-            edges = with_parts(edges, hubs, keys).withColumn("_slice", part_of("dst")).drop("_parts")
-            keys.append("_slice")
+            edges = with_parts(edges, hubs, keys).withColumn("_slice", part_of("dst"))
+            edges, keys = edges.drop("_parts"), [*keys, "_slice"]
         tasks = tasks_for(self.spark, self.table.rows)
         tasks = max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         laid_out = edges.repartition(tasks, *keys).sortWithinPartitions(*keys)

@@ -113,8 +113,8 @@ class VersionedTable:
         upcoming = self.next_version()
         number = upcoming if version is None else version
         if number >= upcoming:
-            names = self.schema.names
-            marked = [F.col(name).alias(name, metadata={"key": name in self.keys}) for name in names]
+            marks = {name: {"key": name in self.keys} for name in self.schema.names}
+            marked = [F.col(name).alias(name, metadata=mark) for name, mark in marks.items()]
             publish(rows.select(*marked), self.path, f"{number:010d}-{kind}")
 
     def _live_folders(self, before: int | None, since: int = 0) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import pairwise
 from math import inf, pi
 from statistics import NormalDist, mean, stdev
 
@@ -66,7 +67,11 @@ ONE_PASS = {
             + flight_rows("A>B:5 A>B:5 A>B:-1", date(2024, 3, 25), first_id=2)
             + [(no, None, None, None, None, inf, None, None) for no in (5, 6)]
         },
-        [("2024-03", 4, 0, 1, 2, 1, 3), ("2024-04", 1, 0, 0, 0, 0, 0), ("unknown", 2, 2, 0, 2, 1, 0)],
+        [
+            ("2024-03", 4, 0, 1, 2, 1, 3),
+            ("2024-04", 1, 0, 0, 0, 0, 0),
+            ("unknown", 2, 2, 0, 2, 1, 0),
+        ],
     ),
     "city_airports": (
         {
@@ -79,8 +84,7 @@ ONE_PASS = {
         {
             **flown("A>B:10 A>B:-1 A>B:30 B>A:10 B>A:10 B>A:21 A>C:5 A>C:5 A>C:10 A>D:0 A>A:1"),
             "airport_coordinates": [
-                (code, None, None, latitude, longitude)
-                for code, latitude, longitude in (("A", 0.0, 1.0), ("B", 0.0, 91.0), ("C", 0.0, 0.0))
+                (code, None, None, 0.0, east) for code, east in zip("ABC", (1.0, 91.0, 0.0))
             ],
         },
         [
@@ -229,7 +233,10 @@ ITERATIVE = {
         [(MARCH, 1, "B", 0.13875), (MARCH, 2, "A", 0.075)]
         + [(APRIL, place, code, 1 / 6) for place, code in enumerate("ABCDE", start=1)],
     ),
-    "component_profiles": (NETWORK, [("A", 5, 8, 0.8, Q), ("L", 1, 1, 0.0, "L"), ("Y", 2, 1, 1.0, "Y")]),
+    "component_profiles": (
+        NETWORK,
+        [("A", 5, 8, 0.8, Q), ("L", 1, 1, 0.0, "L"), ("Y", 2, 1, 1.0, "Y")],
+    ),
     "largest_component_graph": (flown("C>D:1 Z>B:2 Z>B:-1 A>A B>B"), [("Z", "B", -1.0)]),
     "components_for_windows": (
         NETWORK,
@@ -291,7 +298,8 @@ def test_bins_of_the_centralities_along_a_line(study):
     expected = []
     for measure, values in CENTRALITIES.items():
         edges = [min(values) + no * (max(values) - min(values)) / 20 for no in range(21)]
-        expected += [(measure, no, *edges[no : no + 2], filled[measure].count(no)) for no in range(20)]
+        for no, bounds in enumerate(pairwise(edges)):
+            expected.append((measure, no, *bounds, filled[measure].count(no)))
     assert_same_rows(study("centrality_histogram", LINE), expected)
 
 

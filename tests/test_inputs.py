@@ -57,7 +57,8 @@ def test_every_form_gives_the_same_graph_and_components(spark, forms, tmp_path,
 @pytest.mark.parametrize(("form", "column"), [("by_day", "fly_date"), (FORMS[4], "fly_month")])
 def test_a_window_reads_only_its_partitions(spark, forms, capsys, form, column):
     read_window(spark, str(forms / form), *MARCH).explain("formatted")
-    [filters] = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out.splitlines()
+    [filters] = [line for line in plan if "PartitionFilters" in line]
     assert column in filters and "<= 2024-03-31" in filters
 
 
