@@ -3,29 +3,35 @@
 Documents with equal sets become one *set*, and sets with equal prefix and size one *group*, each
 named after its least row. Groups that share a prefix shingle are filtered as a whole by length and
 position; only then are they expanded to their members, which are verified (Bouros, Ge and Mamoulis,
-"Spatio-textual similarity joins", 2012).
+"Spatio-textual similarity joins", 2012). Members compare bitmaps before their sets are fetched
+(Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 
 A crowd of near copies is never paired out. Every group first tries only the most central group of
-each of its shingles, which connects most of a crowd in linear time. Then all candidates that are
-still in different components are verified, so the components are those of the complete join.
+each of its shingles, which connects most of a crowd in linear time. Then the candidates that are
+still in different components are examined, so the components are those of the complete join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from fractions import Fraction
+from functools import partial
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.llm.corpus import Corpus, free_name
-from skylattice.llm.shingles import shingle_profiles
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.shingles import BITMAP_WORDS, shingle_profiles
+from skylattice.llm.storage import Stored, store, store_only
 from skylattice.operators.components import weak_components
 from skylattice.plans.joins import hot_keys, lookup, salted_join
 from skylattice.plans.sizing import task_rows
 
-_SHAPE = ("label", "size", "rest")
+# A component with this many sets is a crowd, and its groups are not even filtered among themselves.
+_CROWD_SETS = 16
+_SHAPE = ("crowd", "size", "rest")
+_MEMBER = ("node", "label", "shared", "bitmap")
 
 
 class NearCopies:
@@ -41,10 +47,7 @@ class NearCopies:
             raise ValueError("Needed are words >= 1 and 0 < similarity <= 1")
         self._similarity = Fraction(similarity).limit_denominator(10**6)
         self._corpus = Corpus.of(docs)
-        profiles = store(shingle_profiles(self._corpus, words, self._similarity))
-        self._sharing = profiles.view(profiles.frame.filter("set_key IS NOT NULL"))
-        verdicts = self._verdicts(self._labelled_rows())
-        self._findings = store(profiles.frame.select("row", "size").join(verdicts, "row", "left"))
+        self._findings = store_only(partial(self._judge, words))
 
     def components(self) -> DataFrame:
         """The rows with ``n_shingles``, ``component_size`` and ``component_id``.
@@ -67,11 +70,17 @@ class NearCopies:
         marked = self._corpus.extend(self._findings, lambda found: {name: found["is_first"]})
         return marked.filter(F.coalesce(name, F.lit(True))).drop(name)
 
+    def _judge(self, words: int) -> DataFrame:
+        profiles = store(shingle_profiles(self._corpus, words, self._similarity))
+        self._sharing = profiles.view(profiles.frame.filter("set_key IS NOT NULL"))
+        verdicts = self._verdicts(self._labelled_rows())
+        return profiles.frame.select("row", "size").join(verdicts, "row", "left")
+
     def _labelled_rows(self) -> DataFrame:
         """``(row, label)`` for the documents that may have a link; a component shares a label."""
-        rows = self._sharing.frame
-        sets = rows.groupBy("set_key", "prefix_key").agg(F.min("row").alias("node"))
-        groups = rows.groupBy("prefix_key", "size", F.size("shared").alias("shared"), "prefix").agg(
+        rows = self._sharing.frame.withColumn("shared", F.size("shared"))
+        sets = rows.groupBy("set_key", "prefix_key", "shared", "bitmap").agg(F.expr("min(row) node"))
+        groups = rows.groupBy("prefix_key", "size", "shared", "prefix").agg(
             F.min("row").alias("group"),
             F.expr("min(xxhash64(set_key)) < max(xxhash64(set_key)) AS several"),
         )
@@ -83,9 +92,9 @@ class NearCopies:
         stars = to_centre.select("group", "centre").union(members.frame.select("node", "group"))
         links = store(self._verified(stars.toDF("src", "dst")))
         labelled = _labelled(members, links)
-        bridges = store(self._verified(self._candidates_between(postings, labelled)))
-        if bridges.rows:
-            labelled = _labelled(members, links.plus([bridges]))
+        bridges = self._bridges(lookup(postings, labelled, ["group"]))
+        if any(found.rows for found in bridges):
+            labelled = _labelled(members, links.plus(bridges))
         labels = labelled.select("set_key", "label")
         return lookup(rows.select("row", "set_key"), labels, ["set_key"]).drop("set_key")
 
@@ -100,36 +109,51 @@ class NearCopies:
         )
         centres = postings.groupBy("shingle").agg(
             F.expr("sum(1 + int(several)) AS sets"),
-            F.expr("min(struct(size - rest AS rarer, size, rest, group)) AS best"),
+            F.expr("min(struct(size - rest AS rarer, -size AS lack, size, rest, group)) AS best"),
         )
         centres = centres.filter("sets > 1").selectExpr(
             "shingle", "best.group AS centre", "best.size AS centre_size", "best.rest AS centre_rest"
         )
         return store(lookup(postings.drop("several"), store(centres), ["shingle"])).frame
 
-    def _candidates_between(self, postings: DataFrame, members: Stored) -> DataFrame:
-        """All pairs of sets in different components whose groups pass the filters.
+    def _bridges(self, postings: DataFrame) -> list[Stored]:
+        """At least one link for every two components that have any, from the postings of all sets.
 
-        Groups that agree in component, size and position at a shingle are filtered as one. The
-        smaller of two linked sets has their first common shingle in a still shorter prefix.
+        The most promising candidate between two components is verified first, and all their other
+        candidates only if that one fails.
         """
-        cells = members.view(members.frame.select("group", "label").distinct())
-        placed = store(lookup(postings, cells, ["group"]).select("shingle", "group", *_SHAPE))
-        shapes = store(placed.frame.drop("group").distinct()).frame
-        smaller = _renamed(shapes.filter(self._may_link("", "")), "a_", *_SHAPE)
-        crowded = hot_keys(shapes, ["shingle"], isqrt(task_rows(members.spark)))
-        pairs = salted_join(_renamed(shapes, "b_", *_SHAPE), smaller, crowded, ["shingle"])
-        pairs = pairs.filter("a_label != b_label AND a_size <= b_size")
-        pairs = pairs.filter(self._may_link("a_", "b_"))
-        for side in ("a_", "b_"):
-            groups = _renamed(placed.hinted, side, "group", *_SHAPE)
-            pairs = pairs.join(groups, ["shingle", *(side + name for name in _SHAPE)])
-        pairs = pairs.select("a_group", "a_label", "b_group", "b_label").distinct()
-        for side in ("a_", "b_"):
-            names = "group", "label", "node"
-            sets = _renamed(members.select(*names).hinted, side, *names)
-            pairs = pairs.join(sets, [f"{side}group", f"{side}label"])
-        return pairs.selectExpr("a_node AS src", "b_node AS dst")
+        disputed = postings.groupBy("shingle").agg(F.expr("min(label) < max(label) AS disputed"))
+        disputed = store(disputed.filter("disputed").select("shingle"))
+        if not disputed.rows:
+            return []
+        sets = lookup(postings.select("shingle", *_SHAPE, *_MEMBER), disputed, ["shingle"])
+        candidates, ends = self._candidates(store(sets)), ["a_label", "b_label"]
+        best = candidates.groupBy(*ends).agg(F.expr("max(struct(promise, src, dst)) AS best"))
+        best = store(best.select(*ends, "best.src", "best.dst"))
+        first = store(self._verified(best.frame))
+        failed = store(best.frame.join(first.frame, ["src", "dst"], "left_anti").select(*ends))
+        if not failed.rows:
+            return [first]
+        return [first, store(self._verified(lookup(candidates, failed, ends, "left_semi")))]
+
+    def _candidates(self, sets: Stored) -> DataFrame:
+        """The pairs of sets in different components that pass all filters, with their ``promise``.
+
+        Groups that agree in crowd, size and position at a shingle are filtered as one. The side
+        outside a crowd is expanded first, and meets the other's members only through their bitmaps.
+        """
+        shapes = store(sets.frame.select("shingle", *_SHAPE).distinct()).frame
+        pairs = _tiled_join(_renamed(shapes, "a_"), _renamed(shapes, "b_"), ["shingle"])
+        pairs = pairs.filter("a_crowd = '' OR a_crowd < b_crowd")
+        pairs = store(pairs.filter(self._may_link("a_", "b_")))
+        asking = lookup(_renamed(sets.frame, "a_"), pairs, ["shingle", *_named("a_", _SHAPE)])
+        met = _tiled_join(asking, _renamed(sets.frame, "b_"), ["shingle", *_named("b_", _SHAPE)])
+        flips = " + ".join(f"bit_count(a_bitmap[{n}] ^ b_bitmap[{n}])" for n in range(BITMAP_WORDS))
+        at_most = F.expr(f"(a_shared + b_shared - ({flips})) DIV 2")
+        near = met.filter("a_label != b_label").filter(self._suffices(at_most, "a_", "b_"))
+        promise = (at_most / (F.col("a_size") + F.col("b_size"))).alias("promise")
+        nodes = F.least("a_node", "b_node").alias("src"), F.greatest("a_node", "b_node").alias("dst")
+        return near.select("a_label", "b_label", *nodes, promise)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs of sets ``(src, dst)`` that are similar enough, each once."""
@@ -167,13 +191,28 @@ class NearCopies:
 
 
 def _labelled(members: Stored, links: Stored) -> Stored:
-    """``members`` with a ``label`` for their component under ``links``."""
+    """``members`` with a ``label`` for their component under ``links``, and their ``crowd`` or ''."""
     if not links.rows:
-        return members.select("*", "node AS label")
-    labels = weak_components(links.frame).membership().toDF("node", "label", "sets").drop("sets")
-    joined = members.frame.join(labels, "node", "left")
-    return store(joined.withColumn("label", F.coalesce("label", "node")))
+        return members.select("*", "node AS label", "'' AS crowd")
+    labels = weak_components(links.frame).membership().toDF("node", "found", "sets")
+    return store(
+        members.frame.join(labels, "node", "left").selectExpr(
+            *members.frame.columns,
+            "coalesce(found, node) AS label",
+            f"if(sets >= {_CROWD_SETS}, string(found), '') AS crowd",
+        )
+    )
+
+
+def _tiled_join(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """A join in which a key with many rows on both sides is shared by many tasks."""
+    crowded = hot_keys(rows, keys, isqrt(task_rows(rows.sparkSession)))
+    return salted_join(rows, others, crowded, keys)
+
+
+def _named(side: str, names: Iterable[str]) -> list[str]:
+    return [name if name == "shingle" else side + name for name in names]
 
 
-def _renamed(frame: DataFrame, side: str, *names: str) -> DataFrame:
-    return frame.withColumnsRenamed({name: side + name for name in names})
+def _renamed(frame: DataFrame, side: str) -> DataFrame:
+    return frame.toDF(*_named(side, frame.columns))

@@ -32,8 +32,11 @@ _SIZE = Record(2, row=np.int64, size=np.int64)
 # A shingle bypasses the counting if it occurs this often, and once per so many bytes of text.
 _FREQUENT_COUNT, _FREQUENT_SPACING = 100, 2**18
 
+BITMAP_WORDS = 8
+
 _PROFILES = (
-    "row long, size long, shared array<long>, prefix array<long>, set_key binary, prefix_key binary"
+    "row long, size long, shared array<long>, prefix array<long>, bitmap array<long>, "
+    "set_key binary, prefix_key binary"
 )
 
 
@@ -42,8 +45,9 @@ def shingle_profiles(corpus: Corpus, words: int, similarity: Fraction) -> DataFr
 
     A document that shares enough of them to reach ``similarity`` with any other also has
     ``shared``, those shingles in order, and ``prefix``, the first of them, of which it must have
-    one in common with every partner. ``set_key`` is equal for equal sets, and ``prefix_key`` for
-    equal prefixes and sizes. For all other documents the keys are null.
+    one in common with every partner. Each shared shingle flips one bit of ``bitmap``. ``set_key``
+    is equal for equal sets, and ``prefix_key`` for equal prefixes and sizes. For all other
+    documents the keys are null.
     """
     frequent, counts = frequent_keys(
         corpus, lambda texts, _: _shingles(words, texts)[1], _FREQUENT_SPACING, _FREQUENT_COUNT
@@ -105,6 +109,9 @@ def _profiles(similarity: Fraction, batches: Batches) -> Iterator[pa.RecordBatch
     shared = shingles[at[np.lexsort((shingles[at], holders[at], owners[at]))]]
     offsets, leading = offsets_of(counts), np.maximum(counts - needed + 1, 0)
     prefixes = shared[ranges(offsets[:-1], leading)]
+    words = offsets_of((counts > 0) * BITMAP_WORDS)
+    bitmaps, flipped = np.zeros(words[-1], np.int64), shared % (64 * BITMAP_WORDS)
+    np.bitwise_xor.at(bitmaps, np.repeat(words[:-1], counts) + flipped // 64, 1 << flipped % 64)
     # A set with shingles of its own equals no other, so its row becomes part of its key.
     set_marks = np.column_stack([sizes, np.where(counts < sizes, rows, 0)])
     yield pa.record_batch(
@@ -113,6 +120,7 @@ def _profiles(similarity: Fraction, batches: Batches) -> Iterator[pa.RecordBatch
             "size": sizes,
             "shared": lists(offsets, shared),
             "prefix": lists(offsets_of(leading), prefixes),
+            "bitmap": lists(words, bitmaps),
             "set_key": _digests(set_marks, offsets, shared),
             "prefix_key": _digests(sizes, offsets_of(leading), prefixes),
         }
