@@ -24,7 +24,7 @@ _GRAM = Record(0, hash=np.uint64, count=np.int64, order=np.int8, suffix=np.uint6
 
 
 class _Grams(NamedTuple):
-    """Occurrences of sequences: where each ends, and its hash whole, without first, without last."""
+    """Occurrences of sequences: where each ends, its hash, and those of its suffix and prefix."""
 
     ends: np.ndarray
     hashes: np.ndarray

@@ -76,7 +76,8 @@ WITH RECURSIVE texts AS MATERIALIZED (
 )
 SELECT texts.doc_id, size AS n_shingles, min(members.doc_id) AS component_id,
        count(*) AS component_size
-FROM texts JOIN sizes USING (doc) JOIN reached USING (doc) JOIN texts members ON member = members.doc
+FROM texts JOIN sizes USING (doc) JOIN reached USING (doc)
+JOIN texts members ON member = members.doc
 GROUP BY texts.doc, texts.doc_id, size
 """
 

@@ -71,7 +71,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int, block: int = 409
 def _usable(table: DataFrame) -> Stored:
     rows = table.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     norm = F.expr("max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))")
-    return store(rows.filter("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"), norm=norm)
+    complete = rows.filter("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return store(complete, norm=norm)
 
 
 def _search(queries: list[Row], vectors: DataFrame, k: int, bound: int) -> Stored:
@@ -117,7 +118,7 @@ def _histograms(
     yield pa.record_batch({"query": query, "bin": bins, "n": counts[query, bins]})
 
 
-def _select(shared: Broadcast, k: int, kth: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _select(shared: Broadcast, k: int, kth: np.ndarray, batches: Batches) -> Batches:
     for ids, scores in _tiles(shared, batches):
         tied = scores == kth[:, None]
         tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= k

@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def columns(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array().cast(_SPANS))
         rest = cut("text", removed)
-        return {name: rest[name] for name in ("text", "n_words", "n_removed")} | {"removed": removed}
+        fields = {name: rest[name] for name in ("text", "n_words", "n_removed")}
+        return fields | {"removed": removed}
 
     return corpus.extend(spans, columns)
 

@@ -246,7 +246,7 @@ def _send_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Itera
         yield from _pack(shuffle, model.tree, _TOKEN, *asked[1:], asked)
 
 
-def _score_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _score_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
     model, pairs = _Model(*shared.value), _PAIR.none()
     for batch in batches:
         pairs = _PAIR.read(batch, after=pairs)

@@ -96,7 +96,7 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
 
 
 def _byte_alphabet() -> str:
-    """How byte-level vocabularies spell the 256 bytes: visible ones as in Latin-1, others after it."""
+    """How byte-level vocabularies spell the bytes: visible ones as in Latin-1, others after it."""
     spare = map(chr, count(256))
     letters = map(chr, range(256))
     return "".join(char if char.isprintable() and char != " " else next(spare) for char in letters)

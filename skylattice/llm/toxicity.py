@@ -19,10 +19,10 @@ def fit_toxicity(
     sample_bytes: int = 12 * 2**20,
     plan: Training = Training(),
 ) -> ToxicityModel:
-    """Learn from the whole texts of a sample of the ``docs`` that ``labels`` marks as ``toxic`` or not.
+    """Learn from a sample of the ``docs`` that ``labels`` marks as ``toxic`` or not.
 
-    The sample has at most ``sample_rows`` texts of together ``sample_bytes``. It is drawn by hashes,
-    as evenly from both kinds as they allow. Null ids, texts and labels teach nothing. Of
+    The sample has at most ``sample_rows`` whole texts of together ``sample_bytes``. It is drawn by
+    hashes, as evenly from both kinds as they allow. Null ids, texts and labels teach nothing. Of
     contradicting labels for one id or text, toxic wins, and copies of a text count once. Without
     texts of both kinds, as from an empty table, the model gives every text the score 0.
     """

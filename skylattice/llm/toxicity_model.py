@@ -195,7 +195,7 @@ def _train(
 
 
 def _first_of_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The texts with words, one per label and least shingle hash; copies would be learnt by heart."""
+    """The texts with words, one per label and least shingle hash; copies get learnt by heart."""
     words = Words(texts, _LETTERS_ONLY)
     filled = np.flatnonzero(words.counts)
     counts = np.maximum(words.counts[filled] - 4, 1)
@@ -214,7 +214,8 @@ def _telling_features(texts: pa.Array, labels: np.ndarray, plan: Training) -> pd
     seen, expected = np.array([toxic, clean]), np.outer([share, 1 - share], toxic + clean)
     g_statistic = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     odds = np.log(toxic / (clean + _PRIOR_TEXTS) * (1 - share) / share)
-    return odds[(g_statistic >= plan.significance) & (odds > _LEAST_LOG_ODDS)].nlargest(plan.features)
+    telling = (g_statistic >= plan.significance) & (odds > _LEAST_LOG_ODDS)
+    return odds[telling].nlargest(plan.features)
 
 
 def _holders(texts: pa.Array) -> pd.Series:

@@ -44,11 +44,13 @@ def read_warc(
     ranges = files.selectExpr(
         "path", "length", f"explode(sequence(0L, length - 1, {range_bytes}L)) AS start"
     )
-    ranges = store(ranges.selectExpr("path", "start", f"least(start + {range_bytes}, length) AS stop"))
+    stop = f"least(start + {range_bytes}, length) AS stop"
+    ranges = store(ranges.selectExpr("path", "start", stop))
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(ranges.rows, cores), ceil(ranges.rows / _RANGES_PER_TASK))
     candidates = store(ranges.frame.repartition(tasks).mapInArrow(_scan, _CANDIDATES)).frame
-    entries = _reachable_exits(candidates).selectExpr("*", f"offset - offset % {range_bytes} AS start")
+    entries = _reachable_exits(candidates)
+    entries = entries.withColumn("start", F.col("offset") - F.col("offset") % range_bytes)
     schema = StructType.fromDDL(_RECORDS)
     entered = ranges.frame.join(entries, ["path", "start"]).repartition(tasks)
     return entered.mapInArrow(partial(_read, to_arrow_schema(schema), strict), schema)

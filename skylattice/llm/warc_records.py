@@ -40,7 +40,7 @@ class ArchiveRange:
                     yield offset, end
 
     def record_at(self, offset: int) -> tuple[bytes, int | None]:
-        """The uncompressed record at ``offset`` and its end, which is None if there is no record."""
+        """The uncompressed record at ``offset`` and its end, which is None if there is none."""
         if self._zipped:
             return self._inflate(offset)
         end = self._plain_end(offset)

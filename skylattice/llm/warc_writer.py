@@ -111,4 +111,5 @@ def _one_line(text: Column) -> Column:
 def _record_id() -> Column:
     """A name-based UUID, so that every pass and retry gives a row the same id."""
     digest = F.md5(F.concat_ws(" ", "row", "content", "uri"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

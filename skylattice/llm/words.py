@@ -80,8 +80,8 @@ class Words:
             chunk = self.load(self.starts[longer] + done, sizes[longer] - done)
             hashes[longer] = scramble(hashes[longer] ^ chunk)
             longer = longer[sizes[longer] > done + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.bytes[self.starts[word] : self.stops[word]])
+        for at in longer:
+            hashes[at] = xxhash.xxh3_64_intdigest(self.bytes[self.starts[at] : self.stops[at]])
         return hashes
 
     def span_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

@@ -103,7 +103,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "embeddings": vectors
         + [(150 + 50 * no, vector, 1) for no, vector in enumerate(unusable)]
         + [(None, [9, 9, 9], 0), vectors[50], vectors[51]],
-        "pages": [(page_id, f"http://example.com/{page_id}", html) for page_id, html in odd_texts()],
+        "pages": [(n, f"http://example.com/{n}", html) for n, html in odd_texts()],
     }
 
 

@@ -26,7 +26,7 @@ def test_all_repeats_are_suspects_and_most_other_rows_pass_without_a_shuffle(spa
 
 
 @pytest.mark.parametrize("filter_words", [1, 2**21])
-def test_the_longest_then_lowest_copy_stays_even_if_the_filter_is_full(spark, as_if_large, filter_words):
+def test_the_best_copy_stays_even_if_the_filter_is_full(spark, as_if_large, filter_words):
     cases = [(n, "hot copy", 20, 30, n == 20) for n in range(20, 50)] + [
         (1, "ab", 3, 4, False),
         (3, "a \tb", 3, 4, True),

@@ -45,7 +45,8 @@ def test_a_common_line_stays_in_the_largest_id_only(spark, as_if_large):
 
 def test_insertions_are_reversed_by_deletions(spark, tmp_path, monkeypatch):
     many = "\n".join(f"line {n}" for n in range(60))
-    texts = {1: "menu\nfoot", 2: f"menu\nfoot\n{many}", 3: f"menu\n{many}", 4: f"menu\nfoot\n{many}"}
+    texts = {1: "menu\nfoot", 2: f"menu\nfoot\n{many}", 3: f"menu\n{many}"}
+    texts[4] = texts[2]
 
     def docs(*ids):
         return texts_frame(spark, [(doc_id, texts[doc_id]) for doc_id in ids])

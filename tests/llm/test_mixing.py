@@ -32,9 +32,11 @@ def test_the_query_weighs_sources_by_code_point_with_null_last(spark, odd_corpus
         sizes[source] += len(words_of(text))
     targets = reshared(sizes, dict(zip(["", "Books", "código", "web", None], [5, 2, 1, 5, 2])))
     mixed = rows_of(queries.source_mix(spark, odd_corpus_dir))
-    expected = [(row[0], len(words_of(row[1])), sizes[row[3]], float(targets[row[3]])) for row in docs]
+    expected = [
+        (n, len(words_of(text)), sizes[of], float(targets[of])) for n, text, _, of, _ in docs
+    ]
     assert_same_rows([row[:4] for row in mixed], expected)
-    assert all(taken <= 3 * size and taken % max(size, 1) == 0 for _, size, _, _, taken, *_ in mixed)
+    assert all(taken in (0, size, 2 * size, 3 * size) for _, size, _, _, taken, *_ in mixed)
 
 
 def test_the_excess_of_many_sources_is_reshared_until_none_is_above(spark, as_if_large):

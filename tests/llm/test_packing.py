@@ -58,16 +58,17 @@ def gapless_loads(places: list[tuple[int, int, int]]) -> list[int]:
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, texts):
     ids, offsets = BlockEncoder(tokenizer, {}).encode(pa.array(texts, pa.string()))
     for text, start, stop in zip(texts, offsets, offsets[1:]):
-        assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+        whole = tokenizer.encode(text or "", add_special_tokens=False)
+        assert ids[start:stop].tolist() == whole.ids
 
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.integers(1, 18), max_size=60))
 def test_the_plan_on_the_histogram_equals_packing_item_by_item(lengths):
     places = [
-        (at.first_bin + nth // at.per_bin, at.first_offset + nth % at.per_bin * at.length, at.length)
+        (at.first_bin + n // at.per_bin, at.first_offset + n % at.per_bin * at.length, at.length)
         for at in BinPlan(Counter(lengths), 18).placements
-        for nth in range(at.items)
+        for n in range(at.items)
     ]
     assert sorted(length for *_, length in places) == sorted(lengths)
     assert gapless_loads(places) == packed_one_by_one(lengths, 18)

@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus_dir):
 
     assert ids(raw - polite) == Counter(range(100, 400, 4)) and polite <= raw
     assert ids(polite - unlined) == ids(unlined - polite) == Counter([None, 12, 13])
-    assert all(n_chars == len(text) and "rights" not in text for _, text, n_chars in unlined - polite)
+    assert all(chars == len(text) and "rights" not in text for _, text, chars in unlined - polite)
     assert ids(unlined - distinct) == Counter([5, 7, 7, 9, 10]) and distinct <= unlined
     assert mixed.keys() < distinct.keys() and max(mixed.values()) == 3
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd_corpus_dir).filter("piece = 0")

@@ -29,7 +29,8 @@ def test_a_query_equals_its_sql(spark, request, name, folder):
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     actual = getattr(queries, name)(spark, data_dir).toArrow()
     assert len(expected) > 0
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

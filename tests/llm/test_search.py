@@ -18,7 +18,7 @@ def by_sorting(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple
     for query_id, query in queries:
         others = [(n, v) for n, v in vectors if n != query_id]
         scores = sorted((-sum(a * b for a, b in zip(query, v)), n) for n, v in others)
-        found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], start=1)]
+        found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], 1)]
     return found
 
 

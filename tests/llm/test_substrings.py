@@ -26,7 +26,7 @@ def test_repeated_windows_merge_into_maximal_spans(spark, either_way):
     cut = remove_repeated_passages(texts_frame(spark, [case[:2] for case in cases]), window=3)
     found = checked_rows(cut, "doc_id", "text", "removed", "n_removed")
     assert_same_rows(
-        [(n, text, [tuple(span.values()) for span in spans], gone) for n, text, spans, gone in found],
+        [(n, text, [(*span.values(),) for span in spans], gone) for n, text, spans, gone in found],
         [(n, text, spans, sum(length for _, length in spans)) for n, _, text, spans in cases],
     )
 

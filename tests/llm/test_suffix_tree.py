@@ -26,7 +26,8 @@ class PlainModel:
                 self.followers[context[start:]][token] += 1
         self.retained = {()}
         for context, counts in self.followers.items():
-            if context and counts.total() >= min_count and self.divergence(context) >= min_divergence:
+            is_candidate = context and counts.total() >= min_count
+            if is_candidate and self.divergence(context) >= min_divergence:
                 self.retained |= {context[start:] for start in range(len(context))}
 
     def events(self, text):
@@ -97,7 +98,8 @@ def test_the_query_counts_only_its_training_folds(spark, odd_corpus_dir):
     total, expected = counts.total(), []
     for doc_id, held_out, tokens in docs:
         base = sum(log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in tokens)
-        expected.append((doc_id, held_out, len(tokens), sum(t in counts for t in tokens), total, base))
+        known = sum(token in counts for token in tokens)
+        expected.append((doc_id, held_out, len(tokens), known, total, base))
     found = rows_of(queries.language_model_scores(spark, odd_corpus_dir))
     assert_same_rows([row[:6] for row in found], expected)
 

@@ -52,9 +52,10 @@ def test_characters_reveal_unseen_forms_even_at_the_end_of_a_huge_text(model):
 
 def test_a_score_depends_on_the_text_alone(spark, model):
     rows = [*odd_texts(), (None, insulting(5, 30))]
-    found = checked_rows(score_toxicity(texts_frame(spark, rows), model, "score"), "doc_id", "score")
-    alone = [(doc_id, model.score(pa.array([text], pa.string()))[0]) for doc_id, text in rows]
-    assert_same_rows(*([(n, round(float(score), 4)) for n, score in both] for both in (found, alone)))
+    scored = score_toxicity(texts_frame(spark, rows), model, "score")
+    found = checked_rows(scored, "text", "score")
+    alone = [(text, model.score(pa.array([text], pa.string()))[0]) for _, text in rows]
+    assert len(found) == len(rows) and dict(found) == pytest.approx(dict(alone), abs=1e-5)
     assert [score for _, score in alone[:3]] == [0, 0, 0]
 
 
@@ -83,4 +84,5 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scores = queries.toxicity_scores(spark, data_dir).filter("held_out")
     judged = scores.join(queries.read(spark, data_dir, "labels"), "doc_id")
-    assert judged.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()[0] > 0.75
+    [f1] = judged.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
+    assert f1 > 0.75
