@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import empty_as_null, leading_date, plain_decimal
@@ -70,7 +70,7 @@ def parse_flight_lines(lines: DataFrame, first_lines: DataFrame | None = None) -
         typed = typed.withColumn("seats", fields.seats.try_cast("int"))
     no_airport = F.col("origin_airport").isNull() | F.col("destination_airport").isNull()
     problem = (
-        F.when(fields.isNull() | fields.misshapen.isNotNull(), "bad_field_count")
+        F.when(fields.misshapen, "bad_field_count")
         .when(no_airport, "bad_airport")
         .when(F.col("fly_date").isNull(), "bad_date")
     )
@@ -115,7 +115,7 @@ def _split(text: Column, header: Sequence[str]) -> Column:
     def named(row: Column) -> Column:
         missing = F.lit(None).cast("string")
         found = ((row[places[n]] if n in places else missing).alias(n) for n in _FIELDS)
-        return F.struct(*found, row["misshapen"].alias("misshapen"))
+        return F.struct(*found, (row.isNull() | row["misshapen"].isNotNull()).alias("misshapen"))
 
     parsed = F.from_csv(F.when(_fits_parser(text), text), schema, _CSV_OPTIONS)
     return F.transform(F.array(parsed), named)
