@@ -56,8 +56,10 @@ class Corpus:
         null where there is none.
         """
         name = free_name(self.docs, "_finding")
-        packed = findings.view(findings.frame.select(F.struct("*").alias(name)))
-        joined = self.docs.join(packed.hinted, F.col(self.key) == F.col(name)["row"], "left")
+        packed = findings.frame.select(F.struct("*").alias(name))
+        # The measured size decides. Spark would go by compressed files, or else sort all texts.
+        packed = packed.hint("broadcast" if findings.small else "shuffle_hash")
+        joined = self.docs.join(packed, F.col(self.key) == F.col(name)["row"], "left")
         return joined.withColumns(derive(F.col(name))).drop(name, self.key)
 
 
