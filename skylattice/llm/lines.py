@@ -29,7 +29,7 @@ from skylattice.llm.arrays import lists, offsets_of
 from skylattice.llm.corpus import Corpus
 from skylattice.llm.cuckoo import CuckooFilter
 from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import store
+from skylattice.llm.storage import Stored, store
 from skylattice.llm.words import SPACES, block_slices, blocks
 from skylattice.plans.joins import every_part, hot_keys, lookup, part_of, with_parts
 from skylattice.plans.sizing import group_limit
@@ -99,13 +99,13 @@ class LineIndex:
         corpus = Corpus.of(docs)
         return self._drop(corpus, self._long_lines(corpus))
 
-    def _long_lines(self, corpus: Corpus) -> DataFrame:
+    def _long_lines(self, corpus: Corpus) -> Stored:
         texts = corpus.select("doc_id", "text")
         schema = StructType([*texts.schema[:2], *StructType.fromDDL("line int, key binary")])
-        return store(texts.mapInArrow(partial(_keys, self.rule.min_length), schema)).frame
+        return store(texts.mapInArrow(partial(_keys, self.rule.min_length), schema))
 
-    def _add(self, lines: DataFrame) -> None:
-        self._update(lines.groupBy("key", "doc_id").count())
+    def _add(self, lines: Stored) -> None:
+        self._update(lines.frame.groupBy("key", "doc_id").count())
 
     def _update(self, changes: DataFrame) -> None:
         """Recount the keys that ``changes`` touch; tell the filters which crossed the threshold."""
@@ -128,15 +128,21 @@ class LineIndex:
         shards = moves.groupBy("shard").cogroup(filters.filter("slots != X''").groupBy("shard"))
         publish(shards.applyInArrow(_update_filter, "shard int, slots binary"), version, "filters")
 
-    def _drop(self, corpus: Corpus, lines: DataFrame) -> DataFrame:
-        """Only lines that pass their shard's filter are looked up in the exact table."""
-        lines = self._sharded(lines)
-        crowded = hot_keys(lines, ["shard"], group_limit(self.spark))
-        asking = with_parts(lines, crowded, ["shard"]).withColumn("part", part_of("row", "line"))
+    def _suspects(self, lines: Stored) -> DataFrame:
+        """The lines that pass their shard's filter. A crowded shard is probed in several parts."""
+        sharded = self._sharded(lines.frame)
+        share = min(group_limit(self.spark), 2 * lines.rows // self.shards + 1)
+        crowded = hot_keys(sharded, ["shard"], share)
+        asking = with_parts(sharded, crowded, ["shard"]).withColumn("part", part_of("row", "line"))
         filters = with_parts(self._latest("filters"), crowded, ["shard"])
         filters = filters.withColumn("part", every_part()).groupBy("shard", "part")
-        suspects = asking.groupBy("shard", "part").cogroup(filters)
-        suspects = store(suspects.applyInArrow(_probe_filter, asking.schema).drop("_parts")).frame
+        parts = asking.groupBy("shard", "part").cogroup(filters)
+        return parts.applyInArrow(_probe_filter, asking.schema).select(*lines.frame.columns)
+
+    def _drop(self, corpus: Corpus, lines: Stored) -> DataFrame:
+        """Only the filters' suspects are looked up in the exact table."""
+        suspects = store(self._suspects(lines)).frame
+        lines.discard()
         common = lookup(suspects, store(self._latest("common")), ["key"])
         dropped = common.filter("NOT doc_id <=> keeper").groupBy("row")
         without = F.arrow_udf(_without, "text string, n_lines long, n_dropped long")
