@@ -1,6 +1,6 @@
 """Shuffling one small record per word without paying for one Spark row per word.
 
-A task packs all its records for one partition into a single compressed binary value, a parcel.
+A task packs all its records for one bucket of keys into a single compressed value, a parcel.
 Spark shuffles the parcels, and the receiving task unpacks them into NumPy columns again.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import count, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -18,12 +18,15 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylattice.llm.arrays import run_offsets, scramble
 
-PARTITION_TEXT_BYTES = "spark.skylattice.llm.partitionTextBytes"
+BUCKET_TEXT_BYTES = "spark.skylattice.llm.bucketTextBytes"
 FAN_OUT = "spark.skylattice.llm.fanOut"
 
+_BUCKETS_PER_TASK = 16
+
 PARCELS = "target int, kind int, width int, parcel binary"
 
 Batches = Iterable[pa.RecordBatch]
@@ -31,7 +34,7 @@ Columns = Sequence[np.ndarray]
 
 
 class Record:
-    """A kind of record and the NumPy types of its fields. Lower kinds reach a task first."""
+    """A kind of record and the NumPy types of its fields. Lower kinds arrive first."""
 
     def __init__(self, kind: int, **fields: type):
         self.kind = kind
@@ -56,66 +59,84 @@ class Record:
 
 @dataclass(frozen=True)
 class Shuffle:
-    """Brings records with equal keys to the same one of ``fan_out ** hops`` partitions.
+    """Brings records with equal keys to the same one of ``fan_out ** hops`` buckets.
 
-    With very many partitions a task would have hardly a record for each. Records then travel in
-    several hops, each of which settles one digit of the partition number, so parcels stay full.
+    A bucket fits into memory, and each of ``tasks`` works through its buckets one by one. With very
+    many buckets a sender would have hardly a record for each. Records then travel in several hops,
+    each of which settles one digit of the bucket number, so parcels stay full.
     """
 
     fan_out: int
     hops: int
+    tasks: int
 
     @classmethod
     def for_text(cls, spark: SparkSession, text_bytes: int) -> Shuffle:
-        """Enough partitions for the records of ``text_bytes`` of text to fit into their tasks."""
-        share = int(spark.conf.get(PARTITION_TEXT_BYTES, str(8 * 2**20)))
-        widest = max(2, int(spark.conf.get(FAN_OUT, "512")))
-        wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(text_bytes / share))
-        hops = next(hops for hops in count(1) if widest**hops >= wanted)
-        return cls(ceil(wanted ** (1 / hops)), hops)
-
-    @property
-    def partitions(self) -> int:
-        """The number of receiving tasks."""
-        return self.fan_out**self.hops
+        """A shuffle for about one record per word of ``text_bytes`` of text."""
+        share = int(spark.conf.get(BUCKET_TEXT_BYTES, str(8 * 2**20)))
+        widest = min(max(2, int(spark.conf.get(FAN_OUT, "512"))), 2**16)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(tasks, ceil(text_bytes / share))
+        hops = next(hops for hops in count(1) if widest**hops >= buckets)
+        return cls(ceil(buckets ** (1 / hops)), hops, max(tasks, ceil(buckets / _BUCKETS_PER_TASK)))
 
     def pack(self, record: Record, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """Inside a task: parcels that carry the records in ``columns`` to where ``keys`` belong."""
-        homes = ((scramble(keys) >> 32) * np.uint64(self.partitions) >> 32).astype(np.int32)
+        buckets = np.uint64(self.fan_out**self.hops)
+        homes = ((scramble(keys) >> 32) * buckets >> 32).astype(np.int32)
         fields = [column.astype(kind, copy=False) for column, kind in zip(columns, record.types)]
         if self.hops > 1:
             fields.append(homes)
-        order, targets = self._route(homes, 0)
+        order, targets = self._route(homes, 0, TaskContext.get().partitionId())
         planes = np.concatenate([_planes(field[order]) for field in fields])
         return _parcels(record.kind, targets, planes)
 
     def deliver(
         self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCELS
     ) -> DataFrame:
-        """Call ``receive`` once per partition with a stream of its parcels, ordered by kind."""
+        """Call ``receive`` for each bucket that has parcels with a stream of them, by kind."""
         for hop in range(1, self.hops):
-            parcels = self._exchange(parcels).mapInArrow(partial(self._forward, hop), PARCELS)
-        return self._exchange(parcels).mapInArrow(receive, schema)
+            parcels = self._exchange(parcels, partial(self._forward, hop), PARCELS)
+        return self._exchange(parcels, receive, schema)
 
-    def _exchange(self, parcels: DataFrame) -> DataFrame:
-        return parcels.repartitionById(self.partitions, "target").sortWithinPartitions("kind")
+    def _exchange(
+        self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str
+    ) -> DataFrame:
+        dealt = parcels.repartitionById(self.tasks, F.col("target") % self.tasks)
+        in_order = dealt.sortWithinPartitions("target", "kind")
+        return in_order.mapInArrow(partial(_bucket_by_bucket, receive), schema)
 
-    def _route(self, homes: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray]:
+    def _route(self, homes: np.ndarray, hop: int, sender: int) -> tuple[np.ndarray, np.ndarray]:
         """The records' order by their next stop, and those stops; the sender fills open digits."""
         open_digits = self.fan_out ** (self.hops - 1 - hop)
         settled = homes // open_digits
         order = np.argsort((settled % self.fan_out).astype(np.uint16), kind="stable")
-        return order, settled[order] * open_digits + TaskContext.get().partitionId() % open_digits
+        return order, settled[order] * open_digits + sender % open_digits
 
     def _forward(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, width in set(zip(batch["kind"].to_pylist(), batch["width"].to_pylist())):
                 planes = _unpack(batch, kind, width)
-                order, targets = self._route(_column(planes[-4:], np.dtype(np.int32)), hop)
+                homes = _column(planes[-4:], np.dtype(np.int32))
+                order, targets = self._route(homes, hop, _target(batch))
                 carried = planes[:-4] if hop == self.hops - 1 else planes
                 yield _parcels(kind, targets, carried.take(order, axis=1))
 
 
+def _bucket_by_bucket(receive: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_offsets(batch["target"].to_numpy()).tolist())
+    )
+    for _, bucket in groupby(runs, _target):
+        yield from receive(bucket)
+
+
+def _target(batch: pa.RecordBatch) -> int:
+    return batch["target"][0].as_py()
+
+
 def _planes(column: np.ndarray) -> np.ndarray:
     """One row per byte position. The high bytes of small numbers then compress to nothing."""
     return np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.itemsize).T)

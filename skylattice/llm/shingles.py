@@ -2,7 +2,7 @@
 
 Shingles are ordered by the number of documents that hold them, the rarest first. Those that only
 one document holds can be in no intersection, so they are counted and forgotten. The most frequent
-shingles are found beforehand and bypass the counting, so none of them crowds a partition.
+shingles are found beforehand and bypass the counting, so none of them crowds a bucket.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are c
 corpus, and the windows that repeat merge into maximal spans, which are cut from the texts.
 
 Each block of texts settles its own repeats and sends a hash once, so a passage that fills a third
-of the corpus costs its partition one record per block. Windows are compared by their 64-bit hashes:
+of the corpus costs its bucket one record per block. Windows are compared by their 64-bit hashes:
 among ``n`` distinct windows, one is wrongly taken for repeated with probability ``n / 2**64``.
 """
 

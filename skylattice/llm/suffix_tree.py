@@ -7,7 +7,7 @@ suffix, and each token is scored in the longest retained context before it (Ron,
 
 Only the tree of frequent sequences, whose size is bounded, is broadcast. The vocabulary and the
 counts of what follows each context are complete, grow with the corpus and stay partitioned: a token
-is sent to the partition that holds its counts, and only sums per document come back.
+is sent to the bucket that holds its counts, and only sums per document come back.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ class _Chances(NamedTuple):
 
 
 class _PairCounts:
-    """The rare pairs of one partition; a pair that is not among them has the count 0."""
+    """The rare pairs of one bucket; a pair that is not among them has the count 0."""
 
     def __init__(self, pairs: Columns):
         self._index = pd.Index(pair_hashes(*pairs[:2]))
@@ -276,7 +276,7 @@ def _pack(
 
 
 def _stored_pairs(batches: Batches) -> Iterator[Columns]:
-    """One partition's pairs at a time; with each pair come all its rare suffixes."""
+    """One bucket's pairs at a time; with each pair come all its rare suffixes."""
     return (_PAIR.read(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 

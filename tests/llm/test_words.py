@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skylattice.llm.corpus import Corpus
 from skylattice.llm.frequent import frequent_keys
@@ -43,8 +42,8 @@ def test_blocks_hold_whole_texts_however_long():
     assert list(block_slices(texts, 10)) == [slice(0, 3), slice(3, 5)]
 
 
-@pytest.mark.parametrize("shuffle", [Shuffle(5, 1), Shuffle(2, 3)])
-def test_equal_keys_meet_in_one_partition_after_any_number_of_hops(spark, shuffle):
+@pytest.mark.parametrize("shuffle", [Shuffle(5, 1, tasks=5), Shuffle(2, 3, tasks=3)])
+def test_equal_keys_meet_in_one_bucket_after_any_number_of_hops(spark, shuffle):
     record = Record(0, key=np.int16, value=np.int64)
 
     def send(batches):
@@ -53,14 +52,14 @@ def test_equal_keys_meet_in_one_partition_after_any_number_of_hops(spark, shuffl
             yield shuffle.pack(record, values % 100, values % 100, values)
 
     def receive(batches):
-        return (pa.record_batch(record.read(batch), names=["key", "value"]) for batch in batches)
+        keys, values = np.concatenate([record.read(batch) for batch in batches], axis=1)
+        yield pa.record_batch({"key": keys, "value": values, "bucket": 0 * keys + keys.min()})
 
     parcels = spark.range(-500, 500, numPartitions=5).mapInArrow(send, PARCELS)
-    arrived = shuffle.deliver(parcels, receive, "key short, value long")
-    arrived = rows_of(arrived.withColumn("partition", F.spark_partition_id()))
+    arrived = rows_of(shuffle.deliver(parcels, receive, "key long, value long, bucket long"))
     assert sorted(row[:2] for row in arrived) == sorted((n % 100, n) for n in range(-500, 500))
-    assert len({(key, partition) for key, _, partition in arrived}) == 100
-    assert {partition for *_, partition in arrived} == set(range(shuffle.partitions))
+    assert len({(key, bucket) for key, _, bucket in arrived}) == 100
+    assert len({bucket for *_, bucket in arrived}) == shuffle.fan_out**shuffle.hops
 
 
 def test_no_frequent_key_is_missed_and_no_rare_one_is_returned(spark, as_if_large):
