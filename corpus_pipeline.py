@@ -8,6 +8,7 @@ empty table stays empty; the operators of ``skylattice.llm`` state the details.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from skylattice.llm.corpus import free_name
 from skylattice.llm.jaccard import NearCopies
 from skylattice.llm.lines import remove_common_lines
 from skylattice.llm.mixing import mix_sources
-from skylattice.llm.packing import pack_pieces
+from skylattice.llm.packing import join_sequences, pack_pieces
 from skylattice.llm.queries import (
     LINE_RULE,
     RECIPE,
@@ -28,6 +29,7 @@ from skylattice.llm.queries import (
 )
 from skylattice.llm.storage import store_only
 from skylattice.llm.toxicity import fit_toxicity, score_toxicity
+from skylattice.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,6 +86,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Turn the documents of a data folder into a new Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    packed = run(build_session("corpus-pipeline"), arguments.data_dir)
+    join_sequences(packed).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The whole row as ``doc``, safe from an operator's result columns, beside what that needs."""
     return docs.select(*needed, F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
