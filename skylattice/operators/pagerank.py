@@ -96,7 +96,7 @@ def _links(graph: Graph, airports: Saved, damping: float) -> Graph:
         jumps = airports.frame.selectExpr(
             "node AS src", "node AS dst", "0d AS share", f"{1 - damping}d * even AS jump"
         )
-        return Graph(routes.unionByName(jumps))
+        return Graph(routes.unionByName(jumps), crowds=False)
 
 
 def _named(ranks: Saved, airports: Saved, graph: Graph) -> DataFrame:

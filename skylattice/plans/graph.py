@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.joins import every_part, hot_keys, part_of, salted_join, with_parts
-from skylattice.plans.sizing import settings, sized_for, task_rows, tasks_for
+from skylattice.plans.sizing import group_limit, settings, sized_for, task_rows, tasks_for
 
 
 class Graph:
     """Directed edges ``(src, dst, ...)``, one row per ordered pair.
 
     With ``by`` columns the table holds many separate graphs, such as one per day, and every
-    algorithm works on all of them at once.
+    algorithm works on all of them at once. If many rows can stand at one node, as in searches from
+    many sources, hubs are cut finely; without such ``crowds`` only the very largest are cut.
     """
 
-    def __init__(self, edges: DataFrame | Saved, by: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame | Saved, by: Sequence[str] = (), crowds: bool = True):
         self.table = edges if isinstance(edges, Saved) else save(edges)
         self.edges = self.table.frame
         self.spark = self.table.spark
         self.by = list(by)
+        self._crowds = crowds
 
     def nodes(self) -> DataFrame:
         """The distinct ends of the edges, in column ``node``."""
@@ -119,7 +121,7 @@ class Graph:
     @property
     def _slice_rows(self) -> int:
         """A slice of a hub times a part of a crowd gives one task's worth of rows."""
-        return isqrt(task_rows(self.spark))
+        return isqrt(task_rows(self.spark)) if self._crowds else group_limit(self.spark)
 
     @cached_property
     def _slices(self) -> tuple[Saved, DataFrame]:
