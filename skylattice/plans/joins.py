@@ -19,7 +19,9 @@ _MOST_PARTS = 100_000
 _PROBES_PER_PART = 100
 
 
-def lookup(rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner", salt: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a stored table with few rows per key.
 
     A table within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are read once
@@ -30,18 +32,24 @@ def lookup(rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner")
     hot = hot_keys(rows, on, group_limit(table.spark))
     if not hot.rows:
         return rows.join(table.frame, list(on), how)
-    return salted_join(rows, table.frame, hot, on, how)
+    return salted_join(rows, table.frame, hot, on, how, salt)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, hot: Saved, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    hot: Saved,
+    on: Sequence[str],
+    how: str = "inner",
+    salt: Sequence[str] = (),
 ) -> DataFrame:
     """Spread the rows of each ``hot`` key over its parts, and copy its table rows to all of them.
 
-    The salt is a hash of the whole row, so a retried task repeats it, and equal rows must be
-    counted together or carry an id.
+    The salt is a hash of the columns ``salt``, or else of the whole row, so a retried task repeats
+    it, and equal rows must be counted together or carry an id.
     """
-    salted = with_parts(rows, hot, on).withColumn("_salt", part_of(*rows.columns)).drop("_parts")
+    part = part_of(*salt or rows.columns)
+    salted = with_parts(rows, hot, on).withColumn("_salt", part).drop("_parts")
     copies = with_parts(table, hot, on).withColumn("_salt", every_part()).drop("_parts")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

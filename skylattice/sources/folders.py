@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
@@ -15,7 +17,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds this application's checkpoints.
 
-    It comes from ``spark.checkpoint.dir``. Only a local session may go without that setting.
+    It comes from ``spark.checkpoint.dir``. Only a local session may go without that setting; it
+    gets a temporary folder that is removed when Python exits.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
@@ -26,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skylattice-"))
+        folder = tempfile.mkdtemp(prefix="skylattice-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
