@@ -83,7 +83,7 @@ class LineIndex:
         self._add(self._long_lines(Corpus.of(docs)))
 
     def delete(self, ids: DataFrame) -> None:
-        """Forget the documents with the ``doc_id`` in ``ids``, as if they had never been inserted."""
+        """Forget the documents with the ``doc_id`` in ``ids``, as if they were never inserted."""
         if self._versions():
             gone = store(ids.select(F.col("doc_id").alias("gone")).distinct()).hinted
             held = self._references().join(gone, F.expr("doc_id <=> gone"), "left_semi")

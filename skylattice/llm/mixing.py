@@ -105,7 +105,7 @@ def _with_copies(rows: DataFrame, rates: Stored) -> DataFrame:
     # Unlike the source itself, this key lets the null source join.
     key = "coalesce(concat('=', source), '') AS source_key"
     table = rates.select(key, "source_size", "target", "rate")
-    rated = lookup(rows.selectExpr("*", key), table, ["source_key"])
+    rated = lookup(rows.selectExpr("*", key), table, ["source_key"], salt=["draw"])
     return rated.withColumn("copies", F.expr("floor(rate) + int(draw < rate - floor(rate))"))
 
 

@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 35 words that occur twice."""
-    cut = remove_repeated_passages(_texts(spark, data_dir), window=35)
+    cut = remove_repeated_passages(_texts(spark, data_dir), window=35, single_spaces=True)
     return cut.select("doc_id", "n_words", "n_removed", _kept_sha256())
 
 

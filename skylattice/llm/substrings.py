@@ -33,12 +33,15 @@ _SETTLED = -1
 _SPANS = "array<struct<start: int, length: int>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, single_spaces: bool = False
+) -> DataFrame:
     """Cut each word that lies in a run of ``window`` words which also starts anywhere else.
 
-    All occurrences go, also those within one document, and all are judged on the input. ``text``
-    becomes the kept words joined by one space. Added are ``n_words``, ``n_removed`` and
-    ``removed``, the maximal spans as ``(start, length)`` in words from 0.
+    All occurrences go, also those within one document, and all are judged on the input. What is
+    left of ``text`` keeps its white space or, with ``single_spaces``, is the kept words joined by
+    one space. Added are ``n_words``, ``n_removed`` and ``removed``, the maximal spans as
+    ``(start, length)`` in words from 0.
 
     A null text counts as empty, and a text shorter than the window loses nothing. Every row is a
     document whatever its id, so repeated rows remove each other. An empty table stays empty.
@@ -52,7 +55,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     windows = texts.mapInArrow(partial(_hash_windows, shuffle, window), PARCELS)
     repeats = shuffle.deliver(windows, partial(_count_windows, shuffle, window))
     spans = store(shuffle.deliver(repeats, _spans_per_row, f"row long, spans {_SPANS}"))
-    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
+
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = [_cut(texts[rows], spans[rows], single_spaces) for rows in block_slices(texts)]
+        return pa.concat_arrays(parts)
 
     def columns(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array().cast(_SPANS))
@@ -113,15 +120,12 @@ def _spans_per_row(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"row": rows[offsets[:-1]], "spans": lists(offsets, spans)})
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_block(texts[rows], spans[rows]) for rows in block_slices(texts)])
-
-
-def _cut_block(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+def _cut(texts: pa.Array, spans: pa.ListArray, single_spaces: bool) -> pa.StructArray:
     words = Words(texts)
     starts, lengths = (field.to_numpy() for field in spans.flatten().flatten())
     firsts = np.repeat(words.offsets[:-1], pc.list_value_length(spans).to_numpy())
     removed = np.zeros(len(words.starts), bool)
     removed[ranges(firsts + starts, lengths)] = True
-    fields = [words.joined(~removed), words.counts, np.diff(offsets_of(removed)[words.offsets])]
+    rest = words.joined(~removed) if single_spaces else words.spaced(~removed)
+    fields = [rest, words.counts, np.diff(offsets_of(removed)[words.offsets])]
     return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])

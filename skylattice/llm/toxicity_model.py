@@ -34,15 +34,16 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalnum() else 0x20 for by
 class Training:
     """How to fit.
 
-    At most ``features`` words and n-grams get an embedding, of those whose G statistic reaches
-    ``significance``. The worst windows are found anew in each of ``rounds`` rounds of ``steps``
-    batches, of which ``toxic_share`` is toxic. The learning ``rate`` and the ``dropout`` of
-    features fall to zero; ``decay`` shrinks the embeddings.
+    The ``context_words`` most common words get an embedding, and so do at most ``features`` words
+    and n-grams whose G statistic reaches ``significance``. The worst windows are found anew for
+    each of ``passes`` passes of ``steps`` batches, of which ``toxic_share`` is toxic. The learning
+    ``rate`` and the ``dropout`` of features fall to zero; ``decay`` shrinks the embeddings.
     """
 
+    context_words: int = 128
     features: int = 1024
     significance: float = 12.0
-    rounds: int = 4
+    passes: int = 4
     steps: int = 50
     batch: int = 160
     toxic_share: float = 0.2
@@ -65,7 +66,7 @@ class ToxicityModel:
         novel = _first_of_near_copies(texts, labels)
         texts, labels = texts.take(novel), labels[novel]
         chance = np.random.default_rng(plan.seed)
-        odds = _telling_features(texts, labels, plan)
+        odds = _vocabulary(texts, labels, plan)
         weights = initial_weights(_EMBEDDING, _HIDDEN, chance)
         weights["embedding"] = np.zeros((len(odds), _EMBEDDING), np.float32)
         weights["embedding"][:, 0] = _INITIAL_SCALE * odds
@@ -177,12 +178,12 @@ def _train(
     optimiser, firsts = Adam(weights), offsets_of(windows.counts)
     shares = (np.array([1 - plan.toxic_share, plan.toxic_share]) / np.bincount(labels))[labels]
     worst = windows.worst(windows.strongest_input(weights))
-    for step in range(plan.rounds * plan.steps):
+    for step in range(plan.passes * plan.steps):
         if step and step % plan.steps == 0:
             # The noise lets a toxic text show other bad windows than the one learnt already.
             noise = chance.gumbel(size=len(windows.text_of)) * labels[windows.text_of]
             worst = windows.worst(windows.logits(weights) + noise)
-        left = 1 - step / (plan.rounds * plan.steps)
+        left = 1 - step / (plan.passes * plan.steps)
         texts = chance.choice(len(labels), plan.batch, p=shares)
         # Every window of a clean text is clean, so some of those are drawn at random.
         at_random = (labels[texts] == 0) & (chance.random(plan.batch) < _RANDOM_WINDOWS)
@@ -205,28 +206,29 @@ def _first_of_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return filled[np.sort(np.unique(pair_hashes(labels[filled], least), return_index=True)[1])]
 
 
-def _telling_features(texts: pa.Array, labels: np.ndarray, plan: Training) -> pd.Series:
-    """The words and n-grams that toxic texts hold significantly more often, by their log odds."""
-    toxic = _holders(texts.filter(labels == 1))
-    clean = _holders(texts.filter(labels == 0))
+def _vocabulary(texts: pa.Array, labels: np.ndarray, plan: Training) -> pd.Series:
+    """What toxic texts hold significantly more often, by its log odds, and common words at 0."""
+    toxic = pd.concat(_holders(texts.filter(labels == 1)))
+    clean_words, *clean_grams = _holders(texts.filter(labels == 0))
+    clean = pd.concat([clean_words, *clean_grams])
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     clean = clean.reindex(toxic.index, fill_value=0)
     seen, expected = np.array([toxic, clean]), np.outer([share, 1 - share], toxic + clean)
     g_statistic = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
     odds = np.log(toxic / (clean + _PRIOR_TEXTS) * (1 - share) / share)
     telling = (g_statistic >= plan.significance) & (odds > _LEAST_LOG_ODDS)
-    return odds[telling].nlargest(plan.features)
+    common = 0.0 * clean_words.nlargest(plan.context_words)
+    return odds[telling].nlargest(plan.features).add(common, fill_value=0)
 
 
-def _holders(texts: pa.Array) -> pd.Series:
-    """For each word and n-gram, how many distinct words of each text have it, over all texts."""
-    spelling, parts = _Spelling(texts), []
+def _holders(texts: pa.Array) -> Iterator[pd.Series]:
+    """For words, then n-grams of each size: how many distinct words of each text have them."""
+    spelling = _Spelling(texts)
     owners = np.repeat(np.arange(len(texts)), spelling.words.counts)
     holders = np.bincount(pd.unique(spelling.distinct.of << 32 | owners) >> 32)
     for words, features in spelling.features():
         equal = Groups(features)
-        parts.append(pd.Series(equal.sum(holders[words]), equal.keys))
-    return pd.concat(parts)
+        yield pd.Series(equal.sum(holders[words]), equal.keys)
 
 
 def _sum_rows(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

@@ -63,7 +63,8 @@ class Words:
         inside = (self.bytes != 0x20) & ((self.bytes < 0x09) | (self.bytes > 0x0D))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.stops = edges[0::2] + 1, edges[1::2] + 1
-        self.offsets = np.searchsorted(self.starts, text_offsets + 1)
+        self._text_starts = text_offsets + 1
+        self.offsets = np.searchsorted(self.starts, self._text_starts)
         self.counts = np.diff(self.offsets)
 
     def load(self, positions: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
@@ -102,11 +103,26 @@ class Words:
         spaced[stops - 1] = 0x20
         offsets = offsets_of(kept)[self.offsets]
         stops[offsets[1:][np.diff(offsets) > 0] - 1] -= 1
-        steps = np.zeros(len(spaced), np.int8)
-        steps[starts] = 1
-        steps[stops] -= 1
-        taken = spaced[np.cumsum(steps, dtype=np.int8).view(bool)]
-        return byte_strings(offsets_of(stops - starts)[offsets], taken, pa.string())
+        return _excerpts(spaced, starts, stops, offsets)
+
+    def spaced(self, kept: np.ndarray) -> pa.Array:
+        """Each text as it is, less the words not ``kept`` and the white space after them."""
+        starts = np.insert(self.starts, self.offsets[:-1], self._text_starts[:-1])
+        stops = np.insert(self.starts, self.offsets[1:], self._text_starts[1:] - 1)
+        kept = np.insert(kept, self.offsets[:-1], True) & (starts < stops)
+        offsets = offsets_of(kept)[self.offsets + np.arange(len(self.offsets))]
+        return _excerpts(self.bytes, starts[kept], stops[kept], offsets)
 
     def _powers(self, base: int) -> np.ndarray:
         return np.cumprod(np.full(len(self.starts), base, np.uint64))
+
+
+def _excerpts(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, cuts: np.ndarray
+) -> pa.Array:
+    """Strings of ascending, non-empty parts of ``data``; one begins at each part in ``cuts``."""
+    steps = np.zeros(len(data), np.int8)
+    steps[starts] = 1
+    steps[stops] -= 1
+    taken = data[np.cumsum(steps, dtype=np.int8).view(bool)]
+    return byte_strings(offsets_of(stops - starts)[cuts], taken, pa.string())

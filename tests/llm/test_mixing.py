@@ -55,7 +55,7 @@ def test_a_budget_beyond_all_ceilings_is_left_unused(spark):
 def test_documents_come_floor_of_the_rate_times_or_once_more(spark, either_way, capsys):
     rows = [(n, "two words", "hot" if n < 1500 else None) for n in range(2000)]
     docs, recipe = frame(spark, rows, DOCS), Recipe({"hot": 3, None: 5})
-    mixed = mix_sources(with_clashes(docs), recipe)
+    mixed = mix_sources(with_clashes(docs).selectExpr("*", "map(1, 2) AS unhashable"), recipe)
     copies = checked_rows(mixed, "doc_id", "copy")
     counts = Counter(doc_id for doc_id, _ in copies)
     assert sorted(copies) == [(n, copy) for n in sorted(counts) for copy in range(counts[n])]

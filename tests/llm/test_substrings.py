@@ -23,7 +23,8 @@ def test_repeated_windows_merge_into_maximal_spans(spark, either_way):
         (None, "k l m", "", [(0, 3)]),
         (None, "k l m", "", [(0, 3)]),
     ]
-    cut = remove_repeated_passages(texts_frame(spark, [case[:2] for case in cases]), window=3)
+    docs = texts_frame(spark, [case[:2] for case in cases])
+    cut = remove_repeated_passages(docs, window=3, single_spaces=True)
     found = checked_rows(cut, "doc_id", "text", "removed", "n_removed")
     assert_same_rows(
         [(n, text, [(*span.values(),) for span in spans], gone) for n, text, spans, gone in found],
@@ -33,6 +34,6 @@ def test_repeated_windows_merge_into_maximal_spans(spark, either_way):
 
 def test_a_passage_in_most_documents_and_at_the_end_of_a_huge_one_goes_everywhere(spark):
     passage, huge = prose(0, 55), prose(1, 900_000)
-    rows = [(n, f"start{n} {passage} end{n}") for n in range(300)] + [(300, f"{huge} {passage}")]
+    rows = [(n, f"start{n}\n{passage} end{n}") for n in range(300)] + [(300, f"{huge} {passage}")]
     found = dict(checked_rows(remove_repeated_passages(texts_frame(spark, rows)), "doc_id", "text"))
-    assert found == {n: f"start{n} end{n}" for n in range(300)} | {300: huge}
+    assert found == {n: f"start{n}\nend{n}" for n in range(300)} | {300: huge}

@@ -50,6 +50,14 @@ def test_characters_reveal_unseen_forms_even_at_the_end_of_a_huge_text(model):
     assert (scores > 0.7).tolist() == [True, True, True, False]
 
 
+def test_the_order_of_words_counts():
+    phrases = ["blorgface not", "not blorgface", *["not"] * 8]
+    texts = [f"{prose(n, 9)} {phrases[n % 10]} {prose(-n - 1000, 9)}" for n in range(900)]
+    learnt = ToxicityModel.fit(pa.array(texts[:800]), (np.arange(800) % 10 == 0).astype(int))
+    scores = learnt.score(pa.array(texts[800:]))
+    assert np.flatnonzero(scores > 0.7).tolist() == [*range(0, 100, 10)]
+
+
 def test_a_score_depends_on_the_text_alone(spark, model):
     rows = [*odd_texts(), (None, insulting(5, 30))]
     scored = score_toxicity(texts_frame(spark, rows), model, "score")

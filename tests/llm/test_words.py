@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -27,8 +28,11 @@ def test_words_are_split_hashed_and_joined_like_by_a_regular_expression(texts):
     plain = [word for text in texts for word in words_of(text)]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert len({*zip(plain, words.hashes())}) == len({*plain}) == len({*words.hashes()})
-    kept = words.joined(np.array(["a" in word for word in plain], bool)).to_pylist()
-    assert kept == [" ".join(word for word in words_of(text) if "a" in word) for text in texts]
+    kept = np.array(["a" in word for word in plain], bool)
+    joined = [" ".join(word for word in words_of(text) if "a" in word) for text in texts]
+    assert words.joined(kept).to_pylist() == joined
+    spaced = [re.sub(r"(?a)\S+\s*", lambda m: m[0] * ("a" in m[0]), text or "") for text in texts]
+    assert words.spaced(kept).to_pylist() == spaced
 
 
 def test_every_byte_of_a_word_counts():
