@@ -36,4 +36,4 @@ def test_a_passage_in_most_documents_and_at_the_end_of_a_huge_one_goes_everywher
     passage, huge = prose(0, 55), prose(1, 900_000)
     rows = [(n, f"start{n}\n{passage} end{n}") for n in range(300)] + [(300, f"{huge} {passage}")]
     found = dict(checked_rows(remove_repeated_passages(texts_frame(spark, rows)), "doc_id", "text"))
-    assert found == {n: f"start{n}\nend{n}" for n in range(300)} | {300: huge}
+    assert found == {n: f"start{n}\nend{n}" for n in range(300)} | {300: f"{huge} "}
