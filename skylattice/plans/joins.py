@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,20 @@ _PROBES_PER_PART = 100
 
 
 def lookup(
-    rows: DataFrame, table: Saved, on: Sequence[str], how: str = "inner", salt: Sequence[str] = ()
+    rows: DataFrame,
+    table: Saved,
+    on: Sequence[str],
+    how: str = "inner",
+    salt: Sequence[str] = (),
+    most: float = inf,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a stored table with few rows per key.
 
     A table within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are read once
-    beforehand, and the hot ones are salted. ``how`` is inner, left, left_semi or left_anti.
+    beforehand, and the hot ones are salted, unless ``most``, a known bound on the rows of a key,
+    rules them out. ``how`` is inner, left, left_semi or left_anti.
     """
-    if table.small:
+    if table.small or most <= group_limit(table.spark):
         return rows.join(table.hinted, list(on), how)
     hot = hot_keys(rows, on, group_limit(table.spark))
     if not hot.rows:
