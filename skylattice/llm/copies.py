@@ -15,47 +15,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.llm.bloom import RepeatFilter
-from skylattice.llm.corpus import Corpus
 from skylattice.llm.storage import store
 from skylattice.llm.words import SPACE_PATTERN
 from skylattice.plans.joins import lookup
+from skylattice.plans.ordering import first_places
 
 
 class ExactCopies:
     """The groups of equal texts in ``docs``; ``filter_words`` bounds the broadcast filter."""
 
     def __init__(self, docs: DataFrame, filter_words: int = 2**21):
-        self._corpus = Corpus.of(docs)
-        length = F.coalesce(F.length("text"), F.lit(0)).alias("length")
-        digests = store(self._corpus.select("doc_id", length, _digest()))
-        self._filter = RepeatFilter.of(digests, "digest", filter_words)
-        self._unique, self._suspects = self._filter.split(digests.frame)
-        best = F.expr("min(struct(-length AS brevity, isnull(doc_id) AS nameless, doc_id, row))")
-        groups = self._suspects.groupBy("digest").agg(best.alias("best"), F.count("*").alias("n"))
-        self._groups = store(
-            groups.selectExpr(
-                "digest", "best.doc_id AS keep_id", "best.row AS keep_row", "n AS group_size"
-            )
-        )
+        self._docs = docs
+        row = F.monotonically_increasing_id().alias("row")
+        self._digests = store(docs.select(_digest(), _merit(), row))
+        self._filter = RepeatFilter.of(self._digests, "digest", filter_words)
 
     def report(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest)`` for every row; the digest is SHA-256."""
-        alone = self._unique.selectExpr(
-            "*", "doc_id AS keep_id", "row AS keep_row", "1L AS group_size"
-        )
-        judged = alone.unionByName(lookup(self._suspects, self._groups, ["digest"]))
-        return judged.selectExpr(
-            "doc_id", "keep_id", "group_size", "row = keep_row AS kept", "digest"
+        unique, suspects = self._filter.split(self._digests.frame)
+        best, size = F.expr("min(struct(merit, row)) AS best"), F.count("*").alias("group_size")
+        compared = lookup(suspects, store(suspects.groupBy("digest").agg(best, size)), ["digest"])
+        alone = unique.selectExpr("*", "struct(merit, row) AS best", "1L AS group_size")
+        return alone.unionByName(compared).selectExpr(
+            "merit.doc_id AS doc_id",
+            "best.merit.doc_id AS keep_id",
+            "group_size",
+            "row = best.row AS kept",
+            "digest",
         )
 
     def kept(self) -> DataFrame:
-        """The rows that stay, with all their columns."""
-        rows = self._corpus.select(_digest(), F.struct("*").alias("doc"))
+        """The rows that stay, with all their columns. A task sends on one row per suspect text."""
+        rows = self._docs.select(_digest(), _merit(), F.struct("*").alias("doc"))
         unique, suspects = self._filter.split(rows)
-        winners = suspects.join(self._groups.select("keep_row AS row").hinted, "row", "left_semi")
-        return unique.unionByName(winners).select("doc.*").drop(self._corpus.key)
+        winners = first_places(suspects, ["digest"], ["merit", "doc.text"], 1)
+        return unique.select("doc").union(winners.select("doc")).select("doc.*")
 
 
 def _digest() -> Column:
     bare = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, "")
     return F.unhex(F.sha2(bare, 256)).alias("digest")
+
+
+def _merit() -> Column:
+    """A value that is least for the row that stays."""
+    brevity = "-coalesce(length(text), 0) AS brevity"
+    return F.expr(f"struct({brevity}, isnull(doc_id) AS nameless, doc_id) AS merit")
