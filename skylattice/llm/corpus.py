@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store_table
 
 _WORTH_A_TASK_BYTES = 2**20
 
@@ -37,7 +37,7 @@ class Corpus:
         if ids == rows and isinstance(docs.select(id_column).schema[0].dataType, IntegralType):
             keyed = docs.withColumn(key, F.col(id_column).cast("long"))
         else:
-            keyed = store(docs.withColumn(key, F.monotonically_increasing_id())).frame
+            keyed = store_table(docs.withColumn(key, F.monotonically_increasing_id())).frame
         return cls(keyed.repartition(tasks, key) if tasks else keyed, key, size)
 
     @property

@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from skylattice.llm.corpus import Corpus, free_name
 from skylattice.llm.shingles import BITMAP_WORDS, shingle_profiles
-from skylattice.llm.storage import Stored, store, store_only
+from skylattice.llm.storage import Stored, store, store_only, store_table
 from skylattice.operators.components import weak_components
+from skylattice.plans.checkpoints import Saved
 from skylattice.plans.joins import hot_keys, lookup, salted_join
-from skylattice.plans.sizing import task_rows
+from skylattice.plans.sizing import task_rows, tasks_for
 
 # A component with this many sets is a crowd, and its groups are not even filtered among themselves.
 _CROWD_SETS = 16
+_GROUP = ("prefix_key", "size", "shared", "prefix")
 _SHAPE = ("crowd", "size", "rest")
 _MEMBER = ("node", "label", "shared", "bitmap")
 
@@ -45,9 +47,9 @@ class NearCopies:
     def __init__(self, docs: DataFrame, words: int = 5, similarity: float = 0.8):
         if words < 1 or not 0 < similarity <= 1:
             raise ValueError("Needed are words >= 1 and 0 < similarity <= 1")
-        self._similarity = Fraction(similarity).limit_denominator(10**6)
+        least = Fraction(similarity).limit_denominator(10**6)
         self._corpus = Corpus.of(docs)
-        self._findings = store_only(partial(self._judge, words))
+        self._findings = store_only(partial(_findings, self._corpus, words, least))
 
     def components(self) -> DataFrame:
         """The rows with ``n_shingles``, ``component_size`` and ``component_id``.
@@ -70,74 +72,95 @@ class NearCopies:
         marked = self._corpus.extend(self._findings, lambda found: {name: found["is_first"]})
         return marked.filter(F.coalesce(name, F.lit(True))).drop(name)
 
-    def _judge(self, words: int) -> DataFrame:
-        profiles = store(shingle_profiles(self._corpus, words, self._similarity))
-        self._sharing = profiles.view(profiles.frame.filter("set_key IS NOT NULL"))
-        verdicts = self._verdicts(self._labelled_rows())
-        return profiles.frame.select("row", "size").join(verdicts, "row", "left")
-
-    def _labelled_rows(self) -> DataFrame:
-        """``(row, label)`` for the documents that may have a link; a component shares a label."""
-        rows = self._sharing.frame.withColumn("shared", F.size("shared"))
-        sets = rows.groupBy("set_key", "prefix_key", "shared", "bitmap").agg(F.expr("min(row) node"))
-        groups = rows.groupBy("prefix_key", "size", "shared", "prefix").agg(
-            F.min("row").alias("group"),
-            F.expr("min(xxhash64(set_key)) < max(xxhash64(set_key)) AS several"),
+
+def _findings(corpus: Corpus, words: int, similarity: Fraction) -> DataFrame:
+    """Every ``row`` with its ``size`` and, if it may have a link, the facts of its component."""
+    profiles = store_table(shingle_profiles(corpus, words, similarity)).frame
+    labels = _PrefixJoin(profiles.filter("set_key IS NOT NULL"), similarity).labels()
+    rows = store(labels.join(corpus.select("doc_id"), "row"))
+    firsts = rows.frame.groupBy("label").agg(
+        F.expr("min(struct(isnull(doc_id) AS nameless, doc_id, row)) AS first"),
+        F.count("*").alias("component_size"),
+    )
+    components = lookup(rows.frame, store(firsts), ["label"], most=rows.rows).selectExpr(
+        "row", "first.doc_id AS component_id", "component_size", "row = first.row AS is_first"
+    )
+    return profiles.select("row", "size").join(components, "row", "left")
+
+
+class _PrefixJoin:
+    """The join over those ``profiles`` that share enough shingles to have a link."""
+
+    def __init__(self, profiles: DataFrame, similarity: Fraction):
+        self._profiles, self._similarity = profiles, similarity
+
+    def labels(self) -> DataFrame:
+        """``(row, label)``; the rows of a component share a label."""
+        rows = self._profiles.withColumn("shared", F.size("shared"))
+        sets = rows.groupBy(*_GROUP, "set_key", "bitmap").agg(
+            F.min("row").alias("node"), F.count("*").alias("copies")
         )
-        groups = store(groups)
-        members = store(lookup(sets, groups.select("prefix_key", "group"), ["prefix_key"]))
-        postings = self._postings(groups.frame)
-
-        to_centre = postings.filter(self._may_link("", "centre_"))
-        stars = to_centre.select("group", "centre").union(members.frame.select("node", "group"))
-        links = store(self._verified(stars.toDF("src", "dst")))
-        labelled = _labelled(members, links)
-        bridges = self._bridges(lookup(postings, labelled, ["group"]))
-        if any(found.rows for found in bridges):
-            labelled = _labelled(members, links.plus(bridges))
-        labels = labelled.select("set_key", "label")
-        return lookup(rows.select("row", "set_key"), labels, ["set_key"]).drop("set_key")
-
-    def _postings(self, groups: DataFrame) -> DataFrame:
+        sets = store(sets, most=F.expr("coalesce(max(copies), 0)"))
+        groups = sets.frame.groupBy(*_GROUP).agg(
+            F.min("node").alias("leader"), F.count("*").alias("sets")
+        )
+        groups = store(groups, most=F.expr("coalesce(max(sets), 0)"))
+        postings = self._postings(groups)
+
+        several = groups.view(groups.frame.filter("sets > 1").select("prefix_key", "leader"))
+        followers = lookup(sets.frame, several, ["prefix_key"], most=groups.stats["most"])
+        to_centre = postings.frame.filter(self._may_link("", "centre_")).select("leader", "centre")
+        links = self._verified(_distinct_pairs(to_centre.union(followers.select("node", "leader"))))
+        labelled = _labelled(sets, links)
+        bridges = self._bridges(postings, labelled)
+        if any(found.stats["links"] for found in bridges):
+            links = links.plus([found.select(*links.frame.columns) for found in bridges])
+            labelled = _labelled(sets, links)
+        labels, most = labelled.select("set_key", "label"), sets.stats["most"]
+        return lookup(rows.select("row", "set_key"), labels, ["set_key"], most=most).drop("set_key")
+
+    def _postings(self, groups: Stored) -> Stored:
         """A row per group and prefix shingle, for the shingles that lead in more than one set.
 
         ``rest`` counts the set's shingles from this one on. A shingle's centre is the group with
         the fewest rarer shingles before it, which in a crowd is nearest to the common text.
         """
-        postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
-            "shingle", "group", "size", "shared - place AS rest", "several"
+        postings = groups.frame.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        postings = postings.selectExpr(
+            "shingle", "prefix_key", "leader", "size", "shared - place AS rest", "sets"
         )
         centres = postings.groupBy("shingle").agg(
-            F.expr("sum(1 + int(several)) AS sets"),
-            F.expr("min(struct(size - rest AS rarer, -size AS lack, size, rest, group)) AS best"),
+            F.sum("sets").alias("sets"),
+            F.expr("min(struct(size - rest AS rarer, -size AS lack, size, rest, leader)) AS best"),
         )
         centres = centres.filter("sets > 1").selectExpr(
-            "shingle", "best.group AS centre", "best.size AS centre_size", "best.rest AS centre_rest"
+            "shingle", "best.leader centre", "best.size centre_size", "best.rest centre_rest"
         )
-        return store(lookup(postings.drop("several"), store(centres), ["shingle"])).frame
+        return store(lookup(postings.drop("sets"), store(centres), ["shingle"], most=groups.rows))
 
-    def _bridges(self, postings: DataFrame) -> list[Stored]:
-        """At least one link for every two components that have any, from the postings of all sets.
+    def _bridges(self, postings: Stored, sets: Stored) -> list[Stored]:
+        """Verified pairs with at least one link for every two components that have any.
 
         The most promising candidate between two components is verified first, and all their other
         candidates only if that one fails.
         """
-        disputed = postings.groupBy("shingle").agg(F.expr("min(label) < max(label) AS disputed"))
+        members = lookup(sets.frame, postings, ["prefix_key"], most=sets.rows)
+        members = store(members.select("shingle", *_SHAPE, *_MEMBER)).frame
+        disputed = members.groupBy("shingle").agg(F.expr("min(label) < max(label) AS disputed"))
         disputed = store(disputed.filter("disputed").select("shingle"))
         if not disputed.rows:
             return []
-        sets = lookup(postings.select("shingle", *_SHAPE, *_MEMBER), disputed, ["shingle"])
-        candidates, ends = self._candidates(store(sets)), ["a_label", "b_label"]
-        best = candidates.groupBy(*ends).agg(F.expr("max(struct(promise, src, dst)) AS best"))
-        best = store(best.select(*ends, "best.src", "best.dst"))
-        first = store(self._verified(best.frame))
-        failed = store(best.frame.join(first.frame, ["src", "dst"], "left_anti").select(*ends))
-        if not failed.rows:
+        candidates = self._candidates(store(lookup(members, disputed, ["shingle"], most=sets.rows)))
+        best = candidates.groupBy("between").agg(F.expr("max(struct(promise, src, dst)) AS best"))
+        first = self._verified(store(best.select("between", "best.src", "best.dst")))
+        if first.stats["links"] == first.rows:
             return [first]
-        return [first, store(self._verified(lookup(candidates, failed, ends, "left_semi")))]
+        failed = first.view(first.frame.filter("NOT linked").select("between"))
+        others = lookup(candidates, failed, ["between"], "left_semi").select("src", "dst")
+        return [first, self._verified(_distinct_pairs(others))]
 
     def _candidates(self, sets: Stored) -> DataFrame:
-        """The pairs of sets in different components that pass all filters, with their ``promise``.
+        """The pairs of sets ``between`` components that pass all filters, with their ``promise``.
 
         Groups that agree in crowd, size and position at a shingle are filtered as one. The side
         outside a crowd is expanded first, and meets the other's members only through their bitmaps.
@@ -146,58 +169,61 @@ class NearCopies:
         pairs = _tiled_join(_renamed(shapes, "a_"), _renamed(shapes, "b_"), ["shingle"])
         pairs = pairs.filter("a_crowd = '' OR a_crowd < b_crowd")
         pairs = store(pairs.filter(self._may_link("a_", "b_")))
-        asking = lookup(_renamed(sets.frame, "a_"), pairs, ["shingle", *_named("a_", _SHAPE)])
-        met = _tiled_join(asking, _renamed(sets.frame, "b_"), ["shingle", *_named("b_", _SHAPE)])
+        one, other = (_named(side, ["shingle", *_SHAPE]) for side in ("a_", "b_"))
+        asking = lookup(_renamed(sets.frame, "a_"), pairs, one, most=sets.rows)
+        met = _tiled_join(asking, _renamed(sets.frame, "b_"), other)
         flips = " + ".join(f"bit_count(a_bitmap[{n}] ^ b_bitmap[{n}])" for n in range(BITMAP_WORDS))
         at_most = F.expr(f"(a_shared + b_shared - ({flips})) DIV 2")
         near = met.filter("a_label != b_label").filter(self._suffices(at_most, "a_", "b_"))
-        promise = (at_most / (F.col("a_size") + F.col("b_size"))).alias("promise")
-        nodes = F.least("a_node", "b_node").alias("src"), F.greatest("a_node", "b_node").alias("dst")
-        return near.select("a_label", "b_label", *nodes, promise)
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs of sets ``(src, dst)`` that are similar enough, each once."""
-        pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        pairs = store(pairs.filter("src < dst").distinct())
-        if not pairs.rows:
-            return pairs.frame
-        ends = pairs.view(pairs.frame.selectExpr("explode(array(src, dst)) AS row").distinct())
-        sets = self._sharing.frame.join(ends.hinted, "row", "left_semi")
-        sets, both = store(sets.select("row", "size", "shared")), pairs.frame
-        for end in ("src", "dst"):
-            table = sets.select(f"row AS {end}", f"size AS {end}_size", f"shared AS {end}_shared")
-            both = lookup(both, table, [end])
-        common = F.size(F.array_intersect("src_shared", "dst_shared"))
-        return both.filter(self._suffices(common, "src_", "dst_")).select("src", "dst")
+        return near.select(
+            F.struct("a_label", "b_label").alias("between"),
+            F.col("a_node").alias("src"),
+            F.col("b_node").alias("dst"),
+            (at_most / (F.col("a_size") + F.col("b_size"))).alias("promise"),
+        )
+
+    def _verified(self, pairs: Stored) -> Stored:
+        """Distinct pairs of sets ``(src, dst, ...)``, marked as ``linked`` if similar enough."""
+        ends = pairs.frame.select("*", F.explode(F.array("src", "dst")).alias("row"))
+        sets = self._profiles.select("row", "size", "shared")
+        # Up to the library's own limit, broadcasting these ids is cheaper than shuffling all sets.
+        wanted = Saved(ends.select("row"), 2 * pairs.rows, 2 * pairs.bytes)
+        if wanted.small:
+            sets = sets.join(wanted.hinted, "row", "left_semi")
+        both = _tiled_join(ends, sets, ["row"]).groupBy(*pairs.frame.columns)
+        both = both.agg(
+            F.min("size").alias("a_size"),
+            F.max("size").alias("b_size"),
+            F.collect_list("shared").alias("sets"),
+        )
+        linked = self._suffices(F.expr("size(array_intersect(sets[0], sets[1]))"), "a_", "b_")
+        marked = both.select(*pairs.frame.columns, linked.alias("linked"))
+        return store(marked, links=F.count_if("linked"))
 
     def _may_link(self, one: str, other: str) -> Column:
         """Whether two sets can be similar enough if this is the first shingle that they share."""
         return self._suffices(F.least(f"{one}rest", f"{other}rest"), one, other)
 
     def _suffices(self, common: Column, one: str, other: str) -> Column:
-        union = F.col(f"{one}size") + F.col(f"{other}size") - common
         least, whole = self._similarity.as_integer_ratio()
-        return common.cast("long") * whole >= union * least
+        sizes = F.col(f"{one}size") + F.col(f"{other}size")
+        return common.cast("long") * (whole + least) >= sizes * least
 
-    def _verdicts(self, labels: DataFrame) -> DataFrame:
-        rows = store(labels.join(self._corpus.select("doc_id"), "row")).frame
-        firsts = rows.groupBy("label").agg(
-            F.expr("min(struct(isnull(doc_id) AS nameless, doc_id, row)) AS first"),
-            F.count("*").alias("component_size"),
-        )
-        return lookup(rows, store(firsts), ["label"]).selectExpr(
-            "row", "first.doc_id AS component_id", "component_size", "row = first.row AS is_first"
-        )
+
+def _distinct_pairs(ends: DataFrame) -> Stored:
+    pairs = ends.toDF("a", "b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+    return store(pairs.filter("src < dst").distinct())
 
 
-def _labelled(members: Stored, links: Stored) -> Stored:
-    """``members`` with a ``label`` for their component under ``links``, and their ``crowd`` or ''."""
-    if not links.rows:
-        return members.select("*", "node AS label", "'' AS crowd")
+def _labelled(sets: Stored, verified: Saved) -> Stored:
+    """``sets`` with their component's ``label``; ``crowd`` names it too, or is empty."""
+    links = verified.frame.filter("linked").select("src", "dst")
+    # As a table the links shed the size estimates that all the joins before have multiplied up.
+    links = store_table(links.coalesce(tasks_for(sets.spark, verified.rows)))
     labels = weak_components(links.frame).membership().toDF("node", "found", "sets")
     return store(
-        members.frame.join(labels, "node", "left").selectExpr(
-            *members.frame.columns,
+        sets.frame.join(labels, "node", "left").selectExpr(
+            *("set_key", "prefix_key", "node", "shared", "bitmap"),
             "coalesce(found, node) AS label",
             f"if(sets >= {_CROWD_SETS}, string(found), '') AS crowd",
         )

@@ -29,7 +29,7 @@ from skylattice.llm.arrays import lists, offsets_of
 from skylattice.llm.corpus import Corpus
 from skylattice.llm.cuckoo import CuckooFilter
 from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store, store_table
 from skylattice.llm.words import SPACES, block_slices, blocks
 from skylattice.plans.joins import every_part, hot_keys, lookup, part_of, with_parts
 from skylattice.plans.sizing import group_limit
@@ -102,7 +102,7 @@ class LineIndex:
     def _long_lines(self, corpus: Corpus) -> Stored:
         texts = corpus.select("doc_id", "text")
         schema = StructType([*texts.schema[:2], *StructType.fromDDL("line int, key binary")])
-        return store(texts.mapInArrow(partial(_keys, self.rule.min_length), schema))
+        return store_table(texts.mapInArrow(partial(_keys, self.rule.min_length), schema))
 
     def _add(self, lines: Stored) -> None:
         self._update(lines.frame.groupBy("key", "doc_id").count())
@@ -141,9 +141,9 @@ class LineIndex:
 
     def _drop(self, corpus: Corpus, lines: Stored) -> DataFrame:
         """Only the filters' suspects are looked up in the exact table."""
-        suspects = store(self._suspects(lines)).frame
+        suspects = store(self._suspects(lines))
         lines.discard()
-        common = lookup(suspects, store(self._latest("common")), ["key"])
+        common = lookup(suspects.frame, store(self._latest("common")), ["key"], most=suspects.rows)
         dropped = common.filter("NOT doc_id <=> keeper").groupBy("row")
         without = F.arrow_udf(_without, "text string, n_lines long, n_dropped long")
 

@@ -26,7 +26,7 @@ from skylattice.llm.arrays import byte_strings, offsets_of, ranges
 from skylattice.llm.bins import BinPlan, Placement
 from skylattice.llm.corpus import spread
 from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store_table
 from skylattice.llm.tokens import ID_TYPE, BlockEncoder
 from skylattice.llm.words import blocks
 from skylattice.plans.sizing import group_limit
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     longest first, into the tightest gap. Sequences are numbered from 0 and have no holes.
     """
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    stored = store(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    stored = store_table(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
     histogram = stored.frame.groupBy(F.coalesce("length", F.lit(0))).count().limit(capacity + 1)
     plan = BinPlan(dict(histogram.collect()), capacity)
     columns = np.array(plan.placements, np.int64).reshape(-1, len(Placement._fields)).T

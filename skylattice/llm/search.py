@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skylattice.llm.arrays import ranges
 from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store_table
 from skylattice.plans.ordering import first_places
 
 _BIN_BITS = 9
@@ -72,7 +72,7 @@ def _usable(table: DataFrame) -> Stored:
     rows = table.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     norm = F.expr("max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))")
     complete = rows.filter("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return store(complete, norm=norm)
+    return store_table(complete, norm=norm)
 
 
 def _search(queries: list[Row], vectors: DataFrame, k: int, bound: int) -> Stored:
@@ -89,7 +89,7 @@ def _search(queries: list[Row], vectors: DataFrame, k: int, bound: int) -> Store
     schema = "query long, query_id long, vec_id long, score long"
     best = vectors.mapInArrow(partial(_select, shared, k, floors), schema)
     ranked = first_places(best, ["query"], [F.desc("score"), "vec_id"], k)
-    found = store(ranked.selectExpr("query_id", "place AS rank", "vec_id", "score"))
+    found = store_table(ranked.selectExpr("query_id", "place AS rank", "vec_id", "score"))
     shared.unpersist()
     return found
 

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from skylattice.plans.checkpoints import Saved, save_results, save_table
+from skylattice.plans.checkpoints import Saved, save, save_results, save_table
 from skylattice.plans.sizing import broadcast_limit, settings
 
-# Once a step is stored nothing reads its shuffle files again, and they can be twice the corpus.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is stored nothing reads its shuffle files again, and they can be twice the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small blocks anyway, and both sides keep buffers as large as the largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+_TASK_BYTES = 32 * 2**20
 
 
 class Stored(Saved):
@@ -28,13 +34,24 @@ class Stored(Saved):
 
 
 def store(frame: DataFrame, **stats: Column) -> Stored:
-    """Write ``frame`` as Parquet; its size and the aggregates in ``stats`` come from that pass."""
-    with settings(frame.sparkSession, _FREE_SHUFFLES):
+    """Checkpoint narrow rows; their size and the aggregates in ``stats`` come from that pass.
+
+    As with small files of a table, small parts of the checkpoint are read together.
+    """
+    with settings(frame.sparkSession, _STEP_SETTINGS):
+        saved = save(frame, **stats)
+    tasks = max(saved.spark.sparkContext.defaultParallelism, saved.bytes // _TASK_BYTES)
+    return _stored(replace(saved, frame=saved.frame.coalesce(tasks)))
+
+
+def store_table(frame: DataFrame, **stats: Column) -> Stored:
+    """Like ``store`` as Parquet, which costs more per task but suits many or wide rows."""
+    with settings(frame.sparkSession, _STEP_SETTINGS):
         return _stored(save_table(frame, **stats))
 
 
 def store_only(build: Callable[[], DataFrame]) -> Stored:
-    """Store the frame that ``build`` returns, and free all that it stored on the way."""
+    """Store the frame that ``build`` returns as a table, and free all that it stored on the way."""
     return _stored(*save_results(build() for _ in range(1)))
 
 

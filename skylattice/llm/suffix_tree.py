@@ -26,7 +26,7 @@ from skylattice.llm.arrays import Groups, pair_hashes
 from skylattice.llm.corpus import Corpus
 from skylattice.llm.grams import GramTree, frequent_grams
 from skylattice.llm.parcels import PARCELS, Batches, Columns, Record, Shuffle
-from skylattice.llm.storage import store
+from skylattice.llm.storage import store, store_table
 from skylattice.llm.words import blocks
 
 _PAIR = Record(0, context=np.int32, symbol=np.uint64, count=np.int64)
@@ -68,7 +68,7 @@ class SuffixTreeModel:
         self._parts = [depth, frequent_grams(corpus, depth, spacing, min_count), smoothing]
         shuffle, shared = Shuffle.for_text(corpus.spark, corpus.bytes), self._share()
         pairs = corpus.select("text").mapInArrow(partial(_send_pairs, shared, shuffle), PARCELS)
-        self._rare_pairs = store(shuffle.deliver(pairs, partial(_count_pairs, shared))).frame
+        self._rare_pairs = store_table(shuffle.deliver(pairs, partial(_count_pairs, shared))).frame
 
         variety = self._sum_per_context(lambda _, pairs: np.ones(len(pairs[0])))
         self._parts.append(variety)

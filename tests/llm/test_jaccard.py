@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from skylattice.llm.jaccard import NearCopies
+from skylattice.llm.jaccard import NearCopies, _PrefixJoin
 from tests.llm.samples import checked_rows, edited, lower, prose, texts_frame, words_of
 from tests.support import assert_same_rows
 
@@ -54,13 +54,13 @@ def test_a_crowd_of_near_copies_around_the_threshold_is_not_paired_out(spark, mo
     base, draw, verified = prose(0, 130), random.Random(0), []
     rows = [(n, edited(base, *draw.sample(range(130), n % 5), mark=f"{n}-")) for n in range(900)]
     rows = [(n, text.rsplit(" ", n % 3)[0]) for n, text in rows]
-    verify = NearCopies._verified
+    verify = _PrefixJoin._verified
 
     def counting(join, pairs):
-        verified.append(pairs.distinct().count())
+        verified.append(pairs.rows)
         return verify(join, pairs)
 
-    monkeypatch.setattr(NearCopies, "_verified", counting)
+    monkeypatch.setattr(_PrefixJoin, "_verified", counting)
     found = NearCopies(texts_frame(spark, rows)).components()
     found = checked_rows(found, "doc_id", "n_shingles", "component_id")
     assert_same_rows(found, by_all_pairs(rows, 5, "0.8"))
