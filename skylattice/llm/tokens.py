@@ -18,7 +18,7 @@ from skylattice.llm.words import text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
 # The bytes that can begin neither white space, of ASCII or beyond, nor an added token.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])

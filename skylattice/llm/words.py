@@ -41,6 +41,7 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in block_slices(batch["text"]):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array, ending: str = "") -> tuple[bytes, np.ndarray]:
