@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.llm.bloom import RepeatFilter
-from skylattice.llm.storage import store
+from skylattice.llm.storage import store, store_table
 from skylattice.llm.words import SPACE_PATTERN
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places
@@ -27,7 +27,7 @@ class ExactCopies:
     def __init__(self, docs: DataFrame, filter_words: int = 2**21):
         self._docs = docs
         row = F.monotonically_increasing_id().alias("row")
-        self._digests = store(docs.select(_digest(), _merit(), row))
+        self._digests = store_table(docs.select(_digest(), _merit(), row))
         self._filter = RepeatFilter.of(self._digests, "digest", filter_words)
 
     def report(self) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store, store_table
 from skylattice.llm.words import WORD_PATTERN
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import numbered, total_before
@@ -57,7 +57,7 @@ def mixing_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Columns: ``doc_id, source, size, source_size, target, rate, copies``.
     """
-    sizes = store(
+    sizes = store_table(
         docs.select("doc_id", "source", _size().alias("size"), _draw(recipe).alias("draw"))
     ).frame
     planned = _with_copies(sizes, source_rates(sizes, recipe))

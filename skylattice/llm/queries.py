@@ -13,7 +13,7 @@ from skylattice.llm.lines import LineRule, remove_common_lines
 from skylattice.llm.mixing import Recipe, mixing_plan
 from skylattice.llm.packing import cut_pieces, pack_pieces
 from skylattice.llm.search import quantize, top_matches
-from skylattice.llm.storage import store
+from skylattice.llm.storage import store_table
 from skylattice.llm.substrings import remove_repeated_passages
 from skylattice.llm.suffix_tree import SuffixTreeModel
 from skylattice.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,7 +109,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives, and describe the payload that each record leads to."""
     folder = scratch_path(spark, "archives")
     write_warc(read(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
-    records = store(
+    records = store_table(
         read_warc(spark, folder).selectExpr(
             f"bigint(fields['{PAGE_ID_FIELD.lower()}']) AS page_id",
             "fields['warc-type'] AS record_type",

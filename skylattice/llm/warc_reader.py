@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import store
+from skylattice.llm.storage import store_table
 from skylattice.llm.warc_records import open_range, parse_record
 from skylattice.llm.words import BLOCK_BYTES
 
@@ -45,10 +45,10 @@ def read_warc(
         "path", "length", f"explode(sequence(0L, length - 1, {range_bytes}L)) AS start"
     )
     stop = f"least(start + {range_bytes}, length) AS stop"
-    ranges = store(ranges.selectExpr("path", "start", stop))
+    ranges = store_table(ranges.selectExpr("path", "start", stop))
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(ranges.rows, cores), ceil(ranges.rows / _RANGES_PER_TASK))
-    candidates = store(ranges.frame.repartition(tasks).mapInArrow(_scan, _CANDIDATES)).frame
+    candidates = store_table(ranges.frame.repartition(tasks).mapInArrow(_scan, _CANDIDATES)).frame
     entries = _reachable_exits(candidates)
     entries = entries.withColumn("start", F.col("offset") - F.col("offset") % range_bytes)
     schema = StructType.fromDDL(_RECORDS)
@@ -64,7 +64,8 @@ def _reachable_exits(candidates: DataFrame) -> DataFrame:
     nodes = candidates.selectExpr("path", "explode(array(0L, exit)) AS offset").distinct()
     hops = nodes.join(candidates, ["path", "offset"], "left")
     hops = hops.selectExpr("path", "offset", "exit AS target", "offset = 0 AS reached")
-    while (step := store(hops, open=F.expr("count(if(reached, target, null))"))).stats["open"]:
+    leading_on = F.expr("count(if(reached, target, null))")
+    while (step := store_table(hops, open=leading_on)).stats["open"]:
         hits = step.frame.filter("reached").selectExpr("path", "target AS offset", "true AS hit")
         onward = step.frame.selectExpr("path", "offset AS target", "target AS further")
         hops = step.frame.join(hits, ["path", "offset"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skylattice.llm.bloom import RepeatFilter
 from skylattice.llm.corpus import Corpus
-from skylattice.llm.storage import store
+from skylattice.llm.storage import store_table
 from skylattice.plans.joins import lookup
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -60,11 +60,11 @@ def base32_sha1(hexadecimal: Column) -> Column:
 def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id of the response for the row's payload. Only possible repeats are shuffled."""
     large = rows.filter(F.octet_length("payload") >= min_bytes)
-    digests = store(large.select("content", "page_id", "record_id"))
+    digests = store_table(large.select("content", "page_id", "record_id"))
     repeats = RepeatFilter.of(digests, "content")
     groups = repeats.split(digests.frame)[1].groupBy("content")
     groups = groups.agg(F.expr("max(struct(page_id, record_id)) AS last"), F.expr("count(*) AS n"))
-    originals = store(groups.filter("n > 1").selectExpr("content", "last.record_id AS original"))
+    originals = store_table(groups.filter("n > 1").selectExpr("content", "last.record_id original"))
     if not originals.rows:
         return rows.withColumn("original", F.col("record_id"))
     unique, suspects = repeats.split(rows)
