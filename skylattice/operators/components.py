@@ -18,6 +18,7 @@ from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
 from skylattice.plans.propagation import STRIDE, relax
+from skylattice.plans.sizing import tasks_for
 
 # A graph too large to broadcast is contracted after this many steps, so that it shrinks early.
 _SHUFFLED_STEPS = 2
@@ -52,7 +53,9 @@ def weak_components(edges: DataFrame, by: Sequence[str] = ()) -> Components:
     airports with one label are contracted to a single node and the much smaller graph is solved
     the same way, so the work grows with the logarithm of a chain's length.
     """
-    graph = Graph(both_ways(edges, by), by)
+    links = save(both_ways(edges, by))
+    tasks = max(links.spark.sparkContext.defaultParallelism, tasks_for(links.spark, links.rows))
+    graph = Graph(links.view(links.frame.coalesce(tasks)), by)
     return Components(_least_labels(graph, _draw_labels(graph)), by)
 
 
