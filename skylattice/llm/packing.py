@@ -32,6 +32,8 @@ from skylattice.llm.words import blocks
 from skylattice.plans.sizing import group_limit
 
 _PIECE = "piece int, start long, length long, ids binary"
+# A worker also holds the tokenizer and its remembered words, so its blocks are small.
+_BLOCK_BYTES = 2**20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -48,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = BlockEncoder(*shared.value)
-        for block in blocks(batches):
+        for block in blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.encode(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)

@@ -36,10 +36,12 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
     return (slice(*bounds) for bounds in pairwise(run_offsets(block_of).tolist()))
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into blocks by the size of their column ``text``."""
     for batch in batches:
-        for rows in block_slices(batch["text"]):
+        for rows in block_slices(batch["text"], block_bytes):
             yield batch[rows]
         pa.default_memory_pool().release_unused()
 
