@@ -27,13 +27,14 @@ from skylattice.llm.storage import Stored, store, store_only, store_table
 from skylattice.operators.components import weak_components
 from skylattice.plans.checkpoints import Saved
 from skylattice.plans.joins import hot_keys, lookup, salted_join
-from skylattice.plans.sizing import task_rows, tasks_for
+from skylattice.plans.sizing import broadcast_limit, task_rows, tasks_for
 
 # A component with this many sets is a crowd, and its groups are not even filtered among themselves.
 _CROWD_SETS = 16
 _GROUP = ("prefix_key", "size", "shared", "prefix")
 _SHAPE = ("crowd", "size", "rest")
 _MEMBER = ("node", "label", "shared", "bitmap")
+_STEP_BROADCAST_BYTES = 16 * 2**20
 
 
 class NearCopies:
@@ -73,19 +74,32 @@ class NearCopies:
         return marked.filter(F.coalesce(name, F.lit(True))).drop(name)
 
 
+class _Step(Stored):
+    """One of the join's many narrow tables, for which a broadcast spares two exchanges."""
+
+    @property
+    def small(self) -> bool:
+        return self.bytes <= min(_STEP_BROADCAST_BYTES, broadcast_limit(self.spark))
+
+
+def _step(frame: DataFrame, **stats: Column) -> _Step:
+    stored = store(frame, **stats)
+    return _Step(stored.frame, stored.rows, stored.bytes, stored.stats)
+
+
 def _findings(corpus: Corpus, words: int, similarity: Fraction) -> DataFrame:
     """Every ``row`` with its ``size`` and, if it may have a link, the facts of its component."""
     profiles = store_table(shingle_profiles(corpus, words, similarity)).frame
     labels = _PrefixJoin(profiles.filter("set_key IS NOT NULL"), similarity).labels()
-    rows = store(labels.join(corpus.select("doc_id"), "row"))
+    rows = _step(labels.join(corpus.select("doc_id"), "row"))
     firsts = rows.frame.groupBy("label").agg(
         F.expr("min(struct(isnull(doc_id) AS nameless, doc_id, row)) AS first"),
         F.count("*").alias("component_size"),
     )
-    components = lookup(rows.frame, store(firsts), ["label"], most=rows.rows).selectExpr(
+    components = lookup(rows.frame, _step(firsts), ["label"], most=rows.rows).selectExpr(
         "row", "first.doc_id AS component_id", "component_size", "row = first.row AS is_first"
     )
-    return profiles.select("row", "size").join(components, "row", "left")
+    return profiles.select("row", "size").join(rows.view(components).hinted, "row", "left")
 
 
 class _PrefixJoin:
@@ -100,11 +114,11 @@ class _PrefixJoin:
         sets = rows.groupBy(*_GROUP, "set_key", "bitmap").agg(
             F.min("row").alias("node"), F.count("*").alias("copies")
         )
-        sets = store(sets, most=F.expr("coalesce(max(copies), 0)"))
+        sets = _step(sets, most=F.expr("coalesce(max(copies), 0)"))
         groups = sets.frame.groupBy(*_GROUP).agg(
             F.min("node").alias("leader"), F.count("*").alias("sets")
         )
-        groups = store(groups, most=F.expr("coalesce(max(sets), 0)"))
+        groups = _step(groups, most=F.expr("coalesce(max(sets), 0)"))
         postings = self._postings(groups)
 
         several = groups.view(groups.frame.filter("sets > 1").select("prefix_key", "leader"))
@@ -136,7 +150,7 @@ class _PrefixJoin:
         centres = centres.filter("sets > 1").selectExpr(
             "shingle", "best.leader centre", "best.size centre_size", "best.rest centre_rest"
         )
-        return store(lookup(postings.drop("sets"), store(centres), ["shingle"], most=groups.rows))
+        return _step(lookup(postings.drop("sets"), _step(centres), ["shingle"], most=groups.rows))
 
     def _bridges(self, postings: Stored, sets: Stored) -> list[Stored]:
         """Verified pairs with at least one link for every two components that have any.
@@ -145,14 +159,14 @@ class _PrefixJoin:
         candidates only if that one fails.
         """
         members = lookup(sets.frame, postings, ["prefix_key"], most=sets.rows)
-        members = store(members.select("shingle", *_SHAPE, *_MEMBER)).frame
+        members = _step(members.select("shingle", *_SHAPE, *_MEMBER)).frame
         disputed = members.groupBy("shingle").agg(F.expr("min(label) < max(label) AS disputed"))
-        disputed = store(disputed.filter("disputed").select("shingle"))
+        disputed = _step(disputed.filter("disputed").select("shingle"))
         if not disputed.rows:
             return []
-        candidates = self._candidates(store(lookup(members, disputed, ["shingle"], most=sets.rows)))
+        candidates = self._candidates(_step(lookup(members, disputed, ["shingle"], most=sets.rows)))
         best = candidates.groupBy("between").agg(F.expr("max(struct(promise, src, dst)) AS best"))
-        first = self._verified(store(best.select("between", "best.src", "best.dst")))
+        first = self._verified(_step(best.select("between", "best.src", "best.dst")))
         if first.stats["links"] == first.rows:
             return [first]
         failed = first.view(first.frame.filter("NOT linked").select("between"))
@@ -165,13 +179,13 @@ class _PrefixJoin:
         Groups that agree in crowd, size and position at a shingle are filtered as one. The side
         outside a crowd is expanded first, and meets the other's members only through their bitmaps.
         """
-        shapes = store(sets.frame.select("shingle", *_SHAPE).distinct()).frame
-        pairs = _tiled_join(_renamed(shapes, "a_"), _renamed(shapes, "b_"), ["shingle"])
+        shapes = _step(sets.frame.select("shingle", *_SHAPE).distinct())
+        pairs = _tiled_join(_renamed(shapes, "a_").frame, _renamed(shapes, "b_"), ["shingle"])
         pairs = pairs.filter("a_crowd = '' OR a_crowd < b_crowd")
-        pairs = store(pairs.filter(self._may_link("a_", "b_")))
+        pairs = _step(pairs.filter(self._may_link("a_", "b_")))
         one, other = (_named(side, ["shingle", *_SHAPE]) for side in ("a_", "b_"))
-        asking = lookup(_renamed(sets.frame, "a_"), pairs, one, most=sets.rows)
-        met = _tiled_join(asking, _renamed(sets.frame, "b_"), other)
+        asking = lookup(_renamed(sets, "a_").frame, pairs, one, most=sets.rows)
+        met = _tiled_join(asking, _renamed(sets, "b_"), other)
         flips = " + ".join(f"bit_count(a_bitmap[{n}] ^ b_bitmap[{n}])" for n in range(BITMAP_WORDS))
         at_most = F.expr(f"(a_shared + b_shared - ({flips})) DIV 2")
         near = met.filter("a_label != b_label").filter(self._suffices(at_most, "a_", "b_"))
@@ -186,19 +200,18 @@ class _PrefixJoin:
         """Distinct pairs of sets ``(src, dst, ...)``, marked as ``linked`` if similar enough."""
         ends = pairs.frame.select("*", F.explode(F.array("src", "dst")).alias("row"))
         sets = self._profiles.select("row", "size", "shared")
-        # Up to the library's own limit, broadcasting these ids is cheaper than shuffling all sets.
-        wanted = Saved(ends.select("row"), 2 * pairs.rows, 2 * pairs.bytes)
-        if wanted.small:
-            sets = sets.join(wanted.hinted, "row", "left_semi")
-        both = _tiled_join(ends, sets, ["row"]).groupBy(*pairs.frame.columns)
-        both = both.agg(
+        if pairs.small:
+            both = sets.join(F.broadcast(ends), "row")
+        else:
+            both = salted_join(ends, sets, _crowded(ends, ["row"]), ["row"])
+        both = both.groupBy(*pairs.frame.columns).agg(
             F.min("size").alias("a_size"),
             F.max("size").alias("b_size"),
             F.collect_list("shared").alias("sets"),
         )
         linked = self._suffices(F.expr("size(array_intersect(sets[0], sets[1]))"), "a_", "b_")
         marked = both.select(*pairs.frame.columns, linked.alias("linked"))
-        return store(marked, links=F.count_if("linked"))
+        return _step(marked, links=F.count_if("linked"))
 
     def _may_link(self, one: str, other: str) -> Column:
         """Whether two sets can be similar enough if this is the first shingle that they share."""
@@ -212,7 +225,7 @@ class _PrefixJoin:
 
 def _distinct_pairs(ends: DataFrame) -> Stored:
     pairs = ends.toDF("a", "b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-    return store(pairs.filter("src < dst").distinct())
+    return _step(pairs.filter("src < dst").distinct())
 
 
 def _labelled(sets: Stored, verified: Saved) -> Stored:
@@ -221,8 +234,8 @@ def _labelled(sets: Stored, verified: Saved) -> Stored:
     # As a table the links shed the size estimates that all the joins before have multiplied up.
     links = store_table(links.coalesce(tasks_for(sets.spark, verified.rows)))
     labels = weak_components(links.frame).membership().toDF("node", "found", "sets")
-    return store(
-        sets.frame.join(labels, "node", "left").selectExpr(
+    return _step(
+        sets.frame.join(sets.view(labels).hinted, "node", "left").selectExpr(
             *("set_key", "prefix_key", "node", "shared", "bitmap"),
             "coalesce(found, node) AS label",
             f"if(sets >= {_CROWD_SETS}, string(found), '') AS crowd",
@@ -230,15 +243,20 @@ def _labelled(sets: Stored, verified: Saved) -> Stored:
     )
 
 
-def _tiled_join(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+def _tiled_join(rows: DataFrame, others: Stored, keys: list[str]) -> DataFrame:
     """A join in which a key with many rows on both sides is shared by many tasks."""
-    crowded = hot_keys(rows, keys, isqrt(task_rows(rows.sparkSession)))
-    return salted_join(rows, others, crowded, keys)
+    if others.small:
+        return rows.join(others.hinted, keys)
+    return salted_join(rows, others.frame, _crowded(rows, keys), keys)
+
+
+def _crowded(rows: DataFrame, keys: list[str]) -> Saved:
+    return hot_keys(rows, keys, isqrt(task_rows(rows.sparkSession)))
 
 
 def _named(side: str, names: Iterable[str]) -> list[str]:
     return [name if name == "shingle" else side + name for name in names]
 
 
-def _renamed(frame: DataFrame, side: str) -> DataFrame:
-    return frame.toDF(*_named(side, frame.columns))
+def _renamed(table: Stored, side: str) -> Stored:
+    return table.view(table.frame.toDF(*_named(side, table.frame.columns)))
