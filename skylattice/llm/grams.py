@@ -54,13 +54,31 @@ class GramTree:
     def read(self, texts: pa.Array) -> Columns:
         """For every token of ``texts``: the number of its text, its context and its symbol."""
         tokens, sizes = _tokens(texts)
-        longest = np.zeros(len(tokens), np.uint64)
-        for grams in _grow(tokens, self.depth + 1, partial(_listed, self._nodes)):
-            longest[grams.ends] = self._nodes.get_indexer(grams.hashes)
+        longest = self._longest(tokens)
         at = np.flatnonzero(tokens != _START)
         symbols = np.where(longest > 0, longest, tokens | _RARE)[at]
         return np.repeat(np.arange(len(sizes)), sizes - 1), self.cut[-2][longest[at - 1]], symbols
 
+    def read_beyond(self, texts: pa.Array) -> Columns:
+        """Like ``read`` for the tokens that have a longer context than the tree knows.
+
+        ``depth`` more columns hold the words before the known context, nearest first, each as the
+        symbol of that word alone. They are 0 beyond ``depth`` tokens or the start of the text.
+        """
+        tokens, sizes = _tokens(texts)
+        longest = self._longest(tokens)
+        symbols = np.where(longest > 0, longest, tokens | _RARE)
+        words = np.where(longest > 0, self.cut[1][longest].astype(np.uint64), symbols)
+        contexts = np.roll(self.cut[-2][longest], 1)
+        known = self.orders[contexts]
+        missing = np.minimum(ranges(0, sizes), self.depth) - known
+        at = np.flatnonzero(missing > 0)
+        nearest, missing = at - known[at] - 1, missing[at]
+        before = [
+            words.take(nearest - back, mode="clip") * (back < missing) for back in range(self.depth)
+        ]
+        return np.repeat(np.arange(len(sizes)), sizes)[at], contexts[at], symbols[at], *before
+
     def nodes_of(self, symbols: np.ndarray) -> np.ndarray:
         """The node of each symbol; 0 for rare words."""
         return np.where(symbols < _RARE, symbols, 0).astype(np.int32)
@@ -78,6 +96,23 @@ class GramTree:
         nodes = np.flatnonzero(self._nodes > _START)
         return self._prefixes[nodes], nodes.astype(np.uint64), self.counts[nodes]
 
+    def _longest(self, tokens: np.ndarray) -> np.ndarray:
+        longest, nodes = np.zeros(len(tokens), np.uint64), None
+
+        def is_node(hashes: np.ndarray) -> np.ndarray:
+            nonlocal nodes
+            nodes = self._nodes.get_indexer(hashes)
+            return nodes >= 0
+
+        for grams in _grow(tokens, self.depth + 1, is_node):
+            longest[grams.ends] = nodes[nodes >= 0]
+        return longest
+
+
+def is_hash(symbols: np.ndarray) -> np.ndarray:
+    """Whether each symbol is the hash of a rare word, not a node."""
+    return symbols >= _RARE
+
 
 def frequent_grams(corpus: Corpus, depth: int, spacing: int, min_count: int) -> Columns:
     """The sequences of up to ``depth + 1`` tokens that occur often enough, for a ``GramTree``.

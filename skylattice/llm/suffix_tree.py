@@ -1,13 +1,14 @@
 """Scoring texts with a probabilistic suffix tree, a language model with contexts of any length.
 
-Tokens are the words with A-Z lower-cased, then one end. Every frequent sequence of tokens is a
-candidate context. It is retained if its next-token distribution diverges enough from that of its
-suffix, and each token is scored in the longest retained context before it (Ron, Singer and Tishby,
-"The power of amnesia", 1996).
-
-Only the tree of frequent sequences, whose size is bounded, is broadcast. The vocabulary and the
-counts of what follows each context are complete, grow with the corpus and stay partitioned: a token
-is sent to the bucket that holds its counts, and only sums per document come back.
+Tokens are the words with A-Z lower-cased, then one end. Every sequence of tokens that reaches a
+fixed count is a candidate context. It is retained if its next-token distribution diverges enough
+from that of its suffix, and each token is scored in the longest retained context before it (Ron,
+Singer and Tishby, "The power of amnesia", 1996).
+
+Only the tree of the most frequent sequences, whose size is bounded, is broadcast. The other
+contexts (see ``branches``), the vocabulary and the counts of what follows each context are
+complete, grow with the corpus and stay partitioned: a token is sent to the buckets that hold its
+counts and its context, and only sums per document come back.
 """
 
 from __future__ import annotations
@@ -21,12 +22,27 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from skylattice.llm.arrays import Groups, pair_hashes
+from skylattice.llm.branches import (
+    COST_UNIT,
+    FILTER_WORDS,
+    RULE,
+    UNSEEN,
+    Rules,
+    branch_keys,
+    candidates,
+    filter_bits,
+    occurrence_record,
+    possibly_retained,
+    retained_rules,
+    smoothed,
+)
 from skylattice.llm.corpus import Corpus
-from skylattice.llm.grams import GramTree, frequent_grams
+from skylattice.llm.grams import GramTree, frequent_grams, is_hash
 from skylattice.llm.parcels import PARCELS, Batches, Columns, Record, Shuffle
-from skylattice.llm.storage import store, store_table
+from skylattice.llm.storage import Stored, store, store_table
 from skylattice.llm.words import blocks
 
 _PAIR = Record(0, context=np.int32, symbol=np.uint64, count=np.int64)
@@ -34,19 +50,22 @@ _TOKEN = Record(1, row=np.int64, context=np.int32, symbol=np.uint64)
 _TOTAL = Record(2, row=np.int64, tokens=np.int32, known=np.int32, base=np.int64, model=np.int64)
 _TOTALS = ("row", "tokens", "known", "base", "model")
 
-# Logarithms are added as whole multiples of this, so that the order of addition does not matter.
-_COST_UNIT = -(2.0**-32)
+# Unpacked, occurrences are several times as large as their parcels.
+_UNPACKED_TOGETHER_BYTES = 2**19
 
 
 class SuffixTreeModel:
     """A model learnt from all texts of ``docs``.
 
-    A context has up to ``depth`` tokens and occurs at least ``min_count`` times and once per
-    ``spacing`` bytes of text. Its distribution is smoothed towards that of its suffix, which weighs
-    ``smoothing`` occurrences for each distinct token that follows; the empty context adds a half to
-    every count. A context is retained, with its suffixes, if the divergence from its suffix, summed
-    over its occurrences, is at least ``min_divergence`` nats. Each occurrence is left out of the
-    counts that judge it, or else every sparse context would pass.
+    A context has up to ``depth`` tokens and occurs at least ``min_count`` times. Its distribution
+    is smoothed towards that of its suffix, which weighs ``smoothing`` occurrences for each distinct
+    token that follows; the empty context adds a half to every count. A context is retained, with
+    its suffixes, if the divergence from its suffix, summed over its occurrences, is at least
+    ``min_divergence`` nats. Each occurrence is left out of the counts that judge it, or else every
+    sparse context would pass.
+
+    Contexts that occur once per ``spacing`` bytes of text are broadcast and the others partitioned.
+    The model is the same for any ``spacing``.
 
     A null text is empty and has one token. Every row counts, whatever its id. A model learnt from
     an empty table knows no token and gives every text the score 0.
@@ -67,17 +86,27 @@ class SuffixTreeModel:
         self._spark = corpus.spark
         self._parts = [depth, frequent_grams(corpus, depth, spacing, min_count), smoothing]
         shuffle, shared = Shuffle.for_text(corpus.spark, corpus.bytes), self._share()
-        pairs = corpus.select("text").mapInArrow(partial(_send_pairs, shared, shuffle), PARCELS)
+        texts = corpus.select("text")
+        seen = texts.mapInArrow(partial(_send_occurrences, shared, shuffle), PARCELS)
+        branches = store_table(shuffle.deliver(seen, partial(_count_branches, depth, min_count)))
+        pairs = texts.mapInArrow(partial(_send_pairs, shared, shuffle), PARCELS)
         self._rare_pairs = store_table(shuffle.deliver(pairs, partial(_count_pairs, shared))).frame
 
         variety = self._sum_per_context(lambda _, pairs: np.ones(len(pairs[0])))
         self._parts.append(variety)
         passed = self._sum_per_context(_Model.divergence) >= min_divergence
+        self._rules = self._learn_rules(branches, shuffle, min_divergence)
+        branches.discard()
+        (nodes, lengths, counts), retained = _sum_up_rules(self._rules)
+        # A retained context keeps its suffixes in the tree as well.
+        passed[nodes] = True
         tree = _Model(*self._parts).tree
         states = _longest_retained(tree, passed)
-        self._parts.append(states)
+        self._parts += [states, retained]
         self.tokens, self.vocabulary = int(tree.counts[0]), int(variety[0])
-        self.contexts = np.bincount(tree.orders[np.unique(states)], minlength=depth + 1).tolist()
+        contexts = np.bincount(tree.orders[np.unique(states)], minlength=depth + 1)
+        np.add.at(contexts, tree.orders[nodes] + lengths, counts)
+        self.contexts = contexts.tolist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` and two log10 probabilities of each whole text.
@@ -87,18 +116,26 @@ class SuffixTreeModel:
         """
         corpus = Corpus.of(docs)
         shuffle = Shuffle.for_text(corpus.spark, max(corpus.bytes, 4 * self.tokens))
-        shared = self._share()
-        tokens = corpus.select("text").mapInArrow(partial(_send_tokens, shared, shuffle), PARCELS)
-        counts = self._rare_pairs.mapInArrow(partial(_send_counts, shared, shuffle), PARCELS)
-        parts = shuffle.deliver(tokens.union(counts), partial(_score_tokens, shared, shuffle))
-        totals = shuffle.deliver(parts, _add_totals, ", ".join(f"{name} long" for name in _TOTALS))
+        shared, schema = self._share(), ", ".join(f"{name} long" for name in _TOTALS)
+
+        def look_up(ask: Callable, table: DataFrame, send: Callable, answer: Callable) -> DataFrame:
+            tokens = corpus.select("text").mapInArrow(partial(ask, shared, shuffle), PARCELS)
+            known = table.mapInArrow(partial(send, shared, shuffle), PARCELS)
+            parts = shuffle.deliver(tokens.union(known), partial(answer, shared, shuffle))
+            return store(shuffle.deliver(parts, _add_totals, schema)).frame
+
+        # One after the other, so that their shuffle files are not on disk together.
+        in_tree = look_up(_send_tokens, self._rare_pairs, _send_counts, _score_tokens)
+        in_branches = look_up(_send_branch_tokens, self._rules, _send_rules, _score_branch_tokens)
+        sums = [F.sum(name).alias(name) for name in _TOTALS[1:]]
+        totals = in_tree.union(in_branches).groupBy("row").agg(*sums)
 
         def columns(total: Column) -> dict[str, Column]:
             return {
                 "n_tokens": total["tokens"],
                 "n_known": total["known"],
-                "base_score": total["base"] * _COST_UNIT,
-                "score": total["model"] * _COST_UNIT,
+                "base_score": total["base"] * COST_UNIT,
+                "score": total["model"] * COST_UNIT,
             }
 
         return corpus.extend(store(totals), columns)
@@ -106,6 +143,15 @@ class SuffixTreeModel:
     def _share(self) -> Broadcast:
         return self._spark.sparkContext.broadcast(self._parts)
 
+    def _learn_rules(self, branches: Stored, shuffle: Shuffle, min_divergence: float) -> DataFrame:
+        """Fetch the counts that a branch's tokens have in the shorter contexts, then test it."""
+        shared = self._share()
+        asked = branches.frame.mapInArrow(partial(_send_candidates, shared, shuffle), PARCELS)
+        counts = self._rare_pairs.mapInArrow(partial(_send_counts, shared, shuffle), PARCELS)
+        answered = shuffle.deliver(asked.union(counts), partial(_add_counts, shared, shuffle))
+        rules = shuffle.deliver(answered, partial(_test_branches, shared, min_divergence))
+        return store_table(rules).frame
+
     def _sum_per_context(self, value: Callable[[_Model, Columns], np.ndarray]) -> np.ndarray:
         """For each node, the sum of ``value`` over all pairs that have it as their context."""
         shared, model = self._share(), _Model(*self._parts)
@@ -154,36 +200,45 @@ class _Model:
         smoothing: float,
         variety: np.ndarray | None = None,
         states: np.ndarray | None = None,
+        retained: np.ndarray | None = None,
     ):
         self.tree = GramTree(depth, grams)
         self.smoothing = smoothing
         self.variety = variety
         self.states = states
+        self.retained = retained
 
     def divergence(self, pairs: Columns) -> np.ndarray:
-        chances = self._chances(*pairs[:2], _PairCounts(pairs), left_out=1)
+        chances = self.chances(pairs[0], self.counts(*pairs[:2], _PairCounts(pairs)), left_out=1)
         return pairs[2] * np.log(chances.whole / chances.shorter)
 
     def totals(self, tokens: Columns, rare: _PairCounts) -> Columns:
         rows, contexts, symbols = tokens
-        chances = self._chances(contexts, symbols, rare)
-        costs = np.rint(np.log10([chances.base, chances.whole]) / _COST_UNIT)
+        chances = self.chances(contexts, self.counts(contexts, symbols, rare))
+        costs = np.rint(np.log10([chances.base, chances.whole]) / COST_UNIT)
         return _per_row(rows, np.ones(len(rows)), chances.count > 0, *costs)
 
-    def _chances(
-        self, contexts: np.ndarray, symbols: np.ndarray, rare: _PairCounts, left_out: int = 0
-    ) -> _Chances:
+    def counts(self, contexts: np.ndarray, symbols: np.ndarray, rare: _PairCounts) -> Columns:
+        """For each length, how often each token follows that many last tokens of its context."""
+        tree, depths = self.tree, self.tree.orders[contexts]
+        counts = [self._counts(0, np.zeros_like(contexts), symbols, rare)]
+        for order in range(1, tree.depth + 1):
+            at = np.flatnonzero(depths >= order)
+            counts.append(np.zeros(len(contexts), np.int64))
+            counts[-1][at] = self._counts(order, tree.cut[order][contexts[at]], symbols[at], rare)
+        return counts
+
+    def chances(self, contexts: np.ndarray, counts: Columns, left_out: int = 0) -> _Chances:
         tree = self.tree
-        count = self._counts(0, np.zeros_like(contexts), symbols, rare) - left_out
+        count = counts[0] - left_out
         base = (count + 0.5) / (tree.counts[0] - left_out + 0.5 * (self.variety[0] + 1))
         shorter, whole, depths = base.copy(), base.copy(), tree.orders[contexts]
-        for order in range(1, tree.depth + 1):
+        for order in range(1, len(counts)):
             at = np.flatnonzero(depths >= order)
             state = tree.cut[order][contexts[at]]
-            seen = self._counts(order, state, symbols[at], rare) - left_out
-            weight = self.smoothing * (self.variety[state] - left_out * (seen == 0))
+            tallies = counts[order][at], tree.counts[state], self.variety[state]
             shorter[at] = whole[at]
-            whole[at] = (seen + weight * whole[at]) / (tree.counts[state] - left_out + weight)
+            whole[at] = smoothed(*tallies, whole[at], self.smoothing, left_out)
         return _Chances(count, base, shorter, whole)
 
     def _counts(
@@ -254,6 +309,87 @@ def _score_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batc
         yield shuffle.pack(_TOTAL, totals[0], *totals)
 
 
+def _send_occurrences(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    tree = _Model(*shared.value).tree
+    record = occurrence_record(tree.depth, number=np.int8)
+    for block in blocks(batches):
+        _, nodes, symbols, *words = tree.read_beyond(block["text"])
+        if len(nodes):
+            seen = _alike_together([nodes, symbols, np.ones(len(nodes), np.int8), *words])
+            yield shuffle.pack(record, branch_keys(seen), *seen)
+
+
+def _count_branches(depth: int, min_count: int, batches: Batches) -> Batches:
+    seen = _whole_bucket(occurrence_record(depth, number=np.int8), batches)
+    yield occurrence_record(depth).write(*candidates(seen, min_count))
+
+
+def _send_candidates(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    """Any bucket knows the counts of a frequent pair, whose own key would be hot."""
+    tree = _Model(*shared.value).tree
+    record = occurrence_record(tree.depth)
+    for found in map(_alike_together, _stored(record, batches)):
+        homes = np.where(tree.is_rare(*found[:2]), tree.homes(*found[:2]), branch_keys(found))
+        yield shuffle.pack(record, homes, *found)
+
+
+def _add_counts(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    model = _Model(*shared.value)
+    depth = model.tree.depth
+    for rare, found in _with_table(_PAIR, _PairCounts, occurrence_record(depth), batches):
+        counts = model.counts(*found[:2], rare)[:depth]
+        yield shuffle.pack(occurrence_record(depth, depth), branch_keys(found), *found, *counts)
+
+
+def _test_branches(shared: Broadcast, min_divergence: float, batches: Batches) -> Batches:
+    model = _Model(*shared.value)
+    depth = model.tree.depth
+    columns = _whole_bucket(occurrence_record(depth, depth), batches)
+    found, counts = columns[:-depth], columns[-depth:]
+    chances = [model.chances(found[0], counts, left_out).whole for left_out in (0, 1)]
+    yield RULE.write(*retained_rules(found, *chances, model.smoothing, min_divergence))
+
+
+def _sum_up_rules(rules: DataFrame) -> tuple[Columns, np.ndarray]:
+    """Node, length and how many retained contexts have them; and a Bloom filter of the contexts."""
+
+    def list_contexts(batches: Batches) -> Batches:
+        for nodes, _, lengths, keys, symbols, _ in _stored(RULE, batches):
+            at = np.flatnonzero(symbols == UNSEEN)
+            columns = [nodes[at], lengths[at], *filter_bits(keys[at])]
+            yield pa.record_batch(columns, names=["node", "length", "place", "bits"])
+
+    contexts = rules.mapInArrow(list_contexts, "node int, length byte, place int, bits long")
+    sizes = contexts.groupBy("node", "length").count().toArrow()
+    words = contexts.groupBy("place").agg(F.bit_or("bits")).toArrow()
+    retained = np.zeros(FILTER_WORDS, np.int64)
+    retained[words[0].to_numpy()] = words[1].to_numpy()
+    return [column.to_numpy() for column in sizes.columns], retained
+
+
+def _send_rules(_: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    for rules in _stored(RULE, batches):
+        yield shuffle.pack(RULE, pair_hashes(*rules[:2]), *rules)
+
+
+def _send_branch_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    model = _Model(*shared.value)
+    for block in blocks(batches):
+        texts, nodes, symbols, *words = model.tree.read_beyond(block["text"])
+        if len(nodes):
+            tokens = nodes, symbols, block["row"].to_numpy()[texts], *words
+            asked = _alike_together(possibly_retained(tokens, model.retained))
+            yield shuffle.pack(occurrence_record(len(words)), branch_keys(asked), *asked)
+
+
+def _score_branch_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
+    depth, *_ = shared.value
+    for rules, tokens in _with_table(RULE, Rules, occurrence_record(depth), batches):
+        rows, costs = _per_row(tokens[2], rules.costs(tokens))
+        nothing = np.zeros_like(rows)
+        yield shuffle.pack(_TOTAL, rows, rows, nothing, nothing, nothing, costs)
+
+
 def _add_totals(batches: Batches) -> Iterator[pa.RecordBatch]:
     totals = _per_row(*_TOTAL.none())
     for batch in batches:
@@ -275,9 +411,44 @@ def _pack(
         yield shuffle.pack(record, homes[at], *(column[at] for column in columns))
 
 
+def _alike_together(occurrences: Columns) -> Columns:
+    """Ordered by which of their symbols are hashes, so that the node numbers compress."""
+    pattern = np.zeros(len(occurrences[0]), np.uint8)
+    for symbols in (occurrences[1], *occurrences[3:]):
+        pattern = 3 * pattern + (symbols > 0) + is_hash(symbols)
+    order = np.argsort(pattern, kind="stable")
+    return [column[order] for column in occurrences]
+
+
+def _with_table(known: Record, index: Callable, asked: Record, batches: Batches) -> Iterator[tuple]:
+    """The ``index`` of a bucket's ``known`` records, with a few ``asked`` parcels at a time."""
+    parts, table = [], None
+    for batch in _few_at_a_time(batches):
+        if table is None:
+            parts.append(known.read(batch))
+        columns = asked.read(batch)
+        if len(columns[0]):
+            table = table or index([np.concatenate(column) for column in zip(*parts)])
+            yield table, columns
+
+
+def _whole_bucket(record: Record, batches: Batches) -> Columns:
+    return [np.concatenate(column) for column in zip(*map(record.read, _few_at_a_time(batches)))]
+
+
+def _few_at_a_time(batches: Batches) -> Batches:
+    for batch in batches:
+        step = max(1, len(batch) * _UNPACKED_TOGETHER_BYTES // batch.nbytes)
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
+def _stored(record: Record, batches: Batches) -> Iterator[Columns]:
+    return (record.read(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
 def _stored_pairs(batches: Batches) -> Iterator[Columns]:
     """One bucket's pairs at a time; with each pair come all its rare suffixes."""
-    return (_PAIR.read(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+    return _stored(_PAIR, batches)
 
 
 def _per_pair(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> Columns:

@@ -9,7 +9,7 @@ from math import log, log10
 
 import pytest
 
-from skylattice.llm import queries
+from skylattice.llm import queries, suffix_tree
 from skylattice.llm.suffix_tree import SuffixTreeModel
 from tests.llm.samples import checked_rows, lower, odd_tables, texts_frame, words_of
 from tests.support import assert_same_rows, rows_of
@@ -77,6 +77,50 @@ def test_scores_equal_those_of_a_model_on_dictionaries(spark, either_way):
     assert_same_rows(found, [(doc_id, *plain.score(text)) for doc_id, text in scored])
 
 
+def assert_same_model(spark, training, scored, spacing, **options):
+    plain = PlainModel(training, **options)
+    docs = texts_frame(spark, list(enumerate(training)))
+    model = SuffixTreeModel(docs, spacing=spacing, **options)
+    lengths = Counter(map(len, plain.retained))
+    assert model.contexts == [lengths[length] for length in range(plain.depth + 1)]
+    columns = "doc_id", "n_tokens", "n_known", "base_score", "score"
+    found = checked_rows(model.score(texts_frame(spark, list(enumerate(scored)))), *columns)
+    assert_same_rows(found, [(n, *plain.score(text)) for n, text in enumerate(scored)])
+
+
+def test_contexts_too_rare_to_broadcast_are_tested_and_used(spark, either_way):
+    training = [*map(phrases, range(150)), None]
+    assert sum(map(len, training[:-1])) / 30 > 8
+    scored = [*map(phrases, range(140, 170)), "never SEEN b c", "a b c never", None]
+    assert_same_model(spark, training, scored, spacing=30)
+
+
+@pytest.mark.parametrize("spacing, depth", [(1, 3), (1, 0), (200, 5)])
+def test_spacing_does_not_change_the_model(spark, spacing, depth):
+    texts = list(map(phrases, range(170)))
+    assert_same_model(spark, texts[:150], texts[140:], spacing, depth=depth, min_count=3)
+
+
+def test_a_rare_context_retains_a_broadcast_suffix_that_fails_the_test(spark):
+    training = ["x a y"] * 10 + ["a a a z", "z z a", "a", "z", ""] * 40
+    plain = PlainModel(training, depth=2, min_divergence=15)
+    assert plain.divergence(("a",)) < 15 <= plain.divergence(("x", "a"))
+    scored = ["x a y", "x a z", "q a z"]
+    assert_same_model(spark, training, scored, spacing=5, depth=2, min_divergence=15)
+
+
+def test_a_full_filter_of_contexts_changes_no_score(spark, monkeypatch):
+    sum_up = suffix_tree._sum_up_rules
+
+    def with_full_filter(rules):
+        sizes, retained = sum_up(rules)
+        return sizes, retained | -1
+
+    monkeypatch.setattr(suffix_tree, "_sum_up_rules", with_full_filter)
+    texts = list(map(phrases, range(170)))
+    assert_same_model(spark, texts[:150], texts[140:], spacing=30)
+
+
 def test_every_distribution_adds_up_to_one():
     plain = PlainModel(map(phrases, range(50)))
     tokens = [*plain.followers[()], "any unknown token"]
