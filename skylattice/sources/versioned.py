@@ -16,6 +16,9 @@ from skylattice.sources.tables import COMPLETE_MARK, publish
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_PARTS_PER_REWRITE = 8
+
+# No longer written, but older tables have rows that are in no other folder.
 _MERGED = "merged"
 _VERSIONS_PER_MERGE = 8
 
@@ -29,10 +32,10 @@ class VersionedTable:
     changed rows, and after ``changes_per_snapshot`` such writes the next stores the whole table,
     which keeps reads short.
 
-    A table without keys that is searched by one column names it as ``sorted_by``. Every eighth
-    version then takes in the seven before it, every 64th the 63 before it and so on, sorted by that
-    column, so that reads open few folders and skip most files. Subfolders that a later one has
-    taken in are left for retention rules to expire.
+    A table without keys that is searched by one column names it as ``sorted_by``. A write that
+    would leave reads with eight folders to open then stores the whole table instead, in files that
+    each hold one range of that column, so that reads skip most of them. Subfolders that a later one
+    has taken in are left for retention rules to expire.
     """
 
     def __init__(
@@ -98,10 +101,8 @@ class VersionedTable:
         rows = rows.select(*self.schema.names)
         if self.keys and len(self._live_folders(version)) > self.changes_per_snapshot:
             self.replace(self._overlay(self.read(), [rows]), version)
-        elif self.sorted_by and _merged_from(version) < version:
-            recent = self._live_folders(version, since=_merged_from(version))
-            merged = rows.unionByName(self.spark.read.schema(self.schema).parquet(*recent))
-            self._write(merged.orderBy(self.sorted_by), version, _MERGED)
+        elif self.sorted_by and len(self._live_folders(version)) + 1 >= _PARTS_PER_REWRITE:
+            self.replace(self.read().unionByName(rows).orderBy(self.sorted_by), version)
         else:
             self._write(rows, version, _CHANGES)
 
@@ -117,11 +118,11 @@ class VersionedTable:
             marked = [F.col(name).alias(name, metadata=mark) for name, mark in marks.items()]
             publish(rows.select(*marked), self.path, f"{number:010d}-{kind}")
 
-    def _live_folders(self, before: int | None, since: int = 0) -> list[str]:
+    def _live_folders(self, before: int | None) -> list[str]:
         """The folders that make up the table, oldest first."""
         live, limit = [], inf if before is None else before
         for version, folder in _listed_versions(self.spark, self.path):
-            if since <= version < limit and _is_complete(self.spark, folder):
+            if version < limit and _is_complete(self.spark, folder):
                 live.append(folder)
                 covered = {_SNAPSHOT: 0, _MERGED: _merged_from(version), _CHANGES: version}
                 limit = covered[folder.rpartition("-")[2]]
