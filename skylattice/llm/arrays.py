@@ -76,3 +76,8 @@ class Groups:
         chosen = np.empty(len(self.keys), values.dtype)
         chosen[self.of] = values
         return chosen
+
+
+def matrix(vectors: pa.ListArray) -> np.ndarray:
+    """One or more Arrow lists of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

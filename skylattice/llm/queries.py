@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylattice.llm.clustering import cluster_vectors
 from skylattice.llm.copies import ExactCopies
+from skylattice.llm.embeddings import NearEmbeddings
+from skylattice.llm.infilling import Infilling, fill_in_middle, restored
 from skylattice.llm.jaccard import NearCopies
 from skylattice.llm.lines import LineRule, remove_common_lines
 from skylattice.llm.mixing import Recipe, mixing_plan
@@ -25,6 +28,7 @@ from skylattice.sources.tables import table_path
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_repeats=3)
 LINE_RULE = LineRule(min_length=20, min_documents=3)
+INFILLING = Infilling(unit="line", percent=100, spm_percent=50, seed=7)
 TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -129,6 +133,36 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among 16, after three rounds of k-means on whole numbers."""
+    vectors = quantize(read(spark, data_dir, "embeddings"), scale=64)
+    found = cluster_vectors(vectors, clusters=16, dimensions=64, rounds=3, seed=1)
+    clusters = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    inertia = F.lit(found.inertia).cast("long").alias("inertia")
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"
+    )
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, and that it can be put back."""
+    cut = fill_in_middle(_texts(spark, data_dir), INFILLING)
+    return cut.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form"), INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that a cosine of 0.98 links within each label."""
+    return NearEmbeddings(read(spark, data_dir, "embeddings"), similarity=0.98).report()
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row is in the one of ``folds`` folds that is not learnt from; a null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

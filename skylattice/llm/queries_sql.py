@@ -102,3 +102,89 @@ SELECT query_id, (row_number() OVER (PARTITION BY place ORDER BY score DESC, vec
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+_ASSIGNED = """assigned_{round} AS MATERIALIZED (
+    SELECT place, cluster, sum((x - c) * (x - c)) AS distance
+    FROM components JOIN centroids_{round} USING (axis) GROUP BY place, cluster
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """centroids_{next} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce((total - (total % size + size) % size) // size, c) AS c
+    FROM centroids_{round} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS size
+        FROM assigned_{round} JOIN components USING (place) GROUP BY cluster, axis
+    ) USING (cluster, axis)
+)"""
+
+_ROUNDS = ", ".join(f"{_ASSIGNED}, {_MOVED}".format(round=no, next=no + 1) for no in range(3))
+
+CENTROID_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::HUGEINT FOR x IN embedding] AS v,
+           row_number() OVER (ORDER BY sha256('1:' || vec_id) NULLS LAST, v) AS place
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), components AS (
+    SELECT place, generate_subscripts(v, 1) AS axis, unnest(v) AS x FROM vectors
+), centroids_0 AS (
+    SELECT (place - 1)::INT AS cluster, axis, x AS c FROM components WHERE place <= 16
+), {_ROUNDS}, {_ASSIGNED.format(round=3)}, digests AS (
+    SELECT cluster, sha256(string_agg(c::TEXT, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN vectors USING (place) JOIN digests USING (cluster)
+"""
+
+INFILLED_TEXTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256(concat('7:', doc_id)), 1 + 8 * i, 8))::BIGINT
+            FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1:low], ''), '') AS prefix,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:], ''), '') AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form != 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+EMBEDDING_DEDUP = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+), usable AS MATERIALIZED (
+    FROM vectors
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN v IF isfinite(x)]) = len(v)
+      AND len([x FOR x IN v IF x != 0]) > 0
+), links AS MATERIALIZED (
+    SELECT a.place, b.place AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.place != b.place
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.98 END
+), components (place, component_id) USING KEY (place) AS (
+    SELECT place, vec_id FROM vectors
+    UNION ALL
+    SELECT other, min(c.component_id)
+    FROM components c JOIN links USING (place)
+    JOIN recurring.components known ON known.place = other
+    WHERE c.component_id < known.component_id GROUP BY other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.place = vectors.place) AS n_links,
+       component_id, vec_id IS NOT DISTINCT FROM component_id AS kept
+FROM vectors JOIN components USING (place)
+"""

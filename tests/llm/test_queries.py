@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import duckdb
 import pytest
 
@@ -9,18 +11,29 @@ from skylattice.llm import queries, queries_sql
 from tests.llm.samples import SCHEMAS
 from tests.support import assert_same_rows, rows_of
 
-WITH_SQL = ["substring_dedup", "line_dedup", "jaccard_components", "exact_dedup", "nearest_vectors"]
+WITH_SQL = [
+    "substring_dedup",
+    "line_dedup",
+    "jaccard_components",
+    "exact_dedup",
+    "nearest_vectors",
+    "infilled_texts",
+    "embedding_dedup",
+]
 OTHERS = [
     "source_mix",
     "sequence_packing",
     "language_model_scores",
     "toxicity_scores",
     "warc_round_trip",
+    "centroid_clusters",
 ]
+# The odd vectors are too short to be clustered.
+COMPARED = [("centroid_clusters", "sample_dir")]
+COMPARED += product(WITH_SQL, ["odd_corpus_dir", "sample_dir"])
 
 
-@pytest.mark.parametrize("folder", ["odd_corpus_dir", "sample_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize(("name", "folder"), COMPARED)
 def test_a_query_equals_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     with duckdb.connect() as connection:
