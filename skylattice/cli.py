@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skylattice.errors import NotSettledError
-from skylattice.jobs import coordinates, forecasts, graphs, ingest, network, paths
+from skylattice.jobs import coordinates, exports, forecasts, graphs, ingest, network, paths
 from skylattice.queries.catalog import STUDIES
 from skylattice.session import build_session
 from skylattice.streaming import feed, files, requests
@@ -17,6 +17,7 @@ from skylattice.streaming.batches import Pace
 
 JOBS = (
     ingest.ingest_flights,
+    exports.consolidate_exports,
     coordinates.list_missing_airports,
     coordinates.geocode_lists,
     coordinates.load_coordinates,
@@ -40,6 +41,7 @@ JOBS = (
     paths.score_airport,
     forecasts.learn_distances,
     forecasts.forecast_routes,
+    exports.follow_exports,
     files.follow_flight_files,
     files.follow_airport_lists,
     feed.follow_edges,
@@ -97,7 +99,8 @@ def _add_command(
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option, default = f"--{_dashed(parameter.name)}", parameter.default
     if default is parameter.empty:
-        parser.add_argument(parameter.name)
+        several = parameter.annotation == "Sequence[str]"
+        parser.add_argument(parameter.name, nargs="+" if several else None)
     elif isinstance(default, Pace):
         parser.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
         parser.add_argument("--max-files", type=int, help="the most files in one batch")

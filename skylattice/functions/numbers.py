@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 RELATIVE_NOISE = 1e-9
 
 
+def finite(value: Column) -> Column:
+    """``value`` unless it is infinite or not a number."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def finite_positive(value: Column) -> Column:
     """``value`` if it is finite and above zero, else null. Spark sorts NaN above infinity."""
     return F.when((value > 0) & (value < float("inf")), value)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skylattice.functions.numbers import finite
+
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_PRINTED_NUMBER = r"\A[-+]?[0-9.]+([eE][-+]?[0-9]+)?\z"
 _LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # How a route is written: the text between two airports, and the text in place of a missing route.
@@ -18,6 +21,11 @@ def plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
+def finite_number(text: Column) -> Column:
+    """The finite number in ``text``, however a program may have printed it: ``1.0E7``, ``.5``."""
+    return finite(F.when(text.rlike(_PRINTED_NUMBER), text.try_cast("double")))
+
+
 def leading_date(text: Column) -> Column:
     """The real ``yyyy-MM-dd`` date that ``text`` starts with; whatever follows is dropped."""
     return F.when(text.rlike(_LEADING_DATE), F.substring(text, 1, 10).try_cast("date"))

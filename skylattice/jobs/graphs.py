@@ -9,9 +9,8 @@ from skylattice.operators.edges import ROUTE, latest_edges, merge_edges, vertice
 from skylattice.operators.fragmentation import largest_component
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
-from skylattice.sources.flight_records import read_flights
+from skylattice.sources.flight_records import read_flights, read_messages
 from skylattice.sources.stored_graph import StoredGraph
-from skylattice.sources.tables import read_table
 
 
 @discarding()
@@ -24,10 +23,10 @@ def merge_batch(spark: SparkSession, feed: str, graph_dir: str) -> DataFrame:
     """Merge a batch of flight messages into a stored graph and report what became of each route.
 
     Only new airports and new or changed routes are written, so merging a batch again, whole or
-    after a stop, changes nothing.
+    after a stop, changes nothing. A batch without message ids, airports or distances is refused.
     """
     graph = StoredGraph(spark, graph_dir)
-    batch = save(latest_edges(read_table(spark, feed, "flight_feed"), "message_id"))
+    batch = save(latest_edges(read_messages(spark, feed), "message_id"))
     stored = graph.edges()
     touched = save(stored.join(batch.hinted, ROUTE, "left_semi")).frame
     changed = merge_edges(touched, batch.frame).filter("outcome != 'unchanged'")

@@ -25,8 +25,13 @@ from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.airport_files import read_register
 from skylattice.sources.flight_records import read_flights, read_network, read_window
-from skylattice.sources.formats import require_columns
-from skylattice.sources.tables import fingerprint, publish, publish_once, read_table
+from skylattice.sources.tables import (
+    fingerprint,
+    publish,
+    publish_once,
+    read_table,
+    require_columns,
+)
 from skylattice.sources.versioned import VersionedTable
 
 _PROFILE_SCHEMA = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylattice.operators import centrality, distributions
 from skylattice.operators.edges import length_edges
@@ -13,7 +14,7 @@ from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.flight_records import read_network, read_window
-from skylattice.sources.tables import publish
+from skylattice.sources.tables import publish, require_columns
 
 
 @keep_result_only
@@ -43,8 +44,9 @@ def store_all_paths(
     spark: SparkSession, flights: str, output_dir: str, include_unreachable: bool = False
 ) -> DataFrame:
     """Store the shortest path of every connected ordered pair of airports as ``paths``."""
-    paths = Trips(_network(spark, flights)).paths(include_unreachable)
-    return publish(paths, output_dir, "paths")
+    network = _network(spark, flights)
+    paths = Trips(network).paths(include_unreachable)
+    return publish(paths.withMetadata("path", {"network": _checksum(network)}), output_dir, "paths")
 
 
 @discarding()
@@ -54,9 +56,10 @@ def compare_centralities(
     """Score all airports by four centralities and name the leaders of each.
 
     Writes ``centralities``, ``centrality_histogram`` and ``centrality_density_curve``. ``paths``
-    may name the table that ``store_all_paths`` wrote for the same flights.
+    may name a table of ``store_all_paths``; it is refused if the network has changed since.
     """
-    table = centrality.centrality_table(Trips(_network(spark, flights), _stored(spark, paths)))
+    network = _network(spark, flights)
+    table = centrality.centrality_table(Trips(network, _stored(network, paths)))
     table = publish(table, output_dir, "centralities")
     frequencies = distributions.frequencies(table, centrality.MEASURES)
     publish(distributions.histogram(frequencies), output_dir, "centrality_histogram")
@@ -70,14 +73,25 @@ def score_airport(
 ) -> DataFrame:
     """Report the four centralities of one airport, which must be in the network.
 
-    ``paths`` may name the table that ``store_all_paths`` wrote for the same flights.
+    ``paths`` may name a table of ``store_all_paths``; it is refused if the network has changed.
     """
-    return centrality.airport_centrality(_network(spark, flights), airport, _stored(spark, paths))
+    network = _network(spark, flights)
+    return centrality.airport_centrality(network, airport, _stored(network, paths))
 
 
 def _network(spark: SparkSession, flights: str) -> Graph:
     return Graph(length_edges(read_network(spark, flights)))
 
 
-def _stored(spark: SparkSession, paths: str | None) -> DataFrame | None:
-    return spark.read.parquet(paths) if paths else None
+def _checksum(network: Graph) -> str:
+    routes = F.bit_xor(F.xxhash64("src", "dst", "length"))
+    return network.edges.agg(F.hex(routes)).first()[0] or "empty"
+
+
+def _stored(network: Graph, paths: str | None) -> DataFrame | None:
+    if not paths:
+        return None
+    stored = require_columns(network.spark.read.parquet(paths), paths, "path")
+    if stored.schema["path"].metadata.get("network") != _checksum(network):
+        raise ValueError(f"The paths at {paths} belong to another network; store them again")
+    return stored

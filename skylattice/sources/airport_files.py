@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skylattice.functions.geo import is_usable_position
 from skylattice.functions.text import empty_as_null, plain_decimal
 from skylattice.plans.checkpoints import save
-from skylattice.sources.formats import find_table, require_columns
 from skylattice.sources.lines import first_lines, scan_lines, with_headers
+from skylattice.sources.manifest import Manifest
 from skylattice.sources.tables import one_row
 
 # The headers of coordinate files and airport lists, and the columns of the two kinds of output.
@@ -73,15 +73,19 @@ def parse_coordinate_lines(lines: DataFrame) -> DataFrame:
         plain_decimal(F.get("fields", 3)).alias("latitude"),
         plain_decimal(F.get("fields", 4)).alias("longitude"),
     )
+    reason = F.when(F.size("fields") != 5, "bad_field_count").otherwise(register_problem())
+    return typed.withColumn("reason", reason).drop("header", "fields")
+
+
+def register_problem() -> Column:
+    """Why a row with the ``REGISTER_COLUMNS`` may not enter the register; null if it may."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    reason = (
-        F.when(F.size("fields") != 5, "bad_field_count")
-        .when(F.col("airport_code") == "", "bad_code")
+    return (
+        F.when(F.col("airport_code") == "", "bad_code")
         .when(latitude.isNull() | longitude.isNull(), "bad_number")
         .when((F.abs(latitude) > 90) | (F.abs(longitude) > 180), "out_of_range")
         .when(~is_usable_position(latitude, longitude), "placeholder")
     )
-    return typed.withColumn("reason", reason).drop("header", "fields")
 
 
 def latest_coordinates(parsed: DataFrame) -> DataFrame:
@@ -92,10 +96,10 @@ def latest_coordinates(parsed: DataFrame) -> DataFrame:
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """The airport register, from a table or from coordinate files, hand-edited or geocoded."""
-    table = find_table(spark, path)
-    if table is None or "line_text" in table.columns:
+    manifest = Manifest(spark, path)
+    if all("line_text" in table.columns for table in manifest.tables()):
         return latest_coordinates(parse_coordinate_lines(scan_lines(spark, path)))
-    return require_columns(table, path, *REGISTER_COLUMNS).select(*REGISTER_COLUMNS)
+    return manifest.table(*REGISTER_COLUMNS)
 
 
 def write_geocoded(coordinates: DataFrame, folder: str, name: str) -> DataFrame:

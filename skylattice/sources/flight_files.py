@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.functions.text import empty_as_null, leading_date, plain_decimal
-from skylattice.plans.checkpoints import save
-from skylattice.sources.lines import with_headers
+from skylattice.functions.text import empty_as_null, finite_number, leading_date, plain_decimal
+from skylattice.sources.csv_fields import header_names, read_headers, split_fields
+from skylattice.sources.schemas import FLIGHT_TYPES
 
 # The fields of a standard flight file, in order.
 HEADER = (
@@ -22,70 +21,72 @@ HEADER = (
     "Fly_date",
 )
 
-_TEXT_FIELDS = ["origin_airport", "destination_airport", "origin_city", "destination_city"]
-_FIELDS = [*_TEXT_FIELDS, "distance", "fly_date", "seats"]
-_HEADER_LINE = "(?i)^" + "".join(
-    f'(?=(.*,)?"?{name}"?(,|$))' for name in ("origin_airport", "destination_airport", "fly_date")
-)
-# Each different header becomes a branch of the plan; more than this many are refused.
-_MOST_HEADERS = 200
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
-
-# Spark's CSV parser fails the whole job on a line with more fields than this.
-_PARSER_FIELD_LIMIT = 20_480
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+'
+ESSENTIAL_FIELDS = ("origin_airport", "destination_airport", "fly_date")
+TEXT_FIELDS = ("origin_airport", "destination_airport", "origin_city", "destination_city")
+FIELDS = ("flight_id", *TEXT_FIELDS, "distance", "fly_date", "seats")
 
 FILLERS = ("blank_lines", "header_lines")
 PROBLEMS = ("bad_field_count", "bad_airport", "bad_date")
 
 
-def parse_flight_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+def parse_flight_lines(
+    lines: DataFrame, first_lines: DataFrame | None = None, numbers: Sequence[str] = ()
+) -> DataFrame:
     """Every line with its typed fields and two verdicts, each null for a good record.
 
     ``problem`` is the first of ``PROBLEMS`` that keeps the line from being a record. ``filler``
     is one of ``FILLERS`` if it was never meant to be one.
 
     A file whose line among ``first_lines`` names both airports and the date is read by those
-    names, in any order and among further fields; all others have the standard layout. There is a
-    column ``seats`` if some file has one.
+    names, in any order and among further fields; all others have the standard layout. There are
+    columns ``flight_id`` and ``seats`` if some file has them, and doubles for further ``numbers``.
     """
-    text = F.col("line_text")
-    parsed, is_header, names = _split(text, HEADER), text.startswith(f"{HEADER[0]},"), set()
-    lines, headers = _with_own_headers(lines, first_lines)
-    for header in headers:
-        own = [name.lower() for name in next(csv.reader([header]))]
-        parsed = F.when(F.col("header") == header, _split(text, own)).otherwise(parsed)
-        is_header |= text == header
-        names.update(own)
-    # Filters are not pushed through a generator, so each line is parsed once, not once per test.
-    split = lines.select("*", F.explode(parsed).alias("fields")).drop("header")
-    fields = F.col("fields")
+    text, fields = F.col("line_text"), F.col("fields")
+    further = [name for name in numbers if name not in FIELDS]
+    headers, optional = None, []
+    if first_lines is not None:
+        is_own = (text != ",".join(HEADER)) & names_fields(text, *ESSENTIAL_FIELDS)
+        headers = read_headers(first_lines.filter(is_own), [*FIELDS, *further])
+        present = dict(zip(FIELDS, headers.stats["fields"]))
+        optional = [name for name in ("flight_id", "seats") if present[name]]
+    split = split_fields(lines, [*FIELDS, *further], headers, [name.lower() for name in HEADER])
     typed = split.select(
         "*",
-        *[empty_as_null(fields[name]).alias(name) for name in _TEXT_FIELDS],
+        *(empty_as_null(fields[name]).alias(name) for name in TEXT_FIELDS),
         plain_decimal(fields.distance).alias("distance"),
         leading_date(fields.fly_date).alias("fly_date"),
+        *(fields[name].try_cast(FLIGHT_TYPES[name]).alias(name) for name in optional),
+        *(finite_number(fields[name]).alias(name) for name in further),
     )
-    if "seats" in names:
-        typed = typed.withColumn("seats", fields.seats.try_cast("int"))
-    no_airport = F.col("origin_airport").isNull() | F.col("destination_airport").isNull()
-    problem = (
-        F.when(fields.misshapen, "bad_field_count")
-        .when(no_airport, "bad_airport")
-        .when(F.col("fly_date").isNull(), "bad_date")
-    )
-    filler = F.when(text == "", "blank_lines").when(is_header, "header_lines")
-    return typed.withColumns({"problem": problem, "filler": filler}).drop("fields")
+    is_header = text.startswith(f"{HEADER[0]},") | (text == F.col("header"))
+    verdicts = {
+        "problem": F.when(fields.misshapen, "bad_field_count").otherwise(record_problem()),
+        "filler": F.when(text == "", "blank_lines").when(is_header, "header_lines"),
+    }
+    return typed.withColumns(verdicts).drop("fields", "header")
+
+
+def names_fields(text: Column, *fields: str) -> Column:
+    """Whether the line ``text`` is a header with all these lower-case names."""
+    missing = F.array_except(F.lit(list(fields)), header_names(text))
+    return F.array_size(missing).eqNullSafe(0)
+
+
+def record_problem() -> Column:
+    """Why typed fields, with empty text as null, make no flight; null if they do."""
+    no_airport = F.isnull("origin_airport") | F.isnull("destination_airport")
+    return F.when(no_airport, "bad_airport").when(F.isnull("fly_date"), "bad_date")
 
 
 def record_columns(parsed: DataFrame) -> list[str]:
     """The columns of parsed lines that make a flight record."""
-    return ["line_id", *(name for name in _FIELDS if name in parsed.columns)]
+    return ["line_id", *(name for name in FIELDS if name in parsed.columns)]
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The flight records among parsed lines."""
-    return parsed.filter(F.col("problem").isNull()).select(*record_columns(parsed))
+    accepted = parsed.filter(F.col("problem").isNull())
+    return accepted.drop("file_name", "line_no", "line_text", "problem", "filler")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -93,34 +94,3 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     rejected = parsed.filter(F.col("problem").isNotNull() & F.col("filler").isNull())
     reason = F.col("problem").alias("reason")
     return rejected.select("line_id", "file_name", "line_no", "line_text", reason)
-
-
-def _with_own_headers(lines: DataFrame, firsts: DataFrame | None) -> tuple[DataFrame, list[str]]:
-    """The headers other than the standard one, and the lines marked with them if there are any."""
-    text = F.col("line_text")
-    is_own = (text != ",".join(HEADER)) & text.rlike(_HEADER_LINE)
-    if firsts is None or not (own := save(firsts.filter(is_own))).rows:
-        return lines, []
-    headers = [row.line_text for row in own.frame.select(text).distinct().take(_MOST_HEADERS + 1)]
-    if len(headers) > _MOST_HEADERS:
-        raise ValueError(f"The flight files have more than {_MOST_HEADERS} different headers")
-    return with_headers(lines, own), headers
-
-
-def _split(text: Column, header: Sequence[str]) -> Column:
-    """An array of one struct with ``_FIELDS`` as text, null where ``header`` lacks them."""
-    places = {name.lower(): f"field_{no}" for no, name in reversed(list(enumerate(header)))}
-    schema = "".join(f"field_{no} string, " for no in range(len(header))) + "misshapen string"
-
-    def named(row: Column) -> Column:
-        missing = F.lit(None).cast("string")
-        found = ((row[places[n]] if n in places else missing).alias(n) for n in _FIELDS)
-        return F.struct(*found, (row.isNull() | row["misshapen"].isNotNull()).alias("misshapen"))
-
-    parsed = F.from_csv(F.when(_fits_parser(text), text), schema, _CSV_OPTIONS)
-    return F.transform(F.array(parsed), named)
-
-
-def _fits_parser(text: Column) -> Column:
-    separators = F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(","))
-    return (F.octet_length(text) < _PARSER_FIELD_LIMIT) | (separators < _PARSER_FIELD_LIMIT)

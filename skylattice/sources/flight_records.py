@@ -1,33 +1,47 @@
-"""Flights from flight files, from a line table of them, or from a typed table alike.
+"""Flights from flight files, line tables of them and typed tables, alone or side by side.
 
 Input that holds no flights of the needed kind is refused with a ``ValueError``; it never reads as
-an empty network.
+an empty network, and no file of a folder is passed over.
 """
 
 from __future__ import annotations
 
 import os.path
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from skylattice.sources.flight_files import accepted_records, parse_flight_lines
-from skylattice.sources.formats import find_table, require_columns
-from skylattice.sources.lines import first_lines, read_lines, scan_lines
+from pyspark.sql.types import StructType
+
+from skylattice.sources.flight_files import (
+    ESSENTIAL_FIELDS,
+    accepted_records,
+    names_fields,
+    parse_flight_lines,
+)
+from skylattice.sources.lines import first_lines, number_lines, sortable_lines, with_origin
+from skylattice.sources.manifest import FILE, ROW, Manifest
+from skylattice.sources.schemas import FLIGHT_TYPES
 from skylattice.sources.stored_graph import StoredGraph
+from skylattice.sources.tables import require_columns
 
 # The columns by which an ingest partitions its lines.
 VERDICT, MONTH = "verdict", "fly_month"
 
+# Beside flights with an id of their own, those without are numbered from here, so they come last.
+FIRST_ASSIGNED_ID = 2**62
+
+Days = tuple[date, date]
+
 
-def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """All flights at ``path``; ``flight_id`` numbers them in load order."""
-    table = _find(spark, path)
-    if table is None or _is_unparsed(table):
-        lines = read_lines(spark, path)
-        return _parsed(lines, first_lines(lines), check=table is None)
-    return _typed(table, path)
+def read_flights(spark: SparkSession, path: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """All flights at ``path``; ``flight_id`` is their own, or else numbers them in load order.
+
+    ``numbers`` names numeric columns, in lower case, that every file must have.
+    """
+    return _read(spark, path, numbers, None)
 
 
 def read_window(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
@@ -35,18 +49,8 @@ def read_window(spark: SparkSession, path: str, start: date, end: date) -> DataF
 
     Of a table that is partitioned by day or by month, only the window's partitions are read.
     """
-    table = _find(spark, path)
-    if table is None or _is_unparsed(table):
-        # All days of the window begin alike, so most other lines need not be parsed at all.
-        shared_start = os.path.commonprefix([start.isoformat(), end.isoformat()])
-        lines = scan_lines(spark, path)
-        near = lines.filter(F.col("line_text").contains(shared_start))
-        flights = _parsed(near, first_lines(lines), check=table is None)
-    elif MONTH in table.columns:
-        flights = _typed(table.filter(F.col(MONTH).between(start.replace(day=1), end)), path)
-    else:
-        flights = _typed(table, path)
-    return require_columns(flights, path, "fly_date").filter(F.col("fly_date").between(start, end))
+    flights = require_columns(_read(spark, path, (), (start, end)), path, "fly_date")
+    return flights.filter(F.col("fly_date").between(start, end))
 
 
 def read_network(spark: SparkSession, path: str) -> DataFrame:
@@ -59,29 +63,75 @@ def read_network(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _find(spark: SparkSession, path: str) -> DataFrame | None:
-    if StoredGraph(spark, path).exists():
-        raise ValueError(f"{path} is a stored graph, but this job needs days, cities or records")
-    return find_table(spark, path)
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The id, route and distance of flight messages; every file must have them."""
+    needed = ("message_id", "origin_airport", "destination_airport", "distance")
+    return typed_flights(Manifest(spark, path).table(*needed), path)
 
 
-def _is_unparsed(table: DataFrame) -> bool:
-    return "line_text" in table.columns and "origin_airport" not in table.columns
-
-
-def _typed(table: DataFrame, path: str) -> DataFrame:
+def typed_flights(table: DataFrame, path: str) -> DataFrame:
+    """The flights of a stored table, under the usual names and types of the columns that it has."""
+    table = table.toDF(*(name.lower() for name in table.columns))
     require_columns(table, path, "origin_airport", "destination_airport")
     if VERDICT in table.columns:
         table = table.filter(F.col(VERDICT) == "accepted")
-    flights = table.drop(VERDICT, MONTH, "file_name", "line_no", "line_text", "reason")
-    return flights.withColumnRenamed("line_id", "flight_id")
+    types = {**FLIGHT_TYPES, "message_id": "bigint", MONTH: "date"}
+    wrong = [name for name, kind in table.dtypes if types.get(name, kind) != kind]
+    table = table.withColumns({name: F.col(name).try_cast(types[name]) for name in wrong})
+    return _with_id(table.drop(VERDICT, "file_name", "line_no", "line_text", "reason"), True)
 
 
-def _parsed(lines: DataFrame, firsts: DataFrame, check: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, numbers: Sequence[str], days: Days | None) -> DataFrame:
+    if StoredGraph(spark, path).exists():
+        raise ValueError(f"{path} is a stored graph, but this job needs days, cities or records")
+    manifest = Manifest(spark, path)
+    tables = manifest.tables("flight_id", "line_text", *ESSENTIAL_FIELDS, *numbers)
+    text, parts = manifest.text(), []
+    alone = len(tables) + (text is not None) == 1
+    for table in (table.drop(FILE, ROW) for table in tables):
+        if "line_text" in table.columns and "origin_airport" not in table.columns:
+            parts.append(_with_id(_parsed(table, numbers, days, check=False), alone))
+        else:
+            parts.append(_in_months(typed_flights(table, path), days))
+    if text is not None:
+        lines = (sortable_lines if days and alone else number_lines)(with_origin(text))
+        parts.append(_with_id(_parsed(lines, numbers, days, check=True), alone))
+    if not parts:
+        raise ValueError(f"There are no files at {path}")
+    for part in parts:
+        require_columns(part, path, *numbers, *(() if alone else ("flight_id", "fly_date")))
+    return reduce(lambda whole, part: whole.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _in_months(flights: DataFrame, days: Days | None) -> DataFrame:
+    if days and MONTH in flights.columns:
+        flights = flights.filter(F.col(MONTH).between(days[0].replace(day=1), days[1]))
+    return flights.drop(MONTH)
+
+
+def _parsed(lines: DataFrame, numbers: Sequence[str], days: Days | None, check: bool) -> DataFrame:
     """Nothing is quarantined here, so with ``check`` a file must begin like a flight file."""
+    text, firsts = F.col("line_text"), first_lines(lines)
     if check:
         odd = parse_flight_lines(firsts, firsts).filter("problem IS NOT NULL AND filler IS NULL")
         for file in odd.take(1):
             raise ValueError(f"{file.file_name} begins with neither a flight header nor a flight")
-    records = accepted_records(parse_flight_lines(lines, firsts))
-    return records.withColumnRenamed("line_id", "flight_id")
+    if numbers:
+        for file in firsts.filter(~names_fields(text, *numbers)).take(1):
+            raise ValueError(f"{file.file_name} has no {', '.join(numbers)}")
+    if days:
+        # All days of the window begin alike, so most other lines need not be parsed at all.
+        lines = lines.filter(text.contains(os.path.commonprefix([*map(date.isoformat, days)])))
+    return accepted_records(parse_flight_lines(lines, firsts, numbers))
+
+
+def _with_id(records: DataFrame, alone: bool) -> DataFrame:
+    """Let a ``line_id`` stand in for the ``flight_id`` wherever a record has none."""
+    if "line_id" not in records.columns or (alone and "flight_id" not in records.columns):
+        return records.withColumnRenamed("line_id", "flight_id")
+    own = F.col("flight_id") if "flight_id" in records.columns else F.lit(None)
+    if isinstance(records.schema["line_id"].dataType, StructType):
+        flight_id = F.struct(F.coalesce(own, F.lit(FIRST_ASSIGNED_ID)), "line_id")
+    else:
+        flight_id = F.coalesce(own, F.col("line_id") + FIRST_ASSIGNED_ID)
+    return records.withColumn("flight_id", flight_id).drop("line_id")

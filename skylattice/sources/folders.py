@@ -56,16 +56,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """Any one file that is neither empty nor hidden, at or below the paths that match."""
-    for status in _glob(spark, pattern):
-        path = status.getPath()
-        if status.isFile() and status.getLen():
-            return path.toString()
-        below = re.sub(r"([][{}*?\\])", r"\\\1", path.toString()) + "/[^_.]*"
-        if status.isDirectory() and (found := first_data_file(spark, below)):
-            return found
-    return None
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
 
 
 def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:

@@ -12,25 +12,36 @@ from pyspark.sql import functions as F
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places, total_before
-from skylattice.sources import schemas
-from skylattice.sources.formats import is_parquet
+from skylattice.sources.manifest import Manifest
 
+_LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
 _SPLIT = ["file_name", "split_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines at and below ``path`` (a file, folder or glob), numbered in and across files."""
-    if is_parquet(spark, path):
-        return spark.read.schema(schemas.LINES).parquet(path)
-    return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    """The lines at and below ``path`` (a file, folder or glob), numbered in and across files.
+
+    Other tables are refused, and so is a line table beside text files.
+    """
+    manifest = Manifest(spark, path)
+    return line_table(manifest) if manifest.tables() else number_lines(_text_lines(manifest))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines`` in one pass: text files get no ``line_no``, and ids that only sort."""
-    if is_parquet(spark, path):
-        return read_lines(spark, path)
-    lines = _with_position(with_origin(spark.read.text(path, recursiveFileLookup=True)))
-    return lines.select(F.struct(*_SPLIT, "position").alias("line_id"), "file_name", "line_text")
+    manifest = Manifest(spark, path)
+    return line_table(manifest) if manifest.tables() else sortable_lines(_text_lines(manifest))
+
+
+def line_table(manifest: Manifest) -> DataFrame:
+    """The line table that all files of ``manifest`` must be part of."""
+    return manifest.table(*_LINE_COLUMNS)
+
+
+def sortable_lines(lines: DataFrame) -> DataFrame:
+    """``with_origin`` rows with a ``line_id`` that sorts in reading order."""
+    line_id = F.struct(*_SPLIT, "position").alias("line_id")
+    return _with_position(lines).select(line_id, "file_name", "line_text")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -79,5 +90,9 @@ def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     )
 
 
+def _text_lines(manifest: Manifest) -> DataFrame:
+    return with_origin(manifest.spark.read.text(manifest.path, recursiveFileLookup=True))
+
+
 def _with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())

@@ -29,3 +29,5 @@ TABLES = {
     "airport_pairs": "pair_id bigint, from_airport string, to_airport string",
     "date_windows": "window_id bigint, start_date date, end_date date",
 }
+
+FLIGHT_TYPES = dict(column.split() for column in TABLES["flights"].split(", "))

@@ -24,8 +24,20 @@ def table_paths(data_dir: str, *names: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, with the declared schema of the table ``name``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """The Parquet data at ``path``, with the declared schema of the table ``name``.
+
+    Data that lacks one of its columns is refused, since the column would read as nulls.
+    """
+    table = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    require_columns(spark.read.parquet(path), path, *table.columns)
+    return table
+
+
+def require_columns(table: DataFrame, path: str, *names: str) -> DataFrame:
+    """``table``, which was read from ``path``, if it has all these columns."""
+    if missing := sorted(set(names) - {name.lower() for name in table.columns}):
+        raise ValueError(f"The data at {path} has no {', '.join(missing)}")
+    return table
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,10 +18,6 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _PARTS_PER_REWRITE = 8
 
-# No longer written, but older tables have rows that are in no other folder.
-_MERGED = "merged"
-_VERSIONS_PER_MERGE = 8
-
 
 class VersionedTable:
     """A folder with one numbered Parquet subfolder per write.
@@ -124,8 +120,8 @@ class VersionedTable:
         for version, folder in _listed_versions(self.spark, self.path):
             if version < limit and _is_complete(self.spark, folder):
                 live.append(folder)
-                covered = {_SNAPSHOT: 0, _MERGED: _merged_from(version), _CHANGES: version}
-                limit = covered[folder.rpartition("-")[2]]
+                if folder.endswith(_SNAPSHOT):
+                    break
         return live[::-1]
 
     def _overlay(self, base: DataFrame, changes: list[DataFrame]) -> DataFrame:
@@ -140,17 +136,16 @@ class VersionedTable:
         return newest.unionByName(base.join(newest, self.keys, "left_anti"))
 
 
-def _merged_from(version: int) -> int:
-    """The first version that a merge at ``version`` takes in."""
-    span = 1
-    while version and version % (span * _VERSIONS_PER_MERGE) == 0:
-        span *= _VERSIONS_PER_MERGE
-    return version - span + 1
+def publish_version(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make ``frame`` the whole table ``name`` of ``folder`` at one stroke, and read it back."""
+    table = VersionedTable(frame.sparkSession, f"{folder}/{name}", frame.schema.toDDL())
+    table.replace(frame)
+    return table.read()
 
 
 def _listed_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """From one listing, newest first; only those that are needed are then looked into."""
-    folders = matching_paths(spark, f"{path}/{'[0-9]' * 10}-{{{_SNAPSHOT},{_CHANGES},{_MERGED}}}")
+    folders = matching_paths(spark, f"{path}/{'[0-9]' * 10}-{{{_SNAPSHOT},{_CHANGES}}}")
     return sorted(((int(name.rpartition("/")[2][:10]), name) for name in folders), reverse=True)
 
 

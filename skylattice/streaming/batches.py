@@ -8,23 +8,24 @@ count however late they come.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from skylattice.plans.checkpoints import discarding
+from skylattice.plans.joins import union_all
 from skylattice.sources import schemas
-from skylattice.sources.folders import is_file
-from skylattice.sources.formats import is_parquet
-from skylattice.sources.lines import number_lines, with_origin
+from skylattice.sources.folders import has_match, is_file
+from skylattice.sources.lines import line_table, number_lines, with_origin
+from skylattice.sources.manifest import LISTING_SCHEMA, Manifest, listed
 
 # Version 0 of a table is what a job starts from; batches follow from 1.
 INITIAL_VERSION = 0
 
 # Lines of text files are numbered per batch, above the ids of all earlier batches.
-_LINE_IDS_PER_BATCH = 2**40
+IDS_PER_BATCH = 2**40
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -47,6 +48,18 @@ def stream_table(spark: SparkSession, path: str, name: str, pace: Pace) -> DataF
     return _reader(spark, pace).schema(schemas.TABLES[name]).parquet(_watched(spark, path))
 
 
+def stream_listing(spark: SparkSession, paths: Sequence[str], pace: Pace) -> DataFrame:
+    """One row for each file of any format that arrives at or below ``paths``; none is opened."""
+    reader = _reader(spark, pace).format("binaryFile").schema(LISTING_SCHEMA)
+    sources = (reader.load(_watched(spark, path), recursiveFileLookup=True) for path in paths)
+    return union_all(map(listed, sources))
+
+
+def is_followed(spark: SparkSession, output_dir: str) -> bool:
+    """Whether a stream has been started on this output folder."""
+    return has_match(spark, f"{output_dir}/progress")
+
+
 def consume(stream: DataFrame, output_dir: str, handle: Handler, pace: Pace) -> None:
     """Call ``handle(batch, version)`` for each batch that ``output_dir`` has not yet seen."""
 
@@ -73,16 +86,24 @@ def consume_lines(
     """Call ``handle(lines, version)`` for arriving text files or parts of a line table."""
 
     def number_and_handle(text: DataFrame, version: int) -> None:
-        handle(number_lines(text, version * _LINE_IDS_PER_BATCH), version)
+        handle(number_lines(text, version * IDS_PER_BATCH), version)
 
     reader, watched = _reader(spark, pace), _watched(spark, path)
-    if is_parquet(spark, path):
+    if _holds_line_table(spark, path):
         consume(reader.schema(schemas.LINES).parquet(watched), output_dir, handle, pace)
     else:
         text = reader.text(watched, recursiveFileLookup=True)
         consume(with_origin(text), output_dir, number_and_handle, pace)
 
 
+def _holds_line_table(spark: SparkSession, path: str) -> bool:
+    """The files that are there decide, and other tables are refused. Until then, the name does."""
+    manifest = Manifest(spark, path)
+    if not has_match(spark, path) or not manifest.layouts:
+        return path.rstrip("/").endswith(".parquet")
+    return bool(manifest.tables() and line_table(manifest).columns)
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark would skip a file that arrives with a timestamp more than a week old.
     reader = spark.readStream.option("maxFileAge", "36500d")

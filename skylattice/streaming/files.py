@@ -16,6 +16,7 @@ from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import Pace, consume_lines
 
 _DAY_AND_AIRPORT = ["fly_date", "origin_airport"]
+_FLIGHTS = f"{schemas.FLIGHT_RECORDS}, flight_id bigint"
 _REJECTED = f"{schemas.LINES}, reason string"
 _DEPARTURES = "fly_date date, origin_airport string, departures bigint, total_distance double"
 _ENTRIES = "line_id bigint, airport_code string, city string"
@@ -32,7 +33,7 @@ def follow_flight_files(
 
     Appends to ``flights`` and ``quarantine`` and updates ``departures``, which is returned.
     """
-    flights = VersionedTable(spark, f"{output_dir}/flights", schemas.FLIGHT_RECORDS)
+    flights = VersionedTable(spark, f"{output_dir}/flights", _FLIGHTS)
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine", _REJECTED)
     departures = VersionedTable(spark, f"{output_dir}/departures", _DEPARTURES, _DAY_AND_AIRPORT)
 
@@ -41,6 +42,8 @@ def follow_flight_files(
         parsed = parse_flight_lines(lines, first_lines(lines))
         parsed = save_table(parsed.withColumn("line_text", raw_text))
         records = accepted_records(parsed.frame)
+        if "flight_id" not in records.columns:
+            records = records.withColumn("flight_id", F.lit(None).cast("bigint"))
         flights.commit(records, version)
         quarantine.commit(rejected_lines(parsed.frame), version)
         added = save(

@@ -119,13 +119,3 @@ def test_appends_are_compacted_into_plain_snapshots(spark, tmp_path):
     assert {file.split("/")[-2] for file in files} == {"0000000014-snapshot"}
     stored = [row.score for file in files for row in spark.read.parquet(file).collect()]
     assert stored == list(range(-14, 1))
-
-
-def test_merged_folders_of_older_tables_are_still_read(spark, tmp_path):
-    folders = {(0, "changes"): [0], (7, "changes"): [7], (8, "merged"): [7, 8]}
-    for (version, kind), scores in folders.items():
-        rows = frame(spark, [("A", score) for score in scores], SCORES)
-        rows.write.parquet(str(tmp_path / f"{version:010d}-{kind}"))
-    table = VersionedTable(spark, str(tmp_path), SCORES, sorted_by="score")
-    table.commit(frame(spark, [("A", 9)], SCORES))
-    assert sorted(score for _, score in rows_of(table.read())) == [0, 7, 8, 9]
