@@ -10,7 +10,8 @@ short: they send more than they receive. Each phase then
 
 When the source reaches no short airport, its outflow is the maximum, and what it reaches is the
 smallest source side of a minimum cut. A phase moves flow along all shortest ways together, so
-the number of phases does not grow with the value of the flow.
+the number of phases does not grow with the value of the flow. If the first search proves deep,
+every chain of airports is solved as the single edge that it amounts to.
 
 Flows are kept apart from the shared edges, as rows ``(source, sink, src, dst, flow)`` for the
 edges in use, each with a mirror row of the opposite sign.
@@ -19,11 +20,13 @@ edges in use, each with a mirror row of the opposite sign.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.errors import NotSettledError
+from skylattice.operators.chains import PLAIN_STEPS, chain_ends, chain_legs
 from skylattice.operators.edges import ROUTE, residual_edges, without_loops
 from skylattice.operators.reach import UNLIMITED
 from skylattice.plans.checkpoints import Saved, save, save_table
@@ -88,18 +91,56 @@ def max_flows(edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES)
     pairs = pairs.select(*PAIR).filter("source != sink")
     with arcs.sized():
         roots = _roots(pairs, "source")
+    flows = _full_at_sinks(arcs, roots)
+    levels = _levels(arcs, roots, flows, PLAIN_STEPS)
+    if levels.stats["fresh"]:
+        return MaxFlows(*_supply_through_chains(arcs, roots, max_phases), max_phases)
+    return MaxFlows(*_supply(arcs, roots, flows, max_phases, levels), max_phases)
+
+
+def _full_at_sinks(arcs: Graph, roots: Saved) -> Saved:
+    with arcs.sized():
         at_sink = arcs.follow(roots.frame.selectExpr(*PAIR, "sink AS node"), roots.rows)
         full = at_sink.selectExpr(*PAIR, *ROUTE, "opposite AS drawn").filter("drawn > 0")
-        flows = save_table(_mirrored(full))
-    flows, source_side = _supply(arcs, roots, flows, max_phases)
-    return MaxFlows(flows, source_side, max_phases)
+        return save_table(_mirrored(full))
 
 
-def _supply(arcs: Graph, roots: Saved, flows: Saved, max_phases: int) -> tuple[Saved, DataFrame]:
-    """Cover shortages from each pair's root; returns the flows and what the roots then reach."""
+def _supply_through_chains(arcs: Graph, roots: Saved, max_phases: int) -> tuple[Saved, DataFrame]:
+    """``_supply`` with each chain as one edge, whose flow all its legs then carry."""
+    legs = chain_legs(arcs, stops=roots.frame.select(F.explode(F.array(*PAIR)).alias("node")))
+    narrowest = [F.min(name).alias(name) for name in ("capacity", "opposite")]
+    with arcs.sized():
+        chains = save(legs.frame.groupBy("chain").agg(*chain_ends(), *narrowest))
+        others = arcs.edges.join(legs.hinted, ROUTE, "left_anti")
+        reduced = Graph(others.unionByName(without_loops(chains.frame.drop("chain"))))
+    flows, side = _supply(reduced, roots, _full_at_sinks(reduced, roots), max_phases)
+
+    with sized_for(arcs.spark, arcs.table.rows + flows.rows):
+        flows = lookup(flows.frame, chains.select(*ROUTE, "chain"), ROUTE, "left")
+        carried = save(flows.dropna(subset="chain").select(*PAIR, "chain", "flow"))
+        parts = flows.filter("chain IS NULL"), lookup(legs.frame, carried, ["chain"])
+        spread = save_table(union_all(part.select(*PAIR, *ROUTE, "flow") for part in parts))
+        # From the start of a chain, the root reaches along it as far as its first full leg.
+        entered = lookup(side, chains.select("src AS node", "chain"), ["node"])
+        entered = save(entered.join(carried.hinted, [*PAIR, "chain"], "left"))
+        walks = lookup(legs.frame, entered, ["chain"])
+        full = F.expr("max(if(capacity <= coalesce(flow, 0), left, -1)) AS full")
+        walks = lookup(walks, save(walks.groupBy(*PAIR, "chain").agg(full)), [*PAIR, "chain"])
+        inside = walks.filter("left > full").selectExpr(*PAIR, "dst AS node")
+        return spread, save(side.unionByName(inside).distinct()).frame
+
+
+def _supply(
+    arcs: Graph, roots: Saved, flows: Saved, max_phases: int, levels: Saved | None = None
+) -> tuple[Saved, DataFrame]:
+    """Cover shortages from each pair's root; returns the flows and what the roots then reach.
+
+    ``levels`` are those of the first phase, if they are known.
+    """
     reached = []
     for phase in range(max_phases):
-        levels = _levels(arcs, roots, flows)
+        if phase or levels is None:
+            levels = _levels(arcs, roots, flows)
         with sized_for(arcs.spark, levels.rows + flows.rows):
             short = _shortages(flows, levels)
             if not short.rows:
@@ -123,7 +164,7 @@ def _roots(pairs: DataFrame, root: str) -> Saved:
     return save(pairs.selectExpr(*PAIR, *start).distinct())
 
 
-def _levels(arcs: Graph, roots: Saved, flows: Saved) -> Saved:
+def _levels(arcs: Graph, roots: Saved, flows: Saved, steps: float = inf) -> Saved:
     """Each reachable node's ``level`` and ``supply``, the most that the level before can send."""
     offered = f"sum(if(dst IS NULL, 0, {_OFFER}))"
     combine = merge_by(
@@ -138,7 +179,8 @@ def _levels(arcs: Graph, roots: Saved, flows: Saved) -> Saved:
     def merge(offers: DataFrame) -> DataFrame:
         return combine(lookup(offers, flows, [*PAIR, *ROUTE], "left").filter(open_way))
 
-    return propagate(arcs, roots, merge, PAIR, stride=_LEVELS_PER_CHECKPOINT if flows.small else 1)
+    stride = _LEVELS_PER_CHECKPOINT if flows.small else 1
+    return propagate(arcs, roots, merge, PAIR, steps, stride=stride)
 
 
 def _shortages(flows: Saved, levels: Saved) -> Saved:

@@ -15,12 +15,14 @@ at the one they need:
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import route_text
+from skylattice.operators.chains import PLAIN_STEPS, with_shortcuts
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
@@ -46,20 +48,30 @@ def shortest_distances(
     graph: Graph,
     sources: DataFrame | Saved,
     length: str = "length",
-    until: Column | None = None,
+    targets: Saved | None = None,
     expected: int = 0,
 ) -> Saved:
     """``(source, node, distance)`` for all that the distinct ``sources`` reach, themselves too.
 
-    ``length`` is what an edge counts, in SQL; ``"1"`` counts legs. ``until`` is an aggregate that
-    ends the search early. ``expected`` is about how many rows there will be, if that is known.
+    ``length`` is what an edge counts, in SQL; ``"1"`` counts legs. With ``targets``, distinct rows
+    ``(source, node)``, a search stops at its farthest one, and greater distances are not final.
+    ``expected`` is about how many rows there will be, if that is known. A search that proves deep
+    goes on with shortcuts along the chains of the graph.
     """
     if not isinstance(sources, Saved):
         with graph.sized():
             sources = save(sources)
     seeds = sources.select(*graph.by, "source", "source AS node", "0d AS distance")
     across = f"distance + {length}"
-    return relax(graph, seeds, "distance", across, ["source"], until=until, expected=expected)
+    search = partial(relax, value="distance", searches=["source"], targets=targets)
+    near = search(graph, seeds, across=across, steps=PLAIN_STEPS, expected=expected)
+    if not near.stats["fresh"]:
+        return near
+    if shortened := with_shortcuts(graph, length):
+        graph, across = shortened, "aggregate(lengths, distance, (flown, leg) -> flown + leg)"
+    whole = search(graph, near, across=across, expected=expected)
+    near.discard()
+    return whole
 
 
 def shortest_trees(graph: Graph, distances: Saved) -> Saved:
@@ -159,7 +171,8 @@ def with_paths(graph: Graph, tree_rows: DataFrame, stems: Saved, code: str = "no
 def paths_between(graph: Graph, distances: Saved, pairs: DataFrame) -> DataFrame:
     """``distance`` and ``path`` for distinct ``(source, node)`` pairs; unreachable pairs go.
 
-    A tree is grown only as far as its farthest pair, and only the pairs are traced back.
+    A tree is grown only as far as its farthest pair, and only the pairs are traced back. Paths
+    that prove very long are put together from stems instead.
     """
     search, searches = [*graph.by, "source"], distances.stats["searches"]
     with laid_out(graph, distances, ["source"], searches) as reached:
@@ -168,17 +181,20 @@ def paths_between(graph: Graph, distances: Saved, pairs: DataFrame) -> DataFrame
         inside = reached.join(radii, search).filter("distance <= radius").drop("radius")
         near = save(inside, searches=F.expr("count_if(distance = 0)"))
     trees, traced = shortest_trees(graph, near), None
-    while traced is None or traced.stats["unfinished"]:
+    legs_at_once = _TRACED_LEGS if graph.table.small else 1
+    for _ in range(PLAIN_STEPS // legs_at_once):
         with laid_out(graph, trees, ["source"], trees.stats["searches"]) as nodes:
             ends = nodes.join(pairs, [*search, "node"], "left_semi")
             rows = traced.frame if traced else ends.withColumn("path", F.array("node"))
             above = trees.view(nodes.selectExpr(*search, "node AS previous", "previous AS further"))
-            for _ in range(_TRACED_LEGS if graph.table.small else 1):
+            for _ in range(legs_at_once):
                 rows = _join_in_tree(graph, rows, above, "previous").selectExpr(
                     *search, "node", "distance", "further AS previous", _LONGER_PATH
                 )
             traced = save_table(rows, unfinished=F.count("previous"))
-    return traced.frame.drop("previous")
+        if not traced.stats["unfinished"]:
+            return traced.frame.drop("previous")
+    return with_paths(graph, ends, tree_stems(graph, trees))
 
 
 def paths_from(graph: Graph, airport: str) -> DataFrame:
@@ -194,10 +210,8 @@ def route_between(graph: Graph, origin: str, destination: str) -> DataFrame:
 
     The search stops once nothing that is still improving lies as near as the destination.
     """
-    arrival = F.min(F.when(F.col("node") == destination, F.col("distance")))
-    frontier = F.min(F.when(F.col("fresh"), F.col("distance")))
-    pair = one_row(graph.spark, source=origin, node=destination)
-    found = paths_between(graph, shortest_distances(graph, pair, until=frontier > arrival), pair)
+    pair = save(one_row(graph.spark, source=origin, node=destination))
+    found = paths_between(graph, shortest_distances(graph, pair, targets=pair), pair.frame)
     return found.agg(
         F.lit(origin).alias("from_airport"),
         F.lit(destination).alias("to_airport"),
@@ -209,9 +223,9 @@ def route_between(graph: Graph, origin: str, destination: str) -> DataFrame:
 def routes_for_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add ``best_route`` and ``distance`` to rows with a ``from_airport`` and a ``to_airport``."""
     ends = ["from_airport", "to_airport"]
-    wanted = pairs.select(*ends).dropna().distinct().toDF("source", "node")
-    distances = shortest_distances(graph, wanted.select("source").distinct())
-    found = paths_between(graph, distances, wanted)
+    wanted = save(pairs.select(*ends).dropna().distinct().toDF("source", "node"))
+    sources = wanted.frame.select("source").distinct()
+    found = paths_between(graph, shortest_distances(graph, sources, targets=wanted), wanted.frame)
     found = save(found.withColumnsRenamed({"source": "from_airport", "node": "to_airport"}))
     return lookup(pairs, found, ends, "left").select(
         *pairs.columns, route_text(F.col("path")).alias("best_route"), "distance"

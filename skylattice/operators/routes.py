@@ -2,12 +2,15 @@
 
 A search is a day and two cities. It pairs every airport that departs under the first city that
 day with every airport that arrives under the second. Any number of searches, on any days, are
-answered together, and each departure airport is searched from only once per day.
+answered together. Each departure airport is searched from only once per day, and no farther than
+the cities that are asked for from it. The searches run in blocks of consecutive days, each on the
+routes of its own days, and only a block's best pairs outlive it.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from skylattice.functions.text import route_text
 from skylattice.operators.edges import latest_edges, length_edges
 from skylattice.operators.flights import Day, as_date, in_window
 from skylattice.operators.paths import paths_between, shortest_distances
+from skylattice.operators.searches import search_in_blocks
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
@@ -59,6 +63,15 @@ def on_days_of(rows: DataFrame, searches: Saved) -> DataFrame:
     return near.join(F.broadcast(searches.frame.select("fly_date").distinct()), "fly_date", "semi")
 
 
+@dataclass(frozen=True)
+class _Block:
+    """The finished searches from some airports, and the ``pairs`` of airports that they connect."""
+
+    graph: Graph
+    distances: Saved
+    pairs: DataFrame
+
+
 class CityRoutes:
     """Shortest routes on a ``timetable`` for the given searches, or else between all cities."""
 
@@ -73,7 +86,8 @@ class CityRoutes:
     def shortest(self) -> DataFrame:
         """The best pair of airports and its ``distance``, wherever two cities are connected."""
         best = F.min(F.struct("distance", "source", "node")).alias("best")
-        shortest = self._connected_pairs().groupBy(*SEARCH).agg(best)
+        per_block = self._connected_pairs(lambda block: block.pairs.groupBy(*SEARCH).agg(best))
+        shortest = per_block.groupBy(*SEARCH).agg(F.min("best").alias("best"))
         named = shortest.select(*SEARCH, "best.source", "best.node", "best.distance")
         return named.withColumnsRenamed(_PAIR_NAMES)
 
@@ -89,30 +103,62 @@ class CityRoutes:
         Pairs without a path come last, in the order of their codes.
         """
         order = [F.asc_nulls_last("distance"), "source", "node"]
-        with sized_for(self.graph.spark, self._distances.rows + self.searches.rows * places**2):
-            connected = first_places(self._connected_pairs(), SEARCH, order, places).drop("place")
-            pairs = (
-                connected.unionByName(self._first_pairs(places), allowMissingColumns=True)
-                .groupBy(*SEARCH, "source", "node")
-                .agg(F.min("distance").alias("distance"))
-            )
-            chosen = save(first_places(pairs, SEARCH, order, places)).frame
-            paths = paths_between(self.graph, self._distances, chosen.select(*_PAIR).distinct())
-            routes = lookup(chosen, save(paths.drop("distance")), _PAIR, "left")
+        most = self.searches.rows * places**2
+
+        def spell_out(block: _Block) -> DataFrame:
+            with sized_for(self.graph.spark, block.distances.rows + most):
+                chosen = save(first_places(block.pairs, SEARCH, order, places)).frame
+                ends = chosen.select(*_PAIR).distinct()
+                paths = paths_between(block.graph, block.distances, ends)
+                return lookup(chosen, save(paths.drop("distance")), _PAIR)
+
+        pairs = (
+            self._connected_pairs(spell_out)
+            .unionByName(self._first_pairs(places), allowMissingColumns=True)
+            .groupBy(*SEARCH, "source", "node")
+            .agg(F.min("distance").alias("distance"), F.min("path").alias("path"))
+        )
+        routes = first_places(pairs, SEARCH, order, places)
         best_route = route_text(F.col("path")).alias("best_route")
         routes = routes.select(*SEARCH, "place", "source", "node", best_route, "distance")
         return routes.withColumnsRenamed(_PAIR_NAMES)
 
-    @cached_property
-    def _distances(self) -> Saved:
+    def _connected_pairs(
+        self, reduce: Callable[[_Block], DataFrame] = lambda block: block.pairs
+    ) -> DataFrame:
+        """The pairs of all blocks, or what ``reduce`` keeps of those of each."""
         sources = self.departures.frame.select("fly_date", "source").distinct()
-        pairs = self.departures.rows * self.graph.table.rows
-        if pairs > task_rows(self.graph.spark):
-            # A source reaches at most the airports of its own day.
-            airports = self.graph.nodes().groupBy("fly_date").agg(F.count("*").alias("airports"))
-            days = sources.groupBy("fly_date").count().join(airports, "fly_date")
-            pairs = days.agg(F.expr("sum(count * airports)")).first()[0]
-        return shortest_distances(self.graph, sources, expected=pairs)
+        few = self.departures.rows * self.graph.table.rows <= task_rows(self.graph.spark)
+        with self.graph.sized():
+            if few:
+                sources = sources.withColumn("reach", F.lit(self.graph.table.rows))
+            else:
+                # A source reaches at most the airports of its own day.
+                airports = self.graph.nodes().groupBy("fly_date").agg(F.count("*").alias("reach"))
+                sources = lookup(sources, save(airports), ["fly_date"])
+            shared = self.graph if self.graph.table.small else None
+            return search_in_blocks(sources, lambda some: reduce(self._search(some)), shared)
+
+    def _search(self, sources: Saved) -> _Block:
+        """With searches, a source meets only the cities that were asked for from its own."""
+        graph, start, end = self.graph, ["fly_date", "source"], ["fly_date", "node"]
+        if not graph.table.small:
+            days = F.broadcast(sources.frame.select("fly_date").distinct())
+            graph = Graph(graph.edges.join(days, "fly_date", "semi"), graph.by)
+        departures = self.departures.view(self.departures.frame.join(sources.hinted, start, "semi"))
+        asked = targets = None
+        if self.searches is not None:
+            asked = save(lookup(self.searches.frame, departures, _ORIGIN))
+            served = lookup(asked.frame, self.arrivals, _DESTINATION)
+            targets = save(served.select(*_PAIR).distinct())
+        expected = sources.stats["reach"]
+        distances = shortest_distances(graph, sources, targets=targets, expected=expected)
+        reached = lookup(distances.frame, self.arrivals, end)
+        if asked is None:
+            pairs = lookup(reached, departures, start).filter("origin_city != destination_city")
+        else:
+            pairs = lookup(reached, asked, [*_DESTINATION, "source"])
+        return _Block(graph, distances, pairs)
 
     def _serving(self, table: DataFrame, city: list[str], airport: str) -> Saved:
         serving = table.selectExpr(*city, airport).dropna().distinct()
@@ -121,15 +167,6 @@ class CityRoutes:
             serving = lookup(serving, asked, city, "left_semi")
         return save(serving)
 
-    def _connected_pairs(self) -> DataFrame:
-        """With searches, a source meets only the cities that were asked for from its own."""
-        reached = lookup(self._distances.frame, self.arrivals, ["fly_date", "node"])
-        if self.searches is None:
-            pairs = lookup(reached, self.departures, ["fly_date", "source"])
-            return pairs.filter(F.col("origin_city") != F.col("destination_city"))
-        asked = save(lookup(self.searches.frame, self.departures, _ORIGIN))
-        return lookup(reached, asked, [*_DESTINATION, "source"])
-
     def _first_pairs(self, places: int) -> DataFrame:
         """Pairs of each city's ``places`` lowest codes.
 

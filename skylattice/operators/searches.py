@@ -16,7 +16,7 @@ from skylattice.operators.paths import (
     shortest_trees,
 )
 from skylattice.operators.sketches import rough_reach
-from skylattice.plans.checkpoints import Saved, discarding, save_results
+from skylattice.plans.checkpoints import Saved, discarding, save, save_results, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.sizing import task_rows
 
@@ -98,6 +98,32 @@ def reduce_blocks(blocks: list[Block], *reducers: Callable[[Block], DataFrame])
     return [_all_rows(tables) for tables in zip(*parts)]
 
 
+def search_in_blocks(
+    sources: DataFrame, search: Callable[[Saved], DataFrame], graph: Graph | None = None
+) -> DataFrame:
+    """The rows that ``search`` gives for all ``sources``, a block at a time.
+
+    ``reach`` is the most rows that a source's search can hold, and a block has their sum in its
+    ``stats``. Blocks follow the order of the other columns, and each is freed before the next
+    starts. Name the ``graph`` if all blocks follow the same one.
+    """
+    reach = F.expr("coalesce(sum(reach), 0)")
+    whole = save(sources, reach=reach)
+    count = block_count(whole.spark, whole.stats["reach"])
+    if count == 1:
+        return search(whole)
+    if graph:
+        graph.prepare()
+    order = [name for name in sources.columns if name != "reach"]
+    placed = total_before(whole.frame, "_before", F.col("reach"), [], order, whole.rows)
+    number = f"_before div {ceil(whole.stats['reach'] / count)} AS _block"
+    placed, parts = save_table(placed.selectExpr(*sources.columns, number)).frame, []
+    for block in range(count):
+        share = save(placed.filter(F.col("_block") == block).drop("_block"), reach=reach)
+        parts += save_results(map(search, [share] if share.rows else []))
+    return _all_rows(parts)
+
+
 def _all_rows(tables: Sequence[Saved]) -> DataFrame:
     reader = tables[0].spark.read.schema(tables[0].frame.schema)
     return reader.parquet(*(folder for table in tables for folder in table.folders))

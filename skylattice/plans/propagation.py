@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.frontier import Horizon, Resting
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.sizing import settings, sized_for, tasks_for
@@ -31,40 +32,51 @@ def propagate(
     merge: Callable[[DataFrame], DataFrame],
     searches: Sequence[str] = (),
     steps: float = inf,
-    until: Column | None = None,
+    horizon: Horizon | None = None,
     stride: int = STRIDE,
     expected: int = 0,
 ) -> Saved:
     """Repeat "fresh rows make offers along their edges, then ``merge``" until no row is fresh.
 
-    The state has one row per graph, search and ``node``; it starts as ``seeds``, all fresh.
-    ``searches`` names the columns that tell independent searches on one graph apart. ``merge``
-    receives the rows of ``Graph.offers`` and returns the next state, with a column ``fresh``.
+    The state has one row per graph, search and ``node``; it starts as ``seeds``, all fresh, which
+    may be an earlier result. ``searches`` names the columns that tell independent searches on one
+    graph apart. ``merge`` receives the rows of ``Graph.offers`` and returns the next state, with a
+    column ``fresh``. It must leave a row alone that is neither fresh nor offered to.
 
-    The state is checkpointed every ``stride`` steps, or every step if the graph is large. The loop
-    ends early after ``steps`` steps, or at a checkpoint where the aggregate ``until`` is true. In
-    the result, ``stats["fresh"]`` is 0 if the state had settled, and ``stats["searches"]`` is how
-    many searches there were. Tasks are sized for the ``expected`` final number of rows.
+    The state is checkpointed every ``stride`` steps. On a large graph that is every step, but a
+    step moves and stores only the frontier and what it touches; other rows are laid to rest.
+
+    The loop ends early after ``steps`` steps, and a search ends at its ``horizon``. In the result,
+    ``stats["fresh"]`` is 0 if the state had settled, and ``stats["searches"]`` is how many searches
+    there were. Tasks are sized for the ``expected`` final number of rows.
     """
     state = seeds.select("*", "true AS fresh")
     keys = [*graph.by, *searches]
-    count = seeds.rows if searches else 1
-    progress = _progress(keys) if until is None else {**_progress(keys), "enough": until}
+    count = seeds.stats.get("searches", seeds.rows) if searches else 1
+    progress, resting, held = _progress(keys), Resting(keys), 0
     finished: list[Saved] = []
     while True:
         taken = min(stride if graph.table.small else 1, steps)
-        grown = replace(state, rows=max(state.rows, expected))
+        grown = replace(state, rows=max(state.rows + resting.rows, expected))
         with laid_out(graph, grown, searches, count) as frame:
-            frame = repeat(lambda rows: merge(graph.offers(rows, count)), frame, taken)
+            frame = repeat(lambda now: merge(resting.wake(graph.offers(now, count))), frame, taken)
             advanced = save(frame, **progress)
             state.discard()
             state, steps = advanced, steps - taken
-            if not state.stats["fresh"] or not steps or state.stats.get("enough"):
+            if horizon and state.stats["fresh"]:
+                frame = horizon.limit(state)
+                figures = frame.agg(*(figure.alias(name) for name, figure in progress.items()))
+                state = replace(state, frame=frame, stats=figures.first().asDict())
+            if not state.stats["fresh"] or not steps:
+                state = resting.release(state)
                 break
-            if _mostly_finished(graph, state):
-                expected = expected * state.stats["busy"] // state.stats["held"]
-                state, done = _split_finished(state, keys)
+            held = max(held, state.stats.get("held", 0))
+            if _mostly_finished(graph, state, held, resting.rows):
+                expected, held = expected * state.stats["busy"] // held, 0
+                state, done = _split_finished(resting.release(state), keys)
                 finished.append(done)
+            elif not graph.table.small:
+                state = resting.take_from(state)
     result = state.plus(finished)
     stats = {"fresh": state.stats["fresh"], "searches": count}
     return replace(result, frame=result.frame.drop("fresh"), stats=stats)
@@ -77,17 +89,20 @@ def relax(
     across: str,
     searches: Sequence[str] = (),
     steps: float = inf,
-    until: Column | None = None,
+    targets: Saved | None = None,
+    stride: int = STRIDE,
     expected: int = 0,
 ) -> Saved:
     """Give every node that the seeds reach the least ``value`` of any path to it.
 
-    ``across`` says in SQL what the value becomes by crossing an edge: ``distance + length``.
+    ``across`` says in SQL what the value becomes by crossing an edge: ``distance + length``. With
+    ``targets``, the nodes that each search is after, only values up to theirs are final.
     """
     least = f"min(if(dst IS NULL, {value}, {across}))"
     held = f"min(if(dst IS NULL, {value}, NULL))"
     merge = merge_by(graph, searches, f"{least} AS {value}", f"NOT ({least} <=> {held}) AS fresh")
-    return propagate(graph, seeds, merge, searches, steps, until, expected=expected)
+    horizon = Horizon(targets, [*graph.by, *searches], value) if targets else None
+    return propagate(graph, seeds, merge, searches, steps, horizon, stride, expected)
 
 
 def merge_by(
@@ -139,11 +154,11 @@ def _progress(keys: Sequence[str]) -> dict[str, Column]:
     return progress
 
 
-def _mostly_finished(graph: Graph, state: Saved) -> bool:
-    """Whether to set finished searches aside, which pays sooner where every step shuffles them."""
-    if "busy" not in state.stats or tasks_for(state.spark, state.rows) == 1:
+def _mostly_finished(graph: Graph, state: Saved, held: int, resting: int) -> bool:
+    """Whether to set finished searches aside, which pays sooner where every step reads them."""
+    if "busy" not in state.stats or tasks_for(state.spark, state.rows + resting) == 1:
         return False
-    return state.stats["busy"] < state.stats["held"] / (8 if graph.table.small else 2)
+    return state.stats["busy"] < held / (8 if graph.table.small else 4)
 
 
 def _split_finished(state: Saved, keys: Sequence[str]) -> tuple[Saved, Saved]:
