@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skylattice.functions.numbers import edge_length, finite_positive
 
@@ -74,11 +75,29 @@ def seat_edges(flights: DataFrame) -> DataFrame:
     return legs(flights).groupBy(*ROUTE).agg(F.sum(F.greatest("seats", F.lit(0))).alias("capacity"))
 
 
+def capacity_edges(flights: DataFrame, column: str) -> DataFrame:
+    """One edge per route with the exact sum of a numeric ``column`` as ``capacity``.
+
+    Values that are not finite and positive count 0. The sum of integers is a bigint; other numbers
+    are added as they are printed, to 18 decimal places.
+    """
+    value = F.col(f"`{column}`")
+    whole = isinstance(flights.select(value).schema[0].dataType, IntegralType)
+    usable = F.when(finite_positive(value.try_cast("double")).isNotNull(), value)
+    amount = F.coalesce(usable.cast("bigint" if whole else "decimal(38, 18)"), F.lit(0))
+    return legs(flights).groupBy(*ROUTE).agg(F.sum(amount).alias("capacity"))
+
+
 def without_loops(edges: DataFrame) -> DataFrame:
     """The edges between different airports."""
     return edges.filter(F.col("src") != F.col("dst"))
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """The edges between different airports, each turned to start at its lower code."""
+    return without_loops(edges).withColumns({"src": F.least(*ROUTE), "dst": F.greatest(*ROUTE)})
+
+
 def both_ways(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One edge in each direction for every linked pair; ``edges`` may hold repeats."""
     ordered = [F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b")]
