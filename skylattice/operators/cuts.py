@@ -7,8 +7,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.edges import ROUTE, vertices
+from skylattice.functions.numbers import density
+from skylattice.operators.components import with_end_values
+from skylattice.operators.degrees import degrees
+from skylattice.operators.edges import ROUTE, legs, vertices
 from skylattice.operators.flow import MAX_PHASES, PAIR, max_flows
+from skylattice.operators.fractional import decimal_fraction, leaving, quotient, source_side
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
@@ -17,6 +21,8 @@ from skylattice.plans.propagation import relax
 from skylattice.plans.sizing import sized_for
 from skylattice.sources.tables import one_row
 
+REACHABLE, NON_REACHABLE = SIDES = "reachable", "non_reachable"
+
 
 class MinimumCut:
     """The greatest flow from ``source`` to ``sink`` over ``edges`` with a bigint ``capacity``.
@@ -29,7 +35,8 @@ class MinimumCut:
         if source == sink:
             raise ValueError(f"Source and sink must differ, but both are {source!r}")
         self.source, self.sink = source, sink
-        self.edges = save(edges).frame
+        self._table = save(edges)
+        self.edges = self._table.frame
         pair = one_row(edges.sparkSession, source=source, sink=sink)
         self._flows = max_flows(self.edges, pair, max_phases)
 
@@ -40,17 +47,33 @@ class MinimumCut:
 
     def cut_edges(self) -> DataFrame:
         """``(src, dst, capacity, max_flow)`` for the edges that leave the source's side."""
-        starts = self._side.select("airport AS src")
-        ends = self._side.select("airport AS dst")
-        starting = lookup(self.edges, starts, ["src"], "left_semi")
-        leaving = lookup(starting, ends, ["dst"], "left_anti")
-        return leaving.select(*ROUTE, "capacity", self._value().alias("max_flow"))
+        cut = leaving(self.edges, self._side)
+        return cut.select(*ROUTE, "capacity", self._value().alias("max_flow"))
 
     def sides(self) -> DataFrame:
         """Every airport's ``side``: reachable from the source despite the flow, or not."""
-        reachable = self._side.frame.withColumn("side", F.lit("reachable"))
-        airports = vertices(self.edges).join(reachable, "airport", "full")
-        return airports.fillna({"side": "non_reachable"})
+        return _sides(vertices(self.edges), self._side.frame)
+
+    def side_profiles(self) -> DataFrame:
+        """For each side, even an empty one: its size, density and best connected airport."""
+        sides = save(self.sides())
+        ends = with_end_values(Graph(self._table), sides.select("airport AS node", "side"), "side")
+        inner = degrees(ends.filter("src_side = dst_side"))
+        airports = sides.frame.join(inner, "airport", "left").fillna(0)
+        crossing = ends.filter("src_side != dst_side").selectExpr("src_side AS side", "dst")
+        both = one_row(sides.spark, sides=list(SIDES)).select(F.explode("sides").alias("side"))
+        rows = airports.unionByName(crossing, True).unionByName(both, True)
+
+        size, edges = F.count("airport"), F.coalesce(F.sum("out_degree"), F.lit(0))
+        rank = F.when(F.isnotnull("airport"), F.struct(-F.col("total_degree"), "airport"))
+        return rows.groupBy("side").agg(
+            size.alias("airports"),
+            edges.alias("edges"),
+            F.count("dst").alias("leaving_edges"),
+            density(size, edges).alias("density"),
+            F.min(rank).airport.alias("top_airport"),
+            F.max("total_degree").alias("top_degree"),
+        )
 
     def assignment(self) -> DataFrame:
         """``(src, dst, capacity, flow, max_flow)`` for every edge, unused ones too."""
@@ -100,6 +123,110 @@ class MinimumCut:
         return F.lit(self.max_flow).cast("bigint")
 
 
+class PairCuts:
+    """The minimum cut of ``edges`` for every row of ``pairs`` on its own, all found together.
+
+    ``capacity`` is a bigint or a decimal. Rows have a ``pair_id``, a ``from_airport`` and a
+    ``to_airport``; those with a null or equal ends have no cut, and repeated ones share theirs.
+    """
+
+    def __init__(self, edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES):
+        stored = save(edges, fractions=F.expr("count_if(capacity % 1 != 0)"))
+        named = pairs.selectExpr("pair_id", "from_airport AS source", "to_airport AS sink")
+        self._rows = save(named.filter("source != sink"))
+        distinct = self._rows.frame.select(*PAIR).distinct()
+        self._pairs = save(numbered(distinct, "no", [], PAIR, self._rows.rows))
+        self._kind = "double" if stored.stats["fractions"] else "bigint"
+        self._graph = Graph(stored)
+        if stored.stats["fractions"]:
+            self._side = save(self._fractional_sides(max_phases))
+        else:
+            whole = stored.frame.selectExpr(*ROUTE, "bigint(capacity) AS capacity")
+            self._side = save(max_flows(whole, distinct, max_phases).source_side)
+
+    def cut_edges(self) -> DataFrame:
+        """``(pair_id, src, dst, capacity, max_flow, source_side_size)`` for the edges of each cut.
+
+        Capacities and flows are bigints if all capacities are whole, and else doubles.
+        """
+        with sized_for(self._graph.spark, self._side.rows + self._graph.table.rows):
+            starting = self._graph.follow(self._side.frame, self._pairs.rows)
+            inside = self._side.select(*PAIR, "node AS dst")
+            cut = save(lookup(starting, inside, [*PAIR, "dst"], "left_anti")).frame
+            flows = cut.groupBy(*PAIR).agg(F.sum("capacity").cast(self._kind).alias("max_flow"))
+            sizes = self._side.frame.groupBy(*PAIR).agg(F.count("*").alias("source_side_size"))
+            described = lookup(cut, save(flows.join(sizes, PAIR)), PAIR)
+        return lookup(described, self._rows, PAIR).select(
+            "pair_id", *ROUTE, F.col("capacity").cast(self._kind), "max_flow", "source_side_size"
+        )
+
+    def sides(self) -> DataFrame:
+        """``(pair_id, airport, side)`` for every airport of the network and the pair's own two."""
+        ends = self._pairs.frame.select(*PAIR, F.explode(F.array(*PAIR)).alias("airport"))
+        everywhere = lookup(self._per_pair(vertices(self._graph.edges)), self._pairs, ["no"])
+        airports = everywhere.select(*ends.columns).union(ends).distinct()
+        sides = _sides(airports, self._side.frame.withColumnRenamed("node", "airport"))
+        return lookup(sides, self._rows, PAIR).select("pair_id", "airport", "side")
+
+    def _fractional_sides(self, max_phases: int) -> DataFrame:
+        """Each pair gets a copy of the network, and one cut parts all sources from all sinks."""
+
+        def in_copy(*columns: str) -> dict[str, Column]:
+            return {name: F.concat_ws(" ", "no", name) for name in columns}
+
+        edges = self._per_pair(self._graph.edges.withColumns(decimal_fraction("capacity")))
+        ends = self._pairs.frame.withColumns(in_copy(*PAIR))
+        ends = ends.selectExpr("stack(2, source, true, sink, false) AS (airport, is_source)")
+        side = source_side(edges.withColumns(in_copy(*ROUTE)), ends, max_phases=max_phases).frame
+        no, node = (F.split("airport", " ", 2)[part] for part in range(2))
+        placed = side.select(no.cast("bigint").alias("no"), node.alias("node"))
+        return lookup(placed, self._pairs, ["no"]).drop("no")
+
+    def _per_pair(self, rows: DataFrame) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0), F.lit(self._pairs.rows)).cast("array<bigint>"))
+        return rows.withColumn("no", numbers).filter("no > 0")
+
+
+class CityCut:
+    """The routes that limit daily travel from all airports of one city to all of another.
+
+    A route's capacity is its seats divided by the days on which it is flown, as an exact fraction.
+    An airport that serves both cities is a source. Without a source or a sink there are no rows.
+    """
+
+    def __init__(self, flights: DataFrame, origin_city: str, destination_city: str):
+        dated = legs(flights).dropna(subset="fly_date")
+        routes = save(
+            dated.groupBy(*ROUTE).agg(
+                F.sum(F.greatest("seats", F.lit(0))).alias("seats"),
+                F.count_distinct("fly_date").alias("days"),
+                F.bool_or(F.col("origin_city") == origin_city).alias("departs"),
+                F.bool_or(F.col("destination_city") == destination_city).alias("arrives"),
+            )
+        ).frame
+        roles = "stack(2, if(departs, src, NULL), true, if(arrives, dst, NULL), false)"
+        serving = routes.selectExpr(f"{roles} AS (airport, departs)").dropna().groupBy("airport")
+        both = F.expr("any(is_source) AND any(NOT is_source)")
+        ends = save(serving.agg(F.bool_or("departs").alias("is_source")), both=both)
+        if ends.stats["both"]:
+            self._edges = routes.withColumns(quotient("seats", "days"))
+            self._side = source_side(self._edges, ends.frame)
+        else:
+            self._edges = routes.limit(0)
+            self._side = ends.view(ends.frame.select("airport").limit(0))
+
+    def cut_edges(self) -> DataFrame:
+        """``(src, dst, capacity, max_flow, source_side_size)`` for the edges of the cut."""
+        crossing = leaving(self._edges, self._side).selectExpr(*ROUTE, "seats / days AS capacity")
+        total = crossing.agg(F.sum("capacity")).scalar().alias("max_flow")
+        size = F.lit(self._side.rows).cast("bigint").alias("source_side_size")
+        return crossing.select("*", total, size)
+
+    def sides(self) -> DataFrame:
+        """Every airport's ``side``; the origin city's is the reachable one."""
+        return _sides(vertices(self._edges), self._side.frame)
+
+
 def flows_for_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``max_flow`` and ``source_side_size`` to rows with a from- and a ``to_airport``.
 
@@ -107,3 +234,8 @@ def flows_for_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     named = pairs.withColumns({"source": F.col("from_airport"), "sink": F.col("to_airport")})
     return lookup(named, save(max_flows(edges, named).values()), PAIR, "left").drop(*PAIR)
+
+
+def _sides(airports: DataFrame, reachable: DataFrame) -> DataFrame:
+    marked = airports.join(reachable.withColumn("side", F.lit(REACHABLE)), airports.columns, "full")
+    return marked.fillna({"side": NON_REACHABLE})
