@@ -13,6 +13,12 @@ def is_usable_position(latitude: Column, longitude: Column) -> Column:
     return latitude.isNotNull() & longitude.isNotNull() & ((latitude != 0) | (longitude != 0))
 
 
+def is_on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether a position is usable and both coordinates lie within their ranges."""
+    in_range = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return is_usable_position(latitude, longitude) & in_range
+
+
 def great_circle_miles(
     from_latitude: Column, from_longitude: Column, to_latitude: Column, to_longitude: Column
 ) -> Column:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.functions.geo import is_usable_position
+from skylattice.functions.text import empty_as_null
 from skylattice.operators import geocoding
-from skylattice.plans.checkpoints import discarding, save
+from skylattice.plans.checkpoints import Saved, discarding, save
 from skylattice.sources import airport_files, schemas
 from skylattice.sources.airport_files import REGISTER_COLUMNS, read_register
 from skylattice.sources.flight_records import read_flights
 from skylattice.sources.lines import read_lines
 from skylattice.sources.tables import publish, read_table
-from skylattice.sources.versioned import VersionedTable
+from skylattice.sources.versioned import VersionedTable, publish_version
 
 
 def register_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -67,18 +68,25 @@ def load_coordinates(
     parsed = airport_files.parse_coordinate_lines(read_lines(spark, coordinate_files))
     invalid = parsed.filter("reason IS NOT NULL").drop(*REGISTER_COLUMNS)
     publish(invalid, output_dir, "quarantine")
-    updates = save(airport_files.latest_coordinates(parsed))
+    return _upsert(save(airport_files.latest_coordinates(parsed)), register, output_dir)
 
-    original = read_register(spark, register)
-    stored = _stored_copy(original, output_dir)
-    stored.commit(updates.frame)
-    outcome = (
-        F.when(F.col("loaded").isNull(), "kept")
-        .when(F.col("listed"), "replaced")
-        .otherwise("inserted")
-    )
-    marked = _marked(_marked(stored.read(), updates.frame, "loaded"), original, "listed")
-    return marked.select(*REGISTER_COLUMNS, outcome.alias("outcome"))
+
+def register_lists(
+    spark: SparkSession, list_files: str, gazetteer: str, register: str, output_dir: str
+) -> DataFrame:
+    """Geocode lists of airports and load the coordinate file into the stored register.
+
+    Writes what ``geocode_lists`` does, and placeholder and invalid rows to ``refused`` with a
+    reason. Of several findings for a code, the lowest by latitude, longitude, region and country
+    wins, so the order of the lists does not matter. Returns what ``load_coordinates`` does.
+    """
+    written = geocode_lists(spark, list_files, gazetteer, output_dir)
+    names = {name: empty_as_null(F.col(name)) for name in ("region", "country")}
+    judged = save(written.withColumns({**names, "reason": airport_files.register_problem()})).frame
+    publish_version(judged.filter("reason IS NOT NULL"), output_dir, "refused")
+    lowest = F.min(F.struct("latitude", "longitude", "region", "country")).alias("row")
+    findings = judged.filter("reason IS NULL").groupBy("airport_code").agg(lowest)
+    return _upsert(save(findings.select("airport_code", "row.*")), register, output_dir)
 
 
 def backfill_register(
@@ -116,6 +124,19 @@ def enrich_flights(spark: SparkSession, flights: str, register: str, output_dir:
     return publish(enriched, output_dir, "enriched_flights")
 
 
+def _upsert(updates: Saved, register: str, output_dir: str) -> DataFrame:
+    original = read_register(updates.spark, register)
+    stored = _stored_copy(original, output_dir)
+    stored.commit(updates.frame)
+    outcome = (
+        F.when(F.col("loaded").isNull(), "kept")
+        .when(F.col("listed"), "replaced")
+        .otherwise("inserted")
+    )
+    marked = _marked(_marked(stored.read(), updates.frame, "loaded"), original, "listed")
+    return marked.select(*REGISTER_COLUMNS, outcome.alias("outcome"))
+
+
 def _stored_copy(register: DataFrame, output_dir: str) -> VersionedTable:
     """The stored register, after taking over how ``register`` differs from the one ``given`` last.
 

@@ -11,6 +11,7 @@ from skylattice.sources import schemas
 from skylattice.sources.folders import has_match
 
 COMPLETE_MARK = "_SUCCESS"
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,8 +57,7 @@ def publish(
 ) -> DataFrame:
     """Write ``frame`` as the table ``name`` of ``folder``, replacing it, and read it back."""
     path = f"{folder}/{name}"
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("partitionOverwriteMode", "static")
+    writer = frame.write.options(partitionOverwriteMode="static", **MARK_WHEN_COMPLETE)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
