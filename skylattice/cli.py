@@ -9,7 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from skylattice.errors import NotSettledError
-from skylattice.jobs import coordinates, exports, forecasts, graphs, ingest, network, paths
+from skylattice.jobs import (
+    coordinates,
+    cuts,
+    exports,
+    forecasts,
+    graphs,
+    ingest,
+    maps,
+    network,
+    paths,
+)
 from skylattice.queries.catalog import STUDIES
 from skylattice.session import build_session
 from skylattice.streaming import feed, files, requests
@@ -21,8 +31,11 @@ JOBS = (
     coordinates.list_missing_airports,
     coordinates.geocode_lists,
     coordinates.load_coordinates,
+    coordinates.register_lists,
     coordinates.backfill_register,
     coordinates.enrich_flights,
+    maps.publish_map,
+    maps.propose_links,
     graphs.build_graph,
     graphs.merge_batch,
     graphs.extract_largest_component,
@@ -31,10 +44,16 @@ JOBS = (
     network.label_components,
     network.label_network,
     network.split_network,
+    cuts.split_pairs,
+    cuts.split_cities,
+    cuts.profile_sides,
+    cuts.find_weak_points,
+    network.analyse_graph,
     network.summarise_days,
     network.estimate_windows,
     network.profile_airports,
     paths.find_best_routes,
+    paths.plan_arrivals,
     paths.find_route,
     paths.store_all_paths,
     paths.compare_centralities,

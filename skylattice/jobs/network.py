@@ -16,11 +16,20 @@ from skylattice.operators.degrees import (
     network_summary,
     with_hub_status,
 )
-from skylattice.operators.edges import legs, route_edges, seat_edges, unit_edges
+from skylattice.operators.edges import (
+    ROUTE,
+    legs,
+    length_edges,
+    route_edges,
+    seat_edges,
+    unit_edges,
+)
 from skylattice.operators.flights import as_date, between_airports
 from skylattice.operators.fragmentation import component_summary
 from skylattice.operators.pagerank import pagerank
+from skylattice.operators.paths import shortest_distances, source_in
 from skylattice.operators.sketches import day_summaries, window_estimates
+from skylattice.plans.background import alongside
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
 from skylattice.sources.airport_files import read_register
@@ -32,7 +41,7 @@ from skylattice.sources.tables import (
     read_table,
     require_columns,
 )
-from skylattice.sources.versioned import VersionedTable
+from skylattice.sources.versioned import VersionedTable, publish_version
 
 _PROFILE_SCHEMA = (
     "airport string, in_degree bigint, out_degree bigint, is_hub boolean, component string, "
@@ -121,6 +130,31 @@ def split_network(
     return publish(routes if by_seats else routes.drop("capacity"), output_dir, "cut")
 
 
+@discarding()
+def analyse_graph(
+    spark: SparkSession, graph_dir: str, origin: str, source: str, sink: str, output_dir: str
+) -> DataFrame:
+    """Run the degree, component, path, PageRank and cut studies on a stored graph.
+
+    Writes ``analysis``, with each airport's distance from ``origin`` and its side of the cut
+    between ``source`` and ``sink``. The graph is read once, so all five see the same merge.
+    """
+    network = Graph(length_edges(read_network(spark, graph_dir)))
+    with alongside(network, pagerank) as ranks:
+        distances = shortest_distances(network, source_in(network, origin)).frame
+        studies = [
+            weak_components(network.edges).membership(),
+            distances.selectExpr("node AS airport", "distance"),
+            MinimumCut(network.edges.selectExpr(*ROUTE, "1L AS capacity"), source, sink).sides(),
+            ranks.result(),
+        ]
+    airports = degrees(network.edges)
+    for study in studies:
+        airports = airports.join(study, "airport", "left")
+    columns = ["airport", "total_degree", "component", "distance", "pagerank", "side"]
+    return publish_version(airports.select(*columns), output_dir, "analysis")
+
+
 def summarise_days(spark: SparkSession, flights: str, summary_dir: str) -> DataFrame:
     """Store one small, mergeable summary of the network per day."""
     return publish(day_summaries(read_flights(spark, flights)), summary_dir, "days")

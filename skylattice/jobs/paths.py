@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from skylattice.operators import centrality, distributions
 from skylattice.operators.edges import length_edges
 from skylattice.operators.flights import as_date
+from skylattice.operators.journeys import earliest_arrivals
 from skylattice.operators.paths import route_between
 from skylattice.operators.routes import ROUTES_SHOWN, SEARCH, CityRoutes, one_search, timetable
 from skylattice.operators.trips import Trips
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
-from skylattice.sources.flight_records import read_network, read_window
-from skylattice.sources.tables import publish, require_columns
+from skylattice.sources.flight_records import read_flights, read_network, read_window
+from skylattice.sources.tables import publish, read_table, require_columns
+from skylattice.sources.versioned import publish_version
 
 
 @keep_result_only
@@ -33,6 +35,14 @@ def find_best_routes(
     return routes.drop(*SEARCH).orderBy("place").limit(places)
 
 
+@discarding()
+def plan_arrivals(spark: SparkSession, flights: str, requests: str, output_dir: str) -> DataFrame:
+    """Store as ``arrivals`` the earliest day on which each traveller who may wait can arrive."""
+    flown = require_columns(read_flights(spark, flights), flights, *SEARCH)
+    arrivals = earliest_arrivals(flown, read_table(spark, requests, "route_requests"))
+    return publish_version(arrivals, output_dir, "arrivals")
+
+
 @keep_result_only
 def find_route(spark: SparkSession, flights: str, origin: str, destination: str) -> DataFrame:
     """Find the shortest route from one airport to another, or say that there is none."""
@@ -46,7 +56,8 @@ def store_all_paths(
     """Store the shortest path of every connected ordered pair of airports as ``paths``."""
     network = _network(spark, flights)
     paths = Trips(network).paths(include_unreachable)
-    return publish(paths.withMetadata("path", {"network": _checksum(network)}), output_dir, "paths")
+    marked = paths.withMetadata("path", {"network": _checksum(network)})
+    return publish(marked, output_dir, "paths")
 
 
 @discarding()

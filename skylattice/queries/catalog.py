@@ -19,6 +19,7 @@ from skylattice.queries import (
     records,
     routes,
     streams,
+    structure,
 )
 
 _MODULES = (
@@ -30,6 +31,7 @@ _MODULES = (
     paths,
     centrality,
     components,
+    structure,
     flows,
     streams,
     estimates,

@@ -1,10 +1,12 @@
-"""The airport register and geocoding."""
+"""The airport register, geocoding and the network on the map."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.jobs import coordinates as jobs
+from skylattice.jobs.maps import propose_links, publish_map
+from skylattice.operators import maps
 from skylattice.operators.geocoding import lookup_outcomes
 from skylattice.sources.airport_files import list_entries
 from skylattice.sources.folders import scratch_path
@@ -45,3 +47,27 @@ def flights_with_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the region and coordinates of both its airports."""
     inputs = table_paths(data_dir, "flights", "airport_coordinates")
     return jobs.enrich_flights(spark, *inputs, scratch_path(spark, "enriched"))
+
+
+def register_geocoded_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register after the airport lists have been geocoded and loaded into it."""
+    inputs = table_paths(data_dir, "airport_list_lines", "gazetteer", "airport_coordinates")
+    return jobs.register_lists(spark, *inputs, scratch_path(spark, "register"))
+
+
+def region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, routes, seats and the busiest route between every two regions."""
+    register = load(spark, data_dir, "airport_coordinates")
+    return maps.region_traffic(load(spark, data_dir, "flights"), register)
+
+
+def publish_route_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport points and route lines of a GeoJSON map, as read back from its files."""
+    inputs = table_paths(data_dir, "flights", "airport_coordinates", "gazetteer")
+    return publish_map(spark, *inputs, scratch_path(spark, "map"))
+
+
+def connect_isolated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest new route that would tie each isolated group of airports to the main network."""
+    inputs = table_paths(data_dir, "flights", "coordinate_lines", "airport_coordinates")
+    return propose_links(spark, *inputs)

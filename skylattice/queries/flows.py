@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylattice.jobs.cuts import profile_sides, split_cities, split_pairs
 from skylattice.jobs.network import split_network
 from skylattice.operators import reach
 from skylattice.operators.cuts import MinimumCut, flows_for_pairs
 from skylattice.operators.edges import seat_edges, unit_edges
 from skylattice.plans.checkpoints import keep_result_only
 from skylattice.plans.graph import Graph
-from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
+from skylattice.queries.defaults import (
+    BUSIEST_AIRPORT,
+    BUSIEST_CITY,
+    ISLAND_AIRPORT,
+    REMOTE_AIRPORT,
+    REMOTE_CITY,
+)
 from skylattice.sources.folders import scratch_path
-from skylattice.sources.tables import load, table_path
+from skylattice.sources.tables import load, table_path, table_paths
 
 
 def network_split(
@@ -67,3 +74,27 @@ def seat_flow_assignment(
 def widest_routes(spark: SparkSession, data_dir: str, airport: str = BUSIEST_AIRPORT) -> DataFrame:
     """The most seats that a single itinerary from one airport offers at its narrowest leg."""
     return reach.widest_routes(Graph(seat_edges(load(spark, data_dir, "flights"))), airport)
+
+
+def split_by_capacity(spark: SparkSession, data_dir: str, capacity: str = "seats") -> DataFrame:
+    """For each listed pair, the routes whose seats limit travel from the first to the second."""
+    flights, pairs = table_paths(data_dir, "flights", "airport_pairs")
+    return split_pairs(spark, flights, capacity, pairs, scratch_path(spark, "pair-cuts"))
+
+
+def split_side_profiles(
+    spark: SparkSession, data_dir: str, source: str = BUSIEST_AIRPORT, sink: str = ISLAND_AIRPORT
+) -> DataFrame:
+    """Size, density and best connected airport of the two sides of a minimum cut."""
+    return profile_sides(spark, table_path(data_dir, "flights"), source, sink)
+
+
+def city_capacity_cut(
+    spark: SparkSession,
+    data_dir: str,
+    origin_city: str = BUSIEST_CITY,
+    destination_city: str = REMOTE_CITY,
+) -> DataFrame:
+    """The routes whose seats per day limit travel from one city's airports to another's."""
+    flights, output_dir = table_path(data_dir, "flights"), scratch_path(spark, "city-cut")
+    return split_cities(spark, flights, origin_city, destination_city, output_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.jobs.graphs import build_graph, merge_batch
+from skylattice.jobs.network import analyse_graph
 from skylattice.operators import edges
+from skylattice.queries.defaults import BUSIEST_AIRPORT, ISLAND_AIRPORT, REMOTE_AIRPORT
 from skylattice.sources.folders import scratch_path
 from skylattice.sources.tables import load, table_path
 
@@ -22,6 +24,20 @@ def merge_flight_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_batch(spark, table_path(data_dir, "flight_feed"), graph_dir)
 
 
+def analyse_merged_graph(
+    spark: SparkSession,
+    data_dir: str,
+    origin: str = REMOTE_AIRPORT,
+    source: str = BUSIEST_AIRPORT,
+    sink: str = ISLAND_AIRPORT,
+) -> DataFrame:
+    """Degree, component, distance, PageRank and side of a cut, once the feed has been merged."""
+    graph_dir, output_dir = scratch_path(spark, "graph"), scratch_path(spark, "analysis")
+    build_graph(spark, table_path(data_dir, "flights"), graph_dir)
+    merge_batch(spark, table_path(data_dir, "flight_feed"), graph_dir)
+    return analyse_graph(spark, graph_dir, origin, source, sink, output_dir)
+
+
 def capacity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes with the two capacities that flow studies use: one each, or their seats."""
     routes = edges.seat_edges(load(spark, data_dir, "flights"))

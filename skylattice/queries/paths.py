@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.jobs.paths import find_route, store_all_paths
-from skylattice.operators import reach
+from skylattice.operators import alternatives, reach
 from skylattice.operators.edges import length_edges, route_edges
 from skylattice.operators.paths import paths_from, routes_for_pairs
 from skylattice.plans.checkpoints import keep_result_only
@@ -99,3 +99,13 @@ def airport_closure_detours(
 
 def _by_length(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(length_edges(load(spark, data_dir, "flights")))
+
+
+@keep_result_only
+def alternative_routes(
+    spark: SparkSession, data_dir: str, places: int = alternatives.ALTERNATIVES
+) -> DataFrame:
+    """The five shortest different itineraries for each listed pair of airports."""
+    network = Graph(length_edges(load(spark, data_dir, "flights")))
+    found = alternatives.alternative_routes(network, load(spark, data_dir, "airport_pairs"), places)
+    return found.select("pair_id", "place", "path", "distance")

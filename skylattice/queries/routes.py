@@ -1,15 +1,16 @@
-"""Routes between cities on a given day."""
+"""Routes between cities on a given day, or from that day on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.jobs.paths import find_best_routes
+from skylattice.jobs.paths import find_best_routes, plan_arrivals
 from skylattice.operators import routes
 from skylattice.operators.flights import in_window
 from skylattice.plans.checkpoints import keep_result_only
 from skylattice.queries.defaults import BUSIEST_CITY, BUSIEST_DAY, BUSIEST_NEW_DAY, REMOTE_CITY
-from skylattice.sources.tables import load, table_path
+from skylattice.sources.folders import scratch_path
+from skylattice.sources.tables import load, table_path, table_paths
 
 
 def best_routes(
@@ -37,3 +38,9 @@ def city_route_matrix(spark: SparkSession, data_dir: str, day: str = BUSIEST_DAY
     """One day's best airports and shortest distance between all connected cities."""
     flown = in_window(load(spark, data_dir, "flights"), day, day)
     return routes.CityRoutes(routes.timetable(flown)).shortest().drop("fly_date")
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest day on which each traveller can arrive, waiting for later flights if need be."""
+    inputs = table_paths(data_dir, "flights", "route_requests")
+    return plan_arrivals(spark, *inputs, scratch_path(spark, "arrivals"))

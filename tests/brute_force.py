@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import pairwise
+from heapq import heappop, heappush
+from itertools import combinations, pairwise
 from math import inf
 
 from tests.support import Edges
@@ -90,6 +91,120 @@ def minimum_cut(capacities: Edges, source: str, sink: str) -> tuple[int, set[str
     return value, set(legs)
 
 
+def neighbours_of(edges: Iterable[tuple]) -> dict[str, set]:
+    return successors_of(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
+
+
+def critical_airports(edges: Iterable[tuple]) -> list[tuple]:
+    """Close each airport in turn and count the pieces."""
+    neighbours, found = neighbours_of(edges), []
+    for airport in [node for node in neighbours if len(neighbours[node]) > 1]:
+        closed, pieces = {**neighbours, airport: set()}, []
+        for start in neighbours[airport]:
+            if not any(start in piece for piece in pieces):
+                pieces.append(fewest_legs(closed, start).keys() - {airport})
+        group, sizes = {airport}.union(*pieces), sorted(map(len, pieces))
+        if len(pieces) > 1:
+            found.append((airport, min(group), len(group), len(pieces), sum(sizes[:-1])))
+    return found
+
+
+def critical_links(edges: Iterable[tuple]) -> list[tuple]:
+    """Remove each link that is in no triangle in turn, and see what one end still reaches."""
+    neighbours, found = neighbours_of(edges), []
+    for a, b in [(a, b) for a in neighbours for b in neighbours[a] if a < b]:
+        if not neighbours[a] & neighbours[b]:
+            side = fewest_legs({**neighbours, a: neighbours[a] - {b}}, a)
+            if b not in side:
+                group = fewest_legs(neighbours, a)
+                found.append((a, b, min(group), len(group), min(len(side), len(group) - len(side))))
+    return found
+
+
+def backbone(lengths: Edges) -> list[tuple]:
+    """Kruskal's method."""
+    links = sorted((length, *sorted(edge)) for edge, length in lengths.items())
+    names, chosen = weak_components(lengths), []
+    group = {node: {node} for node in names}
+    for length, a, b in links:
+        small, large = sorted((group[a], group[b]), key=len)
+        if small is not large:
+            chosen.append((a, b, length, names[a]))
+            large |= small
+            group.update(dict.fromkeys(small, large))
+    return chosen
+
+
+def triangles(edges: Iterable[tuple]) -> list[tuple]:
+    neighbours, found = neighbours_of(edges), []
+    for airport, own in neighbours.items():
+        linked = [b in neighbours[a] for a, b in combinations(own, 2)]
+        found.append((airport, len(own), sum(linked), sum(linked) / max(1, len(linked))))
+    return found
+
+
+def cores(edges: Iterable[tuple]) -> list[tuple]:
+    """Peel off the airports with too few neighbours, for one k after the other."""
+    neighbours, layer, k = neighbours_of(edges), {}, 0
+    core = set(neighbours)
+    while core:
+        k += 1
+        while weak := {node for node in core if len(neighbours[node] & core) < k}:
+            core -= weak
+        layer.update(dict.fromkeys(core, (k, len(core))))
+    return [(airport, len(own), *layer[airport]) for airport, own in neighbours.items()]
+
+
+def earliest_arrivals(flights: Iterable[tuple], requests: Iterable[tuple]) -> list[tuple]:
+    """Go through the days in order, keeping the fewest legs to each airport so far."""
+    timetable = defaultdict(set)
+    for _, src, dst, origin, destination, _, day, _ in flights:
+        if None not in (src, dst, day) and src != dst:
+            timetable[day].add((src, dst, origin, destination))
+
+    def answer(start, from_city, to_city):
+        legs = defaultdict(lambda: inf)
+        for day in sorted(day for day in timetable if day >= start):
+            fewest, changed = inf, True
+            while changed:
+                changed = False
+                for src, dst, origin, destination in timetable[day]:
+                    count = 1 if origin == from_city else legs[src] + 1
+                    if count < legs[dst]:
+                        legs[dst], changed = count, True
+                    if destination == to_city:
+                        fewest = min(fewest, count)
+            if fewest < inf:
+                return day, (day - start).days, fewest
+
+    return [(no, *(None not in ask and answer(*ask) or [None] * 3)) for no, *ask in requests]
+
+
+def itineraries(lengths: Edges, source: str, goal: str, count: int) -> list[float]:
+    """The ``count`` least lengths of paths without a repeated airport, by growing them leg by leg.
+
+    A beginning waits in the queue under the length of its best completion.
+    """
+    successors, predecessors = successors_of(lengths), successors_of((b, a) for a, b in lengths)
+    queue, found = [(0, 0.0, (source,))], []
+    while queue and len(found) < count:
+        _, flown, path = heappop(queue)
+        if path[-1] == goal:
+            found.append(flown)
+            continue
+        remaining, nearest = {}, [(0.0, goal)]
+        while nearest:
+            distance, node = heappop(nearest)
+            if node not in remaining and node not in path:
+                remaining[node] = distance
+                for before in predecessors[node] - remaining.keys():
+                    heappush(nearest, (distance + lengths[before, node], before))
+        for node in successors[path[-1]] & remaining.keys():
+            further = flown + lengths[path[-1], node]
+            heappush(queue, (further + remaining[node], further, (*path, node)))
+    return found
+
+
 def modularity(links: set[tuple], community: dict) -> float:
     """``links`` holds every undirected link once."""
     inside = sum(community[a] == community[b] for a, b in links)

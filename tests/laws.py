@@ -48,6 +48,18 @@ def assert_disjoint_routes(routes: DataFrame, edges: Edges, source: str, sink: s
     assert len(used) == len(set(used)) and set(used) <= edges.keys()
 
 
+def assert_alternatives(found: DataFrame, lengths: Edges, pairs: list[tuple], count: int) -> None:
+    rows = sorted(rows_of(found.select("pair_id", "place", "path", "distance")))
+    for pair_id, *ends in pairs:
+        own = [row[1:] for row in rows if row[0] == pair_id]
+        least = [] if None in ends else brute_force.itineraries(lengths, *ends, count)
+        assert [(place, distance) for place, _, distance in own] == list(enumerate(least, 1))
+        assert len({tuple(path) for _, path, _ in own}) == len(own)
+        for _, path, distance in own:
+            assert [path[0], path[-1], len(path)] == [*ends, len(set(path))]
+            assert math.isclose(distance, sum(lengths[edge] for edge in pairwise(path)))
+
+
 def assert_close_betweenness(estimates: DataFrame, paths: dict) -> None:
     airports = brute_force.nodes_of(paths)
     pairs = max(1, (len(airports) - 1) * (len(airports) - 2))

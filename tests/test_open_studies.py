@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
 from functools import cache
 from itertools import islice
 from statistics import mean, median
 
 import pytest
 
-from skylattice.queries import components, estimates, flows
+from skylattice.queries import components, estimates, flows, graphs, paths, routes, structure
 from skylattice.queries.defaults import (
     BUSIEST_AIRPORT,
+    BUSIEST_CITY,
     ISLAND_AIRPORT,
     REMOTE_AIRPORT,
+    REMOTE_CITY,
     TRAINING_CUTOFF,
 )
+from skylattice.queries.graphs_sql import MERGE_FLIGHT_GRAPH
 from skylattice.queries.records_sql import ROUTE_DISTANCE_AUDIT
 from skylattice.queries.shared_sql import EDGES, LEGS
 from tests import brute_force, laws
@@ -40,6 +44,10 @@ def routes_flown(data_dir: str, comparison: str) -> set[tuple[str, str]]:
     return set(rows_of(routes))
 
 
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    return rows_of(run_sql(data_dir, f"FROM {name}"))
+
+
 def test_network_split(spark, data_dir):
     cut = flows.network_split(spark, data_dir)
     laws.assert_minimum_cut(cut, edges_by(data_dir, "1"), BUSIEST_AIRPORT, ISLAND_AIRPORT)
@@ -169,3 +177,90 @@ def test_airport_role_clusters(spark, data_dir):
     departing = {src for src, dst in edges if src != dst}
     recognised = [(role == "dead_end") == (code not in departing) for code, role in roles.items()]
     assert mean(recognised) > 0.9
+
+
+def test_critical_airports(spark, data_dir):
+    found = rows_of(structure.critical_airports(spark, data_dir))
+    assert_same_rows(found, brute_force.critical_airports(edges_by(data_dir, "1")))
+
+
+def test_critical_links(spark, data_dir):
+    found = rows_of(structure.critical_links(spark, data_dir))
+    assert_same_rows(found, brute_force.critical_links(edges_by(data_dir, "1")))
+
+
+def test_network_backbone(spark, data_dir):
+    found = rows_of(structure.network_backbone(spark, data_dir))
+    assert_same_rows(found, brute_force.backbone(edges_by(data_dir, "length")))
+
+
+def test_airport_cores(spark, data_dir):
+    found = rows_of(structure.airport_cores(spark, data_dir))
+    assert_same_rows(found, brute_force.cores(edges_by(data_dir, "1")))
+
+
+def test_earliest_arrivals(spark, data_dir):
+    tables = (table_rows(data_dir, name) for name in ("flights", "route_requests"))
+    found = rows_of(routes.earliest_arrivals(spark, data_dir))
+    assert_same_rows(found, brute_force.earliest_arrivals(*tables))
+
+
+def test_alternative_routes(spark, data_dir):
+    found, pairs = paths.alternative_routes(spark, data_dir), table_rows(data_dir, "airport_pairs")
+    laws.assert_alternatives(found, edges_by(data_dir, "length"), pairs, 5)
+
+
+def test_split_by_capacity(spark, data_dir):
+    seats, expected = edges_by(data_dir, "seats"), []
+    for pair_id, source, sink in table_rows(data_dir, "airport_pairs"):
+        if None not in (source, sink) and source != sink:
+            value, side = brute_force.minimum_cut(seats, source, sink)
+            cut = [(src, dst) for src, dst in seats if src in side and dst not in side]
+            expected += [(pair_id, *edge, seats[edge], value, len(side)) for edge in cut]
+    assert_same_rows(rows_of(flows.split_by_capacity(spark, data_dir)), expected)
+
+
+def test_split_side_profiles(spark, data_dir):
+    edges, expected = edges_by(data_dir, "1"), []
+    _, near = brute_force.minimum_cut(edges, BUSIEST_AIRPORT, ISLAND_AIRPORT)
+    for name, side in (("reachable", near), ("non_reachable", brute_force.nodes_of(edges) - near)):
+        inner = [edge for edge in edges if side.issuperset(edge)]
+        leaving = sum(src in side for src, _ in edges) - len(inner)
+        degree = Counter(end for edge in inner for end in edge)
+        top = max(sorted(side), key=degree.__getitem__)
+        density = 2 * len(inner) / (len(side) * (len(side) - 1)) if len(side) > 1 else 0.0
+        expected.append((name, len(side), len(inner), leaving, density, top, degree[top]))
+    assert_same_rows(rows_of(flows.split_side_profiles(spark, data_dir)), expected)
+
+
+def test_city_capacity_cut(spark, data_dir):
+    flights = [row for row in table_rows(data_dir, "flights") if None not in (*row[1:3], row[6])]
+    seats, days = Counter(), Counter(day[:2] for day in {(*row[1:3], row[6]) for row in flights})
+    for row in flights:
+        seats[row[1:3]] += max(row[7] or 0, 0)
+    daily = {route: Fraction(seats[route], days[route]) for route in days}
+    sources = {row[1] for row in flights if row[3] == BUSIEST_CITY}
+    sinks = {row[2] for row in flights if row[4] == REMOTE_CITY} - sources
+    ties = [("from", source) for source in sources] + [(sink, "to") for sink in sinks]
+    value, side = brute_force.minimum_cut(daily | dict.fromkeys(ties, 10**15), "from", "to")
+    cut = [(src, dst) for src, dst in daily if src in side and dst not in side]
+    expected = [(*edge, float(daily[edge]), float(value), len(side) - 1) for edge in cut]
+    assert_same_rows(rows_of(flows.city_capacity_cut(spark, data_dir)), expected)
+
+
+def test_analyse_merged_graph(spark, data_dir):
+    merged = rows_of(run_sql(data_dir, MERGE_FLIGHT_GRAPH))
+    lengths = {row[:2]: row[2] if 0 < (row[2] or 0) < math.inf else 1.0 for row in merged}
+    groups, successors = brute_force.weak_components(lengths), brute_force.successors_of(lengths)
+    _, side = brute_force.minimum_cut(dict.fromkeys(lengths, 1), BUSIEST_AIRPORT, ISLAND_AIRPORT)
+    ranks, distances = dict.fromkeys(groups, 1 / len(groups)), {REMOTE_AIRPORT: 0.0}
+    for _ in range(100):
+        earlier, ranks = ranks, dict.fromkeys(groups, 0.15 / len(groups))
+        for (src, dst), length in lengths.items():
+            ranks[dst] += 0.85 * earlier[src] / len(successors[src])
+            if src in distances:
+                distances[dst] = min(distances.get(dst, math.inf), distances[src] + length)
+    degree = Counter(end for edge in lengths for end in edge)
+    sides = {airport: "reachable" if airport in side else "non_reachable" for airport in groups}
+    expected = [(a, degree[a], groups[a], distances.get(a), ranks[a], sides[a]) for a in groups]
+    assert_same_rows(rows_of(graphs.analyse_merged_graph(spark, data_dir)), expected)
