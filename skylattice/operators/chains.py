@@ -33,7 +33,8 @@ def chain_legs(graph: Graph, stops: DataFrame | None = None) -> Saved:
         legs = save(legs.withColumn("item", F.monotonically_increasing_id())).frame
         onward = legs.selectExpr(*graph.by, "src AS dst", "dst AS beyond", "item AS next")
         followed = legs.join(onward, [*graph.by, "dst"]).filter("beyond != src")
-        ranks = follow_pointers(legs.join(followed.select("item", "next"), "item", "left"))
+        pointers = legs.select("item").join(followed.select("item", "next"), "item", "left")
+        ranks = follow_pointers(save(pointers))
         ranked = legs.join(ranks.select("item", "anchor AS chain", "steps AS left").hinted, "item")
         return save(ranked.drop("item"), longest=F.expr("coalesce(max(left) + 1, 0)"))
 

@@ -53,7 +53,7 @@ def minimum_forest(links: DataFrame, weights: Sequence[str] = ()) -> Forest:
             onward = F.when(~mutual | (F.col("item") > F.col("first.next")), F.col("first.next"))
             hooks = save(firsts.select("item", "first.link", onward.alias("next")))
             chosen.append(hooks.view(hooks.frame.dropna(subset="next").select("link.*")))
-            mergers.append(follow_pointers(hooks.frame).select("item AS node", "anchor AS label"))
+            mergers.append(follow_pointers(hooks).select("item AS node", "anchor AS label"))
             merged = with_end_values(Graph(between), mergers[-1], "label")
             apart = undirected(merged.selectExpr("src_label AS src", "dst_label AS dst", "link"))
             remaining = save_table(apart.groupBy(*ROUTE).agg(F.min("link").alias("link")))
@@ -126,9 +126,10 @@ class Tour:
         return lookup(parts.dropna(), save(runs.agg(*extremes)), run).groupBy("node").agg(*extremes)
 
 
-def _predecessors(arcs: Saved) -> DataFrame:
+def _predecessors(arcs: Saved) -> Saved:
     """The arc before each arc: whoever arrives from one neighbour goes on to the next higher."""
     ends = [F.min("arc").alias("lowest"), F.max("arc").alias("highest")]
     placed = lookup(arcs.frame, arcs.view(arcs.frame.groupBy("src").agg(*ends)), ["src"])
     turns = placed.selectExpr(*ROUTE, "if(arc = highest, lowest, arc + 1) AS item")
-    return turns.join(arcs.select("dst AS src", "src AS dst", "arc AS next").hinted, ROUTE)
+    arrivals = arcs.select("dst AS src", "src AS dst", "arc AS next")
+    return save(turns.join(arrivals.hinted, ROUTE).drop(*ROUTE))

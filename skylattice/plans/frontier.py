@@ -38,7 +38,8 @@ class Resting:
         fresh = state.stats["fresh"]
         if state.rows <= _CARRIED_PER_FRESH * fresh + group_limit(state.spark):
             return state
-        parts = [Saved(state.frame.filter("NOT fresh"), state.rows - fresh, state.bytes)]
+        settled = self._keyed(state.frame.filter("NOT fresh"))
+        parts = [Saved(settled, state.rows - fresh, state.bytes)]
         while self._layers and self._layers[-1].rows <= 2 * sum(part.rows for part in parts):
             parts.insert(0, self._layers.pop())
         tasks = tasks_for(state.spark, sum(part.rows for part in parts))
@@ -46,7 +47,7 @@ class Resting:
         # A checkpoint remembers its layout only if the plan was fixed before it ran.
         fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
         with settings(state.spark, fixed):
-            rows = _newest([self._keyed(part.frame) for part in parts])
+            rows = _newest([part.frame for part in parts])
             layer = save(rows.repartition(tasks, "_key").sortWithinPartitions("_key"))
         self._layers.append(replace(layer, stats={"tasks": tasks}))
         for part in parts:

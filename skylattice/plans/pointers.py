@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save_table
@@ -23,15 +22,14 @@ _JUMP = [
 ]
 
 
-def follow_pointers(pointers: DataFrame) -> Saved:
+def follow_pointers(pointers: Saved) -> Saved:
     """``(item, anchor, steps)`` for rows with a unique ``item`` and the ``next`` item or null.
 
     The anchor is the item at which the pointers end or, on a cycle, the least item of that cycle.
     ``steps`` counts the pointers up to it. Each pass joins every stretch to the stretches after it.
     """
-    start = pointers.selectExpr("item", "next", "1L AS span", "item AS anchor", "0L AS steps")
-    rows = save_table(start, open=F.count("next"), moved=F.count("*"))
-    while rows.stats["open"] and rows.stats["moved"]:
+    rows = pointers.select("item", "next", "1L AS span", "item AS anchor", "0L AS steps")
+    while not rows.stats or (rows.stats["open"] and rows.stats["moved"]):
         renamed = (f"{name} AS its_{name}" for name in ("span", "anchor", "steps"))
         ahead = rows.select("item AS next", "next AS further", *renamed)
         stretches = rows.frame.withColumn("moved", F.lit(False))

@@ -11,7 +11,7 @@ from statistics import mean, median
 
 import pytest
 
-from skylattice.queries import components, estimates, flows, graphs, paths, routes, structure
+from skylattice.queries import components, estimates, flows, graphs, paths, structure
 from skylattice.queries.defaults import (
     BUSIEST_AIRPORT,
     BUSIEST_CITY,
@@ -22,6 +22,7 @@ from skylattice.queries.defaults import (
 )
 from skylattice.queries.graphs_sql import MERGE_FLIGHT_GRAPH
 from skylattice.queries.records_sql import ROUTE_DISTANCE_AUDIT
+from skylattice.queries.routes import earliest_arrivals
 from skylattice.queries.shared_sql import EDGES, LEGS
 from tests import brute_force, laws
 from tests.support import Edges, as_dict, assert_same_rows, rows_of, run_sql
@@ -201,7 +202,7 @@ def test_airport_cores(spark, data_dir):
 
 def test_earliest_arrivals(spark, data_dir):
     tables = (table_rows(data_dir, name) for name in ("flights", "route_requests"))
-    found = rows_of(routes.earliest_arrivals(spark, data_dir))
+    found = rows_of(earliest_arrivals(spark, data_dir))
     assert_same_rows(found, brute_force.earliest_arrivals(*tables))
 
 
