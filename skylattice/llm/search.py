@@ -1,146 +1,194 @@
 """Exact top-k search by inner product, selecting with histograms instead of sorting.
 
-Queries are broadcast in blocks of a fixed size and scored against every vector where it lies. The
-tasks' score histograms are added up, the bin that holds the k-th score is split again, and so on
-until it is one integer wide. A last pass keeps the scores from that value up. No vector and no list
-of scores is shuffled, and a crowd of ties costs each task at most k rows per query.
+Queries and vectors are dealt into blocks of a bounded size, and every block of queries meets every
+block of vectors in a group of its own. The groups' score histograms are added up, the bin that
+holds the k-th score is split again, and so on until it is one integer wide. All queries are refined
+in the same passes, and their bins stay in a table. A last pass keeps the scores from that value up.
+No list of scores is shuffled, and a crowd of ties costs each group at most k rows per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.llm.arrays import ranges
-from skylattice.llm.parcels import Batches
-from skylattice.llm.storage import Stored, store_table
+from skylattice.llm.storage import Stored, store, store_only, store_table
 from skylattice.plans.ordering import first_places
+from skylattice.plans.sizing import tasks_for
 
 _BIN_BITS = 9
 _BINS = 2**_BIN_BITS
 _TILE_SCORES = 2**21
-_NO_SCORE = np.iinfo(np.int64).min
-# Floating point adds integers exactly below the first bound; below the second no int64 overflows.
-_EXACT_FLOATS, _EXACT_INTEGERS = 2**53, 2**62
+_SMALLEST_BLOCK = 512
 
-_RESULT = "query_id long, rank int, vec_id long, score long"
+# Scores are cut off at this size, and one that reaches it counts as too large.
+_OVERFLOW = 2**63 - 1
+_NO_SCORE = -(2**63)
+_EXACT_FLOATS = 2**53
+# Lengths of vectors are rounded, so the bounds that they give are widened by this factor.
+_MARGIN = 1.001
+
+_BLOCK_PAIR = ["query_block", "vector_block"]
+_COUNTS = ["query", "floor", "n"]
+_MATCHES = ["query", "query_id", "vec_id", "score"]
+
+_Columns = list[np.ndarray]
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """``(vec_id, vector)`` with ``floor(scale * x)`` for each component of ``embedding``.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out. A component beyond
+    the range of a bigint becomes the nearest bigint.
     """
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return embeddings.filter(finite).select("vec_id", vector.alias("vector"))
 
 
-def top_matches(queries: DataFrame, vectors: DataFrame, k: int, block: int = 4096) -> DataFrame:
+def top_matches(queries: DataFrame, vectors: DataFrame, k: int, block: int = 16384) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best ``vectors`` for each row of ``queries``.
 
     Both tables have an integer ``vec_id`` and an integer array ``vector``. Ranks count from 1, ties
     go to the smaller id, and a query has fewer rows if there are fewer candidates. It never matches
     its own id. Repeated rows are separate queries and candidates. Rows with a null id, vector or
     component take no part, and a short vector is filled with zeros. An empty table gives an empty
-    result. Vectors so long that a score could overflow are refused with a ``ValueError``.
+    result. Components may be of any size; only if a score of the result does not fit into a bigint
+    is a ``ValueError`` raised.
 
-    ``block`` is the number of queries that are broadcast at a time.
+    A task holds about ``block`` queries and as many vectors at a time.
     """
     if min(k, block) < 1:
         raise ValueError("k and the block size must be positive")
-    asking, offered = _usable(queries), _usable(vectors)
-    bound = ceil(1.001 * (asking.stats["norm"] or 0) * (offered.stats["norm"] or 0))
-    if bound >= _EXACT_INTEGERS:
-        raise ValueError("Scores may not fit into 64 bits; quantize with a smaller scale")
-    rows, folders = asking.frame.toLocalIterator(prefetchPartitions=True), []
-    while chosen := list(islice(rows, block)):
-        folders += _search(chosen, offered.frame, k, bound).folders
-    return offered.spark.read.schema(_RESULT).parquet(*folders)
+    return store_only(lambda: _search(_usable(queries), _usable(vectors), k, block)).frame
 
 
 def _usable(table: DataFrame) -> Stored:
     rows = table.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     norm = F.expr("max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))")
     complete = rows.filter("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return store_table(complete, norm=norm)
+    return store_table(complete.withColumn("row", F.monotonically_increasing_id()), norm=norm)
 
 
-def _search(queries: list[Row], vectors: DataFrame, k: int, bound: int) -> Stored:
-    ids, components = zip(*queries)
-    matrix = _matrix(pa.array(components, pa.list_(pa.int64())))
-    matrix = matrix.astype(np.float64) if bound < _EXACT_FLOATS else matrix
-    shared = vectors.sparkSession.sparkContext.broadcast((np.array(ids), matrix))
-    floors = np.full(len(ids), -bound)
+def _search(queries: Stored, vectors: Stored, k: int, block: int) -> DataFrame:
+    pairs = _BlockPairs(queries, vectors, block)
+    bound = ceil(_MARGIN * (queries.stats["norm"] or 0) * (vectors.stats["norm"] or 0))
+    bound = min(bound, _OVERFLOW)
+    asking = queries.frame.withColumn("floor", F.lit(-bound).cast("long"))
     for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
-        count = partial(_histograms, shared, k, floors, shift)
-        bins = _kth_bins(vectors.mapInArrow(count, "query long, bin long, n long"), k).toArrow()
-        floors = floors.copy()
-        floors[bins["query"].to_numpy()] += bins["bin"].to_numpy() << shift
-    schema = "query long, query_id long, vec_id long, score long"
-    best = vectors.mapInArrow(partial(_select, shared, k, floors), schema)
+        floors = _kth_floors(pairs.apply(asking, partial(_histograms, k, shift), _COUNTS), k)
+        asking = queries.frame.join(store(floors.withColumnRenamed("query", "row")).hinted, "row")
+    best = pairs.apply(asking, partial(_select, k), _MATCHES)
     ranked = first_places(best, ["query"], [F.desc("score"), "vec_id"], k)
-    found = store_table(ranked.selectExpr("query_id", "place AS rank", "vec_id", "score"))
-    shared.unpersist()
-    return found
-
-
-def _kth_bins(histograms: DataFrame, k: int) -> DataFrame:
-    """Per query, the bin of its k-th highest score, or of its lowest if it has fewer."""
-    totals = histograms.groupBy("query", "bin").agg(F.sum("n").alias("n"))
-    above = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("bin"))) - F.col("n")
+    found = store(ranked, largest=F.max(F.abs("score")))
+    if found.stats["largest"] == _OVERFLOW:
+        raise ValueError("A score does not fit into 64 bits; quantize with a smaller scale")
+    return found.frame.selectExpr("query_id", "place AS rank", "vec_id", "score")
+
+
+class _BlockPairs:
+    """Brings each block of queries together with each block of ``vectors``."""
+
+    def __init__(self, queries: Stored, vectors: Stored, block: int):
+        tasks = int(vectors.spark.conf.get("spark.sql.shuffle.partitions"))
+        query_blocks = max(1, ceil(queries.rows / block))
+        to_fill_tasks = min(ceil(4 * tasks / query_blocks), vectors.rows // _SMALLEST_BLOCK)
+        vector_blocks = max(1, ceil(vectors.rows / block), to_fill_tasks)
+        self._blocks = dict(zip(_BLOCK_PAIR, (query_blocks, vector_blocks)))
+        dealt = queries.rows * vector_blocks + vectors.rows * query_blocks
+        self._tasks = max(tasks, tasks_for(vectors.spark, dealt))
+        self._vectors = self._dealt(vectors.frame, *reversed(_BLOCK_PAIR))
+
+    def apply(
+        self, queries: DataFrame, reduce: Callable[..., _Columns], columns: list[str]
+    ) -> DataFrame:
+        """The bigint ``columns`` that ``reduce`` makes of every tile of scores."""
+
+        def run(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            parts = [np.empty((len(columns), 0), np.int64)]
+            parts += (reduce(*tile) for tile in _tiles(asking, offered))
+            return pa.table(list(np.concatenate(parts, axis=1)), columns)
+
+        groups = self._dealt(queries, *_BLOCK_PAIR).groupBy(*_BLOCK_PAIR)
+        schema = ", ".join(f"{name} long" for name in columns)
+        return groups.cogroup(self._vectors.groupBy(*_BLOCK_PAIR)).applyInArrow(run, schema)
+
+    def _dealt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"int(pmod(xxhash64(row), {self._blocks[own]})) AS {own}",
+            f"explode(sequence(0, {self._blocks[other] - 1})) AS {other}",
+        ).repartition(self._tasks, *_BLOCK_PAIR)
+
+
+def _kth_floors(histograms: DataFrame, k: int) -> DataFrame:
+    """Per query, where the bin of its k-th highest score begins, or of its lowest if fewer."""
+    totals = histograms.groupBy("query", "floor").agg(F.sum("n").alias("n"))
+    above = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("floor"))) - F.col("n")
     needed = totals.withColumn("above", above).filter(F.col("above") < k)
-    return needed.groupBy("query").agg(F.min("bin").alias("bin"))
+    return needed.groupBy("query").agg(F.min("floor").alias("floor"))
 
 
 def _histograms(
-    shared: Broadcast, k: int, floors: np.ndarray, shift: int, batches: Batches
-) -> Iterator[pa.RecordBatch]:
+    k: int, shift: int, queries: pa.Table, _: np.ndarray, scores: np.ndarray
+) -> _Columns:
     """Bins are ``2**shift`` wide from each query's floor up; one more takes all higher scores."""
-    counts = np.zeros((len(floors), _BINS + 1), np.int64)
-    for _, scores in _tiles(shared, batches):
-        inside = scores >= floors[:, None]
-        query = np.repeat(np.arange(len(floors)), inside.sum(axis=1))
-        bins = np.minimum((scores[inside] - floors[query]) >> shift, _BINS)
-        np.add.at(counts.ravel(), query * (_BINS + 1) + bins, 1)
-    # The k-th score of all vectors is no lower than that of this task, so lower bins are not sent.
+    floors = queries["floor"].to_numpy()
+    inside = scores >= floors[:, None]
+    query = np.repeat(np.arange(len(floors)), inside.sum(axis=1))
+    # A difference of two scores can need all 64 bits.
+    heights = (scores[inside] - floors[query]).view(np.uint64)
+    bins = np.minimum(heights >> np.uint64(shift), _BINS).view(np.int64)
+    counts = np.bincount(query * (_BINS + 1) + bins, minlength=len(floors) * (_BINS + 1))
+    counts = counts.reshape(len(floors), -1)
+    # The k-th score of all vectors is no lower than that of this block, so lower bins are not sent.
     above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
     query, bins = np.nonzero((counts > 0) & (above < k))
-    yield pa.record_batch({"query": query, "bin": bins, "n": counts[query, bins]})
-
-
-def _select(shared: Broadcast, k: int, kth: np.ndarray, batches: Batches) -> Batches:
-    for ids, scores in _tiles(shared, batches):
-        tied = scores == kth[:, None]
-        tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= k
-        query, at = np.nonzero((scores > kth[:, None]) | tied)
-        columns = [query, shared.value[0][query], ids[at], scores[query, at]]
-        yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
-
-
-def _tiles(shared: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ascending ids of some vectors, and their scores with one row per query."""
-    query_ids, queries = shared.value
-    step = max(1, _TILE_SCORES // max(queries.shape))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            tile = batch.slice(start, step).sort_by("vec_id")
-            ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"])
-            width = min(queries.shape[1], vectors.shape[1])
-            scores = queries[:, :width] @ vectors[:, :width].astype(queries.dtype).T
-            yield ids, np.where(query_ids[:, None] == ids, _NO_SCORE, scores.astype(np.int64))
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return [queries["row"].to_numpy()[query], floors[query] + (bins << shift), counts[query, bins]]
+
+
+def _select(k: int, queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> _Columns:
+    kth = queries["floor"].to_numpy()[:, None]
+    tied = scores == kth
+    tied &= np.cumsum(tied, axis=1, dtype=np.int32) <= k
+    query, at = np.nonzero((scores > kth) | tied)
+    asking = (queries[name].to_numpy()[query] for name in ("row", "vec_id"))
+    return [*asking, ids[at], scores[query, at]]
+
+
+def _tiles(queries: pa.Table, block: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Some queries, the ascending ids of all vectors, and the scores with one row per query."""
+    if not len(block):
+        return
+    block = block.sort_by("vec_id")
+    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+    floats, step = vectors.astype(float), max(1, _TILE_SCORES // max(len(ids), _BINS))
+    longest = np.linalg.norm(floats, axis=1).max()
+    for start in range(0, len(queries), step):
+        tile = queries.slice(start, step)
+        asking = _matrix(tile["vector"])[:, : vectors.shape[1]]
+        bound, shared = _MARGIN * longest * np.linalg.norm(asking, axis=1).max(), asking.shape[1]
+        if bound < _EXACT_FLOATS:
+            scores = asking.astype(float) @ floats[:, :shared].T
+        elif bound < _OVERFLOW:
+            scores = asking @ vectors[:, :shared].T
+        else:
+            scores = (asking.astype(object) @ vectors[:, :shared].T).clip(-_OVERFLOW, _OVERFLOW)
+        scores = scores.astype(np.int64)
+        scores[tile["vec_id"].to_numpy()[:, None] == ids] = _NO_SCORE
+        yield tile, ids, scores
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    vectors = column.combine_chunks()
     sizes = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(sizes), sizes.max()), np.int64)
     matrix[np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)] = vectors.flatten().to_numpy()

@@ -43,3 +43,9 @@ def test_scores_beyond_64_bits_are_refused(spark):
     vectors = frame(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
     with pytest.raises(ValueError):
         top_matches(vectors, vectors, k=1)
+
+
+def test_huge_vectors_are_answered_while_the_best_scores_fit(spark):
+    vectors = [(0, [2_560_000_000, 0]), (1, [128, 25]), (2, [51, 76]), (3, [-(2**62), 2**31])]
+    found = top_matches(frame(spark, vectors[:3], VECTORS), frame(spark, vectors, VECTORS), k=2)
+    assert_same_rows(rows_of(found), by_sorting(vectors[:3], vectors, 2))
