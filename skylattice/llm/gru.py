@@ -88,7 +88,7 @@ class Adam:
 
     def __init__(self, weights: Weights):
         self._weights = weights
-        self._moments = {name: np.zeros((2, *values.shape)) for name, values in weights.items()}
+        self._moments = {name: np.zeros_like([values, values]) for name, values in weights.items()}
         self._steps = 0
 
     def step(self, gradients: Weights, rate: float) -> None:

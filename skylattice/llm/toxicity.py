@@ -44,7 +44,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add the column ``name``: from 0 to 1, the score of the worst window of the whole text.
 
-    It depends on the text alone, and is 0 for a null text or one without words.
+    It depends on the text alone, and is 0 for a null text or one without words. A text of any
+    length is scored whole, by one worker.
     """
     score = F.arrow_udf(lambda texts: pa.array(model.score(texts)), "double")
     return spread(docs).withColumn(name, score("text"))

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from skylattice.llm import queries, toxicity
-from skylattice.llm.gru import initial_weights, run_network
+from skylattice.llm import queries, toxicity, toxicity_model
+from skylattice.llm.gru import initial_weights, run_network, sigmoid
 from skylattice.llm.toxicity import fit_toxicity, score_toxicity
 from skylattice.llm.toxicity_model import ToxicityModel
-from tests.llm.samples import checked_rows, insulting, odd_tables, odd_texts, prose, texts_frame
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.samples import (
+    SCHEMAS,
+    checked_rows,
+    insulting,
+    odd_tables,
+    odd_texts,
+    prose,
+    texts_frame,
+)
+from tests.support import arrow_table, assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +104,57 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
     judged = scores.join(queries.read(spark, data_dir, "labels"), "doc_id")
     [f1] = judged.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
     assert f1 > 0.75
+
+
+def test_a_score_equals_running_the_network_word_by_word_on_each_window(model):
+    def states(vectors, direction):
+        state, found = np.zeros(weights["state"].shape[2]), []
+        for vector in vectors:
+            fed = np.split((weights["input"] @ vector + weights["bias"][..., 0])[direction], 3)
+            recalled = np.split(weights["state"][direction] @ state, 3)
+            reset, update = sigmoid(fed[0] + recalled[0]), sigmoid(fed[1] + recalled[1])
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
+            found.append(state)
+        return found
+
+    def probability(vectors):
+        both = np.hstack([states(vectors, 0), states(vectors[::-1], 1)[::-1]])
+        attention = np.exp(both @ weights["heads"][0])
+        return sigmoid(attention @ both / attention.sum() @ weights["heads"][1] + weights["offset"])
+
+    weights = model.weights
+    for text in (insulting(7, 90), prose(7, 90), prose(8, 5)):
+        vectors = [vector_of(model, word.strip("!")) for word in text.split()]
+        starts = [*range(0, len(vectors) - 32, 24), max(0, len(vectors) - 32)]
+        worst = max(probability(vectors[start : start + 32]) for start in starts)
+        assert model.score(pa.array([text])) == pytest.approx(worst, rel=1e-3)
+
+
+def vector_of(model, word):
+    hashed_rows = len(model.weights["embedding"]) - len(model.vocabulary)
+    alone = toxicity_model._Windows(pa.array([word]), model.vocabulary, hashed_rows)
+    return alone._vectors(model.weights)[0]
+
+
+def test_every_word_has_an_embedding_of_its_own(model):
+    assert len({vector_of(model, f"w{number}").tobytes() for number in range(500)}) == 500
+
+
+def test_different_texts_under_one_footer_are_all_learnt_from(monkeypatch):
+    learnt_from, footer = [], prose(0, 200)
+    monkeypatch.setattr(toxicity_model, "_train", lambda *given: learnt_from.extend(given[2]))
+    ToxicityModel.fit(pa.array(f"{prose(n, 20)} {footer}" for n in range(400)), np.arange(400) % 2)
+    assert len(learnt_from) == 400
+
+
+def test_held_out_labels_change_no_score(spark, odd_corpus_dir, tmp_path):
+    def held_out(doc_id):
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+    tables = odd_tables()
+    tables["labels"] = [(n, 0, int(not t) if held_out(n) else t) for n, _, t in tables["labels"]]
+    for name in ("documents", "labels"):
+        pq.write_table(arrow_table(tables[name], SCHEMAS[name]), tmp_path / f"{name}.parquet")
+    flipped = rows_of(queries.toxicity_scores(spark, str(tmp_path)))
+    assert all(marked == held_out(doc_id) for doc_id, marked, *_ in flipped)
+    assert_same_rows(flipped, rows_of(queries.toxicity_scores(spark, odd_corpus_dir)))
