@@ -1,33 +1,37 @@
 """Shuffling one small record per word without paying for one Spark row per word.
 
 A task packs all its records for one bucket of keys into a single compressed value, a parcel.
-Spark shuffles the parcels, and the receiving task unpacks them into NumPy columns again.
+Spark shuffles the parcels, and the receiving task unpacks them into NumPy columns again. There is
+one exchange at every size. Parcels get smaller as the buckets multiply, and in the end each record
+is a plain row of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylattice.llm.arrays import run_offsets, scramble
+from skylattice.llm.arrays import byte_strings, offsets_of, run_offsets, scramble
 
 BUCKET_TEXT_BYTES = "spark.skylattice.llm.bucketTextBytes"
-FAN_OUT = "spark.skylattice.llm.fanOut"
 
 _BUCKETS_PER_TASK = 16
+# Fewer records than this gain too little from compression to be worth a call for each parcel.
+_WORTH_COMPRESSING = 32
+# Small parcels are handed to the receiver in batches of at least this size.
+_BATCH_BYTES = 4 * 2**20
 
-PARCELS = "target int, kind int, width int, parcel binary"
+PARCELS = "target int, kind int, compressed boolean, parcel binary"
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[np.ndarray]
@@ -59,69 +63,38 @@ class Record:
 
 @dataclass(frozen=True)
 class Shuffle:
-    """Brings records with equal keys to the same one of ``fan_out ** hops`` buckets.
+    """Brings records with equal keys to the same one of so many ``buckets``.
 
-    A bucket fits into memory, and each of ``tasks`` works through its buckets one by one. With very
-    many buckets a sender would have hardly a record for each. Records then travel in several hops,
-    each of which settles one digit of the bucket number, so parcels stay full.
+    A bucket fits into memory, and each of ``tasks`` works through its buckets one by one.
     """
 
-    fan_out: int
-    hops: int
+    buckets: int
     tasks: int
 
     @classmethod
     def for_text(cls, spark: SparkSession, text_bytes: int) -> Shuffle:
         """A shuffle for about one record per word of ``text_bytes`` of text."""
         share = int(spark.conf.get(BUCKET_TEXT_BYTES, str(8 * 2**20)))
-        widest = min(max(2, int(spark.conf.get(FAN_OUT, "512"))), 2**16)
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(tasks, ceil(text_bytes / share))
-        hops = next(hops for hops in count(1) if widest**hops >= buckets)
-        return cls(ceil(buckets ** (1 / hops)), hops, max(tasks, ceil(buckets / _BUCKETS_PER_TASK)))
+        return cls(buckets, max(tasks, ceil(buckets / _BUCKETS_PER_TASK)))
 
     def pack(self, record: Record, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """Inside a task: parcels that carry the records in ``columns`` to where ``keys`` belong."""
-        buckets = np.uint64(self.fan_out**self.hops)
-        homes = ((scramble(keys) >> 32) * buckets >> 32).astype(np.int32)
-        fields = [column.astype(kind, copy=False) for column, kind in zip(columns, record.types)]
-        if self.hops > 1:
-            fields.append(homes)
-        order, targets = self._route(homes, 0, TaskContext.get().partitionId())
+        homes = ((scramble(keys) >> 32) * np.uint64(self.buckets) >> 32).astype(np.int32)
+        order = np.argsort(homes.astype(np.min_scalar_type(self.buckets)), kind="stable")
+        fields = (column.astype(kind, copy=False) for column, kind in zip(columns, record.types))
         planes = np.concatenate([_planes(field[order]) for field in fields])
-        return _parcels(record.kind, targets, planes)
+        return _parcels(record.kind, homes[order], planes)
 
     def deliver(
         self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str = PARCELS
     ) -> DataFrame:
         """Call ``receive`` for each bucket that has parcels with a stream of them, by kind."""
-        for hop in range(1, self.hops):
-            parcels = self._exchange(parcels, partial(self._forward, hop), PARCELS)
-        return self._exchange(parcels, receive, schema)
-
-    def _exchange(
-        self, parcels: DataFrame, receive: Callable[[Batches], Batches], schema: str
-    ) -> DataFrame:
         dealt = parcels.repartitionById(self.tasks, F.col("target") % self.tasks)
         in_order = dealt.sortWithinPartitions("target", "kind")
         return in_order.mapInArrow(partial(_bucket_by_bucket, receive), schema)
 
-    def _route(self, homes: np.ndarray, hop: int, sender: int) -> tuple[np.ndarray, np.ndarray]:
-        """The records' order by their next stop, and those stops; the sender fills open digits."""
-        open_digits = self.fan_out ** (self.hops - 1 - hop)
-        settled = homes // open_digits
-        order = np.argsort((settled % self.fan_out).astype(np.uint16), kind="stable")
-        return order, settled[order] * open_digits + sender % open_digits
-
-    def _forward(self, hop: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind, width in set(zip(batch["kind"].to_pylist(), batch["width"].to_pylist())):
-                planes = _unpack(batch, kind, width)
-                homes = _column(planes[-4:], np.dtype(np.int32))
-                order, targets = self._route(homes, hop, _target(batch))
-                carried = planes[:-4] if hop == self.hops - 1 else planes
-                yield _parcels(kind, targets, carried.take(order, axis=1))
-
 
 def _bucket_by_bucket(receive: Callable[[Batches], Batches], batches: Batches) -> Batches:
     runs = (
@@ -130,7 +103,18 @@ def _bucket_by_bucket(receive: Callable[[Batches], Batches], batches: Batches) -
         for start, stop in pairwise(run_offsets(batch["target"].to_numpy()).tolist())
     )
     for _, bucket in groupby(runs, _target):
-        yield from receive(bucket)
+        yield from receive(_gathered(bucket))
+
+
+def _gathered(batches: Batches) -> Batches:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _BATCH_BYTES:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def _target(batch: pa.RecordBatch) -> int:
@@ -149,21 +133,27 @@ def _column(planes: np.ndarray, kind: np.dtype) -> np.ndarray:
 def _parcels(kind: int, targets: np.ndarray, planes: np.ndarray) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=1).compress
     bounds = run_offsets(targets)
-    packed = [compress(planes[:, start:stop].copy()) for start, stop in pairwise(bounds)]
+    starts, stops, counts = bounds[:-1], bounds[1:], np.diff(bounds)
+    large = counts >= _WORTH_COMPRESSING
+    packed = [compress(planes[:, a:b].copy()) for a, b in zip(starts[large], stops[large])]
+    loose = np.ascontiguousarray(planes[:, np.repeat(~large, counts)].T)
+    plain = byte_strings(offsets_of(counts[~large]) * len(planes), loose, pa.binary())
     return pa.record_batch(
         {
-            "target": targets[bounds[:-1]],
-            "kind": np.full(len(packed), kind, np.int32),
-            "width": np.full(len(packed), len(planes), np.int32),
-            "parcel": pa.array(packed, pa.binary()),
+            "target": targets[np.concatenate([starts[large], starts[~large]])],
+            "kind": np.full(len(starts), kind, np.int32),
+            "compressed": np.arange(len(starts)) < len(packed),
+            "parcel": pa.concat_arrays([pa.array(packed, pa.binary()), plain]),
         }
     )
 
 
 def _unpack(batch: pa.RecordBatch, kind: int, width: int) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
+    decompress, wanted = zstandard.ZstdDecompressor().decompress, pc.equal(batch["kind"], kind)
     planes = [
         np.frombuffer(decompress(parcel.as_buffer()), np.uint8).reshape(width, -1)
-        for parcel in batch["parcel"].filter(pc.equal(batch["kind"], kind))
+        for parcel in batch["parcel"].filter(pc.and_(wanted, batch["compressed"]))
     ]
-    return np.concatenate([np.empty((width, 0), np.uint8), *planes], axis=1)
+    plain = batch["parcel"].filter(pc.and_not(wanted, batch["compressed"]))
+    loose = np.frombuffer(plain.buffers()[2], np.uint8, plain.total_values_length)
+    return np.concatenate([loose.reshape(-1, width).T, *planes], axis=1)

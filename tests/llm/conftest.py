@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from skylattice.llm.parcels import FAN_OUT
+from skylattice.llm.parcels import BUCKET_TEXT_BYTES
 from skylattice.plans.sizing import settings
 from tests.llm.samples import SCHEMAS, odd_tables
 from tests.support import arrow_table
@@ -19,9 +19,9 @@ def few_partitions(spark):
 
 @pytest.fixture
 def as_if_large(spark, as_if_large):
-    """In addition, parcels take two hops, Spark broadcasts nothing, and batches are tiny."""
+    """In addition, tasks have several buckets, Spark broadcasts nothing, and batches are tiny."""
     tight = {
-        FAN_OUT: "2",
+        BUCKET_TEXT_BYTES: "600",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }

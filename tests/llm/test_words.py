@@ -46,8 +46,8 @@ def test_blocks_hold_whole_texts_however_long():
     assert list(block_slices(texts, 10)) == [slice(0, 3), slice(3, 5)]
 
 
-@pytest.mark.parametrize("shuffle", [Shuffle(5, 1, tasks=5), Shuffle(2, 3, tasks=3)])
-def test_equal_keys_meet_in_one_bucket_after_any_number_of_hops(spark, shuffle):
+@pytest.mark.parametrize("shuffle", [Shuffle(5, tasks=5), Shuffle(8, tasks=3)])
+def test_equal_keys_meet_in_one_bucket_in_large_and_small_parcels(spark, shuffle):
     record = Record(0, key=np.int16, value=np.int64)
 
     def send(batches):
@@ -63,7 +63,7 @@ def test_equal_keys_meet_in_one_bucket_after_any_number_of_hops(spark, shuffle):
     arrived = rows_of(shuffle.deliver(parcels, receive, "key long, value long, bucket long"))
     assert sorted(row[:2] for row in arrived) == sorted((n % 100, n) for n in range(-500, 500))
     assert len({(key, bucket) for key, _, bucket in arrived}) == 100
-    assert len({bucket for *_, bucket in arrived}) == shuffle.fan_out**shuffle.hops
+    assert len({bucket for *_, bucket in arrived}) == shuffle.buckets
 
 
 def test_no_frequent_key_is_missed_and_no_rare_one_is_returned(spark, as_if_large):
