@@ -4,8 +4,9 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are c
 corpus, and the windows that repeat merge into maximal spans, which are cut from the texts.
 
 Each block of texts settles its own repeats and sends a hash once, so a passage that fills a third
-of the corpus costs its bucket one record per block. Windows are compared by their 64-bit hashes:
-among ``n`` distinct windows, one is wrongly taken for repeated with probability ``n / 2**64``.
+of the corpus costs its bucket one record per block. Windows with equal 64-bit hashes are confirmed
+by 32 bits of a second hash. Among ``n`` distinct windows, one is wrongly taken for repeated with
+probability ``n / 2**96``, so 100 TB of text are unlikely to hold a single such case.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from skylattice.llm.parcels import PARCELS, Batches, Columns, Record, Shuffle
 from skylattice.llm.storage import store
 from skylattice.llm.words import Words, block_slices, blocks
 
-_WINDOW = Record(0, hash=np.uint64, row=np.int64, start=np.int32)
+_WINDOW = Record(0, hash=np.uint64, check=np.uint32, row=np.int64, start=np.int32)
 _SPAN = Record(1, row=np.int64, start=np.int32, length=np.int32)
 # The start of a window that stands for several whose spans have been sent already.
 _SETTLED = -1
@@ -44,7 +45,8 @@ def remove_repeated_passages(
     ``(start, length)`` in words from 0.
 
     A null text counts as empty, and a text shorter than the window loses nothing. Every row is a
-    document whatever its id, so repeated rows remove each other. An empty table stays empty.
+    document whatever its id, so repeated rows remove each other. An empty table stays empty. A very
+    long text is handled whole, by one worker, in memory that grows with it.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -74,9 +76,11 @@ def _hash_windows(shuffle: Shuffle, window: int, batches: Batches) -> Iterator[p
     for block in blocks(batches):
         words = Words(block["text"])
         counts = np.maximum(words.counts - window + 1, 0)
-        hashes = words.span_hashes(ranges(words.offsets[:-1], counts), window)
+        firsts = ranges(words.offsets[:-1], counts)
+        hashes = words.span_hashes(firsts, window)
+        checks = (words.span_hashes(firsts, window, second=True) >> 32).astype(np.uint32)
         rows = np.repeat(block["row"].to_numpy(), counts)
-        distinct, spans = _settle(window, hashes, rows, ranges(0, counts))
+        distinct, spans = _settle(window, hashes, checks, rows, ranges(0, counts))
         yield shuffle.pack(_WINDOW, distinct[0], *distinct)
         yield shuffle.pack(_SPAN, spans[0], *spans)
 
@@ -90,14 +94,15 @@ def _count_windows(shuffle: Shuffle, window: int, batches: Batches) -> Iterator[
 
 
 def _settle(
-    window: int, hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray
+    window: int, hashes: np.ndarray, checks: np.ndarray, rows: np.ndarray, starts: np.ndarray
 ) -> tuple[Columns, Columns]:
     """One window for each distinct hash, and the spans of the windows that share theirs."""
-    equal = Groups(hashes)
+    equal = Groups(Groups(hashes).of << 32 | checks)
     repeated = equal.sizes() > 1
     found = np.flatnonzero(repeated[equal.of] & (starts != _SETTLED))
     spans = _merge(rows[found], starts[found], np.full(len(found), window))
-    return (equal.keys, equal.any(rows), np.where(repeated, _SETTLED, equal.any(starts))), spans
+    starts = np.where(repeated, _SETTLED, equal.any(starts))
+    return (*map(equal.any, (hashes, checks, rows)), starts), spans
 
 
 def _merge(rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Columns:

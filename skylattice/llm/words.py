@@ -22,7 +22,7 @@ BLOCK_BYTES = 4 * 2**20
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
-_RABIN_KARP_BASE = 0xD1342543DE82EF95
+_RABIN_KARP_BASES = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:
@@ -31,7 +31,7 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``block_bytes``, which bounds the working memory of a task."""
+    """Runs of whole texts of about ``block_bytes``; only a longer text makes a larger block."""
     block_of = offsets_of(text_sizes(texts))[:-1] // block_bytes
     return (slice(*bounds) for bounds in pairwise(run_offsets(block_of).tolist()))
 
@@ -88,15 +88,18 @@ class Words:
             hashes[at] = xxhash.xxh3_64_intdigest(self.bytes[self.starts[at] : self.stops[at]])
         return hashes
 
-    def span_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def span_hashes(
+        self, firsts: np.ndarray, lengths: np.ndarray | int, second: bool = False
+    ) -> np.ndarray:
         """Rabin-Karp hashes of the runs of ``lengths`` words that begin at the words ``firsts``.
 
         The polynomial is taken modulo 2**64 over the word hashes. A difference of its prefix
-        sums, divided by the power of the first word, gives any run in constant time.
+        sums, divided by the power of the first word, gives any run in constant time. The ``second``
+        hash of a run has another base.
         """
-        sums = np.zeros(len(self.starts) + 1, np.uint64)
-        np.cumsum(self.hashes() * self._powers(_RABIN_KARP_BASE), out=sums[1:])
-        divisors = self._powers(pow(_RABIN_KARP_BASE, -1, 2**64))
+        base, sums = _RABIN_KARP_BASES[second], np.zeros(len(self.starts) + 1, np.uint64)
+        np.cumsum(self.hashes() * self._powers(base), out=sums[1:])
+        divisors = self._powers(pow(base, -1, 2**64))
         return (sums[firsts + lengths] - sums[firsts]) * divisors[firsts]
 
     def joined(self, kept: np.ndarray) -> pa.Array:

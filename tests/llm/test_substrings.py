@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from skylattice.llm.substrings import remove_repeated_passages
+import numpy as np
+
+from skylattice.llm.substrings import _settle, remove_repeated_passages
 from tests.llm.samples import checked_rows, prose, texts_frame
 from tests.support import assert_same_rows
 
@@ -37,3 +39,9 @@ def test_a_passage_in_most_documents_and_at_the_end_of_a_huge_one_goes_everywher
     rows = [(n, f"start{n}\n{passage} end{n}") for n in range(300)] + [(300, f"{huge} {passage}")]
     found = dict(checked_rows(remove_repeated_passages(texts_frame(spark, rows)), "doc_id", "text"))
     assert found == {n: f"start{n}\nend{n}" for n in range(300)} | {300: f"{huge} "}
+
+
+def test_windows_repeat_only_if_the_second_hash_agrees_too():
+    hashes, checks = np.array([7, 7, 7], np.uint64), np.array([1, 2, 1], np.uint32)
+    _, (rows, _, _) = _settle(3, hashes, checks, np.arange(3), np.zeros(3, np.int32))
+    assert sorted(rows) == [0, 2]
