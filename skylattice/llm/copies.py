@@ -6,7 +6,7 @@ compared, and all others pass straight through.
 
 Of equal texts, the row with the most code points stays, then the one with the smallest id, null
 last. Null texts equal empty ones. Of repeated rows exactly one stays. An empty table gives an
-empty result.
+empty result. Texts of any length are compared whole.
 """
 
 from __future__ import annotations

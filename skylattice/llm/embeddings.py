@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skylattice.llm.arrays import matrix
 from skylattice.llm.corpus import free_name
-from skylattice.llm.storage import Stored, store, store_only, store_table
+from skylattice.llm.storage import store, store_only, store_table
 from skylattice.llm.tiles import Quantized, unite
 from skylattice.operators.components import weak_components
 from skylattice.plans.joins import lookup

@@ -42,7 +42,8 @@ class NearCopies:
 
     A document's set holds its distinct runs of ``words`` words, with A-Z lower-cased; a shorter
     text is one shingle. A null text or one without words has an empty set and no link. Every row
-    is a document whatever its id, so repeated rows link. An empty table stays empty.
+    is a document whatever its id, so repeated rows link. An empty table stays empty. A very long
+    text is handled whole, by one worker, in memory that grows with it.
     """
 
     def __init__(self, docs: DataFrame, words: int = 5, similarity: float = 0.8):

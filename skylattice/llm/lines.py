@@ -6,7 +6,7 @@ are dropped, except in the document with the largest id that holds it.
 
 A null or empty text is one empty line. Rows with the same id are one document, and null is an id
 smaller than all others. A document that loses all lines has an empty text. An empty table changes
-nothing and stays empty.
+nothing and stays empty. Texts and lines of any length are compared whole.
 """
 
 from __future__ import annotations

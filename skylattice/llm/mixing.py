@@ -5,7 +5,7 @@ a document is emitted ``floor(rate)`` times plus once more if its hash falls bel
 
 A null or empty text has size 0 and is repeated like any other, except that a source without words
 contributes nothing. The null source is a source of its own. Rows equal in id, null or not, and in
-text draw alike. An empty table gives an empty mix.
+text draw alike. An empty table gives an empty mix. Long texts are never cut.
 """
 
 from __future__ import annotations

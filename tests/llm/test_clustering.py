@@ -40,8 +40,8 @@ def plain_k_means(rows, clusters, rounds):
 def blobs(seed, count, dimensions, spread):
     draw = random.Random(seed)
     centres = [[draw.randrange(-300, 300) for _ in range(dimensions)] for _ in range(6)]
-    noisy = ([x + draw.randint(-spread, spread) for x in draw.choice(centres)] for _ in range(count))
-    return list(enumerate(noisy))
+    chosen = enumerate(draw.choice(centres) for _ in range(count))
+    return [(no, [x + draw.randint(-spread, spread) for x in centre]) for no, centre in chosen]
 
 
 def clustered(spark, rows, clusters, dimensions, rounds):

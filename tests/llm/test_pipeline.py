@@ -32,6 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus_dir):
     assert mixed.keys() < distinct.keys() and max(mixed.values()) == 3
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd_corpus_dir).filter("piece = 0")
     assert Counter(row[0] for row in rows_of(pieces)) == ids(mixed)
+    packed = corpus_pipeline.run(spark, odd_corpus_dir).filter("piece = 0")
+    assert Counter(row[0] for row in rows_of(packed)) == ids(mixed)
 
 
 def test_an_empty_corpus_passes_all_stages(spark, empty_corpus_dir):
