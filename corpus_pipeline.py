@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given. Null and
 empty texts pass every filter, rows with null or repeated ids are documents like any other, and an
-empty table stays empty; the operators of ``skylattice.llm`` state the details.
+empty table stays empty. Very long texts are judged whole and cut only by packing. Up to packing,
+further columns pass through whatever their names. The operators of ``skylattice.llm`` say more.
 """
 
 from __future__ import annotations
