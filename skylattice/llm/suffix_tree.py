@@ -1,4 +1,4 @@
-"""Scoring texts with a probabilistic suffix tree, a language model with contexts of any length.
+"""Scoring texts with a probabilistic suffix tree, a language model whose contexts vary in length.
 
 Tokens are the words with A-Z lower-cased, then one end. Every sequence of tokens that reaches a
 fixed count is a candidate context. It is retained if its next-token distribution diverges enough
@@ -14,7 +14,7 @@ counts and its context, and only sums per document come back.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +68,8 @@ class SuffixTreeModel:
     The model is the same for any ``spacing``.
 
     A null text is empty and has one token. Every row counts, whatever its id. A model learnt from
-    an empty table knows no token and gives every text the score 0.
+    an empty table knows no token and gives every text the score 0. A very long text is handled
+    whole, by one worker, in memory that grows with it.
     """
 
     def __init__(
@@ -91,6 +92,7 @@ class SuffixTreeModel:
         branches = store_table(shuffle.deliver(seen, partial(_count_branches, depth, min_count)))
         pairs = texts.mapInArrow(partial(_send_pairs, shared, shuffle), PARCELS)
         self._rare_pairs = store_table(shuffle.deliver(pairs, partial(_count_pairs, shared))).frame
+        shared.unpersist()
 
         variety = self._sum_per_context(lambda _, pairs: np.ones(len(pairs[0])))
         self._parts.append(variety)
@@ -127,6 +129,7 @@ class SuffixTreeModel:
         # One after the other, so that their shuffle files are not on disk together.
         in_tree = look_up(_send_tokens, self._rare_pairs, _send_counts, _score_tokens)
         in_branches = look_up(_send_branch_tokens, self._rules, _send_rules, _score_branch_tokens)
+        shared.unpersist()
         sums = [F.sum(name).alias(name) for name in _TOTALS[1:]]
         totals = in_tree.union(in_branches).groupBy("row").agg(*sums)
 
@@ -150,7 +153,9 @@ class SuffixTreeModel:
         counts = self._rare_pairs.mapInArrow(partial(_send_counts, shared, shuffle), PARCELS)
         answered = shuffle.deliver(asked.union(counts), partial(_add_counts, shared, shuffle))
         rules = shuffle.deliver(answered, partial(_test_branches, shared, min_divergence))
-        return store_table(rules).frame
+        stored = store_table(rules)
+        shared.unpersist()
+        return stored.frame
 
     def _sum_per_context(self, value: Callable[[_Model, Columns], np.ndarray]) -> np.ndarray:
         """For each node, the sum of ``value`` over all pairs that have it as their context."""
@@ -165,6 +170,7 @@ class SuffixTreeModel:
 
         parts = self._rare_pairs.mapInArrow(add_up, "node long, part double")
         rare, frequent = parts.groupBy("node").sum("part").toArrow(), model.tree.frequent_pairs()
+        shared.unpersist()
         sums = np.zeros(nodes)
         sums[rare[0].to_numpy()] = rare[1].to_numpy()
         return sums + np.bincount(frequent[0], value(model, frequent), nodes)
@@ -280,7 +286,10 @@ def _count_pairs(shared: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch
         contexts, symbols, counts = levels[-1]
         at = (contexts > 0) & tree.is_rare(tree.parents[contexts], symbols)
         levels.append((tree.parents[contexts[at]], symbols[at], counts[at]))
-    yield _PAIR.write(*_per_pair(*map(np.concatenate, zip(*levels))))
+    pairs = _per_pair(*map(np.concatenate, zip(*levels)))
+    # Side by side, the pairs of a word compress.
+    order = np.lexsort(pairs[:2])
+    yield _PAIR.write(*(column[order] for column in pairs))
 
 
 def _send_counts(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -311,16 +320,18 @@ def _score_tokens(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batc
 
 def _send_occurrences(shared: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:
     tree = _Model(*shared.value).tree
-    record = occurrence_record(tree.depth, number=np.int8)
+    record = occurrence_record(tree.depth, number=np.int32)
     for block in blocks(batches):
         _, nodes, symbols, *words = tree.read_beyond(block["text"])
         if len(nodes):
-            seen = _alike_together([nodes, symbols, np.ones(len(nodes), np.int8), *words])
+            equal = Groups(reduce(pair_hashes, words, pair_hashes(nodes, symbols)))
+            nodes, symbols, *words = map(equal.any, (nodes, symbols, *words))
+            seen = _alike_together([nodes, symbols, equal.sizes(), *words])
             yield shuffle.pack(record, branch_keys(seen), *seen)
 
 
 def _count_branches(depth: int, min_count: int, batches: Batches) -> Batches:
-    seen = _whole_bucket(occurrence_record(depth, number=np.int8), batches)
+    seen = _whole_bucket(occurrence_record(depth, number=np.int32), batches)
     yield occurrence_record(depth).write(*candidates(seen, min_count))
 
 
