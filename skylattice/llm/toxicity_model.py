@@ -24,6 +24,7 @@ WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
 _GRAM_BYTES = (4, 5, 6, 7, 8)
 _EMBEDDING, _HIDDEN = 8, 8
+_BLOCK_BYTES = 2 * 2**20
 _WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 4096
 _PRIOR_TEXTS, _LEAST_LOG_ODDS = 3, 1.5
 _INITIAL_SCALE = 0.05
@@ -85,7 +86,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of the worst of all windows of each text; 0 for a text without words."""
         scores, hashed = np.zeros(len(texts)), len(self.weights["embedding"]) - len(self.vocabulary)
-        for rows in block_slices(texts):
+        for rows in block_slices(texts, _BLOCK_BYTES):
             windows = _Windows(texts[rows], self.vocabulary, hashed)
             np.maximum.at(scores[rows], windows.text_of, sigmoid(windows.logits(self.weights)))
         return scores
