@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.checkpoints import Saved
 from skylattice.plans.joins import union_all
 from skylattice.sources.folders import is_file, matching_paths
-from skylattice.sources.tables import COMPLETE_MARK, publish
+from skylattice.sources.tables import COMPLETE_MARK, no_rows, publish
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_PARTS_PER_REWRITE = 8
 
 
 class VersionedTable:
@@ -26,12 +25,8 @@ class VersionedTable:
     job that stops at any point can simply be run again. Without ``keys`` the table is all its
     versions together. With ``keys`` the newest row of each key counts: a write stores only the
     changed rows, and after ``changes_per_snapshot`` such writes the next stores the whole table,
-    which keeps reads short.
-
-    A table without keys that is searched by one column names it as ``sorted_by``. A write that
-    would leave reads with eight folders to open then stores the whole table instead, in files that
-    each hold one range of that column, so that reads skip most of them. Subfolders that a later one
-    has taken in are left for retention rules to expire.
+    which keeps reads short. Subfolders that a later one has taken in are left for retention rules
+    to expire.
     """
 
     def __init__(
@@ -41,14 +36,12 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         changes_per_snapshot: int = 15,
-        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.changes_per_snapshot = changes_per_snapshot
-        self.sorted_by = sorted_by
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> VersionedTable | None:
@@ -67,8 +60,7 @@ class VersionedTable:
         """The table now, or as it was before the version ``before`` was written."""
         folders = self._live_folders(before)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         if not self.keys:
             return reader.parquet(*folders)
@@ -79,26 +71,12 @@ class VersionedTable:
         """The stored rows with a key that ``rows`` has; the table is not shuffled for a few."""
         return self.read(before).join(rows.hinted, self.keys or self.schema.names, "left_semi")
 
-    def lacking(
-        self, rows: Saved, before: int | None = None, within: Column | None = None
-    ) -> DataFrame:
-        """Those of the distinct ``rows`` that the table does not hold yet.
-
-        ``within`` is a condition that all of ``rows`` meet; it lets the scan skip other files.
-        """
-        known = self.matching(rows, before).select(self.keys or self.schema.names)
-        if within is not None:
-            known = known.filter(within)
-        return rows.frame.join(save(known).hinted, known.columns, "left_anti")
-
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append ``rows`` or, with keys, upsert them. A version that exists is left alone."""
         version = self.next_version() if version is None else version
         rows = rows.select(*self.schema.names)
         if self.keys and len(self._live_folders(version)) > self.changes_per_snapshot:
             self.replace(self._overlay(self.read(), [rows]), version)
-        elif self.sorted_by and len(self._live_folders(version)) + 1 >= _PARTS_PER_REWRITE:
-            self.replace(self.read().unionByName(rows).orderBy(self.sorted_by), version)
         else:
             self._write(rows, version, _CHANGES)
 

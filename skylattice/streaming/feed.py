@@ -20,6 +20,7 @@ from skylattice.operators.flights import between_airports, in_window
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.joins import lookup
 from skylattice.sources.flight_records import read_network
+from skylattice.sources.partitioned import PartitionedSet
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming.batches import INITIAL_VERSION, Pace, consume, stream_table
 
@@ -30,23 +31,26 @@ _DEGREES = "airport string, in_degree bigint, out_degree bigint, degree_gain big
 _WINDOWS = "window_start date, airports bigint, edges bigint, density double"
 _MEMBERS = "airport string, component string, initial_component string"
 
+_ID_RANGE = "shiftright(message_id, 26)"
+_WEEK = "floor(unix_date(fly_date) / 7)"
+
 
 def follow_edges(spark: SparkSession, feed: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Keep an edge table current; the highest message id of a route gives its distance.
 
     Updates ``edges``, which is returned. ``seen`` holds the ids of all messages so far, so that a
-    copy is recognised however late it comes.
+    copy is recognised however late it comes; a batch opens only the ranges of its own ids.
     """
     edges = VersionedTable(spark, f"{output_dir}/edges", _EDGES, ROUTE)
-    seen = VersionedTable(spark, f"{output_dir}/seen", "message_id bigint", sorted_by="message_id")
+    seen = PartitionedSet(spark, f"{output_dir}/seen", "message_id bigint", _ID_RANGE)
 
     def handle(batch: DataFrame, version: int) -> None:
         distinct = legs(batch).select("message_id", *ROUTE, "distance").distinct()
         messages = save(distinct, low=F.min("message_id"), high=F.max("message_id"))
         nearby = F.col("message_id").between(messages.stats["low"], messages.stats["high"])
-        new = save(seen.lacking(messages, version, within=nearby)).frame
+        new = save(seen.lacking(messages, version, within=nearby))
         seen.commit(new, version)
-        added = save(latest_edges(new, "message_id").toDF(*edges.schema.names))
+        added = save(latest_edges(new.frame, "message_id").toDF(*edges.schema.names))
         merged = added.frame.unionByName(edges.matching(added, version)).groupBy(*ROUTE)
         latest = merged.agg(
             F.max_by("distance", "last_message_id").alias("distance"),
@@ -73,17 +77,17 @@ def follow_degrees(
     Appends to ``routes`` and updates ``degrees``, which is returned. A batch writes the airports
     that gained a route, and those that the moving threshold makes or unmakes a hub.
     """
-    routes = VersionedTable(spark, f"{output_dir}/routes", _ROUTES, sorted_by="src")
+    routes = PartitionedSet(spark, f"{output_dir}/routes", _ROUTES)
     airports = VersionedTable(spark, f"{output_dir}/degrees", _DEGREES, ["airport"])
     if airports.next_version() == INITIAL_VERSION:
-        routes.commit(route_edges(read_network(spark, flights)), INITIAL_VERSION)
+        routes.commit(save(route_edges(read_network(spark, flights))), INITIAL_VERSION)
         historic = hub_status(routes.read(), hub_percentile)
         airports.commit(historic.withColumn("degree_gain", F.expr("0L")), INITIAL_VERSION)
 
     def handle(batch: DataFrame, version: int) -> None:
-        opened = save(routes.lacking(save(route_edges(batch)), version)).frame
+        opened = save(routes.lacking(save(route_edges(batch)), version))
         routes.commit(opened, version)
-        gains = save(degrees(opened).withColumnRenamed("total_degree", "degree_gain"))
+        gains = save(degrees(opened.frame).withColumnRenamed("total_degree", "degree_gain"))
         sums = [F.sum(name).alias(name) for name in ("in_degree", "out_degree", "degree_gain")]
         both = gains.frame.unionByName(airports.matching(gains, version).drop("is_hub"))
         others = airports.read(version).join(gains.hinted, "airport", "left_anti")
@@ -104,13 +108,15 @@ def follow_density(
     """Monitor size and density of the network in windows that start on every day.
 
     Appends to ``daily_routes`` and updates ``windows``, which is returned. Only the windows that
-    cover a day with a new route are counted again, be it today or weeks ago.
+    cover a day with a new route are counted again, be it today or weeks ago, and only their weeks
+    are read.
     """
-    daily = VersionedTable(spark, f"{output_dir}/daily_routes", _DAILY, sorted_by="fly_date")
+    daily = PartitionedSet(spark, f"{output_dir}/daily_routes", _DAILY, _WEEK)
     windows = VersionedTable(spark, f"{output_dir}/windows", _WINDOWS, ["window_start"])
     overhang = timedelta(days=window_days - 1)
     covering = F.explode(F.sequence(F.date_sub("fly_date", overhang.days), "fly_date"))
     covering = covering.alias("window_start")
+    covered = F.explode(F.sequence("window_start", F.date_add("window_start", overhang.days)))
     span = {"first": F.min("fly_date"), "last": F.max("fly_date")}
 
     def handle(batch: DataFrame, version: int) -> None:
@@ -119,9 +125,10 @@ def follow_density(
         new = save(daily.lacking(flown, version, within=same_days), **span)
         if not new.rows:
             return
-        daily.commit(new.frame, version)
+        daily.commit(new, version)
         touched = save(new.frame.select("fly_date").distinct().select(covering).distinct())
-        near = in_window(daily.read(), new.stats["first"] - overhang, new.stats["last"] + overhang)
+        weeks = daily.read(near=touched.frame.select(covered.alias("fly_date")))
+        near = in_window(weeks, new.stats["first"] - overhang, new.stats["last"] + overhang)
         edges = lookup(near.select(covering, *ROUTE), touched, ["window_start"], "left_semi")
         windows.commit(network_sizes(edges.distinct(), ["window_start"]), version)
 

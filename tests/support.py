@@ -30,6 +30,14 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def shuffled_rows(spark: SparkSession) -> int:
+    """All rows that the application has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    registry = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    return registry.counter("shuffleRecordsWritten").getCount()
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> str:
     """Write rows with the schema of the input table ``name`` as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)

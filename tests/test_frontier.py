@@ -15,7 +15,15 @@ from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.sizing import BROADCAST_BYTES, TASK_ROWS, settings
 from tests import brute_force
-from tests.support import capacity_frame, frame, length_graph, parse_edges, random_edges, rows_of
+from tests.support import (
+    capacity_frame,
+    frame,
+    length_graph,
+    parse_edges,
+    random_edges,
+    rows_of,
+    shuffled_rows,
+)
 
 
 @pytest.fixture
@@ -28,14 +36,6 @@ def steps(monkeypatch):
     return taken
 
 
-def shuffled_rows(spark) -> int:
-    """All rows that the application has shuffled so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    registry = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
-    return registry.counter("shuffleRecordsWritten").getCount()
-
-
 def test_a_step_on_a_large_graph_moves_and_stores_only_its_frontier(spark, monkeypatch):
     # A hub with 20,000 leaves, and a tail of 8 legs that ends with a shorter way to one of them.
     leaves = spark.range(100, 20_100).selectExpr("0L AS src", "id AS dst", "50d AS length")

@@ -95,27 +95,4 @@ def test_a_version_counts_only_when_complete_and_only_once(spark, tmp_path):
     for _ in range(2):
         table.commit(frame(spark, [("B", 2)], SCORES), 1)
     assert sorted(rows_of(table.read())) == [("A", 1), ("B", 2)]
-    assert rows_of(table.lacking(save(frame(spark, [("B", 2), ("B", 3)], SCORES)))) == [("B", 3)]
-
-
-def test_appends_are_merged_so_that_reads_open_few_folders(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCORES, sorted_by="score")
-    for version in (0, 1, 2, 7, 8, 8, 9, 16, 60, 64, 65):
-        table.commit(frame(spark, [("A", version)], SCORES), version)
-    assert sorted(score for _, score in rows_of(table.read())) == [0, 1, 2, 7, 8, 9, 16, 60, 64, 65]
-    assert sorted(score for _, score in rows_of(table.read(before=16))) == [0, 1, 2, 7, 8, 9]
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
-
-
-def test_appends_are_compacted_into_plain_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCORES, sorted_by="score")
-    for version in range(15):
-        table.commit(frame(spark, [("A", -version)], SCORES), version)
-    assert {folder.name.partition("-")[2] for folder in tmp_path.iterdir()} == {
-        "changes",
-        "snapshot",
-    }
-    files = sorted(table.read().inputFiles())
-    assert {file.split("/")[-2] for file in files} == {"0000000014-snapshot"}
-    stored = [row.score for file in files for row in spark.read.parquet(file).collect()]
-    assert stored == list(range(-14, 1))
+    assert rows_of(table.matching(save(frame(spark, [("B", 2), ("B", 3)], SCORES)))) == [("B", 2)]

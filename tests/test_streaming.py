@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from skylattice.queries import records_sql, streams_sql
 from skylattice.sources import schemas
+from skylattice.sources.partitioned import PartitionedSet
 from skylattice.sources.tables import table_paths
 from skylattice.sources.versioned import VersionedTable
 from skylattice.streaming import feed, files, requests
@@ -47,15 +48,16 @@ def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
     for part in range(2):
         write_table(inbox / f"{part}.parquet", streamed, rows[part::3])
 
-    commit = VersionedTable.commit
+    commits = {kind: kind.commit for kind in (VersionedTable, PartitionedSet)}
 
     def commit_and_stop(table, changes, version=None):
-        commit(table, changes, version)
+        commits[type(table)](table, changes, version)
         if version == 2:
             raise InterruptedError
 
     with monkeypatch.context() as stop, pytest.raises(StreamingQueryException, match="Interrupted"):
-        stop.setattr(VersionedTable, "commit", commit_and_stop)
+        for kind in commits:
+            stop.setattr(kind, "commit", commit_and_stop)
         follow(spark, *arguments, pace=Pace(max_files=1))
 
     a_year_ago = time.time() - 365 * 24 * 3600
