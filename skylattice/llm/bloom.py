@@ -8,65 +8,113 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.llm.storage import Stored, store
+from skylattice.llm.storage import Stored, store, store_table
+from skylattice.plans.joins import hot_keys, with_parts
+from skylattice.plans.sizing import group_limit
 
 _BITS_PER_KEY = 4
 _ROWS_PER_WORD = 2
 _REPEATS_PER_WORD = 4
+# A hit is one int: the word within its block, then four bits for each bit that the key sets.
+_WORDS_PER_BLOCK = 2**15
+_PATTERNS = 16**_BITS_PER_KEY
 
 
 @dataclass(frozen=True)
 class RepeatFilter:
     """A blocked Bloom filter: a key sets one bit in each quarter of one 64-bit word.
 
-    ``words`` holds the non-zero ``(_word, _bits)`` of a filter of ``size`` words.
+    ``words`` holds the non-zero ``(_word, _bits)`` of a filter of ``size`` words. A shard is a
+    range of ``shard_words`` of them, and no more than that is ever broadcast at once.
     """
 
     key: str
     words: DataFrame
     size: int
+    shard_words: int
 
     @classmethod
-    def of(cls, rows: Stored, key: str, max_words: int = 2**21) -> RepeatFilter:
+    def of(cls, rows: Stored, key: str, shard_words: int = 2**21) -> RepeatFilter:
         """First pass: find the bits that at least two of ``rows`` set.
 
-        Every task builds a sparse filter of its rows, and the words are merged. A bit that is set
-        in a word's OR but not in its XOR was hit twice. Where that does not account for all hits,
-        some bit was hit more often, and all bits of the word are kept.
+        A bit that is set in a word's OR but not in its XOR was hit twice. Where that does not
+        account for all hits, some bit was hit more often, and all bits of the word are kept.
 
-        What remains is folded to at most ``max_words`` words, which bounds the broadcast. Folding
-        lets more unique keys look repeated, but never hides a repeated one.
+        What remains is counted and folded to a size in proportion, so the share of unique keys
+        that look repeated is the same for any number of rows. No repeated key is ever hidden.
         """
-        wide = _power_of_two(rows.rows / _ROWS_PER_WORD)
-        merged = rows.frame.groupBy(_word(key, wide).alias("word")).agg(
-            F.bit_or(_mask(key)).alias("seen"),
-            F.bit_xor(_mask(key)).alias("odd"),
+        hits = _hits_by_block(rows, key).select("block", F.explode("hits").alias("hit"))
+        word = F.expr(f"block * {_WORDS_PER_BLOCK} + hit div {_PATTERNS} AS word")
+        # With the block among the keys, this needs no further shuffle.
+        merged = hits.groupBy("block", word).agg(
+            F.bit_or(_mask("hit")).alias("seen"),
+            F.bit_xor(_mask("hit")).alias("odd"),
             (F.count("*") * _BITS_PER_KEY).alias("hits"),
         )
         twice = "if(hits = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen) AS bits"
         marked = merged.selectExpr("word", twice)
         marked = store(marked.filter(F.bit_count("bits") >= _BITS_PER_KEY))
-        size = min(wide, _power_of_two(marked.rows / _REPEATS_PER_WORD))
-        size = min(size, 1 << max_words.bit_length() - 1)
+        size = min(_width(rows), _power_of_two(marked.rows / _REPEATS_PER_WORD))
         folded = marked.frame.groupBy((F.col("word") % size).alias("_word"))
-        return cls(key, store(folded.agg(F.bit_or("bits").alias("_bits"))).frame, size)
+        folded = folded.agg(F.bit_or("bits").alias("_bits"))
+        words = store_table(folded.sortWithinPartitions("_word"))
+        marked.discard()
+        return cls(key, words.frame, size, shard_words)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Second pass, without a shuffle: the surely unique rows and the possibly repeated ones."""
-        at_word = _word(self.key, self.size) == F.col("_word")
-        probed = rows.join(F.broadcast(self.words), at_word, "left")
-        suspect = F.col("_bits").bitwiseAND(_mask(self.key)).eqNullSafe(_mask(self.key))
-        unique, suspects = probed.filter(~suspect), probed.filter(suspect)
-        return unique.drop("_word", "_bits"), suspects.drop("_word", "_bits")
+        placed = rows.withColumn("_word", _word(self.key, self.size))
+        whole = self.size <= self.shard_words
+        probed = self._probe(placed, self.words) if whole else self._probe_in_turn(placed)
+        unique, suspects = probed.filter("NOT _suspect"), probed.filter("_suspect")
+        return unique.drop("_suspect"), suspects.drop("_suspect")
+
+    def _probe_in_turn(self, placed: DataFrame) -> DataFrame:
+        """Probe one shard after the other. Files are sorted, so each scan skips the other rows."""
+        ordered, folders = store_table(placed.sortWithinPartitions("_word")), []
+        for first in range(0, self.size, self.shard_words):
+            in_shard = F.col("_word").between(first, first + self.shard_words - 1)
+            probed = self._probe(ordered.frame.filter(in_shard), self.words.filter(in_shard))
+            folders += store_table(probed).folders
+        ordered.discard()
+        return ordered.spark.read.parquet(*folders)
+
+    def _probe(self, placed: DataFrame, words: DataFrame) -> DataFrame:
+        met = placed.join(F.broadcast(words), "_word", "left")
+        mask = _mask(f"hash({self.key})")
+        suspect = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        return met.withColumn("_suspect", suspect).drop("_word", "_bits")
+
+
+def _hits_by_block(rows: Stored, key: str) -> DataFrame:
+    """The ``hits`` in each ``block`` of words. A task sends one packed list for each block.
+
+    A hot key would make its block's list as long as its group. It is known to repeat, so it is
+    listed exactly twice.
+    """
+    keys, word = rows.frame.select(key), _word(key, _width(rows))
+    hit = (word % _WORDS_PER_BLOCK * _PATTERNS + F.pmod(F.hash(key), F.lit(_PATTERNS))).cast("int")
+    hits = with_parts(keys, hot_keys(keys, [key], group_limit(rows.spark)), [key]).select(
+        F.floor(word / _WORDS_PER_BLOCK).alias("block"), hit.alias("hit"), "_parts"
+    )
+    packed = hits.groupBy("block").agg(
+        F.expr("collect_list(hit) FILTER (WHERE _parts = 1) AS plain"),
+        F.expr("collect_set(hit) FILTER (WHERE _parts > 1) AS hot"),
+    )
+    return packed.selectExpr("block", "concat(plain, hot, hot) AS hits")
+
+
+def _width(rows: Stored) -> int:
+    return _power_of_two(rows.rows / _ROWS_PER_WORD)
 
 
 def _word(key: str, size: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(size))
 
 
-def _mask(key: str) -> Column:
+def _mask(pattern: str) -> Column:
     bits = (
-        f"shiftleft(1L, {16 * quarter} + (shiftright(hash({key}), {4 * quarter}) & 15))"
+        f"shiftleft(1L, {16 * quarter} + (shiftright({pattern}, {4 * quarter}) & 15))"
         for quarter in range(_BITS_PER_KEY)
     )
     return F.expr(" | ".join(bits))

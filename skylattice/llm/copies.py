@@ -22,7 +22,7 @@ from skylattice.plans.ordering import first_places
 
 
 class ExactCopies:
-    """The groups of equal texts in ``docs``; ``filter_words`` bounds the broadcast filter."""
+    """The groups of equal texts in ``docs``; ``filter_words`` are broadcast at a time."""
 
     def __init__(self, docs: DataFrame, filter_words: int = 2**21):
         self._docs = docs

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from skylattice.llm.bloom import RepeatFilter
+from skylattice.llm.bloom import RepeatFilter, _hits_by_block
 from skylattice.llm.copies import ExactCopies
 from skylattice.llm.storage import store
 from tests.llm.samples import checked_rows, texts_frame
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled_rows
 
 
 def test_all_repeats_are_suspects_and_most_other_rows_pass_without_a_shuffle(spark, capsys):
@@ -25,8 +26,30 @@ def test_all_repeats_are_suspects_and_most_other_rows_pass_without_a_shuffle(spa
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_a_filter_beyond_one_broadcast_is_as_sharp_as_a_whole_one(spark):
+    rows = store(spark.range(20_000).selectExpr("string(if(id < 8000, id div 2, id)) AS key"))
+    whole = RepeatFilter.of(rows, "key")
+    sharded = replace(whole, shard_words=whole.size // 3 + 1)
+    for expected, found in zip(whole.split(rows.frame), sharded.split(rows.frame)):
+        assert sorted(rows_of(found)) == sorted(rows_of(expected))
+    assert 8000 <= found.count() < 8000 + 0.1 * 12_000
+
+
+def test_unique_keys_are_filtered_with_far_fewer_shuffled_records_than_rows(spark):
+    rows = store(spark.range(200_000, numPartitions=32).selectExpr("string(id) AS key"))
+    before = shuffled_rows(spark)
+    RepeatFilter.of(rows, "key")
+    assert shuffled_rows(spark) - before < rows.rows / 20
+
+
+def test_a_hot_key_does_not_lengthen_the_list_of_its_block(spark):
+    keys = spark.range(400_000, numPartitions=8).selectExpr("string(if(id % 4 = 0, id, -1)) AS key")
+    lengths = rows_of(_hits_by_block(store(keys), "key").selectExpr("size(hits)"))
+    assert len(lengths) == 8 and sum(length for (length,) in lengths) == 100_000 + 2
+
+
 @pytest.mark.parametrize("filter_words", [1, 2**21])
-def test_the_best_copy_stays_even_if_the_filter_is_full(spark, as_if_large, filter_words):
+def test_the_best_copy_stays_however_the_filter_is_sharded(spark, as_if_large, filter_words):
     cases = [(n, "hot copy", 20, 30, n == 20) for n in range(20, 50)] + [
         (1, "ab", 3, 4, False),
         (3, "a \tb", 3, 4, True),
