@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from skylattice.llm.storage import Stored, store_table
+from skylattice.llm.storage import Stored, store, store_table
 
 _WORTH_A_TASK_BYTES = 2**20
+_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -49,19 +50,41 @@ class Corpus:
         """The key, as ``row``, and ``columns``."""
         return self.docs.select(F.col(self.key).alias("row"), *columns)
 
-    def extend(self, findings: Stored, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    def extend(
+        self, findings: Stored, derive: Callable[[Column], dict[str, Column]], sparse: bool = False
+    ) -> DataFrame:
         """The caller's rows with the columns that ``derive`` makes from each row's finding.
 
         ``findings`` has at most one row per ``row``. It reaches ``derive`` as a struct, which is
-        null where there is none.
+        null where there is none. If findings are ``sparse`` but too large to broadcast, a bitmap of
+        their rows lets the other texts bypass the shuffle, unless it would be more than half full.
         """
         name = free_name(self.docs, "_finding")
         packed = findings.frame.select(F.struct("*").alias(name))
         # The measured size decides. Spark would go by compressed files, or else sort all texts.
         packed = packed.hint("broadcast" if findings.small else "shuffle_hash")
-        joined = self.docs.join(packed, F.col(self.key) == F.col(name)["row"], "left")
+        marked, others = self.docs, None
+        if sparse and not findings.small and findings.rows <= 32 * _BITMAP_WORDS:
+            marked, others = self._split_by(findings)
+        joined = marked.join(packed, F.col(self.key) == F.col(name)["row"], "left")
+        if others is not None:
+            joined = joined.union(others.withColumn(name, F.lit(None)))
         return joined.withColumns(derive(F.col(name))).drop(name, self.key)
 
+    def _split_by(self, findings: Stored) -> tuple[DataFrame, DataFrame]:
+        """The documents that may have a finding, and those that surely have none."""
+
+        def word(row: str) -> str:
+            return f"pmod(xxhash64(shiftright({row}, 6)), {_BITMAP_WORDS})"
+
+        words = findings.frame.groupBy(F.expr(f"{word('row')} AS word"))
+        bitmap = store(words.agg(F.expr("bit_or(shiftleft(1L, int(row & 63))) AS bits"))).frame
+        name = free_name(self.docs, "_bitmap")
+        bitmap = F.broadcast(bitmap.select(F.struct("*").alias(name)))
+        probed = self.docs.join(bitmap, F.expr(f"{word(self.key)} = {name}.word"), "left")
+        marked = F.expr(f"bit_get({name}.bits, int({self.key} & 63)) <=> 1")
+        return probed.filter(marked).drop(name), probed.filter(~marked).drop(name)
+
 
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it."""

@@ -15,28 +15,31 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylattice.llm.arrays import lists, offsets_of
+from skylattice.llm.arrays import lists, offsets_of, run_offsets
 from skylattice.llm.corpus import Corpus
 from skylattice.llm.cuckoo import CuckooFilter
 from skylattice.llm.parcels import Batches
 from skylattice.llm.storage import Stored, store, store_table
 from skylattice.llm.words import SPACES, block_slices, blocks
 from skylattice.plans.joins import every_part, hot_keys, lookup, part_of, with_parts
-from skylattice.plans.sizing import group_limit
+from skylattice.plans.sizing import broadcast_limit, group_limit
 from skylattice.sources.folders import matching_paths, scratch_path
 from skylattice.sources.tables import COMPLETE_MARK, one_row, publish, publish_once
 
 _TEXT_BYTES_PER_SHARD = 2**34
+_FILTERS = "shard int, slots binary"
 
 
 @dataclass(frozen=True)
@@ -61,10 +64,13 @@ def remove_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 class LineIndex:
     """Which documents hold which lines, in a ``folder`` that one writer at a time updates.
 
-    Each update writes a version with three tables. ``references`` has the change in how often each
-    document holds each key; summed over the versions these are the exact reference counts.
-    ``common`` has the common keys with their keepers, and ``filters`` one cuckoo filter of them per
-    shard. The filters are written last, so an update that stops halfway has not happened.
+    Each update writes a version with three tables, which hold only what it changed. ``references``
+    has the change in how often each document holds each key; summed over the versions these are the
+    exact reference counts. ``common`` has the keys that became or ceased to be common or got
+    another keeper, and ``filters`` the cuckoo filter of each shard that gained or lost a common
+    key; of both the newest row counts. The filters are written last, so an update that stops
+    halfway has not happened. Files are sorted by shard, and an update skips the shards that it
+    does not touch.
 
     An existing index keeps the number of ``shards`` that it was made with and refuses another rule.
     """
@@ -86,7 +92,7 @@ class LineIndex:
         """Forget the documents with the ``doc_id`` in ``ids``, as if they were never inserted."""
         if self._versions():
             gone = store(ids.select(F.col("doc_id").alias("gone")).distinct()).hinted
-            held = self._references().join(gone, F.expr("doc_id <=> gone"), "left_semi")
+            held = self._stored("references").join(gone, F.expr("doc_id <=> gone"), "left_semi")
             self._update(_net(held).withColumn("count", -F.col("count")))
 
     def clean(self, docs: DataFrame) -> DataFrame:
@@ -109,41 +115,81 @@ class LineIndex:
 
     def _update(self, changes: DataFrame) -> None:
         """Recount the keys that ``changes`` touch; tell the filters which crossed the threshold."""
-        earlier = self._versions()
-        version = f"{self.folder}/{len(earlier):010d}-{uuid.uuid4().hex}"
-        held = changes = publish(changes, version, "references")
-        if earlier:
-            touched = store(changes.select("key").distinct())
-            held = _net(changes.unionByName(lookup(self._references(), touched, ["key"], "semi")))
-        common = held.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-        common = common.filter(F.col("n") >= self.rule.min_documents)
-        before = self._latest("common") if earlier else common.limit(0)
-        if earlier:
-            common = common.unionByName(before.join(touched.hinted, "key", "left_anti"))
-        common = publish(common, version, "common")
-
-        was, now = before.selectExpr("key", "true AS was"), common.selectExpr("key", "true AS now")
-        moves = self._sharded(was.join(now, "key", "full").fillna(False)).drop("key")
-        filters = self._latest("filters") if earlier else one_row(self.spark, shard=0, slots=b"")
-        shards = moves.groupBy("shard").cogroup(filters.filter("slots != X''").groupBy("shard"))
-        publish(shards.applyInArrow(_update_filter, "shard int, slots binary"), version, "filters")
-
-    def _suspects(self, lines: Stored) -> DataFrame:
-        """The lines that pass their shard's filter. A crowded shard is probed in several parts."""
+        number = len(self._versions())
+        folder = f"{self.folder}/{number:010d}-{uuid.uuid4().hex}"
+
+        def write(rows: DataFrame, table: str) -> DataFrame:
+            ordered = rows.withColumn("version", F.lit(number)).sortWithinPartitions("shard")
+            return publish(ordered, folder, table)
+
+        changes = write(changes.withColumn("shard", self._shard()), "references")
+        if number:
+            moved = write(self._moved_keys(changes), "common")
+            write(self._changed_filters(moved), "filters")
+        else:
+            found = self._counted(changes).filter("now").withColumn("was", F.lit(False))
+            write(_new_filters(write(found, "common")), "filters")
+
+    def _counted(self, held: DataFrame) -> DataFrame:
+        """For each key among the references ``held``, its keeper and if it is common ``now``."""
+        now = (F.count("*") >= self.rule.min_documents).alias("now")
+        counted = held.groupBy("key").agg(F.max("doc_id").alias("keeper"), now)
+        return counted.withColumn("shard", self._shard())
+
+    def _moved_keys(self, changes: DataFrame) -> DataFrame:
+        """The keys that ``changes`` make or unmake common, or hand to another keeper."""
+        touched = store(changes.select("shard", "key").distinct(), shards=F.collect_set("shard"))
+        nearby, keys = F.col("shard").isin(touched.stats["shards"]), touched.select("key")
+        earlier = lookup(self._stored("references").filter(nearby), keys, ["key"], "semi")
+        after = self._counted(_net(changes.unionByName(earlier))).filter("now")
+        before = _current(self._stored("common").filter(nearby).join(keys.hinted, "key", "semi"))
+        before = before.selectExpr("shard", "key", "keeper AS former", "true AS was")
+        both = after.join(before, ["shard", "key"], "full").fillna(False, ["was", "now"])
+        return both.filter("was != now OR NOT keeper <=> former").drop("former")
+
+    def _changed_filters(self, moved: DataFrame) -> DataFrame:
+        """A filter that is new or overflows is built from the exact keys of its shard."""
+        crossing = moved.filter("was != now").select("shard", _hash(), "was", "now")
+        shards = F.broadcast(crossing.select("shard").distinct())
+        stored = self._filters().join(shards, "shard", "semi")
+        groups = crossing.groupBy("shard").cogroup(stored.groupBy("shard"))
+        updated = store(groups.applyInArrow(_update_filter, _FILTERS)).frame
+        unfit = F.broadcast(updated.filter("slots IS NULL").select("shard"))
+        exact = _current(self._stored("common").unionByName(moved).join(unfit, "shard", "semi"))
+        return updated.filter("slots IS NOT NULL").union(_new_filters(exact))
+
+    def _suspects(self, lines: Stored) -> Stored:
+        """The lines that pass their shard's filter.
+
+        Filters whose measured size allows it are broadcast, and no line is shuffled to meet them.
+        """
+        filters = store(self._filters())
+        if filters.bytes > broadcast_limit(self.spark):
+            return store(self._probed_by_shard(lines, filters.frame))
+        shared = self.spark.sparkContext.broadcast(dict(filters.frame.collect()))
+        sharded = self._sharded(lines.frame)
+        passed = sharded.mapInArrow(partial(_probe_filters, shared), sharded.schema)
+        suspects = store(passed.select(*lines.frame.columns))
+        shared.unpersist()
+        return suspects
+
+    def _probed_by_shard(self, lines: Stored, filters: DataFrame) -> DataFrame:
+        """Bring the lines to their filters. A crowded shard is probed in several parts."""
         sharded = self._sharded(lines.frame)
         share = min(group_limit(self.spark), 2 * lines.rows // self.shards + 1)
         crowded = hot_keys(sharded, ["shard"], share)
         asking = with_parts(sharded, crowded, ["shard"]).withColumn("part", part_of("row", "line"))
-        filters = with_parts(self._latest("filters"), crowded, ["shard"])
+        filters = with_parts(filters, crowded, ["shard"])
         filters = filters.withColumn("part", every_part()).groupBy("shard", "part")
         parts = asking.groupBy("shard", "part").cogroup(filters)
         return parts.applyInArrow(_probe_filter, asking.schema).select(*lines.frame.columns)
 
     def _drop(self, corpus: Corpus, lines: Stored) -> DataFrame:
         """Only the filters' suspects are looked up in the exact table."""
-        suspects = store(self._suspects(lines))
+        suspects = self._suspects(lines)
         lines.discard()
-        common = lookup(suspects.frame, store(self._latest("common")), ["key"], most=suspects.rows)
+        keepers = store(_current(self._stored("common")).drop("shard"))
+        common = lookup(suspects.frame, keepers, ["key"], most=suspects.rows)
         dropped = common.filter("NOT doc_id <=> keeper").groupBy("row")
         without = F.arrow_udf(_without, "text string, n_lines long, n_dropped long")
 
@@ -151,21 +197,43 @@ class LineIndex:
             rest = without("text", found["lines"])
             return {name: rest[name] for name in ("text", "n_lines", "n_dropped")}
 
-        return corpus.extend(store(dropped.agg(F.collect_list("line").alias("lines"))), columns)
+        findings = store(dropped.agg(F.collect_list("line").alias("lines")))
+        return corpus.extend(findings, columns, sparse=True)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.hash("key"), F.lit(self.shards))
 
     def _sharded(self, keyed: DataFrame) -> DataFrame:
-        shard = F.pmod(F.hash("key"), F.lit(self.shards))
-        return keyed.withColumns({"shard": shard, "hash": F.xxhash64("key")})
+        return keyed.select("*", self._shard().alias("shard"), _hash())
 
     def _versions(self) -> list[str]:
         marks = matching_paths(self.spark, f"{self.folder}/[0-9]*-*/filters/{COMPLETE_MARK}")
         return sorted(mark.rsplit("/", 2)[0] for mark in marks)
 
-    def _latest(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._versions()[-1]}/{table}")
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(*(f"{version}/{table}" for version in self._versions()))
+
+    def _filters(self) -> DataFrame:
+        """The newest filter of each shard that has one."""
+        newest = self._stored("filters").groupBy("shard").agg(F.max("version").alias("version"))
+        current = self._stored("filters").join(F.broadcast(newest), ["shard", "version"], "semi")
+        return current.select("shard", "slots")
+
+
+def _hash() -> Column:
+    return F.xxhash64("key").alias("hash")
 
-    def _references(self) -> DataFrame:
-        return self.spark.read.parquet(*(f"{version}/references" for version in self._versions()))
+
+def _current(common: DataFrame) -> DataFrame:
+    """``(shard, key, keeper)`` of the keys that are common according to their newest row."""
+    newest = common.groupBy("shard", "key").agg(
+        F.max_by("now", "version").alias("now"), F.max_by("keeper", "version").alias("keeper")
+    )
+    return newest.filter("now").drop("now")
+
+
+def _new_filters(common: DataFrame) -> DataFrame:
+    return common.select("shard", _hash()).groupBy("shard").applyInArrow(_new_filter, _FILTERS)
 
 
 def _net(references: DataFrame) -> DataFrame:
@@ -196,17 +264,34 @@ def _keys(min_length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _update_filter(shard: tuple[pa.Scalar], moves: pa.Table, stored: pa.Table) -> pa.Table:
-    """A filter that is new or overflows is built from the exact keys of its shard."""
-    hashes, was, now = (moves[name].to_numpy() for name in ("hash", "was", "now"))
-    members = CuckooFilter(stored["slots"][0].as_py()) if len(stored) else None
-    if members is not None:
-        members.delete(hashes[was & ~now])
-    if members is None or not members.insert(hashes[now & ~was]):
-        members = CuckooFilter.holding(hashes[now])
+def _new_filter(shard: tuple[pa.Scalar], keys: pa.Table) -> pa.Table:
+    members = CuckooFilter.holding(keys["hash"].to_numpy())
     return pa.table({"shard": pa.array(shard), "slots": [bytes(members)]})
 
 
+def _update_filter(shard: tuple[pa.Scalar], moves: pa.Table, stored: pa.Table) -> pa.Table:
+    """The shard's filter after ``moves``; null if it has none yet or that one overflows."""
+    hashes, now, slots = moves["hash"].to_numpy(), moves["now"].to_numpy(), None
+    if len(stored):
+        members = CuckooFilter(stored["slots"][0].as_py())
+        members.delete(hashes[~now])
+        if members.insert(hashes[now]):
+            slots = bytes(members)
+    return pa.table({"shard": pa.array(shard), "slots": pa.array([slots], pa.binary())})
+
+
+def _probe_filters(shared: Broadcast, batches: Batches) -> Batches:
+    filters = {shard: CuckooFilter(slots) for shard, slots in shared.value.items()}
+    for lines in batches:
+        shards, hashes = lines["shard"].to_numpy(), lines["hash"].to_numpy()
+        order, passed = np.argsort(shards), np.zeros(len(lines), bool)
+        for start, stop in pairwise(run_offsets(shards[order])):
+            at = order[start:stop]
+            if members := filters.get(shards[at[0]]):
+                passed[at] = members.contains(hashes[at])
+        yield lines.filter(passed)
+
+
 def _probe_filter(lines: pa.Table, stored: pa.Table) -> pa.Table:
     if not len(stored):
         return lines.slice(0, 0)

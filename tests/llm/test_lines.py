@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from skylattice.llm import lines
@@ -63,7 +64,7 @@ def test_insertions_are_reversed_by_deletions(spark, tmp_path, monkeypatch):
     assert cleaned(1, 2, 3, 4) == {1: "", 2: "", 3: "", 4: texts[4]}
 
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
-        stop.setattr(lines.LineIndex, "_sharded", lambda *_: 1 / 0)
+        stop.setattr(lines.LineIndex, "_changed_filters", lambda *_: 1 / 0)
         index.delete(docs(1))
     index.delete(frame(spark, [(4,), (4,), (99,), (None,)], "doc_id long"))
     assert cleaned(1, 2, 3) == before
@@ -71,3 +72,18 @@ def test_insertions_are_reversed_by_deletions(spark, tmp_path, monkeypatch):
     assert cleaned(1, 2) == {1: texts[1], 2: texts[2]}
     with pytest.raises(ValueError):
         LineIndex(spark, str(tmp_path), LineRule())
+
+
+def test_an_update_writes_only_what_it_changes(spark, tmp_path):
+    many = "\n".join(f"line {n}" for n in range(200))
+    texts = [(1, f"menu\n{many}"), (2, f"menu\n{many}"), (3, many), (4, "menu\nline 7\nits own")]
+    index = LineIndex(spark, str(tmp_path), RULE, shards=8)
+    index.insert(texts_frame(spark, texts[:3]))
+    index.insert(texts_frame(spark, texts[3:]))
+    written = [
+        [pq.read_table(version / table).num_rows for table in ("references", "common", "filters")]
+        for version in sorted(tmp_path.glob("0*"))
+    ]
+    assert written == [[602, 200, 8], [3, 2, 1]]
+    dropped = checked_rows(index.clean(texts_frame(spark, texts)), "doc_id", "n_dropped")
+    assert dict(dropped) == {1: 201, 2: 201, 3: 1, 4: 0}
