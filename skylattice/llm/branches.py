@@ -33,7 +33,8 @@ RULE = Record(
 # The symbol of a context's one rule for all tokens that never followed it.
 UNSEEN = 0
 
-FILTER_WORDS = 2**19
+# With this many contexts in 64 bits, a Bloom filter lets under 2% of all others through.
+_CONTEXTS_PER_WORD = 4
 
 
 def occurrence_record(depth: int, counts: int = 0, number: type = np.int64) -> Record:
@@ -127,24 +128,29 @@ def retained_rules(
     return [column[order] for column in rules]
 
 
-def filter_bits(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def filter_words(contexts: int, most_bytes: int) -> int:
+    """The words of a Bloom filter for so many ``contexts``, as far as ``most_bytes`` allow."""
+    return max(1, min(contexts // _CONTEXTS_PER_WORD, most_bytes // 8))
+
+
+def filter_bits(contexts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a Bloom filter that stands for each context hash, and its two bits there."""
     one = np.uint64(1)
     bits = one << (contexts >> 58) | one << (contexts >> 52 & 63)
-    return (contexts % FILTER_WORDS).astype(np.int32), bits.view(np.int64)
+    return (contexts % words).astype(np.int32), bits.view(np.int64)
 
 
 def possibly_retained(occurrences: Columns, retained: np.ndarray) -> Columns:
     """The occurrences with as much of their context as the Bloom filter ``retained`` may hold.
 
-    The filter only saves traffic. As it fills it lets more through, and the rules decide.
+    The filter only saves traffic. One that is too small lets more through, and the rules decide.
     """
     nodes, symbols, rows, *words = occurrences
     keys, at = nodes, np.arange(len(nodes))
     lengths = np.zeros(len(nodes), np.int8)
     for word in words:
         keys = pair_hashes(keys, word[at])
-        places, bits = filter_bits(keys)
+        places, bits = filter_bits(keys, len(retained))
         held = np.flatnonzero(retained[places] & bits == bits)
         keys, at = keys[held], at[held]
         lengths[at] += 1

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from skylattice.llm.arrays import Groups, pair_hashes
 from skylattice.llm.branches import (
     COST_UNIT,
-    FILTER_WORDS,
     RULE,
     UNSEEN,
     Rules,
     branch_keys,
     candidates,
     filter_bits,
+    filter_words,
     occurrence_record,
     possibly_retained,
     retained_rules,
@@ -44,6 +44,7 @@ from skylattice.llm.grams import GramTree, frequent_grams, is_hash
 from skylattice.llm.parcels import PARCELS, Batches, Columns, Record, Shuffle
 from skylattice.llm.storage import Stored, store, store_table
 from skylattice.llm.words import blocks
+from skylattice.plans.sizing import broadcast_limit
 
 _PAIR = Record(0, context=np.int32, symbol=np.uint64, count=np.int64)
 _TOKEN = Record(1, row=np.int64, context=np.int32, symbol=np.uint64)
@@ -362,20 +363,28 @@ def _test_branches(shared: Broadcast, min_divergence: float, batches: Batches) -
 
 
 def _sum_up_rules(rules: DataFrame) -> tuple[Columns, np.ndarray]:
-    """Node, length and how many retained contexts have them; and a Bloom filter of the contexts."""
+    """Node, length and how many retained contexts have them; and a Bloom filter of the contexts.
 
-    def list_contexts(batches: Batches) -> Batches:
+    The filter grows with their number up to the broadcast limit.
+    """
+
+    def list_contexts(words: int, batches: Batches) -> Batches:
         for nodes, _, lengths, keys, symbols, _ in _stored(RULE, batches):
             at = np.flatnonzero(symbols == UNSEEN)
-            columns = [nodes[at], lengths[at], *filter_bits(keys[at])]
+            columns = [nodes[at], lengths[at], *filter_bits(keys[at], words)]
             yield pa.record_batch(columns, names=["node", "length", "place", "bits"])
 
-    contexts = rules.mapInArrow(list_contexts, "node int, length byte, place int, bits long")
-    sizes = contexts.groupBy("node", "length").count().toArrow()
-    words = contexts.groupBy("place").agg(F.bit_or("bits")).toArrow()
-    retained = np.zeros(FILTER_WORDS, np.int64)
-    retained[words[0].to_numpy()] = words[1].to_numpy()
-    return [column.to_numpy() for column in sizes.columns], retained
+    def contexts(words: int = 1) -> DataFrame:
+        schema = "node int, length byte, place int, bits long"
+        return rules.mapInArrow(partial(list_contexts, words), schema)
+
+    counted = contexts().groupBy("node", "length").count().toArrow()
+    sizes = [column.to_numpy() for column in counted.columns]
+    words = filter_words(int(sizes[2].sum()), broadcast_limit(rules.sparkSession))
+    filled = contexts(words).groupBy("place").agg(F.bit_or("bits")).toArrow()
+    retained = np.zeros(words, np.int64)
+    retained[filled[0].to_numpy()] = filled[1].to_numpy()
+    return sizes, retained
 
 
 def _send_rules(_: Broadcast, shuffle: Shuffle, batches: Batches) -> Batches:

@@ -7,10 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from skylattice.llm import queries, suffix_tree
+from skylattice.llm.branches import RULE, filter_bits
 from skylattice.llm.suffix_tree import SuffixTreeModel
+from skylattice.plans.sizing import BROADCAST_BYTES, settings
 from tests.llm.samples import checked_rows, lower, odd_tables, texts_frame, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -121,6 +125,25 @@ def test_a_full_filter_of_contexts_changes_no_score(spark, monkeypatch):
     assert_same_model(spark, texts[:150], texts[140:], spacing=30)
 
 
+@pytest.mark.parametrize("count", [2_000, 200_000])
+def test_the_filter_grows_with_the_retained_contexts_up_to_the_broadcast_limit(spark, count):
+    contexts, others = np.random.default_rng(0).integers(0, 2**64, (2, count), np.uint64)
+    zeros = np.zeros(count, np.int64)
+    stored = RULE.write(zeros, zeros, zeros + 1, contexts, zeros, zeros)
+    rules = spark.createDataFrame(pa.Table.from_batches([stored]))
+
+    def share_let_through(retained, keys):
+        places, bits = filter_bits(keys, len(retained))
+        return np.mean(retained[places] & bits == bits)
+
+    _, roomy = suffix_tree._sum_up_rules(rules)
+    assert share_let_through(roomy, contexts) == 1 and share_let_through(roomy, others) < 0.03
+    with settings(spark, {BROADCAST_BYTES: "800"}):
+        _, tight = suffix_tree._sum_up_rules(rules)
+    assert roomy.nbytes == 2 * count and tight.nbytes == 800
+    assert share_let_through(tight, contexts) == 1
+
+
 def test_every_distribution_adds_up_to_one():
     plain = PlainModel(map(phrases, range(50)))
     tokens = [*plain.followers[()], "any unknown token"]
