@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +13,58 @@ from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.pointers import follow_pointers
+from skylattice.plans.propagation import relax
 
 # A search that is still under way after this many steps is worth looking for chains.
 PLAIN_STEPS = 32
 
-# A shortcut spans at most two to this power of legs, which keeps its row at half a megabyte.
-_LONGEST_SHORTCUT = 16
+# A shortcut spans no more legs than fit into a row of about this size.
+_SHORTCUT_BYTES = 2**20
+
+
+def relax_far(
+    graph: Graph,
+    seeds: Saved,
+    value: str,
+    across: str,
+    leg: str = "true",
+    searches: Sequence[str] = (),
+    targets: Saved | None = None,
+    expected: int = 0,
+) -> Saved:
+    """Like ``relax``, but a search that proves deep goes on with shortcuts along the chains.
+
+    ``across`` names no column of the edges. It says ``{leg}`` for all that it needs to know of an
+    edge, and ``leg`` is that in SQL: ``distance + {leg}`` and ``length``.
+    """
+    search = partial(relax, value=value, searches=searches, targets=targets, expected=expected)
+    near = search(graph, seeds, across=across.format(leg=leg), steps=PLAIN_STEPS)
+    if not near.stats["fresh"]:
+        return near
+    whole = search(with_shortcuts(graph, leg), near, across=leg_by_leg(value, across))
+    near.discard()
+    return whole
+
+
+def leg_by_leg(value: str, across: str) -> str:
+    """SQL for what ``value`` becomes on an edge of ``with_shortcuts``."""
+    return f"aggregate(legs, {value}, ({value}, leg) -> {across.format(leg='leg')})"
+
+
+class Contraction:
+    """A graph with each chain as a single edge, and without the rings that touch nothing else.
+
+    ``legs`` are the edges that were replaced, and ``chains`` those that replace them, one per
+    ``chain``. ``edges`` is the whole smaller graph. The aggregates ``merged`` make the further
+    columns of a chain from those of its legs. No chain leads through one of the ``stops``.
+    """
+
+    def __init__(self, graph: Graph, merged: Sequence[Column] = (), stops: DataFrame | None = None):
+        self.legs = chain_legs(graph, stops)
+        with graph.sized():
+            self.chains = save(self.legs.frame.groupBy("chain").agg(*_chain_ends(), *merged))
+            others = graph.edges.join(self.legs.hinted, ROUTE, "left_anti")
+            self.edges = save(others.unionByName(without_loops(self.chains.frame.drop("chain"))))
 
 
 def chain_legs(graph: Graph, stops: DataFrame | None = None) -> Saved:
@@ -39,29 +88,30 @@ def chain_legs(graph: Graph, stops: DataFrame | None = None) -> Saved:
         return save(ranked.drop("item"), longest=F.expr("coalesce(max(left) + 1, 0)"))
 
 
-def chain_ends() -> list[Column]:
-    """Aggregates that give the ``src`` and ``dst`` of consecutive ``chain_legs`` as a whole."""
-    return [F.max_by("src", "left").alias("src"), F.min_by("dst", "left").alias("dst")]
-
-
-def with_shortcuts(graph: Graph, length: str) -> Graph | None:
-    """``graph`` with edges that span 2, 4, 8 and more legs of its chains; None if it has no chains.
+def with_shortcuts(graph: Graph, leg: str) -> Graph:
+    """``graph`` with further edges that span 2, 4, 8 and more legs of its chains.
 
-    Any part of a chain is then logarithmically many edges long. Each edge lists the ``lengths`` of
-    its legs instead of their sum, so that a distance is rounded exactly as it is leg by leg.
+    Any part of a chain is then logarithmically many edges long. Each edge lists the SQL value
+    ``leg`` of all its ``legs`` instead of a total, so that a sum is rounded as it is leg by leg.
     """
-    measured = graph.view(graph.edges.selectExpr(*graph.by, *ROUTE, f"double({length}) AS length"))
-    legs = chain_legs(measured)
-    levels = min(legs.stats["longest"].bit_length() - 1, _LONGEST_SHORTCUT)
-    if levels < 1:
-        return None
-    in_order = F.sort_array(F.collect_list(F.struct("left", "length")), asc=False)["length"]
-    shortcuts = (
-        legs.frame.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
-        .groupBy(*graph.by, "chain", "level", F.expr("shiftright(left, level)"))
-        .agg(*chain_ends(), in_order.alias("lengths"))
-        .filter("size(lengths) = shiftleft(1, level)")
-    )
-    single = measured.edges.select(*graph.by, *ROUTE, F.array("length").alias("lengths"))
+    described = graph.view(graph.edges.selectExpr(*graph.by, *ROUTE, f"{leg} AS leg"))
+    edges = described.edges.select(*graph.by, *ROUTE, F.array("leg").alias("legs"))
+    legs = chain_legs(described)
     with graph.sized():
-        return Graph(single.unionByName(shortcuts.select(*single.columns)), graph.by)
+        [widest] = legs.frame.selectExpr("8 + coalesce(max(octet_length(string(leg))), 0)").first()
+        levels = min(legs.stats["longest"], _SHORTCUT_BYTES // widest).bit_length() - 1
+        if levels < 1:
+            return Graph(edges, graph.by)
+        in_order = F.sort_array(F.collect_list(F.struct("left", "leg")), asc=False)["leg"]
+        shortcuts = (
+            legs.frame.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+            .groupBy(*graph.by, "chain", "level", F.expr("shiftright(left, level)"))
+            .agg(*_chain_ends(), in_order.alias("legs"))
+            .filter("size(legs) = shiftleft(1, level)")
+        )
+        return Graph(edges.unionByName(shortcuts.select(*edges.columns)), graph.by)
+
+
+def _chain_ends() -> list[Column]:
+    """Aggregates that give the ``src`` and ``dst`` of consecutive ``chain_legs`` as a whole."""
+    return [F.max_by("src", "left").alias("src"), F.min_by("dst", "left").alias("dst")]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.operators.chains import PLAIN_STEPS, Contraction
 from skylattice.operators.components import with_end_values
 from skylattice.operators.edges import ROUTE, both_ways, undirected, without_loops
-from skylattice.plans.checkpoints import save
+from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import total_before
@@ -85,6 +86,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Each airport starts at its number of neighbours and falls to the greatest k at which k of them
     still stand (Montresor, De Pellegrini and Miorandi, 2013). It keeps only how many stand at each
     value, and there are fewer than ``2 sqrt(m)`` values for ``m`` links. Only changes are sent.
+    If they prove to travel far, the cores are found anew with every chain as a single link.
     """
     graph = Graph(both_ways(without_loops(edges)), crowds=False)
     with graph.sized():
@@ -92,7 +94,9 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         airports = save(counted.agg(F.count("*").alias("neighbours")))
     no_votes = "cast(array() AS array<struct<value: bigint, count: bigint>>) AS votes"
     seeds = airports.select("node", "neighbours AS core", "0L AS before", no_votes)
-    cores = propagate(graph, seeds, _count_votes).frame.select("node", "core")
+    near = propagate(graph, seeds, _count_votes, steps=PLAIN_STEPS)
+    settled = _cores_through_chains(graph, seeds) if near.stats["fresh"] else near.frame
+    cores = settled.select("node", "core")
     with graph.sized():
         layers = save(cores.groupBy("core").count())
         outward = [F.desc("core")]
@@ -103,6 +107,20 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     )
 
 
+def _cores_through_chains(graph: Graph, seeds: Saved) -> DataFrame:
+    """The airports of a chain stand and fall together, and a ring on its own is a 2-core."""
+    contraction = Contraction(graph)
+    reduced = Graph(contraction.edges, crowds=False)
+    with graph.sized():
+        remaining = save(seeds.frame.join(reduced.nodes(), "node", "left_semi"))
+    cores = propagate(reduced, remaining, _count_votes).select("node", "core")
+    with graph.sized():
+        starts = contraction.chains.select("chain", "src AS node")
+        legs = lookup(lookup(contraction.legs.frame, starts, ["chain"]), cores, ["node"], "left")
+        inside = legs.selectExpr("dst AS node", "coalesce(core, 2) AS core")
+        return save(cores.frame.unionByName(inside).distinct()).frame
+
+
 def _count_votes(offers: DataFrame) -> DataFrame:
     entries = offers.selectExpr(
         "coalesce(dst, node) AS node",

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.operators.chains import relax_far
 from skylattice.operators.edges import both_ways, without_loops
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
@@ -131,7 +132,7 @@ def _least_labels_both_ways(graph: Graph, labels: Saved) -> Saved:
         doubled = Graph(graph.edges.selectExpr(*graph.by, directions), [*graph.by, "forward"])
         present = labels.frame.join(graph.nodes(), keys, "left_semi")
         seeds = save(present.selectExpr("*", "explode(array(true, false)) AS forward"))
-        spread = relax(doubled, seeds, "label", across="label")
+        spread = relax_far(doubled, seeds, "label", across="label")
         marks = F.struct(
             F.expr("min(label) FILTER (WHERE forward) AS upstream"),
             F.expr("min(label) FILTER (WHERE NOT forward) AS downstream"),

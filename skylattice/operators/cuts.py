@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.numbers import density
+from skylattice.operators.chains import relax_far
 from skylattice.operators.components import with_end_values
 from skylattice.operators.degrees import degrees
 from skylattice.operators.edges import ROUTE, legs, vertices
@@ -17,7 +18,6 @@ from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import numbered
-from skylattice.plans.propagation import relax
 from skylattice.plans.sizing import sized_for
 from skylattice.sources.tables import one_row
 
@@ -100,11 +100,11 @@ class MinimumCut:
             starts = tracks.edges.filter(F.col("src.airport") == self.source)
             seeds = save(starts.selectExpr("src AS node", "array(src.airport) AS path"))
         onward = (
-            "if(array_contains(path, dst.airport),"
-            " slice(path, 1, int(array_position(path, dst.airport))),"
-            " concat(path, array(dst.airport)))"
+            "if(array_contains(path, {leg}),"
+            " slice(path, 1, int(array_position(path, {leg}))),"
+            " concat(path, array({leg})))"
         )
-        walked = relax(tracks, seeds, "path", onward).frame
+        walked = relax_far(tracks, seeds, "path", onward, "dst.airport").frame
         return walked.filter(F.col("node.airport") == self.sink).select(
             F.col("node.gate").cast("int").alias("route_no"),
             "path",

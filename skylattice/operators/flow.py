@@ -20,13 +20,14 @@ edges in use, each with a mirror row of the opposite sign.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.errors import NotSettledError
-from skylattice.operators.chains import PLAIN_STEPS, chain_ends, chain_legs
+from skylattice.operators.chains import PLAIN_STEPS, Contraction
 from skylattice.operators.edges import ROUTE, residual_edges, without_loops
 from skylattice.operators.reach import UNLIMITED
 from skylattice.plans.checkpoints import Saved, save, save_table
@@ -51,16 +52,22 @@ class MaxFlows:
     """The outcome of ``max_flows``.
 
     ``source_side`` holds ``(source, sink, node)`` for the airports on the source's side of the
-    minimum cut. In ``preflow``, airports beyond the cut may still send more than they receive.
+    minimum cut. ``solved`` is the preflow as it was found, on the ``contraction`` if there is one.
     """
 
-    preflow: Saved
+    solved: Saved
     source_side: DataFrame
     max_phases: int
+    contraction: Contraction | None = None
+
+    @cached_property
+    def preflow(self) -> Saved:
+        """The flows on the given edges; airports beyond the cut may send more than they receive."""
+        return self._on_given_edges(self.solved)
 
     def values(self) -> DataFrame:
         """``(source, sink, max_flow, source_side_size)``."""
-        leaving = self.preflow.frame.filter("src = source").selectExpr(*PAIR, "flow")
+        leaving = self.solved.frame.filter("src = source").selectExpr(*PAIR, "flow")
         both = self.source_side.unionByName(leaving, allowMissingColumns=True)
         return both.groupBy(*PAIR).agg(
             F.coalesce(F.sum("flow"), F.lit(0)).alias("max_flow"),
@@ -73,13 +80,24 @@ class MaxFlows:
         What could not be supplied is taken back: with all capacities at 0, the only spare
         capacity runs against existing flow, and the sink supplies the remaining shortages.
         """
-        used = self.preflow.frame
-        with sized_for(self.preflow.spark, self.preflow.rows):
+        used = self.solved.frame
+        with sized_for(self.solved.spark, self.solved.rows):
             closed = Graph(used.filter("flow < 0").selectExpr(*ROUTE, "0L AS capacity").distinct())
             roots = _roots(used, "sink")
-        flows, _ = _supply(closed, roots, self.preflow.view(used), self.max_phases)
+        flows, _ = _supply(closed, roots, self.solved.view(used), self.max_phases)
+        flows = self._on_given_edges(flows)
         return flows.view(flows.frame.filter("flow > 0"))
 
+    def _on_given_edges(self, flows: Saved) -> Saved:
+        """Every leg of a chain carries the flow of the edge that stood for it."""
+        if not self.contraction:
+            return flows
+        legs, chains = self.contraction.legs, self.contraction.chains
+        with sized_for(flows.spark, legs.rows + flows.rows):
+            outside = lookup(flows.frame, chains, ROUTE, "left_anti")
+            inside = lookup(legs.frame, _carried(self.contraction, flows), ["chain"])
+            return save_table(outside.unionByName(inside.select(*outside.columns)))
+
 
 def max_flows(edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES) -> MaxFlows:
     """Solve each ``(source, sink)`` of ``pairs`` alone on ``edges`` with a bigint ``capacity``.
@@ -93,9 +111,15 @@ def max_flows(edges: DataFrame, pairs: DataFrame, max_phases: int = MAX_PHASES)
         roots = _roots(pairs, "source")
     flows = _full_at_sinks(arcs, roots)
     levels = _levels(arcs, roots, flows, PLAIN_STEPS)
-    if levels.stats["fresh"]:
-        return MaxFlows(*_supply_through_chains(arcs, roots, max_phases), max_phases)
-    return MaxFlows(*_supply(arcs, roots, flows, max_phases, levels), max_phases)
+    if not levels.stats["fresh"]:
+        return MaxFlows(*_supply(arcs, roots, flows, max_phases, levels), max_phases)
+
+    narrowest = [F.min(name).alias(name) for name in ("capacity", "opposite")]
+    ends = roots.frame.select(F.explode(F.array(*PAIR)).alias("node"))
+    contraction = Contraction(arcs, narrowest, stops=ends)
+    reduced = Graph(contraction.edges)
+    flows, side = _supply(reduced, roots, _full_at_sinks(reduced, roots), max_phases)
+    return MaxFlows(flows, _side_along_chains(contraction, flows, side), max_phases, contraction)
 
 
 def _full_at_sinks(arcs: Graph, roots: Saved) -> Saved:
@@ -105,29 +129,22 @@ def _full_at_sinks(arcs: Graph, roots: Saved) -> Saved:
         return save_table(_mirrored(full))
 
 
-def _supply_through_chains(arcs: Graph, roots: Saved, max_phases: int) -> tuple[Saved, DataFrame]:
-    """``_supply`` with each chain as one edge, whose flow all its legs then carry."""
-    legs = chain_legs(arcs, stops=roots.frame.select(F.explode(F.array(*PAIR)).alias("node")))
-    narrowest = [F.min(name).alias(name) for name in ("capacity", "opposite")]
-    with arcs.sized():
-        chains = save(legs.frame.groupBy("chain").agg(*chain_ends(), *narrowest))
-        others = arcs.edges.join(legs.hinted, ROUTE, "left_anti")
-        reduced = Graph(others.unionByName(without_loops(chains.frame.drop("chain"))))
-    flows, side = _supply(reduced, roots, _full_at_sinks(reduced, roots), max_phases)
+def _carried(contraction: Contraction, flows: Saved) -> Saved:
+    """``(source, sink, chain, flow)`` for the chains in use."""
+    return save(lookup(flows.frame, contraction.chains, ROUTE).select(*PAIR, "chain", "flow"))
+
 
-    with sized_for(arcs.spark, arcs.table.rows + flows.rows):
-        flows = lookup(flows.frame, chains.select(*ROUTE, "chain"), ROUTE, "left")
-        carried = save(flows.dropna(subset="chain").select(*PAIR, "chain", "flow"))
-        parts = flows.filter("chain IS NULL"), lookup(legs.frame, carried, ["chain"])
-        spread = save_table(union_all(part.select(*PAIR, *ROUTE, "flow") for part in parts))
-        # From the start of a chain, the root reaches along it as far as its first full leg.
+def _side_along_chains(contraction: Contraction, flows: Saved, side: DataFrame) -> DataFrame:
+    """From the start of a chain, ``side`` reaches along it as far as its first full leg."""
+    legs, chains = contraction.legs, contraction.chains
+    with sized_for(flows.spark, contraction.edges.rows + legs.rows + flows.rows):
         entered = lookup(side, chains.select("src AS node", "chain"), ["node"])
-        entered = save(entered.join(carried.hinted, [*PAIR, "chain"], "left"))
+        entered = save(entered.join(_carried(contraction, flows).hinted, [*PAIR, "chain"], "left"))
         walks = lookup(legs.frame, entered, ["chain"])
         full = F.expr("max(if(capacity <= coalesce(flow, 0), left, -1)) AS full")
         walks = lookup(walks, save(walks.groupBy(*PAIR, "chain").agg(full)), [*PAIR, "chain"])
         inside = walks.filter("left > full").selectExpr(*PAIR, "dst AS node")
-        return spread, save(side.unionByName(inside).distinct()).frame
+        return save(side.unionByName(inside).distinct()).frame
 
 
 def _supply(

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.errors import NotSettledError
+from skylattice.operators.chains import relax_far
 from skylattice.operators.edges import ROUTE
 from skylattice.operators.flow import MAX_PHASES, max_flows
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
-from skylattice.plans.propagation import relax
 from skylattice.plans.sizing import sized_for
 from skylattice.sources.tables import one_row
 
@@ -153,5 +153,5 @@ def _tied_to_an_end(ample: DataFrame) -> Saved:
     both_ways = "stack(2, true, src, dst, false, dst, src) AS (is_source, src, dst)"
     ends = f"stack(2, true, '{_SOURCE}', false, '{_SINK}') AS (is_source, node)"
     seeds = save(one_row(ample.sparkSession, tied=0).selectExpr(ends, "tied"))
-    reached = relax(Graph(ample.selectExpr(both_ways), ["is_source"]), seeds, "tied", "tied")
+    reached = relax_far(Graph(ample.selectExpr(both_ways), ["is_source"]), seeds, "tied", "tied")
     return reached.select("node", "is_source")

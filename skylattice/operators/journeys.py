@@ -5,26 +5,34 @@ destination city, and nothing leads through a city. Every search advances by one
 a node sends again whenever it is reached on an earlier day than before. The labels ``(day, legs)``
 that a node has in turn are thus exactly those that no other beats in both, and each of them is
 followed up. That is why a later stopover still counts when it saves legs.
+
+A search that proves deep goes on with shortcuts along chains of airports. Labels then arrive out of
+turn, so each node keeps all that are unbeaten, at most one per day.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylattice.operators.chains import PLAIN_STEPS, leg_by_leg, with_shortcuts
 from skylattice.operators.edges import ROUTE, legs, without_loops
 from skylattice.operators.routes import SEARCH, distinct_searches
 from skylattice.operators.searches import search_in_blocks
 from skylattice.plans.checkpoints import Saved, save
+from skylattice.plans.frontier import Horizon
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import numbered
-from skylattice.plans.propagation import relax
+from skylattice.plans.propagation import propagate, relax
 from skylattice.plans.sizing import sized_for
 
 # The days of one period are the bits of a bigint.
 _PERIOD = 62
 _STEPS_PER_CHECKPOINT = 4
+_JOURNEY = ["start", "source"]
 
 # A label holds the day in its upper half and the legs in its lower, so the least label is the best.
 _DAY, _LEGS = "shiftright(label, 32)", "(label & 4294967295)"
@@ -35,9 +43,19 @@ def _lowest_bit(bits: str) -> str:
     return f"bit_count(~{bits} & ({bits} - 1))"
 
 
-_DAYS_LEFT = f"shiftright(days, int({_DAY} % {_PERIOD}))"
-_NEXT_DEPARTURE = f"if({_DAYS_LEFT} = 0, later, {_DAY} + {_lowest_bit(_DAYS_LEFT)})"
-_NEXT_LABEL = f"shiftleft({_NEXT_DEPARTURE}, 32) + {_LEGS} + 1"
+def _next_label(days: str, later: str) -> str:
+    """The label after the next flight, given an edge's row for the period of the current one."""
+    days_left = f"shiftright({days}, int({_DAY} % {_PERIOD}))"
+    departure = f"if({days_left} = 0, {later}, {_DAY} + {_lowest_bit(days_left)})"
+    return f"shiftleft({departure}, 32) + {_LEGS} + 1"
+
+
+# Of entries in the order of their days, those with fewer legs than all before them.
+_UNBEATEN = """aggregate(
+    entries,
+    slice(entries, 1, 1),
+    (kept, entry) -> if(entry.legs < element_at(kept, -1).legs, kept || array(entry), kept)
+)"""
 
 
 class Departures(Graph):
@@ -77,6 +95,12 @@ class Departures(Graph):
         period = F.expr(f"int({_DAY} div {_PERIOD})")
         return self._by_period.offers(state.withColumn("period", period), crowd)
 
+    def timetables(self) -> Graph:
+        """One row per edge, whose ``timetable`` lists ``days`` and ``later`` for each period."""
+        periods = F.sort_array(F.collect_list(F.struct("period", "days", "later")))
+        with self.sized():
+            return Graph(self.edges.groupBy(*ROUTE).agg(periods.alias("timetable")))
+
 
 def earliest_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """``(request_id, arrival_date, days_late, legs)`` for every request; nulls if none serves it.
@@ -116,20 +140,43 @@ def earliest_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _labels(departures: Departures, starts: Saved, wanted: Saved) -> DataFrame:
     """The rows of ``wanted`` that belong to these ``starts``, with the label of their city."""
-    search = ["start", "source"]
-    seeds = starts.select(*search, "source AS node", "shiftleft(bigint(start), 32) AS label")
-    targets = wanted.view(lookup(wanted.frame, starts, search, "left_semi"))
-    reached = relax(
-        departures,
-        seeds,
-        "label",
-        _NEXT_LABEL,
-        search,
-        targets=targets,
-        stride=_STEPS_PER_CHECKPOINT,
-        expected=starts.stats["reach"],
+    seeds = starts.select(*_JOURNEY, "source AS node", "shiftleft(bigint(start), 32) AS label")
+    targets = wanted.view(lookup(wanted.frame, starts, _JOURNEY, "left_semi"))
+    pace = {"stride": _STEPS_PER_CHECKPOINT, "expected": starts.stats["reach"]}
+    across = _next_label("days", "later")
+    reached = relax(departures, seeds, "label", across, _JOURNEY, PLAIN_STEPS, targets, **pace)
+    if reached.stats["fresh"]:
+        # Labels that have been replaced were followed up before, so the last one is enough.
+        labelled = reached.frame.dropna(subset="label")
+        fronts = labelled.selectExpr("*", "array(label) AS front", "array(label) AS news")
+        shortened = with_shortcuts(departures.timetables(), "timetable")
+        seeds, horizon = replace(reached, frame=fronts), Horizon(targets, _JOURNEY, "label")
+        reached = propagate(shortened, seeds, _merge_fronts, _JOURNEY, horizon=horizon, **pace)
+    labels = reached.frame.select(*_JOURNEY, "node", "label")
+    return labels.join(targets.hinted, [*_JOURNEY, "node"])
+
+
+def _merge_fronts(offers: DataFrame) -> DataFrame:
+    """Each node's ``front`` of unbeaten labels, the ``news`` among them and the best ``label``."""
+    current = f"get({{leg}}, int({_DAY} div {_PERIOD}))"
+    onward = leg_by_leg("label", _next_label(f"{current}.days", f"{current}.later"))
+    labels = offers.selectExpr(
+        *_JOURNEY,
+        "coalesce(dst, node) AS node",
+        "dst IS NOT NULL AS offered",
+        f"explode(if(dst IS NULL, front, transform(news, label -> {onward}))) AS label",
+    )
+    per_day = labels.dropna(subset="label").groupBy(*_JOURNEY, "node", F.expr(_DAY))
+    best = per_day.agg(F.expr(f"min(struct(label, offered, {_LEGS} AS legs)) AS entry"))
+    nodes = best.groupBy(*_JOURNEY, "node").agg(F.expr("sort_array(collect_list(entry)) entries"))
+    return nodes.withColumn("unbeaten", F.expr(_UNBEATEN)).selectExpr(
+        *_JOURNEY,
+        "node",
+        "unbeaten[0].label AS label",
+        "unbeaten.label AS front",
+        "filter(unbeaten, entry -> entry.offered).label AS news",
+        "array_contains(unbeaten.offered, true) AS fresh",
     )
-    return reached.frame.join(targets.hinted, [*search, "node"])
 
 
 def _calendar(dates: DataFrame) -> DataFrame:

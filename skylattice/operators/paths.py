@@ -15,18 +15,17 @@ at the one they need:
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.text import route_text
-from skylattice.operators.chains import PLAIN_STEPS, with_shortcuts
+from skylattice.operators.chains import PLAIN_STEPS, relax_far
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup, union_all
-from skylattice.plans.propagation import laid_out, relax, repeat
+from skylattice.plans.propagation import laid_out, repeat
 from skylattice.sources.tables import one_row
 
 # Joins to ancestors between two checkpoints; four of them make paths five times as long.
@@ -62,16 +61,8 @@ def shortest_distances(
         with graph.sized():
             sources = save(sources)
     seeds = sources.select(*graph.by, "source", "source AS node", "0d AS distance")
-    across = f"distance + {length}"
-    search = partial(relax, value="distance", searches=["source"], targets=targets)
-    near = search(graph, seeds, across=across, steps=PLAIN_STEPS, expected=expected)
-    if not near.stats["fresh"]:
-        return near
-    if shortened := with_shortcuts(graph, length):
-        graph, across = shortened, "aggregate(lengths, distance, (flown, leg) -> flown + leg)"
-    whole = search(graph, near, across=across, expected=expected)
-    near.discard()
-    return whole
+    across, leg = "distance + {leg}", f"double({length})"
+    return relax_far(graph, seeds, "distance", across, leg, ["source"], targets, expected)
 
 
 def shortest_trees(graph: Graph, distances: Saved) -> Saved:
@@ -116,7 +107,8 @@ def save_trees(trees: DataFrame) -> Saved:
 def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
     """``(source, node, previous, descendants)`` for the nodes that precede another in their tree.
 
-    In every step each node hands to its predecessor what it was handed in the step before.
+    In every step each node hands to its predecessor what it was handed in the step before. Trees
+    that prove deep are finished in logarithmically many passes.
     """
     search, searches = [*graph.by, "source"], trees.stats["searches"]
     with laid_out(graph, trees, ["source"], searches) as nodes:
@@ -127,6 +119,9 @@ def count_descendants(graph: Graph, trees: Saved) -> DataFrame:
     # A node that is handed nothing has no deeper descendants and is done.
     while busy := passes[-1].stats["busy"]:
         unfinished = Saved(passes[-1].frame.filter("handed > 0"), busy, passes[-1].bytes)
+        if len(passes) * _DEEP_STEPS > PLAIN_STEPS:
+            passes.append(_hand_far_up(graph, unfinished, min(busy, searches)))
+            break
         with laid_out(graph, unfinished, ["source"], min(busy, searches)) as nodes:
             passes.append(_hand_up(nodes, search, _DEEP_STEPS))
     return union_all(stored.frame for stored in passes).filter("handed = 0").drop("handed")
@@ -261,6 +256,30 @@ def _hand_up(nodes: DataFrame, search: list[str], steps: int) -> Saved:
     return save(repeat(step, nodes, steps), busy=F.expr("count_if(handed > 0)"))
 
 
+def _hand_far_up(graph: Graph, nodes: Saved, searches: int) -> Saved:
+    """All remaining steps of ``_hand_up``, for ``nodes`` that come with all their ancestors.
+
+    Before pass ``k`` a node's ``ancestor`` lies ``2**k`` levels above it, and ``handed`` adds up
+    as many levels from the node down. That is just what the ancestor lacks to cover twice as many.
+    """
+    search = [*graph.by, "source"]
+    totals = [f"{name} + coalesce(gained, 0) AS {name}" for name in ("descendants", "handed")]
+    nodes = nodes.select("*", "previous AS ancestor")
+    while nodes.stats.get("unfinished", True):
+        with laid_out(graph, nodes, ["source"], searches) as rows:
+            above = rows.selectExpr(*search, "node AS ancestor", "ancestor AS further")
+            below = rows.groupBy(*search, F.expr("ancestor AS node"))
+            doubled = (
+                _join_in_tree(graph, rows, nodes.view(above), "ancestor")
+                .join(below.agg(F.expr("sum(handed) AS gained")), [*search, "node"], "left")
+                .selectExpr(*search, "node", "previous", *totals, "further AS ancestor")
+            )
+            farther = save_table(doubled, unfinished=F.count("ancestor"))
+        nodes.discard()
+        nodes = farther
+    return nodes.select(*search, "node", "previous", "descendants", "0L AS handed")
+
+
 def _join_in_tree(graph: Graph, rows: DataFrame, table: Saved, node: str) -> DataFrame:
     """A left join on a node of the same tree. Only a large graph's trees can have hot nodes."""
     on = [*graph.by, "source", node]

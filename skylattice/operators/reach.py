@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.operators.chains import relax_far
 from skylattice.operators.degrees import HUB_PERCENTILE, hub_status
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.numbering import Numbering
@@ -14,7 +15,7 @@ from skylattice.plans.checkpoints import save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import union_all
 from skylattice.plans.ordering import total_before
-from skylattice.plans.propagation import laid_out, relax
+from skylattice.plans.propagation import laid_out
 
 UNLIMITED = 2**63 - 1
 
@@ -103,8 +104,8 @@ def nearest_hubs(graph: Graph, percentile: float = HUB_PERCENTILE) -> DataFrame:
             "airport AS node", "named_struct('distance', 0d, 'hub', airport) AS nearest"
         )
         seeds = save(hubs)
-    across = "named_struct('distance', nearest.distance + length, 'hub', nearest.hub)"
-    found = relax(graph.reversed(), seeds, "nearest", across).frame
+    across = "named_struct('distance', nearest.distance + {leg}, 'hub', nearest.hub)"
+    found = relax_far(graph.reversed(), seeds, "nearest", across, "length").frame
     found = found.select(F.col("node").alias("airport"), "nearest.hub", "nearest.distance")
     return airports.select("airport").join(found, "airport", "left")
 
@@ -132,9 +133,9 @@ def closure_detours(graph: Graph, airport: str, closed: str) -> DataFrame:
     # Two searches share the loop: one with nothing closed and one with the closure.
     with graph.sized():
         seeds = save(start.withColumn("closed", F.explode(F.lit([None, closed]))))
-    across = "if(closed IN (src, dst), NULL, distance + length)"
+    across = "if(closed IN ({leg}.src, {leg}.dst), NULL, distance + {leg}.length)"
     return (
-        relax(graph, seeds, "distance", across, ["closed"])
+        relax_far(graph, seeds, "distance", across, "struct(src, dst, length)", ["closed"])
         .frame.filter(F.col("node") != closed)
         .groupBy(F.col("node").alias("airport"))
         .agg(
@@ -151,8 +152,9 @@ def widest_routes(graph: Graph, airport: str) -> DataFrame:
     start = source_in(graph, airport).selectExpr("source AS node", f"-{UNLIMITED}L AS narrowness")
     with graph.sized():
         seeds = save(start)
-    across = "greatest(narrowness, -capacity)"
-    widest = relax(graph, seeds, "narrowness", across).frame.filter(F.col("node") != airport)
+    across = "greatest(narrowness, -{leg})"
+    reached = relax_far(graph, seeds, "narrowness", across, "capacity")
+    widest = reached.frame.filter(F.col("node") != airport)
     direct = graph.edges.filter(F.col("src") == airport).selectExpr("dst AS node", "capacity")
     return widest.join(direct, "node", "left").selectExpr(
         "node AS airport", "-narrowness AS bottleneck", "capacity AS direct_capacity"

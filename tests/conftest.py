@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from skylattice.plans import propagation
 from skylattice.plans.sizing import BROADCAST_BYTES, TASK_ROWS, settings
 from skylattice.session import build_session
 from skylattice.sources.schemas import TABLES
@@ -52,6 +53,16 @@ def either_way(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """The numbers of steps that search loops take between their checkpoints."""
+    taken, repeat = [], propagation.repeat
+    monkeypatch.setattr(
+        propagation, "repeat", lambda *given: taken.append(given[2]) or repeat(*given)
+    )
+    return taken
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())

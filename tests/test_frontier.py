@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from skylattice.operators.flow import max_flows
@@ -26,16 +25,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def steps(monkeypatch):
-    """The numbers of steps that search loops take between their checkpoints."""
-    taken, repeat = [], propagation.repeat
-    monkeypatch.setattr(
-        propagation, "repeat", lambda *given: taken.append(given[2]) or repeat(*given)
-    )
-    return taken
-
-
 def test_a_step_on_a_large_graph_moves_and_stores_only_its_frontier(spark, monkeypatch):
     # A hub with 20,000 leaves, and a tail of 8 legs that ends with a shorter way to one of them.
     leaves = spark.range(100, 20_100).selectExpr("0L AS src", "id AS dst", "50d AS length")
