@@ -145,7 +145,8 @@ def tree_stems(graph: Graph, trees: Saved, code: str = "node") -> Saved:
     while stems.stats["unfinished"]:
         with laid_out(graph, stems, ["source"], searches) as partial:
             above = partial.selectExpr(*keys, "node ancestor", "ancestor further", "path start")
-            ancestors = stems.view(above.hint("shuffle_hash"))
+            # Paths have no bound on their width, and a hash table of them could not spill.
+            ancestors = stems.view(above.hint("merge") if graph.table.small else above)
             for _ in range(_JUMPS if graph.table.small else 1):
                 partial = _join_in_tree(graph, partial, ancestors, "ancestor").selectExpr(
                     *keys, "node", "further AS ancestor", "coalesce(concat(start, path), path) path"

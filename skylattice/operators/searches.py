@@ -15,6 +15,7 @@ from skylattice.operators.paths import (
     shortest_distances,
     shortest_trees,
 )
+from skylattice.operators.regions import Regions, find_regions
 from skylattice.operators.sketches import rough_reach
 from skylattice.plans.checkpoints import Saved, discarding, save, save_results, save_table
 from skylattice.plans.graph import Graph
@@ -23,6 +24,7 @@ from skylattice.plans.sizing import task_rows
 
 # A block has about this many tasks for each core.
 _WAVES = 8
+_PAIR_BYTES = 56
 
 
 class Block:
@@ -64,13 +66,41 @@ class KnownBlock(Block):
         return save_trees(self._known)
 
 
+class RegionBlock(Block):
+    """The searches from all sources at once. Their rows are streamed, so ``pairs`` is a bound."""
+
+    def __init__(self, graph: Graph, regions: Regions, pairs: int, length: str):
+        super().__init__(graph, regions.sources, pairs, length)
+        self.regions = regions
+
+    @cached_property
+    def distances(self) -> Saved:
+        return self._trips()
+
+    @cached_property
+    def trees(self) -> Saved:
+        return self._trips("previous")
+
+    @cached_property
+    def descendants(self) -> DataFrame:
+        counted = self._trips("previous", "descendants").frame
+        return counted.filter("descendants > 0").drop("distance")
+
+    def _trips(self, *columns: str) -> Saved:
+        trips = self.regions.trips(*columns, length=self._length)
+        return Saved(trips, self._pairs, self._pairs * _PAIR_BYTES)
+
+
 def plan_blocks(graph: Graph, sources: Saved, nodes: int, length: str = "length") -> list[Block]:
     """Blocks that together search from all ``sources`` of a graph with so many ``nodes``.
 
-    Blocks and their tasks are sized by the pairs that they will hold. Unless even all conceivable
-    pairs fit into one block, that number is estimated with sketches.
+    Sources that fall into regions need only one. Otherwise blocks and their tasks are sized by the
+    pairs that they will hold. Unless even all conceivable pairs fit into one block, that number is
+    estimated with sketches.
     """
     pairs = sources.rows * nodes
+    if regions := find_regions(graph, sources):
+        return [RegionBlock(graph, regions, pairs, length)]
     if block_count(graph.spark, pairs) > 1:
         with discarding():
             reach = rough_reach(graph).withColumnRenamed("node", "source")

@@ -13,6 +13,7 @@ from skylattice.operators.paths import shortest_distances, tree_stems, with_path
 from skylattice.operators.searches import (
     Block,
     KnownBlock,
+    RegionBlock,
     block_count,
     by_source,
     plan_blocks,
@@ -71,6 +72,11 @@ class Trips:
         )
 
     def _spelled_paths(self, block: Block) -> DataFrame:
+        if isinstance(block, RegionBlock):
+            sources = self.numbering.decode(block.regions.sources, "source")
+            edges = self.numbering.decode(block.regions.edges, "src", "dst")
+            paths = replace(block.regions, sources=sources, edges=edges).trips("path")
+            return paths.toDF("src", "dst", "distance", "path")
         spelled = self.numbering.decode(block.trees.frame.withColumn("dst", F.col("node")), "dst")
         stems = tree_stems(block.graph, replace(block.trees, frame=spelled), code="dst")
         paths = self.numbering.decode(with_paths(block.graph, spelled, stems, code="dst"), "source")

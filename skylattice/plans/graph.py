@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from math import isqrt
 
@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.joins import every_part, hot_keys, part_of, salted_join, with_parts
-from skylattice.plans.sizing import group_limit, settings, sized_for, task_rows, tasks_for
+from skylattice.plans.sizing import (
+    group_limit,
+    settings,
+    sized_for,
+    small_broadcasts,
+    task_rows,
+    tasks_for,
+)
 
 
 class Graph:
@@ -54,6 +61,12 @@ class Graph:
         """A context in which shuffles are sized for about one row per edge."""
         return sized_for(self.spark, self.table.rows)
 
+    @contextmanager
+    def looping(self) -> Iterator[Graph]:
+        """This graph under ``small_broadcasts``, for a loop that has only a few rows per node."""
+        with small_broadcasts(self.spark):
+            yield Graph(self.table.view(self.edges), self.by, crowds=False)
+
     def prepare(self) -> None:
         """Lay the edges out now, so that the layout outlives a later ``discarding`` block."""
         _ = self._broadcast_ways if self.table.small else self._slices

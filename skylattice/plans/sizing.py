@@ -13,6 +13,7 @@ TASK_ROWS = "spark.skylattice.taskRows"
 
 # Below this many rows of work, starting another task costs more than it saves.
 _WORTHWHILE_ROWS = 25_000
+_REPEATED_BROADCAST_BYTES = 8 * 2**20
 
 _LOOP_SETTINGS = {
     # Size estimates mean nothing after a few iterations; loops broadcast by measured size only.
@@ -68,6 +69,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Lower the broadcast limit inside the block.
+
+    Every job collects its broadcast tables on the driver anew, so a loop pays for them many times.
+    """
+    limit = min(broadcast_limit(spark), _REPEATED_BROADCAST_BYTES)
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        yield
+
+
 @contextmanager
 def sized_for(spark: SparkSession, rows: int, work: int = 0) -> Iterator[int]:
     """Size the shuffles inside the block for a measured amount of data; yields the task count.
