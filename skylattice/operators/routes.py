@@ -4,13 +4,15 @@ A search is a day and two cities. It pairs every airport that departs under the
 day with every airport that arrives under the second. Any number of searches, on any days, are
 answered together. Each departure airport is searched from only once per day, and no farther than
 the cities that are asked for from it. The searches run in blocks of consecutive days, each on the
-routes of its own days, and only a block's best pairs outlive it.
+routes of its own days, and only a block's best pairs outlive it. Many airports are instead searched
+from in one pass over their regions, if those are small enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from skylattice.functions.text import route_text
 from skylattice.operators.edges import latest_edges, length_edges
 from skylattice.operators.flights import Day, as_date, in_window
 from skylattice.operators.paths import paths_between, shortest_distances
+from skylattice.operators.regions import Regions, find_regions
 from skylattice.operators.searches import search_in_blocks
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
@@ -65,11 +68,11 @@ def on_days_of(rows: DataFrame, searches: Saved) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Block:
-    """The finished searches from some airports, and the ``pairs`` of airports that they connect."""
+    """The ``pairs`` that some searches connect, their stored ``rows`` and the ``paths`` of any."""
 
-    graph: Graph
-    distances: Saved
     pairs: DataFrame
+    rows: int
+    paths: Callable[[DataFrame], DataFrame]
 
 
 class CityRoutes:
@@ -106,10 +109,9 @@ class CityRoutes:
         most = self.searches.rows * places**2
 
         def spell_out(block: _Block) -> DataFrame:
-            with sized_for(self.graph.spark, block.distances.rows + most):
+            with sized_for(self.graph.spark, block.rows + most):
                 chosen = save(first_places(block.pairs, SEARCH, order, places)).frame
-                ends = chosen.select(*_PAIR).distinct()
-                paths = paths_between(block.graph, block.distances, ends)
+                paths = block.paths(chosen.select(*_PAIR).distinct())
                 return lookup(chosen, save(paths.drop("distance")), _PAIR)
 
         pairs = (
@@ -130,6 +132,8 @@ class CityRoutes:
         sources = self.departures.frame.select("fly_date", "source").distinct()
         few = self.departures.rows * self.graph.table.rows <= task_rows(self.graph.spark)
         with self.graph.sized():
+            if regions := find_regions(self.graph, self.departures.view(sources)):
+                return reduce(self._search_regions(regions))
             if few:
                 sources = sources.withColumn("reach", F.lit(self.graph.table.rows))
             else:
@@ -139,26 +143,40 @@ class CityRoutes:
             shared = self.graph if self.graph.table.small else None
             return search_in_blocks(sources, lambda some: reduce(self._search(some)), shared)
 
+    def _search_regions(self, regions: Regions) -> _Block:
+        def paths(ends: DataFrame) -> DataFrame:
+            return regions.trips("path").join(save(ends).hinted, _PAIR, "left_semi")
+
+        pairs = self._pairs(regions.trips(), self.departures, self._asked(self.departures))
+        return _Block(pairs, self.graph.table.rows, paths)
+
     def _search(self, sources: Saved) -> _Block:
-        """With searches, a source meets only the cities that were asked for from its own."""
-        graph, start, end = self.graph, ["fly_date", "source"], ["fly_date", "node"]
+        graph, start = self.graph, ["fly_date", "source"]
         if not graph.table.small:
             days = F.broadcast(sources.frame.select("fly_date").distinct())
             graph = Graph(graph.edges.join(days, "fly_date", "semi"), graph.by)
         departures = self.departures.view(self.departures.frame.join(sources.hinted, start, "semi"))
-        asked = targets = None
-        if self.searches is not None:
-            asked = save(lookup(self.searches.frame, departures, _ORIGIN))
+        asked, targets = self._asked(departures), None
+        if asked is not None:
             served = lookup(asked.frame, self.arrivals, _DESTINATION)
             targets = save(served.select(*_PAIR).distinct())
         expected = sources.stats["reach"]
         distances = shortest_distances(graph, sources, targets=targets, expected=expected)
-        reached = lookup(distances.frame, self.arrivals, end)
-        if asked is None:
-            pairs = lookup(reached, departures, start).filter("origin_city != destination_city")
-        else:
-            pairs = lookup(reached, asked, [*_DESTINATION, "source"])
-        return _Block(graph, distances, pairs)
+        pairs = self._pairs(distances.frame, departures, asked)
+        return _Block(pairs, distances.rows, partial(paths_between, graph, distances))
+
+    def _asked(self, departures: Saved) -> Saved | None:
+        if self.searches is None:
+            return None
+        return save(lookup(self.searches.frame, departures, _ORIGIN))
+
+    def _pairs(self, distances: DataFrame, departures: Saved, asked: Saved | None) -> DataFrame:
+        """With searches, a source meets only the cities that were asked for from its own."""
+        reached = lookup(distances, self.arrivals, ["fly_date", "node"])
+        if asked is not None:
+            return lookup(reached, asked, [*_DESTINATION, "source"])
+        pairs = lookup(reached, departures, ["fly_date", "source"])
+        return pairs.filter("origin_city != destination_city")
 
     def _serving(self, table: DataFrame, city: list[str], airport: str) -> Saved:
         serving = table.selectExpr(*city, airport).dropna().distinct()

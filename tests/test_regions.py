@@ -87,3 +87,10 @@ def test_a_region_keeps_legs_that_add_nothing_and_sums_that_overflow():
 def test_a_region_too_large_for_a_task_is_left_to_the_joins(spark, by_regions):
     star = length_graph(spark, {("H", f"S{n}"): 1 for n in range(len(EDGES))})
     assert regions.find_regions(star, save(star.nodes().toDF("source"))) is None
+
+
+def test_the_city_matrix_takes_one_pass_over_regions(spark, by_regions):
+    table = routes.timetable(frame(spark, FLIGHTS, TABLES["flights"]))
+    found = routes.CityRoutes(table).shortest()
+    served = [(u, v) for u, v in PATHS if u != v]
+    assert sorted(rows_of(found)) == sorted((DAY, *ends, *ends, PATHS[ends][0]) for ends in served)
