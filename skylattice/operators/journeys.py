@@ -13,12 +13,15 @@ turn, so each node keeps all that are unbeaten, at most one per day.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.operators.chains import PLAIN_STEPS, leg_by_leg, with_shortcuts
 from skylattice.operators.edges import ROUTE, legs, without_loops
+from skylattice.operators.region_search import earliest_labels
+from skylattice.operators.regions import find_regions
 from skylattice.operators.routes import SEARCH, distinct_searches
 from skylattice.operators.searches import search_in_blocks
 from skylattice.plans.checkpoints import Saved, save
@@ -109,7 +112,7 @@ def earliest_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:
     landed, on the same day or later. It starts with a flight under the request's ``origin_city``,
     on its ``fly_date`` at the earliest, and ends with one under its ``destination_city``. ``legs``
     is the fewest of any journey that ends on the earliest day. All requests from one city on one
-    day share a search, which ends once it has reached all their cities.
+    day share a search.
     """
     searches = distinct_searches(requests)
     first_day = F.lit(searches.stats["first_day"])
@@ -124,12 +127,7 @@ def earliest_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:
         # A city at which nothing arrives any more must not keep a search going.
         served = lookup(dated, nodes.select("name AS node", "last_arrival"), ["node"])
         wanted = save(_encoded(served.filter("start <= last_arrival"), nodes, "source", "node"))
-        starts = wanted.frame.select("start", "source").distinct()
-
-        def search(block: Saved) -> DataFrame:
-            return _labels(departures, block, wanted)
-
-        labels = search_in_blocks(starts.withColumn("reach", F.lit(nodes.rows)), search, departures)
+        labels = _all_labels(departures, wanted, nodes.rows)
         arrivals = labels.selectExpr(*SEARCH, f"int({_DAY}) AS day", f"int({_LEGS}) AS legs")
         dates = F.broadcast(calendar.withColumnRenamed("fly_date", "arrival_date"))
         answers = save(arrivals.join(dates, "day"))
@@ -138,6 +136,20 @@ def earliest_arrivals(flights: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _all_labels(departures: Departures, wanted: Saved, nodes: int) -> DataFrame:
+    """The rows of ``wanted`` with the label of their city, by regions or else block by block."""
+    cities = save(wanted.frame.select("source").distinct())
+    links = departures.view(departures.edges.filter("period = 0"))
+    if regions := find_regions(departures, cities, links):
+        ends = wanted.frame.select(*_JOURNEY, "node")
+        asked = lookup(ends, cities.view(regions.sources), ["source"])
+        search = partial(earliest_labels, period_days=_PERIOD)
+        labels = regions.apply(search, asked, regions.edges, dict(ends.dtypes, label="bigint"))
+        return labels.join(wanted.hinted, ends.columns)
+    starts = wanted.frame.select(*_JOURNEY).distinct().withColumn("reach", F.lit(nodes))
+    return search_in_blocks(starts, lambda block: _labels(departures, block, wanted), departures)
+
+
 def _labels(departures: Departures, starts: Saved, wanted: Saved) -> DataFrame:
     """The rows of ``wanted`` that belong to these ``starts``, with the label of their city."""
     seeds = starts.select(*_JOURNEY, "source AS node", "shiftleft(bigint(start), 32) AS label")

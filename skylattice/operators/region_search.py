@@ -113,6 +113,27 @@ class _Lengths(_Region):
         return parents
 
 
+class _Timetable(_Region):
+    """A label holds the day in its upper half and the legs in its lower."""
+
+    def __init__(self, rows: pa.Table, period_days: int):
+        super().__init__(rows, ["period"])
+        self.period_days = period_days
+        self.keys = (self.src << 32) + self.edges["period"].to_numpy()
+        self.days = self.edges["days"].to_numpy()
+        self.later = self.edges["later"].fill_null(-1).to_numpy().astype(np.int64)
+
+    def ways(self, nodes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = (nodes << 32) + (labels >> 32) // self.period_days
+        return np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+
+    def across(self, labels: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        today = labels >> 32
+        left = self.days[edges] >> (today % self.period_days)
+        day = np.where(left == 0, self.later[edges], today + np.bitwise_count(~left & (left - 1)))
+        return np.where(day < 0, _UNREACHED, (day << 32) + (labels & 0xFFFFFFFF) + 1)
+
+
 def shortest_trips(rows: pa.Table, columns: Sequence[str]) -> Iterator[dict[str, pa.Array]]:
     """``source``, ``node``, ``distance`` and any of ``previous``, ``descendants`` and ``path``."""
     region = _Lengths(rows)
@@ -136,6 +157,21 @@ def shortest_trips(rows: pa.Table, columns: Sequence[str]) -> Iterator[dict[str,
             yield {**{name: values[piece] for name, values in trips.items()}, "path": paths}
 
 
+def earliest_labels(rows: pa.Table, period_days: int) -> Iterator[dict[str, pa.Array]]:
+    """The asked rows ``(start, source, node)`` that a journey serves, with its best ``label``."""
+    region = _Timetable(rows, period_days)
+    asked = region.asked.sort_by([("source", "ascending"), ("start", "ascending")])
+    journeys = (region.numbers(asked["source"]) << 32) + asked["start"].to_numpy()
+    journeys, search = np.unique(journeys, return_inverse=True)
+    node, labels = region.numbers(asked["node"]), np.full(len(asked), _UNREACHED)
+    for first, _ in region.searches(journeys >> 32, (journeys & 0xFFFFFFFF) << 32):
+        turn = slice(*np.searchsorted(search, [first, first + region.together]))
+        labels[turn] = region.labels[(search[turn] - first) * region.size + node[turn]]
+    served = (node >= 0) & (labels != _UNREACHED)
+    found = asked.append_column("label", pa.array(labels)).filter(served)
+    yield {name: found[name].combine_chunks() for name in ("start", "source", "node", "label")}
+
+
 def _jumps(parents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places that have an ancestor 1, 2, 4 and more levels up, and those ancestors."""
     above, places = parents.copy(), np.arange(len(parents))

@@ -94,3 +94,15 @@ def test_the_city_matrix_takes_one_pass_over_regions(spark, by_regions):
     found = routes.CityRoutes(table).shortest()
     served = [(u, v) for u, v in PATHS if u != v]
     assert sorted(rows_of(found)) == sorted((DAY, *ends, *ends, PATHS[ends][0]) for ends in served)
+
+
+def test_arrivals_take_one_pass_over_regions(spark, by_regions):
+    draw = random.Random(3)
+    days = [DAY + timedelta(days=number) for number in range(150)]
+    flights = [(no, *row[1:6], draw.choice(days), 1) for no, row in enumerate(FLIGHTS * 3)]
+    asked = [*PATHS, *zip(CODES, reversed(CODES))]
+    requests = [(no, draw.choice(days), *ends) for no, ends in enumerate(sorted(asked))]
+    with settings(spark, {TASK_ROWS: "1000"}):
+        tables = frame(spark, flights, TABLES["flights"]), requests_frame(spark, requests)
+        found = sorted(rows_of(journeys.earliest_arrivals(*tables)))
+    assert found == brute_force.earliest_arrivals(flights, requests)
