@@ -106,3 +106,12 @@ def test_arrivals_take_one_pass_over_regions(spark, by_regions):
         tables = frame(spark, flights, TABLES["flights"]), requests_frame(spark, requests)
         found = sorted(rows_of(journeys.earliest_arrivals(*tables)))
     assert found == brute_force.earliest_arrivals(flights, requests)
+
+
+def test_best_routes_take_their_paths_from_regions(spark, by_regions):
+    flights = frame(spark, FLIGHTS, TABLES["flights"])
+    found = routes.best_routes_for_requests(flights, requests_frame(spark, REQUESTS))
+    assert as_dict(found, "request_id", "best_route") == {
+        no: " → ".join(PATHS[u, v][1]) if (u, v) in PATHS else "No route found"
+        for no, _, u, v in REQUESTS
+    }
