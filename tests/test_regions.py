@@ -115,3 +115,12 @@ def test_best_routes_take_their_paths_from_regions(spark, by_regions):
         no: " → ".join(PATHS[u, v][1]) if (u, v) in PATHS else "No route found"
         for no, _, u, v in REQUESTS
     }
+
+
+def test_a_batch_of_requests_is_answered_from_the_regions_of_each_day(spark, by_regions):
+    later = DAY + timedelta(days=1)
+    flights = [*FLIGHTS, (-1, "N7é0", "END", "N7é0", "END", 9.0, later, 1)]
+    table = routes.timetable(frame(spark, flights, TABLES["flights"]))
+    requests = requests_frame(spark, [*REQUESTS, (-1, later, "N7é0", "END")])
+    expected = {no: PATHS.get((u, v), [None])[0] for no, _, u, v in REQUESTS} | {-1: 9.0}
+    assert as_dict(routes.answer_requests(table, requests), "request_id", "distance") == expected
