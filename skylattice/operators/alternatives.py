@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylattice.operators.chains import relax_far
 from skylattice.operators.edges import ROUTE
 from skylattice.operators.numbering import Numbering
 from skylattice.operators.paths import paths_between, shortest_distances
@@ -21,6 +22,7 @@ from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places, numbered
 from skylattice.plans.propagation import relax
+from skylattice.plans.sizing import small_broadcasts, tasks_for
 
 ALTERNATIVES = 5
 
@@ -39,7 +41,10 @@ def alternative_routes(graph: Graph, pairs: DataFrame, places: int = ALTERNATIVE
     numbering, distinct = Numbering(graph), pairs.select(*_ENDS).distinct()
     with graph.sized():
         wanted = numbering.encode(distinct.filter("from_airport != to_airport"), *_ENDS)
-        best = _best(numbering.graph, save(wanted.dropna()), places)
+        wanted = save(wanted.dropna())
+        usable = _reached_part(numbering.graph, wanted)
+        with small_broadcasts(graph.spark), usable.sized():
+            best = _best(usable, wanted, places)
         stops = best.select(*_ENDS, "place", "distance", F.posexplode("path").alias("no", "stop"))
         path = F.sort_array(F.collect_list(F.struct("no", "stop")))["stop"].alias("path")
         spelled = numbering.decode(stops, *_ENDS, "stop").groupBy(*_ENDS, "place", "distance")
@@ -50,6 +55,14 @@ def alternative_routes(graph: Graph, pairs: DataFrame, places: int = ALTERNATIVE
     return lookup(pairs, found, _ENDS).select(*pairs.columns, "place", "path", "distance")
 
 
+def _reached_part(graph: Graph, pairs: Saved) -> Graph:
+    """The edges that an itinerary can use at all; every round would carry the others along."""
+    if tasks_for(graph.spark, graph.table.rows) == 1:
+        return graph
+    seeds = save(pairs.frame.selectExpr("from_airport AS node", "0 AS mark").distinct())
+    return graph.leaving(relax_far(graph, seeds, "mark", across="mark").frame.select("node"))
+
+
 def _best(graph: Graph, pairs: Saved, places: int) -> DataFrame:
     wanted = pairs.select("from_airport AS source", "to_airport AS node")
     distances = shortest_distances(graph, wanted.frame.select("source").distinct(), targets=wanted)

@@ -124,3 +124,15 @@ def test_a_batch_of_requests_is_answered_from_the_regions_of_each_day(spark, by_
     requests = requests_frame(spark, [*REQUESTS, (-1, later, "N7é0", "END")])
     expected = {no: PATHS.get((u, v), [None])[0] for no, _, u, v in REQUESTS} | {-1: 9.0}
     assert as_dict(routes.answer_requests(table, requests), "request_id", "distance") == expected
+
+
+def test_alternatives_carry_only_the_edges_that_their_origins_reach(spark, by_regions, monkeypatch):
+    carried, best = [], alternatives._best
+    monkeypatch.setattr(
+        alternatives, "_best", lambda *given: carried.append(given[0].table.rows) or best(*given)
+    )
+    pairs = [(1, "N7é0", "END"), (2, "N7é0", "N1é0"), (3, "N7é0", "N7é1")]
+    table = frame(spark, pairs, TABLES["airport_pairs"])
+    found = alternatives.alternative_routes(length_graph(spark, EDGES), table, places=2)
+    laws.assert_alternatives(found, EDGES, pairs, 2)
+    assert carried == [sum(("N7é0", src) in PATHS for src, _ in EDGES)]
