@@ -47,7 +47,8 @@ def rough_reach(graph: Graph) -> DataFrame:
     sending = f"if({grew}, {_ESTIMATE}, {sent}) AS sent"
     merge = merge_by(graph, [], _UNION, sending, f"{grew} AS fresh")
     seeds = _own_sketches(graph, ROUGH_PRECISION).select("*", "1L AS sent")
-    grown = propagate(graph.reversed(), seeds, merge).frame
+    with graph.reversed().looping() as backward:
+        grown = propagate(backward, seeds, merge).frame
     return grown.select("node", F.hll_sketch_estimate("sketch").alias("reach"))
 
 
