@@ -13,6 +13,7 @@ from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.propagation import laid_out
+from skylattice.plans.sizing import small_broadcasts
 
 # The share of an airport's rank that follows its routes, and the standard number of updates.
 DAMPING = 0.85
@@ -61,7 +62,7 @@ def _iterate(graph: Graph, airports: Saved, damping: float, iterations: int) ->
     earlier = F.expr("max(if(jump > 0, rank, NULL)) AS earlier")
     change = F.expr("max(abs(rank - earlier) / rank)")
     for done in range(0, iterations, _ITERATIONS_PER_CHECKPOINT):
-        with laid_out(links, ranks) as frame:
+        with small_broadcasts(graph.spark), laid_out(links, ranks) as frame:
             for _ in range(min(_ITERATIONS_PER_CHECKPOINT, iterations - done)):
                 frame = links.follow(frame).groupBy(receiver).agg(rank, earlier)
             advanced = save(frame, change=change, total=F.sum("rank"))
@@ -88,7 +89,7 @@ def _links(graph: Graph, airports: Saved, damping: float) -> Graph:
     """
     senders = airports.select(*graph.by, "airport AS src", "node", "out_degree")
     receivers = airports.select(*graph.by, "airport AS dst", "node AS receiver")
-    with graph.sized():
+    with small_broadcasts(graph.spark), graph.sized():
         routes = lookup(graph.edges, senders, [*graph.by, "src"])
         routes = lookup(routes, receivers, [*graph.by, "dst"]).selectExpr(
             "node AS src", "receiver AS dst", f"{damping}d / out_degree AS share", "0d AS jump"

@@ -44,3 +44,10 @@ def test_rough_reach_leaves_the_edges_on_the_executors(spark, plans_of):
     found = rough_reach(length_graph(spark, "A>B B>C"))
     assert as_dict(found, "node", "reach") == {"A": 3, "B": 2, "C": 1}
     assert_no_broadcast(plans)
+
+
+def test_pagerank_leaves_the_links_on_the_executors(spark, plans_of):
+    plans = plans_of(pagerank, "change")
+    found = pagerank.pagerank(length_graph(spark, "A>B"), iterations=2)
+    assert as_dict(found, "airport", "pagerank") == pytest.approx({"A": 0.075, "B": 0.13875})
+    assert_no_broadcast(plans)
