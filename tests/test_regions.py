@@ -136,3 +136,9 @@ def test_alternatives_carry_only_the_edges_that_their_origins_reach(spark, by_re
     found = alternatives.alternative_routes(length_graph(spark, EDGES), table, places=2)
     laws.assert_alternatives(found, EDGES, pairs, 2)
     assert carried == [sum(("N7é0", src) in PATHS for src, _ in EDGES)]
+
+
+def test_closeness_is_summed_from_regions(spark, by_regions):
+    found = centrality.closeness(Trips(length_graph(spark, EDGES)))
+    expected = pytest.approx(brute_force.closeness(PATHS))
+    assert as_dict(found, "airport", "closeness_centrality") == expected
