@@ -32,6 +32,7 @@ from skylattice.operators.sketches import day_summaries, window_estimates
 from skylattice.plans.background import alongside
 from skylattice.plans.checkpoints import discarding, keep_result_only
 from skylattice.plans.graph import Graph
+from skylattice.plans.sizing import small_broadcasts
 from skylattice.sources.airport_files import read_register
 from skylattice.sources.flight_records import read_flights, read_network, read_window
 from skylattice.sources.tables import (
@@ -140,7 +141,7 @@ def analyse_graph(
     between ``source`` and ``sink``. The graph is read once, so all five see the same merge.
     """
     network = Graph(length_edges(read_network(spark, graph_dir)))
-    with alongside(network, pagerank) as ranks:
+    with small_broadcasts(spark), alongside(network, pagerank) as ranks:
         distances = shortest_distances(network, source_in(network, origin)).frame
         studies = [
             weak_components(network.edges).membership(),

@@ -51,3 +51,12 @@ def test_pagerank_leaves_the_links_on_the_executors(spark, plans_of):
     found = pagerank.pagerank(length_graph(spark, "A>B"), iterations=2)
     assert as_dict(found, "airport", "pagerank") == pytest.approx({"A": 0.075, "B": 0.13875})
     assert_no_broadcast(plans)
+
+
+def test_the_studies_of_a_stored_graph_leave_it_on_the_executors(spark, plans_of, tmp_path):
+    data = write_folder(tmp_path, {"flights": flight_rows("A>B:2 B>C:3")})
+    build_graph(spark, f"{data}/flights.parquet", f"{data}/graph")
+    plans = plans_of(propagation, "fresh")
+    found = network.analyse_graph(spark, f"{data}/graph", "A", "A", "C", f"{data}/out")
+    assert as_dict(found, "airport", "distance") == {"A": 0, "B": 2, "C": 5}
+    assert_no_broadcast(plans)
