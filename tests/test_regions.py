@@ -142,3 +142,10 @@ def test_closeness_is_summed_from_regions(spark, by_regions):
     found = centrality.closeness(Trips(length_graph(spark, EDGES)))
     expected = pytest.approx(brute_force.closeness(PATHS))
     assert as_dict(found, "airport", "closeness_centrality") == expected
+
+
+def test_route_usage_is_counted_from_regions(spark, by_regions):
+    used = Counter(leg for _, path in PATHS.values() for leg in pairwise(path))
+    expected = [(u, v, used[u, v], PATHS[u, v][0] < n) for (u, v), n in EDGES.items() if u != v]
+    found = centrality.route_betweenness(Trips(length_graph(spark, EDGES)))
+    assert sorted(rows_of(found)) == sorted(expected)
