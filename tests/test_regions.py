@@ -149,3 +149,9 @@ def test_route_usage_is_counted_from_regions(spark, by_regions):
     expected = [(u, v, used[u, v], PATHS[u, v][0] < n) for (u, v), n in EDGES.items() if u != v]
     found = centrality.route_betweenness(Trips(length_graph(spark, EDGES)))
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_trip_percentiles_are_taken_from_regions(spark, by_regions):
+    lengths = sorted(distance for distance, _ in PATHS.values() if distance)
+    found = estimates.trip_percentiles(length_graph(spark, EDGES), [50])
+    assert rows_of(found) == [(50, lengths[len(lengths) // 2])]
