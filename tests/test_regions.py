@@ -155,3 +155,9 @@ def test_trip_percentiles_are_taken_from_regions(spark, by_regions):
     lengths = sorted(distance for distance, _ in PATHS.values() if distance)
     found = estimates.trip_percentiles(length_graph(spark, EDGES), [50])
     assert rows_of(found) == [(50, lengths[len(lengths) // 2])]
+
+
+def test_stopovers_are_counted_from_regions(spark, by_regions):
+    found = centrality.betweenness(Trips(length_graph(spark, EDGES)))
+    expected = dict.fromkeys(CODES, 0) | brute_force.paths_through(PATHS)
+    assert as_dict(found, "airport", "paths_through") == expected
