@@ -20,6 +20,7 @@ from skylattice.operators.edges import both_ways, without_loops
 from skylattice.plans.checkpoints import Saved, save, save_table
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
+from skylattice.plans.sizing import small_broadcasts
 
 _MOVING_SHARE = 0.6
 _SWEEPS_PER_TABLE = 4
@@ -61,12 +62,14 @@ def _move_nodes(
     graph: Graph, total_weight: int, tolerance: float, seeds: Iterable[int]
 ) -> tuple[Saved, bool]:
     """``(node, community)`` once the nodes, at first alone, settle, and whether any moved."""
-    with graph.sized():
+    with small_broadcasts(graph.spark), graph.sized():
         alone = graph.edges.groupBy(F.col("src").alias("node")).agg(F.expr("sum(weight) strength"))
         stored = members = save(alone.withColumn("community", F.col("node")))
         for sweep, seed in enumerate(seeds, start=1):
             store = save if sweep % _SWEEPS_PER_TABLE else save_table
-            choices = store(_choices(graph, members, total_weight), gain=F.sum("gain"))
+            totals = _totals(members)
+            choices = store(_choices(graph, members, totals, total_weight), gain=F.sum("gain"))
+            totals.discard()
             stored.discard()
             if (choices.stats["gain"] or 0) <= tolerance:
                 return choices, sweep > 1
@@ -77,18 +80,26 @@ def _move_nodes(
     raise NotSettledError("The communities have not settled within the sweeps allowed")
 
 
-def _choices(graph: Graph, members: Saved, total_weight: int) -> DataFrame:
+def _totals(members: Saved) -> Saved:
+    """Each community's ``total`` strength; where joins are shuffled, the ``most`` is measured."""
+    totals = members.frame.groupBy(F.expr("community AS option")).agg(F.expr("sum(strength) total"))
+    return members.view(totals) if members.small else save(totals, most=F.max("total"))
+
+
+def _choices(graph: Graph, members: Saved, totals: Saved, total_weight: int) -> DataFrame:
     """Each member with its ``choice``: the community with the most ``gain`` in modularity."""
+    # A community is an option only for its members and their neighbours.
+    most = 2 * totals.stats.get("most", 0)
     neighbours = members.select("node AS dst", "community AS option")
-    ties = lookup(without_loops(graph.edges), neighbours, ["dst"])
+    ties = lookup(without_loops(graph.edges), neighbours, ["dst"], most=most)
     options = (
         ties.selectExpr("src AS node", "option", "weight")
         .unionByName(members.frame.selectExpr("node", "community AS option", "0L AS weight"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = members.frame.groupBy(F.expr("community AS option")).agg(F.expr("sum(strength) total"))
-    options = lookup(lookup(options, members.view(totals), ["option"]), members, ["node"])
+    options = lookup(options, totals, ["option"], most=most)
+    options = lookup(options, members, ["node"], most=most)
     home, strength = F.col("option") == F.col("community"), F.col("strength")
     others = F.col("total") - F.when(home, strength).otherwise(0)
     gain = F.col("weight") - strength * (others / total_weight)

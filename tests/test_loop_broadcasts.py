@@ -60,3 +60,11 @@ def test_the_studies_of_a_stored_graph_leave_it_on_the_executors(spark, plans_of
     found = network.analyse_graph(spark, f"{data}/graph", "A", "A", "C", f"{data}/out")
     assert as_dict(found, "airport", "distance") == {"A": 0, "B": 2, "C": 5}
     assert_no_broadcast(plans)
+
+
+def test_communities_leave_their_members_on_the_executors(spark, plans_of):
+    plans = plans_of(communities, "gain")
+    edges = dict.fromkeys([*combinations("ABC", 2), *combinations("XYZ", 2), ("C", "X")], 1)
+    found = communities.communities(length_graph(spark, edges).edges)
+    assert as_dict(found, "airport", "community") == dict(zip("ABCXYZ", "AAAXXX"))
+    assert_no_broadcast(plans)
