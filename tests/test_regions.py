@@ -161,3 +161,10 @@ def test_stopovers_are_counted_from_regions(spark, by_regions):
     found = centrality.betweenness(Trips(length_graph(spark, EDGES)))
     expected = dict.fromkeys(CODES, 0) | brute_force.paths_through(PATHS)
     assert as_dict(found, "airport", "paths_through") == expected
+
+
+def test_sampled_stopovers_are_counted_from_regions(spark, by_regions):
+    through, pairs = brute_force.paths_through(PATHS), centrality.other_pairs(len(CODES))
+    found = estimates.approximate_betweenness(length_graph(spark, EDGES))
+    expected = pytest.approx({code: through[code] / pairs for code in CODES})
+    assert as_dict(found, "airport", "betweenness_estimate") == expected
