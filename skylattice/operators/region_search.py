@@ -153,10 +153,27 @@ def shortest_trips(rows: pa.Table, columns: Sequence[str]) -> Iterator[dict[str,
         if "path" not in columns:
             yield trips
             continue
-        for piece, paths in _paths(parents, trips["node"]):
+        for piece, paths in _paths(parents, trips["node"], np.arange(len(cells))):
             yield {**{name: values[piece] for name, values in trips.items()}, "path": paths}
 
 
+def asked_paths(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
+    """The ``path`` of each asked row ``(source, node)`` that has one."""
+    region = _Lengths(rows)
+    starts, ends = (region.numbers(region.asked[name]) for name in ("source", "node"))
+    sources, search = np.unique(starts[ends >= 0], return_inverse=True)
+    wanted = np.sort(search * region.size + ends[ends >= 0])
+    for first, cells in region.searches(sources, np.zeros_like(sources)):
+        pairs = cells + first * region.size
+        turn = slice(*np.searchsorted(wanted, [pairs[0], pairs[-1] + 1]))
+        if not len(places := np.flatnonzero(np.isin(pairs, wanted[turn]))):
+            continue
+        names = region.names.take(cells % region.size)
+        for piece, paths in _paths(region.parents(cells), names, places):
+            source = region.names.take(sources[pairs[places[piece]] // region.size])
+            yield {"source": source, "node": names.take(places[piece]), "path": paths}
+
+
 def earliest_labels(rows: pa.Table, period_days: int) -> Iterator[dict[str, pa.Array]]:
     """The asked rows ``(start, source, node)`` that a journey serves, with its best ``label``."""
     region = _Timetable(rows, period_days)
@@ -187,14 +204,17 @@ def _descendants(parents: np.ndarray) -> np.ndarray:
     return sizes - 1
 
 
-def _paths(parents: np.ndarray, names: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+def _paths(
+    parents: np.ndarray, names: pa.Array, ends: np.ndarray
+) -> Iterator[tuple[slice, pa.Array]]:
     stops = np.ones_like(parents)
     for places, ancestors in _jumps(parents):
         stops[places] += stops[ancestors]
+    stops = stops[ends]
     for piece in _pieces(stops):
         offsets = np.concatenate([[0], stops[piece].cumsum()])
         listed = np.empty(offsets[-1], np.int64)
-        places, slots = np.arange(piece.start, piece.stop), offsets[1:] - 1
+        places, slots = ends[piece], offsets[1:] - 1
         while len(places):
             listed[slots] = places
             onward = parents[places] >= 0

@@ -45,9 +45,13 @@ class Regions:
     by: list[str]
     count: int
 
+    @property
+    def _node(self) -> str:
+        return self.sources.schema["source"].dataType.simpleString()
+
     def trips(self, *columns: str, length: str = "length") -> DataFrame:
         """The rows of ``shortest_distances``, and any of previous, descendants and path."""
-        node = self.sources.schema["source"].dataType.simpleString()
+        node = self._node
         kinds = {"previous": node, "descendants": "bigint", "path": f"array<{node}>"}
         fields = {"source": node, "node": node, "distance": "double"}
         fields |= {name: kinds[name] for name in columns}
@@ -55,6 +59,13 @@ class Regions:
         search = partial(region_search.shortest_trips, columns=columns)
         return self.apply(search, self.sources, edges, fields)
 
+    def paths(self, pairs: DataFrame) -> DataFrame:
+        """The ``path`` of distinct ``(source, node)`` pairs alone; unreachable pairs go."""
+        # A source has at most one pair for each node.
+        asked = pairs.join(self.sources, [*self.by, "source"])
+        fields = {"source": self._node, "node": self._node, "path": f"array<{self._node}>"}
+        return self.apply(region_search.asked_paths, asked, self.edges, fields)
+
     def apply(
         self,
         search: Callable[[pa.Table], Iterator[dict[str, pa.Array]]],

@@ -27,7 +27,7 @@ from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
 from skylattice.plans.joins import lookup
 from skylattice.plans.ordering import first_places
-from skylattice.plans.sizing import sized_for, task_rows
+from skylattice.plans.sizing import sized_for, small_broadcasts, task_rows
 from skylattice.sources.tables import one_row
 
 SEARCH = ["fly_date", "origin_city", "destination_city"]
@@ -112,7 +112,7 @@ class CityRoutes:
             with sized_for(self.graph.spark, block.rows + most):
                 chosen = save(first_places(block.pairs, SEARCH, order, places)).frame
                 paths = block.paths(chosen.select(*_PAIR).distinct())
-                return lookup(chosen, save(paths.drop("distance")), _PAIR)
+                return _with_answers(chosen, paths.drop("distance"), _PAIR)
 
         pairs = (
             self._connected_pairs(spell_out)
@@ -144,11 +144,8 @@ class CityRoutes:
             return search_in_blocks(sources, lambda some: reduce(self._search(some)), shared)
 
     def _search_regions(self, regions: Regions) -> _Block:
-        def paths(ends: DataFrame) -> DataFrame:
-            return regions.trips("path").join(save(ends).hinted, _PAIR, "left_semi")
-
         pairs = self._pairs(regions.trips(), self.departures, self._asked(self.departures))
-        return _Block(pairs, self.graph.table.rows, paths)
+        return _Block(pairs, self.graph.table.rows, regions.paths)
 
     def _search(self, sources: Saved) -> _Block:
         graph, start = self.graph, ["fly_date", "source"]
@@ -205,7 +202,7 @@ def best_routes_for_requests(
     """The ``places`` shortest routes for every request; equal requests share one search."""
     searches = distinct_searches(requests)
     routes = CityRoutes(timetable(on_days_of(flights, searches)), searches).best(places)
-    return lookup(requests, save(routes), SEARCH).drop(*SEARCH)
+    return _with_answers(requests, routes, SEARCH).drop(*SEARCH)
 
 
 def answer_requests(table: DataFrame, requests: DataFrame) -> DataFrame:
@@ -214,3 +211,12 @@ def answer_requests(table: DataFrame, requests: DataFrame) -> DataFrame:
     outcomes = CityRoutes(on_days_of(table, searches), searches).outcomes()
     answers = lookup(requests, save(outcomes), SEARCH, "left").fillna({"outcome": "no_service"})
     return answers.select("request_id", "outcome", *_PAIR_NAMES.values(), "distance")
+
+
+def _with_answers(
+    rows: DataFrame, answers: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Answers are about as many as the ``rows`` that ask, so only a few are worth a broadcast."""
+    stored = save(answers)
+    with small_broadcasts(stored.spark):
+        return lookup(rows, stored, on, how)

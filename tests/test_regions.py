@@ -53,6 +53,22 @@ def by_regions(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def in_turns(monkeypatch):
+    """Gives the rows of a search on the whole network, made a few sources and edges at a time."""
+    monkeypatch.setattr(region_search, "_CELLS", 500)
+    monkeypatch.setattr(region_search, "_PIECE", 3)
+    ends = dict.fromkeys(["src", "dst", "source", "node"], pa.string())
+    schema = pa.schema(ends | {"length": pa.float64(), "weight": pa.int64()})
+    edges = [{"src": u, "dst": v, "length": n} for (u, v), n in EDGES.items()]
+
+    def run(search, asked, **options):
+        pieces = search(pa.Table.from_pylist(edges + asked, schema), **options)
+        return [row for piece in pieces for row in rows_of(pa.table(piece))]
+
+    return run
+
+
 def requests_frame(spark, rows):
     return frame(spark, rows, TABLES["route_requests"])
 
@@ -168,3 +184,24 @@ def test_sampled_stopovers_are_counted_from_regions(spark, by_regions):
     found = estimates.approximate_betweenness(length_graph(spark, EDGES))
     expected = pytest.approx({code: through[code] / pairs for code in CODES})
     assert as_dict(found, "airport", "betweenness_estimate") == expected
+
+
+def test_best_routes_spell_out_only_the_chosen_paths(spark, by_regions, monkeypatch):
+    streamed, trips = [], regions.Regions.trips
+    monkeypatch.setattr(
+        regions.Regions, "trips", lambda *given: streamed.append(given[1:]) or trips(*given)
+    )
+    requests = [(no, DAY, *ends) for no, ends in enumerate(sorted(EDGES)[::2])]
+    flights = frame(spark, FLIGHTS, TABLES["flights"])
+    found = routes.best_routes_for_requests(flights, requests_frame(spark, requests))
+    expected = {no: " → ".join(PATHS[u, v][1]) for no, _, u, v in requests}
+    assert as_dict(found, "request_id", "best_route") == expected
+    assert streamed == [()]
+
+
+def test_asked_paths_are_found_in_turns_and_pieces(in_turns):
+    pairs = {*sorted(PATHS)[::3], *zip(CODES, reversed(CODES)), ("N7é0", "UNKNOWN")}
+    found = in_turns(region_search.asked_paths, [{"source": u, "node": v} for u, v in pairs])
+    assert sorted(found) == [(*pair, PATHS[pair][1]) for pair in sorted(pairs & set(PATHS))]
+    assert in_turns(region_search.asked_paths, [{"source": "END", "node": "N7é0"}]) == []
+    assert in_turns(region_search.asked_paths, []) == []
