@@ -113,7 +113,8 @@ def find_regions(graph: Graph, sources: Saved, links: Graph | None = None) -> Re
     if not stored:
         return None
     dealt, edges = stored
-    most = edges.frame.groupBy("region").count().agg(F.max("count")).first()[0] or 0
+    # A task holds the graphs of its region one after another.
+    most = edges.frame.groupBy("region", *graph.by).count().agg(F.max("count")).first()[0] or 0
     if most <= allowed:
         return Regions(dealt.frame, edges.frame, graph.by, count)
     dealt.discard()

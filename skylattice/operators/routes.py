@@ -209,7 +209,7 @@ def answer_requests(table: DataFrame, requests: DataFrame) -> DataFrame:
     """One answer per request from a ``timetable``: the shortest distance or why there is none."""
     searches = distinct_searches(requests)
     outcomes = CityRoutes(on_days_of(table, searches), searches).outcomes()
-    answers = lookup(requests, save(outcomes), SEARCH, "left").fillna({"outcome": "no_service"})
+    answers = _with_answers(requests, outcomes, SEARCH, "left").fillna({"outcome": "no_service"})
     return answers.select("request_id", "outcome", *_PAIR_NAMES.values(), "distance")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from math import inf
 
 import pyarrow as pa
@@ -205,3 +205,15 @@ def test_asked_paths_are_found_in_turns_and_pieces(in_turns):
     assert sorted(found) == [(*pair, PATHS[pair][1]) for pair in sorted(pairs & set(PATHS))]
     assert in_turns(region_search.asked_paths, [{"source": "END", "node": "N7é0"}]) == []
     assert in_turns(region_search.asked_paths, []) == []
+
+
+def test_days_that_each_fit_a_task_are_answered_from_regions(spark, by_regions):
+    spokes = [f"S{n}" for n in range(len(EDGES) * 2 // 5)]
+    days = [DAY + timedelta(days=number) for number in range(3)]
+    star = [ends for spoke in spokes for ends in (("H", spoke), (spoke, "H"))]
+    flown = enumerate(product(star, days))
+    flights = [(no, *ends, *ends, float(day.day), day, 1) for no, (ends, day) in flown]
+    requests = [(no, day, spoke, "H") for no, (day, spoke) in enumerate(product(days, spokes))]
+    table = routes.timetable(frame(spark, flights, TABLES["flights"]))
+    found = routes.answer_requests(table, requests_frame(spark, requests))
+    assert as_dict(found, "request_id", "distance") == {no: day.day for no, day, *_ in requests}
