@@ -14,7 +14,7 @@ from skylattice.operators.degrees import degrees, with_degree_centrality
 from skylattice.operators.edges import ROUTE, without_loops
 from skylattice.operators.pagerank import pagerank
 from skylattice.operators.paths import source_in
-from skylattice.operators.searches import Block
+from skylattice.operators.searches import Block, RegionBlock
 from skylattice.operators.trips import Trips
 from skylattice.plans.background import alongside
 from skylattice.plans.graph import Graph
@@ -24,6 +24,8 @@ from skylattice.plans.ordering import first_places
 MEASURES = ["betweenness_centrality", "closeness_centrality", "degree_centrality", "pagerank"]
 LEADERS = 5
 
+_CLOSENESS = "try_divide(reachable, total_distance) AS closeness_centrality"
+
 
 def betweenness(trips: Trips) -> DataFrame:
     """How many chosen paths pass through each airport, and their share of all possible pairs.
@@ -60,6 +62,8 @@ def closeness(trips: Trips) -> DataFrame:
 
 def reach_of_sources(block: Block) -> DataFrame:
     """The closeness of each ``node`` that is a source of ``block`` and reaches another."""
+    if isinstance(block, RegionBlock):
+        return block.regions.node_sums().selectExpr("*", _CLOSENESS)
     trips = block.distances.frame.filter("node != source")
     return trips.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("reachable"),

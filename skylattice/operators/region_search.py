@@ -174,6 +174,24 @@ def asked_paths(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
             yield {"source": source, "node": names.take(places[piece]), "path": paths}
 
 
+def node_sums(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
+    """The number, total and greatest distance of the trips that start at each ``node``."""
+    region = _Lengths(rows)
+    sources = region.numbers(region.asked["source"])
+    reachable = np.zeros(region.size, np.int64)
+    total, farthest = np.zeros((2, region.size))
+    for first, cells in region.searches(sources, np.zeros_like(sources)):
+        search, node = np.divmod(cells, region.size)
+        source, distance = sources[first + search], region.labels[cells].view(np.float64)
+        np.add.at(reachable, source[node != source], 1)
+        np.maximum.at(farthest, source, distance)
+        with np.errstate(over="ignore"):
+            np.add.at(total, source, distance)
+    sums = {"reachable": reachable, "total_distance": total, "farthest_distance": farthest}
+    kept = np.flatnonzero(reachable)
+    yield {"node": region.names.take(kept)} | {name: pa.array(sums[name][kept]) for name in sums}
+
+
 def earliest_labels(rows: pa.Table, period_days: int) -> Iterator[dict[str, pa.Array]]:
     """The asked rows ``(start, source, node)`` that a journey serves, with its best ``label``."""
     region = _Timetable(rows, period_days)

@@ -2,7 +2,7 @@
 
 Searching by joins carries every pair found so far through every step. Here the joins only find out
 which edges a region needs, at about one row per node. Those edges are shuffled to the region's
-task once, and its pairs stream out of it without being stored.
+task once, and its pairs are summed there or stream out of it without being stored.
 """
 
 from __future__ import annotations
@@ -66,6 +66,12 @@ class Regions:
         fields = {"source": self._node, "node": self._node, "path": f"array<{self._node}>"}
         return self.apply(region_search.asked_paths, asked, self.edges, fields)
 
+    def node_sums(self) -> DataFrame:
+        """``(node, reachable, total_distance, farthest_distance)`` for sources that reach others."""
+        fields = {"node": self._node, "reachable": "bigint"}
+        fields |= {"total_distance": "double", "farthest_distance": "double"}
+        return self.apply(region_search.node_sums, self.sources, self.edges, fields)
+
     def apply(
         self,
         search: Callable[[pa.Table], Iterator[dict[str, pa.Array]]],
@@ -79,7 +85,8 @@ class Regions:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             region = pa.Table.from_batches(batches)
             for found in search(region):
-                graph = {name: pa.repeat(region[name][0], len(found["source"])) for name in by}
+                count = len(next(iter(found.values())))
+                graph = {name: pa.repeat(region[name][0], count) for name in by}
                 yield pa.RecordBatch.from_pydict(graph | {name: found[name] for name in fields})
 
         rows = edges.unionByName(asked, allowMissingColumns=True)

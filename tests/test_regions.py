@@ -26,7 +26,15 @@ from skylattice.plans.checkpoints import save
 from skylattice.plans.sizing import TASK_ROWS, settings
 from skylattice.sources.schemas import TABLES
 from tests import brute_force, laws
-from tests.support import as_dict, frame, length_graph, parse_edges, random_edges, rows_of
+from tests.support import (
+    as_dict,
+    assert_same_rows,
+    frame,
+    length_graph,
+    parse_edges,
+    random_edges,
+    rows_of,
+)
 
 DAY = date(2024, 3, 15)
 
@@ -53,6 +61,12 @@ def by_regions(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def sums_only(by_regions, monkeypatch):
+    """No region may hand out a row for each pair."""
+    monkeypatch.delattr(regions.Regions, "trips")
+
+
 @pytest.fixture
 def in_turns(monkeypatch):
     """Gives the rows of a search on the whole network, made a few sources and edges at a time."""
@@ -217,3 +231,12 @@ def test_days_that_each_fit_a_task_are_answered_from_regions(spark, by_regions):
     table = routes.timetable(frame(spark, flights, TABLES["flights"]))
     found = routes.answer_requests(table, requests_frame(spark, requests))
     assert as_dict(found, "request_id", "distance") == {no: day.day for no, day, *_ in requests}
+
+
+def test_closeness_takes_only_sums_out_of_regions(spark, sums_only):
+    expected = []
+    for code in CODES:
+        trips = [distance for (u, v), (distance, _) in PATHS.items() if u == code != v]
+        total, farthest = float(sum(trips)), max(trips, default=0.0)
+        expected.append((code, len(trips), total, farthest, len(trips) / (total or 1)))
+    assert_same_rows(rows_of(centrality.closeness(Trips(length_graph(spark, EDGES)))), expected)
