@@ -138,6 +138,8 @@ def _betweenness(trips: Trips, stopovers: DataFrame) -> DataFrame:
 
 def _route_usage(block: Block) -> DataFrame:
     """Rows with the ``paths`` that use a route, and rows with the ``distance`` between its ends."""
+    if isinstance(block, RegionBlock):
+        return block.regions.edge_sums()
     last_legs = block.trees.frame.selectExpr("previous AS src", "node AS dst", "1L AS paths")
     earlier_legs = block.descendants.selectExpr("previous src", "node dst", "descendants paths")
     usage = last_legs.unionByName(earlier_legs).groupBy(*ROUTE).agg(F.sum("paths").alias("paths"))

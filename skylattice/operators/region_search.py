@@ -80,7 +80,7 @@ class _Lengths(_Region):
     """A label holds the bits of a distance, which order as the distances do."""
 
     def __init__(self, rows: pa.Table):
-        super().__init__(rows)
+        super().__init__(rows, ["dst"])
         self.first = np.searchsorted(self.src, np.arange(self.size + 1))
         self.length = self.edges["length"].to_numpy()
 
@@ -192,6 +192,25 @@ def node_sums(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
     yield {"node": region.names.take(kept)} | {name: pa.array(sums[name][kept]) for name in sums}
 
 
+def edge_sums(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
+    """The ``paths`` that use each edge, and the ``distance`` to its end if it leaves a source."""
+    region = _Lengths(rows)
+    sources = region.numbers(region.asked["source"])
+    keys = region.src * region.size + region.src + region.shift
+    paths, shortest = np.zeros_like(keys), np.full(len(keys), _UNREACHED)
+    for _, cells in region.searches(sources, np.zeros_like(sources)):
+        node, parents = cells % region.size, region.parents(cells)
+        arrived = parents >= 0
+        legs = np.searchsorted(keys, node[parents[arrived]] * region.size + node[arrived])
+        np.add.at(paths, legs, _descendants(parents)[arrived] + 1)
+        for edges, ends, _ in region.offers(cells[~arrived]):
+            shortest[edges] = region.labels[ends]
+    kept = np.flatnonzero((paths > 0) | (shortest != _UNREACHED))
+    distance = pa.array(shortest[kept].view(np.float64), mask=shortest[kept] == _UNREACHED)
+    src, dst = map(region.names.take, np.divmod(keys[kept], region.size))
+    yield {"src": src, "dst": dst, "paths": pa.array(paths[kept]), "distance": distance}
+
+
 def earliest_labels(rows: pa.Table, period_days: int) -> Iterator[dict[str, pa.Array]]:
     """The asked rows ``(start, source, node)`` that a journey serves, with its best ``label``."""
     region = _Timetable(rows, period_days)

@@ -72,6 +72,11 @@ class Regions:
         fields |= {"total_distance": "double", "farthest_distance": "double"}
         return self.apply(region_search.node_sums, self.sources, self.edges, fields)
 
+    def edge_sums(self) -> DataFrame:
+        """Each region's ``paths`` over an edge; that of its ``src`` adds the least ``distance``."""
+        fields = {"src": self._node, "dst": self._node, "paths": "bigint", "distance": "double"}
+        return self.apply(region_search.edge_sums, self.sources, self.edges, fields)
+
     def apply(
         self,
         search: Callable[[pa.Table], Iterator[dict[str, pa.Array]]],

@@ -87,6 +87,11 @@ def requests_frame(spark, rows):
     return frame(spark, rows, TABLES["route_requests"])
 
 
+def passes_over_regions(result, capsys):
+    result.explain()
+    return capsys.readouterr().out.count("FlatMapGroupsInArrow")
+
+
 def trips_in_one_region(edges, sources):
     rows = [{"src": u, "dst": v, "length": float(n), "source": None} for (u, v), n in edges.items()]
     table = pa.Table.from_pylist(rows + [{"source": source} for source in sources])
@@ -240,3 +245,15 @@ def test_closeness_takes_only_sums_out_of_regions(spark, sums_only):
         total, farthest = float(sum(trips)), max(trips, default=0.0)
         expected.append((code, len(trips), total, farthest, len(trips) / (total or 1)))
     assert_same_rows(rows_of(centrality.closeness(Trips(length_graph(spark, EDGES)))), expected)
+
+
+def test_route_usage_takes_one_pass_and_only_sums(spark, sums_only, capsys):
+    found = centrality.route_betweenness(Trips(length_graph(spark, EDGES)))
+    assert passes_over_regions(found, capsys) == 1
+
+
+def test_edge_sums_add_up_over_turns(in_turns):
+    used = Counter(leg for _, path in PATHS.values() for leg in pairwise(path))
+    found = in_turns(region_search.edge_sums, [{"source": code} for code in CODES])
+    assert sorted(found) == [(*ends, used[ends], PATHS[ends][0]) for ends in sorted(EDGES)]
+    assert in_turns(region_search.edge_sums, []) == []
