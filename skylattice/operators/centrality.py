@@ -126,6 +126,8 @@ def measure_correlations(table: DataFrame) -> DataFrame:
 
 
 def _stopovers(block: Block) -> DataFrame:
+    if isinstance(block, RegionBlock):
+        return block.regions.node_sums(stopovers=True).select("node", "paths")
     stopovers = block.descendants.filter("node != source")
     return stopovers.groupBy("node").agg(F.sum("descendants").alias("paths"))
 

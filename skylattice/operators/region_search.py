@@ -174,11 +174,14 @@ def asked_paths(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
             yield {"source": source, "node": names.take(places[piece]), "path": paths}
 
 
-def node_sums(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
-    """The number, total and greatest distance of the trips that start at each ``node``."""
+def node_sums(rows: pa.Table, stopovers: bool) -> Iterator[dict[str, pa.Array]]:
+    """The number, total and greatest distance of the trips that start at each ``node``.
+
+    With ``stopovers``, ``paths`` counts those through it, each by the ``weight`` of its source.
+    """
     region = _Lengths(rows)
-    sources = region.numbers(region.asked["source"])
-    reachable = np.zeros(region.size, np.int64)
+    sources, weights = region.numbers(region.asked["source"]), region.asked["weight"].to_numpy()
+    reachable, paths = np.zeros(region.size, np.int64), np.zeros(region.size, weights.dtype)
     total, farthest = np.zeros((2, region.size))
     for first, cells in region.searches(sources, np.zeros_like(sources)):
         search, node = np.divmod(cells, region.size)
@@ -187,8 +190,11 @@ def node_sums(rows: pa.Table) -> Iterator[dict[str, pa.Array]]:
         np.maximum.at(farthest, source, distance)
         with np.errstate(over="ignore"):
             np.add.at(total, source, distance)
-    sums = {"reachable": reachable, "total_distance": total, "farthest_distance": farthest}
-    kept = np.flatnonzero(reachable)
+        if stopovers:
+            onward = _descendants(region.parents(cells)) * (node != source)
+            np.add.at(paths, node, onward * weights[first + search])
+    sums = dict(reachable=reachable, total_distance=total, farthest_distance=farthest, paths=paths)
+    kept = np.flatnonzero(reachable + paths)
     yield {"node": region.names.take(kept)} | {name: pa.array(sums[name][kept]) for name in sums}
 
 

@@ -66,11 +66,18 @@ class Regions:
         fields = {"source": self._node, "node": self._node, "path": f"array<{self._node}>"}
         return self.apply(region_search.asked_paths, asked, self.edges, fields)
 
-    def node_sums(self) -> DataFrame:
-        """``(node, reachable, total_distance, farthest_distance)`` for sources that reach others."""
+    def node_sums(self, stopovers: bool = False) -> DataFrame:
+        """``(node, reachable, total_distance, farthest_distance)`` of sources that reach others.
+
+        With ``stopovers``, each region adds its ``paths`` through any node; other sums may be 0.
+        """
+        asked = self.sources.selectExpr("*", "1L AS weight")
         fields = {"node": self._node, "reachable": "bigint"}
         fields |= {"total_distance": "double", "farthest_distance": "double"}
-        return self.apply(region_search.node_sums, self.sources, self.edges, fields)
+        if stopovers:
+            fields["paths"] = dict(asked.dtypes)["weight"]
+        search = partial(region_search.node_sums, stopovers=stopovers)
+        return self.apply(search, asked, self.edges, fields)
 
     def edge_sums(self) -> DataFrame:
         """Each region's ``paths`` over an edge; that of its ``src`` adds the least ``distance``."""

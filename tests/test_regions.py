@@ -257,3 +257,18 @@ def test_edge_sums_add_up_over_turns(in_turns):
     found = in_turns(region_search.edge_sums, [{"source": code} for code in CODES])
     assert sorted(found) == [(*ends, used[ends], PATHS[ends][0]) for ends in sorted(EDGES)]
     assert in_turns(region_search.edge_sums, []) == []
+
+
+def test_betweenness_takes_only_sums_out_of_regions(spark, sums_only):
+    found = centrality.betweenness(Trips(length_graph(spark, EDGES))).filter("paths_through > 0")
+    assert as_dict(found, "airport", "paths_through") == dict(+brute_force.paths_through(PATHS))
+
+
+def test_stopovers_add_up_over_turns_by_the_weight_of_their_source(in_turns):
+    weights, expected = {code: no + 1 for no, code in enumerate(CODES)}, Counter()
+    for (source, _), (_, path) in PATHS.items():
+        expected.update(dict.fromkeys(path[1:-1], weights[source]))
+    asked = [{"source": code, "weight": weights[code]} for code in reversed(CODES)]
+    found = in_turns(region_search.node_sums, asked, stopovers=True)
+    assert {node: paths for node, *_, paths in found if paths} == dict(expected)
+    assert in_turns(region_search.node_sums, [], stopovers=True) == []
