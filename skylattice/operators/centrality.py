@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.errors import UnknownAirportError
@@ -76,10 +76,9 @@ def reach_of_sources(block: Block) -> DataFrame:
 def centrality_table(trips: Trips) -> DataFrame:
     """One row per airport with all ``MEASURES``."""
     with alongside(trips.graph, pagerank) as ranks:
-        stopovers, reach = trips.reduce(_stopovers, reach_of_sources)
+        [sums] = trips.reduce(_stopovers_and_closeness)
         return (
-            _betweenness(trips, stopovers)
-            .join(trips.numbering.per_airport(reach), "airport")
+            _betweenness(trips, sums, F.max("closeness_centrality").alias("closeness_centrality"))
             .join(with_degree_centrality(degrees(trips.graph.edges)), "airport")
             .join(ranks.result(), "airport")
             .select("airport", *MEASURES)
@@ -132,8 +131,16 @@ def _stopovers(block: Block) -> DataFrame:
     return stopovers.groupBy("node").agg(F.sum("descendants").alias("paths"))
 
 
-def _betweenness(trips: Trips, stopovers: DataFrame) -> DataFrame:
-    counts = stopovers.groupBy("node").agg(F.sum("paths").alias("paths_through"))
+def _stopovers_and_closeness(block: Block) -> DataFrame:
+    """Rows with the ``paths`` through a node; one of them has the closeness of a source."""
+    if isinstance(block, RegionBlock):
+        return block.regions.node_sums(stopovers=True).selectExpr("node", "paths", _CLOSENESS)
+    near = reach_of_sources(block).select("node", "closeness_centrality")
+    return _stopovers(block).unionByName(near, allowMissingColumns=True)
+
+
+def _betweenness(trips: Trips, stopovers: DataFrame, *others: Column) -> DataFrame:
+    counts = stopovers.groupBy("node").agg(F.sum("paths").alias("paths_through"), *others)
     share = F.col("paths_through") / other_pairs(trips.airport_count)
     return trips.numbering.per_airport(counts).withColumn("betweenness_centrality", share)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise, product
 from math import inf
 
@@ -272,3 +273,13 @@ def test_stopovers_add_up_over_turns_by_the_weight_of_their_source(in_turns):
     found = in_turns(region_search.node_sums, asked, stopovers=True)
     assert {node: paths for node, *_, paths in found if paths} == dict(expected)
     assert in_turns(region_search.node_sums, [], stopovers=True) == []
+
+
+def test_the_centrality_table_takes_one_pass_and_only_sums(spark, sums_only, capsys, monkeypatch):
+    monkeypatch.setattr(centrality, "pagerank", partial(centrality.pagerank, iterations=1))
+    found = centrality.centrality_table(Trips(length_graph(spark, EDGES)))
+    assert passes_over_regions(found, capsys) == 1
+    through, near = brute_force.paths_through(PATHS), brute_force.closeness(PATHS)
+    pairs = centrality.other_pairs(len(CODES))
+    expected = [(code, through[code] / pairs, float(near[code])) for code in CODES]
+    assert_same_rows([row[:3] for row in rows_of(found)], expected)
