@@ -86,7 +86,8 @@ class Trips:
         if self._via is None:
             return self.numbering.all_sources()
         via = self.numbering.ids.frame.filter(F.col("code") == self._via).selectExpr("id AS source")
-        upstream = shortest_distances(self.numbering.graph.reversed(), via, length="1")
+        with self.numbering.graph.reversed().looping() as backward:
+            upstream = shortest_distances(backward, via, length="1")
         return upstream.select("node AS source")
 
     def _all_pairs(self) -> DataFrame:

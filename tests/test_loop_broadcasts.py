@@ -10,6 +10,7 @@ from skylattice.jobs import network
 from skylattice.jobs.graphs import build_graph
 from skylattice.operators import communities, pagerank
 from skylattice.operators.sketches import rough_reach
+from skylattice.operators.trips import Trips
 from skylattice.plans import propagation, sizing
 from tests.awkward_data import write_folder
 from tests.support import as_dict, flight_rows, length_graph
@@ -68,3 +69,11 @@ def test_communities_leave_their_members_on_the_executors(spark, plans_of):
     found = communities.communities(length_graph(spark, edges).edges)
     assert as_dict(found, "airport", "community") == dict(zip("ABCXYZ", "AAAXXX"))
     assert_no_broadcast(plans)
+
+
+def test_the_search_for_what_reaches_an_airport_leaves_the_edges_on_the_executors(spark, plans_of):
+    plans = plans_of(propagation, "fresh")
+    [block] = Trips(length_graph(spark, "A>B B>C C>D"), via="B").reduce(lambda block: block)
+    assert_no_broadcast(plans)
+    reached = block.distances.frame.groupBy("source").count()
+    assert as_dict(reached, "source", "count") == {1: 4, 2: 3}
