@@ -101,5 +101,7 @@ def _links(graph: Graph, airports: Saved, damping: float) -> Graph:
 
 
 def _named(ranks: Saved, airports: Saved, graph: Graph) -> DataFrame:
-    ranked = airports.frame.join(ranks.hinted, "node")
+    # Both sides have one row per airport, so a large broadcast would spare little.
+    with small_broadcasts(graph.spark):
+        ranked = airports.frame.join(ranks.hinted, "node")
     return ranked.selectExpr(*graph.by, "airport", "rank AS pagerank")

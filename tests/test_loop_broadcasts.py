@@ -77,3 +77,9 @@ def test_the_search_for_what_reaches_an_airport_leaves_the_edges_on_the_executor
     assert_no_broadcast(plans)
     reached = block.distances.frame.groupBy("source").count()
     assert as_dict(reached, "source", "count") == {1: 4, 2: 3}
+
+
+def test_finished_ranks_meet_their_airports_on_the_executors(spark, plans_of, capsys):
+    with sizing.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pagerank.pagerank(length_graph(spark, "A>B"), iterations=1).explain()
+    assert_no_broadcast([capsys.readouterr().out])
