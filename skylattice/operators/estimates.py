@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skylattice.operators.centrality import other_pairs, reach_of_sources
 from skylattice.operators.edges import without_loops
 from skylattice.operators.numbering import Numbering
-from skylattice.operators.searches import Block, plan_blocks, reduce_blocks
+from skylattice.operators.searches import Block, RegionBlock, plan_blocks, reduce_blocks
 from skylattice.operators.sketches import rough_reach
 from skylattice.plans.checkpoints import Saved, save
 from skylattice.plans.graph import Graph
@@ -44,6 +44,9 @@ def approximate_betweenness(graph: Graph, error: float = 0.1, seed: int = 0) ->
     sample = _sample(nodes, chance, seed)
 
     def stopovers(block: Block) -> DataFrame:
+        if isinstance(block, RegionBlock):
+            sums = block.regions.node_sums(stopovers=True, weights=sample.frame)
+            return sums.select("node", "paths")
         weighted = lookup(block.descendants.filter("node != source"), sample, ["source"])
         return weighted.groupBy("node").agg(F.expr("sum(descendants * weight) AS paths"))
 

@@ -66,12 +66,16 @@ class Regions:
         fields = {"source": self._node, "node": self._node, "path": f"array<{self._node}>"}
         return self.apply(region_search.asked_paths, asked, self.edges, fields)
 
-    def node_sums(self, stopovers: bool = False) -> DataFrame:
+    def node_sums(self, stopovers: bool = False, weights: DataFrame | None = None) -> DataFrame:
         """``(node, reachable, total_distance, farthest_distance)`` of sources that reach others.
 
         With ``stopovers``, each region adds its ``paths`` through any node; other sums may be 0.
+        A path counts 1, or as much as ``weights``, rows ``(source, weight)``, give its source.
         """
-        asked = self.sources.selectExpr("*", "1L AS weight")
+        if weights is None:
+            asked = self.sources.selectExpr("*", "1L AS weight")
+        else:
+            asked = self.sources.join(weights, [*self.by, "source"])
         fields = {"node": self._node, "reachable": "bigint"}
         fields |= {"total_distance": "double", "farthest_distance": "double"}
         if stopovers:

@@ -283,3 +283,21 @@ def test_the_centrality_table_takes_one_pass_and_only_sums(spark, sums_only, cap
     pairs = centrality.other_pairs(len(CODES))
     expected = [(code, through[code] / pairs, float(near[code])) for code in CODES]
     assert_same_rows([row[:3] for row in rows_of(found)], expected)
+
+
+def test_a_sample_is_weighted_inside_regions_as_it_is_by_joins(spark, request, monkeypatch):
+    samples, draw = [], estimates._sample
+
+    def first_sample(*given):
+        samples.append(samples[0] if samples else draw(*given))
+        return samples[0]
+
+    def estimated():
+        found = estimates.approximate_betweenness(length_graph(spark, EDGES), error=1.25)
+        return as_dict(found, "airport", "betweenness_estimate")
+
+    monkeypatch.setattr(estimates, "_sample", first_sample)
+    by_joins = estimated()
+    request.getfixturevalue("sums_only")
+    assert estimated() == pytest.approx(by_joins)
+    assert max(as_dict(samples[0].frame, "source", "weight").values()) > 1
