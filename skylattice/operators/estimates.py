@@ -30,6 +30,10 @@ PERCENTILES = (10, 25, 50, 75, 90)
 
 _STANDARD_ERRORS = 2.5
 _PIVOTS = 16
+# Trip lengths from any distance to twice that distance fall into this many bands.
+_BANDS_PER_DOUBLING = 2**13
+# A share that meets a percentile exactly may exceed it by this much once its weights are added up.
+_ROUNDING = 1e-9
 
 
 def approximate_betweenness(graph: Graph, error: float = 0.1, seed: int = 0) -> DataFrame:
@@ -96,26 +100,41 @@ def trip_percentiles(
 
     The share of trips below an estimate is off by at most ``error``. A source is sampled in
     proportion to the number of trips that it starts.
+
+    Nearly every trip may have a length of its own, so trips are first added up in narrow bands. If
+    a percentile falls into a band with several lengths, a second pass tells those apart.
     """
     numbering = Numbering(graph)
     nodes = _with_reach(numbering.graph)
     # A share has a standard deviation of at most a half.
     sample = _sample(nodes, _searches(2 * error) * _share_of_trips(nodes), seed)
-
-    def weights(block: Block) -> DataFrame:
-        return _weighted_trips(block, sample).groupBy("distance").agg(F.expr("sum(weight) weight"))
-
-    trips = _searched(numbering.graph, sample, numbering, weights)
-    weight = F.col("weight")
-    lengths = save(trips.groupBy("distance").agg(F.sum(weight).alias("weight")), all=F.sum(weight))
-    share_below = F.col("below") / F.lit(lengths.stats["all"]).cast("double")
-    return (
-        total_before(lengths.frame, "below", weight, [], ["distance"], lengths.rows)
+    blocks = plan_blocks(numbering.graph, sample, numbering.ids.rows)
+    band = F.floor(F.log2("distance") * _BANDS_PER_DOUBLING)
+
+    bands = _trip_groups(blocks, sample, band)
+    share_below = F.col("below") / F.lit(bands.stats["all"]).cast("double")
+    within = 100 * share_below <= F.col("percentile_no") + _ROUNDING
+    chosen = save(
+        total_before(bands.frame, "below", F.col("weight"), [], ["distance"], bands.rows)
         .withColumn("percentile_no", F.explode(F.lit(list(percentiles))))
-        .filter(100 * share_below <= F.col("percentile_no"))
+        .filter(within)
         .groupBy("percentile_no")
-        .agg(F.max("distance").alias("distance_estimate"))
+        .agg(*(F.max(name).alias(name) for name in ("below", "distance", "longest")))
+        .withColumn("band", band),
+        mixed=F.expr("count_if(distance < longest)"),
     )
+    found = chosen.frame
+    if chosen.stats["mixed"]:
+        wanted = band.isin([row.band for row in found.collect()])
+        lengths = _trip_groups(blocks, sample, F.when(wanted, F.col("distance")))
+        banded = lengths.frame.withColumn("band", band)
+        found = (
+            total_before(banded, "nearer", F.col("weight"), ["band"], ["distance"], lengths.rows)
+            .join(chosen.select("percentile_no", "band", "below").hinted, "band")
+            .withColumn("below", F.col("below") + F.col("nearer"))
+            .filter(within)
+        )
+    return found.groupBy("percentile_no").agg(F.max("distance").alias("distance_estimate"))
 
 
 def _searches(error: float) -> int:
@@ -175,3 +194,17 @@ def _searched(
 
 def _weighted_trips(block: Block, sample: Saved) -> DataFrame:
     return lookup(block.distances.frame.filter("node != source"), sample, ["source"])
+
+
+def _trip_groups(blocks: list[Block], sample: Saved, key: Column) -> Saved:
+    """The ``weight``, least ``distance`` and ``longest`` of the trips per non-null ``key``."""
+    figures = ["sum(weight) AS weight", "min(distance) AS distance", "max(longest) AS longest"]
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(*map(F.expr, figures))
+
+    def sums(block: Block) -> DataFrame:
+        added = {"key": key, "longest": F.col("distance")}
+        return grouped(_weighted_trips(block, sample).withColumns(added).filter("key IS NOT NULL"))
+
+    return save(grouped(*reduce_blocks(blocks, sums)), all=F.sum("weight"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import cached_property
 from math import ceil
 
@@ -125,7 +126,8 @@ def reduce_blocks(blocks: list[Block], *reducers: Callable[[Block], DataFrame])
     if len(blocks) == 1:
         return [reducer(blocks[0]) for reducer in reducers]
     blocks[0].graph.prepare()
-    parts = [save_results(reducer(block) for reducer in reducers) for block in blocks]
+    # Only the copies remember their freed stages, so the same blocks can be reduced again.
+    parts = [save_results(reducer(block) for reducer in reducers) for block in map(copy, blocks)]
     return [_all_rows(tables) for tables in zip(*parts)]
 
 

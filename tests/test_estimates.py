@@ -6,16 +6,18 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import permutations
 
 import pytest
 
 from skylattice.learning.distances import estimate_distances, held_out_error
 from skylattice.learning.new_routes import Weights, best_candidates, count_hits, predict_new_routes
 from skylattice.learning.roles import airport_roles
-from skylattice.operators import estimates
+from skylattice.operators import estimates, searches
 from skylattice.operators.centrality import MEASURES
 from skylattice.plans.checkpoints import discarding, save
 from skylattice.plans.graph import Graph
+from skylattice.plans.sizing import TASK_ROWS, settings
 from skylattice.sources.schemas import REGISTER, TABLES
 from skylattice.sources.tables import load
 from tests import brute_force, laws
@@ -60,6 +62,30 @@ def test_150_searches_are_close_without_all_pairs(spark, spokes, estimate, error
         assert max(saved.rows for saved in checkpoints) < len(paths) / 2
 
 
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_percentiles_of_fractional_miles_need_no_row_per_length(spark, monkeypatch, in_blocks):
+    if in_blocks:
+        monkeypatch.setattr(searches, "find_regions", lambda *_: None)
+        monkeypatch.setattr(searches, "block_count", lambda *_: 2)
+    draw, codes = random.Random(5), [f"S{number}" for number in range(101)]
+    edges = {leg: draw.uniform(1000, 1010) for code in codes for leg in (("H", code), (code, "H"))}
+    onward = [edges[src, "H"] + edges["H", dst] for src, dst in permutations(codes, 2)]
+    lengths, percentiles = sorted([*edges.values(), *onward]), [0, *estimates.PERCENTILES, 100]
+    with settings(spark, {TASK_ROWS: "10000"}), discarding() as checkpoints:
+        found = estimates.trip_percentiles(length_graph(spark, edges), percentiles)
+        expected = {p: lengths[min(p * len(lengths) // 100, len(lengths) - 1)] for p in percentiles}
+        assert as_dict(found, "percentile_no", "distance_estimate") == expected
+        sums = [saved.rows for saved in checkpoints if "weight" in saved.frame.columns]
+        assert max(sums) < len(lengths) / 5
+
+
+def test_percentiles_reach_from_tiny_to_overflowing_trips(spark):
+    edges = {("A", "B"): 1e308, ("B", "C"): 1.00000001e308, ("X", "Y"): 5e-324}
+    found = estimates.trip_percentiles(length_graph(spark, edges), [10, 30, 60, 90])
+    expected = {10: 5e-324, 30: 1e308, 60: 1.00000001e308, 90: math.inf}
+    assert as_dict(found, "percentile_no", "distance_estimate") == expected
+
+
 @pytest.fixture(scope="module")
 def far_dead_end(spark):
     """One hub with 2,000 spokes and a dead end that outweighs them all; and the spokes' miles."""
